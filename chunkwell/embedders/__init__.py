@@ -1,0 +1,17 @@
+"""Embedding models. Subclass :class:`Embedder` to plug in another one."""
+
+from chunkwell.embedders.base import Embedder
+from chunkwell.embedders.hashing import HashingEmbedder
+from chunkwell.embedders.hosted import HostedEmbedder, ServiceError
+from chunkwell.embedders.latent import LatentEmbedder
+
+DEFAULT_EMBEDDER = HashingEmbedder()
+
+__all__ = [
+    "DEFAULT_EMBEDDER",
+    "Embedder",
+    "HashingEmbedder",
+    "HostedEmbedder",
+    "LatentEmbedder",
+    "ServiceError",
+]

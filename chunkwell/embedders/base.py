@@ -1,0 +1,26 @@
+"""What every embedding model provides."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+
+import pyarrow as pa
+from numpy.typing import ArrayLike
+
+
+class Embedder(ABC):
+    """A picklable model that Spark tasks call on batches of texts.
+
+    Attributes:
+        name: Identifies the vector space. A store records it and refuses other models.
+        dimension: Elements per vector. Every vector is checked against it.
+        max_tasks: How many tasks may call the model at once, or None for no limit.
+    """
+
+    name: str
+    dimension: int
+    max_tasks: int | None = None
+
+    @abstractmethod
+    def embed(self, texts: pa.Array) -> ArrayLike:
+        """One vector per text, in order. The batch is never empty and holds no nulls."""

@@ -1,0 +1,58 @@
+"""The offline default model: signed feature hashing (Weinberger et al., ICML 2009)."""
+
+from __future__ import annotations
+
+import hashlib
+import re
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from chunkwell.defaults import DIMENSION
+from chunkwell.embedders.base import Embedder
+
+TOKEN = re.compile(r"[^\W_]+")
+
+
+@dataclass(frozen=True)
+class HashingEmbedder(Embedder):
+    """Counts words in hashed slots, so it measures shared words and not meaning.
+
+    Tokens are runs of Unicode letters and numbers in the lower-cased text. The first 15 hex
+    digits of a token's MD5, modulo twice the dimension, choose its slot and its sign. Vectors
+    are left unscaled.
+    """
+
+    dimension: int = DIMENSION
+
+    @property
+    def name(self) -> str:
+        return f"hashing-md5-{self.dimension}"
+
+    def embed(self, texts: pa.Array) -> np.ndarray:
+        rows, buckets = self._occurrences(texts)
+        signs = np.where(buckets < self.dimension, np.float32(1), np.float32(-1))
+        vectors = np.zeros(len(texts) * self.dimension, np.float32)
+        np.add.at(vectors, rows * self.dimension + buckets % self.dimension, signs)
+        return vectors.reshape(len(texts), self.dimension)
+
+    def _occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Text number and bucket of every token. Python sees each distinct word only once."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        parts = pa.array(
+            [TOKEN.findall(word.lower()) for word in words.dictionary.to_pylist()],
+            pa.list_(pa.string()),
+        )
+        tokens = parts.flatten().dictionary_encode()
+        buckets = pa.array(map(self._bucket, tokens.dictionary.to_pylist()), pa.int32())
+        by_word = pa.ListArray.from_arrays(parts.offsets, buckets.take(tokens.indices))
+        used = by_word.take(words.indices)
+        rows = pc.list_parent_indices(split).take(pc.list_parent_indices(used))
+        return rows.to_numpy(), used.flatten().to_numpy()
+
+    def _bucket(self, token: str) -> int:
+        digest = hashlib.md5(token.encode(), usedforsecurity=False).hexdigest()
+        return int(digest[:15], 16) % (2 * self.dimension)

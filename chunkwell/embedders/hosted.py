@@ -1,0 +1,136 @@
+"""A model behind an HTTP endpoint that speaks the common ``POST /embeddings`` protocol."""
+
+from __future__ import annotations
+
+import http.client
+import json
+import os
+import random
+import time
+import urllib.error
+import urllib.request
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import pyarrow as pa
+
+from chunkwell.defaults import DIMENSION, HOSTED_MODEL, REQUESTS_IN_FLIGHT
+from chunkwell.embedders.base import Embedder
+
+# HTTP statuses that reject one text, and those below 500 that are worth another attempt.
+REFUSALS = (400, 413, 422)
+PASSING_FAILURES = (408, 409, 429)
+TIMEOUT_SECONDS = 60
+
+Transport = Callable[[str, Mapping[str, str], bytes], tuple[int, bytes]]
+
+
+class ServiceError(RuntimeError):
+    """The service rejects the settings, or gave no vector where one is required."""
+
+
+class Answer(NamedTuple):
+    """A text's vector, or the reason why it has none."""
+
+    embedding: list[float] | None
+    error: str | None
+
+
+def post(url: str, headers: Mapping[str, str], body: bytes) -> tuple[int, bytes]:
+    """The default transport: one HTTP POST, answered with its status and body."""
+    request = urllib.request.Request(url, body, method="POST")
+    for name, value in headers.items():
+        request.add_unredirected_header(name, value)
+    try:
+        with urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS) as response:
+            return response.status, response.read()
+    except urllib.error.HTTPError as error:
+        return error.code, error.read()
+
+
+@dataclass(frozen=True)
+class HostedEmbedder(Embedder):
+    """Sends one text per request and retries passing failures with exponential backoff.
+
+    ``max_in_flight`` holds for the whole Spark job: it is divided into tasks that each keep
+    ``requests_per_task`` requests open. Leave speculative execution off, since a second copy of
+    a task would add requests of its own. Switch ``send_dimension`` off for a model whose size
+    is fixed.
+    """
+
+    endpoint: str
+    api_key: str = field(repr=False)
+    model: str = HOSTED_MODEL
+    dimension: int = DIMENSION
+    send_dimension: bool = True
+    max_in_flight: int = REQUESTS_IN_FLIGHT
+    requests_per_task: int = 2
+    attempts: int = 5
+    backoff_seconds: float = 0.5
+    transport: Transport = field(default=post, repr=False)
+
+    def __post_init__(self) -> None:
+        absent = [name for name in ("endpoint", "api_key", "model") if not getattr(self, name)]
+        if absent:
+            raise ValueError(f"The embedding service needs these settings: {', '.join(absent)}")
+        if min(self.max_in_flight, self.requests_per_task, self.attempts) < 1:
+            raise ValueError("max_in_flight, requests_per_task and attempts must be positive")
+
+    @classmethod
+    def from_environment(cls, **settings) -> HostedEmbedder:
+        """Read ``EMBEDDING_ENDPOINT``, ``EMBEDDING_API_KEY`` and, if set, ``EMBEDDING_MODEL``."""
+        found = {
+            "endpoint": os.environ.get("EMBEDDING_ENDPOINT", ""),
+            "api_key": os.environ.get("EMBEDDING_API_KEY", ""),
+            "model": os.environ.get("EMBEDDING_MODEL", HOSTED_MODEL),
+        }
+        return cls(**{**found, **settings})
+
+    @property
+    def name(self) -> str:
+        return f"{self.model}-{self.dimension}"
+
+    @property
+    def max_tasks(self) -> int:
+        return max(self.max_in_flight // self.requests_per_task, 1)
+
+    def embed(self, texts: pa.Array) -> list[list[float]]:
+        answers = self.request_all(texts.to_pylist(), [uuid.uuid4().hex for _ in texts])
+        for answer in answers:
+            if answer.error:
+                raise ServiceError(f"A text was not embedded: {answer.error}")
+        return [answer.embedding for answer in answers]
+
+    def request_all(self, texts: Sequence[str | None], request_ids: Sequence) -> list[Answer]:
+        """One answer per text, in order, whichever request returns first."""
+        with ThreadPoolExecutor(min(self.requests_per_task, self.max_in_flight)) as pool:
+            return list(pool.map(self._request, texts, request_ids))
+
+    def _request(self, text: str | None, request_id: object) -> Answer:
+        url = f"{self.endpoint.rstrip('/')}/embeddings"
+        headers = {
+            "Authorization": f"Bearer {self.api_key}",
+            "Content-Type": "application/json",
+            "X-Request-Id": str(request_id),
+        }
+        size = {"dimensions": self.dimension} if self.send_dimension else {}
+        body = json.dumps({"model": self.model, "input": text, **size}).encode()
+        for attempt in range(self.attempts):
+            if attempt:
+                time.sleep(self.backoff_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1.5))
+            try:
+                status, reply = self.transport(url, headers, body)
+            except (OSError, http.client.HTTPException) as error:
+                failure = type(error).__name__
+                continue
+            failure = f"HTTP {status}"
+            if status == 200:
+                return Answer(json.loads(reply)["data"][0]["embedding"], None)
+            if status in REFUSALS:
+                return Answer(None, f"refused ({failure})")
+            if status < 500 and status not in PASSING_FAILURES:
+                raise ServiceError(f"{url} answered {failure}; check the endpoint, key and model")
+        return Answer(None, f"unavailable ({failure})")

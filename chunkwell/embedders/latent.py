@@ -1,0 +1,95 @@
+"""A model learned from the corpus itself: latent semantic analysis over hashed words.
+
+Words that occur in the same chunks get nearby directions, so a query can find a chunk with which
+it shares no word (Deerwester et al., JASIS 1990). The subspace is found by randomized subspace
+iteration (Halko et al., SIAM Review 2011), one distributed pass per iteration.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from chunkwell.embedders.base import Embedder
+from chunkwell.embedders.hashing import HashingEmbedder
+from chunkwell.functions.matrices import from_matrix, to_matrix
+from chunkwell.operators.totals import sum_batches
+from chunkwell.session import cached
+
+SLOTS = 4096
+MAX_WEIGHTS = 1 << 24
+CELLS_PER_BLOCK = 1 << 22
+
+
+class LatentEmbedder(Embedder):
+    """Maps damped word counts through a ``slots`` by ``dimension`` matrix of learned weights."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights = np.ascontiguousarray(weights, np.float32)
+        self.dimension = self.weights.shape[1]
+        self.name = f"latent-{hashlib.sha256(self.weights.tobytes()).hexdigest()[:12]}"
+
+    def embed(self, texts: pa.Array) -> np.ndarray:
+        return np.vstack([block @ self.weights for block in _counts(texts, len(self.weights))])
+
+    @classmethod
+    def fit(
+        cls,
+        corpus: DataFrame,
+        text: str = "chunk_text",
+        dimension: int = 128,
+        slots: int = SLOTS,
+        iterations: int = 2,
+        seed: int = 0,
+    ) -> LatentEmbedder:
+        """Learn from every text of ``corpus``. Only sums the size of the model leave the tasks."""
+        if not 0 < dimension <= slots or dimension * slots > MAX_WEIGHTS:
+            raise ValueError(f"Need 0 < dimension <= slots and at most {MAX_WEIGHTS} weights")
+        with cached(corpus.select(text).dropna()) as texts:
+            seen = sum_batches(texts, partial(_frequencies, slots=slots), (slots + 1,))
+            rarity = np.log((2 + seen[-1]) / (1 + seen[:-1])).astype(np.float32)
+            basis = np.random.default_rng(seed).standard_normal((slots, dimension), np.float32)
+            for _ in range(iterations):
+                step = partial(_cooccurrence_times, rarity=rarity, basis=basis)
+                basis = np.linalg.qr(sum_batches(texts, step, basis.shape))[0].astype(np.float32)
+        return cls(rarity[:, None] * basis)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        rows = {"slot": np.arange(len(self.weights)), "weights": from_matrix(self.weights)}
+        spark.createDataFrame(pa.table(rows)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LatentEmbedder:
+        model = spark.read.schema("slot bigint, weights array<float>").parquet(path)
+        if not 0 < (model.selectExpr("sum(size(weights))").first()[0] or 0) <= MAX_WEIGHTS:
+            raise ValueError(f"{path} holds no saved model")
+        return cls(to_matrix(model.toArrow().sort_by("slot")["weights"]))
+
+
+def _counts(texts: pa.Array, slots: int) -> Iterator[np.ndarray]:
+    """Signed word counts damped by a square root, a bounded block of texts at a time."""
+    step = max(CELLS_PER_BLOCK // slots, 1)
+    for first in range(0, len(texts), step):
+        counts = HashingEmbedder(slots).embed(texts.slice(first, step))
+        yield np.copysign(np.sqrt(np.abs(counts)), counts)
+
+
+def _frequencies(batch: pa.RecordBatch, slots: int) -> np.ndarray:
+    """How many texts use each slot, followed by the number of texts."""
+    used = sum(np.count_nonzero(block, axis=0) for block in _counts(batch[0], slots))
+    return np.append(used, batch.num_rows)
+
+
+def _cooccurrence_times(batch: pa.RecordBatch, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The batch's share of ``A'A @ basis``, where ``A`` holds TF-IDF rows of unit length."""
+    total = np.zeros(basis.shape)
+    for block in _counts(batch[0], len(rarity)):
+        block *= rarity
+        squares = np.einsum("ij,ij->i", block, block)
+        total += block.T @ (block @ basis / np.where(squares > 0, squares, 1)[:, None])
+    return total

@@ -1,0 +1,5 @@
+"""Scalar building blocks.
+
+Most helpers take SQL expressions, usually column names, and return a SQL expression for
+``selectExpr``, ``where`` or ``expr``. They compile to Spark's built-in functions.
+"""

@@ -1,0 +1,59 @@
+"""Strict, typed access to JSON text through Spark's variant type."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_parsed(rows: DataFrame, column: str = "metadata", output: str = "parsed") -> DataFrame:
+    """Add the JSON in ``column`` as a variant, null unless the whole text is one valid value.
+
+    Spark's parser stops after the first value and ignores what follows. The text is therefore
+    parsed inside an array whose second element must turn out to be the text's own hash.
+
+    A repeated key keeps its last value, for which ``spark.sql.variant.allowDuplicateKeys`` is
+    switched on in the session.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = f"CAST(xxhash64({column}) AS STRING)"
+    sealed = f"try_parse_json(concat('[', {column}, ',', {seal}, ']'))"
+    intact = f"try_variant_get(sealed_json, '$[1]', 'string') = {seal}"
+    return (
+        rows.withColumn("sealed_json", F.expr(sealed))
+        .withColumn(output, F.expr(f"if({intact}, variant_get(sealed_json, '$[0]'), NULL)"))
+        .drop("sealed_json")
+    )
+
+
+def members(value: str) -> str:
+    """The top-level keys and values of an object as a map; null for anything else."""
+    return f"try_cast({value} AS MAP<STRING, VARIANT>)"
+
+
+def member(value: str, key: str) -> str:
+    """The value under a top-level key. Absent is SQL null, which differs from JSON null."""
+    return f"""try_variant_get({value}, '$["{key}"]')"""
+
+
+def json_type(value: str) -> str:
+    """One of string, number, boolean, null, array and object; SQL null for no value."""
+    return f"""element_at(
+        map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
+            'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object'),
+        left(schema_of_variant({value}), 3))"""
+
+
+def as_string(value: str) -> str:
+    """The unescaped content of a JSON string; null for every other type."""
+    return f"if(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
+
+
+def as_int(value: str) -> str:
+    """A JSON integer that fits 32 bits; null for anything else, ``3.0`` and ``"3"`` included."""
+    return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS INT), NULL)"
+
+
+def as_number(value: str) -> str:
+    """Any JSON number as a double; null for every other type."""
+    return f"if({json_type(value)} = 'number', try_cast({value} AS DOUBLE), NULL)"

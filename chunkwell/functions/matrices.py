@@ -1,0 +1,56 @@
+"""Conversions between Arrow vector columns and NumPy matrices, for use inside tasks."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row per vector. A binary column is read as one signed byte per element."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    if vectors.type in (pa.binary(), pa.large_binary()):
+        widths = pc.unique(pc.binary_length(vectors))
+        values = np.frombuffer(b"".join(vectors.drop_null().to_pylist()), np.int8)
+    else:
+        widths = pc.unique(pc.list_value_length(vectors))
+        values = vectors.flatten().to_numpy(zero_copy_only=False)
+    if len(widths) > 1 or widths.null_count:
+        raise ValueError(f"Vectors differ in dimension: {widths.to_pylist()}")
+    return values.reshape(len(vectors), widths[0].as_py() if len(widths) else 0)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows in double precision at length 1. Rows of zeros stay zero."""
+    rows = matrix.astype(np.float64)
+    lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows))
+    if not np.isfinite(lengths).all():
+        raise ValueError("A vector holds a null, NaN or infinite element")
+    rows /= np.where(lengths > 0, lengths, 1.0)[:, None]
+    return rows
+
+
+def directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A vector column as unit rows, whose dot products are cosines."""
+    return unit_rows(to_matrix(vectors))
+
+
+def scatter(values: pa.Array, present: pa.BooleanArray) -> pa.Array:
+    """Undo ``filter(present)``: put the values back in their places, with nulls between."""
+    mask = present.to_numpy(zero_copy_only=False)
+    return values if mask.all() else values.take(pa.array(np.cumsum(mask) - 1, mask=~mask))
+
+
+def group_rows(keys: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct keys, the row numbers stably ordered by key, and where each key's rows start."""
+    distinct = pc.unique(keys)
+    codes = pc.index_in(keys, distinct).to_numpy()
+    order = np.argsort(codes, kind="stable")
+    return distinct, order, np.searchsorted(codes[order], np.arange(len(distinct)))

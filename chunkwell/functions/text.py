@@ -1,0 +1,53 @@
+"""SQL expressions over texts, paths and times."""
+
+from datetime import datetime
+
+
+def decode_text(content: str) -> str:
+    """Bytes as strict UTF-8 with CRLF and CR turned into line feeds; null if they are invalid."""
+    text = f"try_validate_utf8(CAST({content} AS STRING))"
+    return f"replace(replace({text}, '\r\n', '\n'), '\r', '\n')"
+
+
+def is_blank(text: str) -> str:
+    """Whether the text holds nothing but the white space that chunking strips."""
+    return rf"(NOT {text} RLIKE r'[^\p{{IsWhite_Space}}\x1C-\x1F]')"
+
+
+def digest(text: str) -> str:
+    """A 32-byte stand-in for a text, to group and join on without shuffling the text."""
+    return f"unhex(sha2({text}, 256))"
+
+
+def file_name(path: str) -> str:
+    return f"substring_index({path}, '/', -1)"
+
+
+def canonical_path(path: str) -> str:
+    """The path without empty, ``.`` and resolvable ``..`` segments. No file system is asked."""
+    absolute = f"startswith({path}, '/')"
+    segments = f"""
+        aggregate(split({path}, '/'), CAST(array() AS ARRAY<STRING>), (kept, segment) -> CASE
+            WHEN segment IN ('', '.') THEN kept
+            WHEN segment != '..' THEN array_append(kept, segment)
+            WHEN try_element_at(kept, -1) != '..' THEN slice(kept, 1, size(kept) - 1)
+            WHEN {absolute} THEN kept
+            ELSE array_append(kept, segment)
+        END)"""
+    return f"concat(if({absolute}, '/', ''), array_join({segments}, '/'))"
+
+
+def iso_time(time: str) -> str:
+    """ISO 8601 text with six decimals, or none on a whole second, in any session time zone."""
+    text = f"replace(CAST({time} AS STRING), ' ', 'T')"
+    return f"if(contains({text}, '.'), rpad({text}, 26, '0'), {text})"
+
+
+def clock_hour(time: str) -> str:
+    """The start of the hour. Unlike ``date_trunc`` it never passes through a time zone."""
+    return f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)"
+
+
+def time_literal(time: datetime) -> str:
+    """The wall-clock reading of ``time``, whatever the session's time zone."""
+    return f"TIMESTAMP_NTZ'{time.replace(tzinfo=None).isoformat()}'"

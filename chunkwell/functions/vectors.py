@@ -1,0 +1,77 @@
+"""Checks on vectors, their text form, and cosine similarity."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chunkwell.defaults import DIMENSION, SIMILARITY_DECIMALS
+from chunkwell.functions.matrices import directions, scatter
+
+
+def is_finite(vector: str) -> str:
+    """Whether no element is null, NaN or infinite; false for a null vector.
+
+    ``array_contains`` gives null for an array that holds a null, which spares a lambda and
+    keeps the check inside generated code.
+    """
+    return f"""(array_contains({vector}, float('NaN'))
+        OR array_contains({vector}, float('Infinity'))
+        OR array_contains({vector}, float('-Infinity'))) <=> false"""
+
+
+def is_nonzero(vector: str) -> str:
+    """Whether the vector has a direction; false for a null vector."""
+    return f"((array_max({vector}) > 0 OR array_min({vector}) < 0) <=> true)"
+
+
+def is_well_formed(vector: str, dimension: int = DIMENSION) -> str:
+    """Whether the vector may be stored: exactly ``dimension`` finite elements."""
+    return f"(size({vector}) <=> {dimension} AND {is_finite(vector)})"
+
+
+def is_usable(vector: str, dimension: int = DIMENSION) -> str:
+    """Whether the vector is well formed and has a cosine with other vectors."""
+    return f"({is_well_formed(vector, dimension)} AND {is_nonzero(vector)})"
+
+
+def defect(vector: str, dimension: int = DIMENSION) -> str:
+    """Why the vector is not well formed; null if it is."""
+    return f"""CASE
+        WHEN {vector} IS NULL THEN 'null_vector'
+        WHEN size({vector}) != {dimension} THEN 'wrong_dimension'
+        WHEN NOT ({is_finite(vector)}) THEN 'not_finite'
+    END"""
+
+
+def to_literal(vector: str) -> str:
+    """The text form that vector databases read, such as ``[0.25,-1,0]``. No bit is lost."""
+    text = f"concat('[', array_join(CAST({vector} AS ARRAY<STRING>), ',', 'null'), ']')"
+    return f"replace(replace({text}, '.0,', ','), '.0]', ']')"
+
+
+def from_literal(text: str) -> str:
+    """Parse the text form. Bad brackets or letters give null, and a bad number a null element."""
+    elements = f"split(substring({text}, 2, length({text}) - 2), ',')"
+    bracketed = rf"{text} RLIKE r'\A\[[-+.,0-9eE ]*\]\z'"
+    return f"if({bracketed}, try_cast({elements} AS ARRAY<FLOAT>), NULL)"
+
+
+def cosine(left: Column | str, right: Column | str) -> Column:
+    """Rounded cosine of two vector columns; null if either is null or all zero.
+
+    Unequal dimensions and elements that are not finite fail the job.
+    """
+    return F.arrow_udf(_cosine, "double")(left, right)
+
+
+def _cosine(left: pa.Array, right: pa.Array) -> pa.Array:
+    present = pc.and_(left.is_valid(), right.is_valid())
+    a, b = directions(left.filter(present)), directions(right.filter(present))
+    if a.shape != b.shape:
+        raise ValueError(f"Vectors differ in dimension: {[a.shape[1], b.shape[1]]}")
+    cosines = np.einsum("ij,ij->i", a, b).round(SIMILARITY_DECIMALS) + 0.0
+    return scatter(pa.array(cosines, mask=~(a.any(axis=1) & b.any(axis=1))), present)

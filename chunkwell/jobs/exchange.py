@@ -1,0 +1,44 @@
+"""Moving a store's content to and from a vector database."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from chunkwell.defaults import DIMENSION
+from chunkwell.jobs.maintenance import create_store
+from chunkwell.operators.upserts import POSITION, latest_arrivals, staged_arrivals
+from chunkwell.operators.validation import committed_rows, judge_transactions, validate_staged
+from chunkwell.session import concurrently, materialize, work_table
+from chunkwell.sources.database import Database
+from chunkwell.sources.delimited import dump_table, restore_table
+from chunkwell.store import CORE_TABLES, Store
+
+
+def dump_store(store: Store, folder: str) -> None:
+    """Write one version of the store as a folder of comma-separated files per table."""
+    snapshot = store.snapshot()
+    dumps = (partial(dump_table, table, snapshot.read(table), folder) for table in CORE_TABLES)
+    concurrently(store.spark, *dumps)
+
+
+def restore_store(store: Store, folder: str, dimension: int = DIMENSION) -> None:
+    """Fill a new store from a dump. One malformed line leaves the store empty."""
+    tables = (restore_table(store.spark, table, folder, dimension) for table in CORE_TABLES)
+    create_store(store, *tables, dimension)
+
+
+def upsert_to_database(database: Database, staged: DataFrame, documents: DataFrame) -> DataFrame:
+    """Upsert embedded chunks into a database, one transaction per load. Returns each load's outcome.
+
+    Spark checks the loads and picks the last version of each position. The database only gets
+    rows that it will keep, and the result does not depend on which load commits first.
+    """
+    with work_table(validate_staged(staged, documents, database.dimension), "staged") as rows:
+        loads = materialize(judge_transactions(rows, "load_id", ["doc_id", "chunk_index"]), "loads")
+        latest = latest_arrivals(staged_arrivals(committed_rows(rows, loads, "load_id")), POSITION)
+        files = documents.selectExpr("id AS document_id", "filepath", "filename")
+        database.create_tables()
+        database.upsert(latest.join(files, "document_id"))
+    return loads

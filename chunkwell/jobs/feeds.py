@@ -1,0 +1,102 @@
+"""Loading chunks that were made elsewhere: ready-made ones, and staged ones with their vectors."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+
+from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder
+from chunkwell.jobs.writes import (
+    stamped,
+    write_chunks,
+    write_documents,
+    write_staged,
+    write_texts,
+    write_vectors,
+)
+from chunkwell.operators.upserts import latest_arrivals, link_embeddings, staged_arrivals
+from chunkwell.operators.validation import (
+    ACCEPTED,
+    REFUSED,
+    build_chunk_records,
+    committed_rows,
+    judge_transactions,
+    validate_staged,
+    with_named_file,
+)
+from chunkwell.session import work_table
+from chunkwell.store import Store, Transaction
+
+FEED_ARRIVAL = {"received_at": "arrived_at", "record_id": "arrival_id"}
+
+
+def add_chunks(store: Store, feed: DataFrame, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+    """Embed and store ready-made chunks, each ``batch_id`` wholly or not at all.
+
+    Returns each batch's outcome, which also goes to the report ``batches``. An empty feed writes
+    nothing.
+    """
+    position = ["filepath", "chunk_index"]
+    if feed.isEmpty():
+        return judge_transactions(build_chunk_records(feed), "batch_id", position)
+    with work_table(build_chunk_records(feed), "records") as records, store.transaction() as draft:
+        batches = draft.set_aside("batches", judge_transactions(records, "batch_id", position))
+        arrivals = committed_rows(records, batches, "batch_id").withColumnsRenamed(FEED_ARRIVAL)
+        write_texts(draft, arrivals, embedder)
+    return batches
+
+
+def register_documents(store: Store, feed: DataFrame) -> DataFrame:
+    """Upsert the files that a feed names; other records go to the report ``records_without_file``."""
+    named = with_named_file(feed).selectExpr("record_id", "received_at", "filepath", "filename")
+    names_file = "filepath IS NOT NULL AND filename IS NOT NULL"
+    with work_table(named, "records") as named, store.transaction() as draft:
+        draft.set_aside("records_without_file", named.where(f"NOT ({names_file})").distinct())
+        return write_documents(draft, named.where(names_file).withColumnsRenamed(FEED_ARRIVAL))
+
+
+def commit_loads(store: Store, staged: DataFrame) -> DataFrame:
+    """Store embedded chunks, each ``load_id`` wholly or not at all.
+
+    Returns each load's outcome, which also goes to the report ``loads``.
+    """
+    with store.transaction() as draft, _judged(draft, staged) as rows:
+        loads = draft.set_aside("loads", judge_transactions(rows, "load_id", ["doc_id", "chunk_index"]))
+        write_staged(draft, committed_rows(rows, loads, "load_id"))
+    return loads
+
+
+def upsert_staged(store: Store, staged: DataFrame, out_of_order: bool = False) -> DataFrame:
+    """Store each valid embedded chunk by itself. Returns the chunks that got new content."""
+    with store.transaction() as draft, _judged(draft, staged) as rows:
+        return write_staged(draft, rows.where(ACCEPTED), out_of_order)
+
+
+def upsert_staged_texts(store: Store, staged: DataFrame) -> DataFrame:
+    """Merge valid staged rows into the chunk table alone, leaving all vectors as they are."""
+    with store.transaction() as draft, _judged(draft, staged) as rows:
+        arrivals = staged_arrivals(rows.where(ACCEPTED))
+        return write_chunks(draft, arrivals, arrivals)
+
+
+def upsert_staged_vectors(store: Store, staged: DataFrame) -> DataFrame:
+    """Merge staged vectors into the vector table alone, under the chunks stored at their positions.
+
+    Malformed and unmatched vectors go to the report ``refused_vectors``.
+    """
+    with store.transaction() as draft:
+        linked = link_embeddings(staged, draft.chunks, draft.dimension)
+        with work_table(linked, "vectors") as linked:
+            draft.set_aside("refused_vectors", linked.where(REFUSED))
+            latest = latest_arrivals(staged_arrivals(linked.where(ACCEPTED)), ["chunk_id"])
+            return write_vectors(draft, stamped(draft, latest))
+
+
+@contextmanager
+def _judged(store: Transaction, staged: DataFrame) -> Iterator[DataFrame]:
+    """Staged rows with their status. The refused ones go to the report ``refused_rows``."""
+    with work_table(validate_staged(staged, store.documents, store.dimension), "staged") as rows:
+        store.set_aside("refused_rows", rows.where(REFUSED))
+        yield rows

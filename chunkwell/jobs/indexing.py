@@ -1,0 +1,39 @@
+"""Building a store's vector index. Once it exists, every load and deletion keeps it in step."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from chunkwell.defaults import LISTS
+from chunkwell.operators.centroids import Centroids, refine_centroids, train_centroids
+from chunkwell.operators.ivf import assign_lists
+from chunkwell.session import concurrently
+from chunkwell.store import CENTROIDS, INDEX, Store, Transaction
+
+
+def build_index(store: Store, lists: int = LISTS) -> DataFrame:
+    """Train ``lists`` centroids on the stored vectors and file the vectors under them."""
+    with store.transaction() as draft:
+        return write_index(draft, train_centroids(draft.embeddings, lists, draft.dimension))
+
+
+def index_with(store: Store, centroids: DataFrame, iterations: int = 0) -> DataFrame:
+    """File the stored vectors under given centroids, after ``iterations`` of retraining."""
+    with store.transaction() as draft:
+        model = Centroids.collect(centroids, draft.dimension)
+        if iterations:
+            model = refine_centroids(draft.embeddings, model, iterations)
+        return write_index(draft, model)
+
+
+def write_index(store: Transaction, centroids: Centroids) -> DataFrame:
+    """Replace centroids and index, one folder per list.
+
+    Returns the index entries with their ``centroid_similarity``.
+    """
+    filed = assign_lists(store.embeddings.select("chunk_id", "embedding"), centroids)
+    return concurrently(
+        store.spark,
+        lambda: store.replace(INDEX, filed),
+        lambda: store.replace(CENTROIDS, centroids.to_frame(store.spark)),
+    )[0]

@@ -1,0 +1,179 @@
+"""Checks of a store's rules and provenance. They report and change nothing."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkwell.defaults import DIMENSION
+from chunkwell.functions.json import as_number, as_string, member, with_parsed
+from chunkwell.functions.text import canonical_path
+from chunkwell.functions.vectors import cosine, is_finite
+from chunkwell.operators.metadata import POSITION_KEYS
+from chunkwell.session import materialize
+
+
+def check_constraints(
+    documents: DataFrame,
+    chunks: DataFrame,
+    embeddings: DataFrame,
+    staged: DataFrame | None = None,
+    dimension: int = DIMENSION,
+) -> DataFrame:
+    """Count the rows that break each of the store's twelve rules.
+
+    ``in_store`` is the count now. ``with_staged`` is the count if every distinct ``staged`` row
+    were appended unchecked, as a chunk with a fresh id and a vector. Fresh ids cannot repeat or
+    dangle, so only the staged content is looked at.
+    """
+    documents = documents.selectExpr("*", "true AS stored")
+    chunks = chunks.selectExpr("id", "document_id", "chunk_index", "chunk_text", "true AS stored")
+    vectors = embeddings.selectExpr("chunk_id", "embedding", "true AS stored")
+    if staged is not None:
+        staged = staged.dropDuplicates(["stage_id"])
+        chunks = chunks.union(
+            staged.selectExpr("NULL", "doc_id", "chunk_index", "page_content", "false")
+        )
+        vectors = vectors.union(staged.selectExpr("NULL", "embedding", "false"))
+
+    counts = [
+        _repeated(documents, "document_id_unique", "id"),
+        _repeated(documents, "filepath_unique", "filepath"),
+        _repeated(chunks.where("stored"), "chunk_id_unique", "id"),
+        _repeated(chunks, "chunk_position_unique", "document_id", "chunk_index"),
+        _repeated(vectors.where("stored"), "vector_id_unique", "chunk_id"),
+        _dangling(chunks, "chunk_has_document", "document_id", documents),
+        _dangling(vectors.where("stored"), "vector_has_chunk", "chunk_id", chunks.where("stored")),
+        _matching(documents, document_not_null="id IS NULL OR filepath IS NULL OR filename IS NULL"),
+        _matching(
+            chunks,
+            chunk_not_null="stored AND id IS NULL OR document_id IS NULL "
+            "OR chunk_text IS NULL OR chunk_index IS NULL",
+        ),
+        _matching(
+            vectors,
+            vector_not_null="stored AND chunk_id IS NULL OR embedding IS NULL",
+            vector_dimension=f"array_size(embedding) != {dimension}",
+            vector_finite=f"embedding IS NOT NULL AND NOT ({is_finite('embedding')})",
+        ),
+    ]
+    return reduce(DataFrame.union, counts).toDF("rule", "in_store", "with_staged")
+
+
+def _rows_per_key(rows: DataFrame, *key: str) -> DataFrame:
+    return (
+        rows.dropna(subset=list(key))
+        .groupBy(*key)
+        .agg(F.expr("count_if(stored) AS n_stored"), F.expr("count(*) AS n_all"))
+    )
+
+
+def _repeated(rows: DataFrame, rule: str, *key: str) -> DataFrame:
+    return _rows_per_key(rows, *key).selectExpr(
+        f"'{rule}'", "coalesce(sum(greatest(n_stored - 1, 0)), 0)", "coalesce(sum(n_all - 1), 0)"
+    )
+
+
+def _dangling(rows: DataFrame, rule: str, column: str, parents: DataFrame) -> DataFrame:
+    return (
+        _rows_per_key(rows, column)
+        .join(parents.selectExpr(f"id AS {column}"), column, "left_anti")
+        .selectExpr(f"'{rule}'", "coalesce(sum(n_stored), 0)", "coalesce(sum(n_all), 0)")
+    )
+
+
+def _matching(rows: DataFrame, **rules: str) -> DataFrame:
+    counts = ", ".join(
+        f"struct('{rule}', count_if(stored AND ({broken})), count_if({broken}))"
+        for rule, broken in rules.items()
+    )
+    return rows.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
+
+
+def audit_provenance(documents: DataFrame, chunks: DataFrame) -> DataFrame:
+    """One row per chunk and metadata key that is ``absent`` or ``differs`` from the columns."""
+    texts = {"source": "filepath", "filepath": "filepath", "filename": "filename"}
+    readers = {key: as_string for key in texts} | {key: as_number for key in POSITION_KEYS}
+    claims, checks = [], []
+    for key, read in readers.items():
+        value, column = member("parsed", key), texts.get(key, key)
+        absent = f"{value} IS NULL OR is_variant_null({value})"
+        claims.append(f"struct({absent} AS absent, {read(value)} AS value) AS claimed_{key}")
+        checks.append(f"""struct(
+            '{key}' AS meta_key,
+            CASE
+                WHEN claimed_{key}.absent THEN 'absent'
+                WHEN NOT claimed_{key}.value <=> {column} THEN 'differs'
+            END AS problem,
+            CAST({column} AS STRING) AS expected)""")
+    return (
+        with_parsed(chunks)
+        .selectExpr("id AS chunk_id", "document_id", *POSITION_KEYS, *claims)
+        .join(documents.selectExpr("id AS document_id", "filepath", "filename"), "document_id")
+        .selectExpr("chunk_id", f"inline(array({', '.join(checks)}))")
+        .where("problem IS NOT NULL AND expected IS NOT NULL")
+    )
+
+
+def find_stale_chunks(chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """Chunks loaded before their document's chunk 0, which every load rewrites."""
+    added_at = f"{as_string(member('parsed', 'added_at'))} AS added_at"
+    loads = with_parsed(chunks).selectExpr("id AS chunk_id", "document_id", "chunk_index", added_at)
+    current = loads.where("chunk_index = 0").selectExpr("document_id", "added_at AS current_added_at")
+    return (
+        loads.join(current, "document_id")
+        .where("(added_at < current_added_at) <=> true")
+        .join(embeddings.selectExpr("chunk_id", "true AS embedded"), "chunk_id", "left")
+        .selectExpr(*loads.columns, "current_added_at", "embedded IS NOT NULL AS searchable")
+    )
+
+
+def find_path_aliases(documents: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Documents whose paths are spellings of one file, with the ``newest`` of each group marked."""
+    spelled = documents.selectExpr(
+        "id AS document_id", "filepath", "updated_at", f"{canonical_path('filepath')} AS canonical_path"
+    )
+    shared = (
+        spelled.groupBy("canonical_path")
+        .agg(
+            F.expr("count(*) AS spellings"),
+            F.expr("max_by(document_id, struct(updated_at, ~document_id)) AS newest_id"),
+        )
+        .where("spellings > 1")
+    )
+    return (
+        spelled.join(materialize(shared, "aliases"), "canonical_path")
+        .join(chunks.groupBy("document_id").count(), "document_id", "left")
+        .selectExpr(
+            "document_id",
+            "filepath",
+            "canonical_path",
+            "coalesce(count, 0) AS n_chunks",
+            "document_id = newest_id AS newest",
+        )
+    )
+
+
+def preview_changes(staged: DataFrame, chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """What the last of the distinct, valid ``staged`` rows at each position would change."""
+    latest = staged.groupBy("doc_id", "chunk_index").agg(
+        F.expr("count(*) AS n_versions"),
+        F.expr("max_by(struct(stage_id, page_content, embedding), struct(staged_at, stage_id)) AS new"),
+    )
+    stored = chunks.selectExpr("document_id AS doc_id", "chunk_index", "id AS chunk_id", "chunk_text")
+    action = """CASE
+        WHEN chunk_id IS NULL THEN 'insert'
+        WHEN new.page_content != chunk_text THEN 'new_text'
+        WHEN NOT new.embedding <=> embedding THEN 'new_vector'
+        ELSE 'same'
+    END"""
+    return (
+        latest.join(stored, ["doc_id", "chunk_index"], "left")
+        .join(embeddings, "chunk_id", "left")
+        .withColumn("similarity", cosine("new.embedding", "embedding"))
+        .selectExpr(
+            "doc_id", "chunk_index", "new.stage_id", "n_versions", f"{action} AS action", "similarity"
+        )
+    )

@@ -1,0 +1,168 @@
+"""The centroids of a vector index, and their training by spherical k-means."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from chunkwell.defaults import DIMENSION, LISTS, SIMILARITY_DECIMALS
+from chunkwell.functions.matrices import directions, from_matrix, to_matrix, unit_rows
+from chunkwell.functions.vectors import is_nonzero
+from chunkwell.operators.scoring import PAIRS_PER_PRODUCT
+from chunkwell.operators.totals import sum_batches
+from chunkwell.session import cached
+
+MAX_MODEL_BYTES = 128 << 20
+SEED_POOL = 512
+
+
+def max_lists(dimension: int) -> int:
+    """The most centroids that may be sent to every task."""
+    return MAX_MODEL_BYTES // (8 * dimension)
+
+
+@dataclass(frozen=True)
+class Centroids:
+    """Ascending list ids and their directions: the whole model of an index."""
+
+    list_ids: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def collect(cls, table: DataFrame, dimension: int = DIMENSION) -> Centroids:
+        """Read a table of ``list_id`` and ``centroid``, refusing one too large to ship to tasks."""
+        rows = table.select("list_id", "centroid").limit(max_lists(dimension) + 1).toArrow()
+        if len(rows) > max_lists(dimension):
+            raise ValueError(f"An index may have at most {max_lists(dimension)} lists")
+        rows = rows.sort_by("list_id")
+        matrix = directions(rows["centroid"]).reshape(len(rows), dimension)
+        return cls(rows["list_id"].to_numpy(), matrix)
+
+    def __len__(self) -> int:
+        return len(self.list_ids)
+
+    @property
+    def dimension(self) -> int:
+        return self.matrix.shape[1]
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        rows = pa.table({"list_id": self.list_ids, "centroid": from_matrix(self.matrix)})
+        return spark.createDataFrame(rows).coalesce(1)
+
+    def closest(self, units: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per unit row, the places of its ``count`` nearest centroids and its cosines with them.
+
+        Nearest means higher rounded cosine, then lower list id.
+        """
+        places, cosines = [], []
+        step = max(PAIRS_PER_PRODUCT // max(len(self), 1), 1)
+        for block in np.split(units, range(step, len(units), step)):
+            scores = (block @ self.matrix.T).round(SIMILARITY_DECIMALS) + 0.0
+            if count == 1:
+                best = scores.argmax(axis=1)[:, None]
+            else:
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :count].copy()
+            places.append(best)
+            cosines.append(np.take_along_axis(scores, best, axis=1))
+        return np.vstack(places), np.vstack(cosines)
+
+
+def train_centroids(
+    vectors: DataFrame,
+    lists: int = LISTS,
+    dimension: int = DIMENSION,
+    iterations: int = 25,
+    tolerance: float = 0.002,
+    seed_pool: int = SEED_POOL,
+) -> Centroids:
+    """Cluster every non-zero ``embedding`` by cosine; fewer directions give fewer lists.
+
+    Training ends once an iteration lifts the mean cosine by no more than ``tolerance``. It starts
+    from the directions that best cover a pool of ``seed_pool`` random ones. A pool of 0 starts from
+    random directions, which gives dense regions more lists.
+    """
+    if not 0 < lists <= max_lists(dimension):
+        raise ValueError(f"An index needs from 1 to {max_lists(dimension)} lists, not {lists}")
+    with cached(_points(vectors)) as points:
+        pool = _random_directions(points, max(lists, min(seed_pool, SEED_POOL)), dimension)
+        seeds = _covering(pool, lists) if len(pool) <= SEED_POOL else pool
+        return _iterate(points, Centroids(np.arange(len(seeds)), seeds), iterations, tolerance)
+
+
+def refine_centroids(vectors: DataFrame, centroids: Centroids, iterations: int = 10) -> Centroids:
+    """Move existing centroids towards the present vectors, keeping their list ids."""
+    with cached(_points(vectors)) as points:
+        return _iterate(points, centroids, iterations, tolerance=None)
+
+
+def member_sums(units: np.ndarray, places: np.ndarray, lists: int) -> np.ndarray:
+    """Per list, the sum of the rows that ``places`` puts into it."""
+    order = np.argsort(places, kind="stable")
+    filled, starts = np.unique(places[order], return_index=True)
+    sums = np.zeros((lists, units.shape[1]))
+    for place, members in zip(filled, np.split(order, starts[1:])):
+        sums[place] = units[members].sum(axis=0)
+    return sums
+
+
+def _points(vectors: DataFrame) -> DataFrame:
+    return vectors.select("embedding").where(is_nonzero("embedding"))
+
+
+def _iterate(
+    points: DataFrame, centroids: Centroids, iterations: int, tolerance: float | None
+) -> Centroids:
+    """Lloyd's algorithm. Tasks return one sum per list, so no vector is shuffled."""
+    for _ in range(iterations if len(centroids) else 0):
+        shape = (len(centroids), centroids.dimension + 1)
+        totals = sum_batches(points, partial(_sums_and_counts, centroids), shape)
+        sums, count = totals[:, :-1], totals[:, -1].sum()
+        moved = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centroids.matrix)
+        shift = moved - centroids.matrix
+        centroids = Centroids(centroids.list_ids, moved)
+        if np.abs(shift).max() < 1e-13 or tolerance and (shift * sums).sum() <= tolerance * count:
+            break
+    return centroids
+
+
+def _sums_and_counts(centroids: Centroids, batch: pa.RecordBatch) -> np.ndarray:
+    units = directions(batch["embedding"])
+    places = centroids.closest(units, 1)[0].ravel()
+    counts = np.bincount(places, minlength=len(centroids))
+    return np.column_stack([member_sums(units, places, len(centroids)), counts])
+
+
+def _random_directions(points: DataFrame, count: int, dimension: int) -> np.ndarray:
+    """The ``count`` distinct directions with the lowest hashes, whatever the partitioning."""
+    mixer = np.random.default_rng(0).integers(1 << 63, size=dimension) | 1
+
+    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, units = np.empty(0, np.int64), np.empty((0, dimension))
+        for batch in batches:
+            fresh = directions(batch["embedding"])
+            fresh_hashes = np.rint(fresh * 1e6).astype(np.int64) @ mixer
+            hashes, firsts = np.unique(np.append(hashes, fresh_hashes), return_index=True)
+            hashes, units = hashes[:count], np.vstack([units, fresh])[firsts[:count]]
+        yield pa.record_batch({"hash": hashes, "direction": from_matrix(units)})
+
+    candidates = points.mapInArrow(lowest, "hash bigint, direction array<double>")
+    pool = candidates.dropDuplicates(["hash"]).orderBy("hash").limit(count).toArrow()
+    return to_matrix(pool["direction"]).reshape(len(pool), dimension)
+
+
+def _covering(pool: np.ndarray, count: int) -> np.ndarray:
+    """Greedily pick the directions that most raise the pool's cosines with its nearest pick."""
+    cosines = pool @ pool.T
+    covered, picks = np.full(len(pool), -2.0), []
+    for _ in range(min(count, len(pool))):
+        gains = np.maximum(cosines - covered, 0).sum(axis=1)
+        if gains.max() < 1e-10:
+            break
+        picks.append(gains.argmax())
+        covered = np.maximum(covered, cosines[picks[-1]])
+    return pool[picks]

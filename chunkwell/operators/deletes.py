@@ -1,0 +1,65 @@
+"""Working out which rows a deletion or a repair removes.
+
+A delete request has an exact ``filepath`` and a ``chunk_index``, which is null for the whole
+document.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkwell.operators.upserts import POSITION
+from chunkwell.session import materialize
+
+WHOLE_DOCUMENT = "chunk_index IS NULL"
+UNMATCHED = f"if({WHOLE_DOCUMENT}, document_id, chunk_id) IS NULL"
+
+
+def resolve_requests(requests: DataFrame, documents: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Add the ``document_id`` and ``chunk_id`` that each request names, where they exist."""
+    return requests.join(documents.selectExpr("filepath", "id AS document_id"), "filepath", "left").join(
+        chunks.selectExpr(*POSITION, "id AS chunk_id"), POSITION, "left"
+    )
+
+
+def deleted_documents(resolved: DataFrame) -> DataFrame:
+    """The ``id`` of each document that resolved requests remove."""
+    return resolved.where(WHOLE_DOCUMENT).selectExpr("document_id AS id").dropna().distinct()
+
+
+def deleted_chunks(resolved: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The ``id`` of each chunk that resolved requests remove, by name or with its document."""
+    parents = deleted_documents(resolved).withColumnRenamed("id", "document_id")
+    cascade = chunks.join(parents, "document_id", "left_semi").select("id")
+    return cascade.union(resolved.select("chunk_id").dropna()).distinct()
+
+
+def outliving(arrivals: DataFrame, requests: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The arrivals that came after the last request for their ``key``. A tie goes to the request."""
+    last = requests.groupBy(*key).agg(F.expr("max(requested_at) AS deleted_at"))
+    return (
+        arrivals.join(materialize(last, "last-deletions"), list(key), "left")
+        .where("deleted_at IS NULL OR arrived_at > deleted_at")
+        .drop("deleted_at")
+    )
+
+
+def find_orphans(documents: DataFrame, chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """``table_name``, ``id`` and ``reason`` of each row that has, or is about to have, no parent."""
+    parents = documents.selectExpr("id AS document_id", "true AS has_document")
+    judged = chunks.join(parents, "document_id", "left").selectExpr(
+        "id", "has_document IS NULL AS orphan"
+    )
+    lost_chunks = judged.where("orphan").selectExpr(
+        "'chunks' AS table_name", "id", "'no_document' AS reason"
+    )
+    lost_vectors = (
+        embeddings.selectExpr("chunk_id AS id")
+        .join(judged, "id", "left")
+        .where("orphan IS NOT FALSE")
+        .selectExpr("'embeddings'", "id", "if(orphan, 'cascade', 'no_chunk')")
+    )
+    return lost_chunks.union(lost_vectors)

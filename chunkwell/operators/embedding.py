@@ -1,0 +1,65 @@
+"""Running an embedder over a table of texts."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder, HostedEmbedder
+from chunkwell.functions.matrices import from_matrix, scatter
+
+
+def with_embedding(
+    rows: DataFrame, embedder: Embedder = DEFAULT_EMBEDDER, text: str = "chunk_text"
+) -> DataFrame:
+    """Add the ``embedding`` of each whole text; null text gives null.
+
+    A vector of the wrong dimension, or one that is not finite, fails the job. The call is marked
+    non-deterministic so that Spark never repeats it inside a pushed-down filter.
+    """
+
+    @F.arrow_udf("array<float>")
+    def embed(texts: pa.Array) -> pa.Array:
+        given = texts.drop_null()
+        vectors = embedder.embed(given) if len(given) else []
+        return scatter(_checked(vectors, len(given), embedder), texts.is_valid())
+
+    return _within_task_limit(rows, embedder).withColumn("embedding", embed.asNondeterministic()(text))
+
+
+def request_embeddings(
+    rows: DataFrame, service: HostedEmbedder, request_id: str, text: str = "chunk_text"
+) -> DataFrame:
+    """Like :func:`with_embedding`, but a text without a vector gets an ``error`` instead."""
+
+    @F.arrow_udf("embedding array<float>, error string")
+    def ask(texts: pa.Array, request_ids: pa.Array) -> pa.Array:
+        answers = service.request_all(texts.to_pylist(), request_ids.to_pylist())
+        errors = pa.array([answer.error for answer in answers], pa.string())
+        vectors = [answer.embedding for answer in answers if answer.error is None]
+        embeddings = scatter(_checked(vectors, len(vectors), service), errors.is_null())
+        return pa.StructArray.from_arrays([embeddings, errors], ["embedding", "error"])
+
+    return (
+        _within_task_limit(rows, service)
+        .withColumn("answer", ask.asNondeterministic()(text, request_id))
+        .selectExpr(*rows.columns, "answer.*")
+    )
+
+
+def _within_task_limit(rows: DataFrame, embedder: Embedder) -> DataFrame:
+    return rows.repartition(embedder.max_tasks) if embedder.max_tasks else rows
+
+
+def _checked(vectors: ArrayLike, count: int, embedder: Embedder) -> pa.Array:
+    if len(vectors) != count or any(len(vector) != embedder.dimension for vector in vectors):
+        raise ValueError(
+            f"{embedder.name} must give each text one vector of dimension {embedder.dimension}"
+        )
+    matrix = np.asarray(vectors, np.float32).reshape(count, embedder.dimension)
+    if not np.isfinite(matrix).all():
+        raise ValueError(f"{embedder.name} gave a vector that is not finite")
+    return from_matrix(matrix)

@@ -1,0 +1,57 @@
+"""Ids for new documents and chunks that never collide and do not depend on row order."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LANES = 1 << 16
+
+
+def highest_id(*id_columns: DataFrame) -> int:
+    """The greatest value in some one-column tables, and at least 0.
+
+    Pass the columns that point at an id too, or a new row could inherit the orphans of an old one.
+    """
+    ids = reduce(DataFrame.union, id_columns).toDF("id")
+    return ids.selectExpr("greatest(max(id), 0L)").first()[0]
+
+
+def fill_ids(rows: DataFrame, key: Sequence[str], above: int, stored: str, output: str) -> DataFrame:
+    """Add ``output``: the ``stored`` id if there is one, else a new id greater than ``above``.
+
+    ``rows`` holds each key once. Keys are hashed into lanes that are numbered in parallel, and
+    lane ``n`` owns the ids that are ``n`` modulo ``LANES``. Unlike hashed ids these cannot
+    collide, and unlike one sequence they need no global sort. They have gaps.
+    """
+    keys = ", ".join(key)
+    lane = f"pmod(xxhash64({keys}), {LANES})"
+    place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {stored} NULLS FIRST, {keys})"
+    new_id = f"{above + 1}L + {lane} + ({place} - 1L) * {LANES}"
+    return rows.withColumn(output, F.expr(f"coalesce({stored}, {new_id})"))
+
+
+def assign_ids(positions: DataFrame, documents: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Stored and final ids for each distinct ``filepath`` and ``chunk_index`` of ``positions``."""
+    positions = positions.select("filepath", "chunk_index").distinct()
+    known = documents.selectExpr("filepath", "id AS stored_document_id")
+    files = fill_ids(
+        positions.select("filepath").distinct().join(known, "filepath", "left"),
+        key=["filepath"],
+        above=highest_id(documents.select("id"), chunks.select("document_id")),
+        stored="stored_document_id",
+        output="document_id",
+    )
+    stored = chunks.selectExpr("document_id", "chunk_index", "id AS stored_chunk_id")
+    return fill_ids(
+        positions.join(files, "filepath").join(stored, ["document_id", "chunk_index"], "left"),
+        key=["document_id", "chunk_index"],
+        above=highest_id(chunks.select("id")),
+        stored="stored_chunk_id",
+        output="chunk_id",
+    ).selectExpr(
+        "filepath", "chunk_index", "stored_document_id", "stored_chunk_id", "document_id", "chunk_id"
+    )

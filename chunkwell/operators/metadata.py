@@ -1,0 +1,66 @@
+"""Writing provenance into each chunk's JSON metadata, and reading metadata back as rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkwell.functions.json import json_type, members, with_parsed
+from chunkwell.functions.text import file_name, iso_time
+from chunkwell.operators.chunking import DEFAULT_CHUNKER, Chunker, chunk_documents
+
+# Keys that every chunk carries. They win over the caller's keys of the same name.
+PROVENANCE_KEYS = ("source", "filename", "filepath", "chunk_size", "chunk_overlap", "added_at")
+POSITION_KEYS = ("chunk_index", "start_char", "end_char")
+
+
+def chunk_with_metadata(
+    files: DataFrame, keep: Sequence[str], chunker: Chunker = DEFAULT_CHUNKER
+) -> DataFrame:
+    """Chunk files and give each chunk its ``metadata``: the caller's keys, provenance, position.
+
+    ``files`` has ``filepath``, ``text``, ``chunk_size``, ``chunk_overlap``, ``added_at`` and the
+    caller's ``metadata``, which adds nothing unless it is a JSON object. JSON is parsed once per
+    file; per chunk the position is only spliced in.
+    """
+    reserved = ", ".join(f"'{key}'" for key in PROVENANCE_KEYS + POSITION_KEYS)
+    own = f"to_json(map_filter({members('parsed')}, (key, value) -> key NOT IN ({reserved})))"
+    provenance = f"""to_json(struct(
+        filepath AS source, {file_name("filepath")} AS filename, filepath,
+        chunk_size, chunk_overlap, {iso_time("added_at")} AS added_at))"""
+    own_first = _joined_objects(f"nullif({own}, '{{}}')", provenance)
+    tagged = with_parsed(files).withColumn("tags", F.expr(f"coalesce({own_first}, {provenance})"))
+    position = f"to_json(struct({', '.join(POSITION_KEYS)}))"
+    return (
+        chunk_documents(tagged, [*keep, "tags"], chunker=chunker)
+        .withColumn("metadata", F.expr(_joined_objects("tags", position)))
+        .drop("tags")
+    )
+
+
+def decode_metadata(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per top-level key of ``metadata``; anything but a JSON object gives none.
+
+    Beside ``meta_key`` and ``value_type`` the value comes as ``json_value``, and where it fits
+    as ``text_value`` (strings and booleans) or ``number_value``.
+    """
+    return (
+        with_parsed(rows)
+        .selectExpr(*keep, f"explode({members('parsed')}) AS (meta_key, value)")
+        .withColumn("value_type", F.expr(json_type("value")))
+        .selectExpr(
+            *keep,
+            "meta_key",
+            "value_type",
+            "if(value_type IN ('string', 'boolean'), CAST(value AS STRING), NULL) AS text_value",
+            "if(value_type = 'number', try_cast(value AS DOUBLE), NULL) AS number_value",
+            "to_json(value) AS json_value",
+        )
+    )
+
+
+def _joined_objects(first: str, second: str) -> str:
+    """The union of two non-empty JSON objects that share no key."""
+    return f"concat(left({first}, length({first}) - 1), ',', substring({second}, 2))"

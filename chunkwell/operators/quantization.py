@@ -1,0 +1,53 @@
+"""A copy of the vectors at one byte per element, and searching through it."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkwell.defaults import DIMENSION, TOP_K
+from chunkwell.functions.matrices import to_matrix
+from chunkwell.functions.vectors import cosine
+from chunkwell.operators.neighbours import nearest
+from chunkwell.operators.ranking import top_per_group
+from chunkwell.operators.search import nonzero_vectors, usable_queries
+
+RESCORED = 50
+
+
+def compress_vectors(embeddings: DataFrame) -> DataFrame:
+    """``chunk_id`` and ``code`` of each non-zero vector, scaled to fill signed bytes.
+
+    Cosine ignores length, so the scale need not be kept.
+    """
+    encode = F.arrow_udf(_encode, "binary")
+    return nonzero_vectors(embeddings).select("chunk_id", encode("embedding").alias("code"))
+
+
+def search_compressed(
+    queries: DataFrame,
+    codes: DataFrame,
+    embeddings: DataFrame,
+    k: int = TOP_K,
+    rescored: int = RESCORED,
+    dimension: int = DIMENSION,
+) -> DataFrame:
+    """Scan all codes, then rank each query's ``rescored`` best by their true cosine."""
+    queries = usable_queries(queries, dimension)
+    compact = codes.withColumnRenamed("code", "embedding")
+    scored = (
+        nearest(queries, compact, max(rescored, k), dimension=dimension)
+        .join(embeddings, "chunk_id")
+        .join(queries.selectExpr("query_id", "embedding AS query"), "query_id")
+        .select("query_id", "chunk_id", cosine("query", "embedding").alias("similarity"))
+    )
+    best = top_per_group(scored, ["query_id"], "similarity DESC, chunk_id", k)
+    return best.select("query_id", "rank", "chunk_id", "similarity")
+
+
+def _encode(vectors: pa.Array) -> pa.Array:
+    matrix = to_matrix(vectors)
+    codes = np.rint(matrix / np.abs(matrix).max(axis=1, keepdims=True) * 127).astype(np.int8)
+    return pa.array(map(bytes, codes), pa.binary())

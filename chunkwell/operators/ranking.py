@@ -1,0 +1,46 @@
+"""Numbering rows within groups, without ever sorting a large group in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkwell.session import materialize
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
+    """The first ``k`` rows of each group in the SQL ``order``, with their ``rank`` from 1.
+
+    Spark applies the limit on both sides of the shuffle, so each task sends at most ``k`` rows
+    of a group.
+    """
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    return rows.withColumn("rank", F.expr(rank)).where(f"rank <= {k}")
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    return top_per_group(rows, keys, order, 1).drop("rank")
+
+
+def rank_all(rows: DataFrame, key: str, score: str, tie_break: Sequence[str]) -> DataFrame:
+    """Give every row its ``rank`` from 1 within ``key``, by falling score.
+
+    A group of any size is cut into ranges of the ranking order. Each range is numbered by
+    itself and then shifted by the sizes of the ranges before it.
+    """
+    ranged = rows.repartitionByRange(key, F.desc(score), *tie_break)
+    ranged = materialize(ranged.withColumn("part", F.spark_partition_id()), "ranges")
+    offsets = (
+        ranged.groupBy(key, "part")
+        .count()
+        .selectExpr(
+            key, "part", f"sum(count) OVER (PARTITION BY {key} ORDER BY part) - count AS before"
+        )
+    )
+    order = ", ".join([f"{score} DESC", *tie_break])
+    place = f"row_number() OVER (PARTITION BY {key}, part ORDER BY {order})"
+    return ranged.join(offsets, [key, "part"]).selectExpr(
+        *rows.columns, f"CAST(before + {place} AS INT) AS rank"
+    )

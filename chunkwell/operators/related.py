@@ -1,0 +1,91 @@
+"""Links from every chunk to the chunks most like it in other documents."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkwell.defaults import DIMENSION, TOP_K
+from chunkwell.operators.centroids import Centroids, max_lists, train_centroids
+from chunkwell.operators.ivf import assign_lists, probe_lists, probes_needed
+from chunkwell.operators.neighbours import nearest
+from chunkwell.operators.ranking import top_per_group
+from chunkwell.operators.scoring import Match
+from chunkwell.operators.search import searchable
+from chunkwell.session import cached, materialize
+
+TRAINING_ITERATIONS = 3
+TRIAL_QUERIES = 400
+
+
+def related_chunks(
+    embeddings: DataFrame,
+    chunks: DataFrame,
+    k: int = TOP_K,
+    recall: float = 0.92,
+    dimension: int = DIMENSION,
+) -> DataFrame:
+    """``k`` similar chunks for each chunk, with true cosines, without comparing all pairs.
+
+    The vectors are clustered into about as many lists as a list has members. Exact answers for
+    some trial chunks then show how many lists must be probed to find the share ``recall`` of all
+    true neighbours. A chunk whose lists hold too few candidates is searched exactly.
+    """
+    with cached(searchable(embeddings, chunks, "document_id")) as points:
+        lists = min(math.isqrt(points.count()) + 1, max_lists(dimension))
+        centroids = train_centroids(points, lists, dimension, TRAINING_ITERATIONS, seed_pool=0)
+        queries = points.withColumnRenamed("chunk_id", "query_id")
+        filed = assign_lists(_without_surplus_copies(points, k), centroids)
+        with cached(filed.drop("centroid_similarity")) as candidates:
+            probes = _probes_for(recall, queries, candidates, centroids, k)
+            probing = probe_lists(queries, centroids, probes)
+            match = Match(cell="list_id", other="document_id")
+            links = nearest(probing, candidates, k, match, dimension, many_queries=True)
+            links = _completed(materialize(links, "links"), queries, candidates, k, dimension)
+    return links.selectExpr(
+        "query_id AS chunk_id", "rank", "chunk_id AS related_chunk_id", "similarity"
+    )
+
+
+def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+    """Leave out the copies of a vector that can never be a hit, so that they cannot crowd a list.
+
+    Copies tie, and ties go to lower ids. A query skips one document, so the ``k`` lowest ids of
+    each document, and of those the ``2k`` lowest, hold every copy that any query can return.
+    """
+    copies = points.selectExpr(
+        "chunk_id", "document_id", "xxhash64(embedding) AS high", "xxhash64(1, embedding) AS low"
+    )
+    per_document = top_per_group(copies, ["high", "low", "document_id"], "chunk_id", k)
+    needed = top_per_group(per_document, ["high", "low"], "chunk_id", 2 * k)
+    return points.join(needed.select("chunk_id"), "chunk_id", "left_semi")
+
+
+def _probes_for(
+    recall: float, queries: DataFrame, candidates: DataFrame, centroids: Centroids, k: int
+) -> int:
+    """The fewest probes with which the trial chunks find the wanted share of their true hits."""
+    chosen = queries.select("query_id").orderBy(F.xxhash64("query_id")).limit(TRIAL_QUERIES)
+    trial = queries.join(F.broadcast(chosen), "query_id")
+    truth = nearest(trial, candidates, k, Match(other="document_id"), centroids.dimension)
+    steps = sorted(probes_needed(truth, trial, centroids).collect())
+    missing = recall * sum(n_hits for _, n_hits in steps)
+    for probes, n_hits in steps:
+        missing -= n_hits
+        if missing <= 0:
+            return probes
+    return max(len(centroids), 1)
+
+
+def _completed(
+    links: DataFrame, queries: DataFrame, candidates: DataFrame, k: int, dimension: int
+) -> DataFrame:
+    """Replace each list of fewer than ``k`` links by the exact answer."""
+    full = links.where(f"rank = {k}").select("query_id")
+    short = queries.join(full, "query_id", "left_anti")
+    if short.isEmpty():
+        return links
+    exact = nearest(short, candidates, k, Match(other="document_id"), dimension)
+    return links.join(full, "query_id", "left_semi").unionByName(materialize(exact, "links"))

@@ -1,0 +1,126 @@
+"""Figures about a store and a corpus. Each is aggregated before it is joined."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkwell.functions.json import as_int, member, with_parsed
+from chunkwell.operators.chunking import DEFAULT_CHUNKER, Chunker, chunk_documents
+from chunkwell.operators.metadata import decode_metadata
+from chunkwell.operators.search import nonzero_vectors
+from chunkwell.store.schema import TEXT, VECTOR, Table
+
+QUANTILE_ACCURACY = 2000
+SKETCH_BITS = 14
+
+
+def profile_table(table: Table, rows: DataFrame) -> DataFrame:
+    """Per declared column: rows, nulls, and the total length of its texts or vectors."""
+    measures = {TEXT: "length", VECTOR: "array_size"}
+    figures = []
+    for column in table.columns:
+        measure = measures.get(column.dataType)
+        total = f"coalesce(sum({measure}({column.name})), 0)" if measure else "bigint(NULL)"
+        figures.append(f"""struct(
+            '{table.name}' AS table_name, '{column.name}' AS column_name,
+            {not column.nullable} AS required, count(*) AS n_rows,
+            count_if({column.name} IS NULL) AS n_nulls, {total} AS total_length)""")
+    return rows.selectExpr(f"array({', '.join(figures)}) AS figures").selectExpr("inline(figures)")
+
+
+def per_document(documents: DataFrame, chunks: DataFrame, **figures: str) -> DataFrame:
+    """Every document with SQL aggregates over its chunks, which are null if it has none."""
+    aggregates = (F.expr(f"{figure} AS {name}") for name, figure in figures.items())
+    return documents.withColumnRenamed("id", "document_id").join(
+        chunks.groupBy("document_id").agg(*aggregates), "document_id", "left"
+    )
+
+
+def with_vector_flag(chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """Add ``has_vector`` to each chunk."""
+    return chunks.join(embeddings.selectExpr("chunk_id AS id", "true AS has_vector"), "id", "left").fillna(
+        {"has_vector": False}
+    )
+
+
+def document_sizes(documents: DataFrame, chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """Every document with its numbers of chunks, vectors, characters and missing indexes."""
+    sizes = chunks.selectExpr("id", "document_id", "chunk_index", "length(chunk_text) AS n_chars")
+    return per_document(
+        documents,
+        with_vector_flag(sizes, embeddings),
+        n_chunks="count(*)",
+        n_vectors="count_if(has_vector)",
+        n_chars="sum(n_chars)",
+        max_chars="bigint(max(n_chars))",
+        n_gaps="greatest(max(chunk_index) + 1L, 0) - count_if(chunk_index >= 0)",
+    ).fillna(0, ["n_chunks", "n_vectors", "n_chars", "n_gaps"])
+
+
+def store_inventory(documents: DataFrame, chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """How large each document is, and how many of its chunks a search can find."""
+    return document_sizes(documents, chunks, nonzero_vectors(embeddings)).selectExpr(
+        "document_id",
+        "filepath",
+        "n_chunks",
+        "n_vectors AS n_searchable",
+        "n_chars",
+        "max_chars",
+        "n_gaps",
+    )
+
+
+def metadata_key_profile(chunks: DataFrame) -> DataFrame:
+    """The chunks and documents that hold each metadata key with each type of value."""
+    return (
+        decode_metadata(chunks, ["document_id"])
+        .groupBy("meta_key", "value_type")
+        .agg(F.expr("count(*) AS n_chunks"), F.expr("count(DISTINCT document_id) AS n_documents"))
+        .withColumn("coverage", F.col("n_chunks") / chunks.selectExpr("count(*)").scalar())
+    )
+
+
+def chunk_length_estimates(chunks: DataFrame) -> DataFrame:
+    """Chunk lengths under each size setting, 0 for unknown, from mergeable sketches."""
+    setting = f"greatest({as_int(member('parsed', 'chunk_size'))}, 0) AS chunk_size"
+    quantiles = f"percentile_approx(n_chars, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    return (
+        with_parsed(chunks)
+        .selectExpr(setting, "document_id", "bigint(length(chunk_text)) AS n_chars")
+        .groupBy("chunk_size")
+        .agg(
+            F.expr("count(*) AS n_chunks"),
+            F.expr("max(n_chars) AS max_chars"),
+            F.expr("if(chunk_size > 0, count_if(n_chars > chunk_size), NULL) AS n_oversize"),
+            F.expr(f"{quantiles}[0] AS p50_chars"),
+            F.expr(f"{quantiles}[1] AS p90_chars"),
+            F.expr(f"{quantiles}[2] AS p99_chars"),
+            F.expr(f"hll_sketch_estimate(hll_sketch_agg(document_id, {SKETCH_BITS})) AS n_documents"),
+        )
+    )
+
+
+def sweep_chunk_settings(
+    texts: DataFrame, settings: Sequence[tuple[int, int]], chunker: Chunker = DEFAULT_CHUNKER
+) -> DataFrame:
+    """Chunk every ``text`` under each (size, overlap) in one scan. No chunk text is kept."""
+    setting = ["chunk_size", "chunk_overlap"]
+    pairs = ", ".join(f"struct({size:d}, {overlap:d})" for size, overlap in dict.fromkeys(settings))
+    each_setting = f"inline(array({pairs})) AS (chunk_size, chunk_overlap)"
+    columns = ["start_char", "end_char", "n_merged"]
+    chunks = chunk_documents(texts.selectExpr("text", each_setting), setting, columns, chunker)
+    without_chunks = texts.sparkSession.sql(f"SELECT {each_setting}")
+    return (
+        chunks.unionByName(without_chunks, allowMissingColumns=True)
+        .groupBy(*setting)
+        .agg(
+            F.expr("coalesce(sum(n_merged), 0) AS n_split"),
+            F.expr("count(n_merged) AS n_chunks"),
+            F.expr("count_if(end_char - start_char > chunk_size) AS n_oversize"),
+            F.expr("coalesce(sum(end_char - start_char), 0) AS total_chars"),
+            F.expr("bigint(max(end_char - start_char)) AS max_chars"),
+        )
+    )

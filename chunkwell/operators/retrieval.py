@@ -1,0 +1,128 @@
+"""Searching by text.
+
+``requests`` has ``request_id``, ``query_text`` and ``top_k``. Popular texts make up most of a
+search log, so each distinct text is embedded and searched once, for the largest k asked of it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkwell.defaults import DIMENSION, PROBES, TOP_K
+from chunkwell.embedders import Embedder
+from chunkwell.functions.text import digest
+from chunkwell.functions.vectors import is_nonzero
+from chunkwell.operators.centroids import Centroids
+from chunkwell.operators.embedding import with_embedding
+from chunkwell.operators.ivf import search_index
+from chunkwell.operators.neighbours import nearest
+from chunkwell.operators.reports import per_document
+from chunkwell.operators.search import join_chunks, searchable, usable_queries
+from chunkwell.session import materialize
+
+
+def open_requests(requests: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The distinct requests that ask for something, with their ``k`` and their text's ``query_id``."""
+    return (
+        requests.selectExpr("*", f"coalesce(top_k, {k}) AS k", f"{digest('query_text')} AS query_id")
+        .where("query_text IS NOT NULL AND k > 0")
+        .dropDuplicates(["request_id"])
+    )
+
+
+def search_texts(
+    asked: DataFrame,
+    vectors: DataFrame,
+    embedder: Embedder,
+    centroids: Centroids | None = None,
+    probes: int = PROBES,
+) -> DataFrame:
+    """Hits for each distinct text among the open requests.
+
+    ``vectors`` must come from the same embedder. The search is exact unless ``centroids`` are
+    given, in which case ``vectors`` is their index.
+    """
+    texts = asked.groupBy("query_id", "query_text").agg(F.expr("max(k) AS k"))
+    queries = with_embedding(texts, embedder, "query_text").drop("query_text")
+    queries = materialize(queries, "queries")
+    if centroids is not None:
+        return search_index(queries, vectors, centroids, "k", probes).drop("list_id")
+    return nearest(queries, vectors.select("chunk_id", "embedding"), "k", dimension=embedder.dimension)
+
+
+def answer_requests(asked: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Hand each open request the first ``k`` hits of its text, with chunk text and metadata."""
+    return (
+        asked.drop("query_text", "top_k")
+        .join(join_chunks(hits, chunks, "chunk_text", "metadata"), "query_id")
+        .where("rank <= k")
+        .drop("query_id", "k")
+    )
+
+
+def document_hit_counts(
+    asked: DataFrame, hits: DataFrame, chunks: DataFrame, documents: DataFrame
+) -> DataFrame:
+    """How often each document is among the answers, leaving out hits without a similarity.
+
+    Requests are counted per text and k, so their answers are never spelled out one by one.
+    """
+    demand = asked.groupBy("query_id", "k").agg(
+        F.expr("count(*) AS times"), F.expr("max(requested_at) AS last_at")
+    )
+    served = (
+        join_chunks(hits.where("similarity IS NOT NULL"), chunks, "document_id")
+        .join(demand, "query_id")
+        .where("rank <= k")
+        .groupBy(*demand.columns, "document_id")
+        .agg(F.expr("count(*) AS n_hits"), F.expr("min(rank) AS best_rank"))
+    )
+    figures = {
+        "n_hits": "sum(n_hits * times)",
+        "n_requests": "sum(times)",
+        "n_first": "sum(times) FILTER (WHERE best_rank = 1)",
+        "last_hit_at": "max(last_at)",
+    }
+    return per_document(documents, served, **figures).select("document_id", "filepath", *figures).fillna(0)
+
+
+def compare_models(
+    queries: DataFrame,
+    embeddings: DataFrame,
+    chunks: DataFrame,
+    embedder: Embedder,
+    k: int = TOP_K,
+    dimension: int = DIMENSION,
+) -> DataFrame:
+    """Each query's best chunk under the stored model and under ``embedder``, and their shared hits.
+
+    Only queries and chunks that have a usable vector under both models take part.
+    """
+
+    def under_both(rows: DataFrame, text: str) -> DataFrame:
+        embedded = with_embedding(rows.withColumnRenamed("embedding", "old"), embedder, text)
+        both = embedded.where(is_nonzero("embedding")).withColumnRenamed("embedding", "new")
+        return materialize(both.drop(text), "vectors")
+
+    queries = under_both(usable_queries(queries, dimension), "query_text")
+    vectors = under_both(searchable(embeddings, chunks, "chunk_text"), "chunk_text")
+    old, new = (
+        nearest(
+            queries.selectExpr("query_id", f"{model} AS embedding"),
+            vectors.selectExpr("chunk_id", f"{model} AS embedding", f"'{model}' AS model"),
+            k,
+            dimension=size,
+        )
+        for model, size in (("old", dimension), ("new", embedder.dimension))
+    )
+    return (
+        old.union(new)
+        .unionByName(queries.select("query_id"), allowMissingColumns=True)
+        .groupBy("query_id")
+        .agg(
+            F.expr("max(chunk_id) FILTER (WHERE model = 'old' AND rank = 1) AS old_best"),
+            F.expr("max(chunk_id) FILTER (WHERE model = 'new' AND rank = 1) AS new_best"),
+            F.expr("int(count(chunk_id) - size(collect_set(chunk_id))) AS n_shared"),
+        )
+    )

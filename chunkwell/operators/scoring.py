@@ -1,0 +1,126 @@
+"""Scoring one block of queries against one block of vectors, inside a task."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from chunkwell.defaults import SIMILARITY_DECIMALS
+from chunkwell.functions.matrices import directions, group_rows
+
+# Cosines are handled as whole steps of their last decimal. Two values below -1 mark the pairs
+# that have no cosine, which rank last, and the pairs that must not be hits at all.
+STEPS = 10.0**SIMILARITY_DECIMALS
+UNDEFINED = -2 * STEPS
+EXCLUDED = -3 * STEPS
+PAIRS_PER_PRODUCT = 1 << 21
+
+
+@dataclass(frozen=True)
+class Match:
+    """Which vectors compete for a query, and how equal scores are ordered.
+
+    Attributes:
+        query_id: The query column that identifies a query.
+        tie_break: Vector columns that order equal scores, ascending, and identify a vector.
+        cell: A vector column. A query only sees the vectors whose value is in its ``cells``.
+        other: A column of both sides. A query skips the vectors that share its value.
+        one_per: A vector column. Only the best vector of each value competes.
+        threshold: If set, every pair that reaches it is a hit, and ``k`` is not used.
+        keep_vector: Whether hits carry their ``embedding``.
+    """
+
+    query_id: str = "query_id"
+    tie_break: tuple[str, ...] = ("chunk_id",)
+    cell: str | None = None
+    other: str | None = None
+    one_per: str | None = None
+    threshold: float | None = None
+    keep_vector: bool = False
+
+    def carried(self, vector_columns: list[str]) -> list[str]:
+        return [name for name in vector_columns if name != "embedding" or self.keep_vector]
+
+
+class BlockScorer:
+    """Holds a block of queries and finds their hits in any number of vector blocks."""
+
+    def __init__(self, match: Match, queries: pa.Table):
+        self.match = match
+        (self.queries,) = queries.sort_by("k").combine_chunks().to_batches()
+        self.labels = self.queries.select([match.query_id, "k"])
+        self.directions = directions(self.queries["embedding"])
+        self.k = self.queries["k"].to_numpy()
+        if match.cell:
+            cells = self.queries["cells"]
+            owners = pc.list_parent_indices(cells).to_numpy()
+            values, order, starts = group_rows(cells.flatten())
+            self.askers = dict(zip(values.to_pylist(), np.split(owners[order], starts[1:])))
+
+    def hits(self, vectors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        by_tie_break = [(name, "ascending") for name in self.match.tie_break]
+        vectors = vectors.sort_by(by_tie_break)
+        carried = vectors.select(self.match.carried(vectors.column_names))
+        units = directions(vectors["embedding"])
+        for askers, members in self._pairings(vectors):
+            rivals = carried.take(members)
+            block = units if len(members) == len(units) else units[members]
+            step = max(PAIRS_PER_PRODUCT // len(members), 1)
+            for asking in np.split(askers, range(step, len(askers), step)):
+                rows, columns, steps = self._select(self._score(asking, block, rivals), asking, rivals)
+                asked, found = self.labels.take(asking[rows]), rivals.take(columns)
+                similarity = pa.array(steps / STEPS + 0.0, mask=steps == UNDEFINED)
+                yield pa.record_batch(
+                    [*asked.columns, *found.columns, similarity],
+                    [*asked.column_names, *found.column_names, "similarity"],
+                )
+
+    def _pairings(self, vectors: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Row numbers of queries, each with the row numbers of the vectors that they see."""
+        if not self.match.cell:
+            yield np.arange(len(self.queries)), np.arange(len(vectors))
+            return
+        values, order, starts = group_rows(vectors[self.match.cell])
+        for value, members in zip(values.to_pylist(), np.split(order, starts[1:])):
+            if value in self.askers:
+                yield self.askers[value], members
+
+    def _score(self, asking: np.ndarray, block: np.ndarray, rivals: pa.RecordBatch) -> np.ndarray:
+        queries = self.directions[asking]
+        if queries.shape[1] != block.shape[1]:
+            raise ValueError(f"Vectors differ in dimension: {[queries.shape[1], block.shape[1]]}")
+        steps = (queries * STEPS) @ block.T
+        np.rint(steps, out=steps)
+        steps[~queries.any(axis=1)] = UNDEFINED
+        steps[:, ~block.any(axis=1)] = UNDEFINED
+        if self.match.other:
+            own = self.queries[self.match.other].take(asking).to_numpy(zero_copy_only=False)
+            steps[own[:, None] == rivals[self.match.other].to_numpy(zero_copy_only=False)] = EXCLUDED
+        return steps
+
+    def _select(
+        self, steps: np.ndarray, asking: np.ndarray, rivals: pa.RecordBatch
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, column and score of the hits in a matrix of scores.
+
+        Score and column are packed into one exact number that falls with the column. Columns are
+        in tie-break order, so a plain partial sort settles any number of ties.
+        """
+        if self.match.threshold is not None:
+            rows, columns = np.nonzero(steps / STEPS >= max(self.match.threshold, -1.0))
+            return rows, columns, steps[rows, columns]
+        width = steps.shape[1]
+        steps *= width
+        steps += np.arange(width - 1.0, -1.0, -1.0)
+        if self.match.one_per:
+            _, order, starts = group_rows(rivals[self.match.one_per])
+            steps = np.maximum.reduceat(steps[:, order], starts, axis=1)
+        depth = min(self.k[asking].max(), steps.shape[1])
+        steps.partition(-depth, axis=1)
+        scores, from_end = np.divmod(np.sort(steps[:, -depth:], axis=1)[:, ::-1], width)
+        wanted = (np.arange(depth) < self.k[asking, None]) & (scores != EXCLUDED)
+        return np.nonzero(wanted)[0], width - 1 - from_end[wanted].astype(np.int64), scores[wanted]

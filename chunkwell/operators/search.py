@@ -1,0 +1,251 @@
+"""Exact searches with query vectors.
+
+``queries`` has ``query_id`` and ``embedding``; ``embeddings``, ``chunks`` and ``documents`` are the
+store's tables. Hits are ranked by higher rounded cosine, then lower ``chunk_id``. The searches
+that return chunks leave out malformed and all-zero queries, all-zero vectors, and vectors whose
+chunk is gone.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkwell.defaults import DIMENSION, SCORE_DECIMALS, SEPARATOR, SIMILARITY_DECIMALS, TOP_K
+from chunkwell.functions.matrices import directions
+from chunkwell.functions.text import digest
+from chunkwell.functions.vectors import cosine, defect, is_nonzero, is_usable
+from chunkwell.operators.metadata import decode_metadata
+from chunkwell.operators.neighbours import at_least, nearest
+from chunkwell.operators.ranking import rank_all
+from chunkwell.operators.scoring import Match
+
+
+def usable_queries(queries: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+    return queries.where(is_usable("embedding", dimension))
+
+
+def refused_queries(queries: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+    """``query_id`` and ``reason`` of each query that is malformed or ``all_zero``."""
+    return queries.where(f"NOT {is_usable('embedding', dimension)}").selectExpr(
+        "query_id", f"coalesce({defect('embedding', dimension)}, 'all_zero') AS reason"
+    )
+
+
+def nonzero_vectors(embeddings: DataFrame) -> DataFrame:
+    return embeddings.selectExpr("chunk_id", "embedding").where(is_nonzero("embedding"))
+
+
+def searchable(embeddings: DataFrame, chunks: DataFrame, *columns: str) -> DataFrame:
+    """The vectors that can be hits, each with the given SQL expressions over its chunk."""
+    return join_chunks(nonzero_vectors(embeddings), chunks, *columns)
+
+
+def join_chunks(rows: DataFrame, chunks: DataFrame, *columns: str) -> DataFrame:
+    """Fetch ``columns`` of the chunk behind each ``chunk_id``. Rows without a chunk drop out."""
+    return rows.join(chunks.selectExpr("id AS chunk_id", *columns), "chunk_id")
+
+
+def search_vector(
+    vector: Sequence[float], vectors: DataFrame, k: int = TOP_K, id_column: str = "chunk_id"
+) -> DataFrame:
+    """``rank``, id and ``similarity`` of the ``k`` rows nearest to one vector of any dimension."""
+    if not len(vector) or not all(value is not None and math.isfinite(value) for value in vector):
+        raise ValueError("The query vector must hold finite numbers")
+    query = vectors.sparkSession.createDataFrame(
+        pa.table({"query_id": [0], "embedding": pa.array([vector], pa.list_(pa.float64()))})
+    )
+    match = Match(tie_break=(id_column,))
+    hits = nearest(query, vectors.select(id_column, "embedding"), k, match, len(vector))
+    return hits.select("rank", id_column, "similarity")
+
+
+def rank_results(
+    queries: DataFrame,
+    embeddings: DataFrame,
+    chunks: DataFrame,
+    k: int = TOP_K,
+    dimension: int = DIMENSION,
+) -> DataFrame:
+    """The list a person reads: numbered hits with a short ``score``, their text and metadata."""
+    vectors = searchable(embeddings, chunks)
+    hits = nearest(usable_queries(queries, dimension), vectors, k, dimension=dimension)
+    return join_chunks(hits, chunks, "chunk_text", "metadata").selectExpr(
+        "query_id",
+        "rank",
+        "chunk_id",
+        f"bround(similarity, {SCORE_DECIMALS}) AS score",
+        "chunk_text",
+        "metadata",
+    )
+
+
+def search_filtered(
+    queries: DataFrame,
+    embeddings: DataFrame,
+    chunks: DataFrame,
+    k: int = TOP_K,
+    dimension: int = DIMENSION,
+) -> DataFrame:
+    """The best chunks whose metadata has the string ``filter_value`` under ``filter_key``.
+
+    A null key lets every chunk pass. Each filter is a cell that holds the chunks passing it, so
+    a query is only ever scored against those.
+    """
+
+    def cell(key: str, value: str) -> str:
+        return f"sha2(to_json(array({key}, {value})), 256)"
+
+    own_filter = f"if(filter_key IS NULL, '', {cell('filter_key', 'filter_value')})"
+    queries = usable_queries(queries, dimension).selectExpr("*", f"array({own_filter}) AS cells")
+    filters = queries.selectExpr("filter_key AS meta_key", "filter_value AS text_value").distinct()
+    passed = (
+        decode_metadata(chunks, ["id"])
+        .where("value_type = 'string'")
+        .join(filters, ["meta_key", "text_value"], "left_semi")
+        .selectExpr("id", f"{cell('meta_key', 'text_value')} AS passed_filter")
+        .union(chunks.selectExpr("id", "''"))
+    )
+    vectors = searchable(embeddings, passed, "passed_filter")
+    hits = nearest(queries, vectors, k, Match(cell="passed_filter"), dimension)
+    return hits.select("query_id", "rank", "chunk_id", "similarity")
+
+
+def search_above_threshold(
+    queries: DataFrame,
+    embeddings: DataFrame,
+    chunks: DataFrame,
+    threshold: float,
+    dimension: int = DIMENSION,
+) -> DataFrame:
+    """All chunks at least ``threshold`` similar. A query with none gets one row of rank 0."""
+    queries = usable_queries(queries, dimension)
+    hits = at_least(queries, searchable(embeddings, chunks), threshold, dimension=dimension)
+    ranked = rank_all(hits, "query_id", "similarity", ["chunk_id"])
+    unanswered = queries.join(hits.select("query_id").distinct(), "query_id", "left_anti")
+    return ranked.select("query_id", "rank", "chunk_id", "similarity").unionByName(
+        unanswered.selectExpr("query_id", "0 AS rank"), allowMissingColumns=True
+    )
+
+
+def search_documents(
+    queries: DataFrame,
+    embeddings: DataFrame,
+    chunks: DataFrame,
+    documents: DataFrame,
+    k: int = TOP_K,
+    dimension: int = DIMENSION,
+) -> DataFrame:
+    """The best documents, each stood for by its best chunk."""
+    paths = documents.selectExpr("id AS document_id", "filepath")
+    vectors = searchable(embeddings, chunks.join(paths, "document_id", "left_semi"), "document_id")
+    match = Match(one_per="document_id")
+    hits = nearest(usable_queries(queries, dimension), vectors, k, match, dimension)
+    return hits.join(paths, "document_id").selectExpr(
+        "query_id", "rank", "document_id", "filepath", "chunk_id", "similarity"
+    )
+
+
+def search_distinct_texts(
+    queries: DataFrame,
+    embeddings: DataFrame,
+    chunks: DataFrame,
+    k: int = TOP_K,
+    dimension: int = DIMENSION,
+) -> DataFrame:
+    """The best different texts, each stood for by its best copy, with the number of copies."""
+    vectors = searchable(embeddings, chunks, f"{digest('chunk_text')} AS text_digest")
+    copies = vectors.groupBy("text_digest").agg(F.expr("count(*) AS n_copies"))
+    match = Match(one_per="text_digest")
+    hits = nearest(usable_queries(queries, dimension), vectors, k, match, dimension)
+    return (
+        join_chunks(hits, chunks, "chunk_text")
+        .join(copies, "text_digest")
+        .selectExpr("query_id", "rank", "chunk_id", "similarity", "chunk_text", "n_copies")
+    )
+
+
+def search_with_context(
+    queries: DataFrame,
+    embeddings: DataFrame,
+    chunks: DataFrame,
+    k: int = TOP_K,
+    radius: int = 1,
+    dimension: int = DIMENSION,
+) -> DataFrame:
+    """The best chunks, each as a ``passage`` with the stored chunks up to ``radius`` around it."""
+    vectors = searchable(embeddings, chunks, "document_id", "bigint(chunk_index) AS hit_index")
+    hits = nearest(usable_queries(queries, dimension), vectors, k, dimension=dimension)
+    around = f"explode(sequence(hit_index - {radius}, hit_index + {radius})) AS chunk_index"
+    parts = F.expr("sort_array(collect_list(struct(chunk_index, chunk_text))).chunk_text")
+    return (
+        chunks.join(hits.selectExpr("*", around), ["document_id", "chunk_index"])
+        .groupBy("query_id", "rank", "chunk_id", "similarity")
+        .agg(
+            F.expr("min(chunk_index) AS first_index"),
+            F.expr("max(chunk_index) AS last_index"),
+            F.array_join(parts, SEPARATOR).alias("passage"),
+        )
+    )
+
+
+def search_diverse(
+    queries: DataFrame,
+    embeddings: DataFrame,
+    chunks: DataFrame,
+    k: int = TOP_K,
+    candidates: int = 20,
+    dimension: int = DIMENSION,
+) -> DataFrame:
+    """Pick ``k`` of each query's best ``candidates`` so that the picks are unlike one another.
+
+    This is maximal marginal relevance (Carbonell and Goldstein, SIGIR 1998) with equal weights.
+    ``rank`` is the order of picking.
+    """
+    queries = usable_queries(queries, dimension)
+    vectors = searchable(embeddings, chunks)
+    return (
+        nearest(queries, vectors, candidates, Match(keep_vector=True), dimension)
+        .join(queries.selectExpr("query_id", "embedding AS query"), "query_id")
+        .groupBy("query_id")
+        .applyInArrow(
+            lambda hits: _pick_diverse(hits, k),
+            "query_id bigint, rank int, chunk_id bigint, similarity double",
+        )
+    )
+
+
+def _pick_diverse(hits: pa.Table, k: int) -> pa.Table:
+    hits = hits.sort_by("chunk_id")
+    vectors = directions(hits["embedding"])
+    relevance, likeness = vectors @ directions(hits["query"][:1])[0], vectors @ vectors.T
+    picks = [hits["rank"].to_numpy().argmin()] if k > 0 else []
+    while len(picks) < min(k, len(hits)):
+        gains = (relevance - likeness[:, picks].max(axis=1)).round(SIMILARITY_DECIMALS)
+        gains[picks] = -np.inf
+        picks.append(gains.argmax())
+    picked = hits.select(["query_id", "chunk_id", "similarity"]).take(np.array(picks, np.int64))
+    return picked.add_column(1, "rank", pa.array(range(1, len(picks) + 1), pa.int32()))
+
+
+def adjacent_similarity(embeddings: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The cosine of each chunk with the next one of its document, where both have a vector.
+
+    Neighbours are paired by a join on their position. A window would put a whole document
+    into one task.
+    """
+    earlier = chunks.selectExpr("document_id", "chunk_index + 1L AS later_index", "id AS chunk_id")
+    later = chunks.selectExpr("document_id", "chunk_index + 0L AS later_index", "id AS next_chunk_id")
+    following = embeddings.selectExpr("chunk_id AS next_chunk_id", "embedding AS next_embedding")
+    return (
+        earlier.join(later, ["document_id", "later_index"])
+        .join(embeddings, "chunk_id")
+        .join(following, "next_chunk_id")
+        .withColumn("similarity", cosine("embedding", "next_embedding"))
+        .select("chunk_id", "next_chunk_id", "document_id", "similarity")
+    )

@@ -1,0 +1,154 @@
+"""Upserts as joins: from the stored rows and a log of arrivals to the rows that change.
+
+Arrivals carry ``arrived_at`` and ``arrival_id``, which order them. Applying them one by one
+comes down to one aggregation per key, as only the first and the last leave a trace. Results hold
+whole rows with an ``action`` of ``inserted`` or ``updated``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkwell.defaults import DIMENSION
+from chunkwell.functions.vectors import defect
+from chunkwell.operators.ids import fill_ids
+
+POSITION = ["document_id", "chunk_index"]
+CHUNK_CONTENT = ["chunk_text", "start_char", "end_char", "metadata", "arrived_at", "arrival_id"]
+
+ARRIVAL_ORDER = "struct(arrived_at, arrival_id)"
+ACTION = "if(stored_id IS NULL, 'inserted', 'updated') AS action"
+CREATED_AT = "if(stored_id IS NULL, first_arrived_at, created_at) AS created_at"
+CREATED_AT_OR_EARLIER = (
+    "if(stored_id IS NULL OR first_arrived_at < created_at, first_arrived_at, created_at) "
+    "AS created_at"
+)
+
+
+def latest_arrivals(arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last arrival of each key, with the time of the first as ``first_arrived_at``."""
+    content = ", ".join(name for name in arrivals.columns if name not in key)
+    return (
+        arrivals.groupBy(*key)
+        .agg(
+            F.expr(f"max_by(struct({content}), {ARRIVAL_ORDER}) AS latest"),
+            F.expr("min(arrived_at) AS first_arrived_at"),
+        )
+        .selectExpr(*key, "latest.*", "first_arrived_at")
+    )
+
+
+def staged_arrivals(staged: DataFrame) -> DataFrame:
+    """Staged rows under the column names of arrivals."""
+    return staged.withColumnsRenamed(
+        {
+            "doc_id": "document_id",
+            "page_content": "chunk_text",
+            "metadata_json": "metadata",
+            "staged_at": "arrived_at",
+            "stage_id": "arrival_id",
+        }
+    )
+
+
+def merge_documents(
+    stored: DataFrame, arrivals: DataFrame, above: int, out_of_order: bool = False
+) -> DataFrame:
+    """Insert unknown paths under their first ``filename``; of known ones touch ``updated_at``.
+
+    New ids are greater than ``above``. With ``out_of_order``, arrivals may be older than what is
+    stored, and the two times can only move apart.
+    """
+    seen = arrivals.groupBy("filepath").agg(
+        F.expr(f"min_by(filename, {ARRIVAL_ORDER}) AS first_name"),
+        F.expr("min(arrived_at) AS first_arrived_at"),
+        F.expr("max(arrived_at) AS last_arrived_at"),
+    )
+    matched = seen.join(stored.withColumnRenamed("id", "stored_id"), "filepath", "left")
+    updated_at = "greatest(updated_at, last_arrived_at)" if out_of_order else "last_arrived_at"
+    return fill_ids(matched, ["filepath"], above, "stored_id", "id").selectExpr(
+        "id",
+        "filepath",
+        "coalesce(filename, first_name) AS filename",
+        CREATED_AT_OR_EARLIER if out_of_order else CREATED_AT,
+        f"{updated_at} AS updated_at",
+        ACTION,
+    )
+
+
+def merge_chunks(
+    stored: DataFrame, arrivals: DataFrame, above: int, out_of_order: bool = False
+) -> DataFrame:
+    """Put the last arrival at each position, keeping the stored ``id`` and ``created_at``.
+
+    Ids are worked out on the positions alone, so the texts are shuffled only once. With
+    ``out_of_order`` a stored version that is newer stays. It is returned, as ``backdated``, only
+    if the late arrival shows that the chunk was created earlier.
+    """
+    known = stored.selectExpr(*POSITION, "id AS stored_id", "created_at")
+    positions = arrivals.select(*POSITION).distinct().join(known, POSITION, "left")
+    merged = latest_arrivals(arrivals, POSITION).join(
+        fill_ids(positions, POSITION, above, "stored_id", "id"), POSITION
+    )
+    if not out_of_order:
+        return merged.selectExpr("id", *arrivals.columns, CREATED_AT, "first_arrived_at", ACTION)
+
+    content = f"struct({', '.join(CHUNK_CONTENT)})"
+    rivals = stored.where("arrived_at IS NOT NULL").selectExpr(*POSITION, f"{content} AS rival")
+    overtaken = f"(struct(rival.arrived_at, rival.arrival_id) >= {ARRIVAL_ORDER}) <=> true"
+    return (
+        merged.join(rivals, POSITION, "left")
+        .selectExpr("*", ACTION, f"{overtaken} AS overtaken")
+        .where("NOT overtaken OR first_arrived_at < created_at")
+        .withColumn("winner", F.expr(f"if(overtaken, rival, {content})"))
+        .selectExpr(
+            "id",
+            *POSITION,
+            "winner.*",
+            CREATED_AT_OR_EARLIER,
+            "first_arrived_at",
+            "if(overtaken, 'backdated', action) AS action",
+        )
+    )
+
+
+def merge_embeddings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Give each incoming ``chunk_id`` its stored ``created_at``, or else its ``first_arrived_at``.
+
+    Other columns pass through. A load calls this before it embeds, so vectors are never shuffled.
+    """
+    known = stored.selectExpr("chunk_id", "chunk_id AS stored_id", "created_at")
+    passed = [name for name in incoming.columns if name != "first_arrived_at"]
+    return incoming.join(known, "chunk_id", "left").selectExpr(*passed, CREATED_AT, ACTION)
+
+
+def link_embeddings(staged: DataFrame, chunks: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+    """Pair each distinct staged vector with the ``chunk_id`` stored at its document and index.
+
+    ``status`` is ``ok``, the vector's defect, or ``no_chunk``.
+    """
+    ids = chunks.selectExpr("document_id AS doc_id", "chunk_index", "id AS chunk_id")
+    status = f"coalesce({defect('embedding', dimension)}, if(chunk_id IS NULL, 'no_chunk', 'ok'))"
+    return (
+        staged.join(ids, ["doc_id", "chunk_index"], "left")
+        .selectExpr("stage_id", "chunk_id", "embedding", "staged_at", f"{status} AS status")
+        .dropDuplicates(["stage_id"])
+    )
+
+
+def compare_with_stored(incoming: DataFrame, chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """Add ``text_change``: ``new``, ``changed``, ``unembedded`` or, if the vector fits, ``reused``."""
+    embedded = embeddings.selectExpr("chunk_id AS id", "true AS embedded")
+    before = chunks.selectExpr("id", "chunk_text AS stored_text").join(embedded, "id", "left")
+    change = """CASE
+        WHEN stored_text IS NULL THEN 'new'
+        WHEN stored_text != chunk_text THEN 'changed'
+        WHEN embedded IS NULL THEN 'unembedded'
+        ELSE 'reused'
+    END"""
+    return incoming.join(before, "id", "left").selectExpr(
+        *incoming.columns, f"{change} AS text_change"
+    )

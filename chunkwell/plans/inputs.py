@@ -1,0 +1,56 @@
+"""Opening the tables of an input folder as DataFrames or as a store."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chunkwell.jobs.maintenance import adopt_tables
+from chunkwell.session import new_folder
+from chunkwell.sources.tables import read_table, table_path
+from chunkwell.store import CHUNKS, CORE_TABLES, DOCUMENTS, EMBEDDINGS, Snapshot, Store, Table
+
+log = logging.getLogger(__name__)
+
+EXPORTS = {DOCUMENTS: "store_documents", CHUNKS: "store_chunks", EMBEDDINGS: "store_vectors"}
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    folder = str(output_dir) if output_dir else new_folder(spark, "output")
+    log.info("Writing to %s", folder)
+    return folder
+
+
+def empty_store(spark: SparkSession, output_dir: str | None) -> Store:
+    return Store(spark, output_folder(spark, output_dir))
+
+
+def exported_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None, *tables: Table
+) -> Store:
+    """A new store that starts from the exported ``tables``, by default all three."""
+    store = empty_store(spark, output_dir)
+    adopt_tables(store, {table: table_path(data_dir, EXPORTS[table]) for table in tables or CORE_TABLES})
+    return store
+
+
+def contents(store: Store, with_orphans: bool = False) -> DataFrame:
+    """One row per chunk, with its ``embedding`` or null and its document's path, name and time."""
+    snapshot = store.snapshot()
+    files = snapshot.documents.selectExpr("id AS document_id", "filepath", "filename", "updated_at")
+    return (
+        snapshot.chunks.withColumnRenamed("id", "chunk_id")
+        .join(files, "document_id", "left" if with_orphans else "inner")
+        .join(snapshot.embeddings.select("chunk_id", "embedding"), "chunk_id", "left")
+    )
+
+
+def chunks_with_vectors(snapshot: Snapshot) -> DataFrame:
+    """Every chunk, its id as ``chunk_id``, with its ``embedding`` or null."""
+    vectors = snapshot.embeddings.select("chunk_id", "embedding")
+    return snapshot.chunks.withColumnRenamed("id", "chunk_id").join(vectors, "chunk_id", "left")

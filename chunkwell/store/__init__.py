@@ -1,0 +1,25 @@
+"""The store: Parquet tables of documents, chunks and vectors that change together."""
+
+from chunkwell.store.schema import (
+    CENTROIDS,
+    CHUNKS,
+    CORE_TABLES,
+    DOCUMENTS,
+    EMBEDDINGS,
+    INDEX,
+    Table,
+)
+from chunkwell.store.versions import Snapshot, Store, Transaction
+
+__all__ = [
+    "CENTROIDS",
+    "CHUNKS",
+    "CORE_TABLES",
+    "DOCUMENTS",
+    "EMBEDDINGS",
+    "INDEX",
+    "Snapshot",
+    "Store",
+    "Table",
+    "Transaction",
+]

@@ -1,0 +1,128 @@
+"""Declared tables of the store, and the rules that every written row must keep."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from chunkwell.functions.vectors import is_well_formed
+
+ID, INT, TEXT, TIME = T.LongType(), T.IntegerType(), T.StringType(), T.TimestampNTZType()
+COUNT, NUMBER, VECTOR = T.LongType(), T.DoubleType(), T.ArrayType(T.FloatType())
+
+
+def required(name: str, kind: T.DataType, comment: str) -> T.StructField:
+    return T.StructField(name, kind, False, {"comment": comment})
+
+
+def optional(name: str, kind: T.DataType, comment: str) -> T.StructField:
+    return T.StructField(name, kind, True, {"comment": comment})
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table's declaration. ``tracking`` columns are bookkeeping that exports leave out."""
+
+    name: str
+    comment: str
+    key: tuple[str, ...]
+    columns: tuple[T.StructField, ...]
+    tracking: tuple[T.StructField, ...] = ()
+    partition_by: str | None = None
+
+    @property
+    def names(self) -> list[str]:
+        return [column.name for column in self.columns]
+
+    @property
+    def file_schema(self) -> T.StructType:
+        """All columns as Parquet returns them: with their comments, and nullable."""
+        return T.StructType(list(self.columns + self.tracking)).toNullable()
+
+    def checked(self, rows: DataFrame, dimension: int) -> DataFrame:
+        """``rows`` with the declared types and comments, failing the job on a broken rule."""
+        declared = {column.name: column for column in self.file_schema}
+        typed = rows.to(T.StructType([declared.get(field.name, field) for field in rows.schema]))
+        guards = {}
+        for column in self.columns:
+            if column.dataType == VECTOR:
+                rule, demand = is_well_formed(column.name, dimension), f"{dimension} finite numbers"
+            elif not column.nullable:
+                rule, demand = f"{column.name} IS NOT NULL", "a value"
+            else:
+                continue
+            failure = f"raise_error('{self.name}.{column.name} must hold {demand}')"
+            guards[column.name] = F.expr(f"if({rule}, {column.name}, {failure})")
+        return typed.withColumns(guards).to(typed.schema.toNullable())
+
+
+DOCUMENTS = Table(
+    name="documents",
+    comment="One row per stored file",
+    key=("id",),
+    columns=(
+        required("id", ID, "Stays the same when the file is loaded again"),
+        required("filepath", TEXT, "Unique path, compared exactly"),
+        required("filename", TEXT, "The name given at the first load"),
+        optional("created_at", TIME, "Time of the first load"),
+        optional("updated_at", TIME, "Time of the latest load"),
+    ),
+)
+
+CHUNKS = Table(
+    name="chunks",
+    comment="One row per passage of a document",
+    key=("id",),
+    columns=(
+        required("id", ID, "Stays the same when the position is written again"),
+        required("document_id", ID, "The document that the chunk is deleted with"),
+        required("chunk_text", TEXT, "The passage"),
+        required("chunk_index", INT, "Counts from 0; unique within the document"),
+        optional("start_char", INT, "Running offset of the first character"),
+        optional("end_char", INT, "Running offset past the last character"),
+        optional("metadata", TEXT, "Provenance and the caller's keys, as JSON"),
+        optional("created_at", TIME, "Time of the first write"),
+    ),
+    tracking=(
+        optional("arrived_at", TIME, "Event time of the stored version"),
+        optional("arrival_id", ID, "The delivery, record or staged row behind the stored version"),
+    ),
+)
+
+EMBEDDINGS = Table(
+    name="embeddings",
+    comment="At most one vector per chunk",
+    key=("chunk_id",),
+    columns=(
+        required("chunk_id", ID, "The chunk that the vector is deleted with"),
+        required("embedding", VECTOR, "Finite numbers, as many as the store's dimension"),
+        optional("created_at", TIME, "Time of the first write"),
+    ),
+)
+
+CENTROIDS = Table(
+    name="centroids",
+    comment="One row per list of the vector index",
+    key=("list_id",),
+    columns=(
+        required("list_id", ID, "Counts from 0"),
+        required("centroid", T.ArrayType(NUMBER), "The direction that the list stands for"),
+    ),
+)
+
+INDEX = Table(
+    name="index",
+    comment="Every vector that is not all zero, filed under its nearest centroid",
+    key=("chunk_id",),
+    columns=(
+        required("chunk_id", ID, "The chunk that the vector belongs to"),
+        required("embedding", VECTOR, "A copy of the vector"),
+        required("list_id", ID, "Each list is a folder of its own"),
+    ),
+    partition_by="list_id",
+)
+
+CORE_TABLES = (DOCUMENTS, CHUNKS, EMBEDDINGS)

@@ -1,0 +1,226 @@
+"""All-or-nothing writes to several Parquet tables.
+
+Spark cannot overwrite a folder it is reading and has no commit across tables. So jobs only ever
+write new folders, and then publish one small manifest that names the folders in force. A table is
+its base folders, minus the keys in its change folders, plus the newest changed rows. A load thus
+writes as much as it changes, however large the store is.
+"""
+
+from __future__ import annotations
+
+import copy
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chunkwell.defaults import DIMENSION
+from chunkwell.embedders import Embedder
+from chunkwell.operators.ranking import first_per_group
+from chunkwell.sources.filesystem import Location
+from chunkwell.sources.tables import write_table
+from chunkwell.store.schema import CHUNKS, DOCUMENTS, EMBEDDINGS, Table
+
+MAX_CHANGE_FOLDERS = 16
+
+
+class Snapshot:
+    """One version of a store. Later commits do not affect it."""
+
+    def __init__(self, spark: SparkSession, root: str, manifest: dict):
+        self.spark = spark
+        self._root = root
+        self._manifest = manifest
+
+    @property
+    def version(self) -> int:
+        return self._manifest["version"]
+
+    @property
+    def embedder_name(self) -> str | None:
+        """None while the vectors come from an outside model."""
+        return self._manifest.get("embedder")
+
+    @property
+    def dimension(self) -> int:
+        return self._manifest.get("dimension", DIMENSION)
+
+    @property
+    def documents(self) -> DataFrame:
+        return self.read(DOCUMENTS)
+
+    @property
+    def chunks(self) -> DataFrame:
+        return self.read(CHUNKS)
+
+    @property
+    def embeddings(self) -> DataFrame:
+        return self.read(EMBEDDINGS)
+
+    def has(self, table: Table) -> bool:
+        return table.name in self._manifest["tables"]
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's current rows; none if it was never written."""
+        return self.read_with_actions(table).drop("action")
+
+    def read_with_actions(self, table: Table) -> DataFrame:
+        """The current rows with the ``action`` last taken on each since the last full write."""
+        base = self.spark.read.schema(table.file_schema).parquet(*self._folders(table, "base"))
+        kept = base if self._folders(table, "base") else base.limit(0)
+        kept = kept.withColumn("action", F.lit("kept"))
+        if not self._folders(table, "changes"):
+            return kept
+        untouched = kept.join(self._changes(table), list(table.key), "left_anti")
+        return self._latest_changes(table).where("action != 'deleted'").unionByName(untouched)
+
+    def report(self, name: str) -> DataFrame:
+        """All rows that jobs have set aside under ``name``."""
+        return self.spark.read.parquet(*map(self._resolve, self._manifest["reports"][name]))
+
+    def check_embedder(self, embedder: Embedder) -> None:
+        """Refuse a model whose vectors cannot be compared with the stored ones."""
+        if "dimension" not in self._manifest:
+            return
+        if embedder.dimension != self.dimension or self.embedder_name not in (None, embedder.name):
+            raise ValueError(
+                f"The store holds vectors of {self.embedder_name or 'an outside model'} with "
+                f"dimension {self.dimension}, not of {embedder.name} with {embedder.dimension}"
+            )
+
+    def _changes(self, table: Table) -> DataFrame:
+        schema = table.file_schema.add("action", "string").add("change_number", "integer")
+        return self.spark.read.schema(schema).parquet(*self._folders(table, "changes"))
+
+    def _latest_changes(self, table: Table) -> DataFrame:
+        changes = self._changes(table)
+        if len(self._folders(table, "changes")) > 1:
+            changes = first_per_group(changes, table.key, "change_number DESC")
+        return changes.drop("change_number")
+
+    def _folders(self, table: Table, kind: str) -> list[str]:
+        entry = self._manifest["tables"].get(table.name, {})
+        return [self._resolve(folder) for folder in entry.get(kind, [])]
+
+    def _resolve(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self._root}/{folder}"
+
+
+class Transaction(Snapshot):
+    """The next version of a store. It sees its own writes; nobody else does until it commits."""
+
+    def use_embedder(self, embedder: Embedder, replacing: bool = False) -> None:
+        """Record the model of the store's first vectors, or check it against the recorded one."""
+        if replacing or "dimension" not in self._manifest:
+            self._manifest.update(embedder=embedder.name, dimension=embedder.dimension)
+        self.check_embedder(embedder)
+
+    def use_outside_model(self, dimension: int) -> None:
+        """Declare that the vectors about to be stored were made elsewhere."""
+        self._manifest.update(embedder=None, dimension=dimension)
+
+    def adopt(self, table: Table, path: str) -> None:
+        """Make existing Parquet files the table's content. They are neither copied nor changed."""
+        self._entry(table).update(base=[Location(self.spark, path).qualified()], changes=[])
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Write the table anew. Like every write it returns a scan of what it wrote."""
+        rows = table.checked(rows, self.dimension)
+        folder, written = self._write(table.name, rows, table.partition_by)
+        self._entry(table).update(base=[folder], changes=[])
+        return written
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows whose keys the table has never held."""
+        folder, written = self._write(table.name, table.checked(rows, self.dimension))
+        self._entry(table)["base"].append(folder)
+        return written
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Insert or replace whole rows, one per key. Further columns come back with the scan."""
+        if "action" not in rows.columns:
+            rows = rows.withColumn("action", F.lit("upserted"))
+        return self._change(table, table.checked(rows, self.dimension))
+
+    def delete(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Hide the rows with these keys. Their bytes leave the table when it is compacted."""
+        return self._change(table, keys.selectExpr(*table.key, "'deleted' AS action"))
+
+    def compact(self, table: Table) -> None:
+        """Rewrite the table as one base folder, so that reading it needs no join."""
+        if self._folders(table, "changes") or len(self._folders(table, "base")) > 1:
+            self.replace(table, self.read(table))
+
+    def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to the report ``name``, which commits together with the tables."""
+        folder, written = self._write(f"reports/{name}", rows)
+        self._manifest["reports"].setdefault(name, []).append(folder)
+        return written
+
+    def _change(self, table: Table, rows: DataFrame) -> DataFrame:
+        folders = self._entry(table)["changes"]
+        if len(folders) >= MAX_CHANGE_FOLDERS:
+            merged = self._latest_changes(table).withColumn("change_number", F.lit(0))
+            folders[:] = [self._write(table.name, merged)[0]]
+        folder, written = self._write(
+            table.name, rows.withColumn("change_number", F.lit(len(folders)))
+        )
+        folders.append(folder)
+        return written.drop("change_number")
+
+    def _entry(self, table: Table) -> dict:
+        empty = {"comment": table.comment, "base": [], "changes": []}
+        return self._manifest["tables"].setdefault(table.name, empty)
+
+    def _write(
+        self, parent: str, rows: DataFrame, partition_by: str | None = None
+    ) -> tuple[str, DataFrame]:
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        return folder, write_table(rows, self._resolve(folder), partition_by)
+
+
+class Store:
+    """A folder of tables with one writer at a time and any number of readers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._seen = 0
+
+    def snapshot(self) -> Snapshot:
+        """The newest committed version. A folder that does not exist yet is an empty store."""
+        return Snapshot(self.spark, self.path, self._newest_manifest())
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Commit the block's writes together when it ends, or none of them if it raises.
+
+        Raises ``FileExistsError`` if another writer committed in the meantime.
+        """
+        before = self._newest_manifest()
+        after = copy.deepcopy(before)
+        yield Transaction(self.spark, self.path, after)
+        if after != before:
+            self._publish({**after, "version": before["version"] + 1})
+
+    def _newest_manifest(self) -> dict:
+        """List the versions once; afterwards only look for successors of the last one seen."""
+        if not self._seen:
+            names = Location(self.spark, f"{self.path}/versions").children()
+            self._seen = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while self._manifest_file(self._seen + 1).exists():
+            self._seen += 1
+        if not self._seen:
+            return {"version": 0, "tables": {}, "reports": {}}
+        return json.loads(self._manifest_file(self._seen).read_text())
+
+    def _publish(self, manifest: dict) -> None:
+        draft = Location(self.spark, f"{self.path}/draft-{uuid.uuid4().hex}.json")
+        draft.write_text(json.dumps(manifest, indent=1))
+        draft.move_to(self._manifest_file(manifest["version"]))
+
+    def _manifest_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/versions/{version:012d}.json")

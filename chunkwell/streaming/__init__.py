@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep a store, its answers and its figures up to date."""

@@ -1,0 +1,66 @@
+"""Hourly figures on the flow of delivered files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from chunkwell.functions.text import clock_hour
+from chunkwell.operators.validation import judge_deliveries
+from chunkwell.store import Store
+from chunkwell.store.schema import COUNT, TIME, Table, required
+
+ACTIVITY = Table(
+    name="activity",
+    comment="Deliveries per clock hour of their own time",
+    key=("hour_start",),
+    columns=(
+        required("hour_start", TIME, "The hour includes its start and excludes its end"),
+        required("n_deliveries", COUNT, "Distinct deliveries"),
+        required("n_paths", COUNT, "Distinct paths"),
+        required("n_bytes", COUNT, "Size of the delivered content"),
+        required("n_ok", COUNT, "Deliveries that can be loaded"),
+        required("n_blank", COUNT, "Deliveries without text"),
+        required("n_failed", COUNT, "Deliveries that are missing, undecodable or badly set up"),
+    ),
+)
+
+
+def hourly_activity(deliveries: DataFrame) -> DataFrame:
+    """The ``ACTIVITY`` figures of a table or a stream of deliveries.
+
+    A stream cannot count distinct values. So each delivery states two facts, itself and its path
+    in its hour; one deduplication drops the facts seen before, and plain counts do the rest. There
+    is no watermark, because a delivery counts however late it is.
+    """
+    facts = """inline(array(
+        named_struct('delivery', delivery_id, 'path', NULL, 'status', status, 'size', n_bytes),
+        named_struct('delivery', NULL, 'path', filepath, 'status', NULL, 'size', NULL)))"""
+    return (
+        judge_deliveries(deliveries)
+        .selectExpr(f"{clock_hour('added_at')} AS hour_start", facts)
+        .dropDuplicates(["hour_start", "delivery", "path"])
+        .groupBy("hour_start")
+        .agg(
+            F.expr("count(delivery) AS n_deliveries"),
+            F.expr("count(path) AS n_paths"),
+            F.expr("coalesce(sum(size), 0) AS n_bytes"),
+            F.expr("count_if(status = 'ok') AS n_ok"),
+            F.expr("count_if(status = 'blank') AS n_blank"),
+            F.expr("count_if(status NOT IN ('ok', 'blank')) AS n_failed"),
+        )
+    )
+
+
+def stream_activity(results: Store, deliveries: DataFrame) -> DataStreamWriter:
+    """Upsert the hours that each batch changes into ``ACTIVITY`` in ``results``.
+
+    The state grows with the deliveries, so give a long-lived stream the RocksDB state store.
+    """
+
+    def publish(hours: DataFrame, _batch_id: int) -> None:
+        with results.transaction() as draft:
+            draft.upsert(ACTIVITY, hours)
+
+    return hourly_activity(deliveries).writeStream.outputMode("update").foreachBatch(publish)

@@ -1,0 +1,61 @@
+"""Feeding a stream to a job in micro-batches, and replaying a recorded log as a stream."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from chunkwell.session import work_table
+from chunkwell.sources.filesystem import Location
+
+REPLAY_BATCHES = 3
+
+
+def for_each_batch(stream: DataFrame, job: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """A writer that runs ``job`` on each micro-batch. Give it a checkpoint and a trigger to start.
+
+    Spark repeats a batch that was cut short, so the job must be idempotent. The batch is written
+    out once and handed over in the stream's parent session: the job can then read it many times,
+    its size is known, and adaptive execution is on.
+    """
+    spark = stream.sparkSession
+
+    def run(batch: DataFrame, _batch_id: int) -> None:
+        with work_table(batch, "batch", spark) as rows:
+            job(rows)
+
+    return stream.writeStream.foreachBatch(run)
+
+
+def drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Go on from the checkpoint, process all that has arrived, and stop."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def replay(
+    log: DataFrame,
+    job: Callable[[DataFrame], DataStreamWriter],
+    folder: str,
+    batches: int = REPLAY_BATCHES,
+) -> None:
+    """Send every row of a recorded log through a streaming job, using the new ``folder``.
+
+    Rows are dealt into ``batches`` parts that land in an inbox one after another. The job stops
+    after each part and starts again from its checkpoint, as it would under a scheduler.
+    """
+    spark = log.sparkSession
+    dealt = log.withColumn("part", F.expr(f"pmod(monotonically_increasing_id(), {batches})"))
+    dealt.write.partitionBy("part").parquet(f"{folder}/waiting")
+    inbox = spark.readStream.schema(log.schema)
+    for part in range(batches):
+        waiting = Location(spark, f"{folder}/waiting/part={part}")
+        if waiting.exists():
+            waiting.move_to(Location(spark, f"{folder}/inbox/{part}"))
+            drain(job(inbox.parquet(f"{folder}/inbox/*")), f"{folder}/checkpoint")

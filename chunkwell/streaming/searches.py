@@ -1,0 +1,95 @@
+"""Streams of searches against a store, and of new chunks against standing queries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from chunkwell.defaults import DIMENSION, TOP_K
+from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder
+from chunkwell.functions.vectors import is_usable
+from chunkwell.jobs.retrieval import retrieve
+from chunkwell.operators.neighbours import nearest
+from chunkwell.operators.ranking import top_per_group
+from chunkwell.operators.scoring import Match
+from chunkwell.operators.search import usable_queries
+from chunkwell.store import Store
+from chunkwell.store.schema import ID, INT, NUMBER, TEXT, TIME, Table, optional, required
+from chunkwell.streaming.batches import for_each_batch
+
+ANSWERS = Table(
+    name="answers",
+    comment="The hits of every answered search request",
+    key=("request_id", "rank"),
+    columns=(
+        required("request_id", ID, "Answered once, however often it arrives"),
+        required("rank", INT, "Counts from 1"),
+        optional("requested_at", TIME, "When the search was made"),
+        required("chunk_id", ID, "The chunk that was found"),
+        optional("similarity", NUMBER, "Null if either text has no words"),
+        required("chunk_text", TEXT, "As stored when the request was answered"),
+    ),
+)
+
+MATCHES = Table(
+    name="matches",
+    comment="Each standing query's best chunks so far",
+    key=("query_id", "rank"),
+    columns=(
+        required("query_id", ID, "The standing query"),
+        required("rank", INT, "Counts from 1"),
+        required("stage_id", ID, "The staged row that was found"),
+        optional("doc_id", ID, "As staged"),
+        optional("chunk_index", INT, "As staged"),
+        required("similarity", NUMBER, "Cosine with the query"),
+    ),
+)
+
+
+def stream_answers(
+    store: Store,
+    results: Store,
+    requests: DataFrame,
+    embedder: Embedder = DEFAULT_EMBEDDER,
+    probes: int | None = None,
+) -> DataStreamWriter:
+    """Search the stored vectors for each request, and add the hits to ``ANSWERS`` in ``results``.
+
+    The written answers are the memory of what was asked, so no request is answered twice.
+    """
+
+    def answer(batch: DataFrame) -> None:
+        with results.transaction() as draft:
+            answered = draft.read(ANSWERS).where("rank = 1").join(batch, "request_id", "left_semi")
+            fresh = batch.join(answered, "request_id", "left_anti")
+            hits = retrieve(store, fresh, embedder=embedder, probes=probes)
+            draft.append(ANSWERS, hits.select(*ANSWERS.names))
+
+    return for_each_batch(requests, answer)
+
+
+def stream_matches(
+    results: Store,
+    queries: DataFrame,
+    staged: DataFrame,
+    k: int = TOP_K,
+    dimension: int = DIMENSION,
+) -> DataStreamWriter:
+    """Keep each query's ``k`` best staged rows in ``MATCHES`` in ``results``.
+
+    Only a batch's own best can displace the kept ones, so the state never exceeds ``k`` per query.
+    """
+    queries = usable_queries(queries, dimension)
+
+    def update(batch: DataFrame) -> None:
+        candidates = (
+            batch.select("stage_id", "doc_id", "chunk_index", "embedding")
+            .where(is_usable("embedding", dimension))
+            .dropDuplicates(["stage_id"])
+        )
+        hits = nearest(queries, candidates, k, Match(tie_break=("stage_id",)), dimension)
+        with results.transaction() as draft:
+            rivals = hits.unionByName(draft.read(MATCHES)).drop("rank").distinct()
+            draft.replace(MATCHES, top_per_group(rivals, ["query_id"], "similarity DESC, stage_id", k))
+
+    return for_each_batch(staged, update)

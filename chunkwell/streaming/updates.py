@@ -1,0 +1,41 @@
+"""Streams that change a store. Every micro-batch is one commit.
+
+Each stored chunk carries the event time and id of its version, and only a newer version replaces
+it. So late rows, repeated rows and repeated batches need no watermark and no streaming state.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder
+from chunkwell.jobs.feeds import upsert_staged
+from chunkwell.jobs.ingest import load_deliveries
+from chunkwell.jobs.maintenance import delete_documents
+from chunkwell.operators.chunking import DEFAULT_CHUNKER, Chunker
+from chunkwell.store import Store
+from chunkwell.streaming.batches import for_each_batch
+
+
+def stream_deliveries(
+    store: Store,
+    deliveries: DataFrame,
+    chunker: Chunker = DEFAULT_CHUNKER,
+    embedder: Embedder = DEFAULT_EMBEDDER,
+) -> DataStreamWriter:
+    """Chunk, embed and store delivered files as they arrive."""
+    load = partial(load_deliveries, store, chunker=chunker, embedder=embedder, out_of_order=True)
+    return for_each_batch(deliveries, load)
+
+
+def stream_staged(store: Store, staged: DataFrame) -> DataStreamWriter:
+    """Merge embedded chunks into the store and its index as they arrive."""
+    return for_each_batch(staged, partial(upsert_staged, store, out_of_order=True))
+
+
+def stream_delete_requests(store: Store, requests: DataFrame) -> DataStreamWriter:
+    """Delete documents and chunks as the requests arrive."""
+    return for_each_batch(requests, partial(delete_documents, store))
