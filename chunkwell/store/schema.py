@@ -44,19 +44,22 @@ class Table:
 
     def checked(self, rows: DataFrame, dimension: int) -> DataFrame:
         """``rows`` with the declared types and comments, failing the job on a broken rule."""
-        declared = {column.name: column for column in self.file_schema}
-        typed = rows.to(T.StructType([declared.get(field.name, field) for field in rows.schema]))
-        guards = {}
-        for column in self.columns:
-            if column.dataType == VECTOR:
-                rule, demand = is_well_formed(column.name, dimension), f"{dimension} finite numbers"
-            elif not column.nullable:
-                rule, demand = f"{column.name} IS NOT NULL", "a value"
-            else:
-                continue
-            failure = f"raise_error('{self.name}.{column.name} must hold {demand}')"
-            guards[column.name] = F.expr(f"if({rule}, {column.name}, {failure})")
-        return typed.withColumns(guards).to(typed.schema.toNullable())
+        declared = (
+            F.expr(_guarded(self.name, column, dimension)).alias(column.name, metadata=column.metadata)
+            for column in self.columns
+        )
+        return rows.select(*declared, F.expr(f"* EXCEPT ({', '.join(self.names)})"))
+
+
+def _guarded(table: str, column: T.StructField, dimension: int) -> str:
+    value = f"CAST({column.name} AS {column.dataType.simpleString()})"
+    if column.dataType == VECTOR:
+        rule, demand = is_well_formed(value, dimension), f"{dimension} finite numbers"
+    elif not column.nullable:
+        rule, demand = f"{value} IS NOT NULL", "a value"
+    else:
+        return value
+    return f"if({rule}, {value}, raise_error('{table}.{column.name} must hold {demand}'))"
 
 
 DOCUMENTS = Table(

@@ -78,8 +78,9 @@ class Snapshot:
         return self._latest_changes(table).where("action != 'deleted'").unionByName(untouched)
 
     def report(self, name: str) -> DataFrame:
-        """All rows that jobs have set aside under ``name``."""
-        return self.spark.read.parquet(*map(self._resolve, self._manifest["reports"][name]))
+        """The rows that jobs have set aside under ``name``, each once however often it came."""
+        folders = map(self._resolve, self._manifest["reports"][name])
+        return self.spark.read.parquet(*folders).distinct()
 
     def check_embedder(self, embedder: Embedder) -> None:
         """Refuse a model whose vectors cannot be compared with the stored ones."""

@@ -292,3 +292,9 @@ class Shelf:
             | {"n_chars": sum(len(row["chunk_text"]) for row in document["chunks"].values())}
             for document in self.documents.values()
         ]
+
+
+def open_requests(tables: Tables) -> list[dict]:
+    requests = once(tables.search_requests, "request_id", "requested_at")
+    requests = [row | {"k": 5 if row["top_k"] is None else row["top_k"]} for row in requests]
+    return [row for row in requests if row["query_text"] is not None and row["k"] > 0]

@@ -80,6 +80,23 @@ def assert_rows(frame: DataFrame, expected: Iterable[dict], *key: str) -> None:
             assert _same(value, wanted[column]), (itemgetter(*key)(got), column, value, wanted[column])
 
 
+def share_right(hits: list[dict], query: str, found: str, truth: dict[object, tuple[list, int]]) -> float:
+    """The hits that are as good as an exhaustive search's, as a share of that search's hits.
+
+    ``truth`` holds each query's full ranking and its k. Scores and ranks must be true regardless.
+    """
+    right, hits = 0, grouped(sorted(hits, key=itemgetter("rank")), query)
+    assert hits.keys() == truth.keys()
+    for key, (ranking, k) in truth.items():
+        scores, order = dict(ranking), [(-hit["similarity"], hit[found]) for hit in hits[key]]
+        assert order == sorted(set(order))[:k]
+        for rank, hit in enumerate(hits[key], 1):
+            assert hit["rank"] == rank
+            assert _same(hit["similarity"], scores[hit[found]])
+            right += scores[hit[found]] >= ranking[:k][-1][1]
+    return right / sum(len(ranking[:k]) for ranking, k in truth.values())
+
+
 def assert_stored_ids_kept(store: Store, tables: Tables) -> None:
     """Each path and position that was exported and is still stored has its exported id."""
     now = store.snapshot()
