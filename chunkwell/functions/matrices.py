@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+ROWS_PER_BLOCK = 2048
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches, small enough that the matrices made from them stay in the cache."""
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_PER_BLOCK):
+            yield batch.slice(first, ROWS_PER_BLOCK)
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row per vector. A binary column is read as one signed byte per element."""

@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder, HostedEmbedder
 from chunkwell.functions.text import digest, time_literal
 from chunkwell.jobs.indexing import write_index
-from chunkwell.jobs.writes import stamped, write_vectors
+from chunkwell.jobs.writes import write_vectors
 from chunkwell.operators.centroids import train_centroids
 from chunkwell.operators.embedding import request_embeddings, with_embedding
+from chunkwell.operators.upserts import merge_embeddings
 from chunkwell.sources.tables import write_table
-from chunkwell.store import CENTROIDS, EMBEDDINGS, INDEX, Store
+from chunkwell.store import CENTROIDS, CHUNKS, EMBEDDINGS, INDEX, Store
 from chunkwell.store.schema import COUNT, TIME, VECTOR, Table, required
 
 CACHE = Table(
@@ -52,10 +53,10 @@ def reembed_store(store: Store, embedder: Embedder) -> DataFrame:
     """
     with store.transaction() as draft:
         now = f"{time_literal(datetime.now())} AS first_arrived_at"
-        texts = stamped(draft, draft.chunks.selectExpr("id AS chunk_id", "chunk_text", now))
+        texts = draft.read(CHUNKS, spread=True).selectExpr("id AS chunk_id", "chunk_text", now)
+        texts = merge_embeddings(draft.embeddings, texts)
         draft.use_embedder(embedder, replacing=True)
-        vectors = with_embedding(texts.hint("rebalance"), embedder).drop("chunk_text")
-        vectors = draft.replace(EMBEDDINGS, vectors)
+        vectors = draft.replace(EMBEDDINGS, with_embedding(texts, embedder).drop("chunk_text"))
         if draft.has(INDEX):
             lists = max(draft.read(CENTROIDS).count(), 1)
             write_index(draft, train_centroids(vectors, lists, embedder.dimension))

@@ -23,6 +23,7 @@ from chunkwell.operators.deletes import (
 from chunkwell.operators.embedding import with_embedding
 from chunkwell.operators.ids import highest_id
 from chunkwell.operators.ivf import assign_lists
+from chunkwell.operators.lookups import matching
 from chunkwell.operators.upserts import (
     CHUNK_CONTENT,
     POSITION,
@@ -50,7 +51,7 @@ def write_documents(store: Transaction, arrivals: DataFrame, out_of_order: bool
     """Upsert the files that ``arrivals`` name by ``filepath`` and ``filename``."""
     documents = store.documents
     above = highest_id(documents.select("id"), store.chunks.select("document_id"))
-    stored = _matching(documents, arrivals, "filepath")
+    stored = matching(documents, arrivals, "filepath")
     return store.upsert(DOCUMENTS, merge_documents(stored, arrivals, above, out_of_order))
 
 
@@ -60,14 +61,14 @@ def write_chunks(
     """Upsert arrivals by position. ``touched`` holds the ``document_id`` of each of them."""
     chunks = store.chunks
     above = highest_id(chunks.select("id"), store.embeddings.select("chunk_id"))
-    stored = _matching(chunks, touched, "document_id")
+    stored = matching(chunks, touched, "document_id")
     arrivals = arrivals.selectExpr(*POSITION, *CHUNK_CONTENT)
     return store.upsert(CHUNKS, merge_chunks(stored, arrivals, above, out_of_order))
 
 
 def stamped(store: Transaction, incoming: DataFrame) -> DataFrame:
     """Add the ``created_at`` and ``action`` with which each ``chunk_id`` will get its vector."""
-    return merge_embeddings(_matching(store.embeddings, incoming, "chunk_id"), incoming)
+    return merge_embeddings(matching(store.embeddings, incoming, "chunk_id"), incoming)
 
 
 def write_vectors(store: Transaction, vectors: DataFrame) -> DataFrame:
@@ -103,11 +104,11 @@ def write_texts(
     chunks = write_chunks(store, arrivals.join(touched, "filepath"), touched, out_of_order)
 
     if prune_stale:
-        stale = _matching(old_chunks, touched, "document_id").join(chunks, "id", "left_anti")
+        stale = matching(old_chunks, touched, "document_id").join(chunks, "id", "left_anti")
         remove_chunks(store, stale)
     needs_vector = NEW_CONTENT
     if reuse_vectors:
-        chunks = compare_with_stored(chunks, _matching(old_chunks, chunks, "id"), store.embeddings)
+        chunks = compare_with_stored(chunks, matching(old_chunks, chunks, "id"), store.embeddings)
         needs_vector += " AND text_change != 'reused'"
     texts = chunks.where(needs_vector).selectExpr("id AS chunk_id", "chunk_text", "first_arrived_at")
     write_vectors(store, with_embedding(stamped(store, texts), embedder))
@@ -148,12 +149,3 @@ def remove_requested(store: Transaction, requests: DataFrame) -> DataFrame:
             lambda: store.delete(DOCUMENTS, deleted_documents(resolved)),
             lambda: remove_chunks(store, deleted_chunks(resolved, chunks)),
         )[0]
-
-
-def _matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The part of a stored table that ``rows`` can touch.
-
-    Spark cannot broadcast the left side of an outer join, but it can the right side of a semi
-    join. Cutting the table down first thus spares a small load from shuffling all of it.
-    """
-    return table.join(rows.select(key), key, "left_semi")

@@ -11,6 +11,7 @@ from chunkwell.defaults import DIMENSION
 from chunkwell.functions.json import as_number, as_string, member, with_parsed
 from chunkwell.functions.text import canonical_path
 from chunkwell.functions.vectors import cosine, is_finite
+from chunkwell.operators.lookups import matching
 from chunkwell.operators.metadata import POSITION_KEYS
 from chunkwell.session import materialize
 
@@ -158,11 +159,13 @@ def find_path_aliases(documents: DataFrame, chunks: DataFrame) -> DataFrame:
 
 def preview_changes(staged: DataFrame, chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
     """What the last of the distinct, valid ``staged`` rows at each position would change."""
-    latest = staged.groupBy("doc_id", "chunk_index").agg(
+    position = ["doc_id", "chunk_index"]
+    latest = staged.groupBy(*position).agg(
         F.expr("count(*) AS n_versions"),
         F.expr("max_by(struct(stage_id, page_content, embedding), struct(staged_at, stage_id)) AS new"),
     )
     stored = chunks.selectExpr("document_id AS doc_id", "chunk_index", "id AS chunk_id", "chunk_text")
+    stored = matching(stored, staged, *position)
     action = """CASE
         WHEN chunk_id IS NULL THEN 'insert'
         WHEN new.page_content != chunk_text THEN 'new_text'
@@ -170,8 +173,7 @@ def preview_changes(staged: DataFrame, chunks: DataFrame, embeddings: DataFrame)
         ELSE 'same'
     END"""
     return (
-        latest.join(stored, ["doc_id", "chunk_index"], "left")
-        .join(embeddings, "chunk_id", "left")
+        latest.join(stored.join(embeddings, "chunk_id", "left"), position, "left")
         .withColumn("similarity", cosine("new.embedding", "embedding"))
         .selectExpr(
             "doc_id", "chunk_index", "new.stage_id", "n_versions", f"{action} AS action", "similarity"

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from chunkwell.defaults import DIMENSION, LISTS, SIMILARITY_DECIMALS
-from chunkwell.functions.matrices import directions, from_matrix, to_matrix, unit_rows
+from chunkwell.functions.matrices import directions, from_matrix, in_blocks, to_matrix, unit_rows
 from chunkwell.functions.vectors import is_nonzero
 from chunkwell.operators.scoring import PAIRS_PER_PRODUCT
 from chunkwell.operators.totals import sum_batches
@@ -54,15 +54,15 @@ class Centroids:
         rows = pa.table({"list_id": self.list_ids, "centroid": from_matrix(self.matrix)})
         return spark.createDataFrame(rows).coalesce(1)
 
-    def closest(self, units: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per unit row, the places of its ``count`` nearest centroids and its cosines with them.
+    def closest(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per vector, the places of its ``count`` nearest centroids and its cosines with them.
 
         Nearest means higher rounded cosine, then lower list id.
         """
         places, cosines = [], []
-        step = max(PAIRS_PER_PRODUCT // max(len(self), 1), 1)
-        for block in np.split(units, range(step, len(units), step)):
-            scores = (block @ self.matrix.T).round(SIMILARITY_DECIMALS) + 0.0
+        step = max(PAIRS_PER_PRODUCT // max(self.matrix.shape), 1)
+        for block in np.split(vectors, range(step, len(vectors), step)):
+            scores = (unit_rows(block) @ self.matrix.T).round(SIMILARITY_DECIMALS) + 0.0
             if count == 1:
                 best = scores.argmax(axis=1)[:, None]
             else:
@@ -143,7 +143,7 @@ def _random_directions(points: DataFrame, count: int, dimension: int) -> np.ndar
 
     def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, units = np.empty(0, np.int64), np.empty((0, dimension))
-        for batch in batches:
+        for batch in in_blocks(batches):
             fresh = directions(batch["embedding"])
             fresh_hashes = np.rint(fresh * 1e6).astype(np.int64) @ mixer
             hashes, firsts = np.unique(np.append(hashes, fresh_hashes), return_index=True)

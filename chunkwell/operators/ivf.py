@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkwell.defaults import PROBES, SIMILARITY_DECIMALS, TOP_K
-from chunkwell.functions.matrices import directions, from_matrix
+from chunkwell.functions.matrices import directions, from_matrix, in_blocks, to_matrix
 from chunkwell.functions.vectors import is_nonzero
 from chunkwell.operators.centroids import Centroids, member_sums
 from chunkwell.operators.neighbours import nearest
@@ -30,7 +30,7 @@ def assign_lists(vectors: DataFrame, centroids: Centroids) -> DataFrame:
 
     @F.arrow_udf("list_id bigint, centroid_similarity double")
     def assign(embeddings: pa.Array) -> pa.Array:
-        places, cosines = centroids.closest(directions(embeddings), 1)
+        places, cosines = centroids.closest(to_matrix(embeddings), 1)
         columns = [centroids.list_ids[places.ravel()], cosines.ravel()]
         return pa.StructArray.from_arrays(columns, ["list_id", "centroid_similarity"])
 
@@ -48,7 +48,7 @@ def probe_lists(queries: DataFrame, centroids: Centroids, probes: int) -> DataFr
 
     @F.arrow_udf("array<bigint>")
     def probe(embeddings: pa.Array) -> pa.Array:
-        places, _ = centroids.closest(directions(embeddings), min(probes, len(centroids)))
+        places, _ = centroids.closest(to_matrix(embeddings), min(probes, len(centroids)))
         return from_matrix(centroids.list_ids[places])
 
     queries = usable_queries(queries, centroids.dimension)
@@ -186,7 +186,7 @@ def _summarize(centroids: Centroids, batches: Iterator[pa.RecordBatch]) -> Itera
     lists = len(centroids)
     counts, totals, least = np.zeros(lists, np.int64), np.zeros(lists), np.full(lists, np.inf)
     sums = np.zeros_like(centroids.matrix)
-    for batch in batches:
+    for batch in in_blocks(batches):
         units = directions(batch["embedding"])
         places, cosines = (column.ravel() for column in centroids.closest(units, 1))
         counts += np.bincount(places, minlength=lists)

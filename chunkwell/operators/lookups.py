@@ -1,0 +1,29 @@
+"""Cutting a large table down to the rows that a smaller one can meet in a join."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+MAX_PUSHED_IDS = 10_000
+
+
+def matching(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
+    """The part of ``table`` whose ``key`` occurs in ``rows``.
+
+    Spark cannot broadcast the left side of an outer join, but it can the right side of a semi
+    join. Cutting the table down first thus spares a small load from shuffling all of it.
+    """
+    return table.join(rows.select(*key), list(key), "left_semi")
+
+
+def pruned_to(table: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
+    """``table``, without the other rows if the one column of ``ids`` holds few enough integers.
+
+    The ids become a filter in the Parquet scan, where key ranges and Bloom filters skip the row
+    groups that hold none of them. With more ids the whole table is left to the join that follows.
+    """
+    wanted = ids.dropna().limit(MAX_PUSHED_IDS + 1).toArrow()[0]
+    if len(wanted) > MAX_PUSHED_IDS:
+        return table
+    listed = ", ".join(f"{value:d}L" for value in wanted.unique().to_pylist())
+    return table.where(f"{id_column} IN ({listed or 'NULL'})")

@@ -25,8 +25,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chunkwell.defaults import DIMENSION, TOP_K
+from chunkwell.functions.matrices import in_blocks
 from chunkwell.functions.vectors import is_well_formed
-from chunkwell.operators.ranking import first_per_group, top_per_group
+from chunkwell.operators.ranking import MAX_GROUP_LIMIT, first_per_group, rank_all, top_per_group
 from chunkwell.operators.scoring import BlockScorer, Match
 from chunkwell.session import materialize
 
@@ -63,12 +64,15 @@ def nearest(
         depth = pc.max(block["k"]).as_py()
         hits = _broadcast_hits(queries, block, vectors, match)
 
-    order = ", ".join(["similarity DESC", *match.tie_break])
     if match.one_per:
-        hits = first_per_group(hits, [match.query_id, match.one_per], order)
-    ranked = top_per_group(hits, [match.query_id], order, depth or 0).where("rank <= k").drop("k")
+        hits = first_per_group(hits, [match.query_id, match.one_per], match.order)
+    if (depth or 0) <= MAX_GROUP_LIMIT:
+        ranked = top_per_group(hits, [match.query_id], match.order, depth or 0)
+    else:
+        ranked = rank_all(materialize(hits, "hits"), match.query_id, "similarity", match.tie_break)
+    ranked = ranked.where("rank <= k").drop("k")
     few = block is not None and (pc.sum(block["k"]).as_py() or 0) <= MAX_BROADCAST_HITS
-    return F.broadcast(ranked) if few and not match.keep_vector else ranked
+    return F.broadcast(ranked) if few else ranked
 
 
 def at_least(
@@ -78,7 +82,7 @@ def at_least(
     match: Match = ALL_VECTORS,
     dimension: int = DIMENSION,
 ) -> DataFrame:
-    """Every pair whose rounded cosine reaches ``threshold``, unranked, as a written table."""
+    """Every pair whose rounded cosine reaches ``threshold``, unranked."""
     match = replace(match, threshold=threshold)
     queries = _prepared(queries, 1, match, dimension)
     block = _as_one_block(queries, dimension)
@@ -86,7 +90,25 @@ def at_least(
         hits = _cogrouped_hits(materialize(queries, "queries"), vectors, match, dimension)
     else:
         hits = _broadcast_hits(queries, block, vectors, match)
-    return materialize(hits.drop("k"), "hits")
+    return hits.drop("k")
+
+
+def completed(
+    hits: DataFrame,
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    match: Match = ALL_VECTORS,
+    dimension: int = DIMENSION,
+) -> DataFrame:
+    """Write the ``hits`` of a cheap search, and search exactly for each query with fewer than ``k``."""
+    hits = materialize(hits, "hits")
+    full = hits.where(f"rank = {k}").select(match.query_id)
+    short = queries.join(full, match.query_id, "left_anti")
+    if short.isEmpty():
+        return hits
+    exact = materialize(nearest(short, vectors, k, match, dimension), "hits")
+    return hits.join(full, match.query_id, "left_semi").unionByName(exact)
 
 
 def _prepared(queries: DataFrame, k: int | str, match: Match, dimension: int) -> DataFrame:
@@ -114,7 +136,7 @@ def _as_one_block(queries: DataFrame, dimension: int) -> pa.Table | None:
 
 def _hit_schema(queries: DataFrame, vectors: DataFrame, match: Match) -> T.StructType:
     asked = [queries.schema[match.query_id], queries.schema["k"]]
-    found = [vectors.schema[name] for name in match.carried(vectors.columns)]
+    found = [vectors.schema[name] for name in vectors.columns if name != "embedding"]
     return T.StructType([*asked, *found, T.StructField("similarity", T.DoubleType())])
 
 
@@ -187,13 +209,13 @@ def _scan(
     match: Match, queries: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     scorer = BlockScorer(match, queries.value)
-    for batch in batches:
+    for batch in in_blocks(batches):
         yield from scorer.hits(batch)
 
 
 def _score_tile(match: Match, schema: T.StructType, queries: pa.Table, vectors: pa.Table) -> pa.Table:
     if not len(queries) or not len(vectors):
         return to_arrow_schema(schema).empty_table()
-    vectors = vectors.drop_columns(["query_block", "vector_block"]).combine_chunks()
+    batches = vectors.drop_columns(["query_block", "vector_block"]).to_batches()
     scorer = BlockScorer(match, queries)
-    return pa.Table.from_batches(hits for batch in vectors.to_batches() for hits in scorer.hits(batch))
+    return pa.Table.from_batches(hits for block in in_blocks(batches) for hits in scorer.hits(block))

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from chunkwell.defaults import DIMENSION, TOP_K
 from chunkwell.functions.matrices import to_matrix
 from chunkwell.functions.vectors import cosine
+from chunkwell.operators.lookups import pruned_to
 from chunkwell.operators.neighbours import nearest
 from chunkwell.operators.ranking import top_per_group
 from chunkwell.operators.search import nonzero_vectors, usable_queries
+from chunkwell.session import materialize
 
 RESCORED = 50
 
@@ -37,9 +39,9 @@ def search_compressed(
     """Scan all codes, then rank each query's ``rescored`` best by their true cosine."""
     queries = usable_queries(queries, dimension)
     compact = codes.withColumnRenamed("code", "embedding")
+    candidates = materialize(nearest(queries, compact, max(rescored, k), dimension=dimension), "hits")
     scored = (
-        nearest(queries, compact, max(rescored, k), dimension=dimension)
-        .join(embeddings, "chunk_id")
+        candidates.join(pruned_to(embeddings, "chunk_id", candidates.select("chunk_id")), "chunk_id")
         .join(queries.selectExpr("query_id", "embedding AS query"), "query_id")
         .select("query_id", "chunk_id", cosine("query", "embedding").alias("similarity"))
     )

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from chunkwell.session import materialize
 
+# The largest k for which Spark, as configured by default, limits a window before the shuffle.
+MAX_GROUP_LIMIT = 1000
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
     """The first ``k`` rows of each group in the SQL ``order``, with their ``rank`` from 1.

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from chunkwell.defaults import DIMENSION, TOP_K
 from chunkwell.operators.centroids import Centroids, max_lists, train_centroids
 from chunkwell.operators.ivf import assign_lists, probe_lists, probes_needed
-from chunkwell.operators.neighbours import nearest
+from chunkwell.operators.neighbours import completed, nearest
 from chunkwell.operators.ranking import top_per_group
 from chunkwell.operators.scoring import Match
 from chunkwell.operators.search import searchable
-from chunkwell.session import cached, materialize
+from chunkwell.session import cached
 
 TRAINING_ITERATIONS = 3
 TRIAL_QUERIES = 400
+OTHER_DOCUMENTS = Match(other="document_id")
 
 
 def related_chunks(
@@ -43,7 +44,7 @@ def related_chunks(
             probing = probe_lists(queries, centroids, probes)
             match = Match(cell="list_id", other="document_id")
             links = nearest(probing, candidates, k, match, dimension, many_queries=True)
-            links = _completed(materialize(links, "links"), queries, candidates, k, dimension)
+            links = completed(links, queries, candidates, k, OTHER_DOCUMENTS, dimension)
     return links.selectExpr(
         "query_id AS chunk_id", "rank", "chunk_id AS related_chunk_id", "similarity"
     )
@@ -69,7 +70,7 @@ def _probes_for(
     """The fewest probes with which the trial chunks find the wanted share of their true hits."""
     chosen = queries.select("query_id").orderBy(F.xxhash64("query_id")).limit(TRIAL_QUERIES)
     trial = queries.join(F.broadcast(chosen), "query_id")
-    truth = nearest(trial, candidates, k, Match(other="document_id"), centroids.dimension)
+    truth = nearest(trial, candidates, k, OTHER_DOCUMENTS, centroids.dimension)
     steps = sorted(probes_needed(truth, trial, centroids).collect())
     missing = recall * sum(n_hits for _, n_hits in steps)
     for probes, n_hits in steps:
@@ -77,15 +78,3 @@ def _probes_for(
         if missing <= 0:
             return probes
     return max(len(centroids), 1)
-
-
-def _completed(
-    links: DataFrame, queries: DataFrame, candidates: DataFrame, k: int, dimension: int
-) -> DataFrame:
-    """Replace each list of fewer than ``k`` links by the exact answer."""
-    full = links.where(f"rank = {k}").select("query_id")
-    short = queries.join(full, "query_id", "left_anti")
-    if short.isEmpty():
-        return links
-    exact = nearest(short, candidates, k, Match(other="document_id"), dimension)
-    return links.join(full, "query_id", "left_semi").unionByName(materialize(exact, "links"))

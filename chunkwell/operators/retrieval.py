@@ -18,7 +18,7 @@ from chunkwell.operators.embedding import with_embedding
 from chunkwell.operators.ivf import search_index
 from chunkwell.operators.neighbours import nearest
 from chunkwell.operators.reports import per_document
-from chunkwell.operators.search import join_chunks, searchable, usable_queries
+from chunkwell.operators.search import fetch_chunks, join_chunks, searchable, usable_queries
 from chunkwell.session import materialize
 
 
@@ -53,9 +53,10 @@ def search_texts(
 
 def answer_requests(asked: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFrame:
     """Hand each open request the first ``k`` hits of its text, with chunk text and metadata."""
+    found = fetch_chunks(materialize(hits, "hits"), chunks, "chunk_text", "metadata")
     return (
         asked.drop("query_text", "top_k")
-        .join(join_chunks(hits, chunks, "chunk_text", "metadata"), "query_id")
+        .join(found, "query_id")
         .where("rank <= k")
         .drop("query_id", "k")
     )

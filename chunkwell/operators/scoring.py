@@ -17,7 +17,7 @@ from chunkwell.functions.matrices import directions, group_rows
 STEPS = 10.0**SIMILARITY_DECIMALS
 UNDEFINED = -2 * STEPS
 EXCLUDED = -3 * STEPS
-PAIRS_PER_PRODUCT = 1 << 21
+PAIRS_PER_PRODUCT = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,6 @@ class Match:
         other: A column of both sides. A query skips the vectors that share its value.
         one_per: A vector column. Only the best vector of each value competes.
         threshold: If set, every pair that reaches it is a hit, and ``k`` is not used.
-        keep_vector: Whether hits carry their ``embedding``.
     """
 
     query_id: str = "query_id"
@@ -40,14 +39,17 @@ class Match:
     other: str | None = None
     one_per: str | None = None
     threshold: float | None = None
-    keep_vector: bool = False
 
-    def carried(self, vector_columns: list[str]) -> list[str]:
-        return [name for name in vector_columns if name != "embedding" or self.keep_vector]
+    @property
+    def order(self) -> str:
+        return ", ".join(["similarity DESC", *self.tie_break])
 
 
 class BlockScorer:
-    """Holds a block of queries and finds their hits in any number of vector blocks."""
+    """Holds a block of queries and finds their hits in any number of vector blocks.
+
+    Once a query has k hits in one block, it emits nothing worse from later blocks.
+    """
 
     def __init__(self, match: Match, queries: pa.Table):
         self.match = match
@@ -55,6 +57,7 @@ class BlockScorer:
         self.labels = self.queries.select([match.query_id, "k"])
         self.directions = directions(self.queries["embedding"])
         self.k = self.queries["k"].to_numpy()
+        self.floor = np.full(len(self.queries), UNDEFINED)
         if match.cell:
             cells = self.queries["cells"]
             owners = pc.list_parent_indices(cells).to_numpy()
@@ -64,7 +67,7 @@ class BlockScorer:
     def hits(self, vectors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         by_tie_break = [(name, "ascending") for name in self.match.tie_break]
         vectors = vectors.sort_by(by_tie_break)
-        carried = vectors.select(self.match.carried(vectors.column_names))
+        carried = vectors.drop_columns("embedding")
         units = directions(vectors["embedding"])
         for askers, members in self._pairings(vectors):
             rivals = carried.take(members)
@@ -119,8 +122,11 @@ class BlockScorer:
         if self.match.one_per:
             _, order, starts = group_rows(rivals[self.match.one_per])
             steps = np.maximum.reduceat(steps[:, order], starts, axis=1)
-        depth = min(self.k[asking].max(), steps.shape[1])
+        k = self.k[asking, None]
+        depth = min(k.max(), steps.shape[1])
         steps.partition(-depth, axis=1)
         scores, from_end = np.divmod(np.sort(steps[:, -depth:], axis=1)[:, ::-1], width)
-        wanted = (np.arange(depth) < self.k[asking, None]) & (scores != EXCLUDED)
+        ranks, floor = np.arange(1, depth + 1), self.floor[asking, None]
+        wanted = (ranks <= k) & (scores >= floor)
+        self.floor[asking] = np.where(wanted & (ranks == k), scores, floor).max(axis=1)
         return np.nonzero(wanted)[0], width - 1 - from_end[wanted].astype(np.int64), scores[wanted]

@@ -20,10 +20,14 @@ from chunkwell.defaults import DIMENSION, SCORE_DECIMALS, SEPARATOR, SIMILARITY_
 from chunkwell.functions.matrices import directions
 from chunkwell.functions.text import digest
 from chunkwell.functions.vectors import cosine, defect, is_nonzero, is_usable
+from chunkwell.operators.lookups import matching, pruned_to
 from chunkwell.operators.metadata import decode_metadata
-from chunkwell.operators.neighbours import at_least, nearest
-from chunkwell.operators.ranking import rank_all
+from chunkwell.operators.neighbours import ALL_VECTORS, at_least, completed, nearest
+from chunkwell.operators.ranking import first_per_group, rank_all, top_per_group
 from chunkwell.operators.scoring import Match
+from chunkwell.session import materialize
+
+SPARE_HITS = 60
 
 
 def usable_queries(queries: DataFrame, dimension: int = DIMENSION) -> DataFrame:
@@ -51,6 +55,39 @@ def join_chunks(rows: DataFrame, chunks: DataFrame, *columns: str) -> DataFrame:
     return rows.join(chunks.selectExpr("id AS chunk_id", *columns), "chunk_id")
 
 
+def fetch_chunks(hits: DataFrame, chunks: DataFrame, *columns: str) -> DataFrame:
+    """:func:`join_chunks` for written hits. If they are few, most of ``chunks`` is never read."""
+    return join_chunks(hits, pruned_to(chunks, "id", hits.select("chunk_id")), *columns)
+
+
+def nearest_chunks(
+    queries: DataFrame,
+    vectors: DataFrame,
+    chunks: DataFrame,
+    k: int,
+    match: Match = ALL_VECTORS,
+    dimension: int = DIMENSION,
+) -> DataFrame:
+    """Written hits among the vectors that have one of ``chunks``, whose columns ``match`` may use.
+
+    Joining first would shuffle every vector. So the vectors are searched where they lie, for some
+    spare hits more, and only those are joined. The answer is still exact: a query whose spare hits
+    run out is searched again over the joined tables.
+    """
+    labels = chunks.withColumnRenamed("id", "chunk_id")
+    vectors = vectors.select("chunk_id", "embedding")
+    hits = nearest(queries, vectors, k + SPARE_HITS, Match(match.query_id), dimension)
+    hits = hits.drop("rank").join(labels, "chunk_id")
+    if match.tie_break != ALL_VECTORS.tie_break:
+        # The lowest score may be shared by vectors that were not fetched and that rank higher.
+        lowest = F.expr(f"min(similarity) OVER (PARTITION BY {match.query_id})")
+        hits = hits.withColumn("lowest", lowest).where("similarity > lowest").drop("lowest")
+    if match.one_per:
+        hits = first_per_group(hits, [match.query_id, match.one_per], match.order)
+    best = top_per_group(hits, [match.query_id], match.order, k)
+    return completed(best, queries, vectors.join(labels, "chunk_id"), k, match, dimension)
+
+
 def search_vector(
     vector: Sequence[float], vectors: DataFrame, k: int = TOP_K, id_column: str = "chunk_id"
 ) -> DataFrame:
@@ -73,9 +110,8 @@ def rank_results(
     dimension: int = DIMENSION,
 ) -> DataFrame:
     """The list a person reads: numbered hits with a short ``score``, their text and metadata."""
-    vectors = searchable(embeddings, chunks)
-    hits = nearest(usable_queries(queries, dimension), vectors, k, dimension=dimension)
-    return join_chunks(hits, chunks, "chunk_text", "metadata").selectExpr(
+    hits = _best(queries, embeddings, chunks.select("id"), k, dimension)
+    return fetch_chunks(hits, chunks, "chunk_text", "metadata").selectExpr(
         "query_id",
         "rank",
         "chunk_id",
@@ -125,7 +161,8 @@ def search_above_threshold(
 ) -> DataFrame:
     """All chunks at least ``threshold`` similar. A query with none gets one row of rank 0."""
     queries = usable_queries(queries, dimension)
-    hits = at_least(queries, searchable(embeddings, chunks), threshold, dimension=dimension)
+    hits = at_least(queries, nonzero_vectors(embeddings), threshold, dimension=dimension)
+    hits = materialize(join_chunks(hits, chunks), "hits")
     ranked = rank_all(hits, "query_id", "similarity", ["chunk_id"])
     unanswered = queries.join(hits.select("query_id").distinct(), "query_id", "left_anti")
     return ranked.select("query_id", "rank", "chunk_id", "similarity").unionByName(
@@ -143,9 +180,8 @@ def search_documents(
 ) -> DataFrame:
     """The best documents, each stood for by its best chunk."""
     paths = documents.selectExpr("id AS document_id", "filepath")
-    vectors = searchable(embeddings, chunks.join(paths, "document_id", "left_semi"), "document_id")
-    match = Match(one_per="document_id")
-    hits = nearest(usable_queries(queries, dimension), vectors, k, match, dimension)
+    filed = matching(chunks.select("id", "document_id"), paths, "document_id")
+    hits = _best(queries, embeddings, filed, k, dimension, one_per="document_id")
     return hits.join(paths, "document_id").selectExpr(
         "query_id", "rank", "document_id", "filepath", "chunk_id", "similarity"
     )
@@ -159,12 +195,15 @@ def search_distinct_texts(
     dimension: int = DIMENSION,
 ) -> DataFrame:
     """The best different texts, each stood for by its best copy, with the number of copies."""
-    vectors = searchable(embeddings, chunks, f"{digest('chunk_text')} AS text_digest")
-    copies = vectors.groupBy("text_digest").agg(F.expr("count(*) AS n_copies"))
-    match = Match(one_per="text_digest")
-    hits = nearest(usable_queries(queries, dimension), vectors, k, match, dimension)
+    texts = chunks.selectExpr("id", f"{digest('chunk_text')} AS text_digest")
+    hits = _best(queries, embeddings, texts, k, dimension, one_per="text_digest")
+    copies = (
+        searchable(embeddings, matching(texts, hits, "text_digest"), "text_digest")
+        .groupBy("text_digest")
+        .agg(F.expr("count(*) AS n_copies"))
+    )
     return (
-        join_chunks(hits, chunks, "chunk_text")
+        fetch_chunks(hits, chunks, "chunk_text")
         .join(copies, "text_digest")
         .selectExpr("query_id", "rank", "chunk_id", "similarity", "chunk_text", "n_copies")
     )
@@ -179,8 +218,8 @@ def search_with_context(
     dimension: int = DIMENSION,
 ) -> DataFrame:
     """The best chunks, each as a ``passage`` with the stored chunks up to ``radius`` around it."""
-    vectors = searchable(embeddings, chunks, "document_id", "bigint(chunk_index) AS hit_index")
-    hits = nearest(usable_queries(queries, dimension), vectors, k, dimension=dimension)
+    positions = chunks.selectExpr("id", "document_id", "bigint(chunk_index) AS hit_index")
+    hits = _best(queries, embeddings, positions, k, dimension)
     around = f"explode(sequence(hit_index - {radius}, hit_index + {radius})) AS chunk_index"
     parts = F.expr("sort_array(collect_list(struct(chunk_index, chunk_text))).chunk_text")
     return (
@@ -207,32 +246,18 @@ def search_diverse(
     This is maximal marginal relevance (Carbonell and Goldstein, SIGIR 1998) with equal weights.
     ``rank`` is the order of picking.
     """
-    queries = usable_queries(queries, dimension)
-    vectors = searchable(embeddings, chunks)
+    hits = _best(queries, embeddings, chunks.select("id"), candidates, dimension)
     return (
-        nearest(queries, vectors, candidates, Match(keep_vector=True), dimension)
+        hits.join(pruned_to(embeddings, "chunk_id", hits.select("chunk_id")), "chunk_id")
         .join(queries.selectExpr("query_id", "embedding AS query"), "query_id")
         .groupBy("query_id")
         .applyInArrow(
-            lambda hits: _pick_diverse(hits, k),
+            lambda group: _pick_diverse(group, k),
             "query_id bigint, rank int, chunk_id bigint, similarity double",
         )
     )
 
 
-def _pick_diverse(hits: pa.Table, k: int) -> pa.Table:
-    hits = hits.sort_by("chunk_id")
-    vectors = directions(hits["embedding"])
-    relevance, likeness = vectors @ directions(hits["query"][:1])[0], vectors @ vectors.T
-    picks = [hits["rank"].to_numpy().argmin()] if k > 0 else []
-    while len(picks) < min(k, len(hits)):
-        gains = (relevance - likeness[:, picks].max(axis=1)).round(SIMILARITY_DECIMALS)
-        gains[picks] = -np.inf
-        picks.append(gains.argmax())
-    picked = hits.select(["query_id", "chunk_id", "similarity"]).take(np.array(picks, np.int64))
-    return picked.add_column(1, "rank", pa.array(range(1, len(picks) + 1), pa.int32()))
-
-
 def adjacent_similarity(embeddings: DataFrame, chunks: DataFrame) -> DataFrame:
     """The cosine of each chunk with the next one of its document, where both have a vector.
 
@@ -249,3 +274,28 @@ def adjacent_similarity(embeddings: DataFrame, chunks: DataFrame) -> DataFrame:
         .withColumn("similarity", cosine("embedding", "next_embedding"))
         .select("chunk_id", "next_chunk_id", "document_id", "similarity")
     )
+
+
+def _best(
+    queries: DataFrame,
+    embeddings: DataFrame,
+    chunks: DataFrame,
+    k: int,
+    dimension: int,
+    one_per: str | None = None,
+) -> DataFrame:
+    queries, vectors = usable_queries(queries, dimension), nonzero_vectors(embeddings)
+    return nearest_chunks(queries, vectors, chunks, k, Match(one_per=one_per), dimension)
+
+
+def _pick_diverse(hits: pa.Table, k: int) -> pa.Table:
+    hits = hits.sort_by("chunk_id")
+    vectors = directions(hits["embedding"])
+    relevance, likeness = vectors @ directions(hits["query"][:1])[0], vectors @ vectors.T
+    picks = [hits["rank"].to_numpy().argmin()] if k > 0 else []
+    while len(picks) < min(k, len(hits)):
+        gains = (relevance - likeness[:, picks].max(axis=1)).round(SIMILARITY_DECIMALS)
+        gains[picks] = -np.inf
+        picks.append(gains.argmax())
+    picked = hits.select(["query_id", "chunk_id", "similarity"]).take(np.array(picks, np.int64))
+    return picked.add_column(1, "rank", pa.array(range(1, len(picks) + 1), pa.int32()))

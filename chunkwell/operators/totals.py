@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from chunkwell.functions.matrices import in_blocks
+
 MAX_COLLECTED_BYTES = 128 << 20
 MAX_FAN_IN = 1024
 
@@ -36,7 +38,7 @@ def sum_batches(rows: DataFrame, term: Term, shape: tuple[int, ...]) -> np.ndarr
 
 def _add_up(batches: Iterator[pa.RecordBatch], term: Term, size: int) -> Iterator[pa.RecordBatch]:
     total = np.zeros(size)
-    for batch in batches:
+    for batch in in_blocks(batches):
         total += term(batch).ravel()
     yield pa.record_batch({"total": [total.tobytes()]})
 

@@ -11,9 +11,8 @@ from chunkwell.jobs.indexing import build_index
 from chunkwell.jobs.retrieval import retrieve as retrieve_from
 from chunkwell.operators import retrieval
 from chunkwell.operators.embedding import with_embedding
-from chunkwell.operators.neighbours import nearest
 from chunkwell.operators.scoring import Match
-from chunkwell.operators.search import join_chunks
+from chunkwell.operators.search import fetch_chunks, nearest_chunks
 from chunkwell.plans.inputs import exported_store
 from chunkwell.plans.loading import corpus_store
 from chunkwell.sources.tables import read_table
@@ -62,10 +61,14 @@ def ingest_and_retrieve(
     store = corpus_store(spark, data_dir, output_dir).snapshot()
     chunks = store.chunks
     doc_id = "bigint(get_json_object(metadata, '$.doc_id')) AS doc_id"
-    vectors = join_chunks(store.embeddings.drop("created_at"), chunks, doc_id, "chunk_index")
-    passages = with_embedding(read_table(spark, data_dir, "benchmark").dropna(), text="text")
-    hits = nearest(passages, vectors, k, Match("item_id", tie_break=("doc_id", "chunk_index")))
-    return join_chunks(hits, chunks, "chunk_text").selectExpr(
+    hits = nearest_chunks(
+        with_embedding(read_table(spark, data_dir, "benchmark").dropna(), text="text"),
+        store.embeddings,
+        chunks.selectExpr("id", doc_id, "chunk_index"),
+        k,
+        Match("item_id", tie_break=("doc_id", "chunk_index")),
+    )
+    return fetch_chunks(hits, chunks, "chunk_text").selectExpr(
         "item_id", "rank", "doc_id", "chunk_index", "similarity", "chunk_text"
     )
 

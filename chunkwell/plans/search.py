@@ -9,6 +9,7 @@ from chunkwell.functions.vectors import defect, is_finite, is_nonzero, is_well_f
 from chunkwell.jobs.feeds import upsert_staged
 from chunkwell.jobs.maintenance import delete_documents
 from chunkwell.operators import search
+from chunkwell.operators.lookups import matching
 from chunkwell.operators.neighbours import nearest
 from chunkwell.operators.scoring import Match
 from chunkwell.operators.upserts import POSITION
@@ -99,14 +100,15 @@ def search_after_changes(
     delete_documents(store, read_table(spark, data_dir, "delete_requests"))
     changed = store.snapshot()
     chunks = changed.chunks
-    filed = chunks.join(changed.documents.selectExpr("id AS document_id"), "document_id", "left_semi")
-    hits = nearest(
+    filed = matching(chunks, changed.documents.selectExpr("id AS document_id"), "document_id")
+    hits = search.nearest_chunks(
         search.usable_queries(read_table(spark, data_dir, "saved_queries")),
-        search.searchable(changed.embeddings, filed, *POSITION),
+        search.nonzero_vectors(changed.embeddings),
+        filed.select("id", *POSITION),
         k,
         Match(tie_break=tuple(POSITION)),
     )
-    return search.join_chunks(hits, chunks, "chunk_text").selectExpr(
+    return search.fetch_chunks(hits, chunks, "chunk_text").selectExpr(
         "query_id", "rank", *POSITION, "similarity", "chunk_text"
     )
 

@@ -47,6 +47,12 @@ SCHEMAS = {
 
 LEAST_BYTES_PER_TASK = 512 << 10
 FULL_SPLIT_BYTES = 128 << 20
+BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#{}": "true",
+    "parquet.bloom.filter.fpp#{}": "0.00001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#{}": "10",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -54,28 +60,34 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read an input table with its declared schema.
-
-    Use ``spread`` ahead of CPU-heavy steps: a table too small to give every core a split of its
-    own is repartitioned. A larger one is never shuffled.
-    """
+    """Read an input table with its declared schema. Use ``spread`` ahead of CPU-heavy steps."""
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if not spread:
-        return table
-    cores, size = spark.sparkContext.defaultParallelism, Location(spark, path).size()
+    return spread_if_small(table, path) if spread else table
+
+
+def spread_if_small(rows: DataFrame, *paths: str) -> DataFrame:
+    """Repartition rows whose files are too small to give each core a split; leave others alone."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(Location(spark, path).size() for path in paths)
     tasks = min(cores, size // LEAST_BYTES_PER_TASK)
-    return table.repartition(tasks) if tasks > 1 and size < cores * FULL_SPLIT_BYTES else table
+    return rows.repartition(tasks) if tasks > 1 and size < cores * FULL_SPLIT_BYTES else rows
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, lookup_key: str | None = None
+) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return a scan of it.
 
-    Rows are rebalanced on ``partition_by``, which splits a large partition over many tasks
-    and keeps a small one in a single file.
+    Rows are rebalanced on ``partition_by``, which splits a large partition over many tasks and
+    keeps a small one in a single file. ``lookup_key`` gets a Bloom filter in every row group.
     """
     if partition_by:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     else:
-        rows.write.parquet(path)
+        writer = rows.write
+    if lookup_key:
+        writer.options(**{name.format(lookup_key): value for name, value in BLOOM_FILTER.items()})
+    writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

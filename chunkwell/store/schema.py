@@ -24,7 +24,11 @@ def optional(name: str, kind: T.DataType, comment: str) -> T.StructField:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declaration. ``tracking`` columns are bookkeeping that exports leave out."""
+    """A table's declaration.
+
+    ``tracking`` columns are bookkeeping that exports leave out. ``lookup_key`` is the column by
+    which searches fetch a few rows.
+    """
 
     name: str
     comment: str
@@ -32,6 +36,7 @@ class Table:
     columns: tuple[T.StructField, ...]
     tracking: tuple[T.StructField, ...] = ()
     partition_by: str | None = None
+    lookup_key: str | None = None
 
     @property
     def names(self) -> list[str]:
@@ -93,6 +98,7 @@ CHUNKS = Table(
         optional("arrived_at", TIME, "Event time of the stored version"),
         optional("arrival_id", ID, "The delivery, record or staged row behind the stored version"),
     ),
+    lookup_key="id",
 )
 
 EMBEDDINGS = Table(
@@ -104,6 +110,7 @@ EMBEDDINGS = Table(
         required("embedding", VECTOR, "Finite numbers, as many as the store's dimension"),
         optional("created_at", TIME, "Time of the first write"),
     ),
+    lookup_key="chunk_id",
 )
 
 CENTROIDS = Table(

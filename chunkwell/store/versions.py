@@ -21,7 +21,7 @@ from chunkwell.defaults import DIMENSION
 from chunkwell.embedders import Embedder
 from chunkwell.operators.ranking import first_per_group
 from chunkwell.sources.filesystem import Location
-from chunkwell.sources.tables import write_table
+from chunkwell.sources.tables import spread_if_small, write_table
 from chunkwell.store.schema import CHUNKS, DOCUMENTS, EMBEDDINGS, Table
 
 MAX_CHANGE_FOLDERS = 16
@@ -63,9 +63,11 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self._manifest["tables"]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none if it was never written."""
-        return self.read_with_actions(table).drop("action")
+    def read(self, table: Table, spread: bool = False) -> DataFrame:
+        """The table's current rows, if any. Use ``spread`` ahead of CPU-heavy steps."""
+        rows = self.read_with_actions(table).drop("action")
+        folders = self._folders(table, "base") + self._folders(table, "changes")
+        return spread_if_small(rows, *folders) if spread else rows
 
     def read_with_actions(self, table: Table) -> DataFrame:
         """The current rows with the ``action`` last taken on each since the last full write."""
@@ -130,13 +132,14 @@ class Transaction(Snapshot):
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write the table anew. Like every write it returns a scan of what it wrote."""
         rows = table.checked(rows, self.dimension)
-        folder, written = self._write(table.name, rows, table.partition_by)
+        folder, written = self._write(table.name, rows, table.lookup_key, table.partition_by)
         self._entry(table).update(base=[folder], changes=[])
         return written
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table has never held."""
-        folder, written = self._write(table.name, table.checked(rows, self.dimension))
+        rows = table.checked(rows, self.dimension)
+        folder, written = self._write(table.name, rows, table.lookup_key)
         self._entry(table)["base"].append(folder)
         return written
 
@@ -165,10 +168,9 @@ class Transaction(Snapshot):
         folders = self._entry(table)["changes"]
         if len(folders) >= MAX_CHANGE_FOLDERS:
             merged = self._latest_changes(table).withColumn("change_number", F.lit(0))
-            folders[:] = [self._write(table.name, merged)[0]]
-        folder, written = self._write(
-            table.name, rows.withColumn("change_number", F.lit(len(folders)))
-        )
+            folders[:] = [self._write(table.name, merged, table.lookup_key)[0]]
+        rows = rows.withColumn("change_number", F.lit(len(folders)))
+        folder, written = self._write(table.name, rows, table.lookup_key)
         folders.append(folder)
         return written.drop("change_number")
 
@@ -177,10 +179,10 @@ class Transaction(Snapshot):
         return self._manifest["tables"].setdefault(table.name, empty)
 
     def _write(
-        self, parent: str, rows: DataFrame, partition_by: str | None = None
+        self, parent: str, rows: DataFrame, key: str | None = None, partition_by: str | None = None
     ) -> tuple[str, DataFrame]:
         folder = f"{parent}/{uuid.uuid4().hex}"
-        return folder, write_table(rows, self._resolve(folder), partition_by)
+        return folder, write_table(rows, self._resolve(folder), partition_by, key)
 
 
 class Store:

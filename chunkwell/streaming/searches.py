@@ -9,6 +9,7 @@ from chunkwell.defaults import DIMENSION, TOP_K
 from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder
 from chunkwell.functions.vectors import is_usable
 from chunkwell.jobs.retrieval import retrieve
+from chunkwell.operators.lookups import matching
 from chunkwell.operators.neighbours import nearest
 from chunkwell.operators.ranking import top_per_group
 from chunkwell.operators.scoring import Match
@@ -60,7 +61,7 @@ def stream_answers(
 
     def answer(batch: DataFrame) -> None:
         with results.transaction() as draft:
-            answered = draft.read(ANSWERS).where("rank = 1").join(batch, "request_id", "left_semi")
+            answered = matching(draft.read(ANSWERS).where("rank = 1"), batch, "request_id")
             fresh = batch.join(answered, "request_id", "left_anti")
             hits = retrieve(store, fresh, embedder=embedder, probes=probes)
             draft.append(ANSWERS, hits.select(*ANSWERS.names))

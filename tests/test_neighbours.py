@@ -40,7 +40,7 @@ MATCHES = {
     "cells": Match(cell="shelf"),
     "others": Match(other="owner"),
     "one per owner": Match(one_per="owner"),
-    "everything": Match(cell="shelf", other="owner", one_per="owner", keep_vector=True),
+    "everything": Match(cell="shelf", other="owner", one_per="owner"),
 }
 
 
