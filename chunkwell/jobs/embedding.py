@@ -14,6 +14,7 @@ from chunkwell.jobs.indexing import write_index
 from chunkwell.jobs.writes import write_vectors
 from chunkwell.operators.centroids import train_centroids
 from chunkwell.operators.embedding import request_embeddings, with_embedding
+from chunkwell.operators.joins import salted_join
 from chunkwell.operators.upserts import merge_embeddings
 from chunkwell.sources.tables import write_table
 from chunkwell.store import CENTROIDS, CHUNKS, EMBEDDINGS, INDEX, Store
@@ -68,8 +69,8 @@ def embed_with_cache(
 ) -> tuple[DataFrame, DataFrame]:
     """Embed only the texts that ``cache`` has never seen, each once, and remember them.
 
-    ``chunks`` has ``chunk_text`` and ``added_at``. Returns the chunks with their ``embedding``,
-    and the entries added to the cache.
+    ``chunks`` has ``delivery_id``, ``chunk_index``, ``chunk_text`` and ``added_at``. Returns the
+    chunks with their ``embedding``, and the entries added to the cache.
     """
     keyed = chunks.withColumn("text_digest", F.expr(digest("chunk_text")))
     texts = keyed.groupBy("text_digest").agg(
@@ -82,7 +83,8 @@ def embed_with_cache(
         unseen = texts.join(draft.read(CACHE), "text_digest", "left_anti")
         added = draft.append(CACHE, with_embedding(unseen, embedder).drop("chunk_text"))
         vectors = draft.read(CACHE).select("text_digest", "embedding")
-    return keyed.join(vectors, "text_digest").drop("text_digest"), added
+    embedded = salted_join(keyed, vectors, ["text_digest"], ["delivery_id", "chunk_index"])
+    return embedded.drop("text_digest"), added
 
 
 def embed_batches(feed: DataFrame, service: HostedEmbedder, folder: str) -> DataFrame:
@@ -97,7 +99,8 @@ def embed_batches(feed: DataFrame, service: HostedEmbedder, folder: str) -> Data
     failed = answers.where("error IS NOT NULL").groupBy("batch_id").agg(
         F.expr("count(*) AS n_failed"), F.expr("min(error) AS reason")
     )
-    return answers.join(write_table(failed, f"{folder}/failed_batches"), "batch_id", "left").selectExpr(
+    failed = write_table(failed, f"{folder}/failed_batches")
+    return salted_join(answers, failed, ["batch_id"], ["record_id"], "left").selectExpr(
         "record_id",
         "batch_id",
         "if(reason IS NULL, 'embedded', 'failed') AS status",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from chunkwell.defaults import DIMENSION
 from chunkwell.jobs.maintenance import create_store
+from chunkwell.operators.joins import join_documents
 from chunkwell.operators.upserts import POSITION, latest_arrivals, staged_arrivals
 from chunkwell.operators.validation import committed_rows, judge_transactions, validate_staged
 from chunkwell.session import concurrently, materialize, work_table
@@ -37,8 +38,7 @@ def upsert_to_database(database: Database, staged: DataFrame, documents: DataFra
     """
     with work_table(validate_staged(staged, documents, database.dimension), "staged") as rows:
         loads = materialize(judge_transactions(rows, "load_id", ["doc_id", "chunk_index"]), "loads")
-        latest = latest_arrivals(staged_arrivals(committed_rows(rows, loads, "load_id")), POSITION)
-        files = documents.selectExpr("id AS document_id", "filepath", "filename")
+        latest = latest_arrivals(staged_arrivals(committed_rows(rows, loads, "load_id", "stage_id")), POSITION)
         database.create_tables()
-        database.upsert(latest.join(files, "document_id"))
+        database.upsert(join_documents(latest, documents, "filepath", "filename"))
     return loads

@@ -43,7 +43,7 @@ def add_chunks(store: Store, feed: DataFrame, embedder: Embedder = DEFAULT_EMBED
         return judge_transactions(build_chunk_records(feed), "batch_id", position)
     with work_table(build_chunk_records(feed), "records") as records, store.transaction() as draft:
         batches = draft.set_aside("batches", judge_transactions(records, "batch_id", position))
-        arrivals = committed_rows(records, batches, "batch_id").withColumnsRenamed(FEED_ARRIVAL)
+        arrivals = committed_rows(records, batches, "batch_id", "record_id").withColumnsRenamed(FEED_ARRIVAL)
         write_texts(draft, arrivals, embedder)
     return batches
 
@@ -64,7 +64,7 @@ def commit_loads(store: Store, staged: DataFrame) -> DataFrame:
     """
     with store.transaction() as draft, _judged(draft, staged) as rows:
         loads = draft.set_aside("loads", judge_transactions(rows, "load_id", ["doc_id", "chunk_index"]))
-        write_staged(draft, committed_rows(rows, loads, "load_id"))
+        write_staged(draft, committed_rows(rows, loads, "load_id", "stage_id"))
     return loads
 
 
@@ -78,7 +78,7 @@ def upsert_staged_texts(store: Store, staged: DataFrame) -> DataFrame:
     """Merge valid staged rows into the chunk table alone, leaving all vectors as they are."""
     with store.transaction() as draft, _judged(draft, staged) as rows:
         arrivals = staged_arrivals(rows.where(ACCEPTED))
-        return write_chunks(draft, arrivals, arrivals)
+        return write_chunks(draft, arrivals, arrivals.selectExpr("document_id AS id"))
 
 
 def upsert_staged_vectors(store: Store, staged: DataFrame) -> DataFrame:

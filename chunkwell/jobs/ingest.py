@@ -17,7 +17,7 @@ from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder
 from chunkwell.functions.text import file_name, time_literal
 from chunkwell.jobs.writes import Changes, remove_requested, write_texts
 from chunkwell.operators.chunking import DEFAULT_CHUNKER, Chunker, check_settings
-from chunkwell.operators.deletes import WHOLE_DOCUMENT, outliving
+from chunkwell.operators.deletes import TARGET, WHOLE_DOCUMENT, outliving
 from chunkwell.operators.metadata import chunk_with_metadata
 from chunkwell.operators.ranking import first_per_group
 from chunkwell.operators.validation import (
@@ -192,12 +192,12 @@ def replay_log(
     """
     whole = delete_requests.where(WHOLE_DOCUMENT)
     single = delete_requests.where(f"NOT {WHOLE_DOCUMENT}")
-    arrivals = outliving(_arrivals(loadable_deliveries(deliveries), chunker), whole, ["filepath"])
+    arrivals = _arrivals(loadable_deliveries(deliveries), chunker)
     with work_table(arrivals, "chunks") as arrivals, store.transaction() as draft:
         draft.set_aside("refused_deliveries", refused_deliveries(deliveries))
         remove_requested(draft, delete_requests)
-        lasting = outliving(arrivals, single, ["filepath", "chunk_index"])
-        return write_texts(draft, lasting, embedder, files=arrivals)
+        files = outliving(arrivals, whole, ["filepath"])
+        return write_texts(draft, outliving(files, single, TARGET), embedder, files)
 
 
 def _settings(chunk_size: int, chunk_overlap: int, loaded_at: datetime | None) -> list[str]:

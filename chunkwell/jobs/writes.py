@@ -15,15 +15,15 @@ from chunkwell.embedders import Embedder
 from chunkwell.functions.vectors import is_nonzero
 from chunkwell.operators.centroids import Centroids
 from chunkwell.operators.deletes import (
-    UNMATCHED,
     deleted_chunks,
     deleted_documents,
-    resolve_requests,
+    find_targets,
+    unmatched_requests,
 )
 from chunkwell.operators.embedding import with_embedding
 from chunkwell.operators.ids import highest_id
 from chunkwell.operators.ivf import assign_lists
-from chunkwell.operators.lookups import matching
+from chunkwell.operators.joins import chunks_of, matching, salted_join
 from chunkwell.operators.upserts import (
     CHUNK_CONTENT,
     POSITION,
@@ -56,12 +56,12 @@ def write_documents(store: Transaction, arrivals: DataFrame, out_of_order: bool
 
 
 def write_chunks(
-    store: Transaction, arrivals: DataFrame, touched: DataFrame, out_of_order: bool = False
+    store: Transaction, arrivals: DataFrame, documents: DataFrame, out_of_order: bool = False
 ) -> DataFrame:
-    """Upsert arrivals by position. ``touched`` holds the ``document_id`` of each of them."""
+    """Upsert arrivals by position. ``documents`` holds the ``id`` of each one's document."""
     chunks = store.chunks
     above = highest_id(chunks.select("id"), store.embeddings.select("chunk_id"))
-    stored = matching(chunks, touched, "document_id")
+    stored = chunks_of(chunks, documents)
     arrivals = arrivals.selectExpr(*POSITION, *CHUNK_CONTENT)
     return store.upsert(CHUNKS, merge_chunks(stored, arrivals, above, out_of_order))
 
@@ -100,12 +100,12 @@ def write_texts(
     store.use_embedder(embedder)
     old_chunks = store.chunks
     documents = write_documents(store, arrivals if files is None else files, out_of_order)
-    touched = documents.selectExpr("filepath", "id AS document_id")
-    chunks = write_chunks(store, arrivals.join(touched, "filepath"), touched, out_of_order)
+    ids = documents.selectExpr("filepath", "id AS document_id")
+    arrivals = salted_join(arrivals, ids, ["filepath"], ["arrival_id", "chunk_index"])
+    chunks = write_chunks(store, arrivals, documents, out_of_order)
 
     if prune_stale:
-        stale = matching(old_chunks, touched, "document_id").join(chunks, "id", "left_anti")
-        remove_chunks(store, stale)
+        remove_chunks(store, chunks_of(old_chunks, documents).join(chunks, "id", "left_anti"))
     needs_vector = NEW_CONTENT
     if reuse_vectors:
         chunks = compare_with_stored(chunks, matching(old_chunks, chunks, "id"), store.embeddings)
@@ -121,7 +121,8 @@ def write_staged(store: Transaction, staged: DataFrame, out_of_order: bool = Fal
     Each vector is fetched by the id of the row whose text was stored, so the two always agree.
     """
     arrivals = staged_arrivals(staged)
-    chunks = write_chunks(store, arrivals, arrivals, out_of_order).where(NEW_CONTENT)
+    documents = arrivals.selectExpr("document_id AS id")
+    chunks = write_chunks(store, arrivals, documents, out_of_order).where(NEW_CONTENT)
     slots = stamped(store, chunks.selectExpr("id AS chunk_id", "arrival_id", "first_arrived_at"))
     write_vectors(store, slots.join(arrivals.select("arrival_id", "embedding"), "arrival_id"))
     return chunks
@@ -141,11 +142,10 @@ def remove_chunks(store: Transaction, ids: DataFrame) -> None:
 def remove_requested(store: Transaction, requests: DataFrame) -> DataFrame:
     """Carry out delete requests. Returns those that match nothing, which are also reported."""
     chunks = store.chunks
-    with work_table(resolve_requests(requests, store.documents, chunks), "requests") as resolved:
-        unmatched = resolved.where(UNMATCHED).select(*requests.columns).distinct()
+    with work_table(find_targets(requests, store.documents, chunks), "targets") as targets:
         return concurrently(
             store.spark,
-            lambda: store.set_aside("unmatched_deletes", unmatched),
-            lambda: store.delete(DOCUMENTS, deleted_documents(resolved)),
-            lambda: remove_chunks(store, deleted_chunks(resolved, chunks)),
+            lambda: store.set_aside("unmatched_deletes", unmatched_requests(requests, targets)),
+            lambda: store.delete(DOCUMENTS, deleted_documents(targets)),
+            lambda: remove_chunks(store, deleted_chunks(targets, chunks)),
         )[0]

@@ -11,9 +11,8 @@ from chunkwell.defaults import DIMENSION
 from chunkwell.functions.json import as_number, as_string, member, with_parsed
 from chunkwell.functions.text import canonical_path
 from chunkwell.functions.vectors import cosine, is_finite
-from chunkwell.operators.lookups import matching
+from chunkwell.operators.joins import join_documents, matching, salted_join
 from chunkwell.operators.metadata import POSITION_KEYS
-from chunkwell.session import materialize
 
 
 def check_constraints(
@@ -109,10 +108,9 @@ def audit_provenance(documents: DataFrame, chunks: DataFrame) -> DataFrame:
                 WHEN NOT claimed_{key}.value <=> {column} THEN 'differs'
             END AS problem,
             CAST({column} AS STRING) AS expected)""")
+    claimed = with_parsed(chunks).selectExpr("id AS chunk_id", "document_id", *POSITION_KEYS, *claims)
     return (
-        with_parsed(chunks)
-        .selectExpr("id AS chunk_id", "document_id", *POSITION_KEYS, *claims)
-        .join(documents.selectExpr("id AS document_id", "filepath", "filename"), "document_id")
+        join_documents(claimed, documents, "filepath", "filename")
         .selectExpr("chunk_id", f"inline(array({', '.join(checks)}))")
         .where("problem IS NOT NULL AND expected IS NOT NULL")
     )
@@ -124,7 +122,7 @@ def find_stale_chunks(chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
     loads = with_parsed(chunks).selectExpr("id AS chunk_id", "document_id", "chunk_index", added_at)
     current = loads.where("chunk_index = 0").selectExpr("document_id", "added_at AS current_added_at")
     return (
-        loads.join(current, "document_id")
+        salted_join(loads, current, ["document_id"], ["chunk_index"])
         .where("(added_at < current_added_at) <=> true")
         .join(embeddings.selectExpr("chunk_id", "true AS embedded"), "chunk_id", "left")
         .selectExpr(*loads.columns, "current_added_at", "embedded IS NOT NULL AS searchable")
@@ -145,7 +143,7 @@ def find_path_aliases(documents: DataFrame, chunks: DataFrame) -> DataFrame:
         .where("spellings > 1")
     )
     return (
-        spelled.join(materialize(shared, "aliases"), "canonical_path")
+        salted_join(spelled, shared, ["canonical_path"], ["document_id"])
         .join(chunks.groupBy("document_id").count(), "document_id", "left")
         .selectExpr(
             "document_id",

@@ -11,37 +11,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chunkwell.operators.joins import chunks_of, join_documents, salted_join
 from chunkwell.operators.upserts import POSITION
-from chunkwell.session import materialize
 
+TARGET = ["filepath", "chunk_index"]
 WHOLE_DOCUMENT = "chunk_index IS NULL"
-UNMATCHED = f"if({WHOLE_DOCUMENT}, document_id, chunk_id) IS NULL"
 
 
-def resolve_requests(requests: DataFrame, documents: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Add the ``document_id`` and ``chunk_id`` that each request names, where they exist."""
-    return requests.join(documents.selectExpr("filepath", "id AS document_id"), "filepath", "left").join(
-        chunks.selectExpr(*POSITION, "id AS chunk_id"), POSITION, "left"
-    )
+def find_targets(requests: DataFrame, documents: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The distinct requests that match, with their ``document_id`` and, for a chunk, ``chunk_id``."""
+    ids = documents.selectExpr("filepath", "id AS document_id")
+    filed = salted_join(requests.select(*TARGET).distinct(), ids, ["filepath"], ["chunk_index"])
+    single = filed.join(chunks.selectExpr(*POSITION, "id AS chunk_id"), POSITION)
+    return single.unionByName(filed.where(WHOLE_DOCUMENT), allowMissingColumns=True)
+
 
+def unmatched_requests(requests: DataFrame, targets: DataFrame) -> DataFrame:
+    """The distinct requests without a target. Inside a struct, null indexes compare as equal."""
+    asked, found = (side.withColumn("target", F.struct(*TARGET)) for side in (requests, targets))
+    unmatched = salted_join(asked.distinct(), found, ["target"], ["hash(*)"], "left_anti")
+    return unmatched.drop("target")
 
-def deleted_documents(resolved: DataFrame) -> DataFrame:
-    """The ``id`` of each document that resolved requests remove."""
-    return resolved.where(WHOLE_DOCUMENT).selectExpr("document_id AS id").dropna().distinct()
 
+def deleted_documents(targets: DataFrame) -> DataFrame:
+    """The ``id`` of each document that the targets remove."""
+    return targets.where(WHOLE_DOCUMENT).selectExpr("document_id AS id")
 
-def deleted_chunks(resolved: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The ``id`` of each chunk that resolved requests remove, by name or with its document."""
-    parents = deleted_documents(resolved).withColumnRenamed("id", "document_id")
-    cascade = chunks.join(parents, "document_id", "left_semi").select("id")
-    return cascade.union(resolved.select("chunk_id").dropna()).distinct()
+
+def deleted_chunks(targets: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The ``id`` of each chunk that the targets remove, by name or with its document."""
+    cascade = chunks_of(chunks, deleted_documents(targets)).select("id")
+    return cascade.union(targets.select("chunk_id").dropna()).distinct()
 
 
 def outliving(arrivals: DataFrame, requests: DataFrame, key: Sequence[str]) -> DataFrame:
     """The arrivals that came after the last request for their ``key``. A tie goes to the request."""
     last = requests.groupBy(*key).agg(F.expr("max(requested_at) AS deleted_at"))
     return (
-        arrivals.join(materialize(last, "last-deletions"), list(key), "left")
+        salted_join(arrivals, last, key, ["arrival_id", "chunk_index"], "left")
         .where("deleted_at IS NULL OR arrived_at > deleted_at")
         .drop("deleted_at")
     )
@@ -49,10 +56,8 @@ def outliving(arrivals: DataFrame, requests: DataFrame, key: Sequence[str]) -> D
 
 def find_orphans(documents: DataFrame, chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
     """``table_name``, ``id`` and ``reason`` of each row that has, or is about to have, no parent."""
-    parents = documents.selectExpr("id AS document_id", "true AS has_document")
-    judged = chunks.join(parents, "document_id", "left").selectExpr(
-        "id", "has_document IS NULL AS orphan"
-    )
+    filed = join_documents(chunks, documents, "true AS has_document", how="left")
+    judged = filed.selectExpr("id", "has_document IS NULL AS orphan")
     lost_chunks = judged.where("orphan").selectExpr(
         "'chunks' AS table_name", "id", "'no_document' AS reason"
     )

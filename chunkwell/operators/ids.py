@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chunkwell.operators.joins import salted_join
+from chunkwell.session import materialize
+
 LANES = 1 << 16
 
 
@@ -36,7 +39,7 @@ def fill_ids(rows: DataFrame, key: Sequence[str], above: int, stored: str, outpu
 
 def assign_ids(positions: DataFrame, documents: DataFrame, chunks: DataFrame) -> DataFrame:
     """Stored and final ids for each distinct ``filepath`` and ``chunk_index`` of ``positions``."""
-    positions = positions.select("filepath", "chunk_index").distinct()
+    positions = materialize(positions.select("filepath", "chunk_index").distinct(), "positions")
     known = documents.selectExpr("filepath", "id AS stored_document_id")
     files = fill_ids(
         positions.select("filepath").distinct().join(known, "filepath", "left"),
@@ -46,8 +49,9 @@ def assign_ids(positions: DataFrame, documents: DataFrame, chunks: DataFrame) ->
         output="document_id",
     )
     stored = chunks.selectExpr("document_id", "chunk_index", "id AS stored_chunk_id")
+    filed = salted_join(positions, files, ["filepath"], ["chunk_index"])
     return fill_ids(
-        positions.join(files, "filepath").join(stored, ["document_id", "chunk_index"], "left"),
+        filed.join(stored, ["document_id", "chunk_index"], "left"),
         key=["document_id", "chunk_index"],
         above=highest_id(chunks.select("id")),
         stored="stored_chunk_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chunkwell.defaults import DIMENSION, TOP_K
 from chunkwell.functions.matrices import to_matrix
 from chunkwell.functions.vectors import cosine
-from chunkwell.operators.lookups import pruned_to
+from chunkwell.operators.joins import pruned_to
 from chunkwell.operators.neighbours import nearest
 from chunkwell.operators.ranking import top_per_group
 from chunkwell.operators.search import nonzero_vectors, usable_queries

@@ -16,6 +16,7 @@ from chunkwell.functions.vectors import is_nonzero
 from chunkwell.operators.centroids import Centroids
 from chunkwell.operators.embedding import with_embedding
 from chunkwell.operators.ivf import search_index
+from chunkwell.operators.joins import salted_join
 from chunkwell.operators.neighbours import nearest
 from chunkwell.operators.reports import per_document
 from chunkwell.operators.search import fetch_chunks, join_chunks, searchable, usable_queries
@@ -54,12 +55,8 @@ def search_texts(
 def answer_requests(asked: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFrame:
     """Hand each open request the first ``k`` hits of its text, with chunk text and metadata."""
     found = fetch_chunks(materialize(hits, "hits"), chunks, "chunk_text", "metadata")
-    return (
-        asked.drop("query_text", "top_k")
-        .join(found, "query_id")
-        .where("rank <= k")
-        .drop("query_id", "k")
-    )
+    answers = salted_join(asked.drop("query_text", "top_k"), found, ["query_id"], ["hash(request_id)"])
+    return answers.where("rank <= k").drop("query_id", "k")
 
 
 def document_hit_counts(

@@ -20,7 +20,7 @@ from chunkwell.defaults import DIMENSION, SCORE_DECIMALS, SEPARATOR, SIMILARITY_
 from chunkwell.functions.matrices import directions
 from chunkwell.functions.text import digest
 from chunkwell.functions.vectors import cosine, defect, is_nonzero, is_usable
-from chunkwell.operators.lookups import matching, pruned_to
+from chunkwell.operators.joins import chunks_of, pruned_to, salted_join
 from chunkwell.operators.metadata import decode_metadata
 from chunkwell.operators.neighbours import ALL_VECTORS, at_least, completed, nearest
 from chunkwell.operators.ranking import first_per_group, rank_all, top_per_group
@@ -139,11 +139,10 @@ def search_filtered(
 
     own_filter = f"if(filter_key IS NULL, '', {cell('filter_key', 'filter_value')})"
     queries = usable_queries(queries, dimension).selectExpr("*", f"array({own_filter}) AS cells")
-    filters = queries.selectExpr("filter_key AS meta_key", "filter_value AS text_value").distinct()
+    filters = queries.selectExpr("filter_key AS meta_key", "filter_value AS text_value")
+    tags = decode_metadata(chunks, ["id"]).where("value_type = 'string'")
     passed = (
-        decode_metadata(chunks, ["id"])
-        .where("value_type = 'string'")
-        .join(filters, ["meta_key", "text_value"], "left_semi")
+        salted_join(tags, filters, filters.columns, ["id"], "left_semi")
         .selectExpr("id", f"{cell('meta_key', 'text_value')} AS passed_filter")
         .union(chunks.selectExpr("id", "''"))
     )
@@ -180,7 +179,7 @@ def search_documents(
 ) -> DataFrame:
     """The best documents, each stood for by its best chunk."""
     paths = documents.selectExpr("id AS document_id", "filepath")
-    filed = matching(chunks.select("id", "document_id"), paths, "document_id")
+    filed = chunks_of(chunks, documents).select("id", "document_id")
     hits = _best(queries, embeddings, filed, k, dimension, one_per="document_id")
     return hits.join(paths, "document_id").selectExpr(
         "query_id", "rank", "document_id", "filepath", "chunk_id", "similarity"
@@ -197,8 +196,9 @@ def search_distinct_texts(
     """The best different texts, each stood for by its best copy, with the number of copies."""
     texts = chunks.selectExpr("id", f"{digest('chunk_text')} AS text_digest")
     hits = _best(queries, embeddings, texts, k, dimension, one_per="text_digest")
+    alike = salted_join(texts, hits, ["text_digest"], ["id"], "left_semi")
     copies = (
-        searchable(embeddings, matching(texts, hits, "text_digest"), "text_digest")
+        searchable(embeddings, alike, "text_digest")
         .groupBy("text_digest")
         .agg(F.expr("count(*) AS n_copies"))
     )

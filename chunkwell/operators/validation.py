@@ -15,6 +15,7 @@ from chunkwell.defaults import CHUNK_OVERLAP, CHUNK_SIZE, DIMENSION
 from chunkwell.functions.json import as_int, as_string, member, with_parsed
 from chunkwell.functions.text import decode_text, is_blank
 from chunkwell.functions.vectors import defect
+from chunkwell.operators.joins import salted_join
 
 ACCEPTED = "status = 'ok'"
 REFUSED = "status != 'ok'"
@@ -96,7 +97,7 @@ def validate_staged(
         ELSE coalesce({defect("embedding", dimension)}, 'ok')
     END"""
     return (
-        with_parsed(staged.join(known, "doc_id", "left"), "metadata_json")
+        with_parsed(salted_join(staged, known, ["doc_id"], ["stage_id"], "left"), "metadata_json")
         .selectExpr(*staged.columns, f"{status} AS status", "array_size(embedding) AS dimension")
         .dropDuplicates(["stage_id"])
     )
@@ -125,6 +126,7 @@ def judge_transactions(rows: DataFrame, transaction: str, position: Sequence[str
     )
 
 
-def committed_rows(rows: DataFrame, verdicts: DataFrame, transaction: str) -> DataFrame:
+def committed_rows(rows: DataFrame, verdicts: DataFrame, transaction: str, row_id: str) -> DataFrame:
     """The rows whose transaction was not rolled back."""
-    return rows.join(verdicts.where("outcome = 'rolled_back'"), transaction, "left_anti")
+    rolled_back = verdicts.where("outcome = 'rolled_back'").select(transaction)
+    return salted_join(rows, rolled_back, [transaction], [row_id], "left_anti")

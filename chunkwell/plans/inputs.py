@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chunkwell.jobs.maintenance import adopt_tables
+from chunkwell.operators.joins import join_documents
 from chunkwell.session import new_folder
 from chunkwell.sources.tables import read_table, table_path
-from chunkwell.store import CHUNKS, CORE_TABLES, DOCUMENTS, EMBEDDINGS, Snapshot, Store, Table
+from chunkwell.store import CHUNKS, CORE_TABLES, DOCUMENTS, EMBEDDINGS, Store, Table
 
 log = logging.getLogger(__name__)
 
@@ -41,16 +42,16 @@ def exported_store(
 
 def contents(store: Store, with_orphans: bool = False) -> DataFrame:
     """One row per chunk, with its ``embedding`` or null and its document's path, name and time."""
-    snapshot = store.snapshot()
-    files = snapshot.documents.selectExpr("id AS document_id", "filepath", "filename", "updated_at")
-    return (
-        snapshot.chunks.withColumnRenamed("id", "chunk_id")
-        .join(files, "document_id", "left" if with_orphans else "inner")
-        .join(snapshot.embeddings.select("chunk_id", "embedding"), "chunk_id", "left")
-    )
-
-
-def chunks_with_vectors(snapshot: Snapshot) -> DataFrame:
-    """Every chunk, its id as ``chunk_id``, with its ``embedding`` or null."""
-    vectors = snapshot.embeddings.select("chunk_id", "embedding")
-    return snapshot.chunks.withColumnRenamed("id", "chunk_id").join(vectors, "chunk_id", "left")
+    snapshot, how = store.snapshot(), "left" if with_orphans else "inner"
+    columns = ["filepath", "filename", "updated_at"]
+    chunks = join_documents(snapshot.chunks, snapshot.documents, *columns, how=how)
+    return with_vectors(chunks, snapshot.embeddings)
+
+
+def with_vectors(chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """Every chunk, its id as ``chunk_id``, with its ``embedding`` or null.
+
+    Vectors can take many times their file size in memory, so they are never broadcast.
+    """
+    vectors = embeddings.select("chunk_id", "embedding").hint("merge")
+    return chunks.withColumnRenamed("id", "chunk_id").join(vectors, "chunk_id", "left")

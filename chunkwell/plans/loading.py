@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chunkwell.jobs import feeds, ingest
 from chunkwell.operators.chunking import Chunker
+from chunkwell.operators.joins import join_documents
 from chunkwell.operators.reports import with_vector_flag
-from chunkwell.plans.inputs import contents, empty_store, exported_store, read_tables
+from chunkwell.plans.inputs import contents, empty_store, exported_store, read_tables, with_vectors
 from chunkwell.sources.tables import read_table
 from chunkwell.store import Store
 
@@ -74,10 +75,9 @@ def reingest_changed_only(
     store = exported_store(spark, data_dir, output_dir)
     deliveries = read_table(spark, data_dir, "source_files")
     changes = ingest.load_latest_deliveries(store, deliveries, reuse_vectors=True)
-    return (
-        changes.chunks.join(changes.documents.selectExpr("id AS document_id", "filepath"), "document_id")
-        .join(store.snapshot().embeddings.selectExpr("chunk_id AS id", "embedding"), "id")
-        .selectExpr("filepath", "chunk_index", "text_change AS action", "embedding")
+    chunks = join_documents(changes.chunks, changes.documents, "filepath")
+    return with_vectors(chunks, store.snapshot().embeddings).selectExpr(
+        "filepath", "chunk_index", "text_change AS action", "embedding"
     )
 
 
@@ -88,10 +88,9 @@ def replay_adds_and_deletes(
     store = exported_store(spark, data_dir, output_dir)
     ingest.replay_log(store, *read_tables(spark, data_dir, "source_files", "delete_requests"))
     final = store.snapshot()
-    return (
-        with_vector_flag(final.chunks, final.embeddings)
-        .join(final.documents.selectExpr("id AS document_id", "filepath"), "document_id")
-        .selectExpr("filepath", "chunk_index", "chunk_text", "created_at", "has_vector")
+    chunks = join_documents(final.chunks, final.documents, "filepath")
+    return with_vector_flag(chunks, final.embeddings).selectExpr(
+        "filepath", "chunk_index", "chunk_text", "created_at", "has_vector"
     )
 
 

@@ -9,7 +9,7 @@ from chunkwell.functions.vectors import defect, is_finite, is_nonzero, is_well_f
 from chunkwell.jobs.feeds import upsert_staged
 from chunkwell.jobs.maintenance import delete_documents
 from chunkwell.operators import search
-from chunkwell.operators.lookups import matching
+from chunkwell.operators.joins import chunks_of
 from chunkwell.operators.neighbours import nearest
 from chunkwell.operators.scoring import Match
 from chunkwell.operators.upserts import POSITION
@@ -100,11 +100,10 @@ def search_after_changes(
     delete_documents(store, read_table(spark, data_dir, "delete_requests"))
     changed = store.snapshot()
     chunks = changed.chunks
-    filed = matching(chunks, changed.documents.selectExpr("id AS document_id"), "document_id")
     hits = search.nearest_chunks(
         search.usable_queries(read_table(spark, data_dir, "saved_queries")),
         search.nonzero_vectors(changed.embeddings),
-        filed.select("id", *POSITION),
+        chunks_of(chunks, changed.documents).select("id", *POSITION),
         k,
         Match(tie_break=tuple(POSITION)),
     )

@@ -12,12 +12,12 @@ from chunkwell.operators.reports import profile_table
 from chunkwell.operators.validation import ACCEPTED, REFUSED, build_chunk_records, validate_staged
 from chunkwell.plans.inputs import (
     EXPORTS,
-    chunks_with_vectors,
     contents,
     empty_store,
     exported_store,
     output_folder,
     read_tables,
+    with_vectors,
 )
 from chunkwell.sources.tables import read_table, write_table
 from chunkwell.store import CHUNKS, CORE_TABLES, DOCUMENTS, EMBEDDINGS, Store
@@ -125,10 +125,10 @@ def commit_staged_loads(
     staged = read_table(spark, data_dir, "staged_chunks")
     feeds.commit_loads(store, staged)
     loads = upserts.staged_arrivals(staged).select(*upserts.POSITION, "arrival_id", "load_id")
-    return (
-        chunks_with_vectors(store.snapshot())
-        .join(loads.distinct(), [*upserts.POSITION, "arrival_id"], "left")
-        .selectExpr(*upserts.POSITION, "chunk_text", "embedding", "load_id")
+    final = store.snapshot()
+    chunks = final.chunks.join(loads.distinct(), [*upserts.POSITION, "arrival_id"], "left")
+    return with_vectors(chunks, final.embeddings).selectExpr(
+        *upserts.POSITION, "chunk_text", "embedding", "load_id"
     )
 
 

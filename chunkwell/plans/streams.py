@@ -12,7 +12,7 @@ from chunkwell.embedders import DEFAULT_EMBEDDER
 from chunkwell.jobs.embedding import reembed_store
 from chunkwell.jobs.indexing import index_with
 from chunkwell.operators.reports import document_sizes
-from chunkwell.plans.inputs import chunks_with_vectors, contents, empty_store, exported_store
+from chunkwell.plans.inputs import contents, empty_store, exported_store, with_vectors
 from chunkwell.sources.tables import read_table
 from chunkwell.store import CHUNKS, INDEX, Store
 from chunkwell.streaming.activity import ACTIVITY, stream_activity
@@ -48,7 +48,7 @@ def stream_upsert_staged(
     _replay(store, data_dir, "staged_chunks", partial(stream_staged, store))
     final = store.snapshot()
     return (
-        chunks_with_vectors(final)
+        with_vectors(final.chunks, final.embeddings)
         .join(final.read(INDEX).select("chunk_id", "list_id"), "chunk_id", "left")
         .selectExpr(
             "document_id", "chunk_index", "arrival_id AS stage_id", "chunk_text", "embedding", "list_id"

@@ -23,6 +23,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Rows that hold a vector are kilobytes wide, so smaller batches fit the caches better.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",

@@ -9,7 +9,7 @@ from chunkwell.defaults import DIMENSION, TOP_K
 from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder
 from chunkwell.functions.vectors import is_usable
 from chunkwell.jobs.retrieval import retrieve
-from chunkwell.operators.lookups import matching
+from chunkwell.operators.joins import matching
 from chunkwell.operators.neighbours import nearest
 from chunkwell.operators.ranking import top_per_group
 from chunkwell.operators.scoring import Match

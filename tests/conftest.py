@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("chunkwell-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -40,8 +41,18 @@ def sample() -> Tables:
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["odd", "sample"])
+@pytest.fixture
+def no_broadcast(spark):
+    """Make joins take the way they would with tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=["odd", "sample"])
 def tables(request) -> Tables:
+    if request.param == "odd":
+        request.getfixturevalue("no_broadcast")
     return request.getfixturevalue(request.param)
 
 

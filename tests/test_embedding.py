@@ -135,7 +135,8 @@ def test_embed_with_cache(spark, tables, tmp_path):
 
     texts = [chunks[0]["chunk_text"], "never seen", "never seen"]
     later = spark.createDataFrame(
-        [(text, chunks[0]["added_at"]) for text in texts], "chunk_text string, added_at timestamp_ntz"
+        [(1, index, text, chunks[0]["added_at"]) for index, text in enumerate(texts)],
+        "delivery_id bigint, chunk_index int, chunk_text string, added_at timestamp_ntz",
     )
     embedder = CountingEmbedder(spark)
     assert jobs.embed_with_cache(Store(spark, tmp_path), later, embedder)[0].count() == 3
