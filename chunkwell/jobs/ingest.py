@@ -8,6 +8,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -165,12 +166,11 @@ def load_resumably(
     Each commit records its deliveries. After a stop, the same call goes on with the others and
     embeds none of the recorded ones again.
     """
-
-    def pending() -> DataFrame:
-        return deliveries.join(store.snapshot().read(PROGRESS), "delivery_id", "left_anti")
-
-    for until in _slice_ends(pending(), deliveries_per_commit):
-        due = pending().where(f"added_at <= {time_literal(until)}")
+    pending = deliveries.join(store.snapshot().read(PROGRESS), "delivery_id", "left_anti")
+    for after, until in pairwise([None, *_slice_ends(pending, deliveries_per_commit)]):
+        due = pending.where(f"added_at <= {time_literal(until)}")
+        if after:
+            due = due.where(f"added_at > {time_literal(after)}")
         with store.transaction() as draft:
             _load_log(draft, due, chunker, embedder, out_of_order=True)
             draft.append(PROGRESS, due.select("delivery_id").distinct())

@@ -17,15 +17,17 @@ def with_embedding(
 ) -> DataFrame:
     """Add the ``embedding`` of each whole text; null text gives null.
 
+    The model sees a text only once per batch, so a popular one costs little and needs no shuffle.
     A vector of the wrong dimension, or one that is not finite, fails the job. The call is marked
     non-deterministic so that Spark never repeats it inside a pushed-down filter.
     """
 
     @F.arrow_udf("array<float>")
     def embed(texts: pa.Array) -> pa.Array:
-        given = texts.drop_null()
-        vectors = embedder.embed(given) if len(given) else []
-        return scatter(_checked(vectors, len(given), embedder), texts.is_valid())
+        encoded = texts.dictionary_encode()
+        distinct = encoded.dictionary
+        vectors = embedder.embed(distinct) if len(distinct) else []
+        return _checked(vectors, len(distinct), embedder).take(encoded.indices)
 
     return _within_task_limit(rows, embedder).withColumn("embedding", embed.asNondeterministic()(text))
 

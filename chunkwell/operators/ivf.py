@@ -24,6 +24,9 @@ from chunkwell.operators.scoring import Match
 from chunkwell.operators.search import nonzero_vectors, usable_queries
 from chunkwell.session import materialize
 
+# With more probes than this, the list ids would outweigh the query vectors in a broadcast.
+MAX_BROADCAST_PROBES = 1000
+
 
 def assign_lists(vectors: DataFrame, centroids: Centroids) -> DataFrame:
     """Add the nearest ``list_id`` and the ``centroid_similarity`` to each non-zero vector."""
@@ -73,6 +76,7 @@ def search_index(
         k,
         Match(cell="list_id"),
         centroids.dimension,
+        many_queries=min(probes, len(centroids)) > MAX_BROADCAST_PROBES,
     )
 
 

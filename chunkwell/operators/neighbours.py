@@ -29,11 +29,12 @@ from chunkwell.functions.matrices import in_blocks
 from chunkwell.functions.vectors import is_well_formed
 from chunkwell.operators.ranking import MAX_GROUP_LIMIT, first_per_group, rank_all, top_per_group
 from chunkwell.operators.scoring import BlockScorer, Match
-from chunkwell.session import materialize
+from chunkwell.session import checkpointed, materialize
 
 QUERY_BLOCK_BYTES = 8 << 20
 VECTOR_BLOCK_BYTES = 24 << 20
 MAX_BROADCAST_HITS = 200_000
+MAX_PUSHED_CELLS = 1000
 TILES_PER_TASK = 8
 MAX_TASKS_PER_CORE = 32
 ALL_VECTORS = Match()
@@ -57,7 +58,7 @@ def nearest(
     queries = _prepared(queries, k, match, dimension)
     block = None if many_queries else _as_one_block(queries, dimension)
     if block is None:
-        queries = materialize(queries, "queries")
+        queries = checkpointed(queries)
         depth = queries.selectExpr("max(k)").first()[0] if isinstance(k, str) else k
         hits = _cogrouped_hits(queries, vectors, match, dimension)
     else:
@@ -87,7 +88,7 @@ def at_least(
     queries = _prepared(queries, 1, match, dimension)
     block = _as_one_block(queries, dimension)
     if block is None:
-        hits = _cogrouped_hits(materialize(queries, "queries"), vectors, match, dimension)
+        hits = _cogrouped_hits(checkpointed(queries), vectors, match, dimension)
     else:
         hits = _broadcast_hits(queries, block, vectors, match)
     return hits.drop("k")
@@ -147,7 +148,8 @@ def _broadcast_hits(
         vectors = vectors.limit(0)
     elif match.cell:
         wanted = pc.unique(pc.list_flatten(block["cells"])).to_pylist()
-        vectors = vectors.where(F.col(match.cell).isin(wanted))
+        if len(wanted) <= MAX_PUSHED_CELLS:
+            vectors = vectors.where(F.col(match.cell).isin(wanted))
     shared = queries.sparkSession.sparkContext.broadcast(block)
     return vectors.mapInArrow(partial(_scan, match, shared), _hit_schema(queries, vectors, match))
 

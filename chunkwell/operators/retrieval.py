@@ -45,8 +45,7 @@ def search_texts(
     given, in which case ``vectors`` is their index.
     """
     texts = asked.groupBy("query_id", "query_text").agg(F.expr("max(k) AS k"))
-    queries = with_embedding(texts, embedder, "query_text").drop("query_text")
-    queries = materialize(queries, "queries")
+    queries = checkpointed(with_embedding(texts, embedder, "query_text").drop("query_text"))
     if centroids is not None:
         return search_index(queries, vectors, centroids, "k", probes).drop("list_id")
     return nearest(queries, vectors.select("chunk_id", "embedding"), "k", dimension=embedder.dimension)
@@ -101,7 +100,7 @@ def compare_models(
     def under_both(rows: DataFrame, text: str) -> DataFrame:
         embedded = with_embedding(rows.withColumnRenamed("embedding", "old"), embedder, text)
         both = embedded.where(is_nonzero("embedding")).withColumnRenamed("embedding", "new")
-        return materialize(both.drop(text), "vectors")
+        return checkpointed(both.drop(text))
 
     queries = under_both(usable_queries(queries, dimension), "query_text")
     vectors = under_both(searchable(embeddings, chunks, "chunk_text"), "chunk_text")

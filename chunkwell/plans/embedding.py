@@ -18,7 +18,8 @@ from chunkwell.operators.chunking import chunk_documents
 from chunkwell.operators.embedding import with_embedding
 from chunkwell.operators.retrieval import compare_models
 from chunkwell.operators.validation import loadable_deliveries
-from chunkwell.plans.inputs import empty_store, exported_store, read_tables
+from chunkwell.plans.inputs import open_store, exported_store, output_folder, read_tables
+from chunkwell.plans.retrieval import ANSWER
 from chunkwell.session import work_table
 from chunkwell.sources.tables import read_table, write_table
 from chunkwell.store import CHUNKS, EMBEDDINGS, Store
@@ -42,6 +43,21 @@ def embed_queries(
     return with_embedding(requests.distinct(), embedder, "query_text").drop("query_text")
 
 
+def embed_through_service(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    service: HostedEmbedder | None = None,
+) -> DataFrame:
+    """Each fed record's vector from a rate-limited service; a refused text fails its whole batch.
+
+    The service is taken from the environment unless it is given.
+    """
+    service = service or HostedEmbedder.from_environment()
+    feed = read_table(spark, data_dir, "chunk_feed")
+    return embedding.embed_batches(feed, service, output_folder(spark, output_dir))
+
+
 def embed_with_hosted_model(
     spark: SparkSession,
     data_dir: str,
@@ -101,7 +117,7 @@ def compare_embedders(
 
 def embed_with_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a vector for every delivered chunk through a cache, and report the saving per day."""
-    cache = empty_store(spark, output_dir)
+    cache = open_store(spark, output_dir)
     files = loadable_deliveries(read_table(spark, data_dir, "source_files"))
     with work_table(chunk_documents(files, ["delivery_id", "added_at"]), "chunks") as chunks:
         vectors, added = embedding.embed_with_cache(cache, chunks)
@@ -123,4 +139,4 @@ def embed_with_cache(spark: SparkSession, data_dir: str, output_dir: str | None
 def _answers_under(embedder: Embedder, store: Store, data_dir: str) -> DataFrame:
     embedding.reembed_store(store, embedder)
     hits = retrieve(store, read_table(store.spark, data_dir, "search_requests"), embedder=embedder)
-    return hits.selectExpr("request_id", "rank", "chunk_id", "similarity", "chunk_text", "metadata")
+    return hits.select(*ANSWER).withColumn("model", F.lit(embedder.name))

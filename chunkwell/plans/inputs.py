@@ -27,7 +27,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
-def empty_store(spark: SparkSession, output_dir: str | None) -> Store:
+def open_store(spark: SparkSession, output_dir: str | None) -> Store:
     return Store(spark, output_folder(spark, output_dir))
 
 
@@ -35,7 +35,7 @@ def exported_store(
     spark: SparkSession, data_dir: str, output_dir: str | None, *tables: Table
 ) -> Store:
     """A new store that starts from the exported ``tables``, by default all three."""
-    store = empty_store(spark, output_dir)
+    store = open_store(spark, output_dir)
     adopt_tables(store, {table: table_path(data_dir, EXPORTS[table]) for table in tables or CORE_TABLES})
     return store
 

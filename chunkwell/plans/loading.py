@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chunkwell.jobs import feeds, ingest
 from chunkwell.operators.chunking import Chunker
 from chunkwell.operators.joins import join_documents
-from chunkwell.operators.reports import with_vector_flag
-from chunkwell.plans.inputs import contents, empty_store, exported_store, read_tables, with_vectors
+from chunkwell.operators.reports import document_sizes, with_vector_flag
+from chunkwell.plans.inputs import contents, open_store, exported_store, read_tables, with_vectors
 from chunkwell.sources.tables import read_table
 from chunkwell.store import Store
 
@@ -17,7 +17,7 @@ BY_LINE = Chunker(separator="\n")
 
 def corpus_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Store:
     """A new store of the ``documents`` table, cut at line feeds and tagged with id and language."""
-    store = empty_store(spark, output_dir)
+    store = open_store(spark, output_dir)
     texts = read_table(spark, data_dir, "documents", spread=True).selectExpr(
         "concat(coalesce(source, ''), '/', doc_id, '.txt') AS filepath",
         "text",
@@ -41,6 +41,21 @@ def ingest_text_table(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def ingest_resume(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries_per_commit: int = ingest.DELIVERIES_PER_COMMIT,
+) -> DataFrame:
+    """Start or go on with a long load into ``output_dir``, and return each document's size."""
+    store = open_store(spark, output_dir)
+    ingest.load_resumably(store, read_table(spark, data_dir, "source_files"), deliveries_per_commit)
+    final = store.snapshot()
+    return document_sizes(final.documents, final.chunks, final.embeddings).selectExpr(
+        "filepath", "filename", "created_at", "updated_at", "n_chunks", "n_vectors", "n_chars"
+    )
+
+
 def reingest_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply every delivery to the filled store. Chunks are replaced or added, never deleted."""
     store = exported_store(spark, data_dir, output_dir)

@@ -13,19 +13,20 @@ from chunkwell.operators.validation import ACCEPTED, REFUSED, build_chunk_record
 from chunkwell.plans.inputs import (
     EXPORTS,
     contents,
-    empty_store,
+    open_store,
     exported_store,
     output_folder,
     read_tables,
     with_vectors,
 )
+from chunkwell.sources.database import Database
 from chunkwell.sources.tables import read_table, write_table
 from chunkwell.store import CHUNKS, CORE_TABLES, DOCUMENTS, EMBEDDINGS, Store
 
 
 def store_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the exported tables into a new store, and describe each column that a reader gets back."""
-    store = empty_store(spark, output_dir)
+    store = open_store(spark, output_dir)
     maintenance.create_store(store, *read_tables(spark, data_dir, *EXPORTS.values()))
     written = store.snapshot()
     return reduce(DataFrame.union, (profile_table(table, written.read(table)) for table in CORE_TABLES))
@@ -132,6 +133,12 @@ def commit_staged_loads(
     )
 
 
+def upsert_to_database(spark: SparkSession, data_dir: str, database: Database) -> DataFrame:
+    """Upsert the sound staged loads into a database, and return each load's outcome."""
+    staged, documents = read_tables(spark, data_dir, "staged_chunks", "store_documents")
+    return exchange.upsert_to_database(database, staged, documents)
+
+
 def delete_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The id of every row that is left after the requested documents and chunks were deleted."""
     store = exported_store(spark, data_dir, output_dir)

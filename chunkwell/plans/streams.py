@@ -12,7 +12,7 @@ from chunkwell.embedders import DEFAULT_EMBEDDER
 from chunkwell.jobs.embedding import reembed_store
 from chunkwell.jobs.indexing import index_with
 from chunkwell.operators.reports import document_sizes
-from chunkwell.plans.inputs import contents, empty_store, exported_store, with_vectors
+from chunkwell.plans.inputs import contents, open_store, exported_store, with_vectors
 from chunkwell.sources.tables import read_table
 from chunkwell.store import CHUNKS, INDEX, Store
 from chunkwell.streaming.activity import ACTIVITY, stream_activity
@@ -25,7 +25,7 @@ def stream_ingest_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The store that a stream of deliveries builds. A late, older file never overwrites a newer one."""
-    store = empty_store(spark, output_dir)
+    store = open_store(spark, output_dir)
     _replay(store, data_dir, "source_files", partial(stream_deliveries, store))
     return contents(store).selectExpr(
         "filepath",
@@ -78,7 +78,7 @@ def stream_standing_queries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each saved query's best matches in a stream of staged rows."""
-    results = empty_store(spark, output_dir)
+    results = open_store(spark, output_dir)
     queries = read_table(spark, data_dir, "saved_queries")
     _replay(results, data_dir, "staged_chunks", partial(stream_matches, results, queries))
     return results.snapshot().read(MATCHES)
@@ -88,7 +88,7 @@ def stream_ingest_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Volume, distinct paths and failures of a stream of deliveries, hour by hour."""
-    results = empty_store(spark, output_dir)
+    results = open_store(spark, output_dir)
     _replay(results, data_dir, "source_files", partial(stream_activity, results))
     return results.snapshot().read(ACTIVITY)
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ from chunkwell.sources.filesystem import Location
 from chunkwell.sources.tables import write_table
 
 T = TypeVar("T")
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,39 +49,54 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.split("[")[0] != "local":
-        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chunkwell-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="chunkwell-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/chunkwell/{label}-{uuid.uuid4().hex}"
+    parent = _SCRATCH.get() or f"{shared_folder(spark)}/chunkwell"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder.
 
-    The table outlives any executor. Spark also knows its true size, so a join broadcasts it
-    only if it is small and can split hot keys if it is not.
+    The table outlives any executor. Spark also knows its true size and can read single columns.
     """
     return write_table(rows, new_folder(rows.sparkSession, label))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder. Vectors are written faster than as Parquet."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
-def work_table(
-    rows: DataFrame, label: str, reader: SparkSession | None = None
-) -> Iterator[DataFrame]:
+def work_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the table made here is removed when the block ends."""
-    spark = reader or rows.sparkSession
-    folder = new_folder(spark, label)
+    folder = new_folder(rows.sparkSession, label)
+    try:
+        yield write_table(rows, folder)
+    finally:
+        Location(rows.sparkSession, folder).remove()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder that takes the block's materialized tables and is removed when it ends."""
+    folder = new_folder(spark, "scratch")
+    outer = _SCRATCH.set(folder)
     try:
-        rows.write.parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield folder
     finally:
+        _SCRATCH.reset(outer)
         Location(spark, folder).remove()
 
 

@@ -71,9 +71,11 @@ class Snapshot:
 
     def read_with_actions(self, table: Table) -> DataFrame:
         """The current rows with the ``action`` last taken on each since the last full write."""
-        base = self.spark.read.schema(table.file_schema).parquet(*self._folders(table, "base"))
-        kept = base if self._folders(table, "base") else base.limit(0)
-        kept = kept.withColumn("action", F.lit("kept"))
+        if folders := self._folders(table, "base"):
+            base = self.spark.read.schema(table.file_schema).parquet(*folders)
+        else:
+            base = self.spark.range(0).select().to(table.file_schema).limit(0)
+        kept = base.withColumn("action", F.lit("kept"))
         if not self._folders(table, "changes"):
             return kept
         untouched = kept.join(self._changes(table), list(table.key), "left_anti")

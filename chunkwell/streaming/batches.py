@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chunkwell.session import work_table
+from chunkwell.session import scratch_folder
 from chunkwell.sources.filesystem import Location
 
 REPLAY_BATCHES = 3
@@ -24,8 +24,9 @@ def for_each_batch(stream: DataFrame, job: Callable[[DataFrame], object]) -> Dat
     spark = stream.sparkSession
 
     def run(batch: DataFrame, _batch_id: int) -> None:
-        with work_table(batch, "batch", spark) as rows:
-            job(rows)
+        with scratch_folder(spark) as folder:
+            batch.write.parquet(f"{folder}/batch")
+            job(spark.read.schema(batch.schema).parquet(f"{folder}/batch"))
 
     return stream.writeStream.foreachBatch(run)
 
@@ -53,9 +54,9 @@ def replay(
     spark = log.sparkSession
     dealt = log.withColumn("part", F.expr(f"pmod(monotonically_increasing_id(), {batches})"))
     dealt.write.partitionBy("part").parquet(f"{folder}/waiting")
-    inbox = spark.readStream.schema(log.schema)
+    inbox = spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
     for part in range(batches):
         waiting = Location(spark, f"{folder}/waiting/part={part}")
         if waiting.exists():
             waiting.move_to(Location(spark, f"{folder}/inbox/{part}"))
-            drain(job(inbox.parquet(f"{folder}/inbox/*")), f"{folder}/checkpoint")
+            drain(job(inbox.parquet(f"{folder}/inbox")), f"{folder}/checkpoint")

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
     }
     session = build_session("chunkwell-tests", "local[*,2]", settings)

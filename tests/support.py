@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from functools import cache
 from operator import itemgetter
@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import AccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
 
 from chunkwell import Embedder, HashingEmbedder, Store
@@ -42,18 +43,31 @@ def _read(path: str) -> list[dict]:
     return pq.read_table(path).to_pylist()
 
 
-class CountingEmbedder(Embedder):
-    """The default model, counting the texts that it is given."""
+class RecordingEmbedder(Embedder):
+    """The default model, keeping a list of the texts that it is given."""
 
     def __init__(self, spark: SparkSession):
         self.model = HashingEmbedder()
         self.name, self.dimension = self.model.name, self.model.dimension
-        self.texts = spark.sparkContext.accumulator(0)
+        self.texts = spark.sparkContext.accumulator([], _Concatenation())
 
     def embed(self, texts: pa.Array):
-        self.texts.add(len(texts))
+        self.texts.add(texts.to_pylist())
         return self.model.embed(texts)
 
+    def assert_saw(self, texts: Iterable[str]) -> None:
+        """It was given these texts and no others, and none more often than it is listed."""
+        seen, allowed = Counter(self.texts.value), Counter(texts)
+        assert seen.keys() == allowed.keys() and seen <= allowed
+
+
+class _Concatenation(AccumulatorParam):
+    def zero(self, value: list) -> list:
+        return []
+
+    def addInPlace(self, first: list, second: list) -> list:
+        return first + second
+
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()

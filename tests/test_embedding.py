@@ -16,7 +16,7 @@ from chunkwell.plans import embedding
 from chunkwell.plans.inputs import exported_store
 from chunkwell.store import INDEX
 from tests import models
-from tests.support import CountingEmbedder, assert_rows, grouped, rows_of
+from tests.support import RecordingEmbedder, assert_rows, grouped, rows_of
 
 
 @dataclass
@@ -71,11 +71,11 @@ def test_backfill_missing_vectors(spark, tables):
 
 
 def test_backfill_embeds_each_missing_chunk_once(spark, odd, tmp_path):
-    store, embedder = exported_store(spark, odd.path, tmp_path), CountingEmbedder(spark)
+    store, embedder = exported_store(spark, odd.path, tmp_path), RecordingEmbedder(spark)
     missing = grouped(odd.store_chunks, "id").keys() - grouped(odd.store_vectors, "chunk_id")
     assert jobs.backfill_vectors(store, embedder).count() == len(missing) > 0
     assert jobs.backfill_vectors(store, embedder).isEmpty()
-    assert embedder.texts.value == len(missing)
+    embedder.assert_saw(row["chunk_text"] for row in odd.store_chunks if row["id"] in missing)
 
 
 def test_reembed_store(spark, tables):
@@ -138,9 +138,9 @@ def test_embed_with_cache(spark, tables, tmp_path):
         [(1, index, text, chunks[0]["added_at"]) for index, text in enumerate(texts)],
         "delivery_id bigint, chunk_index int, chunk_text string, added_at timestamp_ntz",
     )
-    embedder = CountingEmbedder(spark)
+    embedder = RecordingEmbedder(spark)
     assert jobs.embed_with_cache(Store(spark, tmp_path), later, embedder)[0].count() == 3
-    assert embedder.texts.value == 1
+    embedder.assert_saw(["never seen"])
 
 
 def test_a_fitted_model_finds_held_out_texts_that_share_no_word_with_the_query(spark, tmp_path):

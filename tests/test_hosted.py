@@ -114,4 +114,6 @@ def test_batches_fail_whole_and_the_job_keeps_its_request_limit(spark, odd, tmp_
 
 def test_embed_with_hosted_model_searches_with_the_service_vectors(spark, odd):
     result = embedding.embed_with_hosted_model(spark, odd.path, service=service(hashing_reply))
-    assert_rows(result, odd.sql(retrieval_sql.ANSWERS).to_pylist(), "request_id", "rank")
+    model = {"model": "text-embedding-3-small-384"}
+    expected = [row | model for row in odd.sql(retrieval_sql.ANSWERS).to_pylist()]
+    assert_rows(result, expected, "request_id", "rank")

@@ -1,6 +1,7 @@
 """Streams with late and repeated rows, restarts, and batches that Spark runs twice."""
 
 from collections import Counter
+from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -21,8 +22,10 @@ from tests.support import assert_rows, grouped
 class CrashesAfterCommit(Store):
     """Dies between its own commit and Spark's, so that Spark repeats the batch."""
 
-    def _publish(self, manifest):
-        super()._publish(manifest)
+    @contextmanager
+    def transaction(self):
+        with super().transaction() as draft:
+            yield draft
         raise RuntimeError("lost after the commit")
 
 
