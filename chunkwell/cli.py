@@ -86,7 +86,9 @@ def _query(store: Store, options: argparse.Namespace) -> None:
     embedder = _embedder(store, options)
     hits = retrieve(store, options.text, options.top_k, embedder=embedder, probes=options.probes)
     for hit in sorted(hits.collect(), key=lambda hit: hit.rank):
-        score = "none" if hit.similarity is None else f"{hit.similarity:.{defaults.SCORE_DECIMALS}f}"
+        score = (
+            "none" if hit.similarity is None else f"{hit.similarity:.{defaults.SCORE_DECIMALS}f}"
+        )
         print(f"#{hit.rank}  similarity {score}\n{hit.chunk_text}\n{hit.metadata}\n")
 
 

@@ -1 +1 @@
-"""Jobs that work on a :class:`~chunkwell.store.Store`. Each one commits all of its writes or none."""
+"""Jobs that work on a store. Each one commits all of its writes or none."""

@@ -31,14 +31,16 @@ def restore_store(store: Store, folder: str, dimension: int = DIMENSION) -> None
 
 
 def upsert_to_database(database: Database, staged: DataFrame, documents: DataFrame) -> DataFrame:
-    """Upsert embedded chunks into a database, one transaction per load. Returns each load's outcome.
+    """Upsert embedded chunks into a database, one transaction per load. Returns the outcomes.
 
     Spark checks the loads and picks the last version of each position. The database only gets
     rows that it will keep, and the result does not depend on which load commits first.
     """
     with work_table(validate_staged(staged, documents, database.dimension), "staged") as rows:
         loads = materialize(judge_transactions(rows, "load_id", ["doc_id", "chunk_index"]), "loads")
-        latest = latest_arrivals(staged_arrivals(committed_rows(rows, loads, "load_id", "stage_id")), POSITION)
+        latest = latest_arrivals(
+            staged_arrivals(committed_rows(rows, loads, "load_id", "stage_id")), POSITION
+        )
         database.create_tables()
         database.upsert(join_documents(latest, documents, "filepath", "filename"))
     return loads

@@ -43,13 +43,13 @@ def add_chunks(store: Store, feed: DataFrame, embedder: Embedder = DEFAULT_EMBED
         return judge_transactions(build_chunk_records(feed), "batch_id", position)
     with work_table(build_chunk_records(feed), "records") as records, store.transaction() as draft:
         batches = draft.set_aside("batches", judge_transactions(records, "batch_id", position))
-        arrivals = committed_rows(records, batches, "batch_id", "record_id").withColumnsRenamed(FEED_ARRIVAL)
-        write_texts(draft, arrivals, embedder)
+        sound = committed_rows(records, batches, "batch_id", "record_id")
+        write_texts(draft, sound.withColumnsRenamed(FEED_ARRIVAL), embedder)
     return batches
 
 
 def register_documents(store: Store, feed: DataFrame) -> DataFrame:
-    """Upsert the files that a feed names; other records go to the report ``records_without_file``."""
+    """Upsert the files that a feed names. The other records go to ``records_without_file``."""
     named = with_named_file(feed).selectExpr("record_id", "received_at", "filepath", "filename")
     names_file = "filepath IS NOT NULL AND filename IS NOT NULL"
     with work_table(named, "records") as named, store.transaction() as draft:
@@ -63,7 +63,9 @@ def commit_loads(store: Store, staged: DataFrame) -> DataFrame:
     Returns each load's outcome, which also goes to the report ``loads``.
     """
     with store.transaction() as draft, _judged(draft, staged) as rows:
-        loads = draft.set_aside("loads", judge_transactions(rows, "load_id", ["doc_id", "chunk_index"]))
+        loads = draft.set_aside(
+            "loads", judge_transactions(rows, "load_id", ["doc_id", "chunk_index"])
+        )
         write_staged(draft, committed_rows(rows, loads, "load_id", "stage_id"))
     return loads
 

@@ -75,7 +75,9 @@ def ingest_files(
     settings = _settings(chunk_size, chunk_overlap, loaded_at)
     files = read_text_files(store.spark, paths, relative_to)
     with work_table(files, "files") as files, store.transaction() as draft:
-        undecodable = draft.set_aside("undecodable_files", files.where("NOT valid").select("filepath"))
+        undecodable = draft.set_aside(
+            "undecodable_files", files.where("NOT valid").select("filepath")
+        )
         texts = files.selectExpr("*", *settings).withColumn("metadata", F.lit(json.dumps(metadata)))
         changes = _load(
             draft, texts, chunker, embedder, prune_stale=prune_stale, reuse_vectors=reuse_vectors
@@ -102,7 +104,9 @@ def ingest_texts(
     A text without chunks stores nothing, not even a document. The separator is set on ``chunker``.
     """
     metadata = "metadata" if "metadata" in texts.columns else "string(NULL) AS metadata"
-    texts = texts.selectExpr("filepath", "text", metadata, *_settings(chunk_size, chunk_overlap, loaded_at))
+    texts = texts.selectExpr(
+        "filepath", "text", metadata, *_settings(chunk_size, chunk_overlap, loaded_at)
+    )
     with store.transaction() as draft:
         return _load(
             draft, texts, chunker, embedder, prune_stale=prune_stale, reuse_vectors=reuse_vectors

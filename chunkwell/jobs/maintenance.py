@@ -24,7 +24,9 @@ def create_store(
     with store.transaction() as draft:
         _start_new(draft, dimension)
         contents = zip(CORE_TABLES, (documents, chunks, embeddings))
-        concurrently(store.spark, *(partial(draft.replace, table, rows) for table, rows in contents))
+        concurrently(
+            store.spark, *(partial(draft.replace, table, rows) for table, rows in contents)
+        )
 
 
 def adopt_tables(store: Store, paths: dict[Table, str], dimension: int = DIMENSION) -> None:

@@ -47,7 +47,9 @@ class Changes:
     chunks: DataFrame
 
 
-def write_documents(store: Transaction, arrivals: DataFrame, out_of_order: bool = False) -> DataFrame:
+def write_documents(
+    store: Transaction, arrivals: DataFrame, out_of_order: bool = False
+) -> DataFrame:
     """Upsert the files that ``arrivals`` name by ``filepath`` and ``filename``."""
     documents = store.documents
     above = highest_id(documents.select("id"), store.chunks.select("document_id"))
@@ -110,7 +112,9 @@ def write_texts(
     if reuse_vectors:
         chunks = compare_with_stored(chunks, matching(old_chunks, chunks, "id"), store.embeddings)
         needs_vector += " AND text_change != 'reused'"
-    texts = chunks.where(needs_vector).selectExpr("id AS chunk_id", "chunk_text", "first_arrived_at")
+    texts = chunks.where(needs_vector).selectExpr(
+        "id AS chunk_id", "chunk_text", "first_arrived_at"
+    )
     write_vectors(store, with_embedding(stamped(store, texts), embedder))
     return Changes(documents, chunks)
 

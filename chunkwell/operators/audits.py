@@ -46,7 +46,9 @@ def check_constraints(
         _repeated(vectors.where("stored"), "vector_id_unique", "chunk_id"),
         _dangling(chunks, "chunk_has_document", "document_id", documents),
         _dangling(vectors.where("stored"), "vector_has_chunk", "chunk_id", chunks.where("stored")),
-        _matching(documents, document_not_null="id IS NULL OR filepath IS NULL OR filename IS NULL"),
+        _matching(
+            documents, document_not_null="id IS NULL OR filepath IS NULL OR filename IS NULL"
+        ),
         _matching(
             chunks,
             chunk_not_null="stored AND id IS NULL OR document_id IS NULL "
@@ -108,7 +110,9 @@ def audit_provenance(documents: DataFrame, chunks: DataFrame) -> DataFrame:
                 WHEN NOT claimed_{key}.value <=> {column} THEN 'differs'
             END AS problem,
             CAST({column} AS STRING) AS expected)""")
-    claimed = with_parsed(chunks).selectExpr("id AS chunk_id", "document_id", *POSITION_KEYS, *claims)
+    claimed = with_parsed(chunks).selectExpr(
+        "id AS chunk_id", "document_id", *POSITION_KEYS, *claims
+    )
     return (
         join_documents(claimed, documents, "filepath", "filename")
         .selectExpr("chunk_id", f"inline(array({', '.join(checks)}))")
@@ -120,7 +124,9 @@ def find_stale_chunks(chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
     """Chunks loaded before their document's chunk 0, which every load rewrites."""
     added_at = f"{as_string(member('parsed', 'added_at'))} AS added_at"
     loads = with_parsed(chunks).selectExpr("id AS chunk_id", "document_id", "chunk_index", added_at)
-    current = loads.where("chunk_index = 0").selectExpr("document_id", "added_at AS current_added_at")
+    current = loads.where("chunk_index = 0").selectExpr(
+        "document_id", "added_at AS current_added_at"
+    )
     return (
         salted_join(loads, current, ["document_id"], ["chunk_index"])
         .where("(added_at < current_added_at) <=> true")
@@ -132,7 +138,10 @@ def find_stale_chunks(chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
 def find_path_aliases(documents: DataFrame, chunks: DataFrame) -> DataFrame:
     """Documents whose paths are spellings of one file, with the ``newest`` of each group marked."""
     spelled = documents.selectExpr(
-        "id AS document_id", "filepath", "updated_at", f"{canonical_path('filepath')} AS canonical_path"
+        "id AS document_id",
+        "filepath",
+        "updated_at",
+        f"{canonical_path('filepath')} AS canonical_path",
     )
     shared = (
         spelled.groupBy("canonical_path")
@@ -160,9 +169,13 @@ def preview_changes(staged: DataFrame, chunks: DataFrame, embeddings: DataFrame)
     position = ["doc_id", "chunk_index"]
     latest = staged.groupBy(*position).agg(
         F.expr("count(*) AS n_versions"),
-        F.expr("max_by(struct(stage_id, page_content, embedding), struct(staged_at, stage_id)) AS new"),
+        F.expr(
+            "max_by(struct(stage_id, page_content, embedding), struct(staged_at, stage_id)) AS new"
+        ),
+    )
+    stored = chunks.selectExpr(
+        "document_id AS doc_id", "chunk_index", "id AS chunk_id", "chunk_text"
     )
-    stored = chunks.selectExpr("document_id AS doc_id", "chunk_index", "id AS chunk_id", "chunk_text")
     stored = matching(stored, staged, *position)
     action = """CASE
         WHEN chunk_id IS NULL THEN 'insert'
@@ -174,6 +187,11 @@ def preview_changes(staged: DataFrame, chunks: DataFrame, embeddings: DataFrame)
         latest.join(stored.join(embeddings, "chunk_id", "left"), position, "left")
         .withColumn("similarity", cosine("new.embedding", "embedding"))
         .selectExpr(
-            "doc_id", "chunk_index", "new.stage_id", "n_versions", f"{action} AS action", "similarity"
+            "doc_id",
+            "chunk_index",
+            "new.stage_id",
+            "n_versions",
+            f"{action} AS action",
+            "similarity",
         )
     )

@@ -161,4 +161,5 @@ def chunk_documents(
                     | {name: pa.array(values[name], kind) for name, kind in types.items()}
                 )
 
-    return documents.selectExpr(*dict.fromkeys([*keep, *INPUT_COLUMNS])).mapInArrow(cut_batches, schema)
+    needed = dict.fromkeys([*keep, *INPUT_COLUMNS])
+    return documents.selectExpr(*needed).mapInArrow(cut_batches, schema)

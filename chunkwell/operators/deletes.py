@@ -19,7 +19,7 @@ WHOLE_DOCUMENT = "chunk_index IS NULL"
 
 
 def find_targets(requests: DataFrame, documents: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The distinct requests that match, with their ``document_id`` and, for a chunk, ``chunk_id``."""
+    """What the requests hit: each ``document_id`` and, for a single chunk, its ``chunk_id``."""
     ids = documents.selectExpr("filepath", "id AS document_id")
     filed = salted_join(requests.select(*TARGET).distinct(), ids, ["filepath"], ["chunk_index"])
     single = filed.join(chunks.selectExpr(*POSITION, "id AS chunk_id"), POSITION)
@@ -45,7 +45,7 @@ def deleted_chunks(targets: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def outliving(arrivals: DataFrame, requests: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The arrivals that came after the last request for their ``key``. A tie goes to the request."""
+    """The arrivals that came strictly after the last request for their ``key``."""
     last = requests.groupBy(*key).agg(F.expr("max(requested_at) AS deleted_at"))
     return (
         salted_join(arrivals, last, key, ["arrival_id", "chunk_index"], "left")
@@ -55,7 +55,7 @@ def outliving(arrivals: DataFrame, requests: DataFrame, key: Sequence[str]) -> D
 
 
 def find_orphans(documents: DataFrame, chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
-    """``table_name``, ``id`` and ``reason`` of each row that has, or is about to have, no parent."""
+    """``table_name``, ``id`` and ``reason`` of each row that lacks a parent or will lose it."""
     filed = join_documents(chunks, documents, "true AS has_document", how="left")
     judged = filed.selectExpr("id", "has_document IS NULL AS orphan")
     lost_chunks = judged.where("orphan").selectExpr(

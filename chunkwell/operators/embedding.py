@@ -29,7 +29,9 @@ def with_embedding(
         vectors = embedder.embed(distinct) if len(distinct) else []
         return _checked(vectors, len(distinct), embedder).take(encoded.indices)
 
-    return _within_task_limit(rows, embedder).withColumn("embedding", embed.asNondeterministic()(text))
+    return _within_task_limit(rows, embedder).withColumn(
+        "embedding", embed.asNondeterministic()(text)
+    )
 
 
 def request_embeddings(

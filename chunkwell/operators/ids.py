@@ -23,7 +23,9 @@ def highest_id(*id_columns: DataFrame) -> int:
     return ids.selectExpr("greatest(max(id), 0L)").first()[0]
 
 
-def fill_ids(rows: DataFrame, key: Sequence[str], above: int, stored: str, output: str) -> DataFrame:
+def fill_ids(
+    rows: DataFrame, key: Sequence[str], above: int, stored: str, output: str
+) -> DataFrame:
     """Add ``output``: the ``stored`` id if there is one, else a new id greater than ``above``.
 
     ``rows`` holds each key once. Keys are hashed into lanes that are numbered in parallel, and
@@ -57,5 +59,10 @@ def assign_ids(positions: DataFrame, documents: DataFrame, chunks: DataFrame) ->
         stored="stored_chunk_id",
         output="chunk_id",
     ).selectExpr(
-        "filepath", "chunk_index", "stored_document_id", "stored_chunk_id", "document_id", "chunk_id"
+        "filepath",
+        "chunk_index",
+        "stored_document_id",
+        "stored_chunk_id",
+        "document_id",
+        "chunk_id",
     )

@@ -91,7 +91,7 @@ def describe_lists(centroids: DataFrame, filed: DataFrame) -> DataFrame:
 
 
 def probes_needed(hits: DataFrame, queries: DataFrame, centroids: Centroids) -> DataFrame:
-    """How many of the ``hits`` lie in their query's first, second, ... list: ``nth``, ``n_hits``."""
+    """How many of the ``hits`` lie in their query's ``nth`` nearest list, as ``n_hits``."""
     found = hits.join(_probe_order(queries, centroids), ["query_id", "list_id"])
     return found.groupBy("nth").agg(F.expr("count(*) AS n_hits"))
 

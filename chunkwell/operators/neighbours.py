@@ -102,7 +102,7 @@ def completed(
     match: Match = ALL_VECTORS,
     dimension: int = DIMENSION,
 ) -> DataFrame:
-    """Write the ``hits`` of a cheap search, and search exactly for each query with fewer than ``k``."""
+    """Write the ``hits`` of a cheap search, redoing exactly each query with fewer than ``k``."""
     hits = materialize(hits, "hits")
     full = hits.where(f"rank = {k}").select(match.query_id)
     short = queries.join(full, match.query_id, "left_anti")
@@ -215,9 +215,13 @@ def _scan(
         yield from scorer.hits(batch)
 
 
-def _score_tile(match: Match, schema: T.StructType, queries: pa.Table, vectors: pa.Table) -> pa.Table:
+def _score_tile(
+    match: Match, schema: T.StructType, queries: pa.Table, vectors: pa.Table
+) -> pa.Table:
     if not len(queries) or not len(vectors):
         return to_arrow_schema(schema).empty_table()
     batches = vectors.drop_columns(["query_block", "vector_block"]).to_batches()
     scorer = BlockScorer(match, queries)
-    return pa.Table.from_batches(hits for block in in_blocks(batches) for hits in scorer.hits(block))
+    return pa.Table.from_batches(
+        hits for block in in_blocks(batches) for hits in scorer.hits(block)
+    )

@@ -39,9 +39,9 @@ def search_compressed(
     """Scan all codes, then rank each query's ``rescored`` best by their true cosine."""
     queries = usable_queries(queries, dimension)
     compact = codes.withColumnRenamed("code", "embedding")
-    candidates = materialize(nearest(queries, compact, max(rescored, k), dimension=dimension), "hits")
+    hits = materialize(nearest(queries, compact, max(rescored, k), dimension=dimension), "hits")
     scored = (
-        candidates.join(pruned_to(embeddings, "chunk_id", candidates.select("chunk_id")), "chunk_id")
+        hits.join(pruned_to(embeddings, "chunk_id", hits.select("chunk_id")), "chunk_id")
         .join(queries.selectExpr("query_id", "embedding AS query"), "query_id")
         .select("query_id", "chunk_id", cosine("query", "embedding").alias("similarity"))
     )

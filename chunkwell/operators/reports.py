@@ -41,9 +41,8 @@ def per_document(documents: DataFrame, chunks: DataFrame, **figures: str) -> Dat
 
 def with_vector_flag(chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
     """Add ``has_vector`` to each chunk."""
-    return chunks.join(embeddings.selectExpr("chunk_id AS id", "true AS has_vector"), "id", "left").fillna(
-        {"has_vector": False}
-    )
+    embedded = embeddings.selectExpr("chunk_id AS id", "true AS has_vector")
+    return chunks.join(embedded, "id", "left").fillna({"has_vector": False})
 
 
 def document_sizes(documents: DataFrame, chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
@@ -98,7 +97,9 @@ def chunk_length_estimates(chunks: DataFrame) -> DataFrame:
             F.expr(f"{quantiles}[0] AS p50_chars"),
             F.expr(f"{quantiles}[1] AS p90_chars"),
             F.expr(f"{quantiles}[2] AS p99_chars"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(document_id, {SKETCH_BITS})) AS n_documents"),
+            F.expr(
+                f"hll_sketch_estimate(hll_sketch_agg(document_id, {SKETCH_BITS})) AS n_documents"
+            ),
         )
     )
 

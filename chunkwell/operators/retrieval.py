@@ -20,13 +20,15 @@ from chunkwell.operators.joins import salted_join
 from chunkwell.operators.neighbours import nearest
 from chunkwell.operators.reports import per_document
 from chunkwell.operators.search import fetch_chunks, join_chunks, searchable, usable_queries
-from chunkwell.session import materialize
+from chunkwell.session import checkpointed, materialize
 
 
 def open_requests(requests: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The distinct requests that ask for something, with their ``k`` and their text's ``query_id``."""
+    """The distinct requests that ask for something, with ``k`` and their text's ``query_id``."""
     return (
-        requests.selectExpr("*", f"coalesce(top_k, {k}) AS k", f"{digest('query_text')} AS query_id")
+        requests.selectExpr(
+            "*", f"coalesce(top_k, {k}) AS k", f"{digest('query_text')} AS query_id"
+        )
         .where("query_text IS NOT NULL AND k > 0")
         .dropDuplicates(["request_id"])
     )
@@ -48,13 +50,17 @@ def search_texts(
     queries = checkpointed(with_embedding(texts, embedder, "query_text").drop("query_text"))
     if centroids is not None:
         return search_index(queries, vectors, centroids, "k", probes).drop("list_id")
-    return nearest(queries, vectors.select("chunk_id", "embedding"), "k", dimension=embedder.dimension)
+    return nearest(
+        queries, vectors.select("chunk_id", "embedding"), "k", dimension=embedder.dimension
+    )
 
 
 def answer_requests(asked: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFrame:
     """Hand each open request the first ``k`` hits of its text, with chunk text and metadata."""
     found = fetch_chunks(materialize(hits, "hits"), chunks, "chunk_text", "metadata")
-    answers = salted_join(asked.drop("query_text", "top_k"), found, ["query_id"], ["hash(request_id)"])
+    answers = salted_join(
+        asked.drop("query_text", "top_k"), found, ["query_id"], ["hash(request_id)"]
+    )
     return answers.where("rank <= k").drop("query_id", "k")
 
 
@@ -81,7 +87,11 @@ def document_hit_counts(
         "n_first": "sum(times) FILTER (WHERE best_rank = 1)",
         "last_hit_at": "max(last_at)",
     }
-    return per_document(documents, served, **figures).select("document_id", "filepath", *figures).fillna(0)
+    return (
+        per_document(documents, served, **figures)
+        .select("document_id", "filepath", *figures)
+        .fillna(0)
+    )
 
 
 def compare_models(

@@ -74,7 +74,8 @@ class BlockScorer:
             block = units if len(members) == len(units) else units[members]
             step = max(PAIRS_PER_PRODUCT // len(members), 1)
             for asking in np.split(askers, range(step, len(askers), step)):
-                rows, columns, steps = self._select(self._score(asking, block, rivals), asking, rivals)
+                scores = self._score(asking, block, rivals)
+                rows, columns, steps = self._select(scores, asking, rivals)
                 asked, found = self.labels.take(asking[rows]), rivals.take(columns)
                 similarity = pa.array(steps / STEPS + 0.0, mask=steps == UNDEFINED)
                 yield pa.record_batch(
@@ -101,8 +102,8 @@ class BlockScorer:
         steps[~queries.any(axis=1)] = UNDEFINED
         steps[:, ~block.any(axis=1)] = UNDEFINED
         if self.match.other:
-            own = self.queries[self.match.other].take(asking).to_numpy(zero_copy_only=False)
-            steps[own[:, None] == rivals[self.match.other].to_numpy(zero_copy_only=False)] = EXCLUDED
+            own = np.asarray(self.queries[self.match.other].take(asking))
+            steps[own[:, None] == np.asarray(rivals[self.match.other])] = EXCLUDED
         return steps
 
     def _select(

@@ -265,7 +265,9 @@ def adjacent_similarity(embeddings: DataFrame, chunks: DataFrame) -> DataFrame:
     into one task.
     """
     earlier = chunks.selectExpr("document_id", "chunk_index + 1L AS later_index", "id AS chunk_id")
-    later = chunks.selectExpr("document_id", "chunk_index + 0L AS later_index", "id AS next_chunk_id")
+    later = chunks.selectExpr(
+        "document_id", "chunk_index + 0L AS later_index", "id AS next_chunk_id"
+    )
     following = embeddings.selectExpr("chunk_id AS next_chunk_id", "embedding AS next_embedding")
     return (
         earlier.join(later, ["document_id", "later_index"])

@@ -140,7 +140,7 @@ def link_embeddings(staged: DataFrame, chunks: DataFrame, dimension: int = DIMEN
 
 
 def compare_with_stored(incoming: DataFrame, chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
-    """Add ``text_change``: ``new``, ``changed``, ``unembedded`` or, if the vector fits, ``reused``."""
+    """Add ``text_change``, which is ``new``, ``changed``, ``unembedded`` or ``reused``."""
     embedded = embeddings.selectExpr("chunk_id AS id", "true AS embedded")
     before = chunks.selectExpr("id", "chunk_text AS stored_text").join(embedded, "id", "left")
     change = """CASE

@@ -63,24 +63,27 @@ def build_chunk_records(feed: DataFrame) -> DataFrame:
     An absent position becomes 0. The offsets may be JSON null, the index may not. The lifted
     columns are null unless the record is ``ok``.
     """
-    positions = {key: member("parsed", key) for key in ("chunk_index", "start_char", "end_char")}
-    typed = with_named_file(feed).selectExpr(
-        "*", *(f"if({value} IS NULL, 0, {as_int(value)}) AS {key}" for key, value in positions.items())
-    )
+    given = {key: member("parsed", key) for key in ("chunk_index", "start_char", "end_char")}
+    numbers = (f"if({value} IS NULL, 0, {as_int(value)}) AS {key}" for key, value in given.items())
+    typed = with_named_file(feed).selectExpr("*", *numbers)
     status = f"""CASE
         WHEN chunk_text IS NULL THEN 'no_text'
         WHEN parsed IS NULL OR NOT metadata RLIKE r'\\A\\s*\\{{' THEN 'bad_metadata'
         WHEN filepath IS NULL OR filename IS NULL THEN 'no_source'
         WHEN chunk_index IS NULL
-            OR start_char IS NULL AND NOT is_variant_null({positions["start_char"]})
-            OR end_char IS NULL AND NOT is_variant_null({positions["end_char"]})
+            OR start_char IS NULL AND NOT is_variant_null({given["start_char"]})
+            OR end_char IS NULL AND NOT is_variant_null({given["end_char"]})
             THEN 'bad_position'
         ELSE 'ok'
     END"""
-    lifted = [f"if({ACCEPTED}, {name}, NULL) AS {name}" for name in ("filepath", "filename", *positions)]
+    lifted = [
+        f"if({ACCEPTED}, {name}, NULL) AS {name}" for name in ("filepath", "filename", *given)
+    ]
     return (
         typed.withColumn("status", F.expr(status))
-        .selectExpr("record_id", "batch_id", "status", *lifted, "chunk_text", "metadata", "received_at")
+        .selectExpr(
+            "record_id", "batch_id", "status", *lifted, "chunk_text", "metadata", "received_at"
+        )
         .dropDuplicates(["record_id"])
     )
 
@@ -126,7 +129,9 @@ def judge_transactions(rows: DataFrame, transaction: str, position: Sequence[str
     )
 
 
-def committed_rows(rows: DataFrame, verdicts: DataFrame, transaction: str, row_id: str) -> DataFrame:
+def committed_rows(
+    rows: DataFrame, verdicts: DataFrame, transaction: str, row_id: str
+) -> DataFrame:
     """The rows whose transaction was not rolled back."""
     rolled_back = verdicts.where("outcome = 'rolled_back'").select(transaction)
     return salted_join(rows, rolled_back, [transaction], [row_id], "left_anti")

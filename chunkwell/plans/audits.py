@@ -12,7 +12,9 @@ from chunkwell.sources.tables import read_table
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that break each rule, now and if the staged rows were appended unchecked."""
-    return audits.check_constraints(*read_tables(spark, data_dir, *EXPORTS.values(), "staged_chunks"))
+    return audits.check_constraints(
+        *read_tables(spark, data_dir, *EXPORTS.values(), "staged_chunks")
+    )
 
 
 def audit_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,9 @@ def find_stale_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_path_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that are stored more than once because their path was typed in different ways."""
-    return audits.find_path_aliases(*read_tables(spark, data_dir, "store_documents", "store_chunks"))
+    return audits.find_path_aliases(
+        *read_tables(spark, data_dir, "store_documents", "store_chunks")
+    )
 
 
 def preview_staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:

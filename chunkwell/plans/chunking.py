@@ -19,7 +19,7 @@ SWEEP_SETTINGS = tuple(product((100, 300, 500, 1000), (0, 50)))
 def validate_source_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Say for each delivery whether it can be loaded, and write the refused ones with their reason."""
+    """Say whether each delivery can be loaded, and write the refused ones with their reason."""
     deliveries = read_table(spark, data_dir, "source_files")
     report = f"{output_folder(spark, output_dir)}/refused_deliveries"
     validation.refused_deliveries(deliveries).write.parquet(report)
@@ -40,7 +40,9 @@ def validate_source_files(
 def split_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loadable file's paragraphs packed up to its size, before short chunks are merged."""
     columns = ["chunk_index", "chunk_text"]
-    chunks = chunk_documents(_files(spark, data_dir), ["delivery_id"], columns, Chunker(merge_slack=None))
+    chunks = chunk_documents(
+        _files(spark, data_dir), ["delivery_id"], columns, Chunker(merge_slack=None)
+    )
     return chunks.withColumnRenamed("chunk_index", "split_index")
 
 

@@ -18,7 +18,7 @@ from chunkwell.operators.chunking import chunk_documents
 from chunkwell.operators.embedding import with_embedding
 from chunkwell.operators.retrieval import compare_models
 from chunkwell.operators.validation import loadable_deliveries
-from chunkwell.plans.inputs import open_store, exported_store, output_folder, read_tables
+from chunkwell.plans.inputs import exported_store, open_store, output_folder, read_tables
 from chunkwell.plans.retrieval import ANSWER
 from chunkwell.session import work_table
 from chunkwell.sources.tables import read_table, write_table
@@ -112,10 +112,14 @@ def compare_embedders(
 ) -> DataFrame:
     """How much each saved query's best chunks would change under ``embedder``."""
     tables = read_tables(spark, data_dir, "saved_queries", "store_vectors")
-    return compare_models(*tables, read_table(spark, data_dir, "store_chunks", spread=True), embedder)
+    return compare_models(
+        *tables, read_table(spark, data_dir, "store_chunks", spread=True), embedder
+    )
 
 
-def embed_with_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def embed_with_cache(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a vector for every delivered chunk through a cache, and report the saving per day."""
     cache = open_store(spark, output_dir)
     files = loadable_deliveries(read_table(spark, data_dir, "source_files"))

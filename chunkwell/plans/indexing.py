@@ -20,7 +20,7 @@ from chunkwell.store import CENTROIDS, EMBEDDINGS, INDEX
 def build_ivf(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lists: int = LISTS
 ) -> DataFrame:
-    """Train and write an index of the stored vectors. Returns each list's centroid, size and fit."""
+    """Train and write an index of the stored vectors, and describe each of its lists."""
     store = exported_store(spark, data_dir, output_dir, EMBEDDINGS)
     filed = build_index(store, lists)
     return ivf.describe_lists(store.snapshot().read(CENTROIDS), filed)
@@ -34,10 +34,14 @@ def refine_centroids(
     refined = centroids.refine_centroids(vectors, _existing(spark, data_dir), iterations)
     written = write_table(refined.to_frame(spark), f"{output_folder(spark, output_dir)}/centroids")
     shown = F.expr(f"transform(centroid, value -> round(value, {SIMILARITY_DECIMALS}))")
-    return ivf.describe_lists(written.withColumn("centroid", shown), ivf.assign_lists(vectors, refined))
+    return ivf.describe_lists(
+        written.withColumn("centroid", shown), ivf.assign_lists(vectors, refined)
+    )
 
 
-def assign_ivf_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def assign_ivf_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """File every stored vector under the nearest existing centroid, one folder per list."""
     store = exported_store(spark, data_dir, output_dir, EMBEDDINGS)
     filed = index_with(store, read_table(spark, data_dir, "index_centroids"))
@@ -51,7 +55,7 @@ def topk_ivf(
     k: int = TOP_K,
     probes: int = PROBES,
 ) -> DataFrame:
-    """Each usable query's best vectors in its nearest lists. The others are written with a reason."""
+    """Each query's best vectors in its nearest lists. Refused queries are written with a reason."""
     queries, vectors = read_tables(spark, data_dir, "saved_queries", "store_vectors")
     refused_queries(queries).write.parquet(f"{output_folder(spark, output_dir)}/refused_queries")
     model = _existing(spark, data_dir)
@@ -84,14 +88,16 @@ def related_chunks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
 ) -> DataFrame:
     """Write "more like this" links from every chunk to similar chunks of other documents."""
-    links = related.related_chunks(*read_tables(spark, data_dir, "store_vectors", "store_chunks"), k)
+    links = related.related_chunks(
+        *read_tables(spark, data_dir, "store_vectors", "store_chunks"), k
+    )
     return write_table(links, f"{output_folder(spark, output_dir)}/links")
 
 
 def search_compressed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
 ) -> DataFrame:
-    """Write a copy of the vectors at a quarter of the size, search it, and give hits true scores."""
+    """Write the vectors at a quarter of their size, search that copy, and rescore the hits."""
     queries, vectors = read_tables(spark, data_dir, "saved_queries", "store_vectors")
     codes = quantization.compress_vectors(vectors)
     codes = write_table(codes, f"{output_folder(spark, output_dir)}/codes")

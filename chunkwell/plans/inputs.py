@@ -36,7 +36,9 @@ def exported_store(
 ) -> Store:
     """A new store that starts from the exported ``tables``, by default all three."""
     store = open_store(spark, output_dir)
-    adopt_tables(store, {table: table_path(data_dir, EXPORTS[table]) for table in tables or CORE_TABLES})
+    adopt_tables(
+        store, {table: table_path(data_dir, EXPORTS[table]) for table in tables or CORE_TABLES}
+    )
     return store
 
 

@@ -8,7 +8,7 @@ from chunkwell.jobs import feeds, ingest
 from chunkwell.operators.chunking import Chunker
 from chunkwell.operators.joins import join_documents
 from chunkwell.operators.reports import document_sizes, with_vector_flag
-from chunkwell.plans.inputs import contents, open_store, exported_store, read_tables, with_vectors
+from chunkwell.plans.inputs import contents, exported_store, open_store, read_tables, with_vectors
 from chunkwell.sources.tables import read_table
 from chunkwell.store import Store
 
@@ -27,7 +27,9 @@ def corpus_store(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return store
 
 
-def ingest_text_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_text_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load a corpus that is already a table, carrying its language along as chunk metadata."""
     return contents(corpus_store(spark, data_dir, output_dir)).selectExpr(
         "filepath",
@@ -77,7 +79,9 @@ def reingest_prune_stale(
 ) -> DataFrame:
     """Load each path's last delivery, deleting the chunks left over from a longer version."""
     store = exported_store(spark, data_dir, output_dir)
-    ingest.load_latest_deliveries(store, read_table(spark, data_dir, "source_files"), prune_stale=True)
+    ingest.load_latest_deliveries(
+        store, read_table(spark, data_dir, "source_files"), prune_stale=True
+    )
     return contents(store).selectExpr(
         "filepath", "chunk_index", "chunk_text", "embedding", "arrival_id AS delivery_id"
     )
@@ -86,7 +90,7 @@ def reingest_prune_stale(
 def reingest_changed_only(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load each path's last delivery, embedding only new text. Returns what became of each chunk."""
+    """Load each path's last delivery, embedding only new text, and give each chunk's action."""
     store = exported_store(spark, data_dir, output_dir)
     deliveries = read_table(spark, data_dir, "source_files")
     changes = ingest.load_latest_deliveries(store, deliveries, reuse_vectors=True)

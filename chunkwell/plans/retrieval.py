@@ -21,7 +21,9 @@ from chunkwell.store import CHUNKS
 ANSWER = ("request_id", "rank", "chunk_id", "similarity", "chunk_text", "metadata")
 
 
-def retrieve(spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+def retrieve(
+    spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER
+) -> DataFrame:
     """Answer each search request with its most similar chunks, their text, metadata and score."""
     asked, hits = _searched(spark, data_dir, embedder)
     chunks = read_table(spark, data_dir, "store_chunks")
@@ -57,7 +59,7 @@ def retrieve_indexed(
 def ingest_and_retrieve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
 ) -> DataFrame:
-    """Load the ``documents`` corpus into a store and find the best chunks for each ``benchmark`` text."""
+    """Load ``documents`` into a store and find the best chunks for each ``benchmark`` text."""
     store = corpus_store(spark, data_dir, output_dir).snapshot()
     chunks = store.chunks
     doc_id = "bigint(get_json_object(metadata, '$.doc_id')) AS doc_id"
@@ -73,7 +75,9 @@ def ingest_and_retrieve(
     )
 
 
-def _searched(spark: SparkSession, data_dir: str, embedder: Embedder) -> tuple[DataFrame, DataFrame]:
+def _searched(
+    spark: SparkSession, data_dir: str, embedder: Embedder
+) -> tuple[DataFrame, DataFrame]:
     """The open requests and the hits of their texts. Chunks are embedded as they are scanned."""
     asked = retrieval.open_requests(read_table(spark, data_dir, "search_requests"))
     chunks = read_table(spark, data_dir, "store_chunks", spread=True)

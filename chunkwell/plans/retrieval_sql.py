@@ -22,7 +22,9 @@ def _slots(table: str, key: str, text: str) -> str:
 HITS = f"""asked AS (SELECT DISTINCT * FROM search_requests WHERE query_text IS NOT NULL),
 q AS {_slots("asked", "request_id", "query_text")},
 c AS {_slots("store_chunks", "id", "chunk_text")},
-dots AS (SELECT request_id, id, sum(q.weight * c.weight) AS dot FROM q JOIN c USING (slot) GROUP BY ALL),
+dots AS (
+    SELECT request_id, id, sum(q.weight * c.weight) AS dot FROM q JOIN c USING (slot) GROUP BY ALL
+),
 scored AS (
     SELECT request_id, top_k, requested_at, id AS chunk_id, document_id, chunk_text, metadata,
         round(coalesce(dot, 0) / nullif(sqrt(a.square * b.square), 0), 9) + 0 AS similarity

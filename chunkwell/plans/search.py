@@ -21,13 +21,15 @@ HIT = ("query_id", "rank", "chunk_id", "similarity")
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each chunk against the next one of its document, to show where the subject changes."""
-    return search.adjacent_similarity(*read_tables(spark, data_dir, "store_vectors", "store_chunks"))
+    return search.adjacent_similarity(
+        *read_tables(spark, data_dir, "store_vectors", "store_chunks")
+    )
 
 
 def topk_exact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
 ) -> DataFrame:
-    """Each well-formed query's nearest stored vectors. The other queries are written with a reason."""
+    """Each query's nearest stored vectors. Malformed queries are written with a reason."""
     queries, vectors = read_tables(spark, data_dir, "saved_queries", "store_vectors")
     refused = search.refused_queries(queries).where("reason != 'all_zero'")
     refused.write.parquet(f"{output_folder(spark, output_dir)}/refused_queries")

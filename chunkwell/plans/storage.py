@@ -13,8 +13,8 @@ from chunkwell.operators.validation import ACCEPTED, REFUSED, build_chunk_record
 from chunkwell.plans.inputs import (
     EXPORTS,
     contents,
-    open_store,
     exported_store,
+    open_store,
     output_folder,
     read_tables,
     with_vectors,
@@ -25,15 +25,19 @@ from chunkwell.store import CHUNKS, CORE_TABLES, DOCUMENTS, EMBEDDINGS, Store
 
 
 def store_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Copy the exported tables into a new store, and describe each column that a reader gets back."""
+    """Copy the exported tables into a new store, and describe each column as it is read back."""
     store = open_store(spark, output_dir)
     maintenance.create_store(store, *read_tables(spark, data_dir, *EXPORTS.values()))
     written = store.snapshot()
-    return reduce(DataFrame.union, (profile_table(table, written.read(table)) for table in CORE_TABLES))
+    return reduce(
+        DataFrame.union, (profile_table(table, written.read(table)) for table in CORE_TABLES)
+    )
 
 
-def store_dump_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Dump the store as comma-separated files, and return the chunks of a store restored from them."""
+def store_dump_restore(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Dump the store as comma-separated files, and return the chunks restored from them."""
     folder = output_folder(spark, output_dir)
     exchange.dump_store(exported_store(spark, data_dir, f"{folder}/original"), f"{folder}/dump")
     restored = Store(spark, f"{folder}/restored")
@@ -55,7 +59,9 @@ def store_dump_restore(spark: SparkSession, data_dir: str, output_dir: str | Non
 def join_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the searchable view: every vector beside its chunk's text and metadata."""
     columns = ["document_id", "chunk_index", "chunk_text", "metadata"]
-    joined = search.join_chunks(*read_tables(spark, data_dir, "store_vectors", "store_chunks"), *columns)
+    joined = search.join_chunks(
+        *read_tables(spark, data_dir, "store_vectors", "store_chunks"), *columns
+    )
     view = joined.select("chunk_id", *columns, "embedding")
     return write_table(view, f"{output_folder(spark, output_dir)}/searchable")
 
@@ -63,7 +69,7 @@ def join_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def validate_staged_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Say which rule, if any, each staged row breaks, and write the refused rows with that reason."""
+    """Say which rule, if any, each staged row breaks, and write the refused rows."""
     judged = validate_staged(*read_tables(spark, data_dir, "staged_chunks", "store_documents"))
     folder = output_folder(spark, output_dir)
     verdicts = judged.select("stage_id", "load_id", "status", "dimension")
@@ -84,7 +90,9 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.where(ACCEPTED).drop("status")
 
 
-def upsert_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The document table after every file that the feed names was registered."""
     store = exported_store(spark, data_dir, output_dir, DOCUMENTS)
     feeds.register_documents(store, read_table(spark, data_dir, "chunk_feed"))
@@ -110,7 +118,9 @@ def upsert_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def upsert_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_embeddings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The vector table after the staged vectors of stored chunks were merged into it."""
     store = exported_store(spark, data_dir, output_dir, CHUNKS, EMBEDDINGS)
     feeds.upsert_staged_vectors(store, read_table(spark, data_dir, "staged_chunks"))
@@ -139,10 +149,14 @@ def upsert_to_database(spark: SparkSession, data_dir: str, database: Database) -
     return exchange.upsert_to_database(database, staged, documents)
 
 
-def delete_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def delete_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The id of every row that is left after the requested documents and chunks were deleted."""
     store = exported_store(spark, data_dir, output_dir)
-    maintenance.delete_documents(store, read_table(spark, data_dir, "delete_requests"), rewrite=True)
+    maintenance.delete_documents(
+        store, read_table(spark, data_dir, "delete_requests"), rewrite=True
+    )
     left = store.snapshot()
     remaining = (
         left.read(table).selectExpr(f"'{table.name}' AS table_name", f"{table.key[0]} AS id")

@@ -12,7 +12,7 @@ from chunkwell.embedders import DEFAULT_EMBEDDER
 from chunkwell.jobs.embedding import reembed_store
 from chunkwell.jobs.indexing import index_with
 from chunkwell.operators.reports import document_sizes
-from chunkwell.plans.inputs import contents, open_store, exported_store, with_vectors
+from chunkwell.plans.inputs import contents, exported_store, open_store, with_vectors
 from chunkwell.sources.tables import read_table
 from chunkwell.store import CHUNKS, INDEX, Store
 from chunkwell.streaming.activity import ACTIVITY, stream_activity
@@ -24,7 +24,7 @@ from chunkwell.streaming.updates import stream_delete_requests, stream_deliverie
 def stream_ingest_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The store that a stream of deliveries builds. A late, older file never overwrites a newer one."""
+    """The store that a stream of deliveries builds. A late file never overwrites a newer one."""
     store = open_store(spark, output_dir)
     _replay(store, data_dir, "source_files", partial(stream_deliveries, store))
     return contents(store).selectExpr(
@@ -51,7 +51,12 @@ def stream_upsert_staged(
         with_vectors(final.chunks, final.embeddings)
         .join(final.read(INDEX).select("chunk_id", "list_id"), "chunk_id", "left")
         .selectExpr(
-            "document_id", "chunk_index", "arrival_id AS stage_id", "chunk_text", "embedding", "list_id"
+            "document_id",
+            "chunk_index",
+            "arrival_id AS stage_id",
+            "chunk_text",
+            "embedding",
+            "list_id",
         )
     )
 

@@ -1,4 +1,4 @@
-"""What the queries of :mod:`chunkwell.plans.streams` end with, in DuckDB's SQL over the whole logs."""
+"""What the queries of :mod:`chunkwell.plans.streams` end with, in DuckDB's SQL."""
 
 from chunkwell.plans.retrieval_sql import HITS
 from chunkwell.plans.shared_sql import (

@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,8 +16,8 @@ from chunkwell.sources.filesystem import Location
 from chunkwell.sources.tables import write_table
 
 T = TypeVar("T")
-_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
+SCRATCH_PROPERTY = "chunkwell.scratch"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -60,7 +59,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    parent = _SCRATCH.get() or f"{shared_folder(spark)}/chunkwell"
+    scratch = spark.sparkContext.getLocalProperty(SCRATCH_PROPERTY)
+    parent = scratch or f"{shared_folder(spark)}/chunkwell"
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
@@ -91,12 +91,13 @@ def work_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder that takes the block's materialized tables and is removed when it ends."""
-    folder = new_folder(spark, "scratch")
-    outer = _SCRATCH.set(folder)
+    context, folder = spark.sparkContext, new_folder(spark, "scratch")
+    outer = context.getLocalProperty(SCRATCH_PROPERTY)
+    context.setLocalProperty(SCRATCH_PROPERTY, folder)
     try:
         yield folder
     finally:
-        _SCRATCH.reset(outer)
+        context.setLocalProperty(SCRATCH_PROPERTY, outer)
         Location(spark, folder).remove()
 
 

@@ -46,7 +46,9 @@ class Dialect:
     vector_type: str
 
 
-POSTGRESQL = Dialect("%s", "BIGINT GENERATED BY DEFAULT AS IDENTITY", "JSONB", "VECTOR({dimension})")
+POSTGRESQL = Dialect(
+    "%s", "BIGINT GENERATED BY DEFAULT AS IDENTITY", "JSONB", "VECTOR({dimension})"
+)
 SQLITE = Dialect("?", "INTEGER", "TEXT", "TEXT")
 
 
@@ -65,7 +67,8 @@ class Database:
         tables = {
             "documents": f"""
                 id {self.dialect.key_type} PRIMARY KEY, filepath TEXT NOT NULL UNIQUE,
-                filename TEXT NOT NULL, {created}, updated_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP""",
+                filename TEXT NOT NULL, {created},
+                updated_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP""",
             "chunks": f"""
                 id {self.dialect.key_type} PRIMARY KEY,
                 document_id BIGINT NOT NULL REFERENCES documents ON DELETE CASCADE,
@@ -91,7 +94,9 @@ class Database:
         """
         run_id = uuid.uuid4().hex
         values = {"run_id": f"'{run_id}'", "embedding": to_literal("embedding")}
-        staged = rows.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in STAGING_COLUMNS))
+        staged = rows.selectExpr(
+            *(f"{values.get(name, name)} AS {name}" for name in STAGING_COLUMNS)
+        )
         self._in_tasks(staged, self._stage)
         self._in_tasks(rows.select("load_id").distinct(), partial(self._commit, run_id))
 

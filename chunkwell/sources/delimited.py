@@ -51,5 +51,7 @@ def restore_table(
         .options(**FORMAT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
         .csv(f"{folder}/{table.name}")
     )
-    columns = [f"{from_literal(name)} AS {name}" if name in vectors else name for name in table.names]
+    columns = [
+        f"{from_literal(name)} AS {name}" if name in vectors else name for name in table.names
+    ]
     return table.checked(lines.selectExpr(*columns), dimension)

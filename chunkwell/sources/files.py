@@ -49,7 +49,7 @@ class Mounts:
 def read_text_files(
     spark: SparkSession, paths: Paths, relative_to: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """``filepath``, ``filename``, ``valid`` and ``text`` of each non-empty file in or below ``paths``.
+    """``filepath``, ``filename``, ``valid`` and ``text`` of each non-empty file under ``paths``.
 
     The text is strict UTF-8 with line ends turned into line feeds. A file that cannot be decoded
     has no text, or fails the job if ``strict``. A path that does not exist is always an error.
@@ -106,7 +106,11 @@ def _named_entry(location: str, mounts: Mounts) -> dict:
 
 
 def _entry(location: str, info: FileInfo) -> dict:
-    return {"location": location, "is_folder": info.type == FileType.Directory, "size": info.size or 0}
+    return {
+        "location": location,
+        "is_folder": info.type == FileType.Directory,
+        "size": info.size or 0,
+    }
 
 
 def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +120,9 @@ def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in batch["location"].to_pylist():
             system, path = mounts.find(folder)
             children = system.get_file_info(FileSelector(path))
-            entries += [_entry(f"{folder.rstrip('/')}/{child.base_name}", child) for child in children]
+            entries += [
+                _entry(f"{folder.rstrip('/')}/{child.base_name}", child) for child in children
+            ]
         yield from pa.Table.from_pylist(entries, ENTRY).to_batches(FILES_PER_TASK)
 
 

@@ -50,7 +50,9 @@ class Table:
     def checked(self, rows: DataFrame, dimension: int) -> DataFrame:
         """``rows`` with the declared types and comments, failing the job on a broken rule."""
         declared = (
-            F.expr(_guarded(self.name, column, dimension)).alias(column.name, metadata=column.metadata)
+            F.expr(_guarded(self.name, column, dimension)).alias(
+                column.name, metadata=column.metadata
+            )
             for column in self.columns
         )
         return rows.select(*declared, F.expr(f"* EXCEPT ({', '.join(self.names)})"))

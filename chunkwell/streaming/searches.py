@@ -91,6 +91,8 @@ def stream_matches(
         hits = nearest(queries, candidates, k, Match(tie_break=("stage_id",)), dimension)
         with results.transaction() as draft:
             rivals = hits.unionByName(draft.read(MATCHES)).drop("rank").distinct()
-            draft.replace(MATCHES, top_per_group(rivals, ["query_id"], "similarity DESC, stage_id", k))
+            draft.replace(
+                MATCHES, top_per_group(rivals, ["query_id"], "similarity DESC, stage_id", k)
+            )
 
     return for_each_batch(staged, update)

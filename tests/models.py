@@ -105,14 +105,18 @@ def split(text: str, size: int, overlap: int, separator: str = "\n\n") -> list[l
         start += len(piece) + len(separator)
 
     def joined(buffer: list[range]) -> list[int]:
-        positions = [at for piece in buffer for at in range(piece.start, piece.stop + len(separator))]
+        positions = [
+            at for piece in buffer for at in range(piece.start, piece.stop + len(separator))
+        ]
         return positions[: -len(separator)]
 
     emitted, buffer = [], []
     for piece in pieces:
         if buffer and len(joined([*buffer, piece])) > size:
             emitted.append(joined(buffer))
-            while buffer and (len(joined(buffer)) > overlap or len(joined([*buffer, piece])) > size):
+            while buffer and (
+                len(joined(buffer)) > overlap or len(joined([*buffer, piece])) > size
+            ):
                 buffer = buffer[1:]
         buffer.append(piece)
     chunks = []
@@ -188,7 +192,10 @@ def chunks_of(delivery: dict) -> list[dict]:
     tags |= {"source": path, "filepath": path, "filename": path.split("/")[-1]}
     tags |= {"added_at": delivery["added_at"].isoformat()}
     return [
-        delivery | row | {"filename": tags["filename"], "tags": tags | {key: row[key] for key in POSITIONS}}
+        delivery | row | {
+            "filename": tags["filename"],
+            "tags": tags | {key: row[key] for key in POSITIONS},
+        }
         for row in chunk(delivery["text"], *settings.values())
     ]
 
@@ -203,7 +210,9 @@ def records(tables: Tables) -> list[dict]:
         keys = keys_of(row["metadata"])
         names = {key: keys.get(key) for key in ("filepath", "filename")}
         positions = {key: keys.get(key, 0) for key in POSITIONS}
-        given = [value for key, value in positions.items() if value is not None or key == "chunk_index"]
+        given = [
+            value for key, value in positions.items() if value is not None or key == "chunk_index"
+        ]
         if row["chunk_text"] is None:
             status = "no_text"
         elif not isinstance(parse(row["metadata"]), dict):
@@ -215,7 +224,9 @@ def records(tables: Tables) -> list[dict]:
         else:
             status = "ok"
         lifted = names | positions
-        rows.append(row | {"status": status} | (lifted if status == "ok" else dict.fromkeys(lifted)))
+        rows.append(
+            row | {"status": status} | (lifted if status == "ok" else dict.fromkeys(lifted))
+        )
     return rows
 
 
@@ -257,7 +268,12 @@ class Shelf:
         return self.documents.get(filepath, {"chunks": {}})["chunks"].get(chunk_index)
 
     def put(self, row: dict, time) -> None:
-        new = {"filepath": row["filepath"], "filename": row["filename"], "created_at": time, "chunks": {}}
+        new = {
+            "filepath": row["filepath"],
+            "filename": row["filename"],
+            "created_at": time,
+            "chunks": {},
+        }
         document = self.documents.setdefault(row["filepath"], new)
         document["updated_at"] = time
         before = self.get(row["filepath"], row["chunk_index"]) or new

@@ -27,7 +27,18 @@ ARROW_TYPES = {
     "array<double>": pa.list_(pa.float64()),
 }
 WORDS = ["the", "Cat,", "CAT", "é", "ét́", "ёж", "ЁЖ", "雪山", "½", "😀", "a_b", "x1", '"q"', "\\n"]
-GAPS = [" "] * 12 + ["\n", "\n\n", "\n\n", "\n\n\n", "\n\n\n\n", "\n\n \n\n", "\r\n\r\n", "\r", "　", "\x1f"]
+GAPS = [" "] * 12 + [
+    "\n",
+    "\n\n",
+    "\n\n",
+    "\n\n\n",
+    "\n\n\n\n",
+    "\n\n \n\n",
+    "\r\n\r\n",
+    "\r",
+    "　",
+    "\x1f",
+]
 HOT_PATH = "/c/journal.txt"
 PATHS = [
     HOT_PATH,
@@ -56,7 +67,17 @@ OWN_METADATA = [
 ]
 NON_OBJECTS = [None, "[]", '"{}"', "null", "3", '[{"team": "ops"}]']
 BROKEN_JSON = ["", "{'a': 1}", '{"team": "o', '{"a": 1} x', '{"a": 1}]', '{"a": 1},{"b": 2}']
-ODD_POSITIONS = ["null", '"1"', "1.0", "1e0", "true", "[0]", "2147483648", "-2147483648", "2147483647"]
+ODD_POSITIONS = [
+    "null",
+    '"1"',
+    "1.0",
+    "1e0",
+    "true",
+    "[0]",
+    "2147483648",
+    "-2147483648",
+    "2147483647",
+]
 
 # The night on which New York's clocks skip from 2:00 to 3:00.
 START = datetime(2025, 3, 9, 1, 30)
@@ -85,11 +106,19 @@ class _Maker(random.Random):
         vectors = {chunk_id: self.vector() for chunk_id in embedded}
         return {
             "store_documents": [
-                (number, path, self.choice([path.split("/")[-1], "other"]), self.when(), self.when())
+                (
+                    number,
+                    path,
+                    self.choice([path.split("/")[-1], "other"]),
+                    self.when(),
+                    self.when(),
+                )
                 for number, path in enumerate(PATHS)
             ],
             "store_chunks": chunks,
-            "store_vectors": [(chunk_id, vector, self.when()) for chunk_id, vector in vectors.items()],
+            "store_vectors": [
+                (chunk_id, vector, self.when()) for chunk_id, vector in vectors.items()
+            ],
             "index_centroids": [(2 * n, self.centroid(n)) for n in reversed(range(15))],
             "source_files": self.log(self.delivery, 70),
             "chunk_feed": self.log(self.record, 150),
@@ -124,7 +153,9 @@ class _Maker(random.Random):
 
     def time(self) -> datetime:
         fraction = self.choice([0, 0, 120_000])
-        return START + timedelta(minutes=self.choice([0, 30, 45, 90, 2000, 4000]), microseconds=fraction)
+        return START + timedelta(
+            minutes=self.choice([0, 30, 45, 90, 2000, 4000]), microseconds=fraction
+        )
 
     def when(self) -> datetime | None:
         return self.maybe(self.time(), 0.2)
@@ -169,7 +200,9 @@ class _Maker(random.Random):
             "start_char": self.maybe(0),
             "end_char": 10,
         }
-        pairs = [f'"{key}": {json.dumps(value)}' for key, value in usual.items() if self.random() < 0.96]
+        pairs = [
+            f'"{key}": {json.dumps(value)}' for key, value in usual.items() if self.random() < 0.96
+        ]
         pairs.insert(0, self.choice(OWN_METADATA))
         if self.random() < 0.15:
             pairs.append(f'"{self.choice(list(usual)[1:])}": {self.choice(ODD_POSITIONS)}')
@@ -192,9 +225,18 @@ class _Maker(random.Random):
             invalid = [b"a\xffb", b"\xed\xa0\x80", b"\xc0\xaf", b"ab\xe2\x82"]
             blank = [b"", "\r\n\x1c\x85  ".encode()]
             content = self.choice([None, *invalid, *blank, "﻿".encode(), "​\x00".encode()])
-        settings = [(None, None)] * 4 + [(150, 40), (40, 15), (30, 30), (None, 50), (1, 0), (120, None)]
+        settings = [(None, None)] * 4 + [
+            (150, 40),
+            (40, 15),
+            (30, 30),
+            (None, 50),
+            (1, 0),
+            (120, None),
+        ]
         size, overlap = self.choice(settings * 3 + [(0, 0), (20, 21), (50, -1), (None, 301)])
-        metadata = self.choice([*(f"{{{own}}}" for own in OWN_METADATA * 3), "{}", *NON_OBJECTS, *BROKEN_JSON])
+        metadata = self.choice(
+            [*(f"{{{own}}}" for own in OWN_METADATA * 3), "{}", *NON_OBJECTS, *BROKEN_JSON]
+        )
         return self.path(), content, size, overlap, metadata
 
     def record(self, number: int) -> tuple:
@@ -212,12 +254,21 @@ class _Maker(random.Random):
         return number // 2, document, text, index, self.maybe(1), self.maybe(2), metadata, vector
 
     def deletion(self, _number: int) -> tuple:
-        return self.maybe(self.choice(PATHS + NEW_PATHS)), self.maybe(self.choice([0, 0, 1, 2, 99]), 0.3)
+        return (
+            self.maybe(self.choice(PATHS + NEW_PATHS)),
+            self.maybe(self.choice([0, 0, 1, 2, 99]), 0.3),
+        )
 
     def request(self, _number: int) -> tuple:
         return self.maybe(self.text(4)), self.choice([None, None, None, 1, 3, 20, 0, -1, 2**31 - 1])
 
     def saved_query(self, number: int) -> tuple:
-        filters = [("team", "ops"), ("team", "legal"), ("team", "études"), ("rev", "2"), ("team", None)]
+        filters = [
+            ("team", "ops"),
+            ("team", "legal"),
+            ("team", "études"),
+            ("rev", "2"),
+            ("team", None),
+        ]
         filters += [("doc.kind", "guide"), ("0", "ops"), ("", "false"), (None, "ops"), (None, None)]
         return number, self.maybe(self.text(6)), self.any_vector(), *self.choice(filters)

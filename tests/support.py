@@ -91,10 +91,12 @@ def assert_rows(frame: DataFrame, expected: Iterable[dict], *key: str) -> None:
     assert list(map(itemgetter(*key), actual)) == list(map(itemgetter(*key), expected))
     for got, wanted in zip(actual, expected):
         for column, value in got.items():
-            assert _same(value, wanted[column]), (itemgetter(*key)(got), column, value, wanted[column])
+            assert _same(value, wanted[column]), (got, column, wanted[column])
 
 
-def share_right(hits: list[dict], query: str, found: str, truth: dict[object, tuple[list, int]]) -> float:
+def share_right(
+    hits: list[dict], query: str, found: str, truth: dict[object, tuple[list, int]]
+) -> float:
     """The hits that are as good as an exhaustive search's, as a share of that search's hits.
 
     ``truth`` holds each query's full ranking and its k. Scores and ranks must be true regardless.

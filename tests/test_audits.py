@@ -66,7 +66,13 @@ def test_check_constraints(spark, tables):
 
 def test_every_rule_can_be_broken(spark):
     documents = [(1, "a", "a"), (1, "a", None), (None, None, "b"), (None, None, "b")]
-    chunks = [(1, 1, "x", 0), (1, 1, None, 0), (2, 9, "x", None), (None, 9, "x", None), (3, None, "", 0)]
+    chunks = [
+        (1, 1, "x", 0),
+        (1, 1, None, 0),
+        (2, 9, "x", None),
+        (None, 9, "x", None),
+        (3, None, "", 0),
+    ]
     vectors = [(1, [1.0, None]), (1, [1.0]), (7, None), (None, [float("inf"), 0.0])]
     frames = [
         spark.createDataFrame([row + (None,) * rest for row in rows], SCHEMAS[name])
@@ -95,7 +101,12 @@ def test_audit_provenance(spark, tables):
             if value is not None and (claim != value or isinstance(claim, bool)):
                 problem = "absent" if claim is None else "differs"
                 expected.append(
-                    {"chunk_id": chunk["id"], "meta_key": key, "problem": problem, "expected": str(value)}
+                    {
+                        "chunk_id": chunk["id"],
+                        "meta_key": key,
+                        "problem": problem,
+                        "expected": str(value),
+                    }
                 )
     assert_rows(audits.audit_provenance(spark, tables.path), expected, "chunk_id", "meta_key")
 
@@ -110,7 +121,11 @@ def test_find_stale_chunks(spark, tables):
     for row in tables.store_chunks:
         own, current = (times.get((row["document_id"], index)) for index in (row["chunk_index"], 0))
         if isinstance(own, str) and isinstance(current, str) and own < current:
-            found = {"added_at": own, "current_added_at": current, "searchable": row["id"] in embedded}
+            found = {
+                "added_at": own,
+                "current_added_at": current,
+                "searchable": row["id"] in embedded,
+            }
             expected.append(row | found | {"chunk_id": row["id"]})
     assert_rows(audits.find_stale_chunks(spark, tables.path), expected, "chunk_id")
 
@@ -124,7 +139,9 @@ def test_canonical_paths(spark):
 def test_find_path_aliases(spark, tables):
     sizes = Counter(row["document_id"] for row in tables.store_chunks)
     expected = []
-    for path, group in grouped(tables.store_documents, lambda row: reduced(row["filepath"])).items():
+    for path, group in grouped(
+        tables.store_documents, lambda row: reduced(row["filepath"])
+    ).items():
         newest = max(group, key=lambda row: (row["updated_at"] or datetime.min, -row["id"]))
         expected += [
             row
@@ -169,5 +186,10 @@ def test_chunk_length_estimates(spark, tables):
         for percent in (50, 90, 99):
             estimate = row[f"p{percent}_chars"]
             assert estimate in lengths
-            assert sum(length < estimate for length in lengths) / len(lengths) <= percent / 100 + 0.005
-            assert sum(length <= estimate for length in lengths) / len(lengths) >= percent / 100 - 0.005
+            assert (
+                sum(length < estimate for length in lengths) / len(lengths) <= percent / 100 + 0.005
+            )
+            assert (
+                sum(length <= estimate for length in lengths) / len(lengths)
+                >= percent / 100 - 0.005
+            )

@@ -52,7 +52,9 @@ def test_the_embedder_can_be_replaced_and_is_checked(spark):
 
 
 def test_embed_chunks(spark, tables):
-    expected = [row | {"embedding": models.embed(row["chunk_text"])} for row in models.records(tables)]
+    expected = [
+        row | {"embedding": models.embed(row["chunk_text"])} for row in models.records(tables)
+    ]
     assert_rows(embedding.embed_chunks(spark, tables.path), expected, "record_id")
 
 
@@ -64,10 +66,16 @@ def test_embed_queries(spark, tables):
 
 def test_backfill_missing_vectors(spark, tables):
     expected = {
-        row["id"]: {"chunk_id": row["id"], "embedding": models.embed(row["chunk_text"]), "added": True}
+        row["id"]: {
+            "chunk_id": row["id"],
+            "embedding": models.embed(row["chunk_text"]),
+            "added": True,
+        }
         for row in tables.store_chunks
     } | {row["chunk_id"]: row | {"added": False} for row in tables.store_vectors}
-    assert_rows(embedding.backfill_missing_vectors(spark, tables.path), expected.values(), "chunk_id")
+    assert_rows(
+        embedding.backfill_missing_vectors(spark, tables.path), expected.values(), "chunk_id"
+    )
 
 
 def test_backfill_embeds_each_missing_chunk_once(spark, odd, tmp_path):
@@ -100,7 +108,10 @@ def test_a_new_model_takes_over_at_once_and_shuts_out_the_old(spark, odd, tmp_pa
     assert (after.embedder_name, after.dimension) == (narrow.name, 32)
     for snapshot in (before, after):
         for vectors in (snapshot.embeddings, snapshot.read(INDEX)):
-            assert vectors.selectExpr("collect_set(size(embedding))").first()[0] == [snapshot.dimension]
+            assert (
+                vectors.selectExpr("collect_set(size(embedding))").first()[0]
+                == [snapshot.dimension]
+            )
     assert retrieve(store, "the cat", 1, embedder=narrow, probes=1).first().similarity == 1
     with pytest.raises(ValueError, match="dimension 32"):
         retrieve(store, "the cat")
@@ -108,15 +119,22 @@ def test_a_new_model_takes_over_at_once_and_shuts_out_the_old(spark, odd, tmp_pa
 
 def test_compare_embedders(spark, tables):
     stored = {row["chunk_id"]: row["embedding"] for row in tables.store_vectors}
-    both = {row["id"]: (stored.get(row["id"]), models.embed(row["chunk_text"])) for row in tables.store_chunks}
+    both = {
+        row["id"]: (stored.get(row["id"]), models.embed(row["chunk_text"]))
+        for row in tables.store_chunks
+    }
     both = {key: pair for key, pair in both.items() if all(map(models.is_usable, pair))}
     corpora = [models.Corpus({key: pair[side] for key, pair in both.items()}) for side in (0, 1)]
     expected = []
     for query in tables.saved_queries:
         pair = query["embedding"], models.embed(query["query_text"])
         if all(map(models.is_usable, pair)):
-            old, new = ([hit[0] for hit in c.ranking(vector)[:5]] for c, vector in zip(corpora, pair))
-            expected.append(query | {"old_best": old[0], "new_best": new[0], "n_shared": len({*old} & {*new})})
+            old, new = (
+                [hit[0] for hit in c.ranking(vector)[:5]] for c, vector in zip(corpora, pair)
+            )
+            expected.append(
+                query | {"old_best": old[0], "new_best": new[0], "n_shared": len({*old} & {*new})}
+            )
     assert_rows(embedding.compare_embedders(spark, tables.path), expected, "query_id")
 
 
@@ -131,7 +149,9 @@ def test_embed_with_cache(spark, tables, tmp_path):
         )
     assert_rows(embedding.embed_with_cache(spark, tables.path, tmp_path), expected, "load_date")
     vectors = [row | {"embedding": models.embed(row["chunk_text"])} for row in chunks]
-    assert_rows(spark.read.parquet(f"{tmp_path}/chunk_vectors"), vectors, "delivery_id", "chunk_index")
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/chunk_vectors"), vectors, "delivery_id", "chunk_index"
+    )
 
     texts = [chunks[0]["chunk_text"], "never seen", "never seen"]
     later = spark.createDataFrame(
@@ -144,9 +164,14 @@ def test_embed_with_cache(spark, tables, tmp_path):
 
 
 def test_a_fitted_model_finds_held_out_texts_that_share_no_word_with_the_query(spark, tmp_path):
-    rng, topics = random.Random(3), [[f"t{topic}w{word}" for word in range(30)] for topic in range(8)]
+    rng, topics = (
+        random.Random(3),
+        [[f"t{topic}w{word}" for word in range(30)] for topic in range(8)],
+    )
     corpus = [(" ".join(rng.sample(words, 8) + ["the", "of"]),) for words in topics * 60]
-    fitted = LatentEmbedder.fit(spark.createDataFrame([*corpus, (None,), ("",)], "t string"), "t", 8, iterations=6)
+    fitted = LatentEmbedder.fit(
+        spark.createDataFrame([*corpus, (None,), ("",)], "t string"), "t", 8, iterations=6
+    )
     fitted.save(spark, f"{tmp_path}/model")
     model = LatentEmbedder.load(spark, f"{tmp_path}/model")
     assert model.name == fitted.name
@@ -171,5 +196,8 @@ def test_fit_corpus_embedder_answers_with_the_saved_model(spark, tables, tmp_pat
     assert len(hits) == len(requests)
     for request in requests:
         best = corpus.ranking(model.embed(pa.array([request["query_text"]]))[0].astype(float))
-        scores = [row["similarity"] for row in sorted(hits[request["request_id"]], key=lambda row: row["rank"])]
+        scores = [
+            row["similarity"]
+            for row in sorted(hits[request["request_id"]], key=lambda row: row["rank"])
+        ]
         assert scores == pytest.approx([score for _, score in best[: request["k"]]], abs=1e-5)

@@ -93,7 +93,9 @@ def test_command_line(store, tree, capsys):
 
     assert run("add", tree) == "10 file(s) read, 1 not UTF-8, 8 chunk(s) stored\n"
     run("index", "--lists", 2)
-    assert run("query", "Compressed?", "--probes", 2).startswith("#1  similarity 0.707\nnot compressed\n")
+    assert run("query", "Compressed?", "--probes", 2).startswith(
+        "#1  similarity 0.707\nnot compressed\n"
+    )
     assert run("delete", tree / "雪 12:30.gz", "unknown") == "not stored: unknown\n"
     run("compact")
     assert "compressed" not in run("query", "compressed", "--top-k", 20)

@@ -1,4 +1,4 @@
-"""The service client, against transports that need no network. Keys here are made up for the tests."""
+"""The service client, against transports that need no network. Keys are made up for the tests."""
 
 import io
 import json
@@ -74,7 +74,12 @@ def test_the_default_transport_posts_one_text_with_the_settings(monkeypatch):
 
 @pytest.mark.parametrize(
     ("outcome", "calls", "message"),
-    [(400, 1, "refused"), (401, 1, "check the endpoint"), (503, 3, "unavailable"), (None, 3, "TimeoutError")],
+    [
+        (400, 1, "refused"),
+        (401, 1, "check the endpoint"),
+        (503, 3, "unavailable"),
+        (None, 3, "TimeoutError"),
+    ],
 )
 def test_only_passing_failures_are_retried(outcome, calls, message):
     seen = []
@@ -104,7 +109,10 @@ def test_batches_fail_whole_and_the_job_keeps_its_request_limit(spark, odd, tmp_
         for row in records
     ]
     assert_rows(result, expected, "record_id")
-    assert grouped(rows_of(spark.read.parquet(f"{tmp_path}/failed_batches")), "batch_id").keys() == failed
+    assert (
+        grouped(rows_of(spark.read.parquet(f"{tmp_path}/failed_batches")), "batch_id").keys()
+        == failed
+    )
 
     spans = [json.loads(file.read_text()) for file in (tmp_path / "calls").iterdir()]
     events = sorted((moment, step) for span in spans for moment, step in zip(span, (1, -1)))

@@ -13,7 +13,9 @@ from tests.support import LAST_DECIMAL, assert_rows, grouped, plan_of, rows_of,
 
 
 def nonzero(tables):
-    return {row["chunk_id"]: row["embedding"] for row in tables.store_vectors if any(row["embedding"])}
+    return {
+        row["chunk_id"]: row["embedding"] for row in tables.store_vectors if any(row["embedding"])
+    }
 
 
 def existing(tables):
@@ -29,7 +31,9 @@ def members(points, centroids):
 def moved(points, centroids, iterations=1):
     for _ in range(iterations):
         sums = [group.sum(axis=0) for group in members(points, centroids)]
-        centroids = models.unit([total if total.any() else old for total, old in zip(sums, centroids)])
+        centroids = models.unit(
+            [total if total.any() else old for total, old in zip(sums, centroids)]
+        )
     return centroids
 
 
@@ -85,7 +89,11 @@ def test_fewer_directions_give_fewer_lists(spark):
 
 def test_ivf_list_health(spark, tables):
     points, (list_ids, centroids) = models.unit(list(nonzero(tables).values())), existing(tables)
-    assert_rows(indexing.ivf_list_health(spark, tables.path), described(list_ids, points, centroids), "list_id")
+    assert_rows(
+        indexing.ivf_list_health(spark, tables.path),
+        described(list_ids, points, centroids),
+        "list_id",
+    )
 
 
 def test_members_that_cancel_out_have_no_drift(spark):

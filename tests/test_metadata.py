@@ -17,7 +17,16 @@ def assert_members(result, expected, *key):
 
 
 def test_only_whole_valid_json_is_parsed(spark):
-    valid = ["null", " 1 ", '"a"', "[]", '{"a": {"b": 1, "b": 2}}', '{"a": 1e400}', "-0.0", "\n{}\t"]
+    valid = [
+        "null",
+        " 1 ",
+        '"a"',
+        "[]",
+        '{"a": {"b": 1, "b": 2}}',
+        '{"a": 1e400}',
+        "-0.0",
+        "\n{}\t",
+    ]
     # Corrupted on purpose for this test.
     broken = ["", " ", "{} x", "{}{}", "{}]", "1,2", "1,2]", '{"a": 1,}', '{"a": NaN}', '{"a": 01}']
     broken += ["{a: 1}", '{"a": "\t"}', "﻿{}", "{} // note", '"\\x"', '"open', "[1", "tru"]
@@ -46,4 +55,6 @@ def test_decode_metadata(spark, tables):
 
 
 def test_build_chunk_records(spark, tables):
-    assert_rows(chunking.build_chunk_records(spark, tables.path), models.records(tables), "record_id")
+    assert_rows(
+        chunking.build_chunk_records(spark, tables.path), models.records(tables), "record_id"
+    )

@@ -90,11 +90,20 @@ def test_an_empty_side_gives_no_hits(sides, strategy):
     queries, vectors = sides
     for match in (Match(), Match(cell="shelf")):
         assert nearest(queries, vectors.limit(0), 5, match, dimension=3).isEmpty()
-        assert nearest(queries.limit(0), vectors, 5, match, 3, many_queries=strategy == "blocks").isEmpty()
+        assert nearest(
+            queries.limit(0), vectors, 5, match, 3, many_queries=strategy == "blocks"
+        ).isEmpty()
 
 
 def test_one_vector_against_a_worked_example(spark):
-    rows = {"f": [0, 0, 0], "e": [-1, 0, 0], "d": [0, 1, 0], "c": [1, 1, 0], "b": [2, 0, 0], "a": [1, 0, 0]}
+    rows = {
+        "f": [0, 0, 0],
+        "e": [-1, 0, 0],
+        "d": [0, 1, 0],
+        "c": [1, 1, 0],
+        "b": [2, 0, 0],
+        "a": [1, 0, 0],
+    }
     vectors = spark.createDataFrame(list(rows.items()), "chunk_id string, embedding array<int>")
     hits = sorted(search_vector([1, 0, 0], vectors, k=10).collect())
     assert [hit[1:] for hit in hits] == list(zip("abcdef", [1, 1, 0.707106781, 0, -1, None]))
@@ -110,7 +119,12 @@ def test_cosine_of_two_columns(spark):
         rows = spark.createDataFrame(pairs, "a array<float>, b array<float>").coalesce(1)
         return [row[0] for row in rows.select(cosine("a", "b")).collect()]
 
-    pairs = ([3.0, 4.0], [3e30, 0.0]), (None, [1.0, 0.0]), ([0.0, 0.0], [1.0, 0.0]), ([1.0, 0.0], [-2.0, 0.0])
+    pairs = (
+        ([3.0, 4.0], [3e30, 0.0]),
+        (None, [1.0, 0.0]),
+        ([0.0, 0.0], [1.0, 0.0]),
+        ([1.0, 0.0], [-2.0, 0.0]),
+    )
     assert scores(*pairs) == [0.6, None, None, -1]
     assert scores((None, None)) == [None]
     with pytest.raises(Exception, match="differ in dimension"):
@@ -136,15 +150,22 @@ def test_sums_are_added_in_a_tree_when_there_are_many(spark, monkeypatch):
 
 def test_search_diverse(spark, tables):
     chunks = grouped(tables.store_chunks, "id")
-    vectors = {row["chunk_id"]: row["embedding"] for row in tables.store_vectors if any(row["embedding"])}
+    vectors = {
+        row["chunk_id"]: row["embedding"] for row in tables.store_vectors if any(row["embedding"])
+    }
     corpus = models.Corpus({key: vector for key, vector in vectors.items() if key in chunks})
     units, expected = {key: models.unit(vector) for key, vector in vectors.items()}, []
     for query in (row for row in tables.saved_queries if models.is_usable(row["embedding"])):
-        candidates, direction = dict(corpus.ranking(query["embedding"])[:20]), models.unit(query["embedding"])
+        candidates, direction = (
+            dict(corpus.ranking(query["embedding"])[:20]),
+            models.unit(query["embedding"]),
+        )
         picks = list(candidates)[:1]
         while len(picks) < 5:
             gains = {
-                key: round(units[key] @ direction - max(units[key] @ units[pick] for pick in picks), 9)
+                key: round(
+                    units[key] @ direction - max(units[key] @ units[pick] for pick in picks), 9
+                )
                 for key in sorted(candidates.keys() - picks)
             }
             picks.append(max(gains, key=gains.get))

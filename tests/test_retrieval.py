@@ -6,7 +6,7 @@ from chunkwell import HashingEmbedder, build_index, delete_documents, ingest_tex
 from chunkwell.plans import retrieval
 from chunkwell.store import CENTROIDS
 from tests import models
-from tests.support import assert_rows, rows_of, share_right
+from tests.support import assert_rows, share_right
 
 
 def test_ingest_and_retrieve(spark, tables):
@@ -52,15 +52,22 @@ def test_retrieve_indexed(spark, tables, store, probes):
 
 def test_the_index_follows_loads_and_deletions(spark, store):
     def load(**texts):
-        ingest_texts(store, spark.createDataFrame(list(texts.items()), "filepath string, text string"))
+        ingest_texts(
+            store, spark.createDataFrame(list(texts.items()), "filepath string, text string")
+        )
 
     def found(**options):
-        return [hit.chunk_text for hit in retrieve(store, "red fox", 9, **options).orderBy("rank").collect()]
+        return [
+            hit.chunk_text
+            for hit in retrieve(store, "red fox", 9, **options).orderBy("rank").collect()
+        ]
 
     load(a="red fox", b="red hen", c="blue whale", d="the red fox ran")
     build_index(store, lists=2)
     load(a="?", e="fox red")
-    delete_documents(store, spark.createDataFrame([("d", None)], "filepath string, chunk_index int"))
+    delete_documents(
+        store, spark.createDataFrame([("d", None)], "filepath string, chunk_index int")
+    )
     assert found(probes=2) == ["fox red", "red hen", "blue whale"]
     assert found() == ["fox red", "red hen", "blue whale", "?"]
 

@@ -81,20 +81,34 @@ def test_store_tables(spark, tables, store):
         for column in rows[0]:
             values = [row[column] for row in rows if row[column] is not None]
             expected.append(
-                {"table_name": table.name, "column_name": column, "required": column not in optional}
+                {
+                    "table_name": table.name,
+                    "column_name": column,
+                    "required": column not in optional,
+                }
                 | {"n_rows": len(rows), "n_nulls": len(rows) - len(values)}
                 | {"total_length": sum(map(len, values)) if column in measured else None}
             )
     assert len(expected) == 16
-    assert_rows(storage.store_tables(spark, tables.path, store.path), expected, "table_name", "column_name")
+    assert_rows(
+        storage.store_tables(spark, tables.path, store.path), expected, "table_name", "column_name"
+    )
     in_files = spark.read.parquet(*store.snapshot().chunks.inputFiles()).schema
-    assert [column.metadata for column in in_files] == [column.metadata for column in CHUNKS.columns]
+    assert (
+        [column.metadata for column in in_files] == [column.metadata for column in CHUNKS.columns]
+    )
 
 
 def test_assign_ids(spark, tables):
     stored_documents = {row["filepath"]: row["id"] for row in tables.store_documents}
-    stored_chunks = {(row["document_id"], row["chunk_index"]): row["id"] for row in tables.store_chunks}
-    fed = {(row["filepath"], row["chunk_index"]) for row in models.records(tables) if row["status"] == "ok"}
+    stored_chunks = {
+        (row["document_id"], row["chunk_index"]): row["id"] for row in tables.store_chunks
+    }
+    fed = {
+        (row["filepath"], row["chunk_index"])
+        for row in models.records(tables)
+        if row["status"] == "ok"
+    }
     result = rows_of(storage.assign_ids(spark, tables.path))
     assert sorted((row["filepath"], row["chunk_index"]) for row in result) == sorted(fed)
 
@@ -106,14 +120,25 @@ def test_assign_ids(spark, tables):
         document = stored_documents.get(row["filepath"])
         chunk = stored_chunks.get((document, row["chunk_index"]))
         assert (row["stored_document_id"], row["stored_chunk_id"]) == (document, chunk)
-        assert row["document_id"] not in taken_documents if document is None else row["document_id"] == document
-        assert row["chunk_id"] not in stored_chunks.values() if chunk is None else row["chunk_id"] == chunk
+        assert (
+            row["document_id"] not in taken_documents
+            if document is None
+            else row["document_id"] == document
+        )
+        assert (
+            row["chunk_id"] not in stored_chunks.values()
+            if chunk is None
+            else row["chunk_id"] == chunk
+        )
 
 
 def test_new_ids_are_distinct_and_independent_of_row_order(spark):
     keys = spark.range(200_000).selectExpr("id AS key", "if(id < 10, id, NULL) AS stored")
     first, second = (
-        ids.fill_ids(rows, ["key"], 9, "stored", "id") for rows in (keys, keys.orderBy("key", ascending=False))
+        ids.fill_ids(rows, ["key"], 9, "stored", "id") for rows in (
+            keys,
+            keys.orderBy("key", ascending=False),
+        )
     )
     assert first.select("id").distinct().count() == 200_000
     assert first.exceptAll(second).isEmpty()
@@ -123,25 +148,38 @@ def test_upsert_documents(spark, tables, store):
     expected = {row["filepath"]: row | {"action": "kept"} for row in tables.store_documents}
     unnamed = []
     for record in models.once(tables.chunk_feed, "record_id", "received_at"):
-        names = {key: models.keys_of(record["metadata"]).get(key) for key in ("filepath", "filename")}
+        names = {
+            key: models.keys_of(record["metadata"]).get(key) for key in ("filepath", "filename")
+        }
         if not all(isinstance(name, str) for name in names.values()):
             unnamed.append(record)
             continue
         new = names | {"created_at": record["received_at"], "action": "inserted"}
         row = expected.setdefault(names["filepath"], new)
-        row.update(updated_at=record["received_at"], action=row["action"].replace("kept", "updated"))
+        row.update(
+            updated_at=record["received_at"], action=row["action"].replace("kept", "updated")
+        )
     result = storage.upsert_documents(spark, tables.path, store.path)
     assert_rows(result.drop("id"), expected.values(), "filepath")
     assert result.select("id").distinct().count() == len(expected)
     assert_stored_ids_kept(store, tables)
-    assert_rows(store.snapshot().report("records_without_file").select("record_id"), unnamed, "record_id")
+    assert_rows(
+        store.snapshot().report("records_without_file").select("record_id"), unnamed, "record_id"
+    )
 
 
 def test_upsert_chunks(spark, tables, store):
-    expected = {(row["document_id"], row["chunk_index"]): row | {"action": "kept"} for row in tables.store_chunks}
+    expected = {
+        (row["document_id"], row["chunk_index"]): row | {"action": "kept"}
+        for row in tables.store_chunks
+    }
     valid = models.valid_staged(tables)
     for staged in valid:
-        new = {"document_id": staged["doc_id"], "created_at": staged["staged_at"], "action": "inserted"}
+        new = {
+            "document_id": staged["doc_id"],
+            "created_at": staged["staged_at"],
+            "action": "inserted",
+        }
         row = expected.setdefault((staged["doc_id"], staged["chunk_index"]), new)
         row.update(staged, chunk_text=staged["page_content"], metadata=staged["metadata_json"])
         row["action"] = row["action"].replace("kept", "updated")

@@ -64,7 +64,12 @@ def hourly(tables):
 
 def test_stream_ingest_files(spark, tables, store):
     expected = models.Shelf().load(*models.loadable(tables)).rows()
-    assert_rows(streams.stream_ingest_files(spark, tables.path, store.path), expected, "filepath", "chunk_index")
+    assert_rows(
+        streams.stream_ingest_files(spark, tables.path, store.path),
+        expected,
+        "filepath",
+        "chunk_index",
+    )
     assert store.snapshot().version == 3
 
 
@@ -76,11 +81,15 @@ def test_late_files_never_overwrite_newer_ones(spark, odd, store):
     log = read_table(spark, odd.path, "source_files")
     run_backwards_with_crashes(spark, log, "added_at", stream_deliveries, store)
     shelf = models.Shelf().load(*models.loadable(odd))
-    chunks = contents(store).select("filepath", "chunk_index", "chunk_text", "embedding", "created_at")
+    chunks = contents(store).select(
+        "filepath", "chunk_index", "chunk_text", "embedding", "created_at"
+    )
     assert_rows(chunks, shelf.rows(), "filepath", "chunk_index")
     assert_rows(store.snapshot().documents.drop("id"), shelf.documents.values(), "filepath")
     refused = [row for row in models.deliveries(odd) if row["status"] != "ok"]
-    assert_rows(store.snapshot().report("refused_deliveries").drop("n_bytes"), refused, "delivery_id")
+    assert_rows(
+        store.snapshot().report("refused_deliveries").drop("n_bytes"), refused, "delivery_id"
+    )
 
 
 def test_activity_counts_nothing_twice(spark, odd, store):
@@ -102,6 +111,8 @@ def test_a_repeated_row_never_takes_two_places(spark, odd, store):
     def job(results, stream):
         return stream_matches(results, read_table(spark, odd.path, "saved_queries"), stream)
 
-    run_backwards_with_crashes(spark, read_table(spark, odd.path, "staged_chunks"), "staged_at", job, store)
+    run_backwards_with_crashes(
+        spark, read_table(spark, odd.path, "staged_chunks"), "staged_at", job, store
+    )
     expected = odd.sql(streams_sql.STANDING_MATCHES).to_pylist()
     assert_rows(store.snapshot().read(MATCHES), expected, "query_id", "rank")
