@@ -14,14 +14,17 @@ from chunkwell.operators.validation import committed_rows, judge_transactions, v
 from chunkwell.session import concurrently, materialize, work_table
 from chunkwell.sources.database import Database
 from chunkwell.sources.delimited import dump_table, restore_table
-from chunkwell.store import CORE_TABLES, Store
+from chunkwell.store import CORE_TABLES, Store, Table
 
 
 def dump_store(store: Store, folder: str) -> None:
     """Write one version of the store as a folder of comma-separated files per table."""
     snapshot = store.snapshot()
-    dumps = (partial(dump_table, table, snapshot.read(table), folder) for table in CORE_TABLES)
-    concurrently(store.spark, *dumps)
+
+    def dump(table: Table) -> None:
+        dump_table(table, snapshot.read(table, spread=True), folder)
+
+    concurrently(store.spark, *(partial(dump, table) for table in CORE_TABLES))
 
 
 def restore_store(store: Store, folder: str, dimension: int = DIMENSION) -> None:

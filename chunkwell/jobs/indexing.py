@@ -8,13 +8,14 @@ from chunkwell.defaults import LISTS
 from chunkwell.operators.centroids import Centroids, refine_centroids, train_centroids
 from chunkwell.operators.ivf import assign_lists
 from chunkwell.session import concurrently
-from chunkwell.store import CENTROIDS, INDEX, Store, Transaction
+from chunkwell.store import CENTROIDS, EMBEDDINGS, INDEX, Store, Transaction
 
 
 def build_index(store: Store, lists: int = LISTS) -> DataFrame:
     """Train ``lists`` centroids on the stored vectors and file the vectors under them."""
     with store.transaction() as draft:
-        return write_index(draft, train_centroids(draft.embeddings, lists, draft.dimension))
+        vectors = draft.read(EMBEDDINGS, spread=True)
+        return write_index(draft, train_centroids(vectors, lists, draft.dimension))
 
 
 def index_with(store: Store, centroids: DataFrame, iterations: int = 0) -> DataFrame:
@@ -22,7 +23,7 @@ def index_with(store: Store, centroids: DataFrame, iterations: int = 0) -> DataF
     with store.transaction() as draft:
         model = Centroids.collect(centroids, draft.dimension)
         if iterations:
-            model = refine_centroids(draft.embeddings, model, iterations)
+            model = refine_centroids(draft.read(EMBEDDINGS, spread=True), model, iterations)
         return write_index(draft, model)
 
 

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chunkwell.defaults import DIMENSION, LISTS, SIMILARITY_DECIMALS
-from chunkwell.functions.matrices import directions, from_matrix, in_blocks, to_matrix, unit_rows
+from chunkwell.defaults import DIMENSION, LISTS
+from chunkwell.functions.matrices import directions, from_matrix, unit_rows
 from chunkwell.functions.vectors import is_nonzero
-from chunkwell.operators.scoring import PAIRS_PER_PRODUCT
+from chunkwell.operators.scoring import PAIRS_PER_PRODUCT, STEPS, best_columns, cosine_steps
 from chunkwell.operators.totals import sum_batches
 from chunkwell.session import cached
 
 MAX_MODEL_BYTES = 128 << 20
 SEED_POOL = 512
+LEAST_ROWS_PER_PRODUCT = 128
 
 
 def max_lists(dimension: int) -> int:
@@ -59,17 +60,11 @@ class Centroids:
 
         Nearest means higher rounded cosine, then lower list id.
         """
-        places, cosines = [], []
-        step = max(PAIRS_PER_PRODUCT // max(self.matrix.shape), 1)
-        for block in np.split(vectors, range(step, len(vectors), step)):
-            scores = (unit_rows(block) @ self.matrix.T).round(SIMILARITY_DECIMALS) + 0.0
-            if count == 1:
-                best = scores.argmax(axis=1)[:, None]
-            else:
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :count].copy()
-            places.append(best)
-            cosines.append(np.take_along_axis(scores, best, axis=1))
-        return np.vstack(places), np.vstack(cosines)
+        step = max(PAIRS_PER_PRODUCT // max(self.matrix.shape), LEAST_ROWS_PER_PRODUCT)
+        blocks = np.split(vectors, range(step, len(vectors), step))
+        best = (best_columns(cosine_steps(unit_rows(rows), self.matrix), count) for rows in blocks)
+        places, steps = map(np.vstack, zip(*best))
+        return places, steps / STEPS + 0.0
 
 
 def train_centroids(
@@ -141,18 +136,15 @@ def _random_directions(points: DataFrame, count: int, dimension: int) -> np.ndar
     """The ``count`` distinct directions with the lowest hashes, whatever the partitioning."""
     mixer = np.random.default_rng(0).integers(1 << 63, size=dimension) | 1
 
-    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, units = np.empty(0, np.int64), np.empty((0, dimension))
-        for batch in in_blocks(batches):
-            fresh = directions(batch["embedding"])
-            fresh_hashes = np.rint(fresh * 1e6).astype(np.int64) @ mixer
-            hashes, firsts = np.unique(np.append(hashes, fresh_hashes), return_index=True)
-            hashes, units = hashes[:count], np.vstack([units, fresh])[firsts[:count]]
-        yield pa.record_batch({"hash": hashes, "direction": from_matrix(units)})
-
-    candidates = points.mapInArrow(lowest, "hash bigint, direction array<double>")
-    pool = candidates.dropDuplicates(["hash"]).orderBy("hash").limit(count).toArrow()
-    return to_matrix(pool["direction"]).reshape(len(pool), dimension)
+    @F.arrow_udf("bigint")
+    def direction_hash(embeddings: pa.Array) -> pa.Array:
+        return pa.array(np.rint(directions(embeddings) * 1e6).astype(np.int64) @ mixer)
+
+    hashed = points.withColumn("hash", direction_hash.asNondeterministic()("embedding"))
+    lowest = hashed.select("hash").distinct().orderBy("hash").limit(count)
+    last = lowest.selectExpr("max(hash)").first()[0]
+    pool = hashed.where(F.col("hash") <= last).dropDuplicates(["hash"]).toArrow().sort_by("hash")
+    return directions(pool["embedding"]).reshape(len(pool), dimension)
 
 
 def _covering(pool: np.ndarray, count: int) -> np.ndarray:

@@ -33,7 +33,6 @@ from chunkwell.session import checkpointed, materialize
 
 QUERY_BLOCK_BYTES = 8 << 20
 VECTOR_BLOCK_BYTES = 24 << 20
-MAX_BROADCAST_HITS = 200_000
 MAX_PUSHED_CELLS = 1000
 TILES_PER_TASK = 8
 MAX_TASKS_PER_CORE = 32
@@ -71,9 +70,7 @@ def nearest(
         ranked = top_per_group(hits, [match.query_id], match.order, depth or 0)
     else:
         ranked = rank_all(materialize(hits, "hits"), match.query_id, "similarity", match.tie_break)
-    ranked = ranked.where("rank <= k").drop("k")
-    few = block is not None and (pc.sum(block["k"]).as_py() or 0) <= MAX_BROADCAST_HITS
-    return F.broadcast(ranked) if few else ranked
+    return ranked.where("rank <= k").drop("k")
 
 
 def at_least(

@@ -41,7 +41,7 @@ def search_texts(
     centroids: Centroids | None = None,
     probes: int = PROBES,
 ) -> DataFrame:
-    """Hits for each distinct text among the open requests.
+    """Written hits for each distinct text among the open requests.
 
     ``vectors`` must come from the same embedder. The search is exact unless ``centroids`` are
     given, in which case ``vectors`` is their index.
@@ -49,15 +49,16 @@ def search_texts(
     texts = asked.groupBy("query_id", "query_text").agg(F.expr("max(k) AS k"))
     queries = checkpointed(with_embedding(texts, embedder, "query_text").drop("query_text"))
     if centroids is not None:
-        return search_index(queries, vectors, centroids, "k", probes).drop("list_id")
-    return nearest(
-        queries, vectors.select("chunk_id", "embedding"), "k", dimension=embedder.dimension
-    )
+        hits = search_index(queries, vectors, centroids, "k", probes).drop("list_id")
+    else:
+        vectors = vectors.select("chunk_id", "embedding")
+        hits = nearest(queries, vectors, "k", dimension=embedder.dimension)
+    return materialize(hits, "hits")
 
 
 def answer_requests(asked: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFrame:
     """Hand each open request the first ``k`` hits of its text, with chunk text and metadata."""
-    found = fetch_chunks(materialize(hits, "hits"), chunks, "chunk_text", "metadata")
+    found = fetch_chunks(hits, chunks, "chunk_text", "metadata")
     answers = salted_join(
         asked.drop("query_text", "top_k"), found, ["query_id"], ["hash(request_id)"]
     )

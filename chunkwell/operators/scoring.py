@@ -97,8 +97,7 @@ class BlockScorer:
         queries = self.directions[asking]
         if queries.shape[1] != block.shape[1]:
             raise ValueError(f"Vectors differ in dimension: {[queries.shape[1], block.shape[1]]}")
-        steps = (queries * STEPS) @ block.T
-        np.rint(steps, out=steps)
+        steps = cosine_steps(queries, block)
         steps[~queries.any(axis=1)] = UNDEFINED
         steps[:, ~block.any(axis=1)] = UNDEFINED
         if self.match.other:
@@ -109,25 +108,40 @@ class BlockScorer:
     def _select(
         self, steps: np.ndarray, asking: np.ndarray, rivals: pa.RecordBatch
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, column and score of the hits in a matrix of scores.
-
-        Score and column are packed into one exact number that falls with the column. Columns are
-        in tie-break order, so a plain partial sort settles any number of ties.
-        """
+        """Row, column and score of the hits in a matrix whose columns are in tie-break order."""
         if self.match.threshold is not None:
             rows, columns = np.nonzero(steps / STEPS >= max(self.match.threshold, -1.0))
             return rows, columns, steps[rows, columns]
-        width = steps.shape[1]
-        steps *= width
-        steps += np.arange(width - 1.0, -1.0, -1.0)
-        if self.match.one_per:
-            _, order, starts = group_rows(rivals[self.match.one_per])
-            steps = np.maximum.reduceat(steps[:, order], starts, axis=1)
-        k = self.k[asking, None]
-        depth = min(k.max(), steps.shape[1])
-        steps.partition(-depth, axis=1)
-        scores, from_end = np.divmod(np.sort(steps[:, -depth:], axis=1)[:, ::-1], width)
-        ranks, floor = np.arange(1, depth + 1), self.floor[asking, None]
+        k, floor = self.k[asking, None], self.floor[asking, None]
+        groups = rivals[self.match.one_per] if self.match.one_per else None
+        columns, scores = best_columns(steps, k.max(), groups)
+        ranks = np.arange(1, scores.shape[1] + 1)
         wanted = (ranks <= k) & (scores >= floor)
         self.floor[asking] = np.where(wanted & (ranks == k), scores, floor).max(axis=1)
-        return np.nonzero(wanted)[0], width - 1 - from_end[wanted].astype(np.int64), scores[wanted]
+        return np.nonzero(wanted)[0], columns[wanted], scores[wanted]
+
+
+def cosine_steps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The rounded cosine, in ``STEPS``, of each unit row of ``left`` with each one of ``right``."""
+    steps = (left * STEPS) @ right.T
+    return np.rint(steps, out=steps)
+
+
+def best_columns(
+    steps: np.ndarray, count: int, groups: pa.Array | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``count`` best columns and their scores, at most one from each of ``groups``.
+
+    Ties go to the lower column. Score and column are packed into one exact number, in place, so
+    that a plain partial sort settles any number of ties.
+    """
+    width = steps.shape[1]
+    steps *= width
+    steps += np.arange(width - 1.0, -1.0, -1.0)
+    if groups is not None:
+        _, order, starts = group_rows(groups)
+        steps = np.maximum.reduceat(steps[:, order], starts, axis=1)
+    if count < steps.shape[1]:
+        steps.partition(-count, axis=1)
+    scores, from_end = np.divmod(np.sort(steps[:, -count:], axis=1)[:, ::-1], width)
+    return width - 1 - from_end.astype(np.int64), scores

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from chunkwell.functions.matrices import in_blocks
 
-MAX_COLLECTED_BYTES = 128 << 20
+MAX_COLLECTED_BYTES = 16 << 20
 MAX_FAN_IN = 1024
 
 Term = Callable[[pa.RecordBatch], np.ndarray]

@@ -91,7 +91,11 @@ def build_chunk_records(feed: DataFrame) -> DataFrame:
 def validate_staged(
     staged: DataFrame, documents: DataFrame, dimension: int = DIMENSION
 ) -> DataFrame:
-    """Judge each embedded chunk by the rules of the tables it would be written to."""
+    return judge_staged(staged, documents, dimension).dropDuplicates(["stage_id"])
+
+
+def judge_staged(staged: DataFrame, documents: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+    """Judge each embedded chunk by the rules of the store's tables. Repeated rows stay."""
     known = documents.selectExpr("id AS doc_id", "true AS known")
     status = f"""CASE
         WHEN page_content IS NULL OR chunk_index IS NULL OR embedding IS NULL THEN 'null_field'
@@ -99,10 +103,9 @@ def validate_staged(
         WHEN metadata_json IS NOT NULL AND parsed IS NULL THEN 'bad_json'
         ELSE coalesce({defect("embedding", dimension)}, 'ok')
     END"""
-    return (
-        with_parsed(salted_join(staged, known, ["doc_id"], ["stage_id"], "left"), "metadata_json")
-        .selectExpr(*staged.columns, f"{status} AS status", "array_size(embedding) AS dimension")
-        .dropDuplicates(["stage_id"])
+    filed = salted_join(staged, known, ["doc_id"], ["stage_id"], "left")
+    return with_parsed(filed, "metadata_json").selectExpr(
+        *staged.columns, f"{status} AS status", "array_size(embedding) AS dimension"
     )
 
 

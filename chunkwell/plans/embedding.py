@@ -18,7 +18,7 @@ from chunkwell.operators.chunking import chunk_documents
 from chunkwell.operators.embedding import with_embedding
 from chunkwell.operators.retrieval import compare_models
 from chunkwell.operators.validation import loadable_deliveries
-from chunkwell.plans.inputs import exported_store, open_store, output_folder, read_tables
+from chunkwell.plans.inputs import exported_store, output_folder, read_tables
 from chunkwell.plans.retrieval import ANSWER
 from chunkwell.session import work_table
 from chunkwell.sources.tables import read_table, write_table
@@ -118,14 +118,18 @@ def compare_embedders(
 
 
 def embed_with_cache(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cache_dir: str | None = None
 ) -> DataFrame:
-    """Write a vector for every delivered chunk through a cache, and report the saving per day."""
-    cache = open_store(spark, output_dir)
+    """Write a vector for every delivered chunk through a cache, and report the saving per day.
+
+    The cache is kept in the output's ``cache`` folder, unless ``cache_dir`` names an earlier one.
+    """
+    folder = output_folder(spark, output_dir)
+    cache = Store(spark, cache_dir or f"{folder}/cache")
     files = loadable_deliveries(read_table(spark, data_dir, "source_files"))
     with work_table(chunk_documents(files, ["delivery_id", "added_at"]), "chunks") as chunks:
         vectors, added = embedding.embed_with_cache(cache, chunks)
-        vectors = write_table(vectors.drop("chunk_text"), f"{cache.path}/chunk_vectors")
+        vectors = write_table(vectors.drop("chunk_text"), f"{folder}/chunk_vectors")
     needed = vectors.selectExpr("date(added_at) AS load_date", "end_char - start_char AS needed")
     embedded = added.selectExpr("date(first_seen_at) AS load_date", "n_chars AS embedded")
     return (

@@ -30,7 +30,7 @@ def refine_centroids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, iterations: int = 10
 ) -> DataFrame:
     """Retrain the existing centroids on the present vectors, and write the new ones."""
-    vectors = read_table(spark, data_dir, "store_vectors")
+    vectors = read_table(spark, data_dir, "store_vectors", spread=True)
     refined = centroids.refine_centroids(vectors, _existing(spark, data_dir), iterations)
     written = write_table(refined.to_frame(spark), f"{output_folder(spark, output_dir)}/centroids")
     shown = F.expr(f"transform(centroid, value -> round(value, {SIMILARITY_DECIMALS}))")
@@ -88,9 +88,8 @@ def related_chunks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
 ) -> DataFrame:
     """Write "more like this" links from every chunk to similar chunks of other documents."""
-    links = related.related_chunks(
-        *read_tables(spark, data_dir, "store_vectors", "store_chunks"), k
-    )
+    vectors = read_table(spark, data_dir, "store_vectors", spread=True)
+    links = related.related_chunks(vectors, read_table(spark, data_dir, "store_chunks"), k)
     return write_table(links, f"{output_folder(spark, output_dir)}/links")
 
 

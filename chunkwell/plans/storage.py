@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chunkwell.jobs import exchange, feeds, maintenance
 from chunkwell.operators import ids, search, upserts
 from chunkwell.operators.reports import profile_table
-from chunkwell.operators.validation import ACCEPTED, REFUSED, build_chunk_records, validate_staged
+from chunkwell.operators.validation import ACCEPTED, REFUSED, build_chunk_records, judge_staged
 from chunkwell.plans.inputs import (
     EXPORTS,
     contents,
@@ -70,12 +70,10 @@ def validate_staged_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Say which rule, if any, each staged row breaks, and write the refused rows."""
-    judged = validate_staged(*read_tables(spark, data_dir, "staged_chunks", "store_documents"))
-    folder = output_folder(spark, output_dir)
-    verdicts = judged.select("stage_id", "load_id", "status", "dimension")
-    verdicts = write_table(verdicts, f"{folder}/verdicts")
-    verdicts.where(REFUSED).write.parquet(f"{folder}/refused_rows")
-    return verdicts
+    judged = judge_staged(*read_tables(spark, data_dir, "staged_chunks", "store_documents"))
+    refused = judged.where(REFUSED).dropDuplicates(["stage_id"])
+    refused.write.parquet(f"{output_folder(spark, output_dir)}/refused_rows")
+    return judged.select("stage_id", "load_id", "status", "dimension").distinct()
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:

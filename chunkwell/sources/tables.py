@@ -67,12 +67,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def spread_if_small(rows: DataFrame, *paths: str) -> DataFrame:
-    """Repartition rows whose files are too small to give each core a split; leave others alone."""
+    """Repartition rows whose files have too few row groups to occupy the cores, and no others."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     size = sum(Location(spark, path).size() for path in paths)
     tasks = min(cores, size // LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * FULL_SPLIT_BYTES else rows
+    if tasks < 2 or size >= cores * FULL_SPLIT_BYTES:
+        return rows
+    busy = len(rows.selectExpr("spark_partition_id()").distinct().take(tasks))
+    return rows.repartition(tasks) if 2 * busy <= tasks else rows
 
 
 def write_table(

@@ -159,7 +159,7 @@ def test_embed_with_cache(spark, tables, tmp_path):
         "delivery_id bigint, chunk_index int, chunk_text string, added_at timestamp_ntz",
     )
     embedder = RecordingEmbedder(spark)
-    assert jobs.embed_with_cache(Store(spark, tmp_path), later, embedder)[0].count() == 3
+    assert jobs.embed_with_cache(Store(spark, tmp_path / "cache"), later, embedder)[0].count() == 3
     embedder.assert_saw(["never seen"])
 
 
