@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from chunkwell.defaults import DIMENSION
 from chunkwell.embedders.base import Embedder
 
 TOKEN = re.compile(r"[^\W_]+")
+REMEMBERED_WORDS = 200_000
+REMEMBERED_LENGTH = 40
 
 
 @dataclass(frozen=True)
@@ -42,17 +45,31 @@ class HashingEmbedder(Embedder):
         """Text number and bucket of every token. Python sees each distinct word only once."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        parts = pa.array(
-            [TOKEN.findall(word.lower()) for word in words.dictionary.to_pylist()],
-            pa.list_(pa.string()),
-        )
-        tokens = parts.flatten().dictionary_encode()
-        buckets = pa.array(map(self._bucket, tokens.dictionary.to_pylist()), pa.int32())
-        by_word = pa.ListArray.from_arrays(parts.offsets, buckets.take(tokens.indices))
-        used = by_word.take(words.indices)
+        buckets = [self._buckets[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        used = pa.array(buckets, pa.list_(pa.int32())).take(words.indices)
         rows = pc.list_parent_indices(split).take(pc.list_parent_indices(used))
         return rows.to_numpy(), used.flatten().to_numpy()
 
+    @cached_property
+    def _buckets(self) -> _WordBuckets:
+        return _WordBuckets(2 * self.dimension)
+
+
+class _WordBuckets(dict):
+    """The buckets of the tokens in each word, remembered up to a bound and never pickled."""
+
+    def __init__(self, count: int):
+        self.count = count
+
+    def __missing__(self, word: str) -> list[int]:
+        buckets = [self._bucket(token) for token in TOKEN.findall(word.lower())]
+        if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_LENGTH:
+            self[word] = buckets
+        return buckets
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self.count,)
+
     def _bucket(self, token: str) -> int:
         digest = hashlib.md5(token.encode(), usedforsecurity=False).hexdigest()
-        return int(digest[:15], 16) % (2 * self.dimension)
+        return int(digest[:15], 16) % self.count

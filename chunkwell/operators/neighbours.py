@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from chunkwell.defaults import DIMENSION, TOP_K
 from chunkwell.functions.matrices import in_blocks
 from chunkwell.functions.vectors import is_well_formed
+from chunkwell.operators.joins import salted_join
 from chunkwell.operators.ranking import MAX_GROUP_LIMIT, first_per_group, rank_all, top_per_group
 from chunkwell.operators.scoring import BlockScorer, Match
 from chunkwell.session import checkpointed, materialize
@@ -34,7 +35,7 @@ from chunkwell.session import checkpointed, materialize
 QUERY_BLOCK_BYTES = 8 << 20
 VECTOR_BLOCK_BYTES = 24 << 20
 MAX_PUSHED_CELLS = 1000
-TILES_PER_TASK = 8
+PAIRS_PER_TASK = 1 << 25
 MAX_TASKS_PER_CORE = 32
 ALL_VECTORS = Match()
 
@@ -156,52 +157,56 @@ def _cogrouped_hits(
 ) -> DataFrame:
     """Send each row to its own block on its side, once for every block of the other side."""
     schema = _hit_schema(queries, vectors, match)
-    query_rows = _rows_per_block(QUERY_BLOCK_BYTES, dimension)
-    vector_rows = _rows_per_block(VECTOR_BLOCK_BYTES, dimension)
     tile = ["query_block", "vector_block"]
     if match.cell:
         tile.append(match.cell)
         queries = queries.withColumn(match.cell, F.explode("cells"))
         queries = queries.withColumn("cells", F.array(match.cell))
-        grid = _blocks_per_cell(queries, match.cell, query_rows, "query_blocks").join(
-            _blocks_per_cell(vectors, match.cell, vector_rows, "vector_blocks"), match.cell
-        )
-        grid = materialize(grid, "grid")
-        tiles = grid.selectExpr("sum(query_blocks * vector_blocks)").first()[0] or 0
-        sized = [side.join(grid, match.cell) for side in (queries, vectors)]
-    else:
-        counts = {
-            "query_blocks": max(math.ceil(queries.count() / query_rows), 1),
-            "vector_blocks": max(math.ceil(vectors.count() / vector_rows), 1),
-        }
-        tiles = math.prod(counts.values())
-        grid = {name: F.lit(count).cast("long") for name, count in counts.items()}
-        sized = [side.withColumns(grid) for side in (queries, vectors)]
-
-    asking = sized[0].selectExpr(
+    counted_queries, counted_vectors, pairs = _with_counts(queries, vectors, match)
+    query_blocks = f"(1 + n_queries DIV {_rows_per_block(QUERY_BLOCK_BYTES, dimension)})"
+    vector_blocks = f"(1 + n_vectors DIV {_rows_per_block(VECTOR_BLOCK_BYTES, dimension)})"
+    asking = counted_queries.selectExpr(
         *queries.columns,
-        f"pmod(xxhash64({match.query_id}), query_blocks) AS query_block",
-        "explode(sequence(0L, vector_blocks - 1)) AS vector_block",
+        f"pmod(xxhash64({match.query_id}), {query_blocks}) AS query_block",
+        f"explode(sequence(0L, {vector_blocks} - 1)) AS vector_block",
     )
-    offered = sized[1].selectExpr(
+    offered = counted_vectors.selectExpr(
         *vectors.columns,
-        "explode(sequence(0L, query_blocks - 1)) AS query_block",
-        f"pmod(xxhash64({', '.join(match.tie_break)}), vector_blocks) AS vector_block",
+        f"explode(sequence(0L, {query_blocks} - 1)) AS query_block",
+        f"pmod(xxhash64({', '.join(match.tie_break)}), {vector_blocks}) AS vector_block",
     )
-    tasks = _task_count(tiles, queries.sparkSession.sparkContext.defaultParallelism)
+    tasks = _task_count(pairs, queries.sparkSession.sparkContext.defaultParallelism)
     asking, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asking, offered))
     return asking.cogroup(offered).applyInArrow(
         lambda queries, vectors: _score_tile(match, schema, queries, vectors), schema
     )
 
 
-def _blocks_per_cell(rows: DataFrame, cell: str, rows_per_block: int, name: str) -> DataFrame:
-    return rows.groupBy(cell).agg(F.expr(f"ceil(count(*) / {rows_per_block}) AS {name}"))
+def _with_counts(
+    queries: DataFrame, vectors: DataFrame, match: Match
+) -> tuple[DataFrame, DataFrame, float]:
+    """Both sides with the ``n_queries`` and ``n_vectors`` of their cell, and the pairs in all."""
+    if not match.cell:
+        counts = {"n_queries": queries.count(), "n_vectors": vectors.count()}
+        columns = {name: F.lit(count) for name, count in counts.items()}
+        return (
+            queries.withColumns(columns),
+            vectors.withColumns(columns),
+            math.prod(counts.values()),
+        )
+    asked = queries.groupBy(match.cell).agg(F.expr("count(*) AS n_queries"))
+    held = vectors.groupBy(match.cell).agg(F.expr("count(*) AS n_vectors"))
+    cells = materialize(asked.join(held, match.cell), "cells")
+    return (
+        salted_join(queries, cells, [match.cell], [f"hash({match.query_id})"]),
+        salted_join(vectors, cells, [match.cell], [f"hash({', '.join(match.tie_break)})"]),
+        cells.selectExpr("sum(n_queries * double(n_vectors))").first()[0] or 0,
+    )
 
 
-def _task_count(tiles: int, cores: int) -> int:
+def _task_count(pairs: float, cores: int) -> int:
     """Tiles cost far more time than bytes, so their tasks are not left to adaptive coalescing."""
-    return max(min(tiles, cores), min(tiles // TILES_PER_TASK, MAX_TASKS_PER_CORE * cores), 1)
+    return min(cores + int(pairs // PAIRS_PER_TASK), MAX_TASKS_PER_CORE * cores)
 
 
 def _scan(
