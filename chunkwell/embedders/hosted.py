@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
 from chunkwell.defaults import DIMENSION, HOSTED_MODEL, REQUESTS_IN_FLIGHT
@@ -35,7 +36,7 @@ class ServiceError(RuntimeError):
 class Answer(NamedTuple):
     """A text's vector, or the reason why it has none."""
 
-    embedding: list[float] | None
+    embedding: np.ndarray | None
     error: str | None
 
 
@@ -66,6 +67,7 @@ class HostedEmbedder(Embedder):
     model: str = HOSTED_MODEL
     dimension: int = DIMENSION
     send_dimension: bool = True
+    max_chars: int = 8000
     max_in_flight: int = REQUESTS_IN_FLIGHT
     requests_per_task: int = 2
     attempts: int = 5
@@ -76,8 +78,8 @@ class HostedEmbedder(Embedder):
         absent = [name for name in ("endpoint", "api_key", "model") if not getattr(self, name)]
         if absent:
             raise ValueError(f"The embedding service needs these settings: {', '.join(absent)}")
-        if min(self.max_in_flight, self.requests_per_task, self.attempts) < 1:
-            raise ValueError("max_in_flight, requests_per_task and attempts must be positive")
+        if min(self.max_chars, self.max_in_flight, self.requests_per_task, self.attempts) < 1:
+            raise ValueError("The limits of an embedding service must be positive")
 
     @classmethod
     def from_environment(cls, **settings) -> HostedEmbedder:
@@ -97,12 +99,23 @@ class HostedEmbedder(Embedder):
     def max_tasks(self) -> int:
         return max(self.max_in_flight // self.requests_per_task, 1)
 
-    def embed(self, texts: pa.Array) -> list[list[float]]:
-        answers = self.request_all(texts.to_pylist(), [uuid.uuid4().hex for _ in texts])
-        for answer in answers:
+    def embed(self, texts: pa.Array) -> np.ndarray:
+        """A text longer than ``max_chars`` gets the mean of its parts, weighted by length.
+
+        An empty text, which services refuse, has no parts and so gets zeros.
+        """
+        parts = [
+            (row, text[start : start + self.max_chars], len(text))
+            for row, text in enumerate(texts.to_pylist())
+            for start in range(0, len(text), self.max_chars)
+        ]
+        answers = self.request_all([part for _, part, _ in parts], [uuid.uuid4() for _ in parts])
+        vectors = np.zeros((len(texts), self.dimension))
+        for (row, part, length), answer in zip(parts, answers):
             if answer.error:
                 raise ServiceError(f"A text was not embedded: {answer.error}")
-        return [answer.embedding for answer in answers]
+            vectors[row] += np.multiply(answer.embedding, len(part) / length)
+        return vectors
 
     def request_all(self, texts: Sequence[str | None], request_ids: Sequence) -> list[Answer]:
         """One answer per text, in order, whichever request returns first."""
@@ -128,9 +141,15 @@ class HostedEmbedder(Embedder):
                 continue
             failure = f"HTTP {status}"
             if status == 200:
-                return Answer(json.loads(reply)["data"][0]["embedding"], None)
+                return Answer(self._vector_in(reply), None)
             if status in REFUSALS:
                 return Answer(None, f"refused ({failure})")
             if status < 500 and status not in PASSING_FAILURES:
                 raise ServiceError(f"{url} answered {failure}; check the endpoint, key and model")
         return Answer(None, f"unavailable ({failure})")
+
+    def _vector_in(self, reply: bytes) -> np.ndarray:
+        vector = np.array(json.loads(reply)["data"][0]["embedding"], np.float32)
+        if vector.shape != (self.dimension,):
+            raise ServiceError(f"{self.model} gave {vector.size} elements, not {self.dimension}")
+        return vector

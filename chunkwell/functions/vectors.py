@@ -18,9 +18,9 @@ def is_finite(vector: str) -> str:
     ``array_contains`` gives null for an array that holds a null, which spares a lambda and
     keeps the check inside generated code.
     """
-    return f"""(array_contains({vector}, float('NaN'))
+    return f"""((array_contains({vector}, float('NaN'))
         OR array_contains({vector}, float('Infinity'))
-        OR array_contains({vector}, float('-Infinity'))) <=> false"""
+        OR array_contains({vector}, float('-Infinity'))) <=> false)"""
 
 
 def is_nonzero(vector: str) -> str:
@@ -43,7 +43,7 @@ def defect(vector: str, dimension: int = DIMENSION) -> str:
     return f"""CASE
         WHEN {vector} IS NULL THEN 'null_vector'
         WHEN size({vector}) != {dimension} THEN 'wrong_dimension'
-        WHEN NOT ({is_finite(vector)}) THEN 'not_finite'
+        WHEN NOT {is_finite(vector)} THEN 'not_finite'
     END"""
 
 

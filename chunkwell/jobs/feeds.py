@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder
+from chunkwell.functions.text import time_literal
 from chunkwell.jobs.writes import (
     stamped,
     write_chunks,
@@ -35,9 +37,17 @@ FEED_ARRIVAL = {"received_at": "arrived_at", "record_id": "arrival_id"}
 def add_chunks(store: Store, feed: DataFrame, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
     """Embed and store ready-made chunks, each ``batch_id`` wholly or not at all.
 
-    Returns each batch's outcome, which also goes to the report ``batches``. An empty feed writes
-    nothing.
+    ``feed`` has ``chunk_text`` and JSON ``metadata`` that names the file and the position. Without
+    ``record_id``, ``batch_id`` and ``received_at`` it is one batch that arrives now. Returns each
+    batch's outcome, which also goes to the report ``batches``. An empty feed writes nothing.
     """
+    implied = {
+        "record_id": "xxhash64(chunk_text, metadata)",
+        "batch_id": "0L",
+        "received_at": time_literal(datetime.now()),
+    }
+    absent = [f"{value} AS {name}" for name, value in implied.items() if name not in feed.columns]
+    feed = feed.selectExpr("*", *absent)
     position = ["filepath", "chunk_index"]
     if feed.isEmpty():
         return judge_transactions(build_chunk_records(feed), "batch_id", position)

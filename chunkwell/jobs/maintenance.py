@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from chunkwell.operators.deletes import find_orphans
 from chunkwell.session import concurrently
 from chunkwell.store import CHUNKS, CORE_TABLES, INDEX, Store, Table, Transaction
 
+SEARCHED_TABLES = (*CORE_TABLES, INDEX)
+
 
 def create_store(
     store: Store,
@@ -62,14 +65,14 @@ def purge_orphans(store: Store) -> DataFrame:
     return orphans
 
 
-def compact(store: Store) -> None:
+def compact(store: Store, tables: Sequence[Table] = SEARCHED_TABLES) -> None:
     """Fold all changes into the tables, so that readers no longer merge them."""
     with store.transaction() as draft:
-        _compact(draft)
+        _compact(draft, tables)
 
 
-def _compact(store: Transaction) -> None:
-    concurrently(store.spark, *(partial(store.compact, table) for table in (*CORE_TABLES, INDEX)))
+def _compact(store: Transaction, tables: Sequence[Table] = SEARCHED_TABLES) -> None:
+    concurrently(store.spark, *(partial(store.compact, table) for table in tables))
 
 
 def _start_new(store: Transaction, dimension: int) -> None:

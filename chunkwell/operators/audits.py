@@ -46,19 +46,19 @@ def check_constraints(
         _repeated(vectors.where("stored"), "vector_id_unique", "chunk_id"),
         _dangling(chunks, "chunk_has_document", "document_id", documents),
         _dangling(vectors.where("stored"), "vector_has_chunk", "chunk_id", chunks.where("stored")),
-        _matching(
+        _counted(
             documents, document_not_null="id IS NULL OR filepath IS NULL OR filename IS NULL"
         ),
-        _matching(
+        _counted(
             chunks,
             chunk_not_null="stored AND id IS NULL OR document_id IS NULL "
             "OR chunk_text IS NULL OR chunk_index IS NULL",
         ),
-        _matching(
+        _counted(
             vectors,
             vector_not_null="stored AND chunk_id IS NULL OR embedding IS NULL",
             vector_dimension=f"array_size(embedding) != {dimension}",
-            vector_finite=f"embedding IS NOT NULL AND NOT ({is_finite('embedding')})",
+            vector_finite=f"embedding IS NOT NULL AND NOT {is_finite('embedding')}",
         ),
     ]
     return reduce(DataFrame.union, counts).toDF("rule", "in_store", "with_staged")
@@ -86,7 +86,7 @@ def _dangling(rows: DataFrame, rule: str, column: str, parents: DataFrame) -> Da
     )
 
 
-def _matching(rows: DataFrame, **rules: str) -> DataFrame:
+def _counted(rows: DataFrame, **rules: str) -> DataFrame:
     counts = ", ".join(
         f"struct('{rule}', count_if(stored AND ({broken})), count_if({broken}))"
         for rule, broken in rules.items()

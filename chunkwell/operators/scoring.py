@@ -18,6 +18,7 @@ STEPS = 10.0**SIMILARITY_DECIMALS
 UNDEFINED = -2 * STEPS
 EXCLUDED = -3 * STEPS
 PAIRS_PER_PRODUCT = 1 << 19
+REMEMBERED_SCORES = 128
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class Match:
 class BlockScorer:
     """Holds a block of queries and finds their hits in any number of vector blocks.
 
-    Once a query has k hits in one block, it emits nothing worse from later blocks.
+    It remembers each query's best scores, so later blocks emit ever fewer hits.
     """
 
     def __init__(self, match: Match, queries: pa.Table):
@@ -57,7 +58,7 @@ class BlockScorer:
         self.labels = self.queries.select([match.query_id, "k"])
         self.directions = directions(self.queries["embedding"])
         self.k = self.queries["k"].to_numpy()
-        self.floor = np.full(len(self.queries), UNDEFINED)
+        self.best = np.full((len(self.k), min(self.k.max(), REMEMBERED_SCORES)), UNDEFINED)
         if match.cell:
             cells = self.queries["cells"]
             owners = pc.list_parent_indices(cells).to_numpy()
@@ -112,14 +113,24 @@ class BlockScorer:
         if self.match.threshold is not None:
             rows, columns = np.nonzero(steps / STEPS >= max(self.match.threshold, -1.0))
             return rows, columns, steps[rows, columns]
-        k, floor = self.k[asking, None], self.floor[asking, None]
+        k = self.k[asking, None]
         groups = rivals[self.match.one_per] if self.match.one_per else None
         columns, scores = best_columns(steps, k.max(), groups)
-        ranks = np.arange(1, scores.shape[1] + 1)
-        wanted = (ranks <= k) & (scores >= floor)
-        self.floor[asking] = np.where(wanted & (ranks == k), scores, floor).max(axis=1)
+        wanted = (np.arange(scores.shape[1]) < k) & (scores >= self._floor(asking, scores))
         return np.nonzero(wanted)[0], columns[wanted], scores[wanted]
 
+    def _floor(self, asking: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Take note of a block's best scores, and return a score that k hits are known to reach.
+
+        With ``one_per`` two blocks may hold the same group, so their scores do not add up.
+        """
+        k, before = self.k[asking, None], self.best[asking]
+        depth = before.shape[1]
+        others = np.full_like(before, UNDEFINED) if self.match.one_per else before
+        best = np.maximum(before, -np.sort(-np.hstack([others, scores]))[:, :depth])
+        self.best[asking] = best
+        return np.where(np.arange(1, depth + 1) == k, best, UNDEFINED).max(axis=1, keepdims=True)
+
 
 def cosine_steps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The rounded cosine, in ``STEPS``, of each unit row of ``left`` with each one of ``right``."""

@@ -218,12 +218,16 @@ def search_with_context(
     dimension: int = DIMENSION,
 ) -> DataFrame:
     """The best chunks, each as a ``passage`` with the stored chunks up to ``radius`` around it."""
-    positions = chunks.selectExpr("id", "document_id", "bigint(chunk_index) AS hit_index")
-    hits = _best(queries, embeddings, positions, k, dimension)
-    around = f"explode(sequence(hit_index - {radius}, hit_index + {radius})) AS chunk_index"
+    positions = chunks.select("id", "document_id", "chunk_index")
+    centres = positions.withColumnRenamed("chunk_index", "centre")
+    wanted = _best(queries, embeddings, centres, k, dimension).selectExpr(
+        "*", f"explode(sequence(centre - {radius:d}L, centre + {radius:d}L)) AS chunk_index"
+    )
+    around = materialize(positions.join(wanted, ["document_id", "chunk_index"]), "context")
+    texts = pruned_to(chunks, "id", around.select("id")).select("id", "chunk_text")
     parts = F.expr("sort_array(collect_list(struct(chunk_index, chunk_text))).chunk_text")
     return (
-        chunks.join(hits.selectExpr("*", around), ["document_id", "chunk_index"])
+        around.join(texts, "id")
         .groupBy("query_id", "rank", "chunk_id", "similarity")
         .agg(
             F.expr("min(chunk_index) AS first_index"),

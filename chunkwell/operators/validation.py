@@ -84,7 +84,7 @@ def build_chunk_records(feed: DataFrame) -> DataFrame:
         .selectExpr(
             "record_id", "batch_id", "status", *lifted, "chunk_text", "metadata", "received_at"
         )
-        .dropDuplicates(["record_id"])
+        .dropDuplicates(["record_id", "filepath", "chunk_index"])
     )
 
 

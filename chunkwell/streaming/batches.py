@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chunkwell.session import scratch_folder
 from chunkwell.sources.filesystem import Location
 
 REPLAY_BATCHES = 3
+BYTES_PER_STATE_PARTITION = 1 << 30
 
 
 def for_each_batch(stream: DataFrame, job: Callable[[DataFrame], object]) -> DataStreamWriter:
@@ -31,13 +33,9 @@ def for_each_batch(stream: DataFrame, job: Callable[[DataFrame], object]) -> Dat
     return stream.writeStream.foreachBatch(run)
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Go on from the checkpoint, process all that has arrived, and stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def start_draining(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query that goes on from the checkpoint, processes all that has arrived, and stops."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def replay(
@@ -54,9 +52,26 @@ def replay(
     spark = log.sparkSession
     dealt = log.withColumn("part", F.expr(f"pmod(monotonically_increasing_id(), {batches})"))
     dealt.write.partitionBy("part").parquet(f"{folder}/waiting")
+    size = Location(spark, f"{folder}/waiting").size()
+    state_partitions = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_STATE_PARTITION)
     inbox = spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
     for part in range(batches):
         waiting = Location(spark, f"{folder}/waiting/part={part}")
         if waiting.exists():
             waiting.move_to(Location(spark, f"{folder}/inbox/{part}"))
-            drain(job(inbox.parquet(f"{folder}/inbox")), f"{folder}/checkpoint")
+            with _shuffle_partitions(spark, state_partitions):
+                query = start_draining(
+                    job(inbox.parquet(f"{folder}/inbox")), f"{folder}/checkpoint"
+                )
+            query.awaitTermination()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream keeps the count it starts with, and its state is never coalesced adaptively."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", count)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

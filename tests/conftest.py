@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "1m",
     }

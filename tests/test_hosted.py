@@ -9,6 +9,7 @@ import uuid
 from itertools import accumulate
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -27,12 +28,13 @@ def service(transport, **settings):
 
 
 def hashing_reply(url, headers, body):
-    text = json.loads(body)["input"]
+    if not (text := json.loads(body)["input"]):
+        return 400, b""
     return 200, json.dumps({"data": [{"embedding": models.embed(text)}]}).encode()
 
 
 class SlowService:
-    """Refuses missing text, and notes in a folder when each request began and ended."""
+    """Notes in a folder when each request began and ended."""
 
     def __init__(self, folder: Path):
         self.folder = folder
@@ -41,7 +43,7 @@ class SlowService:
         began = time.monotonic()
         time.sleep(0.01 * (int(headers["X-Request-Id"]) % 5))
         (self.folder / uuid.uuid4().hex).write_text(json.dumps([began, time.monotonic()]))
-        return hashing_reply(url, headers, body) if json.loads(body)["input"] else (400, b"")
+        return hashing_reply(url, headers, body)
 
 
 def test_missing_settings_fail_at_once(monkeypatch):
@@ -66,7 +68,7 @@ def test_the_default_transport_posts_one_text_with_the_settings(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     embedder = HostedEmbedder("https://models.invalid/v1/", "made-up", "tiny", 2, backoff_seconds=0)
-    assert embedder.embed(pa.array(["é"])) == [[1, 2]]
+    assert embedder.embed(pa.array(["é"])).tolist() == [[1, 2]]
     assert sent[1].full_url == "https://models.invalid/v1/embeddings"
     assert sent[1].get_header("Authorization") == "Bearer made-up"
     assert json.loads(sent[1].data) == {"model": "tiny", "input": "é", "dimensions": 2}
@@ -95,6 +97,17 @@ def test_only_passing_failures_are_retried(outcome, calls, message):
     assert len(seen) == calls
 
 
+def test_a_long_text_is_embedded_whole_and_an_empty_one_is_not_sent():
+    long, empty = service(hashing_reply, max_chars=6).embed(pa.array(["apple ox", ""]))
+    weighted = 0.75 * np.array(models.embed("apple")) + 0.25 * np.array(models.embed("ox"))
+    assert long.tolist() == weighted.tolist() and not empty.any()
+
+
+def test_a_vector_of_another_size_is_an_error():
+    with pytest.raises(ServiceError, match="384 elements, not 8"):
+        service(hashing_reply, dimension=8).embed(pa.array(["text"]))
+
+
 def test_batches_fail_whole_and_the_job_keeps_its_request_limit(spark, odd, tmp_path):
     (tmp_path / "calls").mkdir()
     limited = service(SlowService(tmp_path / "calls"), max_in_flight=5)

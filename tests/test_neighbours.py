@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from chunkwell.functions import matrices
 from chunkwell.functions.vectors import cosine
 from chunkwell.operators import neighbours, totals
 from chunkwell.operators.neighbours import at_least, nearest
@@ -46,6 +47,7 @@ MATCHES = {
 
 @pytest.fixture(params=["broadcast", "blocks"])
 def strategy(request, monkeypatch):
+    monkeypatch.setattr(matrices, "ROWS_PER_BLOCK", 9)
     if request.param == "blocks":
         monkeypatch.setattr(neighbours, "QUERY_BLOCK_BYTES", 600)
         monkeypatch.setattr(neighbours, "VECTOR_BLOCK_BYTES", 1500)
@@ -54,7 +56,8 @@ def strategy(request, monkeypatch):
 
 @pytest.fixture
 def sides(spark):
-    return [spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (QUERIES, VECTORS)]
+    tables = map(pa.Table.from_pylist, (QUERIES, VECTORS))
+    return [spark.createDataFrame(table).coalesce(2) for table in tables]
 
 
 def exhaustive(query, match):

@@ -12,7 +12,7 @@ from chunkwell.plans import streams, streams_sql
 from chunkwell.plans.inputs import contents, exported_store
 from chunkwell.sources.tables import read_table
 from chunkwell.streaming.activity import ACTIVITY, stream_activity
-from chunkwell.streaming.batches import drain
+from chunkwell.streaming.batches import start_draining
 from chunkwell.streaming.searches import ANSWERS, MATCHES, stream_answers, stream_matches
 from chunkwell.streaming.updates import stream_deliveries
 from tests import models
@@ -32,12 +32,13 @@ class CrashesAfterCommit(Store):
 def run_backwards_with_crashes(spark, log, time, job, store):
     """Send the newest rows first, then all rows, and crash once in each batch."""
     inbox, checkpoint = f"{store.path}-inbox", f"{store.path}-checkpoint"
+    crashing = CrashesAfterCommit(spark, store.path)
     for part in (log.orderBy(time, ascending=False).limit(25), log):
         part.write.mode("append").parquet(inbox)
         stream = spark.readStream.schema(log.schema).parquet(inbox)
         with pytest.raises(Exception, match="lost after the commit"):
-            drain(job(CrashesAfterCommit(spark, store.path), stream), checkpoint)
-        drain(job(store, stream), checkpoint)
+            start_draining(job(crashing, stream), checkpoint).awaitTermination()
+        start_draining(job(store, stream), checkpoint).awaitTermination()
     assert store.snapshot().version == 4
 
 
