@@ -73,18 +73,19 @@ def ingest_files(
     ``undecodable_files``. A path that does not exist fails the load before anything is written.
     """
     settings = _settings(chunk_size, chunk_overlap, loaded_at)
-    files = read_text_files(store.spark, paths, relative_to)
-    with work_table(files, "files") as files, store.transaction() as draft:
-        undecodable = draft.set_aside(
-            "undecodable_files", files.where("NOT valid").select("filepath")
+    files = read_text_files(store.spark, paths, relative_to).selectExpr("*", *settings)
+    files = files.withColumn("metadata", F.lit(json.dumps(metadata)))
+    rows = _arrivals(files, chunker, "valid", outer=True)
+    with work_table(rows, "chunks") as rows, store.transaction() as draft:
+        options = {"prune_stale": prune_stale, "reuse_vectors": reuse_vectors}
+        processed, undecodable, changes = concurrently(
+            store.spark,
+            rows.where("coalesce(chunk_index, 0) = 0").count,
+            lambda: draft.set_aside("undecodable_files", rows.where("NOT valid")[["filepath"]]),
+            lambda: write_texts(draft, rows.where("chunk_index IS NOT NULL"), embedder, **options),
         )
-        texts = files.selectExpr("*", *settings).withColumn("metadata", F.lit(json.dumps(metadata)))
-        changes = _load(
-            draft, texts, chunker, embedder, prune_stale=prune_stale, reuse_vectors=reuse_vectors
-        )
-        load = FileLoad(files.count(), undecodable, changes)
-    log.info("Processed %d file(s) into %s", load.files_processed, store.path)
-    return load
+    log.info("Processed %d file(s) into %s", processed, store.path)
+    return FileLoad(processed, undecodable, changes)
 
 
 def ingest_texts(
@@ -215,9 +216,9 @@ def _settings(chunk_size: int, chunk_overlap: int, loaded_at: datetime | None) -
     ]
 
 
-def _arrivals(files: DataFrame, chunker: Chunker) -> DataFrame:
+def _arrivals(files: DataFrame, chunker: Chunker, *keep: str, outer: bool = False) -> DataFrame:
     return (
-        chunk_with_metadata(files, ["filepath", "added_at", "delivery_id"], chunker)
+        chunk_with_metadata(files, ["filepath", "added_at", "delivery_id", *keep], chunker, outer)
         .withColumnsRenamed({"added_at": "arrived_at", "delivery_id": "arrival_id"})
         .withColumn("filename", F.expr(file_name("filepath")))
     )

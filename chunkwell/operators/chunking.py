@@ -128,11 +128,12 @@ def chunk_documents(
     keep: Sequence[str],
     columns: Sequence[str] = STORED_COLUMNS,
     chunker: Chunker = DEFAULT_CHUNKER,
+    outer: bool = False,
 ) -> DataFrame:
     """One row per chunk of each ``text``, cut by its row's ``chunk_size`` and ``chunk_overlap``.
 
-    Null and blank texts give no rows. ``keep`` names the input columns to repeat on each chunk,
-    and ``columns`` picks from these:
+    A null or blank text gives no rows, or with ``outer`` one row without a chunk. ``keep`` names
+    the input columns to repeat on each chunk, and ``columns`` picks from these:
 
     * ``chunk_index`` and ``chunk_text``.
     * ``start_char``, ``end_char``: the running offsets that the store keeps. They ignore dropped
@@ -144,6 +145,7 @@ def chunk_documents(
     kept = [documents.schema[name] for name in keep]
     schema = T.StructType(kept + [T.StructField(name, CHUNK_COLUMNS[name]) for name in columns])
     types = {name: to_arrow_type(CHUNK_COLUMNS[name]) for name in columns}
+    no_chunks = [(None,) * len(CHUNK_COLUMNS)] if outer else []
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +153,7 @@ def chunk_documents(
             chunks = (
                 (row, *chunk)
                 for row, (text, size, overlap) in inputs
-                for chunk in chunker.cut(text or "", size, overlap)
+                for chunk in list(chunker.cut(text or "", size, overlap)) or no_chunks
             )
             while block := list(islice(chunks, CHUNKS_PER_BATCH)):
                 values = dict(zip(("row", *CHUNK_COLUMNS), zip(*block)))

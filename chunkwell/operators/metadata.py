@@ -17,7 +17,7 @@ POSITION_KEYS = ("chunk_index", "start_char", "end_char")
 
 
 def chunk_with_metadata(
-    files: DataFrame, keep: Sequence[str], chunker: Chunker = DEFAULT_CHUNKER
+    files: DataFrame, keep: Sequence[str], chunker: Chunker = DEFAULT_CHUNKER, outer: bool = False
 ) -> DataFrame:
     """Chunk files and give each chunk its ``metadata``: the caller's keys, provenance, position.
 
@@ -34,7 +34,7 @@ def chunk_with_metadata(
     tagged = with_parsed(files).withColumn("tags", F.expr(f"coalesce({own_first}, {provenance})"))
     position = f"to_json(struct({', '.join(POSITION_KEYS)}))"
     return (
-        chunk_documents(tagged, [*keep, "tags"], chunker=chunker)
+        chunk_documents(tagged, [*keep, "tags"], chunker=chunker, outer=outer)
         .withColumn("metadata", F.expr(_joined_objects("tags", position)))
         .drop("tags")
     )

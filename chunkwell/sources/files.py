@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import cache, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
@@ -115,15 +116,16 @@ def _entry(location: str, info: FileInfo) -> dict:
 
 def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     mounts = Mounts()
-    for batch in batches:
-        entries = []
-        for folder in batch["location"].to_pylist():
-            system, path = mounts.find(folder)
-            children = system.get_file_info(FileSelector(path))
-            entries += [
-                _entry(f"{folder.rstrip('/')}/{child.base_name}", child) for child in children
-            ]
-        yield from pa.Table.from_pylist(entries, ENTRY).to_batches(FILES_PER_TASK)
+    folders = (folder for batch in batches for folder in batch["location"].to_pylist())
+    entries = (entry for folder in folders for entry in _children(folder, mounts))
+    while block := list(islice(entries, FILES_PER_TASK)):
+        yield pa.RecordBatch.from_pylist(block, ENTRY)
+
+
+def _children(folder: str, mounts: Mounts) -> Iterator[dict]:
+    system, path = mounts.find(folder)
+    for child in system.get_file_info(FileSelector(path)):
+        yield _entry(f"{folder.rstrip('/')}/{child.base_name}", child)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
