@@ -82,7 +82,7 @@ def embed_with_cache(
         draft.use_embedder(embedder)
         unseen = texts.join(draft.read(CACHE), "text_digest", "left_anti")
         added = draft.append(CACHE, with_embedding(unseen, embedder).drop("chunk_text"))
-        vectors = draft.read(CACHE).select("text_digest", "embedding")
+        vectors = draft.read(CACHE).select("text_digest", "embedding").hint("merge")
     embedded = salted_join(keyed, vectors, ["text_digest"], ["delivery_id", "chunk_index"])
     return embedded.drop("text_digest"), added
 

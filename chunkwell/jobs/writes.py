@@ -23,7 +23,7 @@ from chunkwell.operators.deletes import (
 from chunkwell.operators.embedding import with_embedding
 from chunkwell.operators.ids import highest_id
 from chunkwell.operators.ivf import assign_lists
-from chunkwell.operators.joins import chunks_of, matching, salted_join
+from chunkwell.operators.joins import chunks_of, join_vectors, matching, salted_join
 from chunkwell.operators.upserts import (
     CHUNK_CONTENT,
     POSITION,
@@ -128,7 +128,8 @@ def write_staged(store: Transaction, staged: DataFrame, out_of_order: bool = Fal
     documents = arrivals.selectExpr("document_id AS id")
     chunks = write_chunks(store, arrivals, documents, out_of_order).where(NEW_CONTENT)
     slots = stamped(store, chunks.selectExpr("id AS chunk_id", "arrival_id", "first_arrived_at"))
-    write_vectors(store, slots.join(arrivals.select("arrival_id", "embedding"), "arrival_id"))
+    vectors = arrivals.select("arrival_id", "embedding")
+    write_vectors(store, join_vectors(slots, vectors, "arrival_id"))
     return chunks
 
 

@@ -11,7 +11,7 @@ from chunkwell.defaults import DIMENSION
 from chunkwell.functions.json import as_number, as_string, member, with_parsed
 from chunkwell.functions.text import canonical_path
 from chunkwell.functions.vectors import cosine, is_finite
-from chunkwell.operators.joins import join_documents, matching, salted_join
+from chunkwell.operators.joins import join_documents, join_vectors, matching, salted_join
 from chunkwell.operators.metadata import POSITION_KEYS
 
 
@@ -184,7 +184,7 @@ def preview_changes(staged: DataFrame, chunks: DataFrame, embeddings: DataFrame)
         ELSE 'same'
     END"""
     return (
-        latest.join(stored.join(embeddings, "chunk_id", "left"), position, "left")
+        latest.join(join_vectors(stored, embeddings, "chunk_id", "left"), position, "left")
         .withColumn("similarity", cosine("new.embedding", "embedding"))
         .selectExpr(
             "doc_id",

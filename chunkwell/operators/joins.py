@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 SALTS = 4096
 NEIGHBOURS_PER_SALT = 32
@@ -45,13 +46,24 @@ def chunks_of(chunks: DataFrame, documents: DataFrame) -> DataFrame:
     return join_documents(chunks, documents, how="left_semi")
 
 
+def join_vectors(rows: DataFrame, vectors: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a table of vectors, which is never broadcast.
+
+    Spark takes an array for a few bytes, so it would broadcast vectors far beyond its threshold.
+    """
+    if how == "inner" and _fits_broadcast(rows):
+        return F.broadcast(rows).join(vectors, key)
+    return rows.join(vectors.hint("merge"), key, how)
+
+
 def matching(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
     """The part of ``table`` whose ``key`` occurs in ``rows``.
 
     Spark cannot broadcast the left side of an outer join, but it can the right side of a semi
     join. Cutting the table down first thus spares a small load from shuffling all of it.
     """
-    return table.join(rows.select(*key), list(key), "left_semi")
+    keys = rows.select(*key)
+    return table.join(keys if _fits_broadcast(keys) else keys.distinct(), list(key), "left_semi")
 
 
 def pruned_to(table: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
@@ -68,5 +80,7 @@ def pruned_to(table: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
+    if any(isinstance(column.dataType, ArrayType) for column in rows.schema):
+        return False
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from chunkwell.defaults import DIMENSION, TOP_K
 from chunkwell.functions.matrices import to_matrix
 from chunkwell.functions.vectors import cosine
-from chunkwell.operators.joins import pruned_to
 from chunkwell.operators.neighbours import nearest
 from chunkwell.operators.ranking import top_per_group
-from chunkwell.operators.search import nonzero_vectors, usable_queries
+from chunkwell.operators.search import fetch_vectors, nonzero_vectors, usable_queries
 from chunkwell.session import materialize
 
 RESCORED = 50
@@ -40,11 +39,8 @@ def search_compressed(
     queries = usable_queries(queries, dimension)
     compact = codes.withColumnRenamed("code", "embedding")
     hits = materialize(nearest(queries, compact, max(rescored, k), dimension=dimension), "hits")
-    scored = (
-        hits.join(pruned_to(embeddings, "chunk_id", hits.select("chunk_id")), "chunk_id")
-        .join(queries.selectExpr("query_id", "embedding AS query"), "query_id")
-        .select("query_id", "chunk_id", cosine("query", "embedding").alias("similarity"))
-    )
+    similarity = cosine("query", "embedding").alias("similarity")
+    scored = fetch_vectors(hits, queries, embeddings).select("query_id", "chunk_id", similarity)
     best = top_per_group(scored, ["query_id"], "similarity DESC, chunk_id", k)
     return best.select("query_id", "rank", "chunk_id", "similarity")
 

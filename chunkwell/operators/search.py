@@ -20,7 +20,7 @@ from chunkwell.defaults import DIMENSION, SCORE_DECIMALS, SEPARATOR, SIMILARITY_
 from chunkwell.functions.matrices import directions
 from chunkwell.functions.text import digest
 from chunkwell.functions.vectors import cosine, defect, is_nonzero, is_usable
-from chunkwell.operators.joins import chunks_of, pruned_to, salted_join
+from chunkwell.operators.joins import chunks_of, join_vectors, pruned_to, salted_join
 from chunkwell.operators.metadata import decode_metadata
 from chunkwell.operators.neighbours import ALL_VECTORS, at_least, completed, nearest
 from chunkwell.operators.ranking import first_per_group, rank_all, top_per_group
@@ -47,7 +47,13 @@ def nonzero_vectors(embeddings: DataFrame) -> DataFrame:
 
 def searchable(embeddings: DataFrame, chunks: DataFrame, *columns: str) -> DataFrame:
     """The vectors that can be hits, each with the given SQL expressions over its chunk."""
-    return join_chunks(nonzero_vectors(embeddings), chunks, *columns)
+    return chunks_with_vectors(nonzero_vectors(embeddings), chunks, *columns)
+
+
+def chunks_with_vectors(embeddings: DataFrame, chunks: DataFrame, *columns: str) -> DataFrame:
+    """``chunk_id``, the given ``columns`` and the ``embedding`` of every chunk that has one."""
+    labels = chunks.selectExpr("id AS chunk_id", *columns)
+    return join_vectors(labels, embeddings.select("chunk_id", "embedding"), "chunk_id")
 
 
 def join_chunks(rows: DataFrame, chunks: DataFrame, *columns: str) -> DataFrame:
@@ -60,6 +66,13 @@ def fetch_chunks(hits: DataFrame, chunks: DataFrame, *columns: str) -> DataFrame
     return join_chunks(hits, pruned_to(chunks, "id", hits.select("chunk_id")), *columns)
 
 
+def fetch_vectors(hits: DataFrame, queries: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """Give written hits their ``embedding``, and their query's as ``query``."""
+    vectors = pruned_to(embeddings, "chunk_id", hits.select("chunk_id"))
+    asked = queries.selectExpr("query_id", "embedding AS query")
+    return join_vectors(join_vectors(hits, vectors, "chunk_id"), asked, "query_id")
+
+
 def nearest_chunks(
     queries: DataFrame,
     vectors: DataFrame,
@@ -85,7 +98,7 @@ def nearest_chunks(
     if match.one_per:
         hits = first_per_group(hits, [match.query_id, match.one_per], match.order)
     best = top_per_group(hits, [match.query_id], match.order, k)
-    return completed(best, queries, vectors.join(labels, "chunk_id"), k, match, dimension)
+    return completed(best, queries, join_vectors(labels, vectors, "chunk_id"), k, match, dimension)
 
 
 def search_vector(
@@ -252,8 +265,7 @@ def search_diverse(
     """
     hits = _best(queries, embeddings, chunks.select("id"), candidates, dimension)
     return (
-        hits.join(pruned_to(embeddings, "chunk_id", hits.select("chunk_id")), "chunk_id")
-        .join(queries.selectExpr("query_id", "embedding AS query"), "query_id")
+        fetch_vectors(hits, queries, embeddings)
         .groupBy("query_id")
         .applyInArrow(
             lambda group: _pick_diverse(group, k),
@@ -273,10 +285,9 @@ def adjacent_similarity(embeddings: DataFrame, chunks: DataFrame) -> DataFrame:
         "document_id", "chunk_index + 0L AS later_index", "id AS next_chunk_id"
     )
     following = embeddings.selectExpr("chunk_id AS next_chunk_id", "embedding AS next_embedding")
+    pairs = earlier.join(later, ["document_id", "later_index"])
     return (
-        earlier.join(later, ["document_id", "later_index"])
-        .join(embeddings, "chunk_id")
-        .join(following, "next_chunk_id")
+        join_vectors(join_vectors(pairs, embeddings, "chunk_id"), following, "next_chunk_id")
         .withColumn("similarity", cosine("embedding", "next_embedding"))
         .select("chunk_id", "next_chunk_id", "document_id", "similarity")
     )

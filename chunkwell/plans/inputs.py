@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chunkwell.jobs.maintenance import adopt_tables
-from chunkwell.operators.joins import join_documents
+from chunkwell.operators.joins import join_documents, join_vectors
 from chunkwell.session import new_folder
 from chunkwell.sources.tables import read_table, table_path
 from chunkwell.store import CHUNKS, CORE_TABLES, DOCUMENTS, EMBEDDINGS, Store, Table
@@ -51,9 +51,6 @@ def contents(store: Store, with_orphans: bool = False) -> DataFrame:
 
 
 def with_vectors(chunks: DataFrame, embeddings: DataFrame) -> DataFrame:
-    """Every chunk, its id as ``chunk_id``, with its ``embedding`` or null.
-
-    Vectors can take many times their file size in memory, so they are never broadcast.
-    """
-    vectors = embeddings.select("chunk_id", "embedding").hint("merge")
-    return chunks.withColumnRenamed("id", "chunk_id").join(vectors, "chunk_id", "left")
+    """Every chunk, its id as ``chunk_id``, with its ``embedding`` or null."""
+    vectors = embeddings.select("chunk_id", "embedding")
+    return join_vectors(chunks.withColumnRenamed("id", "chunk_id"), vectors, "chunk_id", "left")

@@ -58,11 +58,8 @@ def store_dump_restore(
 
 def join_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the searchable view: every vector beside its chunk's text and metadata."""
-    columns = ["document_id", "chunk_index", "chunk_text", "metadata"]
-    joined = search.join_chunks(
-        *read_tables(spark, data_dir, "store_vectors", "store_chunks"), *columns
-    )
-    view = joined.select("chunk_id", *columns, "embedding")
+    vectors, chunks = read_tables(spark, data_dir, "store_vectors", "store_chunks")
+    view = search.chunks_with_vectors(vectors, chunks, *upserts.POSITION, "chunk_text", "metadata")
     return write_table(view, f"{output_folder(spark, output_dir)}/searchable")
 
 

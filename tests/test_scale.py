@@ -104,3 +104,8 @@ def test_intermediate_tables_live_in_the_shared_folder_and_are_removed(spark):
     lasting = files_of(materialize(spark.range(3), "c"))
     assert all(file.is_relative_to(shared_folder(spark)) for file in passing + lasting)
     assert not any(map(Path.exists, passing)) and all(map(Path.exists, lasting))
+
+
+def test_vectors_are_never_broadcast(spark, sample):
+    plan = plan_of(search.cosine_similarity(spark, sample.path))
+    assert plan.count("SortMergeJoin") == 2
