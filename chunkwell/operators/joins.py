@@ -79,8 +79,23 @@ def pruned_to(table: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
     return table.where(f"{id_column} IN ({listed or 'NULL'})")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a scan of fixed-width keys for broadcast if their count shows that they fit.
+
+    Spark goes by the size of the files, which is far too much for keys stored beside vectors.
+    """
+    if _fits_broadcast(keys):
+        return keys
+    capacity = _broadcast_threshold(keys) // (8 * len(keys.columns))
+    return F.broadcast(keys) if capacity > 0 and keys.count() <= capacity else keys
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     if any(isinstance(column.dataType, ArrayType) for column in rows.schema):
         return False
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(size)) <= _broadcast_threshold(rows)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chunkwell.defaults import DIMENSION
 from chunkwell.embedders import Embedder
-from chunkwell.operators.ranking import first_per_group
+from chunkwell.operators.joins import broadcast_if_few
 from chunkwell.sources.filesystem import Location
 from chunkwell.sources.tables import spread_if_small, write_table
 from chunkwell.store.schema import CHUNKS, DOCUMENTS, EMBEDDINGS, Table
@@ -78,8 +78,9 @@ class Snapshot:
         kept = base.withColumn("action", F.lit("kept"))
         if not self._folders(table, "changes"):
             return kept
-        untouched = kept.join(self._changes(table), list(table.key), "left_anti")
-        return self._latest_changes(table).where("action != 'deleted'").unionByName(untouched)
+        changes = self._changes(table)
+        versions = changes.unionByName(kept.withColumn("change_number", F.lit(-1)))
+        return _not_superseded(versions, changes, table).where("action != 'deleted'")
 
     def report(self, name: str) -> DataFrame:
         """The rows that jobs have set aside under ``name``, each once however often it came."""
@@ -100,12 +101,6 @@ class Snapshot:
         schema = table.file_schema.add("action", "string").add("change_number", "integer")
         return self.spark.read.schema(schema).parquet(*self._folders(table, "changes"))
 
-    def _latest_changes(self, table: Table) -> DataFrame:
-        changes = self._changes(table)
-        if len(self._folders(table, "changes")) > 1:
-            changes = first_per_group(changes, table.key, "change_number DESC")
-        return changes.drop("change_number")
-
     def _folders(self, table: Table, kind: str) -> list[str]:
         entry = self._manifest["tables"].get(table.name, {})
         return [self._resolve(folder) for folder in entry.get(kind, [])]
@@ -147,6 +142,8 @@ class Transaction(Snapshot):
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert or replace whole rows, one per key. Further columns come back with the scan."""
+        if not self.has(table):
+            return self.replace(table, rows)
         if "action" not in rows.columns:
             rows = rows.withColumn("action", F.lit("upserted"))
         return self._change(table, table.checked(rows, self.dimension))
@@ -169,7 +166,8 @@ class Transaction(Snapshot):
     def _change(self, table: Table, rows: DataFrame) -> DataFrame:
         folders = self._entry(table)["changes"]
         if len(folders) >= MAX_CHANGE_FOLDERS:
-            merged = self._latest_changes(table).withColumn("change_number", F.lit(0))
+            changes = self._changes(table)
+            merged = _not_superseded(changes, changes, table).withColumn("change_number", F.lit(0))
             folders[:] = [self._write(table.name, merged, table.lookup_key)[0]]
         rows = rows.withColumn("change_number", F.lit(len(folders)))
         folder, written = self._write(table.name, rows, table.lookup_key)
@@ -229,3 +227,15 @@ class Store:
 
     def _manifest_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/versions/{version:012d}.json")
+
+
+def _not_superseded(versions: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    """The versions whose key no later change names. Few changes cost no shuffle at all."""
+    later = changes.selectExpr(
+        *(f"{name} AS later_{name}" for name in (*table.key, "change_number"))
+    )
+    rules = [f"later_{name} = {name}" for name in table.key] + [
+        "later_change_number > change_number"
+    ]
+    current = versions.join(broadcast_if_few(later), F.expr(" AND ".join(rules)), "left_anti")
+    return current.drop("change_number")

@@ -26,7 +26,22 @@ ARROW_TYPES = {
     "array<float>": pa.list_(pa.float32()),
     "array<double>": pa.list_(pa.float64()),
 }
-WORDS = ["the", "Cat,", "CAT", "é", "ét́", "ёж", "ЁЖ", "雪山", "½", "😀", "a_b", "x1", '"q"', "\\n"]
+WORDS = [
+    "the",
+    "Cat,",
+    "CAT",
+    "é",
+    "e\u0301t\u0301",
+    "ёж",
+    "ЁЖ",
+    "雪山",
+    "½",
+    "😀",
+    "a_b",
+    "x1",
+    '"q"',
+    "\\n",
+]
 GAPS = [" "] * 12 + [
     "\n",
     "\n\n",
@@ -36,7 +51,7 @@ GAPS = [" "] * 12 + [
     "\n\n \n\n",
     "\r\n\r\n",
     "\r",
-    "　",
+    "\u3000",
     "\x1f",
 ]
 HOT_PATH = "/c/journal.txt"
@@ -223,8 +238,10 @@ class _Maker(random.Random):
         content = self.text(300).encode()
         if self.random() < 0.25:
             invalid = [b"a\xffb", b"\xed\xa0\x80", b"\xc0\xaf", b"ab\xe2\x82"]
-            blank = [b"", "\r\n\x1c\x85  ".encode()]
-            content = self.choice([None, *invalid, *blank, "﻿".encode(), "​\x00".encode()])
+            blank = [b"", "\r\n\x1c\x85\u00a0\u2028".encode()]
+            content = self.choice(
+                [None, *invalid, *blank, "\ufeff".encode(), "\u200b\x00".encode()]
+            )
         settings = [(None, None)] * 4 + [
             (150, 40),
             (40, 15),

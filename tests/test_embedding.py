@@ -35,7 +35,7 @@ def test_a_worked_example_of_hashing():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("aB1 _-.'\n\t\x00\xa0ΣσİßЖ雪½Ⅷ́😀", max_size=30), min_size=2))
+@given(st.lists(st.text("aB1 _-.'\n\t\x00\xa0ΣσİßЖ雪½Ⅷ\u0301😀", max_size=30), min_size=2))
 def test_hashing_matches_the_token_by_token_rule(texts):
     vectors = HashingEmbedder(16).embed(pa.array(texts).slice(1))
     assert vectors.tolist() == [models.embed(text, 16) for text in texts[1:]]

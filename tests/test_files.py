@@ -14,7 +14,7 @@ from tests.support import assert_rows, rows_of
 # Made up for the tests; bad.txt is deliberately not UTF-8.
 FILES = {
     "crlf.txt": b"x\r\n\r\ny\r",
-    "a b+c%20.txt": "﻿é ".encode(),
+    "a b+c%20.txt": "\ufeffé ".encode(),
     "d1/n.txt": b"x",
     "d2/deep/er/n.txt": b"x",
     "_dir/.hidden": b"h",

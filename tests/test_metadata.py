@@ -29,7 +29,7 @@ def test_only_whole_valid_json_is_parsed(spark):
     ]
     # Corrupted on purpose for this test.
     broken = ["", " ", "{} x", "{}{}", "{}]", "1,2", "1,2]", '{"a": 1,}', '{"a": NaN}', '{"a": 01}']
-    broken += ["{a: 1}", '{"a": "\t"}', "﻿{}", "{} // note", '"\\x"', '"open', "[1", "tru"]
+    broken += ["{a: 1}", '{"a": "\t"}', "\ufeff{}", "{} // note", '"\\x"', '"open', "[1", "tru"]
     texts = spark.createDataFrame([(text,) for text in [*valid, *broken, None]], "metadata string")
     parsed = with_parsed(texts).where("parsed IS NOT NULL").select("metadata")
     assert sorted(row.metadata for row in parsed.collect()) == sorted(valid)

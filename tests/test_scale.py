@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from chunkwell import ingest_texts, retrieve
+from chunkwell import Store, ingest_texts, retrieve
 from chunkwell.operators import joins
 from chunkwell.operators.joins import pruned_to, salted_join
 from chunkwell.operators.scoring import Match
@@ -82,7 +82,7 @@ def test_a_query_whose_spare_hits_run_out_is_still_answered_exactly(spark, match
     assert [hit.chunk_id for hit in hits.orderBy("rank").collect()] == expected
 
 
-def test_a_load_writes_only_what_it_changes(spark, store):
+def test_a_small_load_writes_little_and_costs_readers_no_shuffle(spark, store):
     def rows_on_disk():
         return (
             spark.read.option("recursiveFileLookup", True).parquet(f"{store.path}/chunks").count()
@@ -92,6 +92,9 @@ def test_a_load_writes_only_what_it_changes(spark, store):
     ingest_texts(store, texts, loaded_at=datetime(2025, 1, 1))
     ingest_texts(store, spark.sql("SELECT '7' AS filepath, 'changed' AS text"))
     assert rows_on_disk() == 501
+    frugal = spark.newSession()
+    frugal.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    assert "hashpartitioning" not in plan_of(Store(frugal, store.path).snapshot().embeddings)
     assert retrieve(store, "changed", 1).first().similarity == 1
 
 
