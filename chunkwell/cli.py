@@ -16,6 +16,7 @@ from chunkwell.store import Store
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A failure is raised, and so ends the process with an error."""
     options = _parser().parse_args(arguments)
     options.run(Store(build_session(), options.store), options)
 

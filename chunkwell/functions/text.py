@@ -20,6 +20,7 @@ def digest(text: str) -> str:
 
 
 def file_name(path: str) -> str:
+    """The last segment of a path."""
     return f"substring_index({path}, '/', -1)"
 
 

@@ -18,7 +18,12 @@ from chunkwell.jobs.writes import (
     write_texts,
     write_vectors,
 )
-from chunkwell.operators.upserts import latest_arrivals, link_embeddings, staged_arrivals
+from chunkwell.operators.upserts import (
+    NAMED_POSITION,
+    latest_arrivals,
+    link_embeddings,
+    staged_arrivals,
+)
 from chunkwell.operators.validation import (
     ACCEPTED,
     REFUSED,
@@ -48,11 +53,12 @@ def add_chunks(store: Store, feed: DataFrame, embedder: Embedder = DEFAULT_EMBED
     }
     absent = [f"{value} AS {name}" for name, value in implied.items() if name not in feed.columns]
     feed = feed.selectExpr("*", *absent)
-    position = ["filepath", "chunk_index"]
     if feed.isEmpty():
-        return judge_transactions(build_chunk_records(feed), "batch_id", position)
+        return judge_transactions(build_chunk_records(feed), "batch_id", NAMED_POSITION)
     with work_table(build_chunk_records(feed), "records") as records, store.transaction() as draft:
-        batches = draft.set_aside("batches", judge_transactions(records, "batch_id", position))
+        batches = draft.set_aside(
+            "batches", judge_transactions(records, "batch_id", NAMED_POSITION)
+        )
         sound = committed_rows(records, batches, "batch_id", "record_id")
         write_texts(draft, sound.withColumnsRenamed(FEED_ARRIVAL), embedder)
     return batches

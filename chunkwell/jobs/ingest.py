@@ -18,15 +18,11 @@ from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder
 from chunkwell.functions.text import file_name, time_literal
 from chunkwell.jobs.writes import Changes, remove_requested, write_texts
 from chunkwell.operators.chunking import DEFAULT_CHUNKER, Chunker, check_settings
-from chunkwell.operators.deletes import TARGET, WHOLE_DOCUMENT, outliving
+from chunkwell.operators.deletes import WHOLE_DOCUMENT, outliving
 from chunkwell.operators.metadata import chunk_with_metadata
 from chunkwell.operators.ranking import first_per_group
-from chunkwell.operators.validation import (
-    ACCEPTED,
-    judge_deliveries,
-    loadable_deliveries,
-    refused_deliveries,
-)
+from chunkwell.operators.upserts import NAMED_POSITION
+from chunkwell.operators.validation import ACCEPTED, judge_deliveries, refused_deliveries
 from chunkwell.session import concurrently, work_table
 from chunkwell.sources.files import Paths, read_text_files
 from chunkwell.store import Store, Transaction
@@ -197,12 +193,12 @@ def replay_log(
     """
     whole = delete_requests.where(WHOLE_DOCUMENT)
     single = delete_requests.where(f"NOT {WHOLE_DOCUMENT}")
-    arrivals = _arrivals(loadable_deliveries(deliveries), chunker)
+    arrivals = _arrivals(judge_deliveries(deliveries).where(ACCEPTED), chunker)
     with work_table(arrivals, "chunks") as arrivals, store.transaction() as draft:
         draft.set_aside("refused_deliveries", refused_deliveries(deliveries))
         remove_requested(draft, delete_requests)
         files = outliving(arrivals, whole, ["filepath"])
-        return write_texts(draft, outliving(files, single, TARGET), embedder, files)
+        return write_texts(draft, outliving(files, single, NAMED_POSITION), embedder, files)
 
 
 def _settings(chunk_size: int, chunk_overlap: int, loaded_at: datetime | None) -> list[str]:
@@ -239,11 +235,10 @@ def _load_log(
     latest_only: bool = False,
     **options: bool,
 ) -> Changes:
+    """Repeated deliveries need no shuffle of their own: the upsert keeps one chunk per position."""
+    files = judge_deliveries(deliveries).where(ACCEPTED)
     if latest_only:
-        loadable = judge_deliveries(deliveries).where(ACCEPTED)
-        files = first_per_group(loadable, ["filepath"], "added_at DESC, delivery_id DESC")
-    else:
-        files = loadable_deliveries(deliveries)
+        files = first_per_group(files, ["filepath"], "added_at DESC, delivery_id DESC")
     return concurrently(
         store.spark,
         lambda: _load(store, files, chunker, embedder, **options),

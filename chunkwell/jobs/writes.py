@@ -23,10 +23,8 @@ from chunkwell.operators.deletes import (
 from chunkwell.operators.embedding import with_embedding
 from chunkwell.operators.ids import highest_id
 from chunkwell.operators.ivf import assign_lists
-from chunkwell.operators.joins import chunks_of, join_vectors, matching, salted_join
+from chunkwell.operators.joins import chunks_of, join_vectors, matching
 from chunkwell.operators.upserts import (
-    CHUNK_CONTENT,
-    POSITION,
     compare_with_stored,
     merge_chunks,
     merge_documents,
@@ -60,12 +58,11 @@ def write_documents(
 def write_chunks(
     store: Transaction, arrivals: DataFrame, documents: DataFrame, out_of_order: bool = False
 ) -> DataFrame:
-    """Upsert arrivals by position. ``documents`` holds the ``id`` of each one's document."""
+    """Upsert arrivals by position. ``documents`` are those that the arrivals name."""
     chunks = store.chunks
     above = highest_id(chunks.select("id"), store.embeddings.select("chunk_id"))
     stored = chunks_of(chunks, documents)
-    arrivals = arrivals.selectExpr(*POSITION, *CHUNK_CONTENT)
-    return store.upsert(CHUNKS, merge_chunks(stored, arrivals, above, out_of_order))
+    return store.upsert(CHUNKS, merge_chunks(stored, arrivals, above, out_of_order, documents))
 
 
 def stamped(store: Transaction, incoming: DataFrame) -> DataFrame:
@@ -102,8 +99,6 @@ def write_texts(
     store.use_embedder(embedder)
     old_chunks = store.chunks
     documents = write_documents(store, arrivals if files is None else files, out_of_order)
-    ids = documents.selectExpr("filepath", "id AS document_id")
-    arrivals = salted_join(arrivals, ids, ["filepath"], ["arrival_id", "chunk_index"])
     chunks = write_chunks(store, arrivals, documents, out_of_order)
 
     if prune_stale:
@@ -134,6 +129,7 @@ def write_staged(store: Transaction, staged: DataFrame, out_of_order: bool = Fal
 
 
 def remove_vectors(store: Transaction, chunk_ids: DataFrame) -> None:
+    """Delete vectors by ``chunk_id``, and with them their index entries."""
     removed = store.delete(EMBEDDINGS, chunk_ids)
     if store.has(INDEX):
         store.delete(INDEX, removed)

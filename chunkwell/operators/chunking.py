@@ -117,6 +117,7 @@ DEFAULT_CHUNKER = Chunker()
 
 
 def check_settings(size: int, overlap: int) -> None:
+    """Refuse a size and overlap that no text can be cut by."""
     if size < 1 or not 0 <= overlap <= size:
         raise ValueError(
             f"Need a chunk size of at least 1 and an overlap from 0 to it, not {size} and {overlap}"

@@ -12,23 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkwell.operators.joins import chunks_of, join_documents, salted_join
-from chunkwell.operators.upserts import POSITION
+from chunkwell.operators.upserts import NAMED_POSITION, POSITION
 
-TARGET = ["filepath", "chunk_index"]
 WHOLE_DOCUMENT = "chunk_index IS NULL"
 
 
 def find_targets(requests: DataFrame, documents: DataFrame, chunks: DataFrame) -> DataFrame:
     """What the requests hit: each ``document_id`` and, for a single chunk, its ``chunk_id``."""
     ids = documents.selectExpr("filepath", "id AS document_id")
-    filed = salted_join(requests.select(*TARGET).distinct(), ids, ["filepath"], ["chunk_index"])
+    asked = requests.select(*NAMED_POSITION).distinct()
+    filed = salted_join(asked, ids, ["filepath"], ["chunk_index"])
     single = filed.join(chunks.selectExpr(*POSITION, "id AS chunk_id"), POSITION)
     return single.unionByName(filed.where(WHOLE_DOCUMENT), allowMissingColumns=True)
 
 
 def unmatched_requests(requests: DataFrame, targets: DataFrame) -> DataFrame:
     """The distinct requests without a target. Inside a struct, null indexes compare as equal."""
-    asked, found = (side.withColumn("target", F.struct(*TARGET)) for side in (requests, targets))
+    asked, found = (
+        side.withColumn("target", F.struct(*NAMED_POSITION)) for side in (requests, targets)
+    )
     unmatched = salted_join(asked.distinct(), found, ["target"], ["hash(*)"], "left_anti")
     return unmatched.drop("target")
 

@@ -24,6 +24,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> D
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The first row of each group in the SQL ``order``."""
     return top_per_group(rows, keys, order, 1).drop("rank")
 
 

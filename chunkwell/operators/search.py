@@ -31,6 +31,7 @@ SPARE_HITS = 60
 
 
 def usable_queries(queries: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+    """The queries whose vector is well formed and not all zero."""
     return queries.where(is_usable("embedding", dimension))
 
 
@@ -42,6 +43,7 @@ def refused_queries(queries: DataFrame, dimension: int = DIMENSION) -> DataFrame
 
 
 def nonzero_vectors(embeddings: DataFrame) -> DataFrame:
+    """``chunk_id`` and ``embedding`` of the stored vectors that have a direction."""
     return embeddings.selectExpr("chunk_id", "embedding").where(is_nonzero("embedding"))
 
 

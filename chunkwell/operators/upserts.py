@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from chunkwell.defaults import DIMENSION
 from chunkwell.functions.vectors import defect
 from chunkwell.operators.ids import fill_ids
+from chunkwell.operators.joins import salted_join
 
 POSITION = ["document_id", "chunk_index"]
+NAMED_POSITION = ["filepath", "chunk_index"]
 CHUNK_CONTENT = ["chunk_text", "start_char", "end_char", "metadata", "arrived_at", "arrival_id"]
 
 ARRIVAL_ORDER = "struct(arrived_at, arrival_id)"
@@ -80,21 +82,34 @@ def merge_documents(
 
 
 def merge_chunks(
-    stored: DataFrame, arrivals: DataFrame, above: int, out_of_order: bool = False
+    stored: DataFrame,
+    arrivals: DataFrame,
+    above: int,
+    out_of_order: bool = False,
+    documents: DataFrame | None = None,
 ) -> DataFrame:
     """Put the last arrival at each position, keeping the stored ``id`` and ``created_at``.
 
-    Ids are worked out on the positions alone, so the texts are shuffled only once. With
-    ``out_of_order`` a stored version that is newer stays. It is returned, as ``backdated``, only
-    if the late arrival shows that the chunk was created earlier.
+    Arrivals have a ``document_id``, or else a ``filepath`` that is looked up in ``documents``. All
+    ids are worked out on the positions alone, so the texts are shuffled only once.
+
+    With ``out_of_order`` a stored version that is newer stays. It is returned, as ``backdated``,
+    only if the late arrival shows that the chunk was created earlier.
     """
+    key = POSITION if "document_id" in arrivals.columns else NAMED_POSITION
+    positions = arrivals.select(*key).distinct()
+    if key == NAMED_POSITION:
+        ids = documents.selectExpr("filepath", "id AS document_id")
+        positions = salted_join(positions, ids, ["filepath"], ["chunk_index"])
     known = stored.selectExpr(*POSITION, "id AS stored_id", "created_at")
-    positions = arrivals.select(*POSITION).distinct().join(known, POSITION, "left")
-    merged = latest_arrivals(arrivals, POSITION).join(
-        fill_ids(positions, POSITION, above, "stored_id", "id"), POSITION
+    positions = fill_ids(
+        positions.join(known, POSITION, "left"), POSITION, above, "stored_id", "id"
     )
+    merged = latest_arrivals(arrivals.select(*key, *CHUNK_CONTENT), key).join(positions, key)
     if not out_of_order:
-        return merged.selectExpr("id", *arrivals.columns, CREATED_AT, "first_arrived_at", ACTION)
+        return merged.selectExpr(
+            "id", *POSITION, *CHUNK_CONTENT, CREATED_AT, "first_arrived_at", ACTION
+        )
 
     content = f"struct({', '.join(CHUNK_CONTENT)})"
     rivals = stored.where("arrived_at IS NOT NULL").selectExpr(*POSITION, f"{content} AS rival")

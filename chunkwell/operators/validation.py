@@ -22,10 +22,12 @@ REFUSED = "status != 'ok'"
 
 
 def loadable_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The ``ok`` deliveries, with their text and the settings in force."""
     return judge_deliveries(deliveries).where(ACCEPTED).dropDuplicates(["delivery_id"])
 
 
 def refused_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The deliveries that cannot be loaded, without their content."""
     return judge_deliveries(deliveries).where(REFUSED).drop("text").distinct()
 
 
@@ -91,6 +93,7 @@ def build_chunk_records(feed: DataFrame) -> DataFrame:
 def validate_staged(
     staged: DataFrame, documents: DataFrame, dimension: int = DIMENSION
 ) -> DataFrame:
+    """Each distinct embedded chunk with its status."""
     return judge_staged(staged, documents, dimension).dropDuplicates(["stage_id"])
 
 

@@ -18,16 +18,19 @@ EXPORTS = {DOCUMENTS: "store_documents", CHUNKS: "store_chunks", EMBEDDINGS: "st
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder that the caller named, or else a new one in the shared folder."""
     folder = str(output_dir) if output_dir else new_folder(spark, "output")
     log.info("Writing to %s", folder)
     return folder
 
 
 def open_store(spark: SparkSession, output_dir: str | None) -> Store:
+    """The store in the output folder, which is empty until something is committed."""
     return Store(spark, output_folder(spark, output_dir))
 
 

@@ -8,7 +8,7 @@ from chunkwell.jobs import feeds, ingest
 from chunkwell.operators.chunking import Chunker
 from chunkwell.operators.joins import join_documents
 from chunkwell.operators.reports import document_sizes, with_vector_flag
-from chunkwell.plans.inputs import contents, exported_store, open_store, read_tables, with_vectors
+from chunkwell.plans.inputs import contents, exported_store, open_store, with_vectors
 from chunkwell.sources.tables import read_table
 from chunkwell.store import Store
 
@@ -51,7 +51,8 @@ def ingest_resume(
 ) -> DataFrame:
     """Start or go on with a long load into ``output_dir``, and return each document's size."""
     store = open_store(spark, output_dir)
-    ingest.load_resumably(store, read_table(spark, data_dir, "source_files"), deliveries_per_commit)
+    deliveries = read_table(spark, data_dir, "source_files", spread=True)
+    ingest.load_resumably(store, deliveries, deliveries_per_commit)
     final = store.snapshot()
     return document_sizes(final.documents, final.chunks, final.embeddings).selectExpr(
         "filepath", "filename", "created_at", "updated_at", "n_chunks", "n_vectors", "n_chars"
@@ -61,7 +62,7 @@ def ingest_resume(
 def reingest_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply every delivery to the filled store. Chunks are replaced or added, never deleted."""
     store = exported_store(spark, data_dir, output_dir)
-    ingest.load_deliveries(store, read_table(spark, data_dir, "source_files"))
+    ingest.load_deliveries(store, read_table(spark, data_dir, "source_files", spread=True))
     return contents(store).selectExpr(
         "filepath",
         "chunk_index",
@@ -105,7 +106,8 @@ def replay_adds_and_deletes(
 ) -> DataFrame:
     """Bring the store up to date from deliveries and deletions, in the order they happened."""
     store = exported_store(spark, data_dir, output_dir)
-    ingest.replay_log(store, *read_tables(spark, data_dir, "source_files", "delete_requests"))
+    deliveries = read_table(spark, data_dir, "source_files", spread=True)
+    ingest.replay_log(store, deliveries, read_table(spark, data_dir, "delete_requests"))
     final = store.snapshot()
     chunks = join_documents(final.chunks, final.documents, "filepath")
     return with_vector_flag(chunks, final.embeddings).selectExpr(

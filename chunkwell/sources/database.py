@@ -54,7 +54,10 @@ SQLITE = Dialect("?", "INTEGER", "TEXT", "TEXT")
 
 @dataclass(frozen=True)
 class Database:
-    """``connect`` is called inside tasks, by at most ``connections`` of them at a time."""
+    """``connect`` is called inside tasks, by at most ``connections`` of them at a time.
+
+    A PostgreSQL database must have its vector extension installed.
+    """
 
     connect: Callable[[], Any]
     dialect: Dialect = POSTGRESQL

@@ -56,6 +56,7 @@ BLOOM_FILTER = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies; it may be one file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -15,10 +15,12 @@ COUNT, NUMBER, VECTOR = T.LongType(), T.DoubleType(), T.ArrayType(T.FloatType())
 
 
 def required(name: str, kind: T.DataType, comment: str) -> T.StructField:
+    """A column that no written row may leave null."""
     return T.StructField(name, kind, False, {"comment": comment})
 
 
 def optional(name: str, kind: T.DataType, comment: str) -> T.StructField:
+    """A column that may be null."""
     return T.StructField(name, kind, True, {"comment": comment})
 
 

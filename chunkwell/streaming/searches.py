@@ -81,14 +81,12 @@ def stream_matches(
     Only a batch's own best can displace the kept ones, so the state never exceeds ``k`` per query.
     """
     queries = usable_queries(queries, dimension)
+    once_per_row = Match(tie_break=("stage_id",), one_per="stage_id")
 
     def update(batch: DataFrame) -> None:
-        candidates = (
-            batch.select("stage_id", "doc_id", "chunk_index", "embedding")
-            .where(is_usable("embedding", dimension))
-            .dropDuplicates(["stage_id"])
-        )
-        hits = nearest(queries, candidates, k, Match(tie_break=("stage_id",)), dimension)
+        usable = batch.where(is_usable("embedding", dimension))
+        candidates = usable.select("stage_id", "doc_id", "chunk_index", "embedding")
+        hits = nearest(queries, candidates, k, once_per_row, dimension)
         with results.transaction() as draft:
             rivals = hits.unionByName(draft.read(MATCHES)).drop("rank").distinct()
             draft.replace(

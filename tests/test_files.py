@@ -1,12 +1,14 @@
 """Reading trees of text files and loading them, also from the command line."""
 
 import json
+from types import SimpleNamespace
 
 import pytest
 
 from chunkwell import ingest_files
 from chunkwell.cli import main
 from chunkwell.plans.inputs import contents
+from chunkwell.sources import files
 from chunkwell.sources.files import read_text_files
 from tests import models
 from tests.support import assert_rows, rows_of
@@ -52,6 +54,20 @@ def test_paths_are_absolute_by_default(spark, tree):
     assert read_text_files(spark, f"{tree}/d2/../d1/./n.txt").first().filepath == f"{tree}/d1/n.txt"
 
 
+@pytest.mark.parametrize(
+    ("location", "root", "base", "path"),
+    [
+        ("hdfs://node:8020/a b/c%", "hdfs://node:8020/", "/", "/a b/c%"),
+        ("s3a://bucket/a#1", "s3://bucket/", "bucket", "bucket/a#1"),
+    ],
+)
+def test_only_the_root_of_a_remote_location_is_read_as_a_uri(
+    monkeypatch, location, root, base, path
+):
+    monkeypatch.setattr(files, "FileSystem", SimpleNamespace(from_uri=lambda uri: (uri, base)))
+    assert files.Mounts().find(location) == (root, path)
+
+
 def test_invalid_text_can_fail_the_read(spark, tree):
     with pytest.raises(Exception, match="Not valid UTF-8: .*bad.txt"):
         read_text_files(spark, tree, strict=True).collect()
