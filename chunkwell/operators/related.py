@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from chunkwell.defaults import DIMENSION, TOP_K
 from chunkwell.operators.centroids import Centroids, max_lists, train_centroids
 from chunkwell.operators.ivf import assign_lists, probe_lists, probes_needed
 from chunkwell.operators.neighbours import completed, nearest
-from chunkwell.operators.ranking import top_per_group
+from chunkwell.operators.ranking import MAX_GROUP_LIMIT, top_per_group
 from chunkwell.operators.scoring import Match
 from chunkwell.operators.search import searchable
 from chunkwell.session import cached
@@ -33,23 +34,51 @@ def related_chunks(
     The vectors are clustered into about as many lists as a list has members. Exact answers for
     some trial chunks then show how many lists must be probed to find the share ``recall`` of all
     true neighbours. A chunk whose lists hold too few candidates is searched exactly.
+
+    No document weighs more in the training than one list's worth of chunks. Otherwise a long,
+    monotonous one would get many lists, and its chunks would probe nothing but themselves.
     """
     with cached(searchable(embeddings, chunks, "document_id")) as points:
         lists = min(math.isqrt(points.count()) + 1, max_lists(dimension))
-        centroids = train_centroids(points, lists, dimension, TRAINING_ITERATIONS, seed_pool=0)
+        weight = min(lists, MAX_GROUP_LIMIT)
+        balanced = top_per_group(points, ["document_id"], "xxhash64(chunk_id)", weight)
+        centroids = train_centroids(balanced, lists, dimension, TRAINING_ITERATIONS, seed_pool=0)
         queries = points.withColumnRenamed("chunk_id", "query_id")
         filed = assign_lists(_without_surplus_copies(points, k), centroids)
         with cached(filed.drop("centroid_similarity")) as candidates:
             probes = _probes_for(recall, queries, candidates, centroids, k)
-            probing = probe_lists(queries, centroids, probes)
+            sides = _split_lists(
+                probe_lists(queries, centroids, probes), candidates, len(centroids)
+            )
             match = Match(cell="list_id", other="document_id")
-            links = nearest(probing, candidates, k, match, dimension, many_queries=True)
+            links = nearest(*sides, k, match, dimension, many_queries=True)
             links = completed(links, queries, candidates, k, OTHER_DOCUMENTS, dimension)
     return links.selectExpr(
         "query_id AS chunk_id", "rank", "chunk_id AS related_chunk_id", "similarity"
     )
 
 
+def _split_lists(
+    queries: DataFrame, candidates: DataFrame, lists: int
+) -> tuple[DataFrame, DataFrame]:
+    """Move a document that crowds a list into a twin list, which only other documents probe."""
+    crowded = (
+        candidates.groupBy("list_id", "document_id")
+        .count()
+        .where(f"count > {lists}")
+        .groupBy("list_id")
+        .agg(F.expr("max_by(document_id, count)"))
+    )
+    by_list = dict(crowded.collect())
+    owners = f"from_json('{json.dumps([by_list.get(n) for n in range(lists)])}', 'array<bigint>')"
+    twins = f"transform(filter(cells, n -> {owners}[n] != document_id), n -> n + {lists})"
+    home = f"list_id + if({owners}[list_id] = document_id, {lists}, 0)"
+    return (
+        queries.withColumn("cells", F.expr(f"concat(cells, {twins})")),
+        candidates.withColumn("list_id", F.expr(home)),
+    )
+
+
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     """Leave out the copies of a vector that can never be a hit, so that they cannot crowd a list.
 

@@ -1,8 +1,11 @@
 """Training the index, and the accuracy of the approximate searches."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from chunkwell.functions.matrices import from_matrix
+from chunkwell.operators import neighbours
 from chunkwell.operators.centroids import Centroids, train_centroids
 from chunkwell.operators.ivf import list_health
 from chunkwell.operators.related import related_chunks
@@ -131,3 +134,24 @@ def test_related_chunks_reach_past_a_document_that_fills_the_nearest_lists(spark
     vectors = chunks.selectExpr("id AS chunk_id", f"CAST({vector} AS ARRAY<FLOAT>) AS embedding")
     links = grouped(rows_of(related_chunks(vectors, chunks, recall=0.3, dimension=2)), "chunk_id")
     assert [len(links[chunk_id]) for chunk_id in range(903)] == [3] * 900 + [5] * 3
+
+
+def test_a_long_monotonous_document_is_not_compared_with_itself(spark, monkeypatch):
+    rng, ids = np.random.default_rng(4), np.arange(6000)
+    topics = np.where(ids < 2000, 0, ids % 60)
+    noise = rng.normal(size=(6000, 16)) * np.where(ids < 2000, 0.01, 0.2)[:, None]
+    matrix = np.float32(rng.normal(size=(60, 16))[topics] + noise)
+    vectors = spark.createDataFrame(pa.table({"chunk_id": ids, "embedding": from_matrix(matrix)}))
+    chunks = spark.range(6000).selectExpr("id", "greatest(id, 1999) AS document_id")
+    pairs = []
+    monkeypatch.setattr(
+        neighbours, "_task_count", lambda count, cores: pairs.append(count) or cores
+    )
+
+    links = related_chunks(vectors, chunks, dimension=16).toPandas()
+    scores = models.unit(matrix) @ models.unit(matrix).T
+    scores[:2000, :2000] = scores[ids, ids] = -1
+    fifth_best = np.partition(scores, -5, axis=1)[:, -5]
+    assert len(links) == 5 * 6000
+    assert np.mean(links.similarity >= fifth_best[links.chunk_id] - LAST_DECIMAL) >= 0.88
+    assert sum(pairs) < 2000**2
