@@ -22,7 +22,12 @@ from chunkwell.operators.deletes import WHOLE_DOCUMENT, outliving
 from chunkwell.operators.metadata import chunk_with_metadata
 from chunkwell.operators.ranking import first_per_group
 from chunkwell.operators.upserts import NAMED_POSITION
-from chunkwell.operators.validation import ACCEPTED, judge_deliveries, refused_deliveries
+from chunkwell.operators.validation import (
+    ACCEPTED,
+    judge_deliveries,
+    loadable_deliveries,
+    refused_deliveries,
+)
 from chunkwell.session import concurrently, work_table
 from chunkwell.sources.files import Paths, read_text_files
 from chunkwell.store import Store, Transaction
@@ -193,7 +198,7 @@ def replay_log(
     """
     whole = delete_requests.where(WHOLE_DOCUMENT)
     single = delete_requests.where(f"NOT {WHOLE_DOCUMENT}")
-    arrivals = _arrivals(judge_deliveries(deliveries).where(ACCEPTED), chunker)
+    arrivals = _arrivals(loadable_deliveries(deliveries), chunker)
     with work_table(arrivals, "chunks") as arrivals, store.transaction() as draft:
         draft.set_aside("refused_deliveries", refused_deliveries(deliveries))
         remove_requested(draft, delete_requests)

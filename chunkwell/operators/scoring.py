@@ -66,6 +66,7 @@ class BlockScorer:
             self.askers = dict(zip(values.to_pylist(), np.split(owners[order], starts[1:])))
 
     def hits(self, vectors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The block's candidates: query id, ``k``, the vectors' columns and ``similarity``."""
         by_tie_break = [(name, "ascending") for name in self.match.tie_break]
         vectors = vectors.sort_by(by_tie_break)
         carried = vectors.drop_columns("embedding")

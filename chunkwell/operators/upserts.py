@@ -147,10 +147,9 @@ def link_embeddings(staged: DataFrame, chunks: DataFrame, dimension: int = DIMEN
     """
     ids = chunks.selectExpr("document_id AS doc_id", "chunk_index", "id AS chunk_id")
     status = f"coalesce({defect('embedding', dimension)}, if(chunk_id IS NULL, 'no_chunk', 'ok'))"
-    return (
-        staged.join(ids, ["doc_id", "chunk_index"], "left")
-        .selectExpr("stage_id", "chunk_id", "embedding", "staged_at", f"{status} AS status")
-        .dropDuplicates(["stage_id"])
+    distinct = staged.dropDuplicates(["stage_id"])
+    return salted_join(distinct, ids, ["doc_id", "chunk_index"], ["stage_id"], "left").selectExpr(
+        "stage_id", "chunk_id", "embedding", "staged_at", f"{status} AS status"
     )
 
 

@@ -93,23 +93,21 @@ def build_chunk_records(feed: DataFrame) -> DataFrame:
 def validate_staged(
     staged: DataFrame, documents: DataFrame, dimension: int = DIMENSION
 ) -> DataFrame:
-    """Each distinct embedded chunk with its status."""
-    return judge_staged(staged, documents, dimension).dropDuplicates(["stage_id"])
-
-
-def judge_staged(staged: DataFrame, documents: DataFrame, dimension: int = DIMENSION) -> DataFrame:
-    """Judge each embedded chunk by the rules of the store's tables. Repeated rows stay."""
-    known = documents.selectExpr("id AS doc_id", "true AS known")
-    status = f"""CASE
+    """Judge each embedded chunk by the rules of the tables it would be written to."""
+    by_itself = f"""CASE
         WHEN page_content IS NULL OR chunk_index IS NULL OR embedding IS NULL THEN 'null_field'
-        WHEN known IS NULL THEN 'unknown_document'
         WHEN metadata_json IS NOT NULL AND parsed IS NULL THEN 'bad_json'
         ELSE coalesce({defect("embedding", dimension)}, 'ok')
     END"""
-    filed = salted_join(staged, known, ["doc_id"], ["stage_id"], "left")
-    return with_parsed(filed, "metadata_json").selectExpr(
-        *staged.columns, f"{status} AS status", "array_size(embedding) AS dimension"
+    judged = (
+        with_parsed(staged, "metadata_json")
+        .selectExpr(*staged.columns, f"{by_itself} AS status", "array_size(embedding) AS dimension")
+        .dropDuplicates(["stage_id"])
     )
+    known = documents.selectExpr("id AS doc_id", "true AS known")
+    status = "if(known OR status = 'null_field', status, 'unknown_document')"
+    filed = salted_join(judged, known, ["doc_id"], ["stage_id"], "left")
+    return filed.withColumn("status", F.expr(status)).drop("known")
 
 
 def judge_transactions(rows: DataFrame, transaction: str, position: Sequence[str]) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chunkwell.jobs import exchange, feeds, maintenance
 from chunkwell.operators import ids, search, upserts
+from chunkwell.operators.joins import join_vectors
 from chunkwell.operators.reports import profile_table
-from chunkwell.operators.validation import ACCEPTED, REFUSED, build_chunk_records, judge_staged
+from chunkwell.operators.validation import ACCEPTED, REFUSED, build_chunk_records, validate_staged
 from chunkwell.plans.inputs import (
     EXPORTS,
     contents,
@@ -19,6 +20,7 @@ from chunkwell.plans.inputs import (
     read_tables,
     with_vectors,
 )
+from chunkwell.session import materialize
 from chunkwell.sources.database import Database
 from chunkwell.sources.tables import read_table, write_table
 from chunkwell.store import CHUNKS, CORE_TABLES, DOCUMENTS, EMBEDDINGS, Store
@@ -67,10 +69,13 @@ def validate_staged_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Say which rule, if any, each staged row breaks, and write the refused rows."""
-    judged = judge_staged(*read_tables(spark, data_dir, "staged_chunks", "store_documents"))
-    refused = judged.where(REFUSED).dropDuplicates(["stage_id"])
-    refused.write.parquet(f"{output_folder(spark, output_dir)}/refused_rows")
-    return judged.select("stage_id", "load_id", "status", "dimension").distinct()
+    staged, documents = read_tables(spark, data_dir, "staged_chunks", "store_documents")
+    judged = validate_staged(staged, documents).select("stage_id", "load_id", "status", "dimension")
+    verdicts = materialize(judged, "verdicts")
+    refused = join_vectors(verdicts.where(REFUSED).select("stage_id", "status"), staged, "stage_id")
+    report = f"{output_folder(spark, output_dir)}/refused_rows"
+    refused.dropDuplicates(["stage_id"]).write.parquet(report)
+    return verdicts
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:

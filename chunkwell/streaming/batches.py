@@ -59,10 +59,9 @@ def replay(
         waiting = Location(spark, f"{folder}/waiting/part={part}")
         if waiting.exists():
             waiting.move_to(Location(spark, f"{folder}/inbox/{part}"))
+            writer = job(inbox.parquet(f"{folder}/inbox"))
             with _shuffle_partitions(spark, state_partitions):
-                query = start_draining(
-                    job(inbox.parquet(f"{folder}/inbox")), f"{folder}/checkpoint"
-                )
+                query = start_draining(writer, f"{folder}/checkpoint")
             query.awaitTermination()
 
 

@@ -159,21 +159,26 @@ def test_search_diverse(spark, tables):
     corpus = models.Corpus({key: vector for key, vector in vectors.items() if key in chunks})
     units, expected = {key: models.unit(vector) for key, vector in vectors.items()}, []
     for query in (row for row in tables.saved_queries if models.is_usable(row["embedding"])):
-        candidates, direction = (
-            dict(corpus.ranking(query["embedding"])[:20]),
-            models.unit(query["embedding"]),
-        )
-        picks = list(candidates)[:1]
+        candidates = dict(corpus.ranking(query["embedding"])[:20])
+        direction, picks = models.unit(query["embedding"]), list(candidates)[:1]
         while len(picks) < 5:
-            gains = {
-                key: round(
-                    units[key] @ direction - max(units[key] @ units[pick] for pick in picks), 9
-                )
-                for key in sorted(candidates.keys() - picks)
-            }
+            gains = {}
+            for key in sorted(candidates.keys() - picks):
+                likeness = max(units[key] @ units[pick] for pick in picks)
+                gains[key] = round(units[key] @ direction - likeness, 9)
             picks.append(max(gains, key=gains.get))
         expected += [
             query | {"rank": rank, "chunk_id": key, "similarity": candidates[key]}
             for rank, key in enumerate(picks, 1)
         ]
     assert_rows(search.search_diverse(spark, tables.path), expected, "query_id", "rank")
+
+
+def test_refused_queries_and_vectors_are_written_with_their_reason(spark, odd, tmp_path):
+    answered = search.topk_exact(spark, odd.path, tmp_path, k=1).select("query_id")
+    refused = spark.read.parquet(f"{tmp_path}/refused_queries").select("query_id")
+    assert_rows(answered.union(refused), odd.saved_queries, "query_id")
+
+    search.topk_single_query(spark, odd.path, tmp_path)
+    reasons = dict(spark.read.parquet(f"{tmp_path}/malformed_vectors").collect())
+    assert reasons == {1: "not_finite", 2: "null_vector", 4: "wrong_dimension", 5: "not_finite"}

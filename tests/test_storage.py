@@ -191,6 +191,14 @@ def test_upsert_chunks(spark, tables, store):
     assert refused.count() == len(grouped(tables.staged_chunks, "stage_id")) - len(valid)
 
 
+def test_refused_staged_rows_are_written_whole(spark, odd, tmp_path):
+    verdicts = rows_of(storage.validate_staged_rows(spark, odd.path, tmp_path))
+    staged = {row["stage_id"]: row for row in odd.staged_chunks}
+    expected = [staged[row["stage_id"]] | row for row in verdicts if row["status"] != "ok"]
+    report = spark.read.parquet(f"{tmp_path}/refused_rows").drop("embedding")
+    assert_rows(report, expected, "stage_id")
+
+
 def test_delete_requests_that_match_nothing_are_reported(spark, odd, store):
     storage.delete_documents(spark, odd.path, store.path)
     shelf = models.Shelf(odd)
