@@ -28,7 +28,7 @@ from chunkwell.operators.validation import (
     loadable_deliveries,
     refused_deliveries,
 )
-from chunkwell.session import concurrently, work_table
+from chunkwell.session import concurrently, materialize, scratch_folder, work_table
 from chunkwell.sources.files import Paths, read_text_files
 from chunkwell.store import Store, Transaction
 from chunkwell.store.schema import ID, Table, required
@@ -74,11 +74,11 @@ def ingest_files(
     ``undecodable_files``. A path that does not exist fails the load before anything is written.
     """
     settings = _settings(chunk_size, chunk_overlap, loaded_at)
-    files = read_text_files(store.spark, paths, relative_to).selectExpr("*", *settings)
-    files = files.withColumn("metadata", F.lit(json.dumps(metadata)))
-    rows = _arrivals(files, chunker, "valid", outer=True)
-    with work_table(rows, "chunks") as rows, store.transaction() as draft:
-        options = {"prune_stale": prune_stale, "reuse_vectors": reuse_vectors}
+    options = {"prune_stale": prune_stale, "reuse_vectors": reuse_vectors}
+    with scratch_folder(store.spark), store.transaction() as draft:
+        files = read_text_files(store.spark, paths, relative_to).selectExpr("*", *settings)
+        files = files.withColumn("metadata", F.lit(json.dumps(metadata)))
+        rows = materialize(_arrivals(files, chunker, "valid", outer=True), "chunks")
         processed, undecodable, changes = concurrently(
             store.spark,
             rows.where("coalesce(chunk_index, 0) = 0").count,

@@ -1,6 +1,7 @@
 """Reading trees of text files and loading them, also from the command line."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from chunkwell import ingest_files
 from chunkwell.cli import main
 from chunkwell.plans.inputs import contents
+from chunkwell.session import shared_folder
 from chunkwell.sources import files
 from chunkwell.sources.files import read_text_files
 from tests import models
@@ -81,9 +83,11 @@ def test_a_missing_path_or_bad_setting_stores_nothing(store, tree):
     assert store.snapshot().version == 0
 
 
-def test_ingest_files(store, tree):
+def test_ingest_files(spark, store, tree):
+    shared_before = set(Path(shared_folder(spark)).glob("chunkwell/*"))
     own = {"source": "x", "chunk_index": 9, "tags": ["a", {"b": True}], "z": None}
     load = ingest_files(store, tree, 3, 1, metadata=own, relative_to=tree)
+    assert set(Path(shared_folder(spark)).glob("chunkwell/*")) == shared_before
     assert load.files_processed == len(FILES) - 1
     assert store.snapshot().report("undecodable_files").collect() == [("bad.txt",)]
     assert store.snapshot().documents.count() == len(FILES) - 3
