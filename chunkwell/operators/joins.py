@@ -23,7 +23,7 @@ def salted_join(
     the slices that exist. Neighbouring values share a slice, so a small key costs one copy.
     ``rows`` is read twice for this and must be deterministic.
     """
-    if _fits_broadcast(parents):
+    if fits_broadcast(parents):
         return rows.join(parents, list(key), how)
     runs = ", ".join(f"{column} DIV {NEIGHBOURS_PER_SALT}" for column in by)
     rows = rows.withColumn("salt", F.expr(f"pmod(xxhash64({runs}), {SALTS})"))
@@ -51,7 +51,7 @@ def join_vectors(rows: DataFrame, vectors: DataFrame, key: str, how: str = "inne
 
     Spark takes an array for a few bytes, so it would broadcast vectors far beyond its threshold.
     """
-    if how == "inner" and _fits_broadcast(rows):
+    if how == "inner" and fits_broadcast(rows):
         return F.broadcast(rows).join(vectors, key)
     return rows.join(vectors.hint("merge"), key, how)
 
@@ -63,7 +63,7 @@ def matching(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
     join. Cutting the table down first thus spares a small load from shuffling all of it.
     """
     keys = rows.select(*key)
-    return table.join(keys if _fits_broadcast(keys) else keys.distinct(), list(key), "left_semi")
+    return table.join(keys if fits_broadcast(keys) else keys.distinct(), list(key), "left_semi")
 
 
 def pruned_to(table: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
     Spark goes by the size of the files, which is far too much for keys stored beside vectors.
     """
-    if _fits_broadcast(keys):
+    if fits_broadcast(keys):
         return keys
     capacity = _broadcast_threshold(keys) // (8 * len(keys.columns))
     return F.broadcast(keys) if capacity > 0 and keys.count() <= capacity else keys
@@ -94,7 +94,8 @@ def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within the session's threshold."""
     if any(isinstance(column.dataType, ArrayType) for column in rows.schema):
         return False
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
