@@ -1,0 +1,75 @@
+"""NumPy helpers for ragged data: flat values, with offsets that mark where each row begins."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each row of the given length begins, followed by the total."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    return offsets
+
+
+def owners_of(offsets: np.ndarray) -> np.ndarray:
+    """The row of each value."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The ranges ``start .. start + length - 1``, one after the other."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row of integers or booleans; 0 for an empty row."""
+    return np.diff(offsets_of(values)[offsets])
+
+
+def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat values and the offsets of lists without nulls."""
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    return lists.flatten().to_numpy(), offsets - offsets[0]
+
+
+def utf8_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings, not copied, and their offsets."""
+    _, offsets, content = strings.cast(pa.large_binary()).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser: a bijection on 64 bits whose outputs look independent."""
+    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
+def hash_rows(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row that depends on its values and their order."""
+    places = ranges(0, np.diff(offsets)).astype(np.uint64)
+    terms = scramble((places << np.uint64(32)) + values)
+    return row_sums(terms.view(np.int64), offsets).view(np.uint64)
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    return hash_rows(*utf8_of(strings))
+
+
+def buckets_of(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Multiplicative hashing of 32-bit keys into ``2**bits`` buckets."""
+    return (keys * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)

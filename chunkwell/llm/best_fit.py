@@ -1,0 +1,130 @@
+"""Best-fit-decreasing bin packing, worked out on a histogram of sizes.
+
+A bin that was the tightest fit for one item is the tightest for the next of the same size for as
+long as that fits at all. Equal items can therefore be placed in runs, and the packing of any number
+of items follows exactly from how many there are of each size.
+"""
+
+from __future__ import annotations
+
+from bisect import bisect_left
+from collections.abc import Sequence
+from typing import NamedTuple
+
+Histogram = Sequence[tuple[int, int]]
+Bin = tuple[int, int]
+
+CAPACITY_STEPS = 10_000
+
+
+class Run(NamedTuple):
+    """The items of one ``size`` numbered ``first`` to ``last`` go to one ``shard``."""
+
+    size: int
+    first: int
+    last: int
+    shard: int
+
+
+class Tree(NamedTuple):
+    """An AVL tree of the open bins, each a pair of its room and its number."""
+
+    bin: Bin
+    left: Tree | None
+    right: Tree | None
+    height: int
+
+
+def pack(histogram: Histogram, capacity: int) -> list[Run]:
+    """Place ``count`` items of each ``size``, largest first, in the tightest bin that has room.
+
+    A new bin is opened only when none has. Ties go to the lowest bin, and an item above the
+    capacity gets a bin of its own.
+    """
+    runs, tree, opened = [], None, 0
+    for size, count in sorted(histogram, reverse=True):
+        placed = 0
+        while placed < count:
+            tree, found = _pop_tightest(tree, size)
+            room, shard = found or (capacity, opened)
+            opened += found is None
+            taken = min(max(room // size, 1), count - placed)
+            runs.append(Run(size, placed, placed + taken - 1, shard))
+            placed += taken
+            if room > taken * size:
+                tree = _insert(tree, (room - taken * size, shard))
+    return runs
+
+
+def pack_evenly(histogram: Histogram, bins: int) -> list[Run]:
+    """Pack into at most ``bins`` bins of about the least capacity that allows it.
+
+    The search starts at an even share and moves in steps of a ten-thousandth of it.
+    """
+    share = _even_share(histogram, bins)
+    step = max(share // CAPACITY_STEPS, 1)
+    tried: dict[int, list[Run]] = {}
+
+    def fits(steps: int) -> bool:
+        tried[steps] = pack(histogram, share + steps * step)
+        return all(run.shard < bins for run in tried[steps])
+
+    low = high = 0
+    while not fits(high):
+        low, high = high + 1, 2 * high + 1
+    return tried[bisect_left(range(high), True, low, key=fits)]
+
+
+def _even_share(histogram: Histogram, bins: int) -> int:
+    """What each bin holds at best, once the items that overfill one have a bin to themselves."""
+    total = sum(size * count for size, count in histogram)
+    for size, count in sorted(histogram, reverse=True):
+        if size * bins <= total:
+            break
+        total, bins = total - size * count, bins - count
+    return max(-(-total // bins), 1)
+
+
+def _insert(tree: Tree | None, new: Bin) -> Tree:
+    if tree is None:
+        return _node(new, None, None)
+    if new < tree.bin:
+        return _balanced(tree.bin, _insert(tree.left, new), tree.right)
+    return _balanced(tree.bin, tree.left, _insert(tree.right, new))
+
+
+def _pop_tightest(tree: Tree | None, size: int) -> tuple[Tree | None, Bin | None]:
+    """The tree without the first bin that has room for ``size``, and that bin."""
+    if tree is None:
+        return None, None
+    if tree.bin[0] < size:
+        right, found = _pop_tightest(tree.right, size)
+        return _balanced(tree.bin, tree.left, right), found
+    left, found = _pop_tightest(tree.left, size)
+    if found:
+        return _balanced(tree.bin, left, tree.right), found
+    right, successor = _pop_tightest(tree.right, 0)
+    return _balanced(successor, left, right) if successor else left, tree.bin
+
+
+def _balanced(top: Bin, left: Tree | None, right: Tree | None) -> Tree:
+    """Join two trees whose heights differ by at most two, rotating if they differ by two."""
+    if _height(left) > _height(right) + 1:
+        outer, inner = left.left, left.right
+        if _height(outer) >= _height(inner):
+            return _node(left.bin, outer, _node(top, inner, right))
+        return _node(inner.bin, _node(left.bin, outer, inner.left), _node(top, inner.right, right))
+    if _height(right) > _height(left) + 1:
+        inner, outer = right.left, right.right
+        if _height(outer) >= _height(inner):
+            return _node(right.bin, _node(top, left, inner), outer)
+        return _node(inner.bin, _node(top, left, inner.left), _node(right.bin, inner.right, outer))
+    return _node(top, left, right)
+
+
+def _node(top: Bin, left: Tree | None, right: Tree | None) -> Tree:
+    return Tree(top, left, right, 1 + max(_height(left), _height(right)))
+
+
+def _height(tree: Tree | None) -> int:
+    return tree.height if tree else 0

@@ -1,0 +1,142 @@
+"""Which block of which source fills each slot of a mix.
+
+The slots of any shard follow from the seed and the sources' sizes alone, so tasks work out their
+own shards independently and a retried task gets the same ones.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+
+from chunkwell.llm.arrays import ranges, scramble
+
+FEISTEL_ROUNDS = 4
+SLOT_COLUMNS = "shard long, slot long, stream long, epoch long, block long, words long"
+
+
+def capped_targets(
+    sizes: Sequence[int], weights: Sequence[float], ratio: float, max_epochs: int
+) -> list[float]:
+    """Share ``ratio`` times all words by weight, reading no source more than ``max_epochs`` times.
+
+    What a source cannot take goes to the others, again by weight. A weight of 0 takes nothing.
+    """
+    if ratio < 0 or any(weight < 0 for weight in weights):
+        raise ValueError("The ratio and the weights must not be negative")
+    shares = [Fraction(weight) for weight in weights]
+    words_left, weight_left = Fraction(ratio) * sum(sizes), sum(shares)
+    targets = [0.0] * len(sizes)
+    weighted = [index for index, share in enumerate(shares) if share]
+    for index in sorted(weighted, key=lambda index: sizes[index] / shares[index]):
+        target = min(words_left * shares[index] / weight_left, max_epochs * sizes[index])
+        targets[index] = float(target)
+        words_left, weight_left = words_left - target, weight_left - shares[index]
+    return targets
+
+
+def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The image of each index under the permutation of ``range(size)`` that its key selects.
+
+    A Feistel network permutes the next power of four; values beyond the size go round again.
+    """
+    half = np.maximum((np.frexp(sizes - 1)[1] + 1) // 2, 1).astype(np.uint64)
+    values, pending = indexes.astype(np.uint64), np.arange(len(indexes))
+    while len(pending):
+        bits = half[pending]
+        mask = (np.uint64(1) << bits) - np.uint64(1)
+        left, right, key = values[pending] >> bits, values[pending] & mask, keys[pending]
+        for _ in range(FEISTEL_ROUNDS):
+            key = scramble(key)
+            left, right = right, left ^ (scramble(right ^ key) & mask)
+        values[pending] = (left << bits) | right
+        pending = pending[values[pending].astype(np.int64) >= sizes[pending]]
+    return values.astype(np.int64)
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Takes exactly ``quotas[i]`` words from stream ``i``, which holds ``sizes[i]``.
+
+    Each pass over a stream, an epoch, reads its full blocks in a new order and then its short last
+    one. The final draw is cut to meet the quota.
+    """
+
+    sizes: np.ndarray
+    quotas: np.ndarray
+    block_words: int
+    shard_blocks: int
+    seed: int
+
+    @property
+    def draws(self) -> np.ndarray:
+        """How many slots each stream fills."""
+        epochs, rest = np.divmod(self.quotas, np.maximum(self.sizes, 1))
+        return epochs * self._blocks_for(self.sizes) + self._blocks_for(rest)
+
+    @property
+    def shards(self) -> int:
+        return -(-int(self.draws.sum()) // self.shard_blocks)
+
+    def counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per stream, the slots it fills in all earlier shards and in this one.
+
+        A multinomial draw splits the slots between the two halves of the shards, another splits the
+        half that holds this shard, and so on. Counts vary as those of independent draws do, yet
+        they add up to the quotas.
+        """
+        low, high, inside = 0, self.shards, self.draws
+        earlier = np.zeros_like(inside)
+        while high - low > 1:
+            middle = (low + high) // 2
+            random = np.random.default_rng([self.seed, low, high])
+            first_half = _multinomial(random, (middle - low) * self.shard_blocks, inside)
+            if shard < middle:
+                high, inside = middle, first_half
+            else:
+                low, inside, earlier = middle, inside - first_half, earlier + first_half
+        return earlier, inside
+
+    def slots(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``SLOT_COLUMNS`` for each shard number in column ``id``."""
+        for batch in batches:
+            yield from map(self._slots_of, batch["id"].to_pylist())
+
+    def _slots_of(self, shard: int) -> pa.RecordBatch:
+        earlier, counts = self.counts(shard)
+        streams = np.repeat(np.arange(len(counts)), counts)
+        sizes = self.sizes[streams]
+        epochs, blocks = np.divmod(ranges(earlier, counts), self._blocks_for(sizes))
+        wanted = np.minimum(self.quotas[streams] - epochs * sizes, sizes) - blocks * self.block_words
+
+        full_blocks = sizes // self.block_words
+        full = blocks < full_blocks
+        keys = scramble(scramble(streams) + np.uint64(self.seed)) + epochs.astype(np.uint64)
+        blocks[full] = permute(blocks[full], full_blocks[full], keys[full])
+        random = np.random.default_rng([self.seed, shard, shard + 1])
+        return pa.record_batch(
+            {
+                "shard": np.full(len(streams), shard),
+                "slot": random.permutation(len(streams)),
+                "stream": streams,
+                "epoch": epochs,
+                "block": blocks,
+                "words": np.minimum(wanted, self.block_words),
+            }
+        )
+
+    def _blocks_for(self, words: np.ndarray) -> np.ndarray:
+        return -(-words // self.block_words)
+
+
+def _multinomial(random: np.random.Generator, slots: int, available: np.ndarray) -> np.ndarray:
+    """Deal ``slots`` in proportion to what is ``available``, and deal any excess again."""
+    counts = np.zeros_like(available)
+    while missing := slots - counts.sum():
+        room = available - counts
+        counts += np.minimum(random.multinomial(missing, room / room.sum()), room)
+    return counts

@@ -1,0 +1,58 @@
+"""Each operator with production settings, over a whole table in a folder of Parquet tables.
+
+The results have one row per input row and carry digests in place of texts, so two runs can be
+compared cheaply.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chunkwell.llm.exact_dedup import mark_exact_duplicates
+from chunkwell.llm.mixing import Mix, mix_sources, repeating_weights
+from chunkwell.llm.sharding import assign_shards
+from chunkwell.llm.texts import text_or_empty
+from chunkwell.llm.warc import read_archives, write_archives
+from chunkwell.session import new_folder
+from chunkwell.sources.tables import read_table
+
+SHARDS = 8
+
+
+def standard_mix(docs: DataFrame) -> Mix:
+    """150% of all words, the sorted sources weighing 5, 2, 1 in turn, none read more than twice."""
+    return mix_sources(docs, repeating_weights(5, 2, 1), ratio=1.5, max_epochs=2)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes from each document."""
+    return standard_mix(read_table(spark, data_dir, "documents", spread=True)).usage()
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of about equal bytes; equal texts stay together."""
+    docs = read_table(spark, data_dir, "documents").withColumn(
+        "text_crc32", F.crc32(text_or_empty().cast("binary"))
+    )
+    return assign_shards(docs, shards=SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the one that stays of those equal to it but for white space."""
+    return mark_exact_duplicates(read_table(spark, data_dir, "documents", spread=True))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in the shared folder, and describe each record as it is read back."""
+    folder = new_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages", spread=True), folder)
+    return read_archives(spark, folder, payloads=False).selectExpr(
+        "bigint(fields['page-id']) AS page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "bigint(fields['refers-to-page-id']) AS refers_to",
+    )

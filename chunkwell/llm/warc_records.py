@@ -1,0 +1,132 @@
+"""WARC records as gzip members, and finding them from any byte of an archive."""
+
+from __future__ import annotations
+
+import base64
+import gzip
+import hashlib
+import zlib
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
+
+import pyarrow as pa
+
+GZIP_MAGIC = b"\x1f\x8b\x08"
+VERSION = "WARC/1.1"
+ANY_VERSION = b"WARC/"
+BLANK_LINE = b"\r\n\r\n"
+COMPRESSION_LEVEL = 4
+READ_AHEAD_BYTES = 4 << 20
+STEP_BYTES = 8 << 10
+# Deflate copies at most this many bytes verbatim before it puts in a block header.
+STORED_BLOCK_BYTES = 65_535
+
+
+class BrokenRecord(ValueError):
+    """No whole WARC record starts at the byte in question."""
+
+
+class Record(NamedTuple):
+    """The record in the bytes from ``start`` up to ``end``. Field names are in lower case."""
+
+    start: int
+    end: int
+    fields: dict[str, str]
+    block: bytes
+
+
+def payload_digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode()
+
+
+def format_head(first_line: str, fields: Mapping[str, object]) -> bytes:
+    """A WARC or HTTP head. Fields without a value are left out."""
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    return "\r\n".join([first_line, *lines]).encode() + BLANK_LINE
+
+
+def split_head(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields of a WARC or HTTP head, and what follows it."""
+    head, _, rest = message.partition(BLANK_LINE)
+    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
+    pairs = (line.partition(":") for line in unfolded.split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in pairs}, rest
+
+
+def compress_record(fields: Mapping[str, object], block: bytes) -> bytes:
+    head = format_head(VERSION, {**fields, "Content-Length": len(block)})
+    return gzip.compress(head + block + BLANK_LINE, COMPRESSION_LEVEL, mtime=0)
+
+
+class Archive:
+    """Reads byte ranges of a file that has one gzip member per record."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size = file, file.size()
+        self._buffer, self._buffer_start = b"", 0
+
+    def records(self, start: int, end: int) -> Iterator[Record]:
+        """The records that start from ``start`` up to ``end``; the last may reach beyond.
+
+        The reader also makes sure that the next range will accept the record after its own. Damage
+        thus always fails one of the two, and is never skipped in silence.
+        """
+        position = self._first_record(start, end) if start else 0
+        if position is None:
+            return
+        while position < end:
+            record = self._record_at(position)
+            position = record.end
+            yield record
+        self._follow(position)
+
+    def _first_record(self, start: int, end: int) -> int | None:
+        for candidate in self._magic_positions(start, end):
+            try:
+                self._follow(candidate)
+            except BrokenRecord:
+                continue
+            return candidate
+        return None
+
+    def _magic_positions(self, start: int, end: int) -> Iterator[int]:
+        for base in range(start, end, STEP_BYTES):
+            window = self._read(base, min(STEP_BYTES, end - base) + len(GZIP_MAGIC) - 1)
+            found = -1
+            while (found := window.find(GZIP_MAGIC, found + 1)) >= 0:
+                yield base + found
+
+    def _follow(self, position: int) -> None:
+        """Decode records for more than the length of a stored block, or to the end of the file.
+
+        A payload may be an archive itself, whose members deflate stores as they are. They pass for
+        records one by one, but no chain of them outlasts the block.
+        """
+        proven = min(position + STORED_BLOCK_BYTES + 1, self._size)
+        while position < proven:
+            position = self._record_at(position).end
+
+    def _record_at(self, start: int) -> Record:
+        inflater, content, position = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray(), start
+        while not inflater.eof:
+            compressed = self._read(position, STEP_BYTES)
+            position += len(compressed)
+            try:
+                content += inflater.decompress(compressed)
+            except zlib.error as error:
+                raise BrokenRecord(f"no gzip member at byte {start}") from error
+            if not compressed or not ANY_VERSION.startswith(content[: len(ANY_VERSION)]):
+                raise BrokenRecord(f"no whole record at byte {start}")
+        fields, rest = split_head(bytes(content))
+        block = rest.removesuffix(BLANK_LINE)
+        if "warc-type" not in fields or fields.get("content-length") != str(len(block)):
+            raise BrokenRecord(f"the member at byte {start} is not exactly one record")
+        return Record(start, position - len(inflater.unused_data), fields, block)
+
+    def _read(self, position: int, length: int) -> bytes:
+        length = min(length, self._size - position)
+        if not 0 <= position - self._buffer_start <= len(self._buffer) - length:
+            ahead = min(READ_AHEAD_BYTES, self._size - position)
+            self._buffer, self._buffer_start = self._file.read_at(ahead, position), position
+        skipped = position - self._buffer_start
+        return self._buffer[skipped : skipped + length]
