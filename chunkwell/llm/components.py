@@ -1,0 +1,57 @@
+"""Connected components by alternating large and small stars (Kiveris et al., SoCC 2014)."""
+
+from __future__ import annotations
+
+from itertools import cycle
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkwell.llm.skew import spread_join
+from chunkwell.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Rewire the links of ``node`` and ``root`` until each component is a star.
+
+    Every linked node but the centre of its star then has one row, whose ``root`` is that centre.
+    The number of steps grows with the logarithm of the longest path, and each is a written table.
+    """
+    steps = cycle((_large_star, _small_star))
+    while True:
+        links = materialize(links.where("node != root").distinct(), "links")
+        if _are_stars(links):
+            return links
+        links = next(steps)(links)
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that points at a root has no other link."""
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (node, points)")
+    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("points").alias("points"))
+    return degrees.where("points AND links > 1").count() == 0
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours at the smallest node around it."""
+    both_ways = links.selectExpr("stack(2, node, root, root, node) AS (centre, other)")
+    return (
+        _with_smallest(both_ways)
+        .where("other > centre")
+        .selectExpr("other AS node", "least(smallest, centre) AS root")
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point each node and its smaller neighbours at the smallest of them."""
+    downwards = links.selectExpr("greatest(node, root) AS centre", "least(node, root) AS other")
+    return _with_smallest(downwards).selectExpr(
+        "if(other = smallest, centre, other) AS node", "smallest AS root"
+    )
+
+
+def _with_smallest(neighbours: DataFrame) -> DataFrame:
+    smallest = neighbours.groupBy("centre").agg(
+        F.min("other").alias("smallest"), F.count("*").alias("degree")
+    )
+    return spread_join(neighbours, materialize(smallest, "smallest"), "centre", "degree", "other")

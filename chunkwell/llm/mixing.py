@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chunkwell.llm.mix_schedule import SLOT_COLUMNS, Schedule, capped_targets
 from chunkwell.llm.skew import with_offsets
-from chunkwell.llm.texts import WORD, packed, row_key, text_or_empty, unpacked
+from chunkwell.llm.texts import WORD, once_per_key, packed, row_key, text_or_empty, unpacked
 from chunkwell.session import materialize
 
 Source = str | None
@@ -83,9 +83,7 @@ class Mix:
             F.sum("length").alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces")
         )
         rows = packed(self.docs, key=row_key("source", "text"))
-        if not self.layout.groupBy("key").count().where("count > 1").isEmpty():
-            rows = rows.dropDuplicates(["key"])
-        return rows.join(uses, "key")
+        return once_per_key(rows, self.layout).join(uses, "key")
 
 
 def mix_sources(

@@ -1,0 +1,190 @@
+"""From sketches to verified links, without ever listing the pairs in an inverted list.
+
+1. Each sketch value has an inverted list of the nodes that kept it. Two sketches that pass the
+   estimate share many values, so a node can stay out of its longest lists and still meet every
+   partner. That keeps common lines and passages from bringing unrelated texts together.
+2. Each node goes to the most typical node of its longest remaining list, its home. A home's nodes
+   are dealt into tiles of bounded size, each with a copy of the home, and tasks compare within
+   tiles. Any number of near copies of one text is connected by this in linear work.
+3. A list is still open if it has nodes that are neither connected nor were in one tile. Their full
+   sets are counted, which rules out those with too many shingles of their own. The others meet in
+   pairs of blocks, except where both are already connected to one home.
+
+Only the last step is more than linear, and only in texts that resemble very many others, have few
+shingles of their own and are still not linked to their home. No list is capped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from chunkwell.llm.sketches import LINKS, Similarity
+from chunkwell.llm.skew import narrowed_to, spread_join
+from chunkwell.llm.texts import decodable_text, per_text, row_key
+from chunkwell.operators.joins import salted_join
+from chunkwell.session import materialize
+
+BLOCK_TEXTS = 512
+# A longer text takes the room of several in a block.
+SHINGLES_PER_TEXT = 1024
+
+
+def inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """``value``, ``node`` and ``typicality`` of the postings through which nodes can meet.
+
+    If two sketches share at least ``m`` values, the rarest of them is not among the ``m - 1`` most
+    frequent of either. Those are left out, as are values that no other node has.
+    """
+    postings = sketches.select(
+        "node", F.size("sketch").alias("values"), F.explode("sketch").alias("value")
+    )
+    lengths = materialize(postings.groupBy("value").count().where("count > 1"), "list-lengths")
+    by_frequency = Window.partitionBy("node").orderBy(F.desc("count"), "value")
+    whole_node = by_frequency.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = spread_join(postings, lengths, "value", "count", by="node").withColumns(
+        {"place": F.row_number().over(by_frequency), "typicality": F.sum("count").over(whole_node)}
+    )
+    rare = ranked.where(F.col("place") / F.col("values") >= similarity.least_estimate)
+    return materialize(rare.select("value", "node", "typicality"), "postings")
+
+
+def verified_links(
+    docs: DataFrame, nodes: DataFrame, postings: DataFrame, similarity: Similarity, block_texts: int
+) -> DataFrame:
+    """``LINKS`` that connect all near copies among ``nodes``, which have a ``key`` and a ``size``."""
+    seats = _seats(nodes, postings, block_texts)
+    texts = _fetch_texts(docs, nodes, seats)
+    at_home = seats.where("node != home").selectExpr("node", "tile", "node AS label", "1 AS turn")
+    hosts = seats.select("home", "tile").distinct()
+    hosts = hosts.selectExpr("home AS node", "tile", "home AS label", "0 AS turn")
+    links = materialize(_compare(at_home.union(hosts), texts, similarity), "home-links")
+
+    labelled = seats.join(links, "node", "left").withColumn("label", F.coalesce("root", "node"))
+    labelled = materialize(labelled.drop("root"), "labels")
+    still_open = _open_postings(postings, labelled)
+    if still_open.isEmpty():
+        return links
+    members = _members(still_open, labelled, texts, similarity)
+    visits = _visits(members, _meetings(still_open, members), block_texts)
+    return links.union(_compare(visits, narrowed_to(texts, "node", members), similarity))
+
+
+def _seats(nodes: DataFrame, postings: DataFrame, block_texts: int) -> DataFrame:
+    """``node``, ``size``, ``home`` and ``tile`` of each node that shares a list with another."""
+    lists = postings.groupBy("value").agg(
+        F.count("*").alias("length"), F.max(F.struct("typicality", "node"))["node"].alias("home")
+    )
+    lists = materialize(lists.where("length > 1"), "lists")
+    homed = (
+        spread_join(postings, lists, "value", "length", by="node")
+        .groupBy("node")
+        .agg(F.max(F.struct("length", "home"))["home"].alias("home"))
+    )
+    homed = materialize(homed.join(nodes.select("node", "size"), "node"), "homed")
+    homes = homed.groupBy("home").agg(F.count("*").alias("guests"), _blocks(block_texts))
+    seats = spread_join(homed, materialize(homes, "homes"), "home", "guests", by="node").select(
+        "node", "size", "home", _own_block("home").alias("tile")
+    )
+    return materialize(seats, "seats")
+
+
+def _fetch_texts(docs: DataFrame, nodes: DataFrame, seats: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the seated nodes: the second and last scan of the corpus."""
+    wanted = materialize(nodes.join(seats, "node", "left_semi").select("node", "key"), "wanted")
+    texts = narrowed_to(docs.select(row_key("text").alias("key"), "text"), "key", wanted)
+    found = texts.dropDuplicates(["key"]).join(wanted, "key")
+    return materialize(found.select("node", decodable_text().alias("text")), "texts")
+
+
+def _compare(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each ``node``'s text to its ``tile``, where it is compared in its ``turn``."""
+    return (
+        visits.join(texts.hint("merge"), "node")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "turn", "node")
+        .mapInArrow(similarity.links, LINKS)
+    )
+
+
+def _open_postings(postings: DataFrame, labelled: DataFrame) -> DataFrame:
+    undecided = F.expr("min(label) != max(label) AND min(tile) != max(tile)").alias("undecided")
+    lists = postings.join(labelled, "node").groupBy("value").agg(F.count("*").alias("n"), undecided)
+    lists = materialize(lists.where("undecided"), "open-lists")
+    found = spread_join(postings, lists, "value", "n", by="node")
+    return materialize(found.select("value", "node"), "open-postings")
+
+
+def _members(
+    postings: DataFrame, labelled: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The nodes of open lists that can still have a link, each with its ``reach`` and ``party``.
+
+    A link takes an overlap of ``t / (1 + t)`` of both sizes together, and no overlap has a shingle
+    that only one node has. ``reach`` is the largest partner for which that leaves enough.
+    """
+    nodes = materialize(labelled.join(postings, "node", "left_semi"), "open-nodes")
+    own = (
+        narrowed_to(texts, "node", nodes)
+        .join(nodes, "node", "left_semi")
+        .select("node", F.explode(per_text(similarity.shingles, "array<long>")).alias("value"))
+        .groupBy("value")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    part, whole = similarity.ratio.as_integer_ratio()
+    members = (
+        nodes.join(own, "node", "left")
+        .withColumn("shared", F.expr("size - coalesce(own, 0)"))
+        .where(f"shared * {whole} >= size * {part}")
+        .withColumn("reach", F.expr(f"shared * {whole + part} DIV {part} - size"))
+        .withColumn("party", F.expr("struct(home, label = home AS settled, reach >= size AS close)"))
+    )
+    return materialize(members.select("node", "label", "size", "reach", "party"), "members")
+
+
+def _meetings(postings: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``party`` with each ``other`` that it shares a list with, and the other's extremes."""
+    present = (
+        postings.join(members, "node")
+        .groupBy("value", "party")
+        .agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
+    )
+    meetings = (
+        present.select("value", "party")
+        .join(present.withColumnRenamed("party", "other"), "value")
+        .where("NOT (party.settled AND other.settled AND party.home = other.home)")
+        .groupBy("party", "other")
+        .agg(F.min("least_size").alias("least_size"), F.max("most_reach").alias("most_reach"))
+    )
+    return materialize(meetings, "meetings")
+
+
+def _visits(members: DataFrame, meetings: DataFrame, block_texts: int) -> DataFrame:
+    """Deal both sides of each meeting into blocks; each pair of blocks is a ``tile``."""
+    attending = salted_join(members, meetings, ["party"], ["node"]).where(
+        "size <= most_reach AND reach >= least_size"
+    )
+    attending = materialize(attending, "attending")
+    sides = attending.groupBy("party", "other").agg(_blocks(block_texts))
+    facing = sides.selectExpr("other AS party", "party AS other", "blocks AS other_blocks")
+    sides = materialize(sides.join(facing, ["party", "other"]), "sides")
+
+    here, there = _own_block("party"), F.xxhash64("other", "other_block")
+    return (
+        salted_join(attending, sides, ["party", "other"], ["node"])
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        .withColumn("tile", F.xxhash64(F.least(here, there), F.greatest(here, there)))
+        .selectExpr("node", "tile", "label", "int(party.settled) AS turn")
+    )
+
+
+def _blocks(block_texts: int) -> Column:
+    room = F.sum(F.greatest("size", F.lit(SHINGLES_PER_TEXT)))
+    return F.ceil(room / (block_texts * SHINGLES_PER_TEXT)).alias("blocks")
+
+
+def _own_block(group: str) -> Column:
+    return F.xxhash64(group, F.pmod(F.xxhash64("node"), "blocks"))

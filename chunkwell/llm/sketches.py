@@ -1,0 +1,182 @@
+"""Shingle sets, their bottom-k sketches, and the comparison of a bounded tile of texts."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from fractions import Fraction
+from functools import cached_property
+from itertools import accumulate, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from chunkwell.llm.arrays import as_lists, hash_strings, offsets_of, ranges, row_sums, scramble
+from chunkwell.llm.texts import slices_of, split_words
+
+SKETCH = "struct<size: long, fingerprint: binary, sketch: array<long>>"
+LINKS = "node long, root long"
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """When two texts are near copies, and how they are sketched.
+
+    Texts are linked if the Jaccard similarity of their sets of ``shingle_words`` consecutive words
+    reaches ``threshold``. A sketch is the ``sketch_size`` smallest hashes of a set. ``miss_chance``
+    is the chance that a pair right at the threshold has sketches too unlike to be verified; it
+    falls steeply for more similar pairs.
+    """
+
+    threshold: float = 0.75
+    shingle_words: int = 5
+    sketch_size: int = 64
+    miss_chance: float = 1e-9
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
+            raise ValueError("The threshold must be in (0, 1] and shingles must have words")
+        if not self.least_estimate:
+            raise ValueError("The sketch is too small for this threshold and chance of a miss")
+
+    @cached_property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers, so that a pair right at it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10_000)
+
+    @cached_property
+    def least_estimate(self) -> float:
+        """The estimate that a linked pair falls short of with at most ``miss_chance``."""
+        size, shared = self.sketch_size, self.threshold
+        chances = (
+            math.comb(size, hits) * shared**hits * (1 - shared) ** (size - hits)
+            for hits in range(size + 1)
+        )
+        return sum(tail <= self.miss_chance for tail in accumulate(chances)) / size
+
+    def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct 64-bit shingle hashes of each text in ascending order, and their offsets."""
+        words = split_words(pc.ascii_lower(texts))
+        counts, width = np.diff(words.offsets), self.shingle_words
+        padded = offsets_of(np.maximum(counts, width))
+        hashes = np.zeros(padded[-1] + width, np.uint64)
+        hashes[ranges(padded[:-1], counts)] = scramble(hash_strings(words.vocabulary))[words.ids]
+
+        factors = scramble(np.arange(width)) | np.uint64(1)
+        windows = sum(hashes[place : place - width] * factors[place] for place in range(width))
+        lengths = np.where(counts > 0, np.diff(padded) - width + 1, 0)
+        values = scramble(windows[ranges(padded[:-1], lengths)]).view(np.int64)
+
+        offsets = offsets_of(lengths)
+        for start, end in pairwise(offsets.tolist()):
+            values[start:end].sort()
+        is_new = values != np.roll(values, 1)
+        is_new[offsets[:-1][lengths > 0]] = True
+        return values[is_new], offsets_of(is_new)[offsets]
+
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        return as_lists(*self.shingle_sets(texts))
+
+    def sketches(self, texts: pa.Array) -> pa.Array:
+        """``SKETCH`` of each text. Equal sets, and only they, have equal 128-bit fingerprints."""
+        values, offsets = self.shingle_sets(texts)
+        sizes = np.diff(offsets)
+        kept = np.minimum(sizes, self.sketch_size)
+        sums = [row_sums(terms, offsets) for terms in (values, scramble(values).view(np.int64))]
+        return pa.StructArray.from_arrays(
+            [
+                sizes,
+                pa.array(map(bytes, np.column_stack(sums)), pa.binary()),
+                as_lists(values[ranges(offsets[:-1], kept)], offsets_of(kept)),
+            ],
+            ["size", "fingerprint", "sketch"],
+        )
+
+    def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``LINKS`` that span the near copies within each ``tile`` of rows sorted by tile.
+
+        Rows with one ``label`` are known to be connected. Each label found connected to an earlier
+        one is linked to the first of them all, so a tile emits fewer links than it has rows.
+        """
+        tile, labels, sets = None, [], []
+        for batch in batches:
+            found: list[tuple[int, int]] = []
+            rows = zip(batch["tile"].to_pylist(), batch["label"].to_pylist(), self._sets(batch))
+            for row_tile, label, shingles in rows:
+                if row_tile != tile:
+                    found += self._span(labels, sets)
+                    tile, labels, sets = row_tile, [], []
+                labels.append(label)
+                sets.append(shingles)
+            yield _as_links(found)
+        yield _as_links(self._span(labels, sets))
+
+    def _sets(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for texts in slices_of(batch["text"]):
+            values, offsets = self.shingle_sets(texts)
+            yield from np.split(values, offsets[1:-1])
+
+    def _span(self, labels: list[int], sets: list[np.ndarray]) -> set[tuple[int, int]]:
+        if len(set(labels)) < 2:
+            return set()
+        tile = Tile(sets, self.sketch_size)
+        _, firsts, inverse = np.unique(labels, return_index=True, return_inverse=True)
+        roots = firsts[inverse]
+        for row in range(len(sets) - 1):
+            others = row + 1 + np.flatnonzero(roots[row + 1 :] != roots[row])
+            if len(others):
+                tile.focus(row)
+                others = others[tile.estimates(others) >= self.least_estimate]
+            if len(others):
+                shared, union = tile.overlaps(others)
+                linked = others[shared * self.ratio.denominator >= union * self.ratio.numerator]
+                joined = roots[np.append(linked, row)]
+                roots[np.isin(roots, joined)] = joined.min()
+        pairs = zip(labels, (labels[root] for root in roots.tolist()))
+        return {(label, root) for label, root in pairs if label != root}
+
+
+class Tile:
+    """Sorted sets, of which the one in focus is compared with many others at once."""
+
+    def __init__(self, sets: list[np.ndarray], sketch_size: int):
+        self._sizes = np.array([len(values) for values in sets])
+        self._starts = offsets_of(self._sizes)[:-1]
+        distinct, self._ids = np.unique(np.concatenate(sets), return_inverse=True)
+        self._columns = np.arange(sketch_size)
+        self._sketches = np.where(
+            self._columns < self._sizes[:, None],
+            self._ids.take(self._starts[:, None] + self._columns, mode="clip"),
+            len(distinct),
+        )
+        self._places = np.full(len(distinct) + 1, -1, np.int32)
+        self._focused = self._ids[:0]
+
+    def focus(self, row: int) -> None:
+        self._places[self._focused] = -1
+        self._focused = self._ids[self._starts[row] :][: self._sizes[row]]
+        self._places[self._focused] = np.arange(len(self._focused))
+
+    def estimates(self, others: np.ndarray) -> np.ndarray:
+        """The share of the union's bottom-k sketch that lies in both sketches."""
+        k = len(self._columns)
+        places = self._places[self._sketches[others]]
+        in_both = (places >= 0) & (places < k)
+        so_far = in_both.cumsum(axis=1)
+        in_union_sketch = places + self._columns + 1 - so_far < k
+        union = min(len(self._focused), k) + np.minimum(self._sizes[others], k) - so_far[:, -1]
+        return (in_both & in_union_sketch).sum(axis=1) / np.minimum(union, k)
+
+    def overlaps(self, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of the intersections and unions of the full sets."""
+        sizes = self._sizes[others]
+        found = self._places[self._ids[ranges(self._starts[others], sizes)]] >= 0
+        shared = row_sums(found, offsets_of(sizes))
+        return shared, len(self._focused) + sizes - shared
+
+
+def _as_links(pairs: list[tuple[int, int]] | set[tuple[int, int]]) -> pa.RecordBatch:
+    nodes, roots = np.array(list(pairs), np.int64).reshape(-1, 2).T
+    return pa.record_batch({"node": nodes, "root": roots})

@@ -81,6 +81,12 @@ def row_key(*columns: str) -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(F.col("text").isNull(), *columns).alias("content"))
 
 
+def once_per_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One of the ``rows`` of each ``key``. Their narrow ``keys`` tell if that takes a shuffle."""
+    repeated = keys.groupBy("key").count().where("count > 1").count()
+    return rows.dropDuplicates(["key"]) if repeated else rows
+
+
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """The input as one struct ``row`` beside working columns, whose names then cannot clash."""
     return docs.select(
