@@ -1,0 +1,77 @@
+"""Exact byte-pair merging: always the pair of lowest rank, and of those the leftmost."""
+
+from __future__ import annotations
+
+import heapq
+
+import numpy as np
+
+from chunkwell.llm.arrays import offsets_of, owners_of, ranges
+
+GONE = -1
+LONG_WORD_SYMBOLS = 48
+
+
+class Merges:
+    """Merge rules in order of rank: ``lefts[i]`` and ``rights[i]`` become ``results[i]``."""
+
+    def __init__(self, lefts: np.ndarray, rights: np.ndarray, results: np.ndarray):
+        pairs = lefts.astype(np.int64) << 32 | rights
+        order = np.argsort(pairs)
+        self._results, self._never = results, len(results)
+        self._pairs = np.append(pairs[order], np.iinfo(np.int64).max)
+        self._ranks = np.append(order, self._never)
+
+    def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of words given as symbols, and their offsets."""
+        symbols, lengths = symbols.copy(), np.diff(offsets)
+        is_long = lengths > LONG_WORD_SYMBOLS
+        self._merge_in_step(symbols, offsets[:-1][~is_long], lengths[~is_long])
+        for word in np.flatnonzero(is_long):
+            self._merge_by_heap(symbols[offsets[word] : offsets[word + 1]])
+        left = symbols != GONE
+        return symbols[left], offsets_of(left)[offsets]
+
+    def _rank(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        pairs = lefts.astype(np.int64) << 32 | rights
+        places = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[places] == pairs, self._ranks[places], self._never)
+
+    def _merge_in_step(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Make one merge in every unfinished word at a time."""
+        starts, lengths = starts[lengths > 1], lengths[lengths > 1]
+        places = ranges(starts, lengths)
+        ranks = self._rank(symbols[places], np.roll(symbols[places], -1))
+        while len(lengths):
+            offsets = offsets_of(lengths)
+            ranks[offsets[1:] - 1] = self._never
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), offsets[:-1])
+            goes_on = best >> 32 < self._never
+            at = best[goes_on] & 0xFFFFFFFF
+            symbols[places[at]] = merged = self._results[ranks[at]]
+            symbols[places[at + 1]] = GONE
+            ranks[at - 1] = self._rank(symbols[places[at - 1]], merged)
+            ranks[at] = self._rank(merged, symbols[places.take(at + 2, mode="clip")])
+
+            stays = goes_on[owners_of(offsets)]
+            stays[at + 1] = False
+            places, ranks, lengths = places[stays], ranks[stays], lengths[goes_on] - 1
+
+    def _merge_by_heap(self, word: np.ndarray) -> None:
+        """Merge one word of any length in ``n log n`` steps, on a linked list."""
+        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word)))
+        ranks = [*self._rank(word[:-1], word[1:]).tolist(), self._never]
+        queue = sorted((rank, at) for at, rank in enumerate(ranks) if rank < self._never)
+        while queue:
+            rank, at = heapq.heappop(queue)
+            if rank != ranks[at]:
+                continue
+            gone = after[at]
+            word[at], word[gone] = self._results[rank], GONE
+            ranks[at] = ranks[gone] = self._never
+            after[at], before[after[gone]] = after[gone], at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < len(word):
+                    ranks[left] = int(self._rank(word[left], word[after[left]]))
+                    if ranks[left] < self._never:
+                        heapq.heappush(queue, (ranks[left], left))

@@ -1,0 +1,131 @@
+"""A lexicon as a minimal acyclic transducer from the bytes of a word to its token ids.
+
+Each id is emitted on the first arc after which it is certain. Words that end alike then have equal
+outputs on their last arcs too, and share those states (Mihov and Maurel, 2001). The compiled form is
+one flat array that is searched as it lies, so all workers of a machine can map the same file.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from os.path import commonprefix
+from typing import NamedTuple
+
+import numpy as np
+
+from chunkwell.llm.arrays import offsets_of, ranges
+
+Ids = tuple[int, ...]
+Arc = tuple[int, Ids, int]
+
+# No UTF-8 text has this byte, so it can mark the end of a word.
+END = 0xFF
+FINAL_STATE = 0
+CELL = np.dtype("<u4")
+LABELS_PER_CELL = 32
+CELLS_PER_STATE = 256 // LABELS_PER_CELL
+
+
+class Transducer(NamedTuple):
+    """States as bit sets of their labels. An arc's number is the count of all bits before its own.
+
+    The last state is the start, and arc ``i`` emits ``outputs[bounds[i] : bounds[i + 1]]``.
+    """
+
+    labels: np.ndarray
+    arcs_before: np.ndarray
+    targets: np.ndarray
+    bounds: np.ndarray
+    outputs: np.ndarray
+
+    @property
+    def states(self) -> int:
+        return len(self.labels) // CELLS_PER_STATE
+
+    def to_bytes(self) -> bytes:
+        return np.concatenate([[len(table) for table in self], *self]).astype(CELL).tobytes()
+
+    @classmethod
+    def mapped(cls, path: str) -> Transducer:
+        """The transducer in a local file, memory-mapped rather than read."""
+        cells = np.asarray(np.memmap(path, CELL, "r"))
+        tables = len(cls._fields)
+        return cls(*np.split(cells[tables:], offsets_of(cells[:tables])[1:-1]))
+
+    def translate(
+        self, content: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which words are known, then the ids of all words and their offsets; unknown have none.
+
+        All words walk the automaton side by side, one byte at a time.
+        """
+        lengths = np.diff(offsets)
+        content, starts = np.insert(content, offsets[1:], END), offsets[:-1] + np.arange(len(lengths))
+        known, counts = np.zeros(len(lengths), bool), np.zeros(len(lengths), np.int64)
+        words, states = np.arange(len(lengths)), np.full(len(lengths), self.states - 1)
+        steps = []
+        while len(words):
+            labels = content[starts[words] + len(steps)]
+            found, arcs = self._arcs(states, labels)
+            words, ends = words[found], labels[found] == END
+            emitted = self.bounds[arcs + 1] - self.bounds[arcs]
+            steps.append((words, counts[words], self.bounds[arcs], emitted))
+            counts[words] += emitted
+            known[words[ends]] = True
+            words, states = words[~ends], self.targets[arcs[~ends]]
+
+        id_offsets = offsets_of(counts * known)
+        ids = np.empty(id_offsets[-1], np.int32)
+        for words, earlier, firsts, emitted in steps:
+            emitted = emitted * known[words]
+            ids[ranges(id_offsets[words] + earlier, emitted)] = self.outputs[ranges(firsts, emitted)]
+        return known, ids, id_offsets
+
+    def _arcs(self, states: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which states have an arc with their label, and the numbers of those arcs."""
+        cells = states * CELLS_PER_STATE + labels // LABELS_PER_CELL
+        present, bits = self.labels[cells], np.uint32(1) << (labels % LABELS_PER_CELL)
+        found = present & bits > 0
+        arcs = self.arcs_before[cells] + np.bitwise_count(present & (bits - 1))
+        return found, arcs[found].astype(np.int64)
+
+
+def compile_lexicon(entries: Iterable[tuple[bytes, Ids]]) -> Transducer:
+    """The minimal transducer of distinct words in ascending order, built in one pass.
+
+    Only the states along the latest word are open. When the next word leaves one, what its outputs
+    have in common moves to the arc that leads to it, and it is replaced by an equal state if any.
+    """
+    register: dict[tuple[Arc, ...], int] = {(): FINAL_STATE}
+    path: list[list[Arc]] = [[]]
+
+    def close(word: bytes, depth: int) -> None:
+        while len(path) > depth + 1:
+            arcs = sorted(path.pop())
+            certain = commonprefix([ids for _, ids, _ in arcs])
+            state = tuple((label, ids[len(certain) :], target) for label, ids, target in arcs)
+            path[-1].append((word[len(path) - 1], certain, register.setdefault(state, len(register))))
+
+    previous = b""
+    for word, ids in entries:
+        close(previous, len(commonprefix([previous, word])))
+        path += [[] for _ in range(len(word) + 1 - len(path))]
+        path[-1].append((END, ids, FINAL_STATE))
+        previous = word
+    close(previous, 0)
+    return _flattened([*register, tuple(sorted(path[0]))])
+
+
+def _flattened(states: list[tuple[Arc, ...]]) -> Transducer:
+    arcs = [arc for state in states for arc in state]
+    sources = np.repeat(np.arange(len(states)), [len(state) for state in states])
+    cells, bits = np.divmod(np.array([arc[0] for arc in arcs], CELL), LABELS_PER_CELL)
+    labels = np.zeros(len(states) * CELLS_PER_STATE, CELL)
+    np.bitwise_or.at(labels, sources * CELLS_PER_STATE + cells, np.uint32(1) << bits)
+    return Transducer(
+        labels,
+        offsets_of(np.bitwise_count(labels))[:-1].astype(CELL),
+        np.array([target for _, _, target in arcs], CELL),
+        offsets_of(np.array([len(ids) for _, ids, _ in arcs], CELL)).astype(CELL),
+        np.array([token for _, ids, _ in arcs for token in ids], CELL),
+    )

@@ -1,0 +1,123 @@
+"""A byte-level BPE tokenizer file of the kind that lower-cases text and drops white space."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Split
+
+from chunkwell.llm.arrays import as_lists, from_lists, offsets_of, utf8_of
+from chunkwell.llm.merges import Merges
+
+UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+# Printable Latin: every Unicode version agrees on it, and normalising it is just lower-casing.
+LATIN = "".join(map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x250)]))
+BEYOND_LATIN = r"[^\x21-\x7E\xA1-\x{24F}]"
+WORD_BREAK = "\n"
+NO_MATCH = "(?!)"
+
+
+class Vocabulary:
+    """Tokens and merge rules, giving the same ids as the ``tokenizers`` library.
+
+    That library normalises and splits the words with characters beyond ``LATIN``, because the
+    outcome depends on its own Unicode tables. All merging is done here.
+    """
+
+    def __init__(self, definition: str):
+        spec, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+        if not _is_supported(spec, tokenizer):
+            raise ValueError("Only lower-casing byte-level BPE that drops white space is supported")
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._normalizer = tokenizer.normalizer
+        self._splitter = Split(Regex(pattern), "removed", invert=True)
+        self._latin_splitter = regex.compile(f"{pattern}|{WORD_BREAK}")
+
+        self._added = {token["content"]: [token["id"]] for token in spec["added_tokens"]}
+        longest_first = [regex.escape(token) for token in sorted(self._added, key=len)[::-1]]
+        self._added_splitter = regex.compile(f"({'|'.join(longest_first) or NO_MATCH})")
+        self._unusual = "|".join([BEYOND_LATIN, *longest_first])
+
+        model, ids = spec["model"], spec["model"]["vocab"]
+        self._tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+        pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
+        rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self._merges = Merges(*np.array(rules, np.int32).reshape(-1, 3).T)
+        self._inner_symbols, self._last_symbols = (
+            np.array([ids[letter + ending] for letter in _byte_letters()], np.int32)
+            for ending in ("", model["end_of_word_suffix"] or "")
+        )
+
+    def merge(self, words: pa.Array) -> pa.ListArray:
+        """The ids that the merge rules give to words without ASCII white space."""
+        unusual = pc.match_substring_regex(words, self._unusual).to_numpy(zero_copy_only=False)
+        latin = WORD_BREAK.join([*words.filter(~unusual).to_numpy(zero_copy_only=False), ""])
+        others = [piece for word in words.filter(unusual).to_pylist() for piece in self._split(word)]
+        latin_ids = self._merge_pieces(self._latin_splitter.findall(latin.lower()))
+        return interleaved(unusual, self._merge_pieces(others), latin_ids)
+
+    def decode(self, id_lists: pa.ListArray) -> pa.Array:
+        """The tokens joined by spaces, as for a tokenizer without a decoder. Unknown ids vanish."""
+        ids, offsets = from_lists(id_lists)
+        known = (ids >= 0) & (ids < len(self._tokens))
+        tokens = self._tokens.take(ids[known])
+        return pc.binary_join(as_lists(tokens, offsets_of(known)[offsets]), " ")
+
+    def _split(self, word: str) -> Iterator[str]:
+        for part in self._added_splitter.split(word):
+            if part in self._added:
+                yield part
+            else:
+                pieces = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
+                yield from (piece for piece, _ in pieces)
+        yield WORD_BREAK
+
+    def _merge_pieces(self, listed: list[str]) -> pa.ListArray:
+        """The ids of words given as their pieces, each word followed by ``WORD_BREAK``."""
+        pieces = pa.array(listed, pa.string())
+        is_piece = pc.not_equal(pieces, WORD_BREAK).to_numpy(zero_copy_only=False)
+        pieces = pieces.filter(is_piece)
+        is_added = np.asarray(pc.is_in(pieces, pa.array(list(self._added), pa.string())))
+
+        content, offsets = utf8_of(pieces.filter(~is_added))
+        symbols, lasts = self._inner_symbols[content], offsets[1:] - 1
+        symbols[lasts] = self._last_symbols[content[lasts]]
+        merged = as_lists(*self._merges.apply(symbols, offsets))
+        added = pa.array(map(self._added.get, pieces.filter(is_added).to_pylist()), merged.type)
+
+        ids, offsets = from_lists(interleaved(is_added, added, merged))
+        return as_lists(ids, offsets[np.append(0, offsets_of(is_piece)[1:][~is_piece])])
+
+
+def interleaved(chosen: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The rows of ``first`` at the ``chosen`` places and those of ``second`` at the others."""
+    places = np.where(chosen, chosen.cumsum(), len(first) + (~chosen).cumsum()) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte: itself if printable, else the next free one."""
+    alphabet, free = set(ByteLevel.alphabet()), count(256)
+    return [chr(byte if chr(byte) in alphabet else next(free)) for byte in range(256)]
+
+
+def _is_supported(spec: dict, tokenizer: Tokenizer) -> bool:
+    """Whether a word's ids are independent of its neighbours and made by the steps known here."""
+    steps = [step["type"] for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
+    options = [token[name] for token in spec["added_tokens"] for name in UNSUPPORTED_TOKEN_OPTIONS]
+    return (
+        spec["model"]["type"] == "BPE"
+        and steps == ["Split", "ByteLevel"]
+        and [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a b")] == ["a", "b"]
+        and tokenizer.normalizer is not None
+        and tokenizer.normalizer.normalize_str(LATIN) == LATIN.lower()
+        and not any([spec["decoder"], *map(spec["model"].get, UNSUPPORTED_OPTIONS), *options])
+    )
