@@ -1,0 +1,186 @@
+"""Spans that may be personal data: those that patterns prove, and candidates for a model."""
+
+from __future__ import annotations
+
+import ipaddress
+import re
+import string
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
+
+from chunkwell.llm.segment_crf import Segment
+
+BASE_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*BASE_KINDS, "iban", "national_id", "birth_date", "address", "person", "secret")
+
+MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
+AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+DOTTED_QUAD = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
+DIGIT_GROUPS = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
+PLUS_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+
+# Every entity has an anchor: the token in which one of these matches ends.
+ANCHOR = re.compile(
+    r"[0-9@]+|[\[(]at\b|AKIA"
+    r"|(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? [A-ZÀ-Þ]|ame(?: is|:) [A-ZÀ-Þ]"
+    r"|(?:assword|oken|ecret|key) ?[=:] ?[\"']?[A-Za-z]"
+)
+TOKEN = re.compile(r"[^\W_]+|\S")
+NOT_DIGITS = re.compile(r"[^0-9]+")
+REPEATS = re.compile(r"(.)(?=\1)")
+MAX_TOKENS = 20
+MAX_GAPS = 7
+CUE_TOKENS = 4
+
+
+class Span(NamedTuple):
+    """The code points from ``start`` up to ``end``."""
+
+    kind: str
+    start: int
+    end: int
+
+
+class CharacterClasses(dict):
+    """A table for ``str.translate``: 9 for digits, A and a for letters, others unchanged."""
+
+    def __missing__(self, point: int) -> str:
+        letter = chr(point)
+        of_letter = ("A" if letter.isupper() else "a") if letter.isalpha() else letter
+        return self.setdefault(point, "9" if letter.isdigit() else of_letter)
+
+
+CLASSES = CharacterClasses()
+SYMBOLS_ONLY = dict.fromkeys(b"Aa9")
+
+
+def base_spans(text: str) -> list[Span]:
+    """E-mail addresses, IPv4 addresses, cards and international phone numbers, by pattern.
+
+    Each kind takes its leftmost matches, and one that fails its check is dropped as a whole. The
+    patterns are written so that each takes linear time on any text.
+    """
+    spans, taken = [], 0
+    for match in AT_DOMAIN.finditer(text):
+        start = match.start()
+        while start > taken and text[start - 1] in MAILBOX_CHARACTERS:
+            start -= 1
+        if start < match.start():
+            spans.append(Span("email", start, taken := match.end()))
+    for kind, pattern, is_valid in (
+        ("ip", DOTTED_QUAD, _has_small_parts),
+        ("card", DIGIT_GROUPS, _is_card),
+        ("phone", PLUS_NUMBER, lambda number: 10 <= len(_digits(number)) <= 15),
+    ):
+        spans += [Span(kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0])]
+    return spans
+
+
+def luhn_sum(digits: str) -> int:
+    doubled = (2 * int(digit) for digit in digits[-2::-2])
+    return sum(map(int, digits[::-2])) + sum(value % 10 + value // 10 for value in doubled)
+
+
+def iban_remainder(code: str) -> int:
+    return int("".join(str(int(letter, 36)) for letter in code[4:] + code[:4])) % 97
+
+
+class Line:
+    """The tokens of one line, and the segments of them that could be an entity."""
+
+    def __init__(self, text: str):
+        self._text = text
+        self._tokens = TOKEN.findall(text)
+        self.starts = [match.start() for match in TOKEN.finditer(text)]
+        self.ends = [start + len(token) for start, token in zip(self.starts, self._tokens)]
+        self._words = list(accumulate(map(int.__gt__, self.starts, [0, *self.ends])))
+        ends = (match.end() for match in ANCHOR.finditer(text))
+        self._anchors = sorted({bisect_left(self.ends, end) for end in ends})
+
+    def candidates(self) -> Iterator[Segment]:
+        """Segments around an anchor, of at most ``MAX_TOKENS`` tokens and ``MAX_GAPS`` spaces."""
+        tokens, words, edges = self._tokens, self._words, self._edges()
+        lasts = [edge for edge in edges if tokens[edge].isalnum()]
+        for first in edges:
+            nearest = bisect_left(self._anchors, first)
+            if nearest < len(self._anchors) and (tokens[first].isalnum() or tokens[first] in "+("):
+                low, high = self._anchors[nearest], first + MAX_TOKENS - 1
+                for last in lasts[bisect_left(lasts, low) : bisect_right(lasts, high)]:
+                    if words[last] - words[first] <= MAX_GAPS:
+                        yield Segment(first, last + 1, self._features(first, last))
+
+    def _edges(self) -> list[int]:
+        """Where an entity can begin or end: in an anchored word, at a capital, or near ``[at]``."""
+        tokens, words = self._tokens, self._words
+        return sorted(
+            {
+                near
+                for anchor in self._anchors
+                for near in range(max(anchor - MAX_TOKENS, 0), min(anchor + MAX_TOKENS, len(tokens)))
+                if words[near] == words[anchor] or tokens[near][0].isupper() or tokens[anchor] == "at"
+            }
+        )
+
+    def _features(self, first: int, last: int) -> list[str]:
+        start, end = self.starts[first], self.ends[last]
+        span = self._text[start:end]
+        pattern = span.translate(CLASSES)
+        shape = REPEATS.sub("", pattern)
+        classes = "".join(sorted(set(pattern) & set("Aa9@")))
+        before = self._text[max(start - 2, 0) : start].translate(CLASSES).rjust(2)
+        after = self._text[end : end + 2].translate(CLASSES).ljust(2)
+        cues = [t.lower() for t in self._tokens[max(first - CUE_TOKENS, 0) : first] if t.isalpha()]
+        proof = _proof(span, pattern, classes)
+        return [
+            "bias",
+            f"pattern {pattern[:32]}",
+            f"shape {shape[:32]}",
+            f"opens {shape[:4]}",
+            f"closes {shape[-4:]}",
+            f"symbols {REPEATS.sub('', pattern.translate(SYMBOLS_ONLY))[:12]}",
+            f"digits {classes} {min(pattern.count('9'), 24)}",
+            f"length {classes} {len(span).bit_length()}",
+            f"gaps {classes} {self._words[last] - self._words[first]}",
+            f"proof {proof}",
+            f"proof {proof} {classes}",
+            f"before {before}",
+            f"after {after}",
+            f"last {self._tokens[last].lower() if shape[-1] != '9' else ''}",
+            f"cued {cues[-1] if cues else ''} {before}",
+            *(f"cue {cue}" for cue in cues),
+        ]
+
+
+def _proof(span: str, pattern: str, classes: str) -> str:
+    """The checksum or syntax that the span as a whole satisfies."""
+    if classes == "9" and DIGIT_GROUPS.fullmatch(span) and _is_card(span):
+        return "luhn"
+    if pattern.startswith("AA99") and span.isascii():
+        code = span.replace(" ", "")
+        if code.isalnum() and 15 <= len(code) <= 34 and iban_remainder(code) == 1:
+            return "iban"
+    if classes == "9" and DOTTED_QUAD.fullmatch(span):
+        return "ip" if _has_small_parts(span) else "no ip"
+    if span.count(":") >= 3 and " " not in span:
+        try:
+            ipaddress.IPv6Address(span)
+        except ValueError:
+            return "no ip"
+        return "ip"
+    return "none"
+
+
+def _digits(number: str) -> str:
+    return NOT_DIGITS.sub("", number)
+
+
+def _is_card(number: str) -> bool:
+    digits = _digits(number)
+    return 14 <= len(digits) <= 19 and luhn_sum(digits) % 10 == 0
+
+
+def _has_small_parts(address: str) -> bool:
+    parts = (part.lstrip("0") for part in address.split("."))
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
