@@ -1,0 +1,84 @@
+"""A linear-chain conditional random field over two labels, content and boilerplate."""
+
+from __future__ import annotations
+
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+
+from chunkwell.llm.training import Adam
+
+CONTENT, BOILERPLATE = 0, 1
+CHAIN_LINES = 32
+STEPS = 100
+LEARNING_RATE = 0.1
+PRIOR_VARIANCE = 0.25
+
+
+class LineCrf(NamedTuple):
+    """Boilerplate scores ``features @ weights`` and content 0; ``transitions[a, b]`` is a to b."""
+
+    weights: np.ndarray
+    transitions: np.ndarray
+
+    def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether each line is boilerplate in the best labelling of its text."""
+        scores = (features * self.weights).sum(axis=1).tolist()
+        labels = (self.viterbi(scores[start:end]) for start, end in pairwise(offsets.tolist()))
+        return np.array([label for text in labels for label in text], bool)
+
+    def viterbi(self, scores: list[float]) -> list[bool]:
+        """The best labels for lines with these boilerplate scores. Ties go to content."""
+        if not scores:
+            return []
+        (stay_content, to_boilerplate), (to_content, stay_boilerplate) = self.transitions.tolist()
+        content, boilerplate, came_from = 0.0, scores[0], []
+        for score in scores[1:]:
+            ways_to_content = content + stay_content, boilerplate + to_content
+            ways_to_boilerplate = content + to_boilerplate, boilerplate + stay_boilerplate
+            came_from.append([ways[1] > ways[0] for ways in (ways_to_content, ways_to_boilerplate)])
+            content, boilerplate = max(ways_to_content), max(ways_to_boilerplate) + score
+        labels = [boilerplate > content]
+        for previous in reversed(came_from):
+            labels.append(previous[labels[-1]])
+        return labels[::-1]
+
+    def marginals(self, chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For chains of equal length: each line's chance of boilerplate, and expected transitions."""
+        scores = chains @ self.weights
+        emissions = np.stack([np.zeros_like(scores), scores], axis=2)
+        moves = self.transitions + emissions[:, 1:, None, :]
+        forward, backward = emissions.copy(), np.zeros_like(emissions)
+        for line in range(1, chains.shape[1]):
+            forward[:, line] = _log_sum(forward[:, line - 1, :, None] + moves[:, line - 1], 1)
+            backward[:, -line - 1] = _log_sum(moves[:, -line] + backward[:, -line, None, :], 2)
+        backward -= _log_sum(forward[:, -1], 1)[:, None, None]
+        pairs = np.exp(forward[:, :-1, :, None] + moves + backward[:, 1:, None, :])
+        return np.exp(forward + backward)[:, :, BOILERPLATE], pairs.sum(axis=(0, 1))
+
+    def fitted(self, features: np.ndarray, labels: np.ndarray) -> LineCrf:
+        """Maximise the likelihood of labelled lines under a Gaussian prior around this model."""
+        if not len(labels):
+            return self
+        length = min(CHAIN_LINES, len(labels))
+        rows = np.resize(np.arange(len(labels)), (-(-len(labels) // length), length))
+        chains, truth = features[rows], labels[rows].astype(int)
+        seen = np.bincount((2 * truth[:, :-1] + truth[:, 1:]).ravel(), minlength=4).reshape(2, 2)
+
+        model = LineCrf(self.weights.copy(), self.transitions.copy())
+        optimiser = Adam(model._asdict(), LEARNING_RATE)
+        for _ in range(STEPS):
+            chances, expected = model.marginals(chains)
+            errors = np.einsum("cl,clf->f", chances - truth, chains), expected - seen
+            optimiser.step(
+                {
+                    name: error + (value - prior) / PRIOR_VARIANCE
+                    for name, error, value, prior in zip(self._fields, errors, model, self)
+                }
+            )
+        return model
+
+
+def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
+    return np.logaddexp(values.take(CONTENT, axis), values.take(BOILERPLATE, axis))

@@ -1,0 +1,111 @@
+"""Counts and features of the lines of some texts. Only lines that have a word are looked at."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from chunkwell.llm.arrays import offsets_of, owners_of, ranges, row_sums, utf8_of
+from chunkwell.llm.texts import split_words
+
+SYMBOLS = b"#*$%&|<>"
+SENTENCE_END = r"[.!?…。！？][\"'”’»)]*$"
+# Words of legal notices and site furniture.
+NOTICE = r"(?i)^\W*(©|(copyright|licen[cs]ed?|cookies|javascript|subscribe|newsletter)\b)"
+SHORT_LINE_WORDS = 3
+LONG_LINE_WORDS = 20
+# What each feature says for boilerplate before any training, as log-odds.
+RULE_WEIGHTS = {
+    "bias": -2.0,
+    "short": 1.0,
+    "long": -1.0,
+    "first_or_last": 0.5,
+    "unfinished": 1.5,
+    "notice": 5.0,
+    "duplicate": 5.0,
+    "many_symbols": 3.0,
+    "symbol_share": 4.0,
+    "letterless_share": 4.0,
+    "capital_share": 4.5,
+    "exclaimed_share": 3.0,
+    "repeated_share": 4.5,
+}
+
+
+class Lines(NamedTuple):
+    """Text ``i`` has the lines from ``offsets[i]`` up to ``offsets[i + 1]``."""
+
+    offsets: np.ndarray
+    numbers: np.ndarray
+    counts: dict[str, np.ndarray]
+    features: np.ndarray
+
+    def feature(self, name: str) -> np.ndarray:
+        return self.features[:, list(RULE_WEIGHTS).index(name)]
+
+
+def measure_lines(texts: pa.Array) -> Lines:
+    split = pc.split_pattern(texts, "\n")
+    vocabulary, ids, word_offsets = split_words(split.flatten())
+    worded = np.diff(word_offsets) > 0
+    offsets = offsets_of(worded)[split.offsets.to_numpy()]
+    bounds = np.append(word_offsets[:-1][worded], len(ids))
+    words, owners = np.diff(bounds), owners_of(offsets)
+
+    def total(per_word: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(per_word, bounds[:-1], dtype=np.int64)
+
+    def share(per_distinct_word: pa.Array | np.ndarray) -> np.ndarray:
+        return total(np.asarray(per_distinct_word)[ids]) / words
+
+    content, spans = utf8_of(vocabulary)
+    symbols = row_sums(np.isin(content, list(SYMBOLS)), spans)
+    spellings = split.flatten().filter(worded).dictionary_encode().indices.to_numpy()
+    duplicate = np.ones(len(words), np.int64)
+    duplicate[np.unique(owners << 32 | spellings, return_index=True)[1]] = 0
+    counts = {
+        "n_words": words,
+        "word_chars": total(pc.utf8_length(vocabulary).to_numpy()[ids]),
+        "n_symbols": total(symbols[ids]),
+        "n_dup_lines": duplicate,
+        "n_repeat_words": total(_in_repeated_window(ids, bounds[offsets])),
+    }
+
+    place, symbol_share = ranges(0, np.diff(offsets)), share(symbols > 0)
+    finished = pc.match_substring_regex(vocabulary.take(ids[bounds[1:] - 1]), SENTENCE_END)
+    cued = share(pc.match_substring_regex(vocabulary, NOTICE)) > 0
+    features = {
+        "bias": np.ones(len(words)),
+        "short": words <= SHORT_LINE_WORDS,
+        "long": words >= LONG_LINE_WORDS,
+        "first_or_last": (place == 0) | (place == np.diff(offsets)[owners] - 1),
+        "unfinished": ~np.asarray(finished),
+        "notice": cued & (words < LONG_LINE_WORDS),
+        "duplicate": duplicate,
+        "many_symbols": symbol_share > 1 / 4,
+        "symbol_share": symbol_share,
+        "letterless_share": 1 - share(pc.match_substring_regex(vocabulary, r"\pL")),
+        "capital_share": share(pc.utf8_is_upper(vocabulary)),
+        "exclaimed_share": share(pc.ends_with(vocabulary, "!")),
+        "repeated_share": counts["n_repeat_words"] / words,
+    }
+    numbers = ranges(0, np.diff(split.offsets.to_numpy()))[worded]
+    return Lines(offsets, numbers, counts, np.column_stack([features[n] for n in RULE_WEIGHTS]))
+
+
+def _in_repeated_window(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each word lies in three consecutive ones that its text has more than once."""
+    owners = owners_of(offsets)
+    starts = np.flatnonzero(owners[:-2] == owners[2:])
+    windows = owners[starts]
+    for step in range(3):
+        keys = windows.astype(np.int64) << 32 | ids[starts + step]
+        windows = pa.array(keys).dictionary_encode().indices.to_numpy()
+        again = np.bincount(windows)[windows] > 1
+        starts, windows = starts[again], windows[again]
+    covered = np.zeros(len(ids), bool)
+    covered[starts[:, None] + np.arange(3)] = True
+    return covered
