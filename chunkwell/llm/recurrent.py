@@ -1,0 +1,109 @@
+"""A bidirectional gated recurrent network with attention pooling, and its gradients, in NumPy.
+
+Arrays run over steps, then features, then windows, so that every operation of a step works on long
+contiguous rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+
+from chunkwell.llm.arrays import sigmoid
+
+Weights = dict[str, np.ndarray]
+Step = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+DIRECTIONS = (slice(None), slice(None, None, -1))
+
+
+def initial_weights(random: np.random.Generator, features: int, hidden: int) -> Weights:
+    def drawn(*shape: int) -> np.ndarray:
+        return random.normal(0, shape[-1] ** -0.5, shape).astype(np.float32)
+
+    return {
+        "input": drawn(2, 3 * hidden, features),
+        "recurrent": drawn(2, 3 * hidden, hidden),
+        "gate_bias": np.zeros((2, 3 * hidden, 1), np.float32),
+        "attention": drawn(2 * hidden),
+        "output": drawn(2 * hidden),
+        "output_bias": np.zeros(1, np.float32),
+    }
+
+
+def logits(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """The log-odds of each window. ``present`` marks the steps that are not padding."""
+    states = _states(weights, inputs, lambda direction, step: None)
+    return _read_out(weights, states, present)[0]
+
+
+def gradients(
+    weights: Weights, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray
+) -> tuple[Weights, np.ndarray]:
+    """The gradients of the mean cross-entropy for the weights and for the inputs."""
+    traces: tuple[list[Step], list[Step]] = [], []
+    states = _states(weights, inputs, lambda direction, step: traces[direction].append(step))
+    scores, pooled, attention = _read_out(weights, states, present)
+
+    d_scores = (sigmoid(scores) - labels) / len(labels)
+    d_pooled = np.outer(weights["output"], d_scores)
+    d_focus = attention * np.einsum("thw,hw->tw", states - pooled, d_pooled)
+    d_states = attention[:, None] * d_pooled + weights["attention"][:, None] * d_focus[:, None]
+    result = {name: np.zeros_like(weights[name]) for name in ("input", "recurrent", "gate_bias")}
+    result["attention"] = np.einsum("thw,tw->h", states, d_focus)
+    result["output"], result["output_bias"] = pooled @ d_scores, d_scores.sum(keepdims=True)
+
+    d_inputs = np.zeros_like(inputs)
+    for side, (order, d_own) in enumerate(zip(DIRECTIONS, np.split(d_states, 2, axis=1))):
+        d_gates, d_recurrent = _through_time(weights["recurrent"][side], traces[side], d_own[order])
+        result["recurrent"][side] = d_recurrent
+        result["input"][side] = np.tensordot(d_gates, inputs[order], axes=((0, 2), (0, 2)))
+        result["gate_bias"][side, :, 0] = d_gates.sum(axis=(0, 2))
+        d_inputs[order] += weights["input"][side].T @ d_gates
+    return result, d_inputs
+
+
+def _states(weights: Weights, inputs: np.ndarray, note: Callable[[int, Step], None]) -> np.ndarray:
+    """The states of both directions at every step, one above the other."""
+    steps, _, windows = inputs.shape
+    hidden = weights["recurrent"].shape[2]
+    states = np.empty((steps, 2, hidden, windows), inputs.dtype)
+    for side, order in enumerate(DIRECTIONS):
+        state = np.zeros((hidden, windows), inputs.dtype)
+        for step in range(steps)[order]:
+            given = weights["input"][side] @ inputs[step] + weights["gate_bias"][side]
+            recalled = weights["recurrent"][side] @ state
+            gates = sigmoid(given[:-hidden] + recalled[:-hidden])
+            proposal = np.tanh(given[-hidden:] + gates[hidden:] * recalled[-hidden:])
+            note(side, (state, gates, recalled[-hidden:], proposal))
+            states[step, side] = state = proposal + gates[:hidden] * (state - proposal)
+    return states.reshape(steps, 2 * hidden, windows)
+
+
+def _read_out(
+    weights: Weights, states: np.ndarray, present: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    focus = np.where(present, weights["attention"] @ states, -np.inf)
+    attention = np.exp(focus - focus.max(axis=0))
+    attention /= attention.sum(axis=0)
+    pooled = np.einsum("thw,tw->hw", states, attention)
+    return weights["output"] @ pooled + weights["output_bias"], pooled, attention
+
+
+def _through_time(
+    recurrent: np.ndarray, trace: list[Step], d_states: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One direction's gradients for what the inputs give each step, and for its own matrix."""
+    hidden = recurrent.shape[1]
+    d_given, d_recurrent, d_state = [], np.zeros_like(recurrent), np.zeros_like(d_states[0])
+    for (previous, gates, recalled, proposal), d_output in zip(trace[::-1], d_states[::-1]):
+        keep, reset, d_state = gates[:hidden], gates[hidden:], d_state + d_output
+        d_proposal = d_state * (1 - keep) * (1 - proposal**2)
+        d_gates = np.concatenate([d_state * (previous - proposal), d_proposal * recalled])
+        d_gates *= gates * (1 - gates)
+        d_recalled = np.concatenate([d_gates, d_proposal * reset])
+        d_given.append(np.concatenate([d_gates, d_proposal]))
+        d_recurrent += d_recalled @ previous.T
+        d_state = d_state * keep + recurrent.T @ d_recalled
+    return np.array(d_given[::-1]), d_recurrent

@@ -1,0 +1,134 @@
+"""The inputs of a word for a neural classifier: the word itself, and its character n-grams.
+
+A few hundred labels cannot teach embeddings from random values. So the first coordinate of each
+starts as the log-ratio of its frequency in the two classes, where chance cannot explain that ratio
+(after Wang and Manning, ACL 2012), and training goes on from there.
+"""
+
+from __future__ import annotations
+
+import string
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from chunkwell.llm.arrays import offsets_of, owners_of
+from chunkwell.llm.texts import Words, slices_of, split_words
+
+PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…"
+GRAM_LENGTHS = (3, 4, 5)
+GRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+TABLE_ROWS = 4096
+WIDTH = 4
+INITIAL_SPREAD = 0.02
+# The log-likelihood ratio above which a difference between the classes is taken for real.
+SIGNIFICANCE = 10.0
+
+
+class Rows(NamedTuple):
+    """Where words and their known n-grams lie in the embedding tables. Row 0 is for the unknown."""
+
+    words: np.ndarray
+    grams: np.ndarray
+    gram_offsets: np.ndarray
+
+
+class WordInputs(NamedTuple):
+    """The words and the hashed n-grams that have an embedding of their own."""
+
+    words: pa.Array
+    grams: pa.Array
+
+    def rows(self, words: pa.Array) -> Rows:
+        grams, offsets = character_grams(words)
+        rows = _rows_in(self.grams, pa.array(grams))
+        kept = rows > 0
+        kept[offsets[1:] - 1] = True
+        return Rows(_rows_in(self.words, words), rows[kept], offsets_of(kept)[offsets])
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """The words in lower case and without the punctuation around them."""
+    words = split_words(texts)
+    plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), PUNCTUATION).dictionary_encode()
+    return Words(plain.dictionary, plain.indices.to_numpy()[words.ids], words.offsets)
+
+
+def character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the n-grams of each word between two spaces; 0 for one that runs past its end."""
+    spaced = "".join(f" {word} " for word in words.to_numpy(zero_copy_only=False))
+    points = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
+    offsets = offsets_of(pc.utf8_length(words).to_numpy() + 2)
+    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(points))
+    hashes, columns = np.zeros(len(points), np.uint64), []
+    for length in range(1, max(GRAM_LENGTHS) + 1):
+        hashes = (hashes + np.roll(points, 1 - length)) * GRAM_FACTOR
+        if length in GRAM_LENGTHS:
+            columns.append(hashes * (room >= length))
+    return np.column_stack(columns).ravel(), offsets * len(GRAM_LENGTHS)
+
+
+def embed(tables: dict[str, np.ndarray], rows: Rows) -> np.ndarray:
+    """Each word's own embedding beside the maximum over those of its n-grams."""
+    pooled = np.maximum.reduceat(tables["grams"][rows.grams], rows.gram_offsets[:-1])
+    return np.hstack([tables["words"][rows.words], pooled])
+
+
+def table_gradients(
+    tables: dict[str, np.ndarray], rows: Rows, vectors: np.ndarray, d_vectors: np.ndarray
+) -> dict[str, np.ndarray]:
+    d_words, d_grams = np.zeros_like(tables["words"]), np.zeros_like(tables["grams"])
+    np.add.at(d_words, rows.words, d_vectors[:, :WIDTH])
+    owners = owners_of(rows.gram_offsets)
+    is_maximum = tables["grams"][rows.grams] == vectors[owners, WIDTH:]
+    np.add.at(d_grams, rows.grams, d_vectors[owners, WIDTH:] * is_maximum)
+    return {"words": d_words, "grams": d_grams}
+
+
+def choose_inputs(
+    texts: pa.Array, labels: np.ndarray, random: np.random.Generator
+) -> tuple[WordInputs, dict[str, np.ndarray]]:
+    """The telling and then the most frequent words and n-grams, with their first embeddings."""
+    words = plain_words(texts)
+    holders, ids = np.divmod(np.unique(owners_of(words.offsets) << 32 | words.ids), 1 << 32)
+    counted = pa.table(
+        {"key": words.vocabulary, "all": np.bincount(ids), "hits": np.bincount(ids, labels[holders])}
+    )
+    parts, done = [], 0
+    for some in slices_of(words.vocabulary):
+        grams, offsets = character_grams(some)
+        spread = counted.select(["all", "hits"]).take(done + owners_of(offsets))
+        parts.append(_summed(spread.append_column("key", pa.array(grams)).filter(grams > 0)))
+        done += len(some)
+
+    base_rate = labels[holders].mean()
+    word_keys, word_table = _table(counted, base_rate, random)
+    gram_keys, gram_table = _table(_summed(pa.concat_tables(parts)), base_rate, random)
+    return WordInputs(word_keys, gram_keys), {"words": word_table, "grams": gram_table}
+
+
+def _table(
+    counted: pa.Table, base_rate: float, random: np.random.Generator
+) -> tuple[pa.Array, np.ndarray]:
+    seen, hits = counted["all"].to_numpy(), counted["hits"].to_numpy()
+    surprise = sum(
+        count * np.log(np.maximum(count, 1) / (seen * rate))
+        for count, rate in ((hits, base_rate), (seen - hits, 1 - base_rate))
+    )
+    log_ratio = np.log((hits / base_rate + 2) / ((seen - hits) / (1 - base_rate) + 2))
+    evidence = np.where(surprise > SIGNIFICANCE, log_ratio, 0)
+    chosen = np.lexsort((-seen, evidence <= 0))[: TABLE_ROWS - 1]
+    table = random.normal(0, INITIAL_SPREAD, (len(chosen) + 1, WIDTH)).astype(np.float32)
+    table[1:, 0] += evidence[chosen]
+    return counted["key"].take(chosen).combine_chunks(), table
+
+
+def _summed(counted: pa.Table) -> pa.Table:
+    sums = counted.group_by("key", use_threads=False).aggregate([("all", "sum"), ("hits", "sum")])
+    return sums.rename_columns({"all_sum": "all", "hits_sum": "hits"})
+
+
+def _rows_in(known: pa.Array, keys: pa.Array) -> np.ndarray:
+    return pc.index_in(keys, known).fill_null(-1).to_numpy() + 1
