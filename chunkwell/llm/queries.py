@@ -1,48 +1,124 @@
 """Each operator with production settings, over a whole table in a folder of Parquet tables.
 
 The results have one row per input row and carry digests in place of texts, so two runs can be
-compared cheaply.
+compared cheaply. Models learn only from documents that are not held out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkwell.llm.arrays import from_lists, utf8_of
+from chunkwell.llm.bpe import build_codec, encoded_text
 from chunkwell.llm.exact_dedup import mark_exact_duplicates
+from chunkwell.llm.language import fit_language_model, identify_languages
+from chunkwell.llm.line_crf import LineCrf
 from chunkwell.llm.mixing import Mix, mix_sources, repeating_weights
+from chunkwell.llm.near_dedup import mark_near_duplicates
+from chunkwell.llm.personal_data import find_personal_data
+from chunkwell.llm.personal_spans import BASE_KINDS
+from chunkwell.llm.quality import assess_quality, fit_line_labeller
 from chunkwell.llm.sharding import assign_shards
 from chunkwell.llm.texts import text_or_empty
+from chunkwell.llm.toxicity import fit_toxicity_model, score_toxicity
+from chunkwell.llm.training import is_held_out
 from chunkwell.llm.warc import read_archives, write_archives
 from chunkwell.session import new_folder
 from chunkwell.sources.tables import read_table
 
 SHARDS = 8
+TOKEN_DIGESTS = "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>"
 
 
-def standard_mix(docs: DataFrame) -> Mix:
-    """150% of all words, the sorted sources weighing 5, 2, 1 in turn, none read more than twice."""
-    return mix_sources(docs, repeating_weights(5, 2, 1), ratio=1.5, max_epochs=2)
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the counts and a digest of the spans that patterns prove, and all its spans."""
+    base = F.filter("spans", lambda span: span["base"])
+    counts = (
+        F.expr(f"bigint(size(filter(spans, span -> span.base AND span.kind = '{kind}'))) n_{kind}")
+        for kind in BASE_KINDS
+    )
+    return find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *counts,
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of tokens, and digests of their ids and of their decoding."""
+    docs = _documents(spark, data_dir)
+    codec = build_codec(docs)
+
+    def digests(id_lists: pa.ListArray) -> pa.Array:
+        ids, offsets = from_lists(id_lists)
+        columns = {
+            "n_tokens": np.diff(offsets),
+            "ids_sha256": pa.array(_sha256(ids.astype("<u4"), offsets)),
+            "decoded_sha256": pa.array(_sha256(*utf8_of(codec.decode(id_lists)))),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    described = encoded_text(codec, then=digests, result=TOKEN_DIGESTS)
+    return docs.select("doc_id", described.alias("tokens")).select("doc_id", "tokens.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
-    return standard_mix(read_table(spark, data_dir, "documents", spread=True)).usage()
+    return standard_mix(_documents(spark, data_dir)).usage()
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, as learned from ``labels``."""
+    docs = _documents(spark, data_dir)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, _training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of about equal bytes; equal texts stay together."""
-    docs = read_table(spark, data_dir, "documents").withColumn(
-        "text_crc32", F.crc32(text_or_empty().cast("binary"))
-    )
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.withColumn("text_crc32", F.crc32(text_or_empty().cast("binary")))
     return assign_shards(docs, shards=SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard"
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, and whether it is ``rejected`` as too far from it."""
+    docs = _documents(spark, data_dir)
+    return identify_languages(docs, fit_language_model(docs.where(~is_held_out()))).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("nearest_lang").alias("lang_pred"),
+        "score",
+        "rejected",
     )
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of those equal to it but for white space."""
-    return mark_exact_duplicates(read_table(spark, data_dir, "documents", spread=True))
+    return mark_exact_duplicates(_documents(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.75 on five-word shingles."""
+    return mark_near_duplicates(_documents(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, and whether it passes the base rules and the line labeller."""
+    docs = _documents(spark, data_dir)
+    assessed = assess_quality(docs, standard_labeller(docs, data_dir))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "content_share")
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +132,30 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         "bigint(fields['refers-to-page-id']) AS refers_to",
     )
+
+
+def standard_mix(docs: DataFrame) -> Mix:
+    """150% of all words, the sorted sources weighing 5, 2, 1 in turn, none read more than twice."""
+    return mix_sources(docs, repeating_weights(5, 2, 1), ratio=1.5, max_epochs=2)
+
+
+def standard_labeller(docs: DataFrame, data_dir: str) -> LineCrf:
+    """The line labeller, fitted to the quality ``labels`` in the folder."""
+    return fit_line_labeller(docs, _training_labels(docs.sparkSession, data_dir))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents", spread=True)
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def _listed(spans: Column) -> Column:
+    named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(named, ",")
+
+
+def _sha256(values: np.ndarray, offsets: np.ndarray) -> Iterator[str]:
+    return (hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(offsets))
