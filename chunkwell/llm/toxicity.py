@@ -29,8 +29,8 @@ from chunkwell.llm.word_inputs import (
     table_gradients,
 )
 
-WINDOW_WORDS = 64
-STRIDE_WORDS = 48
+WINDOW_WORDS = 128
+STRIDE_WORDS = 96
 WINDOWS_AT_ONCE = 1024
 HIDDEN = 8
 CLEAN_PER_STEP, TOXIC_PER_STEP = 24, 8
@@ -83,7 +83,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_rows: int = 4000,
     max_bytes: int = 16 << 20,
-    steps: int = 160,
+    steps: int = 120,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on at most ``max_rows`` whole texts and ``max_bytes``, half with each label ``toxic``.

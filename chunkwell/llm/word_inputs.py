@@ -18,7 +18,7 @@ from chunkwell.llm.arrays import offsets_of, owners_of
 from chunkwell.llm.texts import Words, slices_of, split_words
 
 PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…"
-GRAM_LENGTHS = (3, 4, 5)
+GRAM_LENGTHS = (4, 5, 7)
 GRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 TABLE_ROWS = 4096
 WIDTH = 4
