@@ -13,7 +13,8 @@ CONTENT, BOILERPLATE = 0, 1
 CHAIN_LINES = 32
 STEPS = 100
 LEARNING_RATE = 0.1
-PRIOR_VARIANCE = 0.25
+# Narrow, because lines that take their label from one document are far from independent.
+PRIOR_VARIANCE = 0.02
 
 
 class LineCrf(NamedTuple):

@@ -21,17 +21,17 @@ LONG_LINE_WORDS = 20
 RULE_WEIGHTS = {
     "bias": -2.0,
     "short": 1.0,
-    "long": -1.0,
+    "long": -2.5,
     "first_or_last": 0.5,
     "unfinished": 1.5,
-    "notice": 5.0,
-    "duplicate": 5.0,
-    "many_symbols": 3.0,
+    "notice": 6.0,
+    "duplicate": 6.0,
+    "many_symbols": 4.5,
     "symbol_share": 4.0,
-    "letterless_share": 4.0,
-    "capital_share": 4.5,
+    "letterless_share": 5.0,
+    "capital_share": 5.5,
     "exclaimed_share": 3.0,
-    "repeated_share": 4.5,
+    "repeated_share": 5.5,
 }
 
 
