@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chunkwell.llm.mix_schedule import SLOT_COLUMNS, Schedule, capped_targets
 from chunkwell.llm.skew import with_offsets
-from chunkwell.llm.texts import WORD, once_per_key, packed, row_key, text_or_empty, unpacked
+from chunkwell.llm.texts import count_words, once_per_key, packed, per_text, row_key, unpacked
 from chunkwell.session import materialize
 
 Source = str | None
@@ -27,7 +27,7 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, floa
 
 MAX_SOURCES = 100_000
 SLOTS_PER_TASK = 1 << 20
-SPACED_WORD = WORD + r"[\x20\x09-\x0D]*"
+SPACED_WORD = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 STREAM = pa.schema(
     {"source": pa.string(), "stream": pa.int64(), "source_size": pa.int64(), "target": pa.float64()}
 )
@@ -112,7 +112,7 @@ def mix_sources(
         docs.select(
             row_key("source", "text").alias("key"),
             F.col("source").cast("string").alias("origin"),
-            F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
+            per_text(count_words, "long").alias("size"),
         ),
         "sizes",
     )

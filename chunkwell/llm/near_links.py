@@ -19,9 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chunkwell.llm.own_shingles import count_own_shingles
 from chunkwell.llm.sketches import LINKS, Similarity
 from chunkwell.llm.skew import narrowed_to, spread_join
-from chunkwell.llm.texts import decodable_text, per_text, row_key
+from chunkwell.llm.texts import decodable_text, row_key
 from chunkwell.operators.joins import salted_join
 from chunkwell.session import materialize
 
@@ -124,16 +125,8 @@ def _members(
     that only one node has. ``reach`` is the largest partner for which that leaves enough.
     """
     nodes = materialize(labelled.join(postings, "node", "left_semi"), "open-nodes")
-    own = (
-        narrowed_to(texts, "node", nodes)
-        .join(nodes, "node", "left_semi")
-        .select("node", F.explode(per_text(similarity.shingles, "array<long>")).alias("value"))
-        .groupBy("value")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
-    )
+    texts = narrowed_to(texts, "node", nodes).join(nodes, "node", "left_semi")
+    own = count_own_shingles(texts, nodes.agg(F.sum("size")).first()[0], similarity)
     part, whole = similarity.ratio.as_integer_ratio()
     members = (
         nodes.join(own, "node", "left")

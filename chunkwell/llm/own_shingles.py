@@ -1,0 +1,65 @@
+"""Counting the shingles that only one text of a table has.
+
+The texts in question are much alike. So tasks first merge the shingles of each slice of them, and
+shuffle what is left as one array per bucket of hashes instead of a row per shingle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkwell.llm.arrays import as_lists, from_lists, owners_of
+from chunkwell.llm.sketches import Similarity
+from chunkwell.llm.texts import slices_of
+
+SHARED = -1
+SHINGLES_PER_BUCKET = 1 << 21
+SLICE_BYTES = 4 << 20
+
+
+def count_own_shingles(texts: DataFrame, shingles: int, similarity: Similarity) -> DataFrame:
+    """Each ``node`` whose ``text`` has shingles of its ``own``; all texts have ``shingles``."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    deal = partial(_deal, similarity=similarity, buckets=cores + shingles // SHINGLES_PER_BUCKET)
+    return (
+        texts.mapInArrow(deal, "bucket long, values array<long>, holders array<long>")
+        .groupBy("bucket")
+        .applyInArrow(_count_bucket, "node long, own long")
+        .groupBy("node")
+        .agg(F.sum("own").alias("own"))
+    )
+
+
+def _deal(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes = batch["node"].to_numpy()
+        for texts in slices_of(batch["text"], SLICE_BYTES):
+            values, offsets = similarity.shingle_sets(texts)
+            values, holders = _merged(values, nodes[owners_of(offsets)])
+            nodes = nodes[len(texts) :]
+            order = np.argsort(values % buckets)
+            filled, starts = np.unique(values[order] % buckets, return_index=True)
+            bounds = np.append(starts, len(order))
+            lists = [as_lists(column[order], bounds) for column in (values, holders)]
+            yield pa.record_batch([filled, *lists], ["bucket", "values", "holders"])
+
+
+def _count_bucket(bucket: pa.Table) -> pa.Table:
+    values, holders = (from_lists(bucket[name].combine_chunks())[0] for name in ("values", "holders"))
+    holders = _merged(values, holders)[1]
+    nodes, counts = np.unique(holders[holders != SHARED], return_counts=True)
+    return pa.table({"node": nodes, "own": counts})
+
+
+def _merged(values: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct value with its holder, or with ``SHARED`` if it has several."""
+    distinct, firsts, counts = np.unique(values, return_index=True, return_counts=True)
+    return distinct, np.where(counts == 1, holders[firsts], SHARED)

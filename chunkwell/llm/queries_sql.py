@@ -1,0 +1,53 @@
+"""What two of the queries return, stated in DuckDB's SQL for the tests to compare them with."""
+
+EXACT_DUPLICATES = r"""
+WITH digests AS (
+    SELECT doc_id, length(coalesce(text, '')) AS points,
+        sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER ranked AS keep_id,
+    count(*) OVER (PARTITION BY text_sha256) AS group_size,
+    row_number() OVER ranked = 1 AS kept, text_sha256
+FROM digests
+WINDOW ranked AS (PARTITION BY text_sha256 ORDER BY points DESC, doc_id NULLS LAST)
+"""
+
+# All columns of ``personal_data`` but the last, which depends on the model.
+PATTERN_SPANS = r"""
+WITH patterns (place, kind, pattern) AS (VALUES
+    (1, 'email', '[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+'),
+    (2, 'ip', '[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)'),
+    (3, 'card', '[0-9]([\x20-]?[0-9])+'),
+    (4, 'phone', '\+[0-9][\x20().0-9-]+[0-9]')
+), pieces AS (
+    SELECT doc_id, place, kind, regexp_extract_all(text, pattern) AS matches,
+        regexp_split_to_array(text, pattern) AS gaps
+    FROM documents, patterns
+), found AS (
+    SELECT doc_id, place, kind, matches[nth] AS matched,
+        length(array_to_string(gaps[:nth] || matches[:nth], '')) AS stop,
+        reverse(regexp_replace(matched, '[^0-9]', '', 'g')) AS digits
+    FROM pieces, unnest(generate_series(1, len(matches))) AS numbers (nth)
+), valid AS (
+    SELECT *, stop - length(matched) AS start FROM found
+    WHERE CASE kind
+        WHEN 'ip' THEN list_max(string_split(matched, '.')::DOUBLE[]) <= 255
+        WHEN 'phone' THEN length(digits) BETWEEN 10 AND 15
+        WHEN 'card' THEN length(digits) BETWEEN 14 AND 19 AND list_sum([
+            if(n % 2 = 1, digits[n]::INT, digits[n]::INT * 2 % 10 + digits[n]::INT // 5)
+            FOR n IN generate_series(1, length(digits))]) % 10 = 0
+        ELSE true END
+), per_document AS (
+    SELECT doc_id, list(kind) AS kinds,
+        string_agg(concat_ws(':', kind, start, stop), ',' ORDER BY start, place) AS listed
+    FROM valid GROUP BY doc_id
+)
+SELECT doc_id,
+    coalesce(len([kind FOR kind IN kinds IF kind = 'email']), 0) AS n_email,
+    coalesce(len([kind FOR kind IN kinds IF kind = 'ip']), 0) AS n_ip,
+    coalesce(len([kind FOR kind IN kinds IF kind = 'card']), 0) AS n_card,
+    coalesce(len([kind FOR kind IN kinds IF kind = 'phone']), 0) AS n_phone,
+    sha256(coalesce(listed, '')) AS base_sha256
+FROM documents LEFT JOIN per_document USING (doc_id)
+"""

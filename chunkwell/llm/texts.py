@@ -11,10 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chunkwell.llm.arrays import offsets_of
+from chunkwell.llm.arrays import offsets_of, row_sums
 
 WHITESPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
@@ -39,6 +38,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(words.dictionary, words.indices.to_numpy(), offsets)
 
 
+def count_words(texts: pa.Array) -> pa.Array:
+    parts = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
+    return pa.array(row_sums(is_word, parts.offsets.to_numpy()))
+
+
 def slices_of(
     texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
 ) -> Iterator[pa.Array]:
