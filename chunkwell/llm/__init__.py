@@ -1,8 +1,12 @@
-"""Operators that turn a raw corpus into training data.
+"""Jobs that turn a raw corpus into training data, one to a module.
 
-They take a DataFrame of documents with the columns ``doc_id`` and ``text``, and read every text
-whole. A null text counts as an empty one. Where an operator returns its input with more columns,
-all other columns pass through, and an input column with the name of a new one is replaced.
+Each module opens with a query of ``(spark, data_dir)`` that applies its operator, with production
+settings, to a whole Parquet table. A query has one row per input row and carries digests in place
+of texts, so that two runs can be compared cheaply.
+
+The operators take a DataFrame with the columns ``doc_id`` and ``text``, and read every text whole.
+A null text counts as an empty one. Where an operator returns its input with more columns, all other
+columns pass through, and an input column with the name of a new one is replaced.
 
 Nothing else in the library imports this package.
 """

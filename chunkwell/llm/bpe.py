@@ -1,8 +1,13 @@
 """BPE encoding through a lexicon of the corpus's frequent words, and decoding.
 
 Spark counts every word. The most frequent are merged once and compiled, with their ids as outputs,
-into a minimal transducer in the shared folder. Each executor fetches that file and its workers map
-it into memory. Words that it lacks are merged exactly, so the lexicon affects speed and never ids.
+into a minimal acyclic transducer in the shared folder. Each executor fetches that file and its
+workers map it into memory. Words that it lacks are merged exactly, always the pair of lowest rank
+and of those the leftmost, so the lexicon affects speed and never ids.
+
+The transducer emits each id on the first arc after which it is certain. Words that end alike then
+have equal outputs on their last arcs too, and share those states (Mihov and Maurel, 2001). Its
+compiled form is one flat array that is searched as it lies.
 
 A null, empty or blank text has no tokens, and no tokens decode to an empty text. Texts and words of
 any length are encoded whole. Only ``text`` is read, so repeated rows get equal results; an empty
@@ -11,21 +16,37 @@ table gives an empty one.
 
 from __future__ import annotations
 
+import hashlib
+import heapq
+import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count, pairwise
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Split
 
-from chunkwell.llm.arrays import as_lists, utf8_of
-from chunkwell.llm.texts import decodable_text, per_text, slices_of, split_words
-from chunkwell.llm.transducer import Transducer, compile_lexicon
-from chunkwell.llm.vocabulary import Vocabulary, interleaved
+from chunkwell.llm.texts import (
+    as_lists,
+    from_lists,
+    offsets_of,
+    owners_of,
+    per_text,
+    ranges,
+    slices_of,
+    split_words,
+    utf8_of,
+)
 from chunkwell.session import new_folder
 from chunkwell.sources.filesystem import Location
 
@@ -35,23 +56,49 @@ MAX_ENTRY_BYTES = 64
 # Each distinct word of a slice is looked up once, so larger slices repeat less work.
 SLICE_BYTES = 4 << 20
 MERGED_BYTES = 128 << 10
+TOKEN_DIGESTS = "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>"
 
+Ids = tuple[int, ...]
+Arc = tuple[int, Ids, int]
 
-@dataclass(frozen=True)
-class Codec:
-    """A vocabulary, and the name under which Spark distributes its compiled lexicon."""
+# No UTF-8 text has this byte, so it can mark the end of a word.
+END = 0xFF
+FINAL_STATE = 0
+CELL = np.dtype("<u4")
+LABELS_PER_CELL = 32
+CELLS_PER_STATE = 256 // LABELS_PER_CELL
 
-    vocabulary: Vocabulary
-    lexicon_file: str
+UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+# Printable Latin: every Unicode version agrees on it, and normalising it is just lower-casing.
+LATIN = "".join(map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x250)]))
+BEYOND_LATIN = r"[^\x21-\x7E\xA1-\x{24F}]"
+WORD_BREAK = "\n"
+NO_MATCH = "(?!)"
+GONE = -1
+LONG_WORD_SYMBOLS = 48
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        words = split_words(texts)
-        lexicon = Transducer.mapped(SparkFiles.get(self.lexicon_file))
-        tokens = encode_words(words.vocabulary, lexicon, self.vocabulary).take(words.ids)
-        return as_lists(tokens.values, tokens.offsets.to_numpy()[words.offsets])
 
-    def decode(self, id_lists: pa.Array) -> pa.Array:
-        return self.vocabulary.decode(id_lists)
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of tokens, and digests of their ids and of their decoding."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    codec = build_codec(docs)
+
+    def sha256(values: np.ndarray, offsets: np.ndarray) -> list[str]:
+        return [hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(offsets)]
+
+    def digests(texts: pa.Array) -> pa.Array:
+        id_lists = codec.encode(texts)
+        ids, offsets = from_lists(id_lists)
+        columns = {
+            "n_tokens": np.diff(offsets),
+            "ids_sha256": sha256(ids.astype("<u4"), offsets),
+            "decoded_sha256": sha256(*utf8_of(codec.vocabulary.decode(id_lists))),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    tokens = per_text(digests, TOKEN_DIGESTS, SLICE_BYTES)
+    return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
 
 def build_codec(
@@ -66,8 +113,19 @@ def build_codec(
     with open(path, encoding="utf-8") as definition:
         vocabulary = Vocabulary(definition.read())
 
-    words = frequent_words(docs, lexicon_words).sort()
+    frequent = (
+        docs.where(F.col("text").isNotNull())
+        .select(F.make_valid_utf8("text").alias("text"))
+        .mapInArrow(_count_words, "word string, n long")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") > 1)
+        .orderBy(F.desc("n"), "word")
+        .limit(lexicon_words)
+    )
+    words = frequent.toArrow()["word"].combine_chunks().sort()
     spellings, ids = words.cast(pa.binary()).to_pylist(), _merge(words, vocabulary).to_pylist()
+
     lexicon = Location(spark, f"{new_folder(spark, 'lexicon')}.fst")
     lexicon.write_bytes(compile_lexicon(zip(spellings, map(tuple, ids))).to_bytes())
     spark.sparkContext.addFile(lexicon.qualified())
@@ -76,33 +134,38 @@ def build_codec(
 
 def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
     """``docs`` with the ``token_ids`` of their text, without added special tokens."""
-    return docs.withColumn("token_ids", encoded_text(codec))
+    return docs.withColumn("token_ids", per_text(codec.encode, "array<int>", SLICE_BYTES))
 
 
 def decode_documents(rows: DataFrame, codec: Codec) -> DataFrame:
     """``rows`` with the text ``decoded`` from their ``token_ids``, special tokens included."""
     ids = F.coalesce(F.array_compact("token_ids"), F.array())
-    return rows.withColumn("decoded", F.arrow_udf(codec.decode, "string")(ids))
+    return rows.withColumn("decoded", F.arrow_udf(codec.vocabulary.decode, "string")(ids))
 
 
-def encoded_text(
-    codec: Codec, then: Callable[[pa.Array], pa.Array] = lambda ids: ids, result: str = "array<int>"
-) -> Column:
-    """The ids of ``text``, or the ``result`` that ``then`` makes of them in the same worker."""
-    return per_text(lambda texts: then(codec.encode(texts)), result, SLICE_BYTES)
+@dataclass(frozen=True)
+class Codec:
+    """A vocabulary, and the name under which Spark distributes its compiled lexicon."""
 
+    vocabulary: Vocabulary
+    lexicon_file: str
 
-def frequent_words(docs: DataFrame, limit: int) -> pa.Array:
-    counts = docs.select(decodable_text().alias("text")).mapInArrow(_count, "word string, n long")
-    repeated = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    return repeated.orderBy(F.desc("n"), "word").limit(limit).toArrow()["word"].combine_chunks()
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """A word's ids come from the lexicon if it is there, and else from merging."""
+        words = split_words(texts)
+        lexicon = Transducer.mapped(SparkFiles.get(self.lexicon_file))
+        known, ids, offsets = lexicon.translate(*utf8_of(words.vocabulary))
+        unseen = _merge(words.vocabulary.filter(~known), self.vocabulary)
+        tokens = interleaved(known, as_lists(ids, offsets).filter(known), unseen).take(words.ids)
+        return as_lists(tokens.values, tokens.offsets.to_numpy()[words.offsets])
 
 
-def encode_words(words: pa.Array, lexicon: Transducer, vocabulary: Vocabulary) -> pa.ListArray:
-    """The ids of each word: from the lexicon if it is there, and else by merging."""
-    known, ids, offsets = lexicon.translate(*utf8_of(words))
-    unseen = _merge(words.filter(~known), vocabulary)
-    return interleaved(known, as_lists(ids, offsets).filter(known), unseen)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in slices_of(batch["text"], SLICE_BYTES):
+            words = split_words(texts)
+            counts = pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.ids)})
+            yield counts.filter(pc.binary_length(words.vocabulary).to_numpy() <= MAX_ENTRY_BYTES)
 
 
 def _merge(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
@@ -110,9 +173,272 @@ def _merge(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return pa.chunked_array(list(merged), pa.list_(pa.int32())).combine_chunks()
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in slices_of(batch["text"], SLICE_BYTES):
-            words = split_words(texts)
-            counts = pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.ids)})
-            yield counts.filter(pc.binary_length(words.vocabulary).to_numpy() <= MAX_ENTRY_BYTES)
+class Transducer(NamedTuple):
+    """States as bit sets of their labels. An arc's number is the count of all bits before its own.
+
+    The last state is the start, and arc ``i`` emits ``outputs[bounds[i] : bounds[i + 1]]``.
+    """
+
+    labels: np.ndarray
+    arcs_before: np.ndarray
+    targets: np.ndarray
+    bounds: np.ndarray
+    outputs: np.ndarray
+
+    @property
+    def states(self) -> int:
+        return len(self.labels) // CELLS_PER_STATE
+
+    def to_bytes(self) -> bytes:
+        return np.concatenate([[len(table) for table in self], *self]).astype(CELL).tobytes()
+
+    @classmethod
+    def mapped(cls, path: str) -> Transducer:
+        """The transducer in a local file, memory-mapped rather than read."""
+        cells = np.asarray(np.memmap(path, CELL, "r"))
+        tables = len(cls._fields)
+        return cls(*np.split(cells[tables:], offsets_of(cells[:tables])[1:-1]))
+
+    def translate(
+        self, content: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which words are known, then the ids of all words and their offsets; unknown have none.
+
+        All words walk the automaton side by side, one byte at a time.
+        """
+        lengths = np.diff(offsets)
+        content = np.insert(content, offsets[1:], END)
+        starts = offsets[:-1] + np.arange(len(lengths))
+        known, counts = np.zeros(len(lengths), bool), np.zeros(len(lengths), np.int64)
+        words, states = np.arange(len(lengths)), np.full(len(lengths), self.states - 1)
+        steps = []
+        while len(words):
+            labels = content[starts[words] + len(steps)]
+            found, arcs = self._arcs(states, labels)
+            words, ends = words[found], labels[found] == END
+            emitted = self.bounds[arcs + 1] - self.bounds[arcs]
+            steps.append((words, counts[words], self.bounds[arcs], emitted))
+            counts[words] += emitted
+            known[words[ends]] = True
+            words, states = words[~ends], self.targets[arcs[~ends]]
+
+        id_offsets = offsets_of(counts * known)
+        ids = np.empty(id_offsets[-1], np.int32)
+        for words, earlier, firsts, emitted in steps:
+            emitted = emitted * known[words]
+            places = ranges(id_offsets[words] + earlier, emitted)
+            ids[places] = self.outputs[ranges(firsts, emitted)]
+        return known, ids, id_offsets
+
+    def _arcs(self, states: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which states have an arc with their label, and the numbers of those arcs."""
+        cells = states * CELLS_PER_STATE + labels // LABELS_PER_CELL
+        present, bits = self.labels[cells], np.uint32(1) << (labels % LABELS_PER_CELL)
+        found = present & bits > 0
+        arcs = self.arcs_before[cells] + np.bitwise_count(present & (bits - 1))
+        return found, arcs[found].astype(np.int64)
+
+
+def compile_lexicon(entries: Iterable[tuple[bytes, Ids]]) -> Transducer:
+    """The minimal transducer of distinct words in ascending order, built in one pass.
+
+    Only the states along the latest word are open. When the next word leaves one, what its outputs
+    have in common moves to the arc that leads to it, and it is replaced by an equal state if any.
+    """
+    register: dict[tuple[Arc, ...], int] = {(): FINAL_STATE}
+    path: list[list[Arc]] = [[]]
+
+    def close(word: bytes, depth: int) -> None:
+        while len(path) > depth + 1:
+            arcs = sorted(path.pop())
+            certain = commonprefix([ids for _, ids, _ in arcs])
+            state = tuple((label, ids[len(certain) :], target) for label, ids, target in arcs)
+            number = register.setdefault(state, len(register))
+            path[-1].append((word[len(path) - 1], certain, number))
+
+    previous = b""
+    for word, ids in entries:
+        close(previous, len(commonprefix([previous, word])))
+        path += [[] for _ in range(len(word) + 1 - len(path))]
+        path[-1].append((END, ids, FINAL_STATE))
+        previous = word
+    close(previous, 0)
+    return _flattened([*register, tuple(sorted(path[0]))])
+
+
+def _flattened(states: list[tuple[Arc, ...]]) -> Transducer:
+    arcs = [arc for state in states for arc in state]
+    sources = np.repeat(np.arange(len(states)), [len(state) for state in states])
+    cells, bits = np.divmod(np.array([arc[0] for arc in arcs], CELL), LABELS_PER_CELL)
+    labels = np.zeros(len(states) * CELLS_PER_STATE, CELL)
+    np.bitwise_or.at(labels, sources * CELLS_PER_STATE + cells, np.uint32(1) << bits)
+    return Transducer(
+        labels,
+        offsets_of(np.bitwise_count(labels))[:-1].astype(CELL),
+        np.array([target for _, _, target in arcs], CELL),
+        offsets_of(np.array([len(ids) for _, ids, _ in arcs], CELL)).astype(CELL),
+        np.array([token for _, ids, _ in arcs for token in ids], CELL),
+    )
+
+
+class Vocabulary:
+    """Tokens and merge rules, giving the same ids as the ``tokenizers`` library.
+
+    That library normalises and splits the words with characters beyond ``LATIN``, because the
+    outcome depends on its own Unicode tables. All merging is done here.
+    """
+
+    def __init__(self, definition: str):
+        spec, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+        if not _is_supported(spec, tokenizer):
+            raise ValueError("Only lower-casing byte-level BPE that drops white space is supported")
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._normalizer = tokenizer.normalizer
+        self._splitter = Split(Regex(pattern), "removed", invert=True)
+        self._latin_splitter = regex.compile(f"{pattern}|{WORD_BREAK}")
+
+        self._added = {token["content"]: [token["id"]] for token in spec["added_tokens"]}
+        longest_first = [regex.escape(token) for token in sorted(self._added, key=len)[::-1]]
+        self._added_splitter = regex.compile(f"({'|'.join(longest_first) or NO_MATCH})")
+        self._unusual = "|".join([BEYOND_LATIN, *longest_first])
+
+        model, ids = spec["model"], spec["model"]["vocab"]
+        self._tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+        pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
+        rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self._merges = Merges(*np.array(rules, np.int32).reshape(-1, 3).T)
+        self._inner_symbols, self._last_symbols = (
+            np.array([ids[letter + ending] for letter in _byte_letters()], np.int32)
+            for ending in ("", model["end_of_word_suffix"] or "")
+        )
+
+    def merge(self, words: pa.Array) -> pa.ListArray:
+        """The ids that the merge rules give to words without ASCII white space."""
+        unusual = pc.match_substring_regex(words, self._unusual).to_numpy(zero_copy_only=False)
+        latin = WORD_BREAK.join([*words.filter(~unusual).to_numpy(zero_copy_only=False), ""])
+        others = [part for word in words.filter(unusual).to_pylist() for part in self._split(word)]
+        latin_ids = self._merge_pieces(self._latin_splitter.findall(latin.lower()))
+        return interleaved(unusual, self._merge_pieces(others), latin_ids)
+
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        """The tokens joined by spaces, as for a tokenizer without a decoder. Unknown ids vanish."""
+        ids, offsets = from_lists(id_lists)
+        known = (ids >= 0) & (ids < len(self._tokens))
+        tokens = self._tokens.take(ids[known])
+        return pc.binary_join(as_lists(tokens, offsets_of(known)[offsets]), " ")
+
+    def _split(self, word: str) -> Iterator[str]:
+        for part in self._added_splitter.split(word):
+            if part in self._added:
+                yield part
+            else:
+                pieces = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
+                yield from (piece for piece, _ in pieces)
+        yield WORD_BREAK
+
+    def _merge_pieces(self, listed: list[str]) -> pa.ListArray:
+        """The ids of words given as their pieces, each word followed by ``WORD_BREAK``."""
+        pieces = pa.array(listed, pa.string())
+        is_piece = pc.not_equal(pieces, WORD_BREAK).to_numpy(zero_copy_only=False)
+        pieces = pieces.filter(is_piece)
+        is_added = np.asarray(pc.is_in(pieces, pa.array(list(self._added), pa.string())))
+
+        content, offsets = utf8_of(pieces.filter(~is_added))
+        symbols, lasts = self._inner_symbols[content], offsets[1:] - 1
+        symbols[lasts] = self._last_symbols[content[lasts]]
+        merged = as_lists(*self._merges.apply(symbols, offsets))
+        added = pa.array(map(self._added.get, pieces.filter(is_added).to_pylist()), merged.type)
+
+        ids, offsets = from_lists(interleaved(is_added, added, merged))
+        return as_lists(ids, offsets[np.append(0, offsets_of(is_piece)[1:][~is_piece])])
+
+
+def interleaved(chosen: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The rows of ``first`` at the ``chosen`` places and those of ``second`` at the others."""
+    places = np.where(chosen, chosen.cumsum(), len(first) + (~chosen).cumsum()) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte: itself if printable, else the next free one."""
+    alphabet, free = set(ByteLevel.alphabet()), count(256)
+    return [chr(byte if chr(byte) in alphabet else next(free)) for byte in range(256)]
+
+
+def _is_supported(spec: dict, tokenizer: Tokenizer) -> bool:
+    """Whether a word's ids are independent of its neighbours and made by the steps known here."""
+    steps = [step["type"] for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
+    options = [token[name] for token in spec["added_tokens"] for name in UNSUPPORTED_TOKEN_OPTIONS]
+    return (
+        spec["model"]["type"] == "BPE"
+        and steps == ["Split", "ByteLevel"]
+        and [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a b")] == ["a", "b"]
+        and tokenizer.normalizer is not None
+        and tokenizer.normalizer.normalize_str(LATIN) == LATIN.lower()
+        and not any([spec["decoder"], *map(spec["model"].get, UNSUPPORTED_OPTIONS), *options])
+    )
+
+
+class Merges:
+    """Merge rules in order of rank: ``lefts[i]`` and ``rights[i]`` become ``results[i]``."""
+
+    def __init__(self, lefts: np.ndarray, rights: np.ndarray, results: np.ndarray):
+        pairs = lefts.astype(np.int64) << 32 | rights
+        order = np.argsort(pairs)
+        self._results, self._never = results, len(results)
+        self._pairs = np.append(pairs[order], np.iinfo(np.int64).max)
+        self._ranks = np.append(order, self._never)
+
+    def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of words given as symbols, and their offsets."""
+        symbols, lengths = symbols.copy(), np.diff(offsets)
+        is_long = lengths > LONG_WORD_SYMBOLS
+        self._merge_in_step(symbols, offsets[:-1][~is_long], lengths[~is_long])
+        for word in np.flatnonzero(is_long):
+            self._merge_by_heap(symbols[offsets[word] : offsets[word + 1]])
+        left = symbols != GONE
+        return symbols[left], offsets_of(left)[offsets]
+
+    def _rank(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        pairs = lefts.astype(np.int64) << 32 | rights
+        places = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[places] == pairs, self._ranks[places], self._never)
+
+    def _merge_in_step(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Make one merge in every unfinished word at a time."""
+        starts, lengths = starts[lengths > 1], lengths[lengths > 1]
+        places = ranges(starts, lengths)
+        ranks = self._rank(symbols[places], np.roll(symbols[places], -1))
+        while len(lengths):
+            offsets = offsets_of(lengths)
+            ranks[offsets[1:] - 1] = self._never
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), offsets[:-1])
+            goes_on = best >> 32 < self._never
+            at = best[goes_on] & 0xFFFFFFFF
+            symbols[places[at]] = merged = self._results[ranks[at]]
+            symbols[places[at + 1]] = GONE
+            ranks[at - 1] = self._rank(symbols[places[at - 1]], merged)
+            ranks[at] = self._rank(merged, symbols[places.take(at + 2, mode="clip")])
+
+            stays = goes_on[owners_of(offsets)]
+            stays[at + 1] = False
+            places, ranks, lengths = places[stays], ranks[stays], lengths[goes_on] - 1
+
+    def _merge_by_heap(self, word: np.ndarray) -> None:
+        """Merge one word of any length in ``n log n`` steps, on a linked list."""
+        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word)))
+        ranks = [*self._rank(word[:-1], word[1:]).tolist(), self._never]
+        queue = sorted((rank, at) for at, rank in enumerate(ranks) if rank < self._never)
+        while queue:
+            rank, at = heapq.heappop(queue)
+            if rank != ranks[at]:
+                continue
+            gone = after[at]
+            word[at], word[gone] = self._results[rank], GONE
+            ranks[at] = ranks[gone] = self._never
+            after[at], before[after[gone]] = after[gone], at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < len(word):
+                    ranks[left] = int(self._rank(word[left], word[after[left]]))
+                    if ranks[left] < self._never:
+                        heapq.heappush(queue, (ranks[left], left))

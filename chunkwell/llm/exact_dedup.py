@@ -7,58 +7,81 @@ A text that fills a third of a crawl would fill one reducer. So a Misra-Gries su
 the few digests that can be frequent. An exact count verifies them and finds their winners, which
 are broadcast: their other copies are settled where they are read. Only the rest is shuffled.
 
-Null, empty and blank texts are all equal. A null ``doc_id`` loses to any other. Of rows that tie in
-both length and id, exactly one stays. An empty table gives an empty result.
+Null, empty and blank texts are all equal, and a text of any length is digested whole. A null
+``doc_id`` loses to any other. Of rows that tie in both length and id, exactly one stays. Other
+columns are not looked at, whatever their names. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkwell.llm.texts import WHITESPACE, packed, text_or_empty, unpacked
-from chunkwell.session import materialize
+from chunkwell.session import new_folder
 
+WHITESPACE = " \t\n\x0b\x0c\r"
 COUNTERS = 1024
+MAX_COUNTERS = 10_000
 MAX_SUMMARIES = 2048
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the one that stays of those equal to it but for white space."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return mark_exact_duplicates(docs)
+
+
 def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     The texts are read once and never shuffled.
     """
-    digests = _digests(docs)
-    rows = digests.join(F.broadcast(frequent_winners(digests, counters)), "digest", "left")
-    settled = rows.where(_has_lost()).withColumn("kept", F.lit(False))
+    spark = docs.sparkSession
+    work = new_folder(spark, "exact-duplicates")
+    docs.select(*_digest_and_claim()).write.parquet(f"{work}/digests")
+    digests = spark.read.parquet(f"{work}/digests")
+    frequent_winners(digests, counters).coalesce(1).write.parquet(f"{work}/winners")
+    winners = spark.read.parquet(f"{work}/winners")
+
+    rows = digests.join(F.broadcast(winners), "digest", "left")
+    has_lost = F.col("winner").isNotNull() & (F.col("claim") != F.col("winner"))
+    settled = rows.where(has_lost).withColumn("kept", F.lit(False))
 
     group = Window.partitionBy("digest").orderBy("claim")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shuffled = rows.where(~_has_lost()).withColumns(
+    shuffled = rows.where(~has_lost).withColumns(
         {
             "winner": F.first("claim").over(whole_group),
             "copies": F.coalesce("copies", F.count("*").over(whole_group)),
             "kept": F.row_number().over(group) == 1,
         }
     )
-    return settled.unionByName(shuffled).selectExpr(
-        "claim.doc_id AS doc_id",
-        "winner.doc_id AS keep_id",
-        "copies AS group_size",
+    return settled.unionByName(shuffled).select(
+        F.col("claim.doc_id").alias("doc_id"),
+        F.col("winner.doc_id").alias("keep_id"),
+        F.col("copies").alias("group_size"),
         "kept",
-        "lower(hex(digest)) AS text_sha256",
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows that stay, with all their columns. Losing copies of frequent texts never move."""
-    winners = F.broadcast(frequent_winners(_digests(docs), counters))
-    rows = packed(docs, digest=_digest(), claim=_claim()).join(winners, "digest", "left")
-    place = F.row_number().over(Window.partitionBy("digest").orderBy("claim"))
-    shuffled = rows.where(~_has_lost()).repartition("digest")
-    return unpacked(shuffled.withColumn("place", place).where("place = 1"))
+    spark = docs.sparkSession
+    folder = new_folder(spark, "digests")
+    docs.select(*_digest_and_claim()).write.parquet(folder)
+    winners = frequent_winners(spark.read.parquet(folder), counters)
+
+    # The explicit shuffle spares the map side a sort of whole texts for the window's limit.
+    return (
+        docs.select(F.struct("*").alias("row"), *_digest_and_claim())
+        .join(F.broadcast(winners), "digest", "left")
+        .where(F.col("winner").isNull() | (F.col("claim") == F.col("winner")))
+        .repartition("digest")
+        .withColumn("place", F.row_number().over(Window.partitionBy("digest").orderBy("claim")))
+        .where(F.col("place") == 1)
+        .select("row.*")
+    )
 
 
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
@@ -68,8 +91,8 @@ def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
     new digest finds none free, and the summaries are merged. It misses no frequent digest but may
     name rare ones, which the exact count removes. So at most ``counters`` rows come back.
     """
-    if not 1 <= counters <= 10_000:
-        raise ValueError("counters must be between 1 and 10,000")
+    if not 1 <= counters <= MAX_COUNTERS:
+        raise ValueError(f"counters must be between 1 and {MAX_COUNTERS:,}")
     candidates = (
         digests.coalesce(MAX_SUMMARIES)
         .select(F.hex("digest").alias("digest"))
@@ -77,32 +100,35 @@ def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
         .select(F.explode("digest_freqItems").alias("digest"))
         .select(F.unhex("digest").alias("digest"))
     )
-    verified = (
+    return (
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")
         .agg(F.min("claim").alias("winner"), F.count("*").alias("copies"))
         .where(F.col("copies") > max(digests.count() // counters, 1))
     )
-    return materialize(verified.coalesce(1), "frequent-digests")
-
 
-def _digests(docs: DataFrame) -> DataFrame:
-    return materialize(docs.select(_digest().alias("digest"), _claim().alias("claim")), "digests")
 
-
-def _digest() -> Column:
-    squeezed = reduce(F.replace, map(F.lit, WHITESPACE), text_or_empty())
-    return F.unhex(F.sha2(squeezed, 256))
-
-
-def _claim() -> Column:
-    """Of equal texts, the row with the smallest claim stays."""
-    return F.struct(
-        (-F.length(text_or_empty())).alias("shortness"),
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id"),
+def _digest_and_claim() -> tuple[Column, Column]:
+    """Equal texts have one ``digest``, and of those the row with the smallest ``claim`` stays."""
+    text = squeezed = F.coalesce("text", F.lit(""))
+    for character in WHITESPACE:
+        squeezed = F.replace(squeezed, F.lit(character))
+    claim = F.struct(
+        (-F.length(text)).alias("shortness"), F.col("doc_id").isNull().alias("unnamed"), "doc_id"
     )
-
-
-def _has_lost() -> Column:
-    return F.coalesce(F.col("claim") != F.col("winner"), F.lit(False))
+    return F.unhex(F.sha2(squeezed, 256)).alias("digest"), claim.alias("claim")
+
+
+# What ``exact_duplicates`` returns, stated in DuckDB's SQL for the tests.
+EXACT_DUPLICATES_SQL = r"""
+WITH digests AS (
+    SELECT doc_id, length(coalesce(text, '')) AS points,
+        sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER ranked AS keep_id,
+    count(*) OVER (PARTITION BY text_sha256) AS group_size,
+    row_number() OVER ranked = 1 AS kept, text_sha256
+FROM digests
+WINDOW ranked AS (PARTITION BY text_sha256 ORDER BY points DESC, doc_id NULLS LAST)
+"""

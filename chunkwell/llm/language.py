@@ -1,9 +1,9 @@
 """Language identification by the nearest of several centroids per language.
 
 A text is the unit vector of TF-IDF weights of its hashed byte n-grams, taken over all of its words
-in lower case. Spherical k-means gives each language a few centroids, so that its scripts, genres and
-lengths need not resemble one another. A text gets the language of the centroid nearest by cosine,
-and is rejected if even that one is too far.
+in lower case. Spherical k-means gives each language a few centroids, so that its scripts, genres
+and lengths need not resemble one another. A text gets the language of the centroid nearest by
+cosine, and is rejected if even that one is too far.
 """
 
 from __future__ import annotations
@@ -13,67 +13,68 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwell.llm.arrays import buckets_of, utf8_of
-from chunkwell.llm.texts import decodable_text, packed, per_text, slices_of, text_or_empty, unpacked
-from chunkwell.llm.training import labelled_sample
+from chunkwell.llm.texts import per_text, slices_of, utf8_of
+from chunkwell.llm.training import is_held_out, labelled_sample
 from chunkwell.operators.totals import sum_batches
 
 UNDETERMINED = "und"
 GRAM_BYTES = (2, 3, 4)
+GRAM_FACTOR = np.uint32(0x9E3779B1)
 BUCKET_BITS = 14
 BUCKETS = 1 << BUCKET_BITS
 VECTOR_ROWS = 32
 VECTOR_BYTES = 256 << 10
-MAX_ROWS_PER_LANGUAGE = 1000
 KMEANS_ITERATIONS = 10
 SPACE = ord(" ")
 # Every ASCII byte that is no letter separates words.
-FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in range(256)], "B")
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """Row ``i`` of ``centroids`` is a unit vector of ``languages[i]``."""
-
-    idf: np.ndarray
-    centroids: np.ndarray
-    languages: list[str]
-
-    def nearest(self, texts: pa.Array) -> pa.Array:
-        cosines = unit_vectors(texts, self.idf) @ self.centroids.T
-        scores = cosines.astype(np.float64).round(5).clip(0, 1)
-        names = pa.array(self.languages, pa.string()).take(scores.argmax(axis=1))
-        return pa.StructArray.from_arrays([names, scores.max(axis=1)], ["language", "cosine"])
+FOLDED = np.array([b if b > 127 or chr(b).isalpha() else SPACE for b in range(256)], np.uint8)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, and whether it is ``rejected`` as too far from it."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    model = fit_language_model(docs.where(~is_held_out()))
+    return identify_languages(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("nearest_lang").alias("lang_pred"),
+        "score",
+        "rejected",
+    )
 
 
 def fit_language_model(
     docs: DataFrame, centroids: int = 6, max_rows: int = 3000, max_bytes: int = 32 << 20
 ) -> LanguageModel:
-    """Learn from the rows of ``docs`` that have a ``lang``.
+    """Learn from the rows of ``docs`` that have a ``lang`` and a ``text``.
 
     Document frequencies are counted over all of them. The centroids are clustered from a sample of
     at most ``max_rows`` whole texts and ``max_bytes``, shared equally among the languages; raise
     both for many languages. Without any labelled text, the model knows only ``und``.
     """
-    labelled = docs.where(F.col("lang").isNotNull())
-    counts = sum_batches(labelled.select(decodable_text().alias("text")), _holders, (BUCKETS + 1,))
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    all_texts = labelled.select(F.make_valid_utf8("text").alias("text"))
+    counts = sum_batches(all_texts, _holders, (BUCKETS + 1,))
     idf = (1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))).astype(np.float32)
 
-    labels = labelled.selectExpr("doc_id", "string(lang) AS label")
+    labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample = labelled_sample(labelled, labels, max_rows, max_bytes)
-    rows, languages = [], []
+    rows, names = [], []
     for language in sorted(sample["label"].unique().to_pylist()):
         texts = sample.filter(pc.field("label") == language)["text"].combine_chunks()
-        parts = slices_of(texts[:MAX_ROWS_PER_LANGUAGE], VECTOR_BYTES, VECTOR_ROWS)
-        found = spherical_kmeans(np.vstack([unit_vectors(part, idf) for part in parts]), centroids)
+        vectors, filled = np.empty((len(texts), BUCKETS), np.float32), 0
+        for part in slices_of(texts, VECTOR_BYTES, VECTOR_ROWS):
+            vectors[filled : filled + len(part)] = unit_vectors(part, idf)
+            filled += len(part)
+        found = spherical_kmeans(vectors, centroids)
         rows.extend(found)
-        languages += [language] * len(found)
+        names += [language] * len(found)
     if not rows:
         return LanguageModel(idf, np.zeros((1, BUCKETS), np.float32), [UNDETERMINED])
-    return LanguageModel(idf, np.array(rows), languages)
+    return LanguageModel(idf, np.array(rows), names)
 
 
 def identify_languages(
@@ -83,23 +84,42 @@ def identify_languages(
 
     A text is rejected if its cosine distance from the nearest centroid exceeds ``max_distance``,
     and ``lang_pred`` is then ``und``. A null text or one without a letter has no nearest language
-    either, and scores 0. Ties go to the language first in the alphabet. Only ``text`` is read, so
-    repeated rows get equal results; an empty table gives an empty one.
+    either, and scores 0. A long text is counted whole. Ties go to the language first in the
+    alphabet. Only ``text`` is read, so repeated rows get equal results; an empty table gives none.
     """
     found = per_text(
         model.nearest, "struct<language: string, cosine: double>", VECTOR_BYTES, VECTOR_ROWS
     )
-    rows = packed(docs, found=found, lettered=text_or_empty().rlike(r"\p{L}"))
+    rows = docs.drop("nearest_lang", "score", "rejected", "lang_pred").select(
+        F.struct("*").alias("row"),
+        found.alias("found"),
+        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"),
+    )
     nearest = F.when(F.col("lettered"), F.col("found.language")).otherwise(UNDETERMINED)
     score = F.when(F.col("lettered"), F.col("found.cosine")).otherwise(0.0)
     rejected = ~F.col("lettered") | (1 - score > max_distance)
-    results = {
-        "nearest_lang": nearest,
-        "score": score,
-        "rejected": rejected,
-        "lang_pred": F.when(rejected, UNDETERMINED).otherwise(nearest),
-    }
-    return unpacked(rows.withColumns(results), *results)
+    return rows.select(
+        "row.*",
+        nearest.alias("nearest_lang"),
+        score.alias("score"),
+        rejected.alias("rejected"),
+        F.when(rejected, UNDETERMINED).otherwise(nearest).alias("lang_pred"),
+    )
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """Row ``i`` of ``centroids`` is a unit vector of ``languages[i]``."""
+
+    idf: np.ndarray
+    centroids: np.ndarray
+    languages: list[str]
+
+    def nearest(self, texts: pa.Array) -> pa.Array:
+        cosines = unit_vectors(texts, self.idf) @ self.centroids.T
+        scores = cosines.astype(np.float64).round(5).clip(0, 1)
+        names = pa.array(self.languages, pa.string()).take(scores.argmax(axis=1))
+        return pa.StructArray.from_arrays([names, scores.max(axis=1)], ["language", "cosine"])
 
 
 def gram_counts(texts: pa.Array) -> np.ndarray:
@@ -117,7 +137,8 @@ def gram_counts(texts: pa.Array) -> np.ndarray:
         grams = (grams[:-1] << 8) | letters[length - 1 :]
         if length in GRAM_BYTES:
             starts, ends = rows[: len(grams)], rows[length - 1 :]
-            cells.append((starts | buckets_of(grams, BUCKET_BITS))[starts == ends])
+            buckets = (grams * GRAM_FACTOR) >> np.uint32(32 - BUCKET_BITS)
+            cells.append((starts | buckets)[starts == ends])
     counts = np.bincount(np.concatenate(cells), minlength=len(texts) * BUCKETS)
     return counts.reshape(len(texts), BUCKETS)
 

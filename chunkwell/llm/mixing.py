@@ -4,23 +4,27 @@ The words of each source are laid end to end in a stream, which is cut into bloc
 length. Every output shard draws how many of its slots each source fills, a permutation per source
 maps those slots to blocks, and a join on the block index finds the documents in them. All of that
 runs on ids and sizes; texts move only if they are asked for.
+
+The slots of any shard follow from the seed and the sources' sizes alone, so tasks work out their
+own shards independently and a retried task gets the same ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwell.llm.mix_schedule import SLOT_COLUMNS, Schedule, capped_targets
 from chunkwell.llm.skew import with_offsets
-from chunkwell.llm.texts import count_words, once_per_key, packed, per_text, row_key, unpacked
-from chunkwell.session import materialize
+from chunkwell.llm.texts import per_text, ranges, row_sums, scramble
+from chunkwell.session import new_folder
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
@@ -31,14 +35,99 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 STREAM = pa.schema(
     {"source": pa.string(), "stream": pa.int64(), "source_size": pa.int64(), "target": pa.float64()}
 )
+FEISTEL_ROUNDS = 4
+SLOT_COLUMNS = "shard long, slot long, stream long, epoch long, block long, words long"
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document gives to a mix of 150% of all words.
+
+    The sorted sources weigh 5, 2 and 1 in turn, and none is read more than twice.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return mix_sources(docs, repeating_weights(5, 2, 1), ratio=1.5, max_epochs=2).usage()
+
+
+def mix_sources(
+    docs: DataFrame,
+    weights: Weights,
+    ratio: float = 1.0,
+    max_epochs: int = 1,
+    block_words: int = 2048,
+    shard_blocks: int = 256,
+    seed: int = 0,
+) -> Mix:
+    """Plan a mix of ``ratio`` times all words, shared among the values of ``source`` by weight.
+
+    Each source gives its target to the nearest word, and no word is taken more than ``max_epochs``
+    times. ``weights`` maps sources to weights, or makes that mapping from the sorted sources. More
+    than ``MAX_SOURCES`` sources are refused. The same rows and seed give the same mix.
+
+    Null is a source like any other, and sorts last. A source without a weight gives nothing, nor
+    does a null or blank text; a long text spans many blocks. Repeated rows and null ids count as
+    documents of their own. Other columns pass through. An empty table gives an empty mix.
+    """
+    if min(max_epochs, block_words, shard_blocks) < 1:
+        raise ValueError("max_epochs, block_words and shard_blocks must be positive")
+    spark = docs.sparkSession
+    work = new_folder(spark, "mix")
+    sized = docs.select(
+        _row_key(),
+        F.col("source").cast("string").alias("origin"),
+        per_text(_count_words, "long").alias("size"),
+    )
+    sized.write.parquet(f"{work}/sizes")
+    sized = spark.read.parquet(f"{work}/sizes")
+
+    # One stream per source, in the order of their code points.
+    totals = dict(sized.groupBy("origin").sum("size").take(MAX_SOURCES + 1))
+    if len(totals) > MAX_SOURCES:
+        raise ValueError(f"A mix can weigh at most {MAX_SOURCES:,} sources")
+    sources = sorted(totals, key=lambda source: (source is None, source))
+    sizes = [totals[source] for source in sources]
+    weight_of = weights(sources) if callable(weights) else weights
+    shares = [weight_of.get(source, 0) for source in sources]
+    targets = capped_targets(sizes, shares, ratio, max_epochs)
+    streams = pa.table([sources, range(len(sources)), sizes, targets], schema=STREAM)
+
+    rows = sized.join(
+        F.broadcast(spark.createDataFrame(streams)), F.col("origin").eqNullSafe(F.col("source"))
+    )
+    layout = with_offsets(rows.drop("origin"), "stream", F.col("size"), "key", "offset")
+    layout.write.parquet(f"{work}/layout")
+    layout = spark.read.parquet(f"{work}/layout")
+
+    quotas = np.rint(targets).astype(np.int64)
+    schedule = Schedule(np.array(sizes, np.int64), quotas, block_words, shard_blocks, seed)
+    tasks = 1 + schedule.shards * shard_blocks // SLOTS_PER_TASK
+    slots = spark.range(0, schedule.shards, 1, tasks).mapInArrow(schedule.slots, SLOT_COLUMNS)
+
+    # The hint keeps Spark from broadcasting the slots, whose size it takes for that of the range.
+    offset, size = F.col("offset"), F.col("size")
+    blocks = F.sequence(F.floor(offset / block_words), F.floor((offset + size - 1) / block_words))
+    start = F.greatest(F.col("block") * block_words - offset, F.lit(0))
+    end = F.least(F.col("block") * block_words + F.col("words") - offset, size)
+    pieces = (
+        layout.where(size > 0)
+        .select("key", "stream", "offset", "size", F.explode(blocks).alias("block"))
+        .join(slots.hint("merge"), ["stream", "block"])
+        .where(end > start)
+        .withColumns({"start": start, "length": end - start})
+    )
+    return Mix(docs, layout, pieces)
+
+
+def repeating_weights(*pattern: float) -> Weights:
+    """Give the sorted sources the weights of ``pattern``, starting over at its end."""
+    return lambda sources: dict(zip(sources, cycle(pattern)))
 
 
 @dataclass(frozen=True)
 class Mix:
     """A planned mix of ``docs``.
 
-    ``layout`` has each document's ``stream`` and its ``offset`` there. ``pieces`` has a row for each
-    document in each slot, with the ``start`` and the ``length`` of the words taken from it.
+    ``layout`` has each document's ``stream`` and its ``offset`` there. ``pieces`` has a row for
+    each document in each slot, with the ``start`` and the ``length`` of the words taken from it.
     """
 
     docs: DataFrame
@@ -48,10 +137,12 @@ class Mix:
     def usage(self) -> DataFrame:
         """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``."""
         taken = self.pieces.groupBy("stream", "offset").agg(F.sum("length").alias("taken"))
-        worded = self.layout.where("size > 0").join(taken, ["stream", "offset"], "left")
-        rows = worded.unionByName(self.layout.where("size = 0"), allowMissingColumns=True)
-        return rows.selectExpr(
-            "key.doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
+        return (
+            self.layout.where(F.col("size") > 0)
+            .join(taken, ["stream", "offset"], "left")
+            .unionByName(self.layout.where(F.col("size") == 0), allowMissingColumns=True)
+            .select("key.doc_id", "size", "source_size", "target", "taken", "source")
+            .fillna(0, "taken")
         )
 
     def documents(self) -> DataFrame:
@@ -59,21 +150,19 @@ class Mix:
 
         A document taken whole keeps its text. Any other is cut down to the words taken.
         """
-        rows = self._with_texts("epoch")
         excerpt = F.array_join(F.transform(_piece_texts(), lambda piece: piece["text"]), "")
         text = F.when(F.col("taken") == F.col("size"), F.col("row.text")).otherwise(excerpt)
-        return unpacked(rows.withColumn("row", F.col("row").withField("text", text)))
+        rows = self._with_texts("epoch").withColumn("row", F.col("row").withField("text", text))
+        return rows.select("row.*")
 
     def blocks(self) -> DataFrame:
         """Per slot: ``shard``, ``slot``, ``source``, and the ``doc_ids`` and ``texts`` in it."""
-        pieces = self._with_texts().select(
-            "offset", "row.doc_id", "row.source", F.inline(_piece_texts())
-        )
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
         return (
-            pieces.groupBy("shard", "slot", "source")
-            .agg(parts.alias("parts"))
-            .selectExpr("shard", "slot", "source", "parts.doc_id AS doc_ids", "parts.text AS texts")
+            self._with_texts()
+            .select("offset", "row.doc_id", "row.source", F.inline(_piece_texts()))
+            .groupBy("shard", "slot", "source")
+            .agg(parts["doc_id"].alias("doc_ids"), parts["text"].alias("texts"))
         )
 
     def _with_texts(self, *by: str) -> DataFrame:
@@ -82,95 +171,156 @@ class Mix:
         uses = self.pieces.groupBy("stream", "offset", "key", "size", *by).agg(
             F.sum("length").alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces")
         )
-        rows = packed(self.docs, key=row_key("source", "text"))
-        return once_per_key(rows, self.layout).join(uses, "key")
+        rows = self.docs.select(F.struct("*").alias("row"), _row_key())
+        if not self.layout.groupBy("key").count().where(F.col("count") > 1).isEmpty():
+            rows = rows.dropDuplicates(["key"])
+        return rows.join(uses, "key")
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: Weights,
-    ratio: float = 1.0,
-    max_epochs: int = 1,
-    block_words: int = 2048,
-    shard_blocks: int = 256,
-    seed: int = 0,
-) -> Mix:
-    """Plan a mix of ``ratio`` times all words, shared among the values of ``source`` by weight.
+def _row_key() -> Column:
+    """A join ``key`` that tells documents apart even where ``doc_id`` is null or used twice."""
+    content = F.xxhash64(F.col("text").isNull(), "source", "text")
+    return F.struct("doc_id", content.alias("content")).alias("key")
 
-    Each source gives its target to the nearest word, and no word is taken more than ``max_epochs``
-    times. ``weights`` maps sources to weights, or makes that mapping from the sorted sources. More
-    than ``MAX_SOURCES`` sources are refused. The same rows and seed give the same mix.
 
-    Null is a source like any other, and sorts last. A source without a weight gives nothing, nor
-    does a null or blank text. Repeated rows and null ids count as documents of their own. An empty
-    table gives an empty mix.
-    """
-    if min(max_epochs, block_words, shard_blocks) < 1:
-        raise ValueError("max_epochs, block_words and shard_blocks must be positive")
-    spark = docs.sparkSession
-    sized = materialize(
-        docs.select(
-            row_key("source", "text").alias("key"),
-            F.col("source").cast("string").alias("origin"),
-            per_text(count_words, "long").alias("size"),
-        ),
-        "sizes",
-    )
-    streams = _streams(sized, weights, ratio, max_epochs)
-    known = F.broadcast(spark.createDataFrame(streams))
-    rows = sized.join(known, F.col("origin").eqNullSafe(F.col("source"))).drop("origin")
-    layout = materialize(with_offsets(rows, "stream", F.col("size"), "key", "offset"), "layout")
+def _count_words(texts: pa.Array) -> pa.Array:
+    parts = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
+    return pa.array(row_sums(is_word, parts.offsets.to_numpy()))
 
-    quotas = np.rint(streams["target"].to_numpy()).astype(np.int64)
-    schedule = Schedule(streams["source_size"].to_numpy(), quotas, block_words, shard_blocks, seed)
-    tasks = 1 + schedule.shards * shard_blocks // SLOTS_PER_TASK
-    slots = spark.range(0, schedule.shards, 1, tasks).mapInArrow(schedule.slots, SLOT_COLUMNS)
-    return Mix(docs, layout, _pieces(layout, slots, block_words))
 
+def _piece_texts() -> Column:
+    """``shard``, ``slot`` and ``text`` of a document's pieces; the text is split just once."""
 
-def repeating_weights(*pattern: float) -> Weights:
-    """Give the sorted sources the weights of ``pattern``, starting over at its end."""
-    return lambda sources: dict(zip(sources, cycle(pattern)))
+    def cut(words: Column) -> Column:
+        def described(piece: Column) -> Column:
+            text = F.array_join(F.slice(words, piece["start"] + 1, piece["length"]), "")
+            return piece.dropFields("start", "length").withField("text", text)
 
+        return F.transform("pieces", described)
 
-def _streams(sized: DataFrame, weights: Weights, ratio: float, max_epochs: int) -> pa.Table:
-    """One row per source, in the order of their code points."""
-    totals = dict(sized.groupBy("origin").sum("size").take(MAX_SOURCES + 1))
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"A mix can weigh at most {MAX_SOURCES:,} sources")
-    sources = sorted(totals, key=lambda source: (source is None, source))
-    sizes = [totals[source] for source in sources]
-    weight_of = weights(sources) if callable(weights) else weights
-    shares = [weight_of.get(source, 0) for source in sources]
-    targets = capped_targets(sizes, shares, ratio, max_epochs)
-    return pa.table([sources, range(len(sources)), sizes, targets], schema=STREAM)
+    return F.transform(F.array(F.regexp_extract_all("row.text", F.lit(SPACED_WORD), 0)), cut)[0]
 
 
-def _pieces(layout: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
-    """Join the slots to the documents in their blocks.
+def capped_targets(
+    sizes: Sequence[int], weights: Sequence[float], ratio: float, max_epochs: int
+) -> list[float]:
+    """Share ``ratio`` times all words by weight, reading no source more than ``max_epochs`` times.
 
-    The hint keeps Spark from broadcasting the slots, whose size it takes for that of the shard list.
+    What a source cannot take goes to the others, again by weight. A weight of 0 takes nothing.
     """
-    blocks = f"sequence(offset DIV {block_words}, (offset + size - 1) DIV {block_words})"
-    start = f"greatest(block * {block_words} - offset, 0)"
-    end = f"least(block * {block_words} + words - offset, size)"
-    return (
-        layout.where("size > 0")
-        .select("key", "stream", "offset", "size", F.explode(F.expr(blocks)).alias("block"))
-        .join(slots.hint("merge"), ["stream", "block"])
-        .withColumns({"start": F.expr(start), "length": F.expr(f"{end} - {start}")})
-        .where("length > 0")
-    )
+    if ratio < 0 or any(weight < 0 for weight in weights):
+        raise ValueError("The ratio and the weights must not be negative")
+    shares = [Fraction(weight) for weight in weights]
+    words_left, weight_left = Fraction(ratio) * sum(sizes), sum(shares)
+    targets = [0.0] * len(sizes)
+    weighted = [index for index, share in enumerate(shares) if share]
+    for index in sorted(weighted, key=lambda index: sizes[index] / shares[index]):
+        target = min(words_left * shares[index] / weight_left, max_epochs * sizes[index])
+        targets[index] = float(target)
+        words_left, weight_left = words_left - target, weight_left - shares[index]
+    return targets
 
 
-def _piece_texts() -> Column:
-    """``shard``, ``slot`` and ``text`` of a document's pieces; the text is split just once."""
+@dataclass(frozen=True)
+class Schedule:
+    """Takes exactly ``quotas[i]`` words from stream ``i``, which holds ``sizes[i]``.
 
-    def cut(words: Column) -> Column:
-        def described(piece: Column) -> Column:
-            text = F.array_join(F.slice(words, piece["start"] + 1, piece["length"]), "")
-            return piece.dropFields("start", "length").withField("text", text)
+    Each pass over a stream, an epoch, reads its full blocks in a new order and then its short last
+    one. The final draw is cut to meet the quota.
+    """
 
-        return F.transform("pieces", described)
+    sizes: np.ndarray
+    quotas: np.ndarray
+    block_words: int
+    shard_blocks: int
+    seed: int
 
-    return F.transform(F.array(F.regexp_extract_all("row.text", F.lit(SPACED_WORD), 0)), cut)[0]
+    @property
+    def draws(self) -> np.ndarray:
+        """How many slots each stream fills."""
+        epochs, rest = np.divmod(self.quotas, np.maximum(self.sizes, 1))
+        return epochs * self._blocks_for(self.sizes) + self._blocks_for(rest)
+
+    @property
+    def shards(self) -> int:
+        return -(-int(self.draws.sum()) // self.shard_blocks)
+
+    def counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per stream, the slots it fills in all earlier shards and in this one.
+
+        A multinomial draw splits the slots between the two halves of the shards, another splits the
+        half that holds this shard, and so on. Counts vary as those of independent draws do, yet
+        they add up to the quotas.
+        """
+        low, high, inside = 0, self.shards, self.draws
+        earlier = np.zeros_like(inside)
+        while high - low > 1:
+            middle = (low + high) // 2
+            random = np.random.default_rng([self.seed, low, high])
+            first_half = _multinomial(random, (middle - low) * self.shard_blocks, inside)
+            if shard < middle:
+                high, inside = middle, first_half
+            else:
+                low, inside, earlier = middle, inside - first_half, earlier + first_half
+        return earlier, inside
+
+    def slots(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``SLOT_COLUMNS`` for each shard number in column ``id``."""
+        for batch in batches:
+            yield from map(self._slots_of, batch["id"].to_pylist())
+
+    def _slots_of(self, shard: int) -> pa.RecordBatch:
+        earlier, counts = self.counts(shard)
+        streams = np.repeat(np.arange(len(counts)), counts)
+        sizes = self.sizes[streams]
+        epochs, blocks = np.divmod(ranges(earlier, counts), self._blocks_for(sizes))
+        in_epoch = np.minimum(self.quotas[streams] - epochs * sizes, sizes)
+        wanted = in_epoch - blocks * self.block_words
+
+        full_blocks = sizes // self.block_words
+        full = blocks < full_blocks
+        keys = scramble(scramble(streams) + np.uint64(self.seed)) + epochs.astype(np.uint64)
+        blocks[full] = permute(blocks[full], full_blocks[full], keys[full])
+        random = np.random.default_rng([self.seed, shard, shard + 1])
+        return pa.record_batch(
+            {
+                "shard": np.full(len(streams), shard),
+                "slot": random.permutation(len(streams)),
+                "stream": streams,
+                "epoch": epochs,
+                "block": blocks,
+                "words": np.minimum(wanted, self.block_words),
+            }
+        )
+
+    def _blocks_for(self, words: np.ndarray) -> np.ndarray:
+        return -(-words // self.block_words)
+
+
+def _multinomial(random: np.random.Generator, slots: int, available: np.ndarray) -> np.ndarray:
+    """Deal ``slots`` in proportion to what is ``available``, and deal any excess again."""
+    counts = np.zeros_like(available)
+    while missing := slots - counts.sum():
+        room = available - counts
+        counts += np.minimum(random.multinomial(missing, room / room.sum()), room)
+    return counts
+
+
+def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The image of each index under the permutation of ``range(size)`` that its key selects.
+
+    A Feistel network permutes the next power of four; values beyond the size go round again.
+    """
+    half = np.maximum((np.frexp(sizes - 1)[1] + 1) // 2, 1).astype(np.uint64)
+    values, pending = indexes.astype(np.uint64), np.arange(len(indexes))
+    while len(pending):
+        bits = half[pending]
+        mask = (np.uint64(1) << bits) - np.uint64(1)
+        left, right, key = values[pending] >> bits, values[pending] & mask, keys[pending]
+        for _ in range(FEISTEL_ROUNDS):
+            key = scramble(key)
+            left, right = right, left ^ (scramble(right ^ key) & mask)
+        values[pending] = (left << bits) | right
+        pending = pending[values[pending].astype(np.int64) >= sizes[pending]]
+    return values.astype(np.int64)

@@ -1,27 +1,114 @@
 """Near-duplicate detection with bottom-k MinHash sketches.
 
-A document's set holds its distinct shingles of words, with A to Z in lower case; a text shorter than
-a shingle is one shingle. One hash function maps them to 64 bits and the sketch keeps the smallest.
-Documents with equal sets become one node. Inverted lists of the kept values bring nodes together,
-the sketch of their union estimates their similarity, and the full sets confirm each link.
-
-A null or blank text has an empty set and is linked with nothing. Repeated rows are equal documents.
-A null ``doc_id`` names a component only if no member has another. An empty table gives an empty
-result.
+A document's set holds its distinct shingles of words, with A to Z in lower case; a text shorter
+than a shingle is one shingle. One hash function maps them to 64 bits and the sketch keeps the
+smallest. Documents with equal sets become one node. Inverted lists of the kept values bring nodes
+together, the sketch of their union estimates their similarity, and the full sets confirm each link.
+
+The pairs in an inverted list are never listed:
+
+1. Two sketches that pass the estimate share many values, so a node can stay out of its longest
+   lists and still meet every partner. Common lines and passages thus bring few texts together.
+2. Each node goes to the most typical node of its longest remaining list, its home. A home's nodes
+   are dealt into tiles of bounded size, each with a copy of the home, and tasks compare within
+   tiles. Any number of near copies of one text is connected by this in linear work.
+3. A list is still open if it has nodes that are neither connected nor were in one tile. Their full
+   sets are counted, which rules out those with too many shingles of their own. The others meet in
+   pairs of blocks, except where both are already connected to one home.
+
+Only the last step is more than linear, and only in texts that resemble very many others, have few
+shingles of their own and are still not linked to their home. No list is capped.
+
+A null or blank text has an empty set and is linked with nothing; a text of any length is shingled
+whole. Repeated rows are equal documents. A null ``doc_id`` names a component only if no member has
+another. Other columns are not looked at, whatever their names. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from fractions import Fraction
+from functools import cached_property, partial
+from itertools import accumulate, count, groupby, islice, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkwell.llm.components import connected_components
-from chunkwell.llm.near_links import BLOCK_TEXTS, inverted_lists, verified_links
-from chunkwell.llm.sketches import SKETCH, Similarity
-from chunkwell.llm.skew import broadcast_if_bounded, spread_join
-from chunkwell.llm.texts import once_per_key, packed, per_text, row_key, unpacked
-from chunkwell.session import materialize, new_folder, scratch_folder, work_table
-from chunkwell.sources.tables import write_table
+from chunkwell.llm.skew import spread_join
+from chunkwell.llm.texts import (
+    as_lists,
+    offsets_of,
+    owners_of,
+    per_text,
+    ranges,
+    row_sums,
+    scramble,
+    slices_of,
+    split_words,
+    utf8_of,
+)
+from chunkwell.operators.joins import salted_join
+from chunkwell.session import new_folder, scratch_folder
+
+SKETCH = "struct<size: long, fingerprint: binary, sketch: array<long>>"
+BLOCK_TEXTS = 512
+# A longer text takes the room of several in a block.
+SHINGLES_PER_TEXT = 1024
+# Keys have a fixed width. So many are worth a broadcast, since it spares a shuffle of whole texts.
+MAX_BROADCAST_KEYS = 1 << 19
+LINKS_PER_BATCH = 4096
+SHINGLES_PER_BUCKET = 1 << 21
+MERGED_BYTES = 4 << 20
+SHARED = -1
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """When two texts are near copies, and how they are sketched.
+
+    Texts are linked if the Jaccard similarity of their sets of ``shingle_words`` consecutive words
+    reaches ``threshold``. A sketch is the ``sketch_size`` smallest hashes of a set. ``miss_chance``
+    is the chance that a pair right at the threshold has sketches too unlike to be verified; it
+    falls steeply for more similar pairs.
+    """
+
+    threshold: float = 0.75
+    shingle_words: int = 5
+    sketch_size: int = 64
+    miss_chance: float = 1e-9
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
+            raise ValueError("The threshold must be in (0, 1] and shingles must have words")
+        if not self.least_estimate:
+            raise ValueError("The sketch is too small for this threshold and chance of a miss")
+
+    @cached_property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold in whole numbers, so that a pair right at it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
+
+    @cached_property
+    def least_estimate(self) -> float:
+        """The estimate that a linked pair falls short of with at most ``miss_chance``."""
+        size, shared = self.sketch_size, self.threshold
+        chances = (
+            math.comb(size, hits) * shared**hits * (1 - shared) ** (size - hits)
+            for hits in range(size + 1)
+        )
+        return sum(tail <= self.miss_chance for tail in accumulate(chances)) / size
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.75 on five-word shingles."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return mark_near_duplicates(docs)
 
 
 def mark_near_duplicates(
@@ -32,11 +119,11 @@ def mark_near_duplicates(
     ``component_id`` is the smallest id reachable through links, and the rows with that id are kept.
     ``block_texts`` bounds the texts that a task compares at once and has no effect on the result.
     """
-    return _with_winners(docs, similarity, block_texts).selectExpr(
-        "key.doc_id",
-        "size AS n_shingles",
-        "winner.doc_id AS component_id",
-        "key.doc_id <=> winner.doc_id AS kept",
+    return _find_winners(docs, similarity, block_texts).select(
+        F.col("key.doc_id").alias("doc_id"),
+        F.col("size").alias("n_shingles"),
+        F.col("winner.doc_id").alias("component_id"),
+        F.col("key.doc_id").eqNullSafe(F.col("winner.doc_id")).alias("kept"),
     )
 
 
@@ -44,49 +131,465 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
     """Exactly one row of each component, with all its columns. A repeated row stays once."""
-    marked = _with_winners(docs, similarity, block_texts)
-    losers = broadcast_if_bounded(marked.where("key != winner").select("key"))
-    rows = once_per_key(packed(docs, key=row_key("text")), marked)
-    return unpacked(rows.join(losers, "key", "left_anti"))
-
-
-def _with_winners(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """Each row's ``key`` and ``size``, with the key of the ``winner`` of its component."""
-    result = new_folder(docs.sparkSession, "near-duplicates")
-    with scratch_folder(docs.sparkSession):
-        rows, nodes, postings = _sketch(docs, similarity)
-        links = verified_links(docs, nodes, postings, similarity, block_texts)
-        winners = _winners(nodes, connected_components(links))
-        worded = spread_join(rows.where("size > 0"), winners, "fingerprint", "copies", by="key")
-        wordless = rows.where("size = 0").withColumn("winner", F.col("key"))
-        return write_table(wordless.unionByName(worded.drop("copies")).drop("fingerprint"), result)
-
-
-def _sketch(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The rows' fingerprints, a node for each distinct set, and the nodes' postings."""
-    sketched = docs.select(
-        row_key("text").alias("key"), per_text(similarity.sketches, SKETCH).alias("sketched")
-    ).select("key", "sketched.*")
-    with work_table(sketched, "sketches") as rows:
+    marked = _find_winners(docs, similarity, block_texts)
+    rows = docs.select(F.struct("*").alias("row"), _row_key())
+    if not marked.groupBy("key").count().where(F.col("count") > 1).isEmpty():
+        rows = rows.dropDuplicates(["key"])
+    losers = marked.where(F.col("key") != F.col("winner")).select("key")
+    if losers.count() <= MAX_BROADCAST_KEYS:
+        losers = F.broadcast(losers)
+    return rows.join(losers, "key", "left_anti").select("row.*")
+
+
+def _row_key() -> Column:
+    """A join ``key`` that tells documents apart even where ``doc_id`` is null or used twice."""
+    content = F.xxhash64(F.col("text").isNull(), "text")
+    return F.struct("doc_id", content.alias("content")).alias("key")
+
+
+def _find_winners(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Each row's ``key`` and ``size``, with the key of the ``winner`` of its component.
+
+    Every step goes on from a table in the shared folder, so a lost executor costs only its tasks.
+    """
+    spark = docs.sparkSession
+    result = new_folder(spark, "near-duplicates")
+    with scratch_folder(spark) as work:
+        sketched = per_text(partial(sketch_texts, similarity=similarity), SKETCH)
+        rows = docs.select(_row_key(), sketched.alias("sketched")).select("key", "sketched.*")
+        rows.write.parquet(f"{work}/rows")
+        rows = spark.read.parquet(f"{work}/rows")
+        worded, wordless = rows.where(F.col("size") > 0), rows.where(F.col("size") == 0)
+
         claim = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-        distinct = (
-            rows.where("size > 0")
-            .groupBy("fingerprint", "size")
-            .agg(F.min(claim), F.count("*"), F.first("sketch"))
-            .toDF("fingerprint", "size", "claim", "copies", "sketch")
-            .withColumns({"key": F.col("claim.key"), "node": F.monotonically_increasing_id()})
+        nodes = worded.groupBy("fingerprint", "size").agg(
+            F.min(claim).alias("claim"),
+            F.count("*").alias("copies"),
+            F.first("sketch").alias("sketch"),
+        )
+        nodes.withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{work}/nodes")
+        nodes = spark.read.parquet(f"{work}/nodes")
+
+        postings = _inverted_lists(nodes, similarity, work)
+        seats = _seat_at_homes(nodes, postings, block_texts, work)
+        texts = _fetch_texts(docs, seats, work)
+        links = _link_at_homes(seats, texts, similarity, work)
+        open_postings = _open_postings(postings, seats, links, work)
+        if not open_postings.isEmpty():
+            members = _linkable_members(open_postings, texts, similarity, work)
+            visits = _block_visits(open_postings, members, block_texts, work)
+            links = links.union(_compare(visits, texts, similarity))
+
+        stars = connected_components(links, work)
+        rooted = nodes.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        components = rooted.groupBy("root").agg(
+            F.min("claim")["key"].alias("winner"), F.count("*").alias("nodes")
+        )
+        components.write.parquet(f"{work}/components")
+        components = spark.read.parquet(f"{work}/components")
+        winners = spread_join(rooted, components, "root", "nodes", by="node")
+        winners.select("fingerprint", "copies", "winner").write.parquet(f"{work}/winners")
+        winners = spark.read.parquet(f"{work}/winners")
+
+        marked = spread_join(worded, winners, "fingerprint", "copies", by="key")
+        alone = wordless.select("key", "size", F.col("key").alias("winner"))
+        marked.select("key", "size", "winner").union(alone).write.parquet(result)
+    return spark.read.parquet(result)
+
+
+def _inverted_lists(nodes: DataFrame, similarity: Similarity, work: str) -> DataFrame:
+    """``value``, ``node`` and ``typicality`` of the postings through which nodes can meet.
+
+    If two sketches share at least ``m`` values, the rarest of them is not among the ``m - 1`` most
+    frequent of either. Those are left out, as are values that no other node has.
+    """
+    spark = nodes.sparkSession
+    postings = nodes.select(
+        "node", F.size("sketch").alias("values"), F.explode("sketch").alias("value")
+    )
+    lengths = postings.groupBy("value").count().where(F.col("count") > 1)
+    lengths.write.parquet(f"{work}/lengths")
+    lengths = spark.read.parquet(f"{work}/lengths")
+
+    by_frequency = Window.partitionBy("node").orderBy(F.desc("count"), "value")
+    whole_node = by_frequency.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rare = (
+        spread_join(postings, lengths, "value", "count", by="node")
+        .withColumn("place", F.row_number().over(by_frequency))
+        .withColumn("typicality", F.sum("count").over(whole_node))
+        .where(F.col("place") / F.col("values") >= similarity.least_estimate)
+    )
+    rare.select("value", "node", "typicality").write.parquet(f"{work}/postings")
+    return spark.read.parquet(f"{work}/postings")
+
+
+def _seat_at_homes(nodes: DataFrame, postings: DataFrame, block_texts: int, work: str) -> DataFrame:
+    """``node``, ``key``, ``size``, ``home`` and ``tile`` of each node that shares a list."""
+    spark = nodes.sparkSession
+    lists = postings.groupBy("value").agg(
+        F.count("*").alias("length"), F.max(F.struct("typicality", "node"))["node"].alias("home")
+    )
+    lists.where(F.col("length") > 1).write.parquet(f"{work}/lists")
+    lists = spark.read.parquet(f"{work}/lists")
+
+    homed = (
+        spread_join(postings, lists, "value", "length", by="node")
+        .groupBy("node")
+        .agg(F.max(F.struct("length", "home"))["home"].alias("home"))
+        .join(nodes.select("node", "claim.key", "size"), "node")
+    )
+    homed.write.parquet(f"{work}/homed")
+    homed = spark.read.parquet(f"{work}/homed")
+
+    homes = homed.groupBy("home").agg(F.count("*").alias("guests"), _blocks_needed(block_texts))
+    homes.write.parquet(f"{work}/homes")
+    homes = spark.read.parquet(f"{work}/homes")
+
+    tile = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
+    seats = spread_join(homed, homes, "home", "guests", by="node")
+    seats.select("node", "key", "size", "home", tile.alias("tile")).write.parquet(f"{work}/seats")
+    return spark.read.parquet(f"{work}/seats")
+
+
+def _blocks_needed(block_texts: int) -> Column:
+    """Into how many ``blocks`` a group of nodes is dealt, so that a task can hold one."""
+    room = F.sum(F.greatest("size", F.lit(SHINGLES_PER_TEXT)))
+    return F.ceil(room / (block_texts * SHINGLES_PER_TEXT)).alias("blocks")
+
+
+def _fetch_texts(docs: DataFrame, seats: DataFrame, work: str) -> DataFrame:
+    """``node`` and ``text`` of the seated nodes: the second and last scan of the corpus."""
+    texts = docs.select(_row_key(), "text")
+    if seats.count() <= MAX_BROADCAST_KEYS:
+        texts = texts.join(F.broadcast(seats.select("key")), "key", "left_semi")
+    texts = texts.dropDuplicates(["key"]).join(seats, "key")
+    texts.select("node", F.make_valid_utf8("text").alias("text")).write.parquet(f"{work}/texts")
+    return docs.sparkSession.read.parquet(f"{work}/texts")
+
+
+def _link_at_homes(
+    seats: DataFrame, texts: DataFrame, similarity: Similarity, work: str
+) -> DataFrame:
+    """Compare within each tile. The home goes first, so it is the ``root`` of all linked to it."""
+    guests = seats.where(F.col("node") != F.col("home")).select("node", "tile", F.lit(1))
+    hosts = seats.select("home", "tile", F.lit(0)).distinct()
+    visits = guests.union(hosts).toDF("node", "tile", "turn").withColumn("label", F.col("node"))
+    _compare(visits, texts, similarity).write.parquet(f"{work}/home-links")
+    return seats.sparkSession.read.parquet(f"{work}/home-links")
+
+
+def _compare(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each ``node``'s text to its ``tile``, where it is compared in its ``turn``."""
+    return (
+        visits.join(texts.hint("merge"), "node")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "turn", "node")
+        .mapInArrow(partial(_link_tiles, similarity=similarity), "node long, root long")
+    )
+
+
+def _open_postings(postings: DataFrame, seats: DataFrame, links: DataFrame, work: str) -> DataFrame:
+    """The postings of the lists that homes did not decide. Connected nodes have one ``label``."""
+    spark = postings.sparkSession
+    labelled = seats.join(links, "node", "left").select(
+        "node", "size", "home", "tile", F.coalesce("root", "node").alias("label")
+    )
+    postings.select("value", "node").join(labelled, "node").write.parquet(f"{work}/labelled")
+    postings = spark.read.parquet(f"{work}/labelled")
+
+    undecided = (F.min("label") != F.max("label")) & (F.min("tile") != F.max("tile"))
+    lists = postings.groupBy("value").agg(F.count("*").alias("length"), undecided.alias("open"))
+    lists.where(F.col("open")).write.parquet(f"{work}/open-lists")
+    lists = spark.read.parquet(f"{work}/open-lists")
+
+    still_open = spread_join(postings, lists, "value", "length", by="node")
+    still_open.select("value", "node", "size", "home", "label").write.parquet(f"{work}/open")
+    return spark.read.parquet(f"{work}/open")
+
+
+def _linkable_members(
+    postings: DataFrame, texts: DataFrame, similarity: Similarity, work: str
+) -> DataFrame:
+    """The nodes of open lists that can still have a link, each with its ``reach`` and ``party``.
+
+    A link takes an overlap of ``t / (1 + t)`` of both sizes together, and no overlap has a shingle
+    that only one node has. ``reach`` is the largest partner for which that leaves enough.
+
+    These texts are much alike. So tasks first merge the shingles of each slice of them, and shuffle
+    what is left as one array per bucket of hashes instead of a row per shingle.
+    """
+    spark = postings.sparkSession
+    postings.drop("value").distinct().write.parquet(f"{work}/open-nodes")
+    nodes = spark.read.parquet(f"{work}/open-nodes")
+
+    shingles = nodes.agg(F.sum("size")).first()[0]
+    buckets = spark.sparkContext.defaultParallelism + shingles // SHINGLES_PER_BUCKET
+    own = (
+        texts.join(nodes, "node", "left_semi")
+        .mapInArrow(
+            partial(_deal_shingles, width=similarity.shingle_words, buckets=buckets),
+            "bucket long, values array<long>, holders array<long>",
+        )
+        .groupBy("bucket")
+        .applyInArrow(_count_own_shingles, "node long, own long")
+        .groupBy("node")
+        .agg(F.sum("own").alias("own"))
+    )
+
+    part, whole = similarity.ratio
+    shared = F.col("size") - F.coalesce("own", F.lit(0))
+    reach = F.floor(shared * (whole + part) / part) - F.col("size")
+    party = F.struct(
+        "home",
+        (F.col("label") == F.col("home")).alias("settled"),
+        (reach >= F.col("size")).alias("close"),
+    )
+    members = (
+        nodes.join(own, "node", "left")
+        .where(shared * whole >= F.col("size") * part)
+        .select("node", "label", "size", reach.alias("reach"), party.alias("party"))
+    )
+    members.write.parquet(f"{work}/members")
+    return spark.read.parquet(f"{work}/members")
+
+
+def _block_visits(
+    postings: DataFrame, members: DataFrame, block_texts: int, work: str
+) -> DataFrame:
+    """Parties that share a list meet. Both are dealt into blocks, and two blocks make a ``tile``.
+
+    A node's home comes from its longest list, so even a very long list has few parties.
+    """
+    spark = postings.sparkSession
+    present = (
+        postings.select("value", "node")
+        .join(members, "node")
+        .groupBy("value", "party")
+        .agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
+    )
+    connected = (
+        F.col("party.settled")
+        & F.col("other.settled")
+        & (F.col("party.home") == F.col("other.home"))
+    )
+    meetings = (
+        present.select("value", "party")
+        .join(present.withColumnRenamed("party", "other"), "value")
+        .where(~connected)
+        .groupBy("party", "other")
+        .agg(F.min("least_size").alias("least_size"), F.max("most_reach").alias("most_reach"))
+    )
+    meetings.write.parquet(f"{work}/meetings")
+    meetings = spark.read.parquet(f"{work}/meetings")
+
+    attending = salted_join(members, meetings, ["party"], ["node"]).where(
+        (F.col("size") <= F.col("most_reach")) & (F.col("reach") >= F.col("least_size"))
+    )
+    attending.write.parquet(f"{work}/attending")
+    attending = spark.read.parquet(f"{work}/attending")
+
+    sides = attending.groupBy("party", "other").agg(_blocks_needed(block_texts))
+    facing = sides.toDF("other", "party", "other_blocks")
+    sides.join(facing, ["party", "other"]).write.parquet(f"{work}/sides")
+    sides = spark.read.parquet(f"{work}/sides")
+
+    here = F.xxhash64("party", F.pmod(F.xxhash64("node"), "blocks"))
+    there = F.xxhash64("other", "other_block")
+    return (
+        salted_join(attending, sides, ["party", "other"], ["node"])
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        .withColumn("tile", F.xxhash64(F.least(here, there), F.greatest(here, there)))
+        .select("node", "tile", "label", F.col("party.settled").cast("int").alias("turn"))
+    )
+
+
+def connected_components(links: DataFrame, work: str) -> DataFrame:
+    """Rewire the links of ``node`` and ``root`` until each component is a star.
+
+    Every linked node but the centre of its star then has one row, whose ``root`` is that centre.
+    Large and small stars alternate (Kiveris et al., SoCC 2014). The number of steps grows with the
+    logarithm of the longest path, and each is a table under ``work``.
+    """
+    spark = links.sparkSession
+    node, root, smallest = F.col("node"), F.col("root"), F.col("smallest")
+    for step in count():
+        links.where(node != root).distinct().write.parquet(f"{work}/links-{step}")
+        links = spark.read.parquet(f"{work}/links-{step}")
+
+        backwards = links.select("root", "node", F.lit(False))
+        both_ways = links.select("node", "root", F.lit(True).alias("points")).union(backwards)
+        unsettled = (F.count("*") > 1) & F.bool_or("points")
+        per_node = both_ways.groupBy("node").agg(unsettled.alias("unsettled"))
+        if not per_node.where(F.col("unsettled")).count():
+            return links
+
+        is_large = step % 2 == 0
+        around = both_ways if is_large else both_ways.where(root < node)
+        lowest = around.groupBy("node").agg(
+            F.min("root").alias("smallest"), F.count("*").alias("degree")
         )
-        with work_table(distinct, "distinct-sets") as nodes:
-            return (
-                materialize(rows.drop("sketch"), "rows"),
-                materialize(nodes.drop("sketch"), "nodes"),
-                inverted_lists(nodes, similarity),
-            )
-
-
-def _winners(nodes: DataFrame, stars: DataFrame) -> DataFrame:
-    """``fingerprint`` and ``copies`` of each node, with the ``winner`` of its component."""
-    rooted = nodes.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    best = rooted.groupBy("root").agg(F.min("claim")["key"].alias("winner"), F.count("*").alias("n"))
-    won = spread_join(rooted, materialize(best, "components"), "root", "n", by="node")
-    return materialize(won.select("fingerprint", "copies", "winner"), "winners")
+        lowest.write.parquet(f"{work}/smallest-{step}")
+        lowest = spark.read.parquet(f"{work}/smallest-{step}")
+        around = spread_join(around, lowest, "node", "degree", by="root")
+        if is_large:
+            # Point each node's larger neighbours at the smallest node around it.
+            links = around.where(root > node).select(root, F.least(smallest, node))
+        else:
+            # Point each node and its smaller neighbours at the smallest of them.
+            links = around.select(F.when(root == smallest, node).otherwise(root), smallest)
+        links = links.toDF("node", "root")
+
+
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit shingle hashes of each text in ascending order, and their offsets."""
+    words = split_words(pc.ascii_lower(texts))
+    letters, spans = utf8_of(words.vocabulary)
+    places = ranges(0, np.diff(spans)).astype(np.uint64) << np.uint64(32)
+    word_hashes = scramble(row_sums(scramble(places + letters).view(np.int64), spans))
+
+    counts = np.diff(words.offsets)
+    padded = offsets_of(np.maximum(counts, width))
+    hashes = np.zeros(padded[-1] + width, np.uint64)
+    hashes[ranges(padded[:-1], counts)] = word_hashes[words.ids]
+    factors = scramble(np.arange(width)) | np.uint64(1)
+    windows = sum(hashes[place : place - width] * factors[place] for place in range(width))
+    lengths = np.where(counts > 0, np.diff(padded) - width + 1, 0)
+    values = scramble(windows[ranges(padded[:-1], lengths)]).view(np.int64)
+
+    offsets = offsets_of(lengths)
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    is_new = values != np.roll(values, 1)
+    is_new[offsets[:-1][lengths > 0]] = True
+    return values[is_new], offsets_of(is_new)[offsets]
+
+
+def sketch_texts(texts: pa.Array, similarity: Similarity) -> pa.Array:
+    """``SKETCH`` of each text. The 128-bit fingerprint stands for the whole set."""
+    values, offsets = shingle_sets(texts, similarity.shingle_words)
+    sizes = np.diff(offsets)
+    kept = np.minimum(sizes, similarity.sketch_size)
+    sums = [row_sums(terms, offsets) for terms in (values, scramble(values).view(np.int64))]
+    return pa.StructArray.from_arrays(
+        [
+            sizes,
+            pa.array(map(bytes, np.column_stack(sums)), pa.binary()),
+            as_lists(values[ranges(offsets[:-1], kept)], offsets_of(kept)),
+        ],
+        ["size", "fingerprint", "sketch"],
+    )
+
+
+def _link_tiles(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """Links that span the near copies within each ``tile`` of rows sorted by tile."""
+
+    def visitors() -> Iterator[tuple[int, int, np.ndarray]]:
+        for batch in batches:
+            parts = (shingle_sets(t, similarity.shingle_words) for t in slices_of(batch["text"]))
+            sets = (one for values, offsets in parts for one in np.split(values, offsets[1:-1]))
+            yield from zip(batch["tile"].to_pylist(), batch["label"].to_pylist(), sets)
+
+    def links() -> Iterator[tuple[int, int]]:
+        for _, rows in groupby(visitors(), itemgetter(0)):
+            _, labels, sets = zip(*rows)
+            yield from _span_tile(list(labels), list(sets), similarity)
+
+    found = links()
+    while some := list(islice(found, LINKS_PER_BATCH)):
+        nodes, roots = np.array(some, np.int64).T
+        yield pa.record_batch({"node": nodes, "root": roots})
+
+
+def _span_tile(
+    labels: list[int], sets: list[np.ndarray], similarity: Similarity
+) -> set[tuple[int, int]]:
+    """Filter by the union sketch, verify on the full sets, and link each label to its first.
+
+    Rows that are known to be connected are not compared, and a tile has fewer links than rows.
+    """
+    if len(set(labels)) < 2:
+        return set()
+    tile, (part, whole) = Tile(sets, similarity.sketch_size), similarity.ratio
+    _, firsts, inverse = np.unique(labels, return_index=True, return_inverse=True)
+    roots = firsts[inverse]
+    for row in range(len(sets) - 1):
+        others = row + 1 + np.flatnonzero(roots[row + 1 :] != roots[row])
+        if len(others):
+            tile.focus(row)
+            others = others[tile.estimates(others) >= similarity.least_estimate]
+        if len(others):
+            shared, union = tile.overlaps(others)
+            joined = roots[np.append(others[shared * whole >= union * part], row)]
+            roots[np.isin(roots, joined)] = joined.min()
+    pairs = zip(labels, (labels[root] for root in roots.tolist()))
+    return {(label, root) for label, root in pairs if label != root}
+
+
+class Tile:
+    """Sorted sets, of which the one in focus is compared with many others at once."""
+
+    def __init__(self, sets: list[np.ndarray], sketch_size: int):
+        self._sizes = np.array([len(values) for values in sets])
+        self._starts = offsets_of(self._sizes)[:-1]
+        distinct, self._ids = np.unique(np.concatenate(sets), return_inverse=True)
+        self._columns = np.arange(sketch_size)
+        self._sketches = np.where(
+            self._columns < self._sizes[:, None],
+            self._ids.take(self._starts[:, None] + self._columns, mode="clip"),
+            len(distinct),
+        )
+        self._places = np.full(len(distinct) + 1, -1, np.int32)
+        self._focused = self._ids[:0]
+
+    def focus(self, row: int) -> None:
+        self._places[self._focused] = -1
+        self._focused = self._ids[self._starts[row] :][: self._sizes[row]]
+        self._places[self._focused] = np.arange(len(self._focused))
+
+    def estimates(self, others: np.ndarray) -> np.ndarray:
+        """The share of the union's bottom-k sketch that lies in both sketches."""
+        k = len(self._columns)
+        places = self._places[self._sketches[others]]
+        in_both = (places >= 0) & (places < k)
+        so_far = in_both.cumsum(axis=1)
+        in_union_sketch = places + self._columns + 1 - so_far < k
+        union = min(len(self._focused), k) + np.minimum(self._sizes[others], k) - so_far[:, -1]
+        return (in_both & in_union_sketch).sum(axis=1) / np.minimum(union, k)
+
+    def overlaps(self, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of the intersections and unions of the full sets."""
+        sizes = self._sizes[others]
+        found = self._places[self._ids[ranges(self._starts[others], sizes)]] >= 0
+        shared = row_sums(found, offsets_of(sizes))
+        return shared, len(self._focused) + sizes - shared
+
+
+def _deal_shingles(
+    batches: Iterator[pa.RecordBatch], width: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes = batch["node"].to_numpy()
+        for texts in slices_of(batch["text"], MERGED_BYTES):
+            values, offsets = shingle_sets(texts, width)
+            values, holders = _merged(values, nodes[owners_of(offsets)])
+            nodes = nodes[len(texts) :]
+            order = np.argsort(values % buckets)
+            filled, starts = np.unique(values[order] % buckets, return_index=True)
+            bounds = np.append(starts, len(order))
+            lists = [as_lists(column[order], bounds) for column in (values, holders)]
+            yield pa.record_batch([filled, *lists], ["bucket", "values", "holders"])
+
+
+def _count_own_shingles(bucket: pa.Table) -> pa.Table:
+    values, holders = (pc.list_flatten(bucket[name]).to_numpy() for name in ("values", "holders"))
+    holders = _merged(values, holders)[1]
+    nodes, counts = np.unique(holders[holders != SHARED], return_counts=True)
+    return pa.table({"node": nodes, "own": counts})
+
+
+def _merged(values: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct value with its holder, or with ``SHARED`` if it has several."""
+    distinct, firsts, counts = np.unique(values, return_index=True, return_counts=True)
+    return distinct, np.where(counts == 1, holders[firsts], SHARED)

@@ -1,31 +1,89 @@
 """Quality filtering by labelling each line as content or boilerplate.
 
-A conditional random field scores the lines of a text together, so a short line inside prose stays
-content and a plain one inside a menu does not. A document is kept if it passes two base rules and
-enough of its words lie in content lines.
+A linear-chain conditional random field scores the lines of a text together, so a short line inside
+prose stays content and a plain one inside a menu does not. Viterbi decoding gives the best
+labelling of the lines that have a word. A document is kept if it passes two base rules and enough
+of its words lie in content lines.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwell.llm.arrays import as_lists, offsets_of, row_sums
-from chunkwell.llm.line_crf import LineCrf
-from chunkwell.llm.lines import RULE_WEIGHTS, measure_lines
-from chunkwell.llm.texts import per_text, slices_of, text_or_empty, with_fields
-from chunkwell.llm.training import labelled_sample
+from chunkwell.llm.texts import (
+    as_lists,
+    offsets_of,
+    owners_of,
+    per_text,
+    ranges,
+    row_sums,
+    slices_of,
+    split_words,
+    utf8_of,
+)
+from chunkwell.llm.training import Adam, is_held_out, labelled_sample
 
-UNTRAINED = LineCrf(np.array([*RULE_WEIGHTS.values()]), np.array([[0.0, -1.0], [-1.0, 0.0]]))
 MEASURES = (
     "struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, "
     "n_repeat_words: long, content_share: double, boilerplate_lines: array<int>>"
 )
 
+SYMBOLS = b"#*$%&|<>"
+SENTENCE_END = r"[.!?…。！？][\"'”’»)]*$"
+# Words of legal notices and site furniture.
+NOTICE = r"(?i)^\W*(©|(copyright|licen[cs]ed?|cookies|javascript|subscribe|newsletter)\b)"
+SHORT_LINE_WORDS = 3
+LONG_LINE_WORDS = 20
+# What each feature says for boilerplate before any training, as log-odds.
+RULE_WEIGHTS = {
+    "bias": -2.0,
+    "short": 1.0,
+    "long": -2.5,
+    "first_or_last": 0.5,
+    "unfinished": 1.5,
+    "notice": 6.0,
+    "duplicate": 6.0,
+    "many_symbols": 4.5,
+    "symbol_share": 4.0,
+    "letterless_share": 5.0,
+    "capital_share": 5.5,
+    "exclaimed_share": 3.0,
+    "repeated_share": 5.5,
+}
+
+CONTENT, BOILERPLATE = 0, 1
+CHAIN_LINES = 32
+STEPS = 100
+LEARNING_RATE = 0.1
+# Narrow, because lines that take their label from one document are far from independent.
+PRIOR_VARIANCE = 0.02
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, and whether it passes the base rules and the line labeller."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = fit_line_labeller(docs, labels.where(~is_held_out()))
+    return assess_quality(docs, model).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "content_share",
+    )
+
 
 def fit_line_labeller(
     docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_bytes: int = 16 << 20
@@ -36,20 +94,20 @@ def fit_line_labeller(
     do notices and repeated lines elsewhere. Good and bad documents are chained in turn, so that the
     model also sees how one kind of run gives way to the other.
     """
-    verdicts = labels.selectExpr("doc_id", "quality = 0 AS label")
+    verdicts = labels.select("doc_id", (F.col("quality") == 0).alias("label"))
     sample = labelled_sample(docs, verdicts, max_rows, max_bytes)
     measured = [measure_lines(texts) for texts in slices_of(sample["text"].combine_chunks())]
     if not measured:
         return UNTRAINED
     lengths = np.concatenate([np.diff(lines.offsets) for lines in measured])
-    evident = np.concatenate([lines.feature("notice") + lines.feature("duplicate") for lines in measured])
-    boilerplate = np.repeat(sample["label"].to_numpy(), lengths) | (evident > 0)
+    evident = [lines.feature("notice") + lines.feature("duplicate") > 0 for lines in measured]
+    boilerplate = np.repeat(sample["label"].to_numpy(), lengths) | np.concatenate(evident)
     return UNTRAINED.fitted(np.vstack([lines.features for lines in measured]), boilerplate)
 
 
 def assess_quality(
     docs: DataFrame,
-    model: LineCrf = UNTRAINED,
+    model: LineCrf | None = None,
     min_words: int = 50,
     max_repeat_share: float = 0.5,
     min_content_share: float = 0.5,
@@ -57,27 +115,33 @@ def assess_quality(
     """``docs`` with the ``MEASURES`` of their text, ``base_failed`` and ``kept``.
 
     ``n_dup_lines`` counts the lines with a word that equal an earlier one, and ``n_repeat_words``
-    the words in runs of three that occur twice or more. ``boilerplate_lines`` count from 0.
+    the words in runs of three that occur twice or more. ``boilerplate_lines`` count from 0. Without
+    a ``model``, the lines are labelled by ``UNTRAINED``.
 
-    A null, empty or blank text has all measures 0 and is not kept. Only ``text`` is read, so
-    repeated rows get equal results; an empty table gives an empty one.
+    A null, empty or blank text has all measures 0 and is not kept, and a long one is labelled to
+    its last line. Only ``text`` is read, so repeated rows get equal results; an empty table gives
+    an empty one.
     """
-    measured = with_fields(docs, per_text(partial(measure_texts, model=model), MEASURES))
+    measures = per_text(partial(measure_texts, model=model or UNTRAINED), MEASURES)
+    rows = docs.select(F.struct("*").alias("row"), measures.alias("measures"))
+    others = F.col("row").dropFields(*rows.select("measures.*").columns)
+    measured = rows.withColumn("row", others).select("row.*", "measures.*")
+
     words = F.col("n_words")
     failed = (words < min_words) | (F.col("n_repeat_words") > words * max_repeat_share)
     kept = ~failed & (F.col("content_share") >= min_content_share)
     return measured.withColumns({"base_failed": failed, "kept": kept})
 
 
-def drop_low_quality(docs: DataFrame, model: LineCrf = UNTRAINED, **limits: float) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: LineCrf | None = None, **limits: float) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, unchanged."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return assess_quality(rows, model, **limits).where("kept").select("row.*")
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    return assess_quality(rows, model, **limits).where(F.col("kept")).select("document.*")
 
 
 def content_text() -> Column:
     """The text of an assessed document without its boilerplate lines."""
-    lines = F.split(text_or_empty(), "\n")
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "boilerplate_lines")
     chosen = F.transform(F.array(lines), lambda split: F.transform(numbers, lambda at: split[at]))
     return F.array_join(chosen[0], "\n")
@@ -93,3 +157,152 @@ def measure_texts(texts: pa.Array, model: LineCrf) -> pa.Array:
         lines.numbers[boilerplate].astype(np.int32), offsets_of(boilerplate)[lines.offsets]
     )
     return pa.StructArray.from_arrays(measures.values(), measures.keys())
+
+
+class Lines(NamedTuple):
+    """Text ``i`` has the lines from ``offsets[i]`` up to ``offsets[i + 1]``."""
+
+    offsets: np.ndarray
+    numbers: np.ndarray
+    counts: dict[str, np.ndarray]
+    features: np.ndarray
+
+    def feature(self, name: str) -> np.ndarray:
+        return self.features[:, list(RULE_WEIGHTS).index(name)]
+
+
+def measure_lines(texts: pa.Array) -> Lines:
+    split = pc.split_pattern(texts, "\n")
+    vocabulary, ids, word_offsets = split_words(split.flatten())
+    worded = np.diff(word_offsets) > 0
+    offsets = offsets_of(worded)[split.offsets.to_numpy()]
+    bounds = np.append(word_offsets[:-1][worded], len(ids))
+    words, owners = np.diff(bounds), owners_of(offsets)
+
+    def total(per_word: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(per_word, bounds[:-1], dtype=np.int64)
+
+    def share(per_distinct_word: pa.Array | np.ndarray) -> np.ndarray:
+        return total(np.asarray(per_distinct_word)[ids]) / words
+
+    content, spans = utf8_of(vocabulary)
+    symbols = row_sums(np.isin(content, list(SYMBOLS)), spans)
+    spellings = split.flatten().filter(worded).dictionary_encode().indices.to_numpy()
+    duplicate = np.ones(len(words), np.int64)
+    duplicate[np.unique(owners << 32 | spellings, return_index=True)[1]] = 0
+    counts = {
+        "n_words": words,
+        "word_chars": total(pc.utf8_length(vocabulary).to_numpy()[ids]),
+        "n_symbols": total(symbols[ids]),
+        "n_dup_lines": duplicate,
+        "n_repeat_words": total(_in_repeated_window(ids, bounds[offsets])),
+    }
+
+    place, symbol_share = ranges(0, np.diff(offsets)), share(symbols > 0)
+    finished = pc.match_substring_regex(vocabulary.take(ids[bounds[1:] - 1]), SENTENCE_END)
+    shouted = pc.and_(pc.utf8_is_upper(vocabulary), pc.greater(pc.utf8_length(vocabulary), 1))
+    cued = share(pc.match_substring_regex(vocabulary, NOTICE)) > 0
+    features = {
+        "bias": np.ones(len(words)),
+        "short": words <= SHORT_LINE_WORDS,
+        "long": words >= LONG_LINE_WORDS,
+        "first_or_last": (place == 0) | (place == np.diff(offsets)[owners] - 1),
+        "unfinished": ~np.asarray(finished),
+        "notice": cued & (words < LONG_LINE_WORDS),
+        "duplicate": duplicate,
+        "many_symbols": symbol_share > 1 / 4,
+        "symbol_share": symbol_share,
+        "letterless_share": 1 - share(pc.match_substring_regex(vocabulary, r"\pL")),
+        "capital_share": share(shouted),
+        "exclaimed_share": share(pc.ends_with(vocabulary, "!")),
+        "repeated_share": counts["n_repeat_words"] / words,
+    }
+    numbers = ranges(0, np.diff(split.offsets.to_numpy()))[worded]
+    return Lines(offsets, numbers, counts, np.column_stack([features[n] for n in RULE_WEIGHTS]))
+
+
+def _in_repeated_window(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each word lies in three consecutive ones that its text has more than once."""
+    owners = owners_of(offsets)
+    starts = np.flatnonzero(owners[:-2] == owners[2:])
+    windows = owners[starts]
+    for step in range(3):
+        keys = windows.astype(np.int64) << 32 | ids[starts + step]
+        windows = pa.array(keys).dictionary_encode().indices.to_numpy()
+        again = np.bincount(windows)[windows] > 1
+        starts, windows = starts[again], windows[again]
+    covered = np.zeros(len(ids), bool)
+    covered[starts[:, None] + np.arange(3)] = True
+    return covered
+
+
+class LineCrf(NamedTuple):
+    """Boilerplate scores ``features @ weights`` and content 0; ``transitions[a, b]`` is a to b."""
+
+    weights: np.ndarray
+    transitions: np.ndarray
+
+    def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether each line is boilerplate in the best labelling of its text."""
+        scores = (features * self.weights).sum(axis=1).tolist()
+        labels = (self.viterbi(scores[start:end]) for start, end in pairwise(offsets.tolist()))
+        return np.array([label for text in labels for label in text], bool)
+
+    def viterbi(self, scores: list[float]) -> list[bool]:
+        """The best labels for lines with these boilerplate scores. Ties go to content."""
+        if not scores:
+            return []
+        (stay_content, to_boilerplate), (to_content, stay_boilerplate) = self.transitions.tolist()
+        content, boilerplate, came_from = 0.0, scores[0], []
+        for score in scores[1:]:
+            ways_to_content = content + stay_content, boilerplate + to_content
+            ways_to_boilerplate = content + to_boilerplate, boilerplate + stay_boilerplate
+            came_from.append([ways[1] > ways[0] for ways in (ways_to_content, ways_to_boilerplate)])
+            content, boilerplate = max(ways_to_content), max(ways_to_boilerplate) + score
+        labels = [boilerplate > content]
+        for previous in reversed(came_from):
+            labels.append(previous[labels[-1]])
+        return labels[::-1]
+
+    def marginals(self, chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For equally long chains: each line's chance of boilerplate, and expected transitions."""
+        scores = chains @ self.weights
+        emissions = np.stack([np.zeros_like(scores), scores], axis=2)
+        moves = self.transitions + emissions[:, 1:, None, :]
+        forward, backward = emissions.copy(), np.zeros_like(emissions)
+        for line in range(1, chains.shape[1]):
+            forward[:, line] = _log_sum(forward[:, line - 1, :, None] + moves[:, line - 1], 1)
+            backward[:, -line - 1] = _log_sum(moves[:, -line] + backward[:, -line, None, :], 2)
+        backward -= _log_sum(forward[:, -1], 1)[:, None, None]
+        pairs = np.exp(forward[:, :-1, :, None] + moves + backward[:, 1:, None, :])
+        return np.exp(forward + backward)[:, :, BOILERPLATE], pairs.sum(axis=(0, 1))
+
+    def fitted(self, features: np.ndarray, labels: np.ndarray) -> LineCrf:
+        """Maximise the likelihood of labelled lines under a Gaussian prior around this model."""
+        if not len(labels):
+            return self
+        length = min(CHAIN_LINES, len(labels))
+        rows = np.resize(np.arange(len(labels)), (-(-len(labels) // length), length))
+        chains, truth = features[rows], labels[rows].astype(int)
+        seen = np.bincount((2 * truth[:, :-1] + truth[:, 1:]).ravel(), minlength=4).reshape(2, 2)
+
+        model = LineCrf(self.weights.copy(), self.transitions.copy())
+        optimiser = Adam(model._asdict(), LEARNING_RATE)
+        for _ in range(STEPS):
+            chances, expected = model.marginals(chains)
+            errors = np.einsum("cl,clf->f", chances - truth, chains), expected - seen
+            optimiser.step(
+                {
+                    name: error + (value - prior) / PRIOR_VARIANCE
+                    for name, error, value, prior in zip(self._fields, errors, model, self)
+                }
+            )
+        return model
+
+
+def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
+    return np.logaddexp(values.take(CONTENT, axis), values.take(BOILERPLATE, axis))
+
+
+# The labeller before any training: the rules' weights, and a price for every change of label.
+UNTRAINED = LineCrf(np.array([*RULE_WEIGHTS.values()]), np.array([[0.0, -1.0], [-1.0, 0.0]]))

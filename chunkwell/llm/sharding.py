@@ -1,25 +1,50 @@
 """Sharding by best-fit-decreasing bin packing of groups that must stay together.
 
-Spark sizes the groups and counts how many there are of each size. Only that histogram is collected:
-distinct sizes add up to at most the corpus, so there are fewer than ``sqrt(2 * bytes)`` of them.
-The packing comes back as runs, and Spark joins each group to its run by its number among equals.
-The result is exactly that of packing the groups one by one.
+A bin that was the tightest fit for one group is the tightest for the next of the same size for as
+long as that fits at all. Equal groups can therefore be placed in runs, and the packing of any
+number of groups follows exactly from how many there are of each size.
+
+Spark sizes the groups and counts them by size. Only that histogram is collected: distinct sizes add
+up to at most the corpus, so there are fewer than ``sqrt(2 * bytes)`` of them. The packing comes
+back as runs, and Spark joins each group to its run by its number among equals. The result is
+exactly that of packing the groups one by one.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkwell.llm.best_fit import Run, pack, pack_evenly
 from chunkwell.llm.skew import spread_join, with_offsets
-from chunkwell.llm.texts import packed, text_or_empty, unpacked
-from chunkwell.session import materialize
+from chunkwell.session import new_folder
+
+Histogram = Sequence[tuple[int, int]]
+Bin = tuple[int, int]
 
+CAPACITY_STEPS = 10_000
 PARTS_PER_GROUP = 1 << 16
 GROUPS_PER_BLOCK = 1 << 10
-RUN = pa.schema(dict.fromkeys(Run._fields, pa.int64()))
+RUN = pa.schema({"size": pa.int64(), "first": pa.int64(), "last": pa.int64(), "shard": pa.int32()})
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of about equal bytes; equal texts stay together."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return assign_shards(docs.withColumn("text_crc32", checksum), shards=8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def assign_shards(
@@ -35,30 +60,57 @@ def assign_shards(
     many about equally. A document's size is its UTF-8 bytes plus one for a separator. Rows with the
     same ``group``, by default the same text, share a shard.
 
-    A group above the capacity gets a shard to itself. Null and empty texts have size 1 and form one
-    group, as do null groups. Repeated rows and null ids each get a slot of their own. With too few
-    groups the last shards stay empty, and an empty table gives an empty result.
+    A group or a text above the capacity gets a shard to itself. Null and empty texts have size 1
+    and form one group, as do null groups. Repeated rows and null ids each get a slot of their own.
+    With too few groups the last shards stay empty, and an empty table gives an empty result.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards")
-    rows = packed(
-        docs,
-        size=F.octet_length(text_or_empty()).cast("long") + 1,
-        group=F.xxhash64(text_or_empty() if group is None else group),
-        part=F.pmod(F.xxhash64("doc_id"), F.lit(PARTS_PER_GROUP)),
+    spark = docs.sparkSession
+    work = new_folder(spark, "shards")
+
+    # A group is handled in parts, so that a large one never meets in one task.
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(
+        F.struct("*").dropFields("size", "shard", "slot").alias("row"),
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.xxhash64(text if group is None else group).alias("group"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(PARTS_PER_GROUP)).alias("part"),
     )
-    sizes = F.sum("size").alias("size"), F.count("*").alias("members")
-    parts = materialize(rows.groupBy("group", "part").agg(*sizes), "group-parts")
-    groups = materialize(parts.groupBy("group").agg(*sizes), "groups")
+    size = F.sum("size").alias("size")
+    parts = rows.groupBy("group", "part").agg(size, F.count("*").alias("members"))
+    parts.write.parquet(f"{work}/parts")
+    parts = spark.read.parquet(f"{work}/parts")
+    parts.groupBy("group").agg(size, F.count("*").alias("parts")).write.parquet(f"{work}/groups")
+    groups = spark.read.parquet(f"{work}/groups")
 
     counted = groups.groupBy("size").count().toArrow()
     histogram = list(zip(counted["size"].to_pylist(), counted["count"].to_pylist()))
     runs = pack(histogram, capacity) if capacity else pack_evenly(histogram, shards)
 
+    # Cutting the runs into blocks makes the search for a group's run an even equi-join.
+    first, last, number = F.col("first"), F.col("last"), F.col("number")
+    blocks = F.sequence(F.floor(first / GROUPS_PER_BLOCK), F.floor(last / GROUPS_PER_BLOCK))
+    plan = spark.createDataFrame(pa.Table.from_struct_array(pa.array(runs, pa.struct(RUN))))
+    placed_groups = (
+        with_offsets(groups, "size", F.lit(1), "group", "number")
+        .withColumn("block", F.floor(number / GROUPS_PER_BLOCK))
+        .join(plan.withColumn("block", F.explode(blocks)), ["size", "block"])
+        .where(number.between(first, last))
+    )
+    placed_groups.select("group", "parts", "shard").write.parquet(f"{work}/placed")
+    placed_groups = spark.read.parquet(f"{work}/placed")
+
+    placed_parts = spread_join(parts, placed_groups, "group", "parts", by="part").select(
+        "shard", "members", F.struct("group", "part").alias("name")
+    )
+    starts = with_offsets(placed_parts, "shard", F.col("members"), "name", "first_slot")
     in_part = F.row_number().over(Window.partitionBy("group", "part").orderBy("row.doc_id"))
-    placed = rows.join(_place_parts(parts, _place_groups(groups, runs)), ["group", "part"])
-    slot = F.col("first_slot") + in_part - 1
-    return unpacked(placed.withColumn("slot", slot), "size", "shard", "slot")
+    return (
+        rows.join(starts.select("name.*", "shard", "first_slot"), ["group", "part"])
+        .withColumn("slot", F.col("first_slot") + in_part - 1)
+        .select("row.*", "size", "shard", "slot")
+    )
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
@@ -67,25 +119,114 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
-def _place_groups(groups: DataFrame, runs: list[Run]) -> DataFrame:
-    """Each ``group`` with its ``shard``. Cutting runs into blocks makes this an even equi-join."""
-    plan = groups.sparkSession.createDataFrame(pa.Table.from_pylist([*map(Run._asdict, runs)], RUN))
-    blocks = f"sequence(first DIV {GROUPS_PER_BLOCK}, last DIV {GROUPS_PER_BLOCK})"
-    placed = (
-        with_offsets(groups, "size", F.lit(1), "group", "number")
-        .withColumn("block", F.expr(f"number DIV {GROUPS_PER_BLOCK}"))
-        .join(plan.withColumn("block", F.explode(F.expr(blocks))), ["size", "block"])
-        .where("number BETWEEN first AND last")
-        .selectExpr("group", "members AS parts", "int(shard) AS shard")
-    )
-    return materialize(placed, "placed-groups")
+class Run(NamedTuple):
+    """The items of one ``size`` numbered ``first`` to ``last`` go to one ``shard``."""
 
+    size: int
+    first: int
+    last: int
+    shard: int
 
-def _place_parts(parts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each part of a group with its ``shard`` and the ``first_slot`` of its rows."""
-    placed = spread_join(parts, groups, "group", "parts", by="part").select(
-        "shard", "members", F.struct("group", "part").alias("name")
-    )
-    return with_offsets(placed, "shard", F.col("members"), "name", "first_slot").select(
-        "name.*", "shard", "first_slot"
-    )
+
+def pack(histogram: Histogram, capacity: int) -> list[Run]:
+    """Place ``count`` items of each ``size``, largest first, in the tightest bin that has room.
+
+    A new bin is opened only when none has. Ties go to the lowest bin, and an item above the
+    capacity gets a bin of its own.
+    """
+    runs, tree, opened = [], None, 0
+    for size, count in sorted(histogram, reverse=True):
+        placed = 0
+        while placed < count:
+            tree, found = _pop_tightest(tree, size)
+            room, shard = found or (capacity, opened)
+            opened += found is None
+            taken = min(max(room // size, 1), count - placed)
+            runs.append(Run(size, placed, placed + taken - 1, shard))
+            placed += taken
+            if room > taken * size:
+                tree = _insert(tree, (room - taken * size, shard))
+    return runs
+
+
+def pack_evenly(histogram: Histogram, bins: int) -> list[Run]:
+    """Pack into at most ``bins`` bins of about the least capacity that allows it.
+
+    The search starts at an even share and moves in steps of a ten-thousandth of it.
+    """
+    share = _even_share(histogram, bins)
+    step = max(share // CAPACITY_STEPS, 1)
+    tried: dict[int, list[Run]] = {}
+
+    def fits(steps: int) -> bool:
+        tried[steps] = pack(histogram, share + steps * step)
+        return all(run.shard < bins for run in tried[steps])
+
+    low = high = 0
+    while not fits(high):
+        low, high = high + 1, 2 * high + 1
+    return tried[bisect_left(range(high), True, low, key=fits)]
+
+
+def _even_share(histogram: Histogram, bins: int) -> int:
+    """What each bin holds at best, once the items that overfill one have a bin to themselves."""
+    total = sum(size * count for size, count in histogram)
+    for size, count in sorted(histogram, reverse=True):
+        if size * bins <= total:
+            break
+        total, bins = total - size * count, bins - count
+    return max(-(-total // bins), 1)
+
+
+class Tree(NamedTuple):
+    """An AVL tree of the open bins, each a pair of its room and its number."""
+
+    bin: Bin
+    left: Tree | None
+    right: Tree | None
+    height: int
+
+
+def _insert(tree: Tree | None, new: Bin) -> Tree:
+    if tree is None:
+        return _node(new, None, None)
+    if new < tree.bin:
+        return _balanced(tree.bin, _insert(tree.left, new), tree.right)
+    return _balanced(tree.bin, tree.left, _insert(tree.right, new))
+
+
+def _pop_tightest(tree: Tree | None, size: int) -> tuple[Tree | None, Bin | None]:
+    """The tree without the first bin that has room for ``size``, and that bin."""
+    if tree is None:
+        return None, None
+    if tree.bin[0] < size:
+        right, found = _pop_tightest(tree.right, size)
+        return _balanced(tree.bin, tree.left, right), found
+    left, found = _pop_tightest(tree.left, size)
+    if found:
+        return _balanced(tree.bin, left, tree.right), found
+    right, successor = _pop_tightest(tree.right, 0)
+    return _balanced(successor, left, right) if successor else left, tree.bin
+
+
+def _balanced(top: Bin, left: Tree | None, right: Tree | None) -> Tree:
+    """Join two trees whose heights differ by at most two, rotating if they differ by two."""
+    if _height(left) > _height(right) + 1:
+        outer, inner = left.left, left.right
+        if _height(outer) >= _height(inner):
+            return _node(left.bin, outer, _node(top, inner, right))
+        return _node(inner.bin, _node(left.bin, outer, inner.left), _node(top, inner.right, right))
+    if _height(right) > _height(left) + 1:
+        inner, outer = right.left, right.right
+        if _height(outer) >= _height(inner):
+            return _node(right.bin, _node(top, left, inner), outer)
+        return _node(inner.bin, _node(top, left, inner.left), _node(right.bin, inner.right, outer))
+    return _node(top, left, right)
+
+
+def _node(top: Bin, left: Tree | None, right: Tree | None) -> Tree:
+    return Tree(top, left, right, 1 + max(_height(left), _height(right)))
+
+
+def _height(tree: Tree | None) -> int:
+    return tree.height if tree else 0

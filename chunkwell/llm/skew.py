@@ -1,4 +1,4 @@
-"""Joins and a running sum that hold up when a key is hot or a side outgrows a broadcast."""
+"""A join and a running sum that hold up when one key has a large share of all rows."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ ROWS_PER_SALT = 128
 MAX_SALTS = 1 << 14
 MAX_SALTED_KEYS = 1 << 12
 LANES = 1 << 12
-MAX_BROADCAST_KEYS = 1 << 19
 
 
 def spread_join(
@@ -39,44 +38,24 @@ def spread_join(
     return salted.drop("ways").join(copies.drop("ways"), [key, "way"], how).drop("way")
 
 
-def broadcast_if_bounded(keys: DataFrame) -> DataFrame:
-    """Mark fixed-width keys for broadcast if there are at most ``MAX_BROADCAST_KEYS``.
-
-    That is worth more than Spark's own threshold allows when it spares a shuffle of whole texts.
-    """
-    return F.broadcast(keys) if _are_few(keys) else keys
-
-
-def narrowed_to(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """``rows`` ahead of a join with ``wanted``, without the others if a broadcast can tell them."""
-    keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if _are_few(keys) else rows
-
-
 def with_offsets(rows: DataFrame, key: str, size: Column, order: str, name: str) -> DataFrame:
     """Lay the rows of each ``key`` end to end; column ``name`` is the ``size`` before each.
 
     A hash of ``order`` deals a key's rows into lanes. Sums run within each lane and over the lanes'
     totals, so no window holds a whole key. The layout does not depend on the partitioning.
     """
+    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    over_lanes = F.sum("extent").over(so_far.partitionBy(key).orderBy("lane"))
+    within_lane = F.sum("extent").over(so_far.partitionBy(key, "lane").orderBy(order))
+
     laned = rows.withColumns({"lane": F.pmod(F.xxhash64(order), F.lit(LANES)), "extent": size})
     starts = (
         laned.groupBy(key, "lane")
         .agg(F.sum("extent").alias("extent"))
-        .select(key, "lane", _extent_before("lane", key).alias("lane_start"))
+        .select(key, "lane", (over_lanes - F.col("extent")).alias("lane_start"))
     )
     return (
         laned.join(starts, [key, "lane"])
-        .withColumn(name, F.col("lane_start") + _extent_before(order, key, "lane"))
+        .withColumn(name, F.col("lane_start") + within_lane - F.col("extent"))
         .drop("lane", "lane_start", "extent")
     )
-
-
-def _extent_before(order: str, *within: str) -> Column:
-    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("extent").over(so_far) - F.col("extent")
-
-
-def _are_few(keys: DataFrame) -> bool:
-    allowed = keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return allowed and keys.count() <= MAX_BROADCAST_KEYS

@@ -1,4 +1,7 @@
-"""What the operators agree on about documents: their words, their identity and their columns."""
+"""Working on whole texts inside tasks, a bounded slice of them at a time.
+
+Words, lines and tokens are ragged data: flat values, with offsets that mark where each row begins.
+"""
 
 from __future__ import annotations
 
@@ -8,40 +11,31 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chunkwell.llm.arrays import offsets_of, row_sums
-
-WHITESPACE = " \t\n\x0b\x0c\r"
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
-TextFunction = Callable[[pa.Array], pa.Array]
-
-
-class Words(NamedTuple):
-    """The words of some texts: text ``i`` is ``vocabulary[ids[offsets[i] : offsets[i + 1]]]``."""
-
-    vocabulary: pa.Array
-    ids: np.ndarray
-    offsets: np.ndarray
 
+def per_text(
+    function: Callable[[pa.Array], pa.Array],
+    result: str,
+    max_bytes: int = SLICE_BYTES,
+    max_rows: int = SLICE_ROWS,
+) -> Column:
+    """``function`` of the ``text`` column, applied to one bounded slice of texts at a time.
 
-def split_words(texts: pa.Array) -> Words:
-    """Cut texts at ``WHITESPACE``. Equal words get equal ids, so later steps see each once."""
-    parts = pc.ascii_split_whitespace(texts)
-    pieces = parts.flatten()
-    is_word = pc.binary_length(pieces).to_numpy() > 0
-    words = (pieces if is_word.all() else pieces.filter(is_word)).dictionary_encode()
-    offsets = offsets_of(is_word)[parts.offsets.to_numpy()]
-    return Words(words.dictionary, words.indices.to_numpy(), offsets)
+    It sees a null text as empty, and bytes that are not UTF-8 as U+FFFD. It is declared
+    non-deterministic only so that a filter on its result does not run it twice.
+    """
 
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(function, slices_of(texts, max_bytes, max_rows))
 
-def count_words(texts: pa.Array) -> pa.Array:
-    parts = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
-    return pa.array(row_sums(is_word, parts.offsets.to_numpy()))
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    return F.arrow_udf(apply, result).asNondeterministic()(text)
 
 
 def slices_of(
@@ -57,55 +51,68 @@ def slices_of(
         start += rows
 
 
-def text_or_empty(column: str = "text") -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+class Words(NamedTuple):
+    """The words of some texts: text ``i`` is ``vocabulary[ids[offsets[i] : offsets[i + 1]]]``."""
 
+    vocabulary: pa.Array
+    ids: np.ndarray
+    offsets: np.ndarray
 
-def decodable_text() -> Column:
-    """The text as Python can read it: bytes that are not UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(text_or_empty())
 
+def split_words(texts: pa.Array) -> Words:
+    """Cut texts at ASCII white space. Equal words get equal ids, so later steps see each once."""
+    parts = pc.ascii_split_whitespace(texts)
+    pieces = parts.flatten()
+    is_word = pc.binary_length(pieces).to_numpy() > 0
+    words = (pieces if is_word.all() else pieces.filter(is_word)).dictionary_encode()
+    offsets = offsets_of(is_word)[parts.offsets.to_numpy()]
+    return Words(words.dictionary, words.indices.to_numpy(), offsets)
 
-def per_text(
-    function: TextFunction, result: str, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
-) -> Column:
-    """``function`` of the ``text`` column, applied to one bounded slice of texts at a time.
 
-    It is declared non-deterministic only so that a filter on its result does not run it twice.
-    """
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each row of the given length begins, followed by the total."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    return offsets
+
+
+def owners_of(offsets: np.ndarray) -> np.ndarray:
+    """The row of each value."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from map(function, slices_of(texts, max_bytes, max_rows))
 
-    return F.arrow_udf(apply, result).asNondeterministic()(decodable_text())
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The ranges ``start .. start + length - 1``, one after the other."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
-def row_key(*columns: str) -> Column:
-    """A join key that tells documents apart even where ``doc_id`` is null or used twice."""
-    return F.struct(F.col("doc_id"), F.xxhash64(F.col("text").isNull(), *columns).alias("content"))
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row of integers or booleans; 0 for an empty row."""
+    return np.diff(offsets_of(values)[offsets])
 
 
-def once_per_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """One of the ``rows`` of each ``key``. Their narrow ``keys`` tell if that takes a shuffle."""
-    repeated = keys.groupBy("key").count().where("count > 1").count()
-    return rows.dropDuplicates(["key"]) if repeated else rows
+def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def packed(docs: DataFrame, **columns: Column) -> DataFrame:
-    """The input as one struct ``row`` beside working columns, whose names then cannot clash."""
-    return docs.select(
-        F.struct("*").alias("row"), *(value.alias(name) for name, value in columns.items())
-    )
+def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat values and the offsets of lists without nulls."""
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    return lists.flatten().to_numpy(), offsets - offsets[0]
 
 
-def unpacked(rows: DataFrame, *added: str) -> DataFrame:
-    """The columns of ``row`` again, followed by the ``added`` ones, which replace namesakes."""
-    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
+def utf8_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings, not copied, and their offsets."""
+    _, offsets, content = strings.cast(pa.large_binary()).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
-    """``docs`` with one more column for each field of ``struct``."""
-    rows = packed(docs, fields=struct)
-    return unpacked(rows.select("row", "fields.*"), *rows.schema["fields"].dataType.names)
+def scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser: a bijection on 64 bits whose outputs look independent."""
+    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
+    return mixed ^ (mixed >> np.uint64(31))

@@ -1,34 +1,48 @@
 """Toxicity scores from a bidirectional GRU with attention, over word and character inputs.
 
 A text is read in overlapping windows of words that cover all of it, and scores as its most toxic
-window does. One abusive passage at the end of a long page therefore counts in full. Labels are given
-for whole documents, so training too looks for the worst window of each and learns from that.
+window does. One abusive passage at the end of a long page therefore counts in full. Labels are
+given for whole documents, so training too looks for the worst window of each and learns from that.
+
+A word's input is its own embedding beside those of its character n-grams. A few hundred labels
+cannot teach embeddings from random values. So the first coordinate of each starts as the log-ratio
+of its frequency in the two classes, where chance cannot explain that ratio (after Wang and Manning,
+ACL 2012), and training goes on from there.
+
+The network's arrays run over steps, then features, then windows, so that every operation of a step
+works on long contiguous rows.
 """
 
 from __future__ import annotations
 
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwell.llm import recurrent
-from chunkwell.llm.arrays import offsets_of, owners_of, ranges, sigmoid
-from chunkwell.llm.sketches import Similarity
-from chunkwell.llm.texts import Words, per_text, slices_of
-from chunkwell.llm.training import Adam, labelled_sample
-from chunkwell.llm.word_inputs import (
-    WIDTH,
-    WordInputs,
-    choose_inputs,
-    embed,
-    plain_words,
-    table_gradients,
+from chunkwell.llm.near_dedup import Similarity, sketch_texts
+from chunkwell.llm.texts import (
+    Words,
+    offsets_of,
+    owners_of,
+    per_text,
+    ranges,
+    slices_of,
+    split_words,
 )
+from chunkwell.llm.training import Adam, is_held_out, labelled_sample
+
+Weights = dict[str, np.ndarray]
+Step = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
+DIRECTIONS = (slice(None), slice(None, None, -1))
 WINDOW_WORDS = 128
 STRIDE_WORDS = 96
 WINDOWS_AT_ONCE = 1024
@@ -36,46 +50,26 @@ HIDDEN = 8
 CLEAN_PER_STEP, TOXIC_PER_STEP = 24, 8
 NETWORK_RATE, TABLE_RATE = 0.03, 0.001
 WARM_UP_SHARE = 0.4
+WORD_DROPOUT = 0.3
 NOVELTY = Similarity(sketch_size=32)
 
+PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…"
+GRAM_LENGTHS = (4, 5, 7)
+GRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+TABLE_ROWS = 4096
+WIDTH = 4
+INITIAL_SPREAD = 0.02
+# The log-likelihood ratio above which a difference between the classes is taken for real.
+SIGNIFICANCE = 10.0
 
-class Windows:
-    """The windows of some texts. A text's last window ends where the text does."""
 
-    def __init__(self, words: Words):
-        lengths = np.diff(words.offsets)
-        slack = np.maximum(lengths - WINDOW_WORDS, 0)
-        counts = (lengths > 0) - (-slack // STRIDE_WORDS)
-        self.offsets = offsets_of(counts)
-        texts = owners_of(self.offsets)
-        shifts = np.minimum(ranges(0, counts) * STRIDE_WORDS, slack[texts])
-        self.starts, self._ends = words.offsets[texts] + shifts, words.offsets[texts + 1]
-        self._ids = words.ids
-
-    def words(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The word id at each step of the ``chosen`` windows, and whether the step has a word."""
-        places = np.arange(WINDOW_WORDS)[:, None] + self.starts[chosen]
-        return self._ids.take(places, mode="clip"), places < self._ends[chosen]
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """A trained network. Without ``inputs`` it gives any text with words the ``base_rate``."""
-
-    inputs: WordInputs | None
-    weights: recurrent.Weights
-    base_rate: float
-
-    def scores(self, texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
-        worded = np.diff(words.offsets) > 0
-        scores = worded * self.base_rate
-        if self.inputs and worded.any():
-            windows = Windows(words)
-            vectors = embed(self.weights, self.inputs.rows(words.vocabulary))
-            logits = _window_logits(self.weights, vectors, windows)
-            scores[worded] = sigmoid(np.maximum.reduceat(logits, windows.offsets[:-1][worded]))
-        return pa.array(scores.round(5))
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, as learned from the ``labels`` that are not held out."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = fit_toxicity_model(docs, labels.where(~is_held_out()))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def fit_toxicity_model(
@@ -91,7 +85,7 @@ def fit_toxicity_model(
     Null labels and texts without words are left out. If only one class or none remains, the model
     gives every text that class, or 0.
     """
-    verdicts = labels.selectExpr("doc_id", "toxic != 0 AS label")
+    verdicts = labels.select("doc_id", (F.col("toxic") != 0).alias("label"))
     sample = labelled_sample(docs, verdicts, max_rows, max_bytes)
     return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, seed)
 
@@ -106,6 +100,45 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A trained network. Without ``inputs`` it gives any text with words the ``base_rate``."""
+
+    inputs: WordInputs | None
+    weights: Weights
+    base_rate: float
+
+    def scores(self, texts: pa.Array) -> pa.Array:
+        words = plain_words(texts)
+        worded = np.diff(words.offsets) > 0
+        scores = worded * self.base_rate
+        if self.inputs and worded.any():
+            windows = Windows(words)
+            vectors = embed(self.weights, self.inputs.rows(words.vocabulary))
+            logits = _window_logits(self.weights, vectors, windows)
+            scores[worded] = sigmoid(np.maximum.reduceat(logits, windows.offsets[:-1][worded]))
+        return pa.array(scores.round(5))
+
+
+class Windows:
+    """The windows of some texts. A text's last window ends where the text does."""
+
+    def __init__(self, words: Words):
+        lengths = np.diff(words.offsets)
+        slack = np.maximum(lengths - WINDOW_WORDS, 0)
+        counts = (lengths > 0) - (-slack // STRIDE_WORDS)
+        self.offsets = offsets_of(counts)
+        texts = owners_of(self.offsets)
+        shifts = np.minimum(ranges(0, counts) * STRIDE_WORDS, slack[texts])
+        self.starts, self._ends = words.offsets[texts] + shifts, words.offsets[texts + 1]
+        self._ids = words.ids
+
+    def words(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The word id at each step of the ``chosen`` windows, and whether the step has a word."""
+        places = np.arange(WINDOW_WORDS)[:, None] + self.starts[chosen]
+        return self._ids.take(places, mode="clip"), places < self._ends[chosen]
+
+
 def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> ToxicityModel:
     novel = _novel(texts, labels)
     texts, labels = texts.filter(novel), labels[novel]
@@ -113,33 +146,37 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> Toxicit
         return ToxicityModel(None, {}, float(labels.any()))
     random = np.random.default_rng(seed)
     inputs, tables = choose_inputs(texts, labels, random)
-    network = recurrent.initial_weights(random, 2 * WIDTH, HIDDEN)
+    network = initial_weights(random, 2 * WIDTH, HIDDEN)
     model = ToxicityModel(inputs, tables | network, float(labels.mean()))
 
     optimisers = Adam(tables, TABLE_RATE), Adam(network, NETWORK_RATE)
     clean, toxic = np.flatnonzero(~labels), np.flatnonzero(labels)
     for done in np.arange(steps) / steps:
-        batch = np.append(random.choice(clean, CLEAN_PER_STEP), random.choice(toxic, TOXIC_PER_STEP))
-        lots = random if done < WARM_UP_SHARE else None
-        gradients = _gradients(model, plain_words(texts.take(batch)), labels[batch], lots)
+        batch = np.r_[random.choice(clean, CLEAN_PER_STEP), random.choice(toxic, TOXIC_PER_STEP)]
+        words = plain_words(texts.take(batch))
+        gradients = _batch_gradients(model, words, labels[batch], random, done < WARM_UP_SHARE)
         for optimiser in optimisers:
             optimiser.step(gradients, pace=min(1.0, 3 * (1 - float(done))))
     return model
 
 
-def _gradients(
-    model: ToxicityModel, words: Words, labels: np.ndarray, lots: np.random.Generator | None
-) -> recurrent.Weights:
-    """Learn from the worst window of each text, or from any while the model cannot yet tell."""
+def _batch_gradients(
+    model: ToxicityModel, words: Words, labels: np.ndarray, lots: np.random.Generator, early: bool
+) -> Weights:
+    """Learn from the worst window of each text, or from any while it is too ``early`` to tell.
+
+    Some words are shown as unknown, so that the network also learns to go by their characters.
+    """
     rows, windows = model.inputs.rows(words.vocabulary), Windows(words)
+    rows.words[lots.random(len(rows.words)) < WORD_DROPOUT] = 0
     vectors = embed(model.weights, rows)
-    if lots:
+    if early:
         chosen = lots.integers(windows.offsets[:-1], windows.offsets[1:])
     else:
         logits = _window_logits(model.weights, vectors, windows)
         chosen = np.array([at + logits[at:end].argmax() for at, end in pairwise(windows.offsets)])
     ids, present = windows.words(chosen)
-    gradients, d_inputs = recurrent.gradients(
+    gradients, d_inputs = network_gradients(
         model.weights, _inputs(vectors, ids, present), present, labels.astype(np.float32)
     )
     d_vectors = np.zeros_like(vectors)
@@ -147,11 +184,11 @@ def _gradients(
     return gradients | table_gradients(model.weights, rows, vectors, d_vectors)
 
 
-def _window_logits(weights: recurrent.Weights, vectors: np.ndarray, windows: Windows) -> np.ndarray:
+def _window_logits(weights: Weights, vectors: np.ndarray, windows: Windows) -> np.ndarray:
     logits = []
     for first in range(0, len(windows.starts), WINDOWS_AT_ONCE):
         ids, present = windows.words(slice(first, first + WINDOWS_AT_ONCE))
-        logits.append(recurrent.logits(weights, _inputs(vectors, ids, present), present))
+        logits.append(network_logits(weights, _inputs(vectors, ids, present), present))
     return np.concatenate(logits)
 
 
@@ -167,10 +204,212 @@ def _novel(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     Near copies of one toxic text would make all of its words look toxic.
     """
     seen: dict[bool, set[int]] = {False: set(), True: set()}
-    sketches = (row for part in slices_of(texts) for row in NOVELTY.sketches(part).field("sketch"))
+    parts = (sketch_texts(part, NOVELTY).field("sketch") for part in slices_of(texts))
+    sketches = (sketch for part in parts for sketch in part)
     novel = []
     for sketch, label in zip(sketches, labels.tolist()):
         values = set(sketch.values.to_numpy().tolist())
         novel.append(2 * len(values & seen[label]) < len(values))
         seen[label] |= values
     return np.array(novel, bool)
+
+
+class Rows(NamedTuple):
+    """Where words and their known n-grams lie in the embedding tables. Row 0 is for the unknown."""
+
+    words: np.ndarray
+    grams: np.ndarray
+    gram_offsets: np.ndarray
+
+
+class WordInputs(NamedTuple):
+    """The words and the hashed n-grams that have an embedding of their own."""
+
+    words: pa.Array
+    grams: pa.Array
+
+    def rows(self, words: pa.Array) -> Rows:
+        grams, offsets = character_grams(words)
+        rows = _rows_in(self.grams, pa.array(grams))
+        kept = rows > 0
+        kept[offsets[1:] - 1] = True
+        return Rows(_rows_in(self.words, words), rows[kept], offsets_of(kept)[offsets])
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """The words in lower case and without the punctuation around them."""
+    words = split_words(texts)
+    plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), PUNCTUATION).dictionary_encode()
+    return Words(plain.dictionary, plain.indices.to_numpy()[words.ids], words.offsets)
+
+
+def character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the n-grams of each word between two spaces; 0 for one that runs past its end."""
+    spaced = "".join(f" {word} " for word in words.to_numpy(zero_copy_only=False))
+    points = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
+    offsets = offsets_of(pc.utf8_length(words).to_numpy() + 2)
+    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(points))
+    hashes, columns = np.zeros(len(points), np.uint64), []
+    for length in range(1, max(GRAM_LENGTHS) + 1):
+        hashes = (hashes + np.roll(points, 1 - length)) * GRAM_FACTOR
+        if length in GRAM_LENGTHS:
+            columns.append(hashes * (room >= length))
+    return np.column_stack(columns).ravel(), offsets * len(GRAM_LENGTHS)
+
+
+def embed(tables: dict[str, np.ndarray], rows: Rows) -> np.ndarray:
+    """Each word's own embedding beside the maximum over those of its n-grams."""
+    pooled = np.maximum.reduceat(tables["grams"][rows.grams], rows.gram_offsets[:-1])
+    return np.hstack([tables["words"][rows.words], pooled])
+
+
+def table_gradients(
+    tables: dict[str, np.ndarray], rows: Rows, vectors: np.ndarray, d_vectors: np.ndarray
+) -> dict[str, np.ndarray]:
+    d_words, d_grams = np.zeros_like(tables["words"]), np.zeros_like(tables["grams"])
+    np.add.at(d_words, rows.words, d_vectors[:, :WIDTH])
+    owners = owners_of(rows.gram_offsets)
+    is_maximum = tables["grams"][rows.grams] == vectors[owners, WIDTH:]
+    np.add.at(d_grams, rows.grams, d_vectors[owners, WIDTH:] * is_maximum)
+    return {"words": d_words, "grams": d_grams}
+
+
+def choose_inputs(
+    texts: pa.Array, labels: np.ndarray, random: np.random.Generator
+) -> tuple[WordInputs, dict[str, np.ndarray]]:
+    """The telling and then the most frequent words and n-grams, with their first embeddings."""
+    words = plain_words(texts)
+    holders, ids = np.divmod(np.unique(owners_of(words.offsets) << 32 | words.ids), 1 << 32)
+    hits = np.bincount(ids, labels[holders])
+    counted = pa.table({"key": words.vocabulary, "all": np.bincount(ids), "hits": hits})
+    parts, done = [], 0
+    for some in slices_of(words.vocabulary):
+        grams, offsets = character_grams(some)
+        spread = counted.select(["all", "hits"]).take(done + owners_of(offsets))
+        parts.append(_summed(spread.append_column("key", pa.array(grams)).filter(grams > 0)))
+        done += len(some)
+
+    base_rate = labels[holders].mean()
+    word_keys, word_table = _table(counted, base_rate, random)
+    gram_keys, gram_table = _table(_summed(pa.concat_tables(parts)), base_rate, random)
+    return WordInputs(word_keys, gram_keys), {"words": word_table, "grams": gram_table}
+
+
+def _table(
+    counted: pa.Table, base_rate: float, random: np.random.Generator
+) -> tuple[pa.Array, np.ndarray]:
+    seen, hits = counted["all"].to_numpy(), counted["hits"].to_numpy()
+    surprise = sum(
+        count * np.log(np.maximum(count, 1) / (seen * rate))
+        for count, rate in ((hits, base_rate), (seen - hits, 1 - base_rate))
+    )
+    log_ratio = np.log((hits / base_rate + 2) / ((seen - hits) / (1 - base_rate) + 2))
+    evidence = np.where(surprise > SIGNIFICANCE, log_ratio, 0)
+    chosen = np.lexsort((-seen, evidence <= 0))[: TABLE_ROWS - 1]
+    table = random.normal(0, INITIAL_SPREAD, (len(chosen) + 1, WIDTH)).astype(np.float32)
+    table[1:, 0] += evidence[chosen]
+    return counted["key"].take(chosen).combine_chunks(), table
+
+
+def _summed(counted: pa.Table) -> pa.Table:
+    sums = counted.group_by("key", use_threads=False).aggregate([("all", "sum"), ("hits", "sum")])
+    return sums.rename_columns({"all_sum": "all", "hits_sum": "hits"})
+
+
+def _rows_in(known: pa.Array, keys: pa.Array) -> np.ndarray:
+    return pc.index_in(keys, known).fill_null(-1).to_numpy() + 1
+
+
+def initial_weights(random: np.random.Generator, features: int, hidden: int) -> Weights:
+    def drawn(*shape: int) -> np.ndarray:
+        return random.normal(0, shape[-1] ** -0.5, shape).astype(np.float32)
+
+    return {
+        "input": drawn(2, 3 * hidden, features),
+        "recurrent": drawn(2, 3 * hidden, hidden),
+        "gate_bias": np.zeros((2, 3 * hidden, 1), np.float32),
+        "attention": drawn(2 * hidden),
+        "output": drawn(2 * hidden),
+        "output_bias": np.zeros(1, np.float32),
+    }
+
+
+def network_logits(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """The log-odds of each window. ``present`` marks the steps that are not padding."""
+    states = _states(weights, inputs, lambda direction, step: None)
+    return _read_out(weights, states, present)[0]
+
+
+def network_gradients(
+    weights: Weights, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray
+) -> tuple[Weights, np.ndarray]:
+    """The gradients of the mean cross-entropy for the weights and for the inputs."""
+    traces: tuple[list[Step], list[Step]] = [], []
+    states = _states(weights, inputs, lambda direction, step: traces[direction].append(step))
+    scores, pooled, attention = _read_out(weights, states, present)
+
+    d_scores = (sigmoid(scores) - labels) / len(labels)
+    d_pooled = np.outer(weights["output"], d_scores)
+    d_focus = attention * np.einsum("thw,hw->tw", states - pooled, d_pooled)
+    d_states = attention[:, None] * d_pooled + weights["attention"][:, None] * d_focus[:, None]
+    result = {name: np.zeros_like(weights[name]) for name in ("input", "recurrent", "gate_bias")}
+    result["attention"] = np.einsum("thw,tw->h", states, d_focus)
+    result["output"], result["output_bias"] = pooled @ d_scores, d_scores.sum(keepdims=True)
+
+    d_inputs = np.zeros_like(inputs)
+    for side, (order, d_own) in enumerate(zip(DIRECTIONS, np.split(d_states, 2, axis=1))):
+        d_gates, d_recurrent = _through_time(weights["recurrent"][side], traces[side], d_own[order])
+        result["recurrent"][side] = d_recurrent
+        result["input"][side] = np.tensordot(d_gates, inputs[order], axes=((0, 2), (0, 2)))
+        result["gate_bias"][side, :, 0] = d_gates.sum(axis=(0, 2))
+        d_inputs[order] += weights["input"][side].T @ d_gates
+    return result, d_inputs
+
+
+def _states(weights: Weights, inputs: np.ndarray, note: Callable[[int, Step], None]) -> np.ndarray:
+    """The states of both directions at every step, one above the other."""
+    steps, _, windows = inputs.shape
+    hidden = weights["recurrent"].shape[2]
+    states = np.empty((steps, 2, hidden, windows), inputs.dtype)
+    for side, order in enumerate(DIRECTIONS):
+        state = np.zeros((hidden, windows), inputs.dtype)
+        for step in range(steps)[order]:
+            given = weights["input"][side] @ inputs[step] + weights["gate_bias"][side]
+            recalled = weights["recurrent"][side] @ state
+            gates = sigmoid(given[:-hidden] + recalled[:-hidden])
+            proposal = np.tanh(given[-hidden:] + gates[hidden:] * recalled[-hidden:])
+            note(side, (state, gates, recalled[-hidden:], proposal))
+            states[step, side] = state = proposal + gates[:hidden] * (state - proposal)
+    return states.reshape(steps, 2 * hidden, windows)
+
+
+def _read_out(
+    weights: Weights, states: np.ndarray, present: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    focus = np.where(present, weights["attention"] @ states, -np.inf)
+    attention = np.exp(focus - focus.max(axis=0))
+    attention /= attention.sum(axis=0)
+    pooled = np.einsum("thw,tw->hw", states, attention)
+    return weights["output"] @ pooled + weights["output_bias"], pooled, attention
+
+
+def _through_time(
+    recurrent: np.ndarray, trace: list[Step], d_states: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One direction's gradients for what the inputs give each step, and for its own matrix."""
+    hidden = recurrent.shape[1]
+    d_given, d_recurrent, d_state = [], np.zeros_like(recurrent), np.zeros_like(d_states[0])
+    for (previous, gates, recalled, proposal), d_output in zip(trace[::-1], d_states[::-1]):
+        keep, reset, d_state = gates[:hidden], gates[hidden:], d_state + d_output
+        d_proposal = d_state * (1 - keep) * (1 - proposal**2)
+        d_gates = np.concatenate([d_state * (previous - proposal), d_proposal * recalled])
+        d_gates *= gates * (1 - gates)
+        d_recalled = np.concatenate([d_gates, d_proposal * reset])
+        d_given.append(np.concatenate([d_gates, d_proposal]))
+        d_recurrent += d_recalled @ previous.T
+        d_state = d_state * keep + recurrent.T @ d_recalled
+    return np.array(d_given[::-1]), d_recurrent
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)

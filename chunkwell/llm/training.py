@@ -7,8 +7,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chunkwell.llm.texts import decodable_text
-
 FOLDS = 5
 MAX_LABELS = 1000
 OVERSAMPLING = 2
@@ -23,9 +21,9 @@ def is_held_out() -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """Distinct whole texts with their ``label``, at most ``max_rows`` and ``max_bytes`` in all.
 
-    ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored. Every label gets
-    an equal share of both bounds, and fills it in the order of a hash of the ids. So the sample is
-    the same in every run, and a rare label is not crowded out.
+    ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored. Every label
+    gets an equal share of both bounds, and fills it in the order of a hash of the ids. So the
+    sample is the same in every run, and a rare label is not crowded out.
     """
     labels = labels.select("doc_id", "label").dropna()
     counts = labels.groupBy("label").count().limit(MAX_LABELS + 1).toArrow()
@@ -47,7 +45,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .withColumn("text", decodable_text())
+        .withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
         .where(F.octet_length("text") <= size)
         .groupBy("label", "text")
         .agg(F.min("place").alias("place"))

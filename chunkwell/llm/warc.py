@@ -9,11 +9,16 @@ Tasks reach the files through Arrow's file systems: local, HDFS, S3, GCS and Azu
 
 from __future__ import annotations
 
+import base64
+import gzip
+import hashlib
 import string
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Mapping
 from datetime import datetime, timezone
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,20 +28,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chunkwell.llm.skew import spread_join
-from chunkwell.llm.texts import text_or_empty
-from chunkwell.llm.warc_records import (
-    Archive,
-    BrokenRecord,
-    Record,
-    compress_record,
-    format_head,
-    payload_digest,
-    split_head,
-)
-from chunkwell.session import materialize
+from chunkwell.session import new_folder, scratch_folder
 from chunkwell.sources.files import Mounts
 from chunkwell.sources.filesystem import Location
 
+GZIP_MAGIC = b"\x1f\x8b\x08"
+VERSION = "WARC/1.1"
+ANY_VERSION = b"WARC/"
+BLANK_LINE = b"\r\n\r\n"
+COMPRESSION_LEVEL = 4
+READ_AHEAD_BYTES = 4 << 20
+STEP_BYTES = 8 << 10
+# Deflate copies at most this many bytes verbatim before it puts in a block header.
+STORED_BLOCK_BYTES = 65_535
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URI = "about:blank"
 MIN_SPLIT_BYTES = 256 << 10
@@ -58,6 +63,20 @@ RECORD = pa.schema(
 )
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in the shared folder, and describe each record as it is read back."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    folder = new_folder(spark, "archives")
+    write_archives(pages, folder)
+    return read_archives(spark, folder, payloads=False).select(
+        F.col("fields")["page-id"].cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("fields")["refers-to-page-id"].cast("long").alias("refers_to"),
+    )
+
+
 def write_archives(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
 ) -> int:
@@ -67,32 +86,38 @@ def write_archives(
     response and the others revisit it. The fields ``Page-ID`` and ``Refers-To-Page-ID`` carry the
     ids. A task renames its archive only when it is whole, so a lost one leaves no records behind.
 
-    Null html is an empty payload, and a null URL is ``about:blank``. A null ``page_id`` is left out
-    and ranks lowest. Repeats of a response's whole row are responses too. Other columns are ignored,
-    and an empty table gives a folder without archives.
+    Null html is an empty payload, a long page is one record, and a null URL is ``about:blank``. A
+    null ``page_id`` is left out of its record and ranks lowest. Repeats of a response's whole row
+    are responses too. Other columns are ignored, and an empty table gives no archives.
     """
     spark = pages.sparkSession
     target = Location(spark, folder)
     if target.exists():
         raise FileExistsError(folder)
+    date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    write = partial(_write_archive, folder=target.qualified(), date=date)
+
     rows = pages.select(
         F.struct(F.col("page_id").cast("long").alias("id"), "url").alias("page"),
-        text_or_empty("html").cast("binary").alias("payload"),
+        F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
     repeated = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(F.max("page").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
+        .where(F.col("copies") > 1)
     )
-    records = spread_join(
-        rows, materialize(repeated, "repeated-payloads"), "digest", "copies", "page", "left"
-    ).selectExpr("page", "nullif(original, page) AS original", "payload")
-
-    date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_archive, folder=target.qualified(), date=date)
-    written = records.mapInArrow(write, "records long").agg(F.sum("records")).first()[0]
-    Location(spark, f"{folder}/_SUCCESS").write_text("")
+    with scratch_folder(spark) as work:
+        repeated.write.parquet(f"{work}/repeated")
+        repeated = spark.read.parquet(f"{work}/repeated")
+        (written,) = (
+            spread_join(rows, repeated, "digest", "copies", by="page", how="left")
+            .select("page", F.nullif("original", "page").alias("original"), "payload")
+            .mapInArrow(write, "records long")
+            .agg(F.sum("records"))
+            .first()
+        )
+    Location(spark, f"{folder}/_SUCCESS").write_bytes(b"")
     return written or 0
 
 
@@ -105,7 +130,8 @@ def read_archives(
     otherwise is an error, as is a damaged or truncated member. For a revisit they are those stated
     of the original. Without ``payloads`` all is read and checked, but that column stays null.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
+    files = spark.read.format("binaryFile").load(path)
+    files = files.select("path", "length").where(F.col("length") > 0)
     total, count = files.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count("*")).first()
     wanted = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
     split_bytes = split_bytes or min(max(total // wanted, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
@@ -219,3 +245,113 @@ def _describe(record: Record) -> dict:
         "payload_digest": digest,
         "payload": payload,
     }
+
+
+class BrokenRecord(ValueError):
+    """No whole WARC record starts at the byte in question."""
+
+
+class Record(NamedTuple):
+    """The record in the bytes from ``start`` up to ``end``. Field names are in lower case."""
+
+    start: int
+    end: int
+    fields: dict[str, str]
+    block: bytes
+
+
+def payload_digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode()
+
+
+def format_head(first_line: str, fields: Mapping[str, object]) -> bytes:
+    """A WARC or HTTP head. Fields without a value are left out."""
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    return "\r\n".join([first_line, *lines]).encode() + BLANK_LINE
+
+
+def split_head(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields of a WARC or HTTP head, and what follows it."""
+    head, _, rest = message.partition(BLANK_LINE)
+    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
+    pairs = (line.partition(":") for line in unfolded.split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in pairs}, rest
+
+
+def compress_record(fields: Mapping[str, object], block: bytes) -> bytes:
+    head = format_head(VERSION, {**fields, "Content-Length": len(block)})
+    return gzip.compress(head + block + BLANK_LINE, COMPRESSION_LEVEL, mtime=0)
+
+
+class Archive:
+    """Reads byte ranges of a file that has one gzip member per record."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size = file, file.size()
+        self._buffer, self._buffer_start = b"", 0
+
+    def records(self, start: int, end: int) -> Iterator[Record]:
+        """The records that start from ``start`` up to ``end``; the last may reach beyond.
+
+        The reader also makes sure that the next range will accept the record after its own. Damage
+        thus always fails one of the two, and is never skipped in silence.
+        """
+        position = self._first_record(start, end) if start else 0
+        if position is None:
+            return
+        while position < end:
+            record = self._record_at(position)
+            position = record.end
+            yield record
+        self._follow(position)
+
+    def _first_record(self, start: int, end: int) -> int | None:
+        for candidate in self._magic_positions(start, end):
+            try:
+                self._follow(candidate)
+            except BrokenRecord:
+                continue
+            return candidate
+        return None
+
+    def _magic_positions(self, start: int, end: int) -> Iterator[int]:
+        for base in range(start, end, STEP_BYTES):
+            window = self._read(base, min(STEP_BYTES, end - base) + len(GZIP_MAGIC) - 1)
+            found = -1
+            while (found := window.find(GZIP_MAGIC, found + 1)) >= 0:
+                yield base + found
+
+    def _follow(self, position: int) -> None:
+        """Decode records for more than the length of a stored block, or to the end of the file.
+
+        A payload may be an archive itself, whose members deflate stores as they are. They pass for
+        records one by one, but no chain of them outlasts the block.
+        """
+        proven = min(position + STORED_BLOCK_BYTES + 1, self._size)
+        while position < proven:
+            position = self._record_at(position).end
+
+    def _record_at(self, start: int) -> Record:
+        inflater, content, position = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray(), start
+        while not inflater.eof:
+            compressed = self._read(position, STEP_BYTES)
+            position += len(compressed)
+            try:
+                content += inflater.decompress(compressed)
+            except zlib.error as error:
+                raise BrokenRecord(f"no gzip member at byte {start}") from error
+            if not compressed or not ANY_VERSION.startswith(content[: len(ANY_VERSION)]):
+                raise BrokenRecord(f"no whole record at byte {start}")
+        fields, rest = split_head(bytes(content))
+        block = rest.removesuffix(BLANK_LINE)
+        if "warc-type" not in fields or fields.get("content-length") != str(len(block)):
+            raise BrokenRecord(f"the member at byte {start} is not exactly one record")
+        return Record(start, position - len(inflater.unused_data), fields, block)
+
+    def _read(self, position: int, length: int) -> bytes:
+        length = min(length, self._size - position)
+        if not 0 <= position - self._buffer_start <= len(self._buffer) - length:
+            ahead = min(READ_AHEAD_BYTES, self._size - position)
+            self._buffer, self._buffer_start = self._file.read_at(ahead, position), position
+        skipped = position - self._buffer_start
+        return self._buffer[skipped : skipped + length]

@@ -9,11 +9,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from chunkwell.llm import queries
-from chunkwell.llm.arrays import as_lists, utf8_of
-from chunkwell.llm.bpe import DEFAULT_TOKENIZER, build_codec, decode_documents, encode_documents
-from chunkwell.llm.transducer import Transducer, compile_lexicon
-from chunkwell.llm.vocabulary import Vocabulary
+from chunkwell.llm.bpe import (
+    DEFAULT_TOKENIZER,
+    Transducer,
+    Vocabulary,
+    build_codec,
+    compile_lexicon,
+    decode_documents,
+    encode_documents,
+    token_round_trip,
+)
+from chunkwell.llm.texts import as_lists, utf8_of
 from tests.llm.corpus import assert_others_kept, documents, frame, odd_documents, prose, words_of
 from tests.support import rows_of
 
@@ -125,4 +131,4 @@ def test_query(spark, sample, library):
         for row in sample.documents
         for ids in ids_by(library, [row["text"]])
     }
-    assert {r[0]: r[1:] for r in queries.token_round_trip(spark, sample.path).collect()} == expected
+    assert {r[0]: r[1:] for r in token_round_trip(spark, sample.path).collect()} == expected

@@ -4,8 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chunkwell.llm import queries
-from chunkwell.llm.language import fit_language_model, gram_counts, identify_languages
+from chunkwell.llm.language import fit_language_model, gram_counts, identify_languages, languages
 from tests.llm.corpus import assert_others_kept, documents, frame, odd_documents, prose
 from tests.support import rows_of
 
@@ -57,6 +56,6 @@ def test_a_model_of_no_documents_knows_no_language(spark):
 
 def test_query_on_held_out_documents(spark, sample):
     truth = {row["doc_id"]: row["lang"] for row in sample.documents}
-    rows = rows_of(queries.languages(spark, sample.path))
+    rows = rows_of(languages(spark, sample.path))
     assert len(rows) == len(truth)
     assert np.mean([r["lang_pred"] == truth[r["doc_id"]] for r in rows if r["held_out"]]) >= 0.97

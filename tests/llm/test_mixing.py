@@ -5,9 +5,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chunkwell.llm import queries
-from chunkwell.llm.mix_schedule import Schedule, capped_targets, permute
-from chunkwell.llm.mixing import mix_sources, repeating_weights
+from chunkwell.llm.mixing import (
+    Schedule,
+    capped_targets,
+    mix_sources,
+    permute,
+    repeating_weights,
+    source_mix,
+)
 from tests.llm.corpus import assert_others_kept, documents, frame, odd_documents, words_of
 from tests.llm.models import reshared_targets
 from tests.support import grouped, rows_of
@@ -82,9 +87,9 @@ def test_odd_rows_mix_alike_in_any_partitioning(spark, no_broadcast):
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
-    mix = queries.standard_mix(frame(spark, []))
+    mix = mix_sources(frame(spark, []), repeating_weights(5, 2, 1), 1.5, 2)
     assert rows_of(mix.usage()) == rows_of(mix.blocks()) == rows_of(mix.documents()) == []
 
 
 def test_query(spark, sample):
-    assert_meets_targets(rows_of(queries.source_mix(spark, sample.path)), sample.documents)
+    assert_meets_targets(rows_of(source_mix(spark, sample.path)), sample.documents)

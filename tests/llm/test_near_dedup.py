@@ -7,10 +7,15 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chunkwell.llm import near_links, queries
-from chunkwell.llm.components import connected_components
-from chunkwell.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
-from chunkwell.llm.sketches import Similarity, Tile
+from chunkwell.llm import near_dedup
+from chunkwell.llm.near_dedup import (
+    Similarity,
+    Tile,
+    connected_components,
+    drop_near_duplicates,
+    mark_near_duplicates,
+    near_duplicates,
+)
 from tests.llm import models
 from tests.llm.corpus import assert_others_kept, documents, edited, frame, odd_documents, prose
 from tests.support import rows_of
@@ -49,19 +54,20 @@ def test_settings_that_would_lose_links_are_refused():
         Similarity(sketch_size=8)
 
 
-def test_components_of_long_paths_and_hubs(spark, no_broadcast):
+def test_components_of_long_paths_and_hubs(spark, no_broadcast, tmp_path):
     order = random.Random(0).sample(range(400), 400)
     links = [*zip(order[:20], order[1:21]), *((order[30], other) for other in order[31:])]
     table = pa.table(list(zip(*links)), ["node", "root"])
-    roots = dict(connected_components(spark.createDataFrame(table)).collect())
+    roots = dict(connected_components(spark.createDataFrame(table), str(tmp_path)).collect())
     assert models.components(400, list(roots.items())) == models.components(400, links)
     assert not roots.keys() & roots.values()
 
 
-@pytest.mark.parametrize("block_texts", [7, near_links.BLOCK_TEXTS])
-def test_components_are_those_of_comparing_all_pairs(request, spark, block_texts):
+@pytest.mark.parametrize("block_texts", [7, near_dedup.BLOCK_TEXTS])
+def test_components_are_those_of_comparing_all_pairs(request, spark, monkeypatch, block_texts):
     if block_texts == 7:
         request.getfixturevalue("no_broadcast")
+        monkeypatch.setattr(near_dedup, "MAX_BROADCAST_KEYS", 0)
     rows = documents(random.Random(1).sample(hard_texts(), len(hard_texts()))) + odd_documents()
     marked = mark_near_duplicates(frame(spark, rows), block_texts=block_texts)
     assert Counter(marked.collect()) == models.near_duplicates(rows)
@@ -69,9 +75,9 @@ def test_components_are_those_of_comparing_all_pairs(request, spark, block_texts
 
 def test_hot_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
     """Near copies, and texts that only share a long passage, each go to about one tile."""
-    base, passage, sent, compare = prose(20, 300), prose(21, 160), [], near_links._compare
+    base, passage, sent, compare = prose(20, 300), prose(21, 160), [], near_dedup._compare
     monkeypatch.setattr(
-        near_links, "_compare", lambda rows, *rest: sent.append(rows.count()) or compare(rows, *rest)
+        near_dedup, "_compare", lambda rows, *rest: sent.append(rows.count()) or compare(rows, *rest)
     )
     texts = [edited(base, 1, n) for n in range(400)] + [base] * 400
     texts += [f"{passage} {numbered(100 * n, 40)}" for n in range(400)]
@@ -91,5 +97,5 @@ def test_an_empty_table(spark):
 
 
 def test_query(spark, sample):
-    marked = queries.near_duplicates(spark, sample.path)
+    marked = near_duplicates(spark, sample.path)
     assert Counter(marked.collect()) == models.near_duplicates(sample.documents)

@@ -8,15 +8,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chunkwell.llm import queries
 from chunkwell.llm.personal_data import (
+    Example,
+    Lattice,
+    Segment,
+    SegmentCrf,
     find_personal_data,
+    made_up_examples,
+    personal_data_spans,
     redacted_text,
     spans_of_texts,
     standard_span_model,
 )
-from chunkwell.llm.personal_examples import made_up_examples
-from chunkwell.llm.segment_crf import Example, Lattice, Segment, SegmentCrf
 from tests.llm.corpus import assert_others_kept, documents, frame, odd_documents, prose
 from tests.llm.models import pattern_spans
 from tests.support import rows_of
@@ -132,7 +135,7 @@ def test_odd_rows_and_redaction(spark):
 
 def test_query_leaves_plain_prose_alone(spark, sample):
     texts = {row["doc_id"]: row["text"] for row in sample.documents}
-    for row in rows_of(queries.personal_data(spark, sample.path)):
+    for row in rows_of(personal_data_spans(spark, sample.path)):
         text, listed = texts.pop(row["doc_id"]), set(filter(None, row["spans"].split(",")))
         base = {":".join(map(str, span)) for span in pattern_spans(text)}
         assert base <= listed

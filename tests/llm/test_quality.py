@@ -8,15 +8,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chunkwell.llm import queries
-from chunkwell.llm.line_crf import LineCrf
 from chunkwell.llm.quality import (
     UNTRAINED,
+    LineCrf,
     assess_quality,
     content_text,
     drop_low_quality,
     fit_line_labeller,
     measure_texts,
+    quality_verdicts,
 )
 from tests.llm.corpus import assert_others_kept, documents, frame, labels, odd_documents, prose
 from tests.llm.models import quality_counts
@@ -93,7 +93,7 @@ def test_an_empty_table(spark):
 
 
 def test_query_agrees_with_the_labels(spark, sample):
-    rows = {row["doc_id"]: row for row in rows_of(queries.quality_verdicts(spark, sample.path))}
+    rows = {row["doc_id"]: row for row in rows_of(quality_verdicts(spark, sample.path))}
     assert all(quality_counts(d["text"]).items() <= rows[d["doc_id"]].items() for d in sample.documents)
     judged = [(rows[label["doc_id"]], label["quality"]) for label in sample.labels]
     assert np.mean([row["kept"] == good for row, good in judged if not row["base_failed"]]) >= 0.99

@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chunkwell.llm import best_fit, queries
-from chunkwell.llm.sharding import assign_shards, write_shards
+from chunkwell.llm import sharding
+from chunkwell.llm.sharding import assign_shards, balanced_shards, write_shards
 from tests.llm.corpus import assert_others_kept, documents, frame, odd_documents, prose
 from tests.llm.models import best_fit_decreasing
 from tests.support import grouped, plan_of, rows_of
@@ -15,7 +15,7 @@ from tests.support import grouped, plan_of, rows_of
 SIZES = st.lists(st.integers(1, 60), max_size=120)
 
 
-def bins_of(runs: list[best_fit.Run]) -> list[list[int]]:
+def bins_of(runs: list[sharding.Run]) -> list[list[int]]:
     bins = grouped(runs, lambda run: run.shard)
     return [[r.size for r in bins[n] for _ in range(r.first, r.last + 1)] for n in range(len(bins))]
 
@@ -30,13 +30,13 @@ def assert_laid_out(rows: list[dict]) -> None:
 
 @given(SIZES, st.integers(1, 150))
 def test_runs_pack_as_single_items_would(sizes, capacity):
-    runs = best_fit.pack(list(Counter(sizes).items()), capacity)
+    runs = sharding.pack(list(Counter(sizes).items()), capacity)
     assert bins_of(runs) == best_fit_decreasing(sizes, capacity)
 
 
 @given(SIZES, st.integers(1, 9))
 def test_even_packing_keeps_to_its_bins(sizes, bins):
-    loads = list(map(sum, bins_of(best_fit.pack_evenly(list(Counter(sizes).items()), bins))))
+    loads = list(map(sum, bins_of(sharding.pack_evenly(list(Counter(sizes).items()), bins))))
     assert len(loads) <= bins and sum(loads) == sum(sizes)
     assert all(load <= sum(sizes) / bins + max(sizes) for load in loads)
 
@@ -44,9 +44,9 @@ def test_even_packing_keeps_to_its_bins(sizes, bins):
 def test_the_tree_stays_balanced():
     tree = None
     for room in range(2000):
-        tree = best_fit._insert(tree, (room, room))
+        tree = sharding._insert(tree, (room, room))
     for room in range(500, 1500):
-        tree, found = best_fit._pop_tightest(tree, 500)
+        tree, found = sharding._pop_tightest(tree, 500)
         assert found == (room, room)
     assert tree.height <= 1.45 * math.log2(1000)
 
@@ -77,7 +77,7 @@ def test_other_groups_and_empty_tables(spark):
 
 
 def test_query_fills_eight_shards_evenly_without_moving_texts(spark, sample, no_broadcast):
-    result = queries.balanced_shards(spark, sample.path)
+    result = balanced_shards(spark, sample.path)
     assert "struct(doc_id" not in plan_of(result)
     texts = {row["doc_id"]: row["text"] for row in sample.documents}
     rows = [row | {"text": texts.pop(row["doc_id"])} for row in rows_of(result)]

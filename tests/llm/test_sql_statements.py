@@ -6,13 +6,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from chunkwell.llm import queries, queries_sql
+from chunkwell.llm import exact_dedup, personal_data
 from tests.llm.corpus import DOCUMENT, documents, odd_documents
 from tests.support import Tables
 
 STATED = [
-    (queries.personal_data, queries_sql.PATTERN_SPANS),
-    (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES),
+    (personal_data.personal_data_spans, personal_data.PATTERN_SPANS_SQL),
+    (exact_dedup.exact_duplicates, exact_dedup.EXACT_DUPLICATES_SQL),
 ]
 
 

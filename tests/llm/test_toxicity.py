@@ -6,10 +6,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chunkwell.llm import queries, recurrent
-from chunkwell.llm.toxicity import WINDOW_WORDS, Windows, fit_toxicity_model, score_toxicity
+from chunkwell.llm.toxicity import (
+    WINDOW_WORDS,
+    Windows,
+    fit_toxicity_model,
+    initial_weights,
+    network_gradients,
+    network_logits,
+    plain_words,
+    score_toxicity,
+    toxicity_scores,
+)
 from chunkwell.llm.training import labelled_sample
-from chunkwell.llm.word_inputs import plain_words
 from tests.llm.corpus import assert_others_kept, documents, frame, labels, odd_documents, prose
 from tests.support import rows_of
 
@@ -33,16 +41,16 @@ def model(spark):
 
 def test_gradients_are_those_of_the_loss():
     random = np.random.default_rng(0)
-    shapes = recurrent.initial_weights(random, 3, 2)
+    shapes = initial_weights(random, 3, 2)
     weights = {name: random.normal(size=value.shape) for name, value in shapes.items()}
     inputs, truth = random.normal(size=(5, 3, 4)), np.array([0.0, 1, 1, 0])
     present = np.arange(5)[:, None] < [5, 3, 1, 4]
 
     def loss() -> float:
-        logits = recurrent.logits(weights, inputs, present)
+        logits = network_logits(weights, inputs, present)
         return np.mean(np.logaddexp(0, logits) - truth * logits)
 
-    (gradients, d_inputs), before = recurrent.gradients(weights, inputs, present, truth), loss()
+    (gradients, d_inputs), before = network_gradients(weights, inputs, present, truth), loss()
     for values, gradient in [(inputs, d_inputs), *((weights[n], gradients[n]) for n in weights)]:
         for cell in np.ndindex(values.shape):
             values[cell] += 1e-7
@@ -90,7 +98,7 @@ def test_the_sample_keeps_its_bounds_and_rare_labels(spark):
 
 
 def test_query_ranks_held_out_documents(spark, sample):
-    rows = rows_of(queries.toxicity_scores(spark, sample.path))
+    rows = rows_of(toxicity_scores(spark, sample.path))
     assert len(rows) == len(sample.documents)
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
     truth = {row["doc_id"]: row["toxic"] for row in sample.labels}

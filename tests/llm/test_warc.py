@@ -11,9 +11,15 @@ from itertools import accumulate
 import pyarrow as pa
 import pytest
 
-from chunkwell.llm import queries
-from chunkwell.llm.warc import read_archives, write_archives
-from chunkwell.llm.warc_records import GZIP_MAGIC, Archive, BrokenRecord, compress_record
+from chunkwell.llm.warc import (
+    GZIP_MAGIC,
+    Archive,
+    BrokenRecord,
+    archive_round_trip,
+    compress_record,
+    read_archives,
+    write_archives,
+)
 from tests.llm.corpus import frame, prose
 from tests.support import grouped, rows_of
 
@@ -112,4 +118,4 @@ def test_query(spark, sample):
         (page["page_id"], len(page["html"].encode()), digest_of(page["html"]), "response", None)
         for page in sample.pages
     ]
-    assert sorted(queries.archive_round_trip(spark, sample.path).collect()) == sorted(expected)
+    assert sorted(archive_round_trip(spark, sample.path).collect()) == sorted(expected)
