@@ -1,8 +1,8 @@
 """From a raw corpus to token ids: filter, deduplicate twice, mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and all
-but the last return the columns of ``documents``. Each result is written to the shared folder and read
-back, so no stage is computed twice and a lost executor costs only its running tasks.
+but the last return the columns of ``documents``. Each result is written to the shared folder and
+read back, so no stage is computed twice and a lost executor costs only its running tasks.
 """
 
 from __future__ import annotations
@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from chunkwell.llm.bpe import build_codec, encode_documents
 from chunkwell.llm.exact_dedup import drop_exact_duplicates
+from chunkwell.llm.mixing import mix_sources, repeating_weights
 from chunkwell.llm.near_dedup import drop_near_duplicates
-from chunkwell.llm.quality import drop_low_quality
-from chunkwell.llm.queries import standard_labeller, standard_mix
-from chunkwell.session import materialize
-from chunkwell.sources.tables import read_table
+from chunkwell.llm.quality import drop_low_quality, fit_line_labeller
+from chunkwell.llm.training import is_held_out
+from chunkwell.session import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, too repetitive or mostly boilerplate, and so null and empty texts."""
-    return drop_low_quality(docs, standard_labeller(docs, sf_dir))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return drop_low_quality(docs, fit_line_labeller(docs, labels.where(~is_held_out())))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +36,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each time that the mix reads a document, cut to the words read; none if wordless."""
-    mixed = standard_mix(docs).documents()
+    """A row for each time that the mix reads a document, cut to the words read; none if wordless.
+
+    The mix has 150% of all words. The sorted sources weigh 5, 2 and 1 in turn, and none is read
+    more than twice.
+    """
+    mixed = mix_sources(docs, repeating_weights(5, 2, 1), ratio=1.5, max_epochs=2).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -57,7 +62,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. An empty table gives an empty result."""
-    docs = read_table(spark, sf_dir, "documents", spread=True)
+    folder = new_folder(spark, "pipeline")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
