@@ -4,32 +4,38 @@ import sys
 
 from pyspark import cloudpickle
 
-from chunkwell.embedders import Embedder, HashingEmbedder, HostedEmbedder, LatentEmbedder
-from chunkwell.jobs.feeds import add_chunks
-from chunkwell.jobs.indexing import build_index
-from chunkwell.jobs.ingest import ingest_files, ingest_texts
-from chunkwell.jobs.maintenance import compact, delete_documents
+from chunkwell.embedders import (
+    Embedder,
+    HashingEmbedder,
+    HostedEmbedder,
+    LatentEmbedder,
+    PretrainedEmbedder,
+)
+from chunkwell.jobs.ingest import add_chunks, ingest_files, ingest_texts
+from chunkwell.jobs.maintenance import build_index, compact, delete_documents
 from chunkwell.jobs.retrieval import retrieve
 from chunkwell.operators.chunking import Chunker
-from chunkwell.session import build_session
+from chunkwell.session import SETTINGS, prepare_session
 from chunkwell.store import Store
 
 # Tasks receive this package's functions by value, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
+    "SETTINGS",
     "Chunker",
     "Embedder",
     "HashingEmbedder",
     "HostedEmbedder",
     "LatentEmbedder",
+    "PretrainedEmbedder",
     "Store",
     "add_chunks",
     "build_index",
-    "build_session",
     "compact",
     "delete_documents",
     "ingest_files",
     "ingest_texts",
+    "prepare_session",
     "retrieve",
 ]

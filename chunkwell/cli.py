@@ -5,20 +5,22 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from chunkwell import defaults
 from chunkwell.embedders import Embedder, HashingEmbedder, HostedEmbedder, LatentEmbedder
-from chunkwell.jobs.indexing import build_index
 from chunkwell.jobs.ingest import ingest_files
-from chunkwell.jobs.maintenance import compact, delete_documents
+from chunkwell.jobs.maintenance import build_index, compact, delete_documents
 from chunkwell.jobs.retrieval import retrieve
-from chunkwell.session import build_session
+from chunkwell.session import SETTINGS
 from chunkwell.store import Store
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure is raised, and so ends the process with an error."""
     options = _parser().parse_args(arguments)
-    options.run(Store(build_session(), options.store), options)
+    spark = SparkSession.builder.appName("chunkwell").config(map=SETTINGS).getOrCreate()
+    options.run(Store(spark, options.store), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -84,13 +86,22 @@ def _add(store: Store, options: argparse.Namespace) -> None:
 
 
 def _query(store: Store, options: argparse.Namespace) -> None:
-    embedder = _embedder(store, options)
-    hits = retrieve(store, options.text, options.top_k, embedder=embedder, probes=options.probes)
+    hits = retrieve(
+        store,
+        options.text,
+        options.top_k,
+        embedder=_embedder(store, options),
+        probes=options.probes,
+        decode_metadata=True,
+    )
     for hit in sorted(hits.collect(), key=lambda hit: hit.rank):
         score = (
             "none" if hit.similarity is None else f"{hit.similarity:.{defaults.SCORE_DECIMALS}f}"
         )
-        print(f"#{hit.rank}  similarity {score}\n{hit.chunk_text}\n{hit.metadata}\n")
+        print(f"#{hit.rank}  similarity {score}\n{hit.chunk_text}")
+        for key, value in sorted((hit.metadata or {}).items()):
+            print(f"  {key}: {value.toPython()}")
+        print()
 
 
 def _delete(store: Store, options: argparse.Namespace) -> None:

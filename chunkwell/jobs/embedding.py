@@ -1,24 +1,26 @@
-"""Jobs that give chunks their vectors."""
+"""Embedding where every call costs: through a cache, and through a rate-limited service."""
 
 from __future__ import annotations
 
-from datetime import datetime
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder, HostedEmbedder
-from chunkwell.functions.text import digest, time_literal
-from chunkwell.jobs.indexing import write_index
-from chunkwell.jobs.writes import write_vectors
-from chunkwell.operators.centroids import train_centroids
-from chunkwell.operators.embedding import request_embeddings, with_embedding
+from chunkwell.embedders import (
+    DEFAULT_EMBEDDER,
+    Embedder,
+    HostedEmbedder,
+    request_embeddings,
+    with_embedding,
+)
 from chunkwell.operators.joins import salted_join
-from chunkwell.operators.upserts import merge_embeddings
-from chunkwell.sources.tables import write_table
-from chunkwell.store import CENTROIDS, CHUNKS, EMBEDDINGS, INDEX, Store
-from chunkwell.store.schema import COUNT, TIME, VECTOR, Table, required
+from chunkwell.session import scratch_folder
+from chunkwell.sources.filesystem import Location
+from chunkwell.store import COUNT, ID, TEXT, TIME, VECTOR, Store, Table, optional, required
+
+RECORDS_PER_WAVE = 100_000
 
 CACHE = Table(
     name="cache",
@@ -32,36 +34,28 @@ CACHE = Table(
     ),
 )
 
+SERVICE_ANSWERS = Table(
+    name="answers",
+    comment="What an embedding service made of each record",
+    key=("record_id",),
+    columns=(
+        required("record_id", ID, "The record whose text was sent"),
+        required("batch_id", ID, "The records that succeed or fail together"),
+        optional("embedding", VECTOR, "Null if there is an error"),
+        optional("error", TEXT, "Why the text has no vector"),
+    ),
+)
 
-def backfill_vectors(store: Store, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
-    """Embed just the chunks that lack a vector. Returns the new vectors."""
-    with store.transaction() as draft:
-        draft.use_embedder(embedder)
-        missing = draft.chunks.selectExpr(
-            "id AS chunk_id",
-            "chunk_text",
-            f"{time_literal(datetime.now())} AS created_at",
-            "'inserted' AS action",
-        ).join(draft.embeddings, "chunk_id", "left_anti")
-        return write_vectors(draft, with_embedding(missing, embedder))
-
-
-def reembed_store(store: Store, embedder: Embedder) -> DataFrame:
-    """Replace every vector with one of another model. Returns them, each with its ``action``.
-
-    The vectors, the recorded model and a retrained index become visible in one commit, so no
-    reader sees a mix and searches with the old model are refused from then on.
-    """
-    with store.transaction() as draft:
-        now = f"{time_literal(datetime.now())} AS first_arrived_at"
-        texts = draft.read(CHUNKS, spread=True).selectExpr("id AS chunk_id", "chunk_text", now)
-        texts = merge_embeddings(draft.embeddings, texts)
-        draft.use_embedder(embedder, replacing=True)
-        vectors = draft.replace(EMBEDDINGS, with_embedding(texts, embedder).drop("chunk_text"))
-        if draft.has(INDEX):
-            lists = max(draft.read(CENTROIDS).count(), 1)
-            write_index(draft, train_centroids(vectors, lists, embedder.dimension))
-    return vectors
+FAILED_BATCHES = Table(
+    name="failed_batches",
+    comment="The batches in which a text got no vector",
+    key=("batch_id",),
+    columns=(
+        required("batch_id", ID, "None of its records counts as embedded"),
+        required("n_failed", COUNT, "Texts without a vector"),
+        required("reason", TEXT, "The error of one of them"),
+    ),
+)
 
 
 def embed_with_cache(
@@ -72,11 +66,11 @@ def embed_with_cache(
     ``chunks`` has ``delivery_id``, ``chunk_index``, ``chunk_text`` and ``added_at``. Returns the
     chunks with their ``embedding``, and the entries added to the cache.
     """
-    keyed = chunks.withColumn("text_digest", F.expr(digest("chunk_text")))
-    texts = keyed.groupBy("text_digest").agg(
-        F.expr("first(chunk_text) AS chunk_text"),
-        F.expr("bigint(length(first(chunk_text))) AS n_chars"),
-        F.expr("min(added_at) AS first_seen_at"),
+    keyed = chunks.withColumn("text_digest", F.unhex(F.sha2("chunk_text", 256)))
+    texts = (
+        keyed.groupBy("text_digest")
+        .agg(F.first("chunk_text").alias("chunk_text"), F.min("added_at").alias("first_seen_at"))
+        .withColumn("n_chars", F.length("chunk_text"))
     )
     with cache.transaction() as draft:
         draft.use_embedder(embedder)
@@ -87,22 +81,50 @@ def embed_with_cache(
     return embedded.drop("text_digest"), added
 
 
-def embed_batches(feed: DataFrame, service: HostedEmbedder, folder: str) -> DataFrame:
+def embed_batches(
+    results: Store,
+    feed: DataFrame,
+    service: HostedEmbedder,
+    records_per_wave: int = RECORDS_PER_WAVE,
+) -> DataFrame:
     """Embed each distinct record through a service. A text without a vector fails its batch.
 
-    The answers are written to ``folder/answers`` as they come, so that no later step asks again,
-    and the failed batches with their reason to ``folder/failed_batches``.
+    The answers are committed to ``SERVICE_ANSWERS`` in ``results`` in waves of about
+    ``records_per_wave``, so a lost task or a stop repeats the calls of one wave at most. The same
+    call goes on after a stop, and asks again only where the service was unavailable. The failed
+    batches go to ``FAILED_BATCHES``.
     """
-    records = feed.select("record_id", "batch_id", "chunk_text").distinct()
-    answers = request_embeddings(records, service, "record_id").drop("chunk_text")
-    answers = write_table(answers, f"{folder}/answers")
-    failed = answers.where("error IS NOT NULL").groupBy("batch_id").agg(
-        F.expr("count(*) AS n_failed"), F.expr("min(error) AS reason")
+    spark = results.spark
+    is_final = F.isnull("error") | F.col("error").startswith("refused")
+    waves = max(math.ceil(feed.count() / records_per_wave), 1)
+    pending = (
+        feed.select("record_id", "batch_id", "chunk_text")
+        .dropDuplicates(["record_id"])
+        .join(results.snapshot().read(SERVICE_ANSWERS).where(is_final), "record_id", "left_anti")
+        .withColumn("wave", F.pmod(F.xxhash64("record_id"), F.lit(waves)))
     )
-    failed = write_table(failed, f"{folder}/failed_batches")
-    return salted_join(answers, failed, ["batch_id"], ["record_id"], "left").selectExpr(
+    with scratch_folder(spark) as work:
+        pending.hint("rebalance", "wave").write.partitionBy("wave").parquet(f"{work}/pending")
+        for wave in Location(spark, f"{work}/pending").children():
+            if wave.startswith("wave="):
+                records = spark.read.parquet(f"{work}/pending/{wave}")
+                answers = request_embeddings(records, service, "record_id").drop("chunk_text")
+                with results.transaction() as draft:
+                    draft.use_embedder(service)
+                    draft.upsert(SERVICE_ANSWERS, answers)
+
+    with results.transaction() as draft:
+        answers = draft.read(SERVICE_ANSWERS)
+        failed = (
+            answers.where(F.isnotnull("error"))
+            .groupBy("batch_id")
+            .agg(F.count("*").alias("n_failed"), F.min("error").alias("reason"))
+        )
+        failed = draft.replace(FAILED_BATCHES, failed)
+    is_sound = F.isnull("reason")
+    return salted_join(answers, failed, ["batch_id"], ["record_id"], "left").select(
         "record_id",
         "batch_id",
-        "if(reason IS NULL, 'embedded', 'failed') AS status",
-        "if(reason IS NULL, embedding, NULL) AS embedding",
+        F.when(is_sound, "embedded").otherwise("failed").alias("status"),
+        F.when(is_sound, F.col("embedding")).alias("embedding"),
     )

@@ -1,4 +1,4 @@
-"""Loading whole files: from a file system, from a table of texts, or from a log of deliveries."""
+"""Loading a store: with files, tables of texts, logs of deliveries, and chunks made elsewhere."""
 
 from __future__ import annotations
 
@@ -8,34 +8,49 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkwell.defaults import CHUNK_OVERLAP, CHUNK_SIZE
 from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder
-from chunkwell.functions.text import file_name, time_literal
-from chunkwell.jobs.writes import Changes, remove_requested, write_texts
-from chunkwell.operators.chunking import DEFAULT_CHUNKER, Chunker, check_settings
-from chunkwell.operators.deletes import WHOLE_DOCUMENT, outliving
-from chunkwell.operators.metadata import chunk_with_metadata
-from chunkwell.operators.ranking import first_per_group
-from chunkwell.operators.upserts import NAMED_POSITION
+from chunkwell.expressions import json_string, with_parsed
+from chunkwell.jobs.writes import (
+    NAMED_POSITION,
+    STAGED_ARRIVAL,
+    Changes,
+    latest_arrivals,
+    remove_requested,
+    stamped,
+    write_chunks,
+    write_documents,
+    write_staged,
+    write_texts,
+    write_vectors,
+)
+from chunkwell.operators.chunking import (
+    DEFAULT_CHUNKER,
+    Chunker,
+    check_settings,
+    chunk_with_metadata,
+)
+from chunkwell.operators.joins import salted_join
 from chunkwell.operators.validation import (
-    ACCEPTED,
     judge_deliveries,
-    loadable_deliveries,
-    refused_deliveries,
+    judge_records,
+    judge_staged,
+    judge_transactions,
+    judge_vectors,
+    triage_deliveries,
 )
-from chunkwell.session import concurrently, materialize, scratch_folder, work_table
+from chunkwell.session import concurrently, scratch_folder
 from chunkwell.sources.files import Paths, read_text_files
-from chunkwell.store import Store, Transaction
-from chunkwell.store.schema import ID, Table, required
+from chunkwell.store import ID, Store, Table, Transaction, required
 
 log = logging.getLogger(__name__)
 
 DELIVERIES_PER_COMMIT = 1_000_000
+FEED_ARRIVAL = {"received_at": "arrived_at", "record_id": "arrival_id"}
 
 PROGRESS = Table(
     name="progress",
@@ -68,22 +83,24 @@ def ingest_files(
     reuse_vectors: bool = False,
     loaded_at: datetime | None = None,
 ) -> FileLoad:
-    """Read, chunk, embed and store text files and folders of them.
+    """Read, chunk, embed and store text files and folders of them, or a table of their ``path``.
 
     ``metadata`` is added to every chunk. Files that are not UTF-8 go to the report
     ``undecodable_files``. A path that does not exist fails the load before anything is written.
     """
-    settings = _settings(chunk_size, chunk_overlap, loaded_at)
+    spark = store.spark
+    settings = _as_delivery(chunk_size, chunk_overlap, loaded_at)
     options = {"prune_stale": prune_stale, "reuse_vectors": reuse_vectors}
-    with scratch_folder(store.spark), store.transaction() as draft:
-        files = read_text_files(store.spark, paths, relative_to).selectExpr("*", *settings)
-        files = files.withColumn("metadata", F.lit(json.dumps(metadata)))
-        rows = materialize(_arrivals(files, chunker, "valid", outer=True), "chunks")
+    with scratch_folder(spark) as work, store.transaction() as draft:
+        files = read_text_files(spark, paths, relative_to)
+        files = files.withColumns({**settings, "metadata": F.lit(json.dumps(metadata))})
+        rows = _arrivals(files, chunker, work, "valid", outer=True)
+        invalid = rows.where(~F.col("valid")).select("filepath")
         processed, undecodable, changes = concurrently(
-            store.spark,
-            rows.where("coalesce(chunk_index, 0) = 0").count,
-            lambda: draft.set_aside("undecodable_files", rows.where("NOT valid")[["filepath"]]),
-            lambda: write_texts(draft, rows.where("chunk_index IS NOT NULL"), embedder, **options),
+            spark,
+            rows.where(F.coalesce("chunk_index", F.lit(0)) == 0).count,
+            lambda: draft.set_aside("undecodable_files", invalid),
+            lambda: write_texts(draft, rows.where(F.isnotnull("chunk_index")), embedder, **options),
         )
     log.info("Processed %d file(s) into %s", processed, store.path)
     return FileLoad(processed, undecodable, changes)
@@ -103,16 +120,20 @@ def ingest_texts(
 ) -> Changes:
     """Chunk, embed and store a table of ``filepath``, ``text`` and, optionally, JSON ``metadata``.
 
-    A text without chunks stores nothing, not even a document. The separator is set on ``chunker``.
+    Of several rows with one path, a hash picks one whole text. A text without chunks stores
+    nothing, not even a document. The separator is set on ``chunker``.
     """
-    metadata = "metadata" if "metadata" in texts.columns else "string(NULL) AS metadata"
-    texts = texts.selectExpr(
-        "filepath", "text", metadata, *_settings(chunk_size, chunk_overlap, loaded_at)
-    )
-    with store.transaction() as draft:
-        return _load(
-            draft, texts, chunker, embedder, prune_stale=prune_stale, reuse_vectors=reuse_vectors
-        )
+    settings = _as_delivery(chunk_size, chunk_overlap, loaded_at)
+    if "metadata" not in texts.columns:
+        texts = texts.withColumn("metadata", F.lit(None).cast("string"))
+    texts = texts.select("filepath", "text", "metadata")
+    if not texts.groupBy("filepath").count().where(F.col("count") > 1).isEmpty():
+        by_lot = Window.partitionBy("filepath").orderBy(F.xxhash64("text", "metadata"))
+        texts = texts.withColumn("place", F.row_number().over(by_lot)).where(F.col("place") == 1)
+    options = {"prune_stale": prune_stale, "reuse_vectors": reuse_vectors}
+    with scratch_folder(store.spark) as work, store.transaction() as draft:
+        arrivals = _arrivals(texts.withColumns(settings), chunker, work)
+        return write_texts(draft, arrivals, embedder, **options)
 
 
 def load_deliveries(
@@ -173,14 +194,20 @@ def load_resumably(
     embeds none of the recorded ones again.
     """
     pending = deliveries.join(store.snapshot().read(PROGRESS), "delivery_id", "left_anti")
-    for after, until in pairwise([None, *_slice_ends(pending, deliveries_per_commit)]):
-        due = pending.where(f"added_at <= {time_literal(until)}")
-        if after:
-            due = due.where(f"added_at > {time_literal(after)}")
+    count, last = pending.agg(F.count("*"), F.max("added_at")).first()
+    slices = math.ceil(count / deliveries_per_commit)
+    ends = {last} if count else set()
+    if shares := [step / slices for step in range(1, slices)]:
+        ends.update(pending.agg(F.percentile_approx("added_at", shares)).first()[0])
+
+    is_done = F.lit(False)
+    for end in sorted(ends):
+        is_due = F.col("added_at") <= F.lit(end.isoformat()).cast("timestamp_ntz")
+        due, is_done = pending.where(is_due & ~is_done), is_due
         with store.transaction() as draft:
             _load_log(draft, due, chunker, embedder, out_of_order=True)
             draft.append(PROGRESS, due.select("delivery_id").distinct())
-        log.info("Committed the deliveries up to %s", until)
+        log.info("Committed the deliveries up to %s", end)
 
 
 def replay_log(
@@ -196,40 +223,139 @@ def replay_log(
     No history is stepped through. What was stored falls to any request that names it, and a
     delivered chunk lasts exactly if it came after the last such request.
     """
-    whole = delete_requests.where(WHOLE_DOCUMENT)
-    single = delete_requests.where(f"NOT {WHOLE_DOCUMENT}")
-    arrivals = _arrivals(loadable_deliveries(deliveries), chunker)
-    with work_table(arrivals, "chunks") as arrivals, store.transaction() as draft:
-        draft.set_aside("refused_deliveries", refused_deliveries(deliveries))
+
+    def outliving(arrivals: DataFrame, requests: DataFrame, key: list[str]) -> DataFrame:
+        last = requests.groupBy(*key).agg(F.max("requested_at").alias("deleted_at"))
+        return (
+            salted_join(arrivals, last, key, ["arrival_id", "chunk_index"], "left")
+            .where(F.isnull("deleted_at") | (F.col("arrived_at") > F.col("deleted_at")))
+            .drop("deleted_at")
+        )
+
+    whole = delete_requests.where(F.isnull("chunk_index"))
+    single = delete_requests.where(F.isnotnull("chunk_index"))
+    loadable, refused = triage_deliveries(deliveries)
+    with scratch_folder(store.spark) as work, store.transaction() as draft:
+        arrivals = _arrivals(loadable, chunker, work)
+        draft.set_aside("refused_deliveries", refused)
         remove_requested(draft, delete_requests)
         files = outliving(arrivals, whole, ["filepath"])
         return write_texts(draft, outliving(files, single, NAMED_POSITION), embedder, files)
 
 
-def _settings(chunk_size: int, chunk_overlap: int, loaded_at: datetime | None) -> list[str]:
-    """The columns that make a text a delivery. Of two texts under one path, a hash picks one."""
-    check_settings(chunk_size, chunk_overlap)
-    return [
-        f"{chunk_size:d} AS chunk_size",
-        f"{chunk_overlap:d} AS chunk_overlap",
-        f"{time_literal(loaded_at or datetime.now())} AS added_at",
-        "xxhash64(text) AS delivery_id",
-    ]
+def add_chunks(store: Store, feed: DataFrame, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+    """Embed and store ready-made chunks, each ``batch_id`` wholly or not at all.
+
+    ``feed`` has ``chunk_text`` and JSON ``metadata`` that names the file and the position. Without
+    ``record_id``, ``batch_id`` and ``received_at`` it is one batch that arrives now. Returns each
+    batch's outcome, which also goes to the report ``batches``. An empty feed writes nothing.
+    """
+    implied = {
+        "record_id": F.xxhash64("chunk_text", "metadata"),
+        "batch_id": F.lit(0).cast("long"),
+        "received_at": F.lit(datetime.now().isoformat()).cast("timestamp_ntz"),
+    }
+    absent = (value.alias(name) for name, value in implied.items() if name not in feed.columns)
+    records = judge_records(feed.select("*", *absent))
+    if feed.isEmpty():
+        return judge_transactions(records, "batch_id", NAMED_POSITION)
+    with scratch_folder(store.spark) as work, store.transaction() as draft:
+        records.write.parquet(f"{work}/records")
+        records = store.spark.read.schema(records.schema).parquet(f"{work}/records")
+        batches = judge_transactions(records, "batch_id", NAMED_POSITION)
+        batches = draft.set_aside("batches", batches)
+        unsound = batches.where(F.col("outcome") == "rolled_back").select("batch_id")
+        sound = salted_join(records, unsound, ["batch_id"], ["record_id"], "left_anti")
+        write_texts(draft, sound.withColumnsRenamed(FEED_ARRIVAL), embedder)
+    return batches
+
+
+def register_documents(store: Store, feed: DataFrame) -> DataFrame:
+    """Upsert the files that a feed names. The other records go to ``records_without_file``."""
+    names = (
+        json_string(F.try_variant_get("parsed", f"$.{key}", "variant")).alias(key)
+        for key in ("filepath", "filename")
+    )
+    named = with_parsed(feed).select("record_id", "received_at", *names)
+    names_file = F.isnotnull("filepath") & F.isnotnull("filename")
+    with scratch_folder(store.spark) as work, store.transaction() as draft:
+        named.write.parquet(f"{work}/records")
+        named = store.spark.read.schema(named.schema).parquet(f"{work}/records")
+        arrivals = named.where(names_file).withColumnsRenamed(FEED_ARRIVAL)
+        return concurrently(
+            store.spark,
+            lambda: write_documents(draft, arrivals),
+            lambda: draft.set_aside("records_without_file", named.where(~names_file).distinct()),
+        )[0]
+
 
+def commit_loads(store: Store, staged: DataFrame) -> DataFrame:
+    """Store embedded chunks, each ``load_id`` wholly or not at all.
 
-def _arrivals(files: DataFrame, chunker: Chunker, *keep: str, outer: bool = False) -> DataFrame:
-    return (
+    Returns each load's outcome, which also goes to the report ``loads``.
+    """
+    with scratch_folder(store.spark) as work, store.transaction() as draft:
+        rows = _judged(draft, staged, work)
+        loads = judge_transactions(rows, "load_id", ["doc_id", "chunk_index"])
+        loads = draft.set_aside("loads", loads)
+        unsound = loads.where(F.col("outcome") == "rolled_back").select("load_id")
+        write_staged(draft, salted_join(rows, unsound, ["load_id"], ["stage_id"], "left_anti"))
+    return loads
+
+
+def upsert_staged(store: Store, staged: DataFrame, out_of_order: bool = False) -> DataFrame:
+    """Store each valid embedded chunk by itself. Returns the chunks that got new content."""
+    with scratch_folder(store.spark) as work, store.transaction() as draft:
+        valid = _judged(draft, staged, work).where(F.col("status") == "ok")
+        return write_staged(draft, valid, out_of_order)
+
+
+def upsert_staged_texts(store: Store, staged: DataFrame) -> DataFrame:
+    """Merge valid staged rows into the chunk table alone, leaving all vectors as they are."""
+    with scratch_folder(store.spark) as work, store.transaction() as draft:
+        valid = _judged(draft, staged, work).where(F.col("status") == "ok")
+        return write_chunks(draft, valid.withColumnsRenamed(STAGED_ARRIVAL))
+
+
+def upsert_staged_vectors(store: Store, staged: DataFrame) -> DataFrame:
+    """Merge staged vectors into the vector table alone, under the chunks stored at their positions.
+
+    Malformed and unmatched vectors go to the report ``refused_vectors``.
+    """
+    with scratch_folder(store.spark) as work, store.transaction() as draft:
+        linked = judge_vectors(staged, draft.chunks, draft.dimension)
+        linked.write.parquet(f"{work}/vectors")
+        linked = store.spark.read.schema(linked.schema).parquet(f"{work}/vectors")
+        arrivals = linked.where(F.col("status") == "ok").withColumnsRenamed(STAGED_ARRIVAL)
+        return concurrently(
+            store.spark,
+            lambda: write_vectors(draft, stamped(draft, latest_arrivals(arrivals, ["chunk_id"]))),
+            lambda: draft.set_aside("refused_vectors", linked.where(F.col("status") != "ok")),
+        )[0]
+
+
+def _as_delivery(size: int, overlap: int, loaded_at: datetime | None) -> dict[str, Column]:
+    """The columns that make a text a delivery."""
+    check_settings(size, overlap)
+    return {
+        "chunk_size": F.lit(size),
+        "chunk_overlap": F.lit(overlap),
+        "added_at": F.lit((loaded_at or datetime.now()).isoformat()).cast("timestamp_ntz"),
+        "delivery_id": F.xxhash64("text"),
+    }
+
+
+def _arrivals(
+    files: DataFrame, chunker: Chunker, work: str, *keep: str, outer: bool = False
+) -> DataFrame:
+    """Chunk the files into a table under ``work``, since every later step of a load reads it."""
+    chunks = (
         chunk_with_metadata(files, ["filepath", "added_at", "delivery_id", *keep], chunker, outer)
         .withColumnsRenamed({"added_at": "arrived_at", "delivery_id": "arrival_id"})
-        .withColumn("filename", F.expr(file_name("filepath")))
+        .withColumn("filename", F.substring_index("filepath", "/", -1))
     )
-
-
-def _load(
-    store: Transaction, files: DataFrame, chunker: Chunker, embedder: Embedder, **options: bool
-) -> Changes:
-    with work_table(_arrivals(files, chunker), "chunks") as arrivals:
-        return write_texts(store, arrivals, embedder, **options)
+    chunks.write.parquet(f"{work}/chunks")
+    return files.sparkSession.read.schema(chunks.schema).parquet(f"{work}/chunks")
 
 
 def _load_log(
@@ -241,21 +367,24 @@ def _load_log(
     **options: bool,
 ) -> Changes:
     """Repeated deliveries need no shuffle of their own: the upsert keeps one chunk per position."""
-    files = judge_deliveries(deliveries).where(ACCEPTED)
+    judged = judge_deliveries(deliveries)
+    files = judged.where(F.col("status") == "ok")
+    refused = judged.where(F.col("status") != "ok").drop("text")
     if latest_only:
-        files = first_per_group(files, ["filepath"], "added_at DESC, delivery_id DESC")
-    return concurrently(
-        store.spark,
-        lambda: _load(store, files, chunker, embedder, **options),
-        lambda: store.set_aside("refused_deliveries", refused_deliveries(deliveries)),
-    )[0]
-
-
-def _slice_ends(deliveries: DataFrame, deliveries_per_commit: int) -> list[datetime]:
-    """Times that cut the log into slices of about equal size; the last one is its end."""
-    count, end = deliveries.selectExpr("count(*)", "max(added_at)").first()
-    slices = math.ceil(count / deliveries_per_commit)
-    if slices <= 1:
-        return [end] * slices
-    shares = [step / slices for step in range(1, slices)]
-    return sorted({*deliveries.select(F.percentile_approx("added_at", shares)).first()[0], end})
+        newest = Window.partitionBy("filepath").orderBy(F.desc("added_at"), F.desc("delivery_id"))
+        files = files.withColumn("place", F.row_number().over(newest)).where(F.col("place") == 1)
+    with scratch_folder(store.spark) as work:
+        return concurrently(
+            store.spark,
+            lambda: write_texts(store, _arrivals(files, chunker, work), embedder, **options),
+            lambda: store.set_aside("refused_deliveries", refused),
+        )[0]
+
+
+def _judged(store: Transaction, staged: DataFrame, work: str) -> DataFrame:
+    """Staged rows with their status. The refused ones go to the report ``refused_rows``."""
+    rows = judge_staged(staged, store.documents, store.dimension)
+    rows.write.parquet(f"{work}/staged")
+    rows = store.spark.read.schema(rows.schema).parquet(f"{work}/staged")
+    store.set_aside("refused_rows", rows.where(F.col("status") != "ok"))
+    return rows

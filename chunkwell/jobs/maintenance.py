@@ -1,19 +1,34 @@
-"""Creating, trimming and repairing a store."""
+"""Creating, trimming, repairing, indexing and re-embedding a store."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chunkwell.defaults import DIMENSION
-from chunkwell.jobs.writes import remove_requested, remove_vectors
-from chunkwell.operators.deletes import find_orphans
+from chunkwell.defaults import DIMENSION, LISTS
+from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder, with_embedding
+from chunkwell.jobs.writes import remove_requested, remove_vectors, stamped, write_vectors
+from chunkwell.operators.ivf import Centroids, assign_lists, move_centroids, train_centroids
+from chunkwell.operators.joins import salted_join, spread_if_small
 from chunkwell.session import concurrently
-from chunkwell.store import CHUNKS, CORE_TABLES, INDEX, Store, Table, Transaction
+from chunkwell.store import (
+    CENTROIDS,
+    CHUNKS,
+    CORE_TABLES,
+    DOCUMENTS,
+    EMBEDDINGS,
+    INDEX,
+    Store,
+    Table,
+    Transaction,
+)
 
 SEARCHED_TABLES = (*CORE_TABLES, INDEX)
+EXPORTS = {DOCUMENTS: "store_documents", CHUNKS: "store_chunks", EMBEDDINGS: "store_vectors"}
 
 
 def create_store(
@@ -32,12 +47,14 @@ def create_store(
         )
 
 
-def adopt_tables(store: Store, paths: dict[Table, str], dimension: int = DIMENSION) -> None:
-    """Start a new store from existing Parquet tables, which are neither copied nor changed."""
+def adopt_exports(
+    store: Store, folder: str, tables: Sequence[Table] = CORE_TABLES, dimension: int = DIMENSION
+) -> None:
+    """Start a new store from the ``EXPORTS`` in a folder, which are neither copied nor changed."""
     with store.transaction() as draft:
         _start_new(draft, dimension)
-        for table, path in paths.items():
-            draft.adopt(table, path)
+        for table in tables:
+            draft.adopt(table, f"{folder}/{EXPORTS[table]}.parquet")
 
 
 def delete_documents(store: Store, requests: DataFrame, rewrite: bool = False) -> DataFrame:
@@ -54,13 +71,29 @@ def delete_documents(store: Store, requests: DataFrame, rewrite: bool = False) -
 
 
 def purge_orphans(store: Store) -> DataFrame:
-    """Rewrite the store without the chunks and vectors that lack a parent, and return those."""
+    """Rewrite the store without the chunks and vectors that lack a parent or will lose it.
+
+    Returns their ``table_name``, ``id`` and ``reason``, which also go to the report ``orphans``.
+    """
     with store.transaction() as draft:
-        orphans = find_orphans(draft.documents, draft.chunks, draft.embeddings)
-        orphans = draft.set_aside("orphans", orphans)
-        lost_vectors = orphans.where("table_name = 'embeddings'").selectExpr("id AS chunk_id")
-        draft.delete(CHUNKS, orphans.where("table_name = 'chunks'"))
-        remove_vectors(draft, lost_vectors)
+        owners = draft.documents.select("id", F.lit(True)).toDF("document_id", "filed")
+        chunks = salted_join(draft.chunks, owners, ["document_id"], ["chunk_index"], "left")
+        chunks = chunks.select("id", F.isnull("filed").alias("orphan"))
+        lost_chunks = chunks.where(F.col("orphan")).select(
+            F.lit("chunks").alias("table_name"), "id", F.lit("no_document").alias("reason")
+        )
+        reason = F.when(F.isnull("orphan"), "no_chunk").when(F.col("orphan"), "cascade")
+        lost_vectors = (
+            draft.embeddings.select(F.col("chunk_id").alias("id"))
+            .join(chunks, "id", "left")
+            .where(reason.isNotNull())
+            .select(F.lit("embeddings"), "id", reason)
+        )
+        orphans = draft.set_aside("orphans", lost_chunks.union(lost_vectors))
+
+        is_chunk = F.col("table_name") == "chunks"
+        draft.delete(CHUNKS, orphans.where(is_chunk))
+        remove_vectors(draft, orphans.where(~is_chunk).withColumnRenamed("id", "chunk_id"))
         _compact(draft)
     return orphans
 
@@ -71,6 +104,70 @@ def compact(store: Store, tables: Sequence[Table] = SEARCHED_TABLES) -> None:
         _compact(draft, tables)
 
 
+def build_index(store: Store, lists: int = LISTS) -> DataFrame:
+    """Train ``lists`` centroids on the stored vectors and file the vectors under them.
+
+    From then on every load and deletion keeps the index in step.
+    """
+    with store.transaction() as draft:
+        return _write_index(draft, train_centroids(draft.embeddings, lists, draft.dimension))
+
+
+def index_with(store: Store, centroids: DataFrame, iterations: int = 0) -> DataFrame:
+    """File the stored vectors under given centroids, after ``iterations`` of retraining."""
+    with store.transaction() as draft:
+        model = Centroids.collect(centroids, draft.dimension)
+        return _write_index(draft, move_centroids(draft.embeddings, model, iterations))
+
+
+def backfill_vectors(store: Store, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+    """Embed just the chunks that lack a vector. Returns the new vectors."""
+    with store.transaction() as draft:
+        draft.use_embedder(embedder)
+        texts = draft.chunks.select(
+            F.col("id").alias("chunk_id"),
+            "chunk_text",
+            F.lit(datetime.now().isoformat()).cast("timestamp_ntz").alias("created_at"),
+            F.lit("inserted").alias("action"),
+        )
+        missing = texts.join(draft.embeddings, "chunk_id", "left_anti")
+        return write_vectors(draft, with_embedding(missing, embedder))
+
+
+def reembed_store(store: Store, embedder: Embedder) -> DataFrame:
+    """Replace every vector with one of another model. Returns them, each with its ``action``.
+
+    The vectors, the recorded model and a retrained index become visible in one commit, so no
+    reader sees a mix and searches with the old model are refused from then on.
+    """
+    with store.transaction() as draft:
+        texts = spread_if_small(draft.chunks).select(
+            F.col("id").alias("chunk_id"),
+            "chunk_text",
+            F.lit(datetime.now().isoformat()).cast("timestamp_ntz").alias("first_arrived_at"),
+        )
+        texts = stamped(draft, texts)
+        draft.use_embedder(embedder, replacing=True)
+        vectors = draft.replace(EMBEDDINGS, with_embedding(texts, embedder).drop("chunk_text"))
+        if draft.has(INDEX):
+            lists = max(draft.read(CENTROIDS).count(), 1)
+            _write_index(draft, train_centroids(vectors, lists, embedder.dimension))
+    return vectors
+
+
+def _write_index(store: Transaction, centroids: Centroids) -> DataFrame:
+    """Replace centroids and index, one folder per list.
+
+    Returns the index entries with their ``centroid_similarity``.
+    """
+    filed = assign_lists(store.embeddings.select("chunk_id", "embedding"), centroids)
+    return concurrently(
+        store.spark,
+        lambda: store.replace(INDEX, filed),
+        lambda: store.replace(CENTROIDS, centroids.to_frame(store.spark)),
+    )[0]
+
+
 def _compact(store: Transaction, tables: Sequence[Table] = SEARCHED_TABLES) -> None:
     concurrently(store.spark, *(partial(store.compact, table) for table in tables))
 

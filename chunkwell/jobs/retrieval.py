@@ -1,4 +1,8 @@
-"""Asking a store questions in text."""
+"""Asking a store questions in text.
+
+Popular texts make up most of a search log, so each distinct text is embedded and searched once, for
+the largest k asked of it. Chunk texts are fetched for the winners only.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkwell.defaults import TOP_K
-from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder
-from chunkwell.operators.centroids import Centroids
-from chunkwell.operators.retrieval import answer_requests, open_requests, search_texts
+from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder, with_embedding
+from chunkwell.expressions import with_parsed
+from chunkwell.operators.ivf import Centroids, probe_lists
+from chunkwell.operators.joins import pruned_to, salted_join
+from chunkwell.operators.neighbours import ALL_VECTORS, Match, nearest_chunks
+from chunkwell.session import new_folder
 from chunkwell.store import CENTROIDS, EMBEDDINGS, INDEX, Store
 
 
@@ -19,16 +26,17 @@ def retrieve(
     *,
     embedder: Embedder = DEFAULT_EMBEDDER,
     probes: int | None = None,
+    decode_metadata: bool = False,
 ) -> DataFrame:
     """The ``k`` chunks most similar to one text, or to each text of a table.
 
     A table has ``request_id`` and ``query_text``; a ``top_k`` that is not null overrides ``k``.
     Its other columns pass through, beside ``rank``, ``chunk_id``, ``similarity``, ``chunk_text``
-    and ``metadata``. The search is exact unless ``probes`` asks for that many lists of the index.
-    A search that cannot be done raises; it never passes for one without hits.
+    and ``metadata``. That is JSON text, or with ``decode_metadata`` a map from keys to variants,
+    null for anything but an object. A vector whose chunk is gone never takes a place.
 
-    Texts are fetched for the winners only. This relies on every vector having its chunk, so purge
-    the orphans of tables that were adopted from elsewhere.
+    The search is exact unless ``probes`` asks for that many lists of the index. A search that
+    cannot be done raises; it never passes for one without hits.
     """
     snapshot = store.snapshot()
     if not snapshot.has(EMBEDDINGS if probes is None else INDEX):
@@ -38,10 +46,48 @@ def retrieve(
         requests = store.spark.range(1).toDF("request_id").withColumn("query_text", F.lit(requests))
     if "top_k" not in requests.columns:
         requests = requests.withColumn("top_k", F.lit(k))
+
     asked = open_requests(requests, k)
+    queries, chunks = embed_distinct_texts(asked, embedder), snapshot.chunks
     if probes is None:
-        hits = search_texts(asked, snapshot.embeddings, embedder)
+        vectors, match = snapshot.embeddings, ALL_VECTORS
     else:
         centroids = Centroids.collect(snapshot.read(CENTROIDS), snapshot.dimension)
-        hits = search_texts(asked, snapshot.read(INDEX), embedder, centroids, probes)
-    return answer_requests(asked, hits, snapshot.chunks)
+        queries = probe_lists(queries, centroids, probes)
+        vectors, match = snapshot.read(INDEX), Match(cell="list_id")
+    hits = nearest_chunks(queries, vectors, chunks.select("id"), "k", match, embedder.dimension)
+
+    answers = answer_requests(asked, hits.drop("list_id"), chunks)
+    if decode_metadata:
+        decoded = F.col("parsed").try_cast("map<string, variant>")
+        answers = with_parsed(answers).withColumn("metadata", decoded).drop("parsed")
+    return answers
+
+
+def open_requests(requests: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The distinct requests that ask for something, with ``k`` and their text's ``query_id``."""
+    return (
+        requests.withColumn("k", F.coalesce("top_k", F.lit(k)))
+        .withColumn("query_id", F.unhex(F.sha2("query_text", 256)))
+        .where(F.isnotnull("query_text") & (F.col("k") > 0))
+        .dropDuplicates(["request_id"])
+    )
+
+
+def embed_distinct_texts(asked: DataFrame, embedder: Embedder) -> DataFrame:
+    """``query_id``, ``k`` and ``embedding`` of each text, written so that it is paid for once."""
+    spark = asked.sparkSession
+    texts = asked.groupBy("query_id", "query_text").agg(F.max("k").alias("k"))
+    queries = with_embedding(texts, embedder, "query_text").drop("query_text")
+    folder = new_folder(spark, "queries")
+    queries.write.parquet(folder)
+    return spark.read.schema(queries.schema).parquet(folder)
+
+
+def answer_requests(asked: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Hand each open request the first ``k`` written hits of its text, with text and metadata."""
+    winners = pruned_to(chunks, "id", hits.select("chunk_id"))
+    winners = winners.select(F.col("id").alias("chunk_id"), "chunk_text", "metadata")
+    found, asked = hits.join(winners, "chunk_id"), asked.drop("query_text", "top_k")
+    answers = salted_join(asked, found, ["query_id"], [F.hash("request_id")])
+    return answers.where(F.col("rank") <= F.col("k")).drop("query_id", "k")

@@ -1,40 +1,43 @@
-"""The steps that all loads and deletions are made of.
+"""The upserts and deletions that all loads are made of.
 
 They run inside a caller's transaction and keep the tables consistent: vectors follow their chunks,
 and the index, if the store has one, follows the vectors. Each step continues from what the one
-before it wrote, so nothing is computed twice and a lost executor costs only its own tasks.
+before it wrote, so nothing is computed twice and a lost executor costs only its own tasks. A small
+load pushes its keys into the scans of the store, and so costs about what it changes.
+
+Arrivals carry ``arrived_at`` and ``arrival_id``, which order them. Applying them one by one comes
+down to one aggregation per key, as only the first and the last leave a trace. What is written has
+an ``action`` of ``inserted`` or ``updated``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from chunkwell.embedders import Embedder
-from chunkwell.functions.vectors import is_nonzero
-from chunkwell.operators.centroids import Centroids
-from chunkwell.operators.deletes import (
-    deleted_chunks,
-    deleted_documents,
-    find_targets,
-    unmatched_requests,
-)
-from chunkwell.operators.embedding import with_embedding
-from chunkwell.operators.ids import highest_id
-from chunkwell.operators.ivf import assign_lists
-from chunkwell.operators.joins import chunks_of, join_vectors, matching
-from chunkwell.operators.upserts import (
-    compare_with_stored,
-    merge_chunks,
-    merge_documents,
-    merge_embeddings,
-    staged_arrivals,
-)
-from chunkwell.session import concurrently, work_table
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from chunkwell.embedders import Embedder, with_embedding
+from chunkwell.expressions import is_nonzero
+from chunkwell.operators.ivf import Centroids, assign_lists
+from chunkwell.operators.joins import pruned_to, salted_join
+from chunkwell.session import concurrently, scratch_folder
 from chunkwell.store import CENTROIDS, CHUNKS, DOCUMENTS, EMBEDDINGS, INDEX, Transaction
 
-NEW_CONTENT = "action != 'backdated'"
+LANES = 1 << 16
+POSITION = ["document_id", "chunk_index"]
+NAMED_POSITION = ["filepath", "chunk_index"]
+ARRIVAL_ORDER = ["arrived_at", "arrival_id"]
+CHUNK_CONTENT = ["chunk_text", "start_char", "end_char", "metadata", *ARRIVAL_ORDER]
+# The columns of staged rows under the names of arrivals.
+STAGED_ARRIVAL = {
+    "doc_id": "document_id",
+    "page_content": "chunk_text",
+    "metadata_json": "metadata",
+    "staged_at": "arrived_at",
+    "stage_id": "arrival_id",
+}
 
 
 @dataclass(frozen=True)
@@ -45,41 +48,6 @@ class Changes:
     chunks: DataFrame
 
 
-def write_documents(
-    store: Transaction, arrivals: DataFrame, out_of_order: bool = False
-) -> DataFrame:
-    """Upsert the files that ``arrivals`` name by ``filepath`` and ``filename``."""
-    documents = store.documents
-    above = highest_id(documents.select("id"), store.chunks.select("document_id"))
-    stored = matching(documents, arrivals, "filepath")
-    return store.upsert(DOCUMENTS, merge_documents(stored, arrivals, above, out_of_order))
-
-
-def write_chunks(
-    store: Transaction, arrivals: DataFrame, documents: DataFrame, out_of_order: bool = False
-) -> DataFrame:
-    """Upsert arrivals by position. ``documents`` are those that the arrivals name."""
-    chunks = store.chunks
-    above = highest_id(chunks.select("id"), store.embeddings.select("chunk_id"))
-    stored = chunks_of(chunks, documents)
-    return store.upsert(CHUNKS, merge_chunks(stored, arrivals, above, out_of_order, documents))
-
-
-def stamped(store: Transaction, incoming: DataFrame) -> DataFrame:
-    """Add the ``created_at`` and ``action`` with which each ``chunk_id`` will get its vector."""
-    return merge_embeddings(matching(store.embeddings, incoming, "chunk_id"), incoming)
-
-
-def write_vectors(store: Transaction, vectors: DataFrame) -> DataFrame:
-    """Upsert stamped vectors, and file just these in the index anew."""
-    written = store.upsert(EMBEDDINGS, vectors.selectExpr(*EMBEDDINGS.names, "action"))
-    if store.has(INDEX):
-        centroids = Centroids.collect(store.read(CENTROIDS), store.dimension)
-        store.upsert(INDEX, assign_lists(written, centroids).selectExpr(*INDEX.names))
-        store.delete(INDEX, written.where(f"NOT {is_nonzero('embedding')}"))
-    return written
-
-
 def write_texts(
     store: Transaction,
     arrivals: DataFrame,
@@ -93,8 +61,8 @@ def write_texts(
 
     Only the version of a chunk that ends up stored is embedded. ``files`` are the arrivals that
     touch documents, if these differ from ``arrivals``. ``prune_stale`` deletes a touched document's
-    other chunks. ``reuse_vectors`` keeps the vector of an unchanged text, and adds ``text_change``
-    to the returned chunks.
+    other chunks. ``reuse_vectors`` keeps the vector of an unchanged text, and gives the returned
+    chunks a ``text_change`` of ``new``, ``changed``, ``unembedded`` or ``reused``.
     """
     store.use_embedder(embedder)
     old_chunks = store.chunks
@@ -102,13 +70,31 @@ def write_texts(
     chunks = write_chunks(store, arrivals, documents, out_of_order)
 
     if prune_stale:
-        remove_chunks(store, chunks_of(old_chunks, documents).join(chunks, "id", "left_anti"))
-    needs_vector = NEW_CONTENT
+        touched = documents.select(F.col("id").alias("document_id"))
+        old = pruned_to(old_chunks, "document_id", touched)
+        old = salted_join(old, touched, ["document_id"], ["chunk_index"], "left_semi")
+        remove_chunks(store, old.join(chunks, "id", "left_anti"))
+
+    needs_vector = F.col("action") != "backdated"
     if reuse_vectors:
-        chunks = compare_with_stored(chunks, matching(old_chunks, chunks, "id"), store.embeddings)
-        needs_vector += " AND text_change != 'reused'"
-    texts = chunks.where(needs_vector).selectExpr(
-        "id AS chunk_id", "chunk_text", "first_arrived_at"
+        embedded = pruned_to(store.embeddings, "chunk_id", chunks.select("id"))
+        before = (
+            pruned_to(old_chunks, "id", chunks.select("id"))
+            .select("id", F.col("chunk_text").alias("stored_text"))
+            .join(embedded.select("chunk_id"), F.col("id") == F.col("chunk_id"), "left")
+        )
+        change = (
+            F.when(F.isnull("stored_text"), "new")
+            .when(F.col("stored_text") != F.col("chunk_text"), "changed")
+            .when(F.isnull("chunk_id"), "unembedded")
+            .otherwise("reused")
+        )
+        compared = chunks.join(before, "id", "left")
+        chunks = compared.select(*chunks.columns, change.alias("text_change"))
+        needs_vector &= F.col("text_change") != "reused"
+
+    texts = chunks.where(needs_vector).select(
+        F.col("id").alias("chunk_id"), "chunk_text", "first_arrived_at"
     )
     write_vectors(store, with_embedding(stamped(store, texts), embedder))
     return Changes(documents, chunks)
@@ -119,15 +105,142 @@ def write_staged(store: Transaction, staged: DataFrame, out_of_order: bool = Fal
 
     Each vector is fetched by the id of the row whose text was stored, so the two always agree.
     """
-    arrivals = staged_arrivals(staged)
-    documents = arrivals.selectExpr("document_id AS id")
-    chunks = write_chunks(store, arrivals, documents, out_of_order).where(NEW_CONTENT)
-    slots = stamped(store, chunks.selectExpr("id AS chunk_id", "arrival_id", "first_arrived_at"))
+    arrivals = staged.withColumnsRenamed(STAGED_ARRIVAL)
+    chunks = write_chunks(store, arrivals, out_of_order=out_of_order)
+    chunks = chunks.where(F.col("action") != "backdated")
+    slots = chunks.select(F.col("id").alias("chunk_id"), "arrival_id", "first_arrived_at")
     vectors = arrivals.select("arrival_id", "embedding")
-    write_vectors(store, join_vectors(slots, vectors, "arrival_id"))
+    write_vectors(store, stamped(store, slots).join(vectors.hint("merge"), "arrival_id"))
     return chunks
 
 
+def write_documents(
+    store: Transaction, arrivals: DataFrame, out_of_order: bool = False
+) -> DataFrame:
+    """Insert unknown paths under their first ``filename``; of known ones touch ``updated_at``.
+
+    With ``out_of_order``, arrivals may be older than what is stored, and the two times can only
+    move apart.
+    """
+    seen = arrivals.groupBy("filepath").agg(
+        F.min_by("filename", F.struct(*ARRIVAL_ORDER)).alias("first_name"),
+        F.min("arrived_at").alias("first_arrived_at"),
+        F.max("arrived_at").alias("last_arrived_at"),
+    )
+    stored = pruned_to(store.documents, "filepath", arrivals.select("filepath"))
+    last = F.col("last_arrived_at")
+    merged = seen.join(stored.withColumnRenamed("id", "stored_id"), "filepath", "left").select(
+        stored_or_new_id("stored_id", ["filepath"], store.highest_id(DOCUMENTS)).alias("id"),
+        "filepath",
+        F.coalesce("filename", "first_name").alias("filename"),
+        (F.greatest("updated_at", last) if out_of_order else last).alias("updated_at"),
+        *_created_at_and_action(out_of_order),
+    )
+    return store.upsert(DOCUMENTS, merged)
+
+
+def write_chunks(
+    store: Transaction,
+    arrivals: DataFrame,
+    documents: DataFrame | None = None,
+    out_of_order: bool = False,
+) -> DataFrame:
+    """Put the last arrival at each position, keeping the stored ``id`` and ``created_at``.
+
+    Arrivals have a ``document_id``, or else a ``filepath`` that is looked up in ``documents``. All
+    ids are worked out on the positions alone, so the texts are shuffled only once.
+
+    With ``out_of_order`` a stored version that is newer stays. It is written again, as
+    ``backdated``, only if the late arrival shows that the chunk was created earlier.
+    """
+    key = POSITION if documents is None else NAMED_POSITION
+    positions, owners = arrivals.select(*key).distinct(), arrivals
+    if documents is not None:
+        owners = documents.select("filepath", F.col("id").alias("document_id"))
+        positions = salted_join(positions, owners, ["filepath"], ["chunk_index"])
+    stored = pruned_to(store.chunks, "document_id", owners.select("document_id"))
+    known = stored.select(*POSITION, F.col("id").alias("stored_id"), "created_at")
+    positions = positions.join(known, POSITION, "left").withColumn(
+        "id", stored_or_new_id("stored_id", POSITION, store.highest_id(CHUNKS))
+    )
+    merged = latest_arrivals(arrivals.select(*key, *CHUNK_CONTENT), key).join(positions, key)
+
+    created_at, action = _created_at_and_action(out_of_order)
+    if out_of_order:
+        rivals = stored.where(F.isnotnull("arrived_at"))
+        rivals = rivals.select(*POSITION, F.struct(*CHUNK_CONTENT).alias("rival"))
+        rival_order = F.struct(*(f"rival.{name}" for name in ARRIVAL_ORDER))
+        overtaken = F.col("overtaken")
+        winner = {
+            name: F.when(overtaken, F.col("rival")[name]).otherwise(F.col(name))
+            for name in CHUNK_CONTENT
+        }
+        merged = (
+            merged.join(rivals, POSITION, "left")
+            .withColumn("overtaken", (rival_order >= F.struct(*ARRIVAL_ORDER)).eqNullSafe(True))
+            .where(~overtaken | (F.col("first_arrived_at") < F.col("created_at")))
+            .withColumns(winner)
+        )
+        action = F.when(overtaken, "backdated").otherwise(action).alias("action")
+    rows = merged.select("id", *POSITION, *CHUNK_CONTENT, created_at, "first_arrived_at", action)
+    return store.upsert(CHUNKS, rows)
+
+
+def latest_arrivals(arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last arrival of each key, with the time of the first as ``first_arrived_at``."""
+    content = F.struct(*(name for name in arrivals.columns if name not in key))
+    return (
+        arrivals.groupBy(*key)
+        .agg(
+            F.max_by(content, F.struct(*ARRIVAL_ORDER)).alias("latest"),
+            F.min("arrived_at").alias("first_arrived_at"),
+        )
+        .select(*key, "latest.*", "first_arrived_at")
+    )
+
+
+def stored_or_new_id(stored: str, key: Sequence[str], above: int) -> Column:
+    """The ``stored`` id if there is one, else a new id greater than ``above``.
+
+    Each key must occur once. Keys are hashed into lanes that are numbered in parallel, and each
+    lane owns every ``LANES``-th id. Unlike hashed ids these cannot collide, and unlike one sequence
+    they need no global sort. They have gaps, and do not depend on the order of the rows.
+    """
+    lane = F.pmod(F.xxhash64(*key), F.lit(LANES))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(F.asc_nulls_first(stored), *key))
+    return F.coalesce(stored, above + 1 + lane + (place.cast("long") - 1) * LANES)
+
+
+def _created_at_and_action(out_of_order: bool = False) -> tuple[Column, Column]:
+    is_new, first = F.isnull("stored_id"), F.col("first_arrived_at")
+    starts_here = is_new | (first < F.col("created_at")) if out_of_order else is_new
+    return (
+        F.when(starts_here, first).otherwise(F.col("created_at")).alias("created_at"),
+        F.when(is_new, "inserted").otherwise("updated").alias("action"),
+    )
+
+
+def stamped(store: Transaction, incoming: DataFrame) -> DataFrame:
+    """Add the ``created_at`` and ``action`` with which each ``chunk_id`` will get its vector.
+
+    Other columns pass through. A load calls this before it embeds, so vectors are never shuffled.
+    """
+    stored = pruned_to(store.embeddings, "chunk_id", incoming.select("chunk_id"))
+    known = stored.select("chunk_id", F.col("chunk_id").alias("stored_id"), "created_at")
+    matched = incoming.join(known, "chunk_id", "left")
+    return matched.select(*incoming.columns, *_created_at_and_action()).drop("first_arrived_at")
+
+
+def write_vectors(store: Transaction, vectors: DataFrame) -> DataFrame:
+    """Upsert stamped vectors, and file just these in the index anew."""
+    written = store.upsert(EMBEDDINGS, vectors.select(*EMBEDDINGS.names, "action"))
+    if store.has(INDEX):
+        centroids = Centroids.collect(store.read(CENTROIDS), store.dimension)
+        store.upsert(INDEX, assign_lists(written, centroids).select(*INDEX.names))
+        store.delete(INDEX, written.where(~is_nonzero("embedding")))
+    return written
+
+
 def remove_vectors(store: Transaction, chunk_ids: DataFrame) -> None:
     """Delete vectors by ``chunk_id``, and with them their index entries."""
     removed = store.delete(EMBEDDINGS, chunk_ids)
@@ -141,12 +254,33 @@ def remove_chunks(store: Transaction, ids: DataFrame) -> None:
 
 
 def remove_requested(store: Transaction, requests: DataFrame) -> DataFrame:
-    """Carry out delete requests. Returns those that match nothing, which are also reported."""
-    chunks = store.chunks
-    with work_table(find_targets(requests, store.documents, chunks), "targets") as targets:
+    """Carry out delete requests. Returns those that match nothing, which are also reported.
+
+    A request has an exact ``filepath`` and a ``chunk_index``, which is null for the whole document.
+    """
+    ids = pruned_to(store.documents, "filepath", requests.select("filepath"))
+    ids = ids.select("filepath", F.col("id").alias("document_id"))
+    asked = requests.select(*NAMED_POSITION).distinct()
+    filed = salted_join(asked, ids, ["filepath"], ["chunk_index"])
+    chunks = pruned_to(store.chunks, "document_id", filed.select("document_id"))
+    chunks = chunks.select("id", *POSITION)
+    is_whole = F.isnull("chunk_index")
+    targets = filed.join(chunks, POSITION).unionByName(filed.where(is_whole), True)
+
+    with scratch_folder(store.spark) as work:
+        targets.write.parquet(f"{work}/targets")
+        targets = store.spark.read.schema(targets.schema).parquet(f"{work}/targets")
+        whole = targets.where(is_whole).select("document_id")
+        cascade = salted_join(chunks, whole, ["document_id"], ["chunk_index"], "left_semi")
+        doomed = cascade.select("id").union(targets.select("id").dropna()).distinct()
+
+        # Inside a struct, null indexes compare as equal.
+        target = F.struct(*NAMED_POSITION).alias("target")
+        sought, found = requests.distinct().select("*", target), targets.select(target)
+        unmatched = salted_join(sought, found, ["target"], [F.hash("*")], "left_anti")
         return concurrently(
             store.spark,
-            lambda: store.set_aside("unmatched_deletes", unmatched_requests(requests, targets)),
-            lambda: store.delete(DOCUMENTS, deleted_documents(targets)),
-            lambda: remove_chunks(store, deleted_chunks(targets, chunks)),
+            lambda: store.set_aside("unmatched_deletes", unmatched.drop("target")),
+            lambda: store.delete(DOCUMENTS, whole.toDF("id")),
+            lambda: remove_chunks(store, doomed),
         )[0]

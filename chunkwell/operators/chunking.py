@@ -1,4 +1,4 @@
-"""Cutting documents into numbered chunks.
+"""Cutting documents into numbered chunks, and the JSON metadata that each chunk carries.
 
 Three rules apply in turn:
 
@@ -20,11 +20,13 @@ from itertools import accumulate, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from chunkwell.defaults import MERGE_SLACK, SEPARATOR
+from chunkwell.expressions import json_type, with_parsed
 
 CHUNK_COLUMNS = {
     "chunk_index": T.IntegerType(),
@@ -40,6 +42,10 @@ STORED_COLUMNS = ("chunk_index", "chunk_text", "start_char", "end_char")
 INPUT_COLUMNS = ("text", "chunk_size", "chunk_overlap")
 CHUNKS_PER_BATCH = 4096
 
+# Keys that every chunk carries. They win over the caller's keys of the same name.
+PROVENANCE_KEYS = ("source", "filename", "filepath", "chunk_size", "chunk_overlap", "added_at")
+POSITION_KEYS = ("chunk_index", "start_char", "end_char")
+
 
 class Span(NamedTuple):
     """A text and the stretch of its document that it was taken from."""
@@ -165,4 +171,64 @@ def chunk_documents(
                 )
 
     needed = dict.fromkeys([*keep, *INPUT_COLUMNS])
-    return documents.selectExpr(*needed).mapInArrow(cut_batches, schema)
+    return documents.select(*needed).mapInArrow(cut_batches, schema)
+
+
+def chunk_with_metadata(
+    files: DataFrame, keep: Sequence[str], chunker: Chunker = DEFAULT_CHUNKER, outer: bool = False
+) -> DataFrame:
+    """Chunk files and give each chunk its ``metadata``: the caller's keys, provenance, position.
+
+    ``files`` has ``filepath``, ``text``, ``chunk_size``, ``chunk_overlap``, ``added_at`` and the
+    caller's ``metadata``, which adds nothing unless it is a JSON object. JSON is parsed once per
+    file; per chunk the position is only spliced in.
+    """
+
+    def spliced(first: Column, second: Column) -> Column:
+        """The union of two non-empty JSON objects that share no key."""
+        return F.concat(F.left(first, F.length(first) - 1), F.lit(","), F.substr(second, F.lit(2)))
+
+    # ISO 8601 with six decimals, or none on a whole second, in any session time zone.
+    iso = F.replace(F.col("added_at").cast("string"), F.lit(" "), F.lit("T"))
+    provenance = F.to_json(
+        F.struct(
+            F.col("filepath").alias("source"),
+            F.substring_index("filepath", "/", -1).alias("filename"),
+            "filepath",
+            "chunk_size",
+            "chunk_overlap",
+            F.when(iso.contains("."), F.rpad(iso, 26, "0")).otherwise(iso).alias("added_at"),
+        )
+    )
+    given = F.col("parsed").try_cast("map<string, variant>")
+    own = F.to_json(F.map_filter(given, lambda key, _: ~key.isin(*PROVENANCE_KEYS, *POSITION_KEYS)))
+    tags = F.coalesce(spliced(F.nullif(own, F.lit("{}")), provenance), provenance)
+    tagged = with_parsed(files).withColumn("tags", tags)
+    return (
+        chunk_documents(tagged, [*keep, "tags"], chunker=chunker, outer=outer)
+        .withColumn("metadata", spliced(F.col("tags"), F.to_json(F.struct(*POSITION_KEYS))))
+        .drop("tags")
+    )
+
+
+def explode_metadata(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per top-level key of ``metadata``; anything but a JSON object gives none.
+
+    Beside ``meta_key`` and ``value_type`` the value comes as ``json_value``, and where it fits
+    as ``text_value`` (strings and booleans) or ``number_value``.
+    """
+    members = F.col("parsed").try_cast("map<string, variant>")
+    value, kind = F.col("value"), F.col("value_type")
+    return (
+        with_parsed(rows)
+        .select(*keep, F.explode(members).alias("meta_key", "value"))
+        .withColumn("value_type", json_type(value))
+        .select(
+            *keep,
+            "meta_key",
+            "value_type",
+            F.when(kind.isin("string", "boolean"), value.cast("string")).alias("text_value"),
+            F.when(kind == "number", value.try_cast("double")).alias("number_value"),
+            F.to_json(value).alias("json_value"),
+        )
+    )

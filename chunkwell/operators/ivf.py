@@ -1,4 +1,4 @@
-"""The inverted-file index (Jégou et al., TPAMI 2011).
+"""The inverted-file index (Jégou et al., TPAMI 2011), and its training by spherical k-means.
 
 Each vector is filed under its nearest centroid, and a query looks only in its nearest lists.
 Scores are exact, but better vectors in other lists are missed. All-zero vectors have no direction
@@ -8,26 +8,145 @@ and stay out of the index.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwell.defaults import PROBES, SIMILARITY_DECIMALS, TOP_K
-from chunkwell.functions.matrices import directions, from_matrix, in_blocks, to_matrix
-from chunkwell.functions.vectors import is_nonzero
-from chunkwell.operators.centroids import Centroids, member_sums
-from chunkwell.operators.neighbours import nearest
-from chunkwell.operators.scoring import Match
-from chunkwell.operators.search import nonzero_vectors, usable_queries
-from chunkwell.session import materialize
-
+from chunkwell.defaults import DIMENSION, LISTS, PROBES, TOP_K
+from chunkwell.expressions import is_nonzero, is_usable
+from chunkwell.matrices import directions, from_matrix, in_blocks, to_matrix, unit_rows
+from chunkwell.operators.neighbours import (
+    PAIRS_PER_PRODUCT,
+    STEPS,
+    Match,
+    best_columns,
+    cosine_steps,
+    nearest,
+)
+from chunkwell.operators.totals import sum_batches
+
+MAX_MODEL_BYTES = 128 << 20
+LEAST_ROWS_PER_PRODUCT = 128
+SEEDING_ROUNDS = 3
+# Each seeding round draws as many candidates as there are lists, and this many more.
+SPARE_CANDIDATES = 64
+TRIALS_PER_SEED = 8
+CANDIDATE_ITERATIONS = 10
 # With more probes than this, the list ids would outweigh the query vectors in a broadcast.
 MAX_BROADCAST_PROBES = 1000
 
 
+def max_lists(dimension: int) -> int:
+    """The most centroids that may be sent to every task."""
+    return MAX_MODEL_BYTES // (8 * dimension)
+
+
+@dataclass(frozen=True)
+class Centroids:
+    """Ascending list ids and their directions: the whole model of an index."""
+
+    list_ids: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def collect(cls, table: DataFrame, dimension: int = DIMENSION) -> Centroids:
+        """Read a table of ``list_id`` and ``centroid``, refusing one too large to ship to tasks."""
+        rows = table.select("list_id", "centroid").limit(max_lists(dimension) + 1).toArrow()
+        if len(rows) > max_lists(dimension):
+            raise ValueError(f"An index may have at most {max_lists(dimension)} lists")
+        rows = rows.sort_by("list_id")
+        matrix = directions(rows["centroid"]).reshape(len(rows), dimension)
+        return cls(rows["list_id"].to_numpy(), matrix)
+
+    def __len__(self) -> int:
+        return len(self.list_ids)
+
+    @property
+    def dimension(self) -> int:
+        return self.matrix.shape[1]
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        rows = pa.table({"list_id": self.list_ids, "centroid": from_matrix(self.matrix)})
+        return spark.createDataFrame(rows).coalesce(1)
+
+    def closest(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per vector, the places of its ``count`` nearest centroids and its cosines with them.
+
+        Nearest means higher rounded cosine, then lower list id.
+        """
+        step = max(PAIRS_PER_PRODUCT // max(self.matrix.shape), LEAST_ROWS_PER_PRODUCT)
+        blocks = np.split(vectors, range(step, len(vectors), step))
+        best = (best_columns(cosine_steps(unit_rows(rows), self.matrix), count) for rows in blocks)
+        places, steps = map(np.vstack, zip(*best))
+        return places, steps / STEPS + 0.0
+
+    def lists_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The id of each vector's nearest list."""
+        return self.list_ids[self.closest(vectors, 1)[0].ravel()]
+
+    def moved_to(self, sums: np.ndarray) -> Centroids:
+        """Each centroid in the direction of its members' sum. Without one it stays in place."""
+        has_direction = sums.any(axis=1, keepdims=True)
+        return Centroids(self.list_ids, np.where(has_direction, unit_rows(sums), self.matrix))
+
+
+def train_centroids(
+    vectors: DataFrame,
+    lists: int = LISTS,
+    dimension: int = DIMENSION,
+    iterations: int = 25,
+    tolerance: float = 0.002,
+) -> Centroids:
+    """Cluster every non-zero ``embedding`` by cosine; fewer directions give fewer lists.
+
+    The seeds come from k-means|| (Bahmani et al., VLDB 2012), for any number of lists. Each round
+    draws candidates from all vectors, by their distance from the earlier ones. Every vector then
+    adds itself to its nearest candidate, and those sums are clustered. Training goes on from there
+    until an iteration lifts the mean cosine by no more than ``tolerance``.
+
+    ``vectors`` is scanned once per step, so it should be a written table.
+    """
+    if not 0 < lists <= max_lists(dimension):
+        raise ValueError(f"An index needs from 1 to {max_lists(dimension)} lists, not {lists}")
+    points = vectors.select("embedding").where(is_nonzero("embedding"))
+    candidates, count = Centroids(np.arange(0), np.zeros((0, dimension))), lists + SPARE_CANDIDATES
+    for seed in range(SEEDING_ROUNDS):
+        draw = partial(_draw_candidates, earlier=candidates, count=count, seed=seed)
+        lots = points.mapInArrow(draw, "lot double, embedding array<double>")
+        drawn = lots.dropDuplicates(["lot"]).orderBy("lot").limit(count).toArrow()
+        matrix = np.vstack([candidates.matrix, *directions(drawn["embedding"])])
+        candidates = Centroids(np.arange(len(matrix)), matrix)
+        if len(drawn) < count:
+            break
+    if not len(candidates):
+        return candidates
+
+    shape = (len(candidates), dimension + 1)
+    totals = sum_batches(points, partial(_sums_and_counts, candidates), shape)
+    seeds = _cluster_candidates(candidates.matrix, totals[:, :-1], totals[:, -1], lists)
+    return move_centroids(vectors, seeds, iterations, tolerance)
+
+
+def move_centroids(
+    vectors: DataFrame, centroids: Centroids, iterations: int, tolerance: float | None = None
+) -> Centroids:
+    """Lloyd's algorithm, keeping the list ids. Tasks return sums, so no vector is shuffled."""
+    points = vectors.select("embedding").where(is_nonzero("embedding"))
+    for _ in range(iterations if len(centroids) else 0):
+        shape = (len(centroids), centroids.dimension + 1)
+        totals = sum_batches(points, partial(_sums_and_counts, centroids), shape)
+        sums, count = totals[:, :-1], totals[:, -1].sum()
+        before, centroids = centroids.matrix, centroids.moved_to(sums)
+        shift = centroids.matrix - before
+        if np.abs(shift).max() < 1e-13 or tolerance and (shift * sums).sum() <= tolerance * count:
+            break
+    return centroids
+
+
 def assign_lists(vectors: DataFrame, centroids: Centroids) -> DataFrame:
     """Add the nearest ``list_id`` and the ``centroid_similarity`` to each non-zero vector."""
 
@@ -38,9 +157,9 @@ def assign_lists(vectors: DataFrame, centroids: Centroids) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["list_id", "centroid_similarity"])
 
     return (
-        _indexable(vectors, centroids)
+        vectors.where(is_nonzero("embedding") & F.lit(len(centroids) > 0))
         .withColumn("filed", assign.asNondeterministic()("embedding"))
-        .selectExpr(*vectors.columns, "filed.*")
+        .select(*vectors.columns, "filed.*")
     )
 
 
@@ -54,7 +173,7 @@ def probe_lists(queries: DataFrame, centroids: Centroids, probes: int) -> DataFr
         places, _ = centroids.closest(to_matrix(embeddings), min(probes, len(centroids)))
         return from_matrix(centroids.list_ids[places])
 
-    queries = usable_queries(queries, centroids.dimension)
+    queries = queries.where(is_usable("embedding", centroids.dimension))
     return queries.withColumn("cells", probe.asNondeterministic()("embedding"))
 
 
@@ -67,142 +186,71 @@ def search_index(
 ) -> DataFrame:
     """The best vectors in each query's ``probes`` nearest lists.
 
-    ``index`` has ``chunk_id``, ``embedding`` and ``list_id``. If it is partitioned by list, a
-    small batch of queries reads only the lists it probes.
-    """
-    return nearest(
-        probe_lists(queries, centroids, probes),
-        index.select("chunk_id", "list_id", "embedding"),
-        k,
-        Match(cell="list_id"),
-        centroids.dimension,
-        many_queries=min(probes, len(centroids)) > MAX_BROADCAST_PROBES,
-    )
-
-
-def describe_lists(centroids: DataFrame, filed: DataFrame) -> DataFrame:
-    """Each centroid with the number of vectors filed under it and their mean cosine with it."""
-    members = filed.groupBy("list_id").agg(
-        F.expr("count(*) AS n"), F.expr("avg(centroid_similarity) AS mean_similarity")
-    )
-    return centroids.join(members, "list_id", "left").selectExpr(
-        "list_id", "centroid", "coalesce(n, 0) AS n_vectors", "mean_similarity"
-    )
-
-
-def probes_needed(hits: DataFrame, queries: DataFrame, centroids: Centroids) -> DataFrame:
-    """How many of the ``hits`` lie in their query's ``nth`` nearest list, as ``n_hits``."""
-    found = hits.join(_probe_order(queries, centroids), ["query_id", "list_id"])
-    return found.groupBy("nth").agg(F.expr("count(*) AS n_hits"))
-
-
-def recall_by_probes(
-    queries: DataFrame, embeddings: DataFrame, centroids: Centroids, k: int = TOP_K
-) -> DataFrame:
-    """For every number of probes, the share of true hits found and of vectors scanned.
-
-    One exact search is enough: a true hit is found from the probe that reaches its list onwards.
+    ``index`` has ``chunk_id`` and ``embedding``. If it is partitioned by ``list_id``, a small batch
+    of queries reads only the lists it probes. Without that column, the pass that scores the vectors
+    files them too.
     """
-    queries = usable_queries(queries, centroids.dimension)
-    filed = assign_lists(nonzero_vectors(embeddings), centroids).drop("centroid_similarity")
-    truth = nearest(queries, filed, k, dimension=centroids.dimension)
-    visits = _probe_order(queries, centroids).groupBy("nth", "list_id").agg(
-        F.expr("count(*) AS n_queries")
-    )
-    scanned = visits.join(filed.groupBy("list_id").count(), "list_id").selectExpr(
-        "nth", "n_queries * double(count) AS n_pairs"
-    )
-    every_row = queries.sparkSession.range(min(len(centroids), 1)).selectExpr("1 AS nth")
-    steps = (
-        probes_needed(truth, queries, centroids)
-        .unionByName(scanned, allowMissingColumns=True)
-        .unionByName(every_row, allowMissingColumns=True)
-        .groupBy("nth")
-        .agg(F.expr("sum(n_hits) AS n_hits"), F.expr("sum(n_pairs) AS n_pairs"))
-    )
-    found = "coalesce(sum(n_hits) FILTER (WHERE nth <= probes), 0)"
-    read = "coalesce(sum(n_pairs) FILTER (WHERE nth <= probes), 0)"
-    return (
-        steps.selectExpr("*", f"explode(sequence(1, {len(centroids)})) AS probes")
-        .groupBy("probes")
-        .agg(
-            F.expr(f"{found} AS n_found"),
-            F.expr(f"try_divide({found}, sum(n_hits)) AS recall"),
-            F.expr(f"try_divide({read}, sum(n_pairs)) AS scanned_share"),
-        )
-    )
-
-
-def list_health(embeddings: DataFrame, centroids: Centroids) -> DataFrame:
-    """Per list, its size and how well its centroid fits, from a single pass over the vectors.
-
-    ``drift`` is one minus the cosine between the centroid and its members' mean direction. Tasks
-    emit one summary per list, and the member sums are added element by element.
+    if "list_id" in index.columns:
+        vectors, match = index.select("chunk_id", "list_id", "embedding"), Match(cell="list_id")
+    else:
+        vectors = index.select("chunk_id", "embedding")
+        vectors = vectors.where(is_nonzero("embedding") & F.lit(len(centroids) > 0))
+        match = Match(cell="list_id", cell_of=centroids.lists_of)
+    queries = probe_lists(queries, centroids, probes)
+    many_queries = min(probes, len(centroids)) > MAX_BROADCAST_PROBES
+    return nearest(queries, vectors, k, match, centroids.dimension, many_queries)
+
+
+def member_sums(units: np.ndarray, places: np.ndarray, lists: int) -> np.ndarray:
+    """Per list, the sum of the rows that ``places`` puts into it."""
+    order = np.argsort(places, kind="stable")
+    filled, starts = np.unique(places[order], return_index=True)
+    sums = np.zeros((lists, units.shape[1]))
+    for place, members in zip(filled, np.split(order, starts[1:])):
+        sums[place] = units[members].sum(axis=0)
+    return sums
+
+
+def _sums_and_counts(centroids: Centroids, batch: pa.RecordBatch) -> np.ndarray:
+    units = directions(batch["embedding"])
+    places = centroids.closest(units, 1)[0].ravel()
+    counts = np.bincount(places, minlength=len(centroids))
+    return np.column_stack([member_sums(units, places, len(centroids)), counts])
+
+
+def _draw_candidates(
+    batches: Iterator[pa.RecordBatch], earlier: Centroids, count: int, seed: int
+) -> Iterator[pa.RecordBatch]:
+    """A task's ``count`` lowest lots. The lowest of all tasks are a draw weighted by distance.
+
+    A lot comes from a hash of the direction, so copies share one and partitioning does not matter.
     """
-    summaries = _indexable(embeddings.select("embedding"), centroids).mapInArrow(
-        partial(_summarize, centroids),
-        "list_id bigint, n bigint, total double, least double, along double, sums array<double>",
-    )
-    elements = (
-        summaries.selectExpr("*", "posexplode(sums) AS (slot, value)")
-        .groupBy("list_id", "slot")
-        .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in ("n", "total", "along", "value")),
-            F.expr("min(least) AS least"),
-        )
-    )
-    drift = "1 - try_divide(max(along), sqrt(sum(value * value)))"
-    filled = elements.groupBy("list_id").agg(
-        F.expr("max(n) AS n"),
-        F.expr("max(total) / max(n) AS mean_similarity"),
-        F.expr("min(least) AS min_similarity"),
-        F.expr(f"round({drift}, {SIMILARITY_DECIMALS}) AS drift"),
-    )
-    filled = materialize(filled, "lists")
-    return (
-        centroids.to_frame(embeddings.sparkSession)
-        .join(filled, "list_id", "left")
-        .withColumn("n_all", filled.selectExpr("sum(n)").scalar())
-        .selectExpr(
-            "list_id",
-            "coalesce(n, 0) AS n_vectors",
-            "coalesce(n / n_all, 0D) AS share",
-            "mean_similarity",
-            "min_similarity",
-            "drift",
-        )
-    )
-
-
-def _indexable(vectors: DataFrame, centroids: Centroids) -> DataFrame:
-    return vectors.where(is_nonzero("embedding") if len(centroids) else "false")
-
-
-def _probe_order(queries: DataFrame, centroids: Centroids) -> DataFrame:
-    return (
-        probe_lists(queries, centroids, max(len(centroids), 1))
-        .selectExpr("query_id", "posexplode(cells) AS (place, list_id)")
-        .selectExpr("query_id", "list_id", "place + 1 AS nth")
-    )
-
-
-def _summarize(centroids: Centroids, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lists = len(centroids)
-    counts, totals, least = np.zeros(lists, np.int64), np.zeros(lists), np.full(lists, np.inf)
-    sums = np.zeros_like(centroids.matrix)
+    mixer = np.random.default_rng(seed).integers(1 << 63, size=earlier.dimension) | 1
+    lots, kept = np.zeros(0), np.zeros((0, earlier.dimension))
     for batch in in_blocks(batches):
         units = directions(batch["embedding"])
-        places, cosines = (column.ravel() for column in centroids.closest(units, 1))
-        counts += np.bincount(places, minlength=lists)
-        totals += np.bincount(places, cosines, lists)
-        np.minimum.at(least, places, cosines)
-        sums += member_sums(units, places, lists)
-    summary = {
-        "list_id": centroids.list_ids,
-        "n": counts,
-        "total": totals,
-        "least": least,
-        "along": np.einsum("ij,ij->i", sums, centroids.matrix),
-        "sums": from_matrix(sums),
-    }
-    yield pa.record_batch(summary).filter(counts > 0)
+        distances = 1 - earlier.closest(units, 1)[1][:, 0] if len(earlier) else np.ones(len(units))
+        units, distances = units[distances > 0], distances[distances > 0]
+        hashes = (np.rint(units * 1e6).astype(np.int64) @ mixer).view(np.uint64)
+        drawn = -np.log((hashes + 0.5) / 2.0**64) / distances
+        lots, firsts = (part[:count] for part in np.unique(np.r_[lots, drawn], return_index=True))
+        kept = np.vstack([kept, units])[firsts]
+    yield pa.record_batch({"lot": lots, "embedding": from_matrix(kept)})
+
+
+def _cluster_candidates(
+    candidates: np.ndarray, sums: np.ndarray, weights: np.ndarray, lists: int
+) -> Centroids:
+    """Pick seeds by greedy, weighted k-means++, and move them to the ``sums`` of their members."""
+    random, picks, distances = np.random.default_rng(0), [], np.full(len(candidates), 2.0)
+    while len(picks) < lists and (costs := weights * distances).any():
+        trials = random.choice(len(costs), TRIALS_PER_SEED, p=costs / costs.sum())
+        cosines = cosine_steps(candidates[trials], candidates) / STEPS
+        outcomes = np.clip(1 - cosines, 0, distances)
+        best = (outcomes @ weights).argmin()
+        picks.append(trials[best])
+        distances = outcomes[best]
+    seeds = Centroids(np.arange(len(picks)), candidates[picks])
+    for _ in range(CANDIDATE_ITERATIONS):
+        seeds = seeds.moved_to(member_sums(sums, seeds.lists_of(sums), len(seeds)))
+    return seeds

@@ -1,20 +1,27 @@
-"""Joins on keys that may be hot, and joins that need only a small part of a large table."""
+"""Plans that depend on the shape of a table: a hot key, a few wanted rows, too few partitions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql import types as T
 
 SALTS = 4096
-NEIGHBOURS_PER_SALT = 32
-MAX_PUSHED_IDS = 10_000
+# Runs of 2**5 neighbouring values get the same salt.
+NEIGHBOUR_BITS = 5
+MAX_PUSHED_KEYS = 10_000
+LEAST_BYTES_PER_TASK = 512 << 10
+FULL_SPLIT_BYTES = 128 << 20
 
 
 def salted_join(
-    rows: DataFrame, parents: DataFrame, key: Sequence[str], by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    parents: DataFrame,
+    key: Sequence[str],
+    by: Sequence[Column | str],
+    how: str = "inner",
 ) -> DataFrame:
     """An inner, left, semi or anti join on a ``key`` that may hold a large share of ``rows``.
 
@@ -25,78 +32,55 @@ def salted_join(
     """
     if fits_broadcast(parents):
         return rows.join(parents, list(key), how)
-    runs = ", ".join(f"{column} DIV {NEIGHBOURS_PER_SALT}" for column in by)
-    rows = rows.withColumn("salt", F.expr(f"pmod(xxhash64({runs}), {SALTS})"))
+    runs = (F.shiftright(column, NEIGHBOUR_BITS) for column in by)
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64(*runs), F.lit(SALTS)))
     if how in ("left_semi", "left_anti"):
         parents = parents.select(*key).distinct()
     copies = rows.select(*key, "salt").distinct().join(parents, list(key))
     return rows.join(copies, [*key, "salt"], how).drop("salt")
 
 
-def join_documents(
-    chunks: DataFrame, documents: DataFrame, *columns: str, how: str = "inner"
-) -> DataFrame:
-    """Fetch ``columns`` of each chunk's document, however long one document is."""
-    parents = documents.selectExpr("id AS document_id", *columns)
-    return salted_join(chunks, parents, ["document_id"], ["chunk_index"], how)
-
-
-def chunks_of(chunks: DataFrame, documents: DataFrame) -> DataFrame:
-    """The chunks whose document's ``id`` occurs in ``documents``."""
-    return join_documents(chunks, documents, how="left_semi")
-
-
-def join_vectors(rows: DataFrame, vectors: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join to a table of vectors, which is never broadcast.
-
-    Spark takes an array for a few bytes, so it would broadcast vectors far beyond its threshold.
-    """
-    if how == "inner" and fits_broadcast(rows):
-        return F.broadcast(rows).join(vectors, key)
-    return rows.join(vectors.hint("merge"), key, how)
-
-
-def matching(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
-    """The part of ``table`` whose ``key`` occurs in ``rows``.
+def pruned_to(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``table`` ahead of a join with the one column of ``keys``, less rows that cannot match.
 
-    Spark cannot broadcast the left side of an outer join, but it can the right side of a semi
-    join. Cutting the table down first thus spares a small load from shuffling all of it.
+    Few keys become a filter in the Parquet scan, where key ranges and Bloom filters skip the row
+    groups that hold none of them. More are broadcast if they fit, so that an outer join need not
+    shuffle the whole table. Otherwise, and for a small table, all rows are left to the join.
     """
-    keys = rows.select(*key)
-    return table.join(keys if fits_broadcast(keys) else keys.distinct(), list(key), "left_semi")
-
+    if estimated_bytes(table) <= broadcast_threshold(table.sparkSession):
+        return table
+    wanted = keys.dropna().limit(MAX_PUSHED_KEYS + 1).toArrow()[0]
+    if len(wanted) <= MAX_PUSHED_KEYS:
+        return table.where(F.col(column).isin(wanted.unique().to_pylist()))
+    return table.join(keys.toDF(column), column, "left_semi") if fits_broadcast(keys) else table
 
-def pruned_to(table: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
-    """``table``, without the other rows if the one column of ``ids`` holds few enough integers.
 
-    The ids become a filter in the Parquet scan, where key ranges and Bloom filters skip the row
-    groups that hold none of them. With more ids the whole table is left to the join that follows.
-    """
-    wanted = ids.dropna().limit(MAX_PUSHED_IDS + 1).toArrow()[0]
-    if len(wanted) > MAX_PUSHED_IDS:
-        return table
-    listed = ", ".join(f"{value:d}L" for value in wanted.unique().to_pylist())
-    return table.where(f"{id_column} IN ({listed or 'NULL'})")
+def spread_if_small(scan: DataFrame) -> DataFrame:
+    """Repartition a scan whose files have too few row groups to occupy the cores, and no other."""
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    tasks = min(cores, size // LEAST_BYTES_PER_TASK)
+    if tasks < 2 or size >= cores * FULL_SPLIT_BYTES:
+        return scan
+    busy = len(scan.select(F.spark_partition_id()).distinct().take(tasks))
+    return scan.repartition(tasks) if 2 * busy <= tasks else scan
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a scan of fixed-width keys for broadcast if their count shows that they fit.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within the session's threshold.
 
-    Spark goes by the size of the files, which is far too much for keys stored beside vectors.
+    Spark takes an array for a few bytes, so a table with one never counts as fitting. For the same
+    reason the jobs give a table of vectors the ``merge`` hint when they join it.
     """
-    if fits_broadcast(keys):
-        return keys
-    capacity = _broadcast_threshold(keys) // (8 * len(keys.columns))
-    return F.broadcast(keys) if capacity > 0 and keys.count() <= capacity else keys
+    if any(isinstance(column.dataType, T.ArrayType) for column in rows.schema):
+        return False
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans with ``rows``, which the Python API does not expose."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of ``rows`` is within the session's threshold."""
-    if any(isinstance(column.dataType, ArrayType) for column in rows.schema):
-        return False
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _broadcast_threshold(rows)
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's threshold in bytes, whatever unit it was set in."""
+    return spark._jconf.autoBroadcastJoinThreshold()

@@ -12,31 +12,71 @@ that block's winners, which Spark then merges. Blocks meet in one of two ways:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from chunkwell.defaults import DIMENSION, TOP_K
-from chunkwell.functions.matrices import in_blocks
-from chunkwell.functions.vectors import is_well_formed
+from chunkwell.defaults import DIMENSION, SIMILARITY_DECIMALS, TOP_K
+from chunkwell.expressions import is_well_formed
+from chunkwell.matrices import directions, group_rows, in_blocks, to_matrix
 from chunkwell.operators.joins import salted_join
-from chunkwell.operators.ranking import MAX_GROUP_LIMIT, first_per_group, rank_all, top_per_group
-from chunkwell.operators.scoring import BlockScorer, Match
-from chunkwell.session import checkpointed, materialize
+from chunkwell.session import new_folder
 
 QUERY_BLOCK_BYTES = 8 << 20
 VECTOR_BLOCK_BYTES = 24 << 20
 MAX_PUSHED_CELLS = 1000
 PAIRS_PER_TASK = 1 << 25
 MAX_TASKS_PER_CORE = 32
+SPARE_HITS = 60
+# The largest k for which Spark, as configured by default, limits a window before the shuffle.
+MAX_GROUP_LIMIT = 1000
+
+# Cosines are handled as whole steps of their last decimal. Two values below -1 mark the pairs
+# that have no cosine, which rank last, and the pairs that must not be hits at all.
+STEPS = 10.0**SIMILARITY_DECIMALS
+UNDEFINED = -2 * STEPS
+EXCLUDED = -3 * STEPS
+PAIRS_PER_PRODUCT = 1 << 19
+REMEMBERED_SCORES = 128
+
+
+@dataclass(frozen=True)
+class Match:
+    """Which vectors compete for a query, and how equal scores are ordered.
+
+    Attributes:
+        query_id: The query column that identifies a query.
+        tie_break: Vector columns that order equal scores, ascending, and identify a vector.
+        cell: A vector column. A query only sees the vectors whose value is in its ``cells``.
+        cell_of: Works out the integer ``cell`` from a matrix, for vectors that lack the column.
+        other: A column of both sides. A query skips the vectors that share its value.
+        as_of: A query's time. It only sees a vector from ``valid_from`` until before ``valid_to``;
+            a null leaves that end open.
+        one_per: A vector column. Only the best vector of each value competes.
+        threshold: If set, every pair that reaches it is a hit, and ``k`` is not used.
+        unrounded: Whether hits also carry their ``cosine`` as it was before rounding.
+    """
+
+    query_id: str = "query_id"
+    tie_break: tuple[str, ...] = ("chunk_id",)
+    cell: str | None = None
+    cell_of: Callable[[np.ndarray], np.ndarray] | None = None
+    other: str | None = None
+    as_of: str | None = None
+    one_per: str | None = None
+    threshold: float | None = None
+    unrounded: bool = False
+
+
 ALL_VECTORS = Match()
 
 
@@ -55,23 +95,9 @@ def nearest(
     with an all-zero vector has a null similarity and ranks last. A malformed vector on either
     side fails the job. ``many_queries`` skips the attempt to broadcast.
     """
-    queries = _prepared(queries, k, match, dimension)
-    block = None if many_queries else _as_one_block(queries, dimension)
-    if block is None:
-        queries = checkpointed(queries)
-        depth = queries.selectExpr("max(k)").first()[0] if isinstance(k, str) else k
-        hits = _cogrouped_hits(queries, vectors, match, dimension)
-    else:
-        depth = pc.max(block["k"]).as_py()
-        hits = _broadcast_hits(queries, block, vectors, match)
-
-    if match.one_per:
-        hits = first_per_group(hits, [match.query_id, match.one_per], match.order)
-    if (depth or 0) <= MAX_GROUP_LIMIT:
-        ranked = top_per_group(hits, [match.query_id], match.order, depth or 0)
-    else:
-        ranked = rank_all(materialize(hits, "hits"), match.query_id, "similarity", match.tie_break)
-    return ranked.where("rank <= k").drop("k")
+    queries = queries.withColumn("k", F.col(k) if isinstance(k, str) else F.lit(k))
+    hits, depth = _block_hits(queries, vectors, match, dimension, many_queries)
+    return _ranked(hits, match, depth).drop("k")
 
 
 def at_least(
@@ -83,125 +109,183 @@ def at_least(
 ) -> DataFrame:
     """Every pair whose rounded cosine reaches ``threshold``, unranked."""
     match = replace(match, threshold=threshold)
-    queries = _prepared(queries, 1, match, dimension)
-    block = _as_one_block(queries, dimension)
-    if block is None:
-        hits = _cogrouped_hits(checkpointed(queries), vectors, match, dimension)
-    else:
-        hits = _broadcast_hits(queries, block, vectors, match)
+    hits, _ = _block_hits(queries.withColumn("k", F.lit(1)), vectors, match, dimension)
     return hits.drop("k")
 
 
-def completed(
-    hits: DataFrame,
+def nearest_chunks(
     queries: DataFrame,
     vectors: DataFrame,
-    k: int,
+    chunks: DataFrame,
+    k: int | str,
     match: Match = ALL_VECTORS,
     dimension: int = DIMENSION,
 ) -> DataFrame:
-    """Write the ``hits`` of a cheap search, redoing exactly each query with fewer than ``k``."""
-    hits = materialize(hits, "hits")
-    full = hits.where(f"rank = {k}").select(match.query_id)
+    """Written hits among the vectors that have one of ``chunks``, whose columns ``match`` may use.
+
+    Joining first would shuffle every vector. So the vectors are searched where they lie, for some
+    spare hits more, and only those are joined. The answer is still exact: a query whose spare hits
+    run out is searched again over the joined tables.
+    """
+    spark = queries.sparkSession
+    folder = new_folder(spark, "hits")
+    wanted = (F.col(k) if isinstance(k, str) else F.lit(k)).cast("long")
+    queries = queries.withColumn("k", wanted).where(F.col("k") > 0)
+    labels = chunks.withColumnRenamed("id", "chunk_id")
+    vectors = vectors.select("chunk_id", "embedding", *([match.cell] if match.cell else []))
+
+    by_vector = replace(match, tie_break=ALL_VECTORS.tie_break, one_per=None)
+    deeper = queries.withColumn("k", F.col("k") + SPARE_HITS)
+    hits, depth = _block_hits(deeper, vectors, by_vector, dimension)
+    hits = (
+        _ranked(hits, by_vector, depth)
+        .drop("rank")
+        .withColumn("k", F.col("k") - SPARE_HITS)
+        .join(labels, "chunk_id")
+    )
+    if match.tie_break != by_vector.tie_break:
+        # The lowest score may be shared by vectors that were not fetched and that rank higher.
+        lowest = F.min("similarity").over(Window.partitionBy(match.query_id))
+        hits = hits.withColumn("certain", F.col("similarity") > lowest)
+        hits = hits.where(F.col("certain")).drop("certain")
+    best = _ranked(hits, match, depth)
+    best.write.parquet(f"{folder}/best")
+    best = spark.read.schema(best.schema).parquet(f"{folder}/best")
+
+    full = best.where(F.col("rank") == F.col("k")).select(match.query_id)
     short = queries.join(full, match.query_id, "left_anti")
     if short.isEmpty():
-        return hits
-    exact = materialize(nearest(short, vectors, k, match, dimension), "hits")
-    return hits.join(full, match.query_id, "left_semi").unionByName(exact)
+        return best.drop("k")
+    again = nearest(short, labels.join(vectors.hint("merge"), "chunk_id"), "k", match, dimension)
+    again.write.parquet(f"{folder}/again")
+    again = spark.read.schema(again.schema).parquet(f"{folder}/again")
+    return best.join(full, match.query_id, "left_semi").drop("k").unionByName(again)
 
 
-def _prepared(queries: DataFrame, k: int | str, match: Match, dimension: int) -> DataFrame:
-    refusal = f"raise_error('A query vector must hold {dimension} finite numbers')"
-    columns = [
-        match.query_id,
-        f"if({is_well_formed('embedding', dimension)}, embedding, {refusal}) AS embedding",
-        f"CAST({k} AS INT) AS k",
-        *(["array_distinct(cells) AS cells"] if match.cell else []),
-        *([match.other] if match.other else []),
-    ]
-    return queries.selectExpr(*columns).where("k > 0")
+def rank_all(rows: DataFrame, key: str, score: str, tie_break: Sequence[str]) -> DataFrame:
+    """Give every row its ``rank`` from 1 within ``key``, by falling score.
 
-
-def _rows_per_block(block_bytes: int, dimension: int) -> int:
-    return max(block_bytes // (4 * dimension + 64), 1)
+    A group of any size is cut into ranges of the ranking order. Each range is numbered by
+    itself and then shifted by the sizes of the ranges before it.
+    """
+    spark = rows.sparkSession
+    folder, order = new_folder(spark, "ranking"), [F.desc(score), *tie_break]
+    # Finding the ranges takes a pass of its own, which should not compute the rows again.
+    rows.write.parquet(f"{folder}/rows")
+    rows = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    ranged = rows.repartitionByRange(key, *order).withColumn("part", F.spark_partition_id())
+    ranged.write.parquet(f"{folder}/ranges")
+    ranged = spark.read.schema(ranged.schema).parquet(f"{folder}/ranges")
+
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("part")) - F.col("count")
+    offsets = ranged.groupBy(key, "part").count().select(key, "part", before.alias("before"))
+    place = F.row_number().over(Window.partitionBy(key, "part").orderBy(*order))
+    rank = (F.col("before") + place).cast("int")
+    return ranged.join(offsets, [key, "part"]).select(*rows.columns, rank.alias("rank"))
+
+
+def _ranked(hits: DataFrame, match: Match, depth: int) -> DataFrame:
+    """Each query's first ``k`` hits, where no ``k`` exceeds ``depth``.
+
+    Spark applies a constant limit on both sides of the shuffle, so each task sends at most
+    ``depth`` rows of a query.
+    """
+    best_first = Window.orderBy(F.desc("similarity"), *match.tie_break)
+    if match.one_per:
+        place = F.row_number().over(best_first.partitionBy(match.query_id, match.one_per))
+        hits = hits.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    if depth <= MAX_GROUP_LIMIT:
+        rank = F.row_number().over(best_first.partitionBy(match.query_id))
+        ranked = hits.withColumn("rank", rank).where(F.col("rank") <= depth)
+    else:
+        ranked = rank_all(hits, match.query_id, "similarity", match.tie_break)
+    return ranked.where(F.col("rank") <= F.col("k"))
 
 
-def _as_one_block(queries: DataFrame, dimension: int) -> pa.Table | None:
-    """All queries if they fit a single block, else None."""
+def _block_hits(
+    queries: DataFrame, vectors: DataFrame, match: Match, dimension: int, many_queries: bool = False
+) -> tuple[DataFrame, int]:
+    """The winners of every pair of blocks, and the largest ``k`` of any query."""
+    refusal = F.raise_error(f"A query vector must hold {dimension} finite numbers")
+    checked = F.when(is_well_formed("embedding", dimension), F.col("embedding")).otherwise(refusal)
+    queries = queries.where(F.col("k") > 0).select(
+        match.query_id,
+        checked.alias("embedding"),
+        "k",
+        *([F.array_distinct("cells").alias("cells")] if match.cell else []),
+        *filter(None, [match.other, match.as_of]),
+    )
     capacity = _rows_per_block(QUERY_BLOCK_BYTES, dimension)
-    block = queries.limit(capacity + 1).toArrow()
-    return block if len(block) <= capacity else None
-
-
-def _hit_schema(queries: DataFrame, vectors: DataFrame, match: Match) -> T.StructType:
-    asked = [queries.schema[match.query_id], queries.schema["k"]]
-    found = [vectors.schema[name] for name in vectors.columns if name != "embedding"]
-    return T.StructType([*asked, *found, T.StructField("similarity", T.DoubleType())])
-
+    if many_queries or len(block := queries.limit(capacity + 1).toArrow()) > capacity:
+        queries = queries.checkpoint()
+        depth = queries.agg(F.max("k")).first()[0]
+        return _cogrouped_hits(queries, vectors, match, dimension), depth or 0
 
-def _broadcast_hits(
-    queries: DataFrame, block: pa.Table, vectors: DataFrame, match: Match
-) -> DataFrame:
     if not len(block):
         vectors = vectors.limit(0)
-    elif match.cell:
+    elif match.cell and not match.cell_of:
         wanted = pc.unique(pc.list_flatten(block["cells"])).to_pylist()
         if len(wanted) <= MAX_PUSHED_CELLS:
             vectors = vectors.where(F.col(match.cell).isin(wanted))
     shared = queries.sparkSession.sparkContext.broadcast(block)
-    return vectors.mapInArrow(partial(_scan, match, shared), _hit_schema(queries, vectors, match))
+    hits = vectors.mapInArrow(partial(_scan, match, shared), _hit_schema(queries, vectors, match))
+    return hits, pc.max(block["k"]).as_py() or 0
 
 
 def _cogrouped_hits(
     queries: DataFrame, vectors: DataFrame, match: Match, dimension: int
 ) -> DataFrame:
     """Send each row to its own block on its side, once for every block of the other side."""
-    schema = _hit_schema(queries, vectors, match)
-    tile = ["query_block", "vector_block"]
+    spark = queries.sparkSession
+    schema, tile = _hit_schema(queries, vectors, match), ["query_block", "vector_block"]
+    if cell_of := match.cell_of:
+
+        @F.arrow_udf("long")
+        def cell(embeddings: pa.Array) -> pa.Array:
+            return pa.array(cell_of(to_matrix(embeddings)))
+
+        vectors = vectors.withColumn(match.cell, cell("embedding")).checkpoint()
+        match = replace(match, cell_of=None)
+
     if match.cell:
         tile.append(match.cell)
         queries = queries.withColumn(match.cell, F.explode("cells"))
         queries = queries.withColumn("cells", F.array(match.cell))
-    counted_queries, counted_vectors, pairs = _with_counts(queries, vectors, match)
-    query_blocks = f"(1 + n_queries DIV {_rows_per_block(QUERY_BLOCK_BYTES, dimension)})"
-    vector_blocks = f"(1 + n_vectors DIV {_rows_per_block(VECTOR_BLOCK_BYTES, dimension)})"
-    asking = counted_queries.selectExpr(
+        asked = queries.groupBy(match.cell).agg(F.count("*").alias("n_queries"))
+        held = vectors.groupBy(match.cell).agg(F.count("*").alias("n_vectors"))
+        cells, folder = asked.join(held, match.cell), new_folder(spark, "cells")
+        cells.write.parquet(folder)
+        cells = spark.read.schema(cells.schema).parquet(folder)
+        pairs = cells.agg(F.sum(F.col("n_queries").cast("double") * F.col("n_vectors"))).first()[0]
+        asking = salted_join(queries, cells, [match.cell], [F.hash(match.query_id)])
+        offered = salted_join(vectors, cells, [match.cell], [F.hash(*match.tie_break)])
+    else:
+        counts = {"n_queries": queries.count(), "n_vectors": vectors.count()}
+        columns = {name: F.lit(count) for name, count in counts.items()}
+        asking, offered = queries.withColumns(columns), vectors.withColumns(columns)
+        pairs = math.prod(counts.values())
+
+    query_blocks = 1 + F.floor(F.col("n_queries") / _rows_per_block(QUERY_BLOCK_BYTES, dimension))
+    vector_blocks = 1 + F.floor(F.col("n_vectors") / _rows_per_block(VECTOR_BLOCK_BYTES, dimension))
+    asking = asking.select(
         *queries.columns,
-        f"pmod(xxhash64({match.query_id}), {query_blocks}) AS query_block",
-        f"explode(sequence(0L, {vector_blocks} - 1)) AS vector_block",
+        F.pmod(F.xxhash64(match.query_id), query_blocks).alias("query_block"),
+        F.explode(F.sequence(F.lit(0), vector_blocks - 1)).alias("vector_block"),
     )
-    offered = counted_vectors.selectExpr(
+    offered = offered.select(
         *vectors.columns,
-        f"explode(sequence(0L, {query_blocks} - 1)) AS query_block",
-        f"pmod(xxhash64({', '.join(match.tie_break)}), {vector_blocks}) AS vector_block",
+        F.explode(F.sequence(F.lit(0), query_blocks - 1)).alias("query_block"),
+        F.pmod(F.xxhash64(*match.tie_break), vector_blocks).alias("vector_block"),
     )
-    tasks = _task_count(pairs, queries.sparkSession.sparkContext.defaultParallelism)
+    tasks = _task_count(pairs or 0, spark.sparkContext.defaultParallelism)
     asking, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asking, offered))
     return asking.cogroup(offered).applyInArrow(
         lambda queries, vectors: _score_tile(match, schema, queries, vectors), schema
     )
 
 
-def _with_counts(
-    queries: DataFrame, vectors: DataFrame, match: Match
-) -> tuple[DataFrame, DataFrame, float]:
-    """Both sides with the ``n_queries`` and ``n_vectors`` of their cell, and the pairs in all."""
-    if not match.cell:
-        counts = {"n_queries": queries.count(), "n_vectors": vectors.count()}
-        columns = {name: F.lit(count) for name, count in counts.items()}
-        return (
-            queries.withColumns(columns),
-            vectors.withColumns(columns),
-            math.prod(counts.values()),
-        )
-    asked = queries.groupBy(match.cell).agg(F.expr("count(*) AS n_queries"))
-    held = vectors.groupBy(match.cell).agg(F.expr("count(*) AS n_vectors"))
-    cells = materialize(asked.join(held, match.cell), "cells")
-    return (
-        salted_join(queries, cells, [match.cell], [f"hash({match.query_id})"]),
-        salted_join(vectors, cells, [match.cell], [f"hash({', '.join(match.tie_break)})"]),
-        cells.selectExpr("sum(n_queries * double(n_vectors))").first()[0] or 0,
-    )
+def _rows_per_block(block_bytes: int, dimension: int) -> int:
+    return max(block_bytes // (4 * dimension + 64), 1)
 
 
 def _task_count(pairs: float, cores: int) -> int:
@@ -209,6 +293,15 @@ def _task_count(pairs: float, cores: int) -> int:
     return min(cores + int(pairs // PAIRS_PER_TASK), MAX_TASKS_PER_CORE * cores)
 
 
+def _hit_schema(queries: DataFrame, vectors: DataFrame, match: Match) -> T.StructType:
+    asked = [queries.schema[match.query_id], queries.schema["k"]]
+    schema = T.StructType([*asked, *vectors.drop("embedding").schema])
+    if match.cell_of:
+        schema.add(match.cell, T.LongType())
+    schema.add("similarity", T.DoubleType())
+    return schema.add("cosine", T.DoubleType()) if match.unrounded else schema
+
+
 def _scan(
     match: Match, queries: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -227,3 +320,127 @@ def _score_tile(
     return pa.Table.from_batches(
         hits for block in in_blocks(batches) for hits in scorer.hits(block)
     )
+
+
+class BlockScorer:
+    """Holds a block of queries and finds their hits in any number of vector blocks.
+
+    It remembers each query's best scores, so later blocks emit ever fewer hits.
+    """
+
+    def __init__(self, match: Match, queries: pa.Table):
+        self.match = match
+        (self.queries,) = queries.sort_by("k").combine_chunks().to_batches()
+        self.labels = self.queries.select([match.query_id, "k"])
+        self.directions = directions(self.queries["embedding"])
+        self.k = self.queries["k"].to_numpy()
+        self.best = np.full((len(self.k), min(self.k.max(), REMEMBERED_SCORES)), UNDEFINED)
+        if match.cell:
+            cells = self.queries["cells"]
+            owners = pc.list_parent_indices(cells).to_numpy()
+            values, order, starts = group_rows(cells.flatten())
+            self.askers = dict(zip(values.to_pylist(), np.split(owners[order], starts[1:])))
+
+    def hits(self, vectors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The block's candidates: query id, ``k``, the vectors' columns and ``similarity``."""
+        by_tie_break = [(name, "ascending") for name in self.match.tie_break]
+        vectors = vectors.sort_by(by_tie_break)
+        units = directions(vectors["embedding"])
+        if self.match.cell_of:
+            vectors = vectors.append_column(self.match.cell, pa.array(self.match.cell_of(units)))
+        carried = vectors.drop_columns("embedding")
+        for askers, members in self._pairings(vectors):
+            rivals = carried.take(members)
+            block = units if len(members) == len(units) else units[members]
+            step = max(PAIRS_PER_PRODUCT // len(members), 1)
+            for asking in np.split(askers, range(step, len(askers), step)):
+                scores = self._score(asking, block, rivals)
+                rows, columns, steps = self._select(scores, asking, rivals)
+                asked, found = self.labels.take(asking[rows]), rivals.take(columns)
+                similarity = pa.array(steps / STEPS + 0.0, mask=steps == UNDEFINED)
+                hits = pa.record_batch(
+                    [*asked.columns, *found.columns, similarity],
+                    [*asked.column_names, *found.column_names, "similarity"],
+                )
+                if self.match.unrounded:
+                    pairs = zip(asking[rows], columns)
+                    cosines = [self.directions[query] @ block[vector] for query, vector in pairs]
+                    hits = hits.append_column("cosine", pa.array(cosines, pa.float64()))
+                yield hits
+
+    def _pairings(self, vectors: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Row numbers of queries, each with the row numbers of the vectors that they see."""
+        if not self.match.cell:
+            yield np.arange(len(self.queries)), np.arange(len(vectors))
+            return
+        values, order, starts = group_rows(vectors[self.match.cell])
+        for value, members in zip(values.to_pylist(), np.split(order, starts[1:])):
+            if value in self.askers:
+                yield self.askers[value], members
+
+    def _score(self, asking: np.ndarray, block: np.ndarray, rivals: pa.RecordBatch) -> np.ndarray:
+        queries = self.directions[asking]
+        if queries.shape[1] != block.shape[1]:
+            raise ValueError(f"Vectors differ in dimension: {[queries.shape[1], block.shape[1]]}")
+        steps = cosine_steps(queries, block)
+        steps[~queries.any(axis=1)] = UNDEFINED
+        steps[:, ~block.any(axis=1)] = UNDEFINED
+        if self.match.other:
+            own = np.asarray(self.queries[self.match.other].take(asking))
+            steps[own[:, None] == np.asarray(rivals[self.match.other])] = EXCLUDED
+        if self.match.as_of:
+            times = np.asarray(self.queries[self.match.as_of].take(asking))[:, None]
+            starts, ends = np.asarray(rivals["valid_from"]), np.asarray(rivals["valid_to"])
+            steps[(times < starts) | (times >= ends)] = EXCLUDED
+        return steps
+
+    def _select(
+        self, steps: np.ndarray, asking: np.ndarray, rivals: pa.RecordBatch
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, column and score of the hits in a matrix whose columns are in tie-break order."""
+        if self.match.threshold is not None:
+            rows, columns = np.nonzero(steps / STEPS >= max(self.match.threshold, -1.0))
+            return rows, columns, steps[rows, columns]
+        k = self.k[asking, None]
+        groups = rivals[self.match.one_per] if self.match.one_per else None
+        columns, scores = best_columns(steps, k.max(), groups)
+        wanted = (np.arange(scores.shape[1]) < k) & (scores >= self._floor(asking, scores))
+        return np.nonzero(wanted)[0], columns[wanted], scores[wanted]
+
+    def _floor(self, asking: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Take note of a block's best scores, and return a score that k hits are known to reach.
+
+        With ``one_per`` two blocks may hold the same group, so their scores do not add up.
+        """
+        k, before = self.k[asking, None], self.best[asking]
+        depth = before.shape[1]
+        others = np.full_like(before, UNDEFINED) if self.match.one_per else before
+        best = np.maximum(before, -np.sort(-np.hstack([others, scores]))[:, :depth])
+        self.best[asking] = best
+        return np.where(np.arange(1, depth + 1) == k, best, UNDEFINED).max(axis=1, keepdims=True)
+
+
+def cosine_steps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The rounded cosine, in ``STEPS``, of each unit row of ``left`` with each one of ``right``."""
+    steps = (left * STEPS) @ right.T
+    return np.rint(steps, out=steps)
+
+
+def best_columns(
+    steps: np.ndarray, count: int, groups: pa.Array | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``count`` best columns and their scores, at most one from each of ``groups``.
+
+    Ties go to the lower column. Score and column are packed into one exact number, in place, so
+    that a plain partial sort settles any number of ties.
+    """
+    width = steps.shape[1]
+    steps *= width
+    steps += np.arange(width - 1.0, -1.0, -1.0)
+    if groups is not None:
+        _, order, starts = group_rows(groups)
+        steps = np.maximum.reduceat(steps[:, order], starts, axis=1)
+    if count < steps.shape[1]:
+        steps.partition(-count, axis=1)
+    scores, from_end = np.divmod(np.sort(steps[:, -count:], axis=1)[:, ::-1], width)
+    return width - 1 - from_end.astype(np.int64), scores

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chunkwell.functions.matrices import in_blocks
+from chunkwell.matrices import in_blocks
 
 MAX_COLLECTED_BYTES = 16 << 20
 MAX_FAN_IN = 1024

@@ -12,102 +12,114 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkwell.defaults import CHUNK_OVERLAP, CHUNK_SIZE, DIMENSION
-from chunkwell.functions.json import as_int, as_string, member, with_parsed
-from chunkwell.functions.text import decode_text, is_blank
-from chunkwell.functions.vectors import defect
-from chunkwell.operators.joins import salted_join
+from chunkwell.expressions import decode_text, defect, json_int, json_string, with_parsed
+from chunkwell.operators.chunking import POSITION_KEYS
+from chunkwell.operators.joins import pruned_to, salted_join
 
-ACCEPTED = "status = 'ok'"
-REFUSED = "status != 'ok'"
-
-
-def loadable_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The ``ok`` deliveries, with their text and the settings in force."""
-    return judge_deliveries(deliveries).where(ACCEPTED).dropDuplicates(["delivery_id"])
-
-
-def refused_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The deliveries that cannot be loaded, without their content."""
-    return judge_deliveries(deliveries).where(REFUSED).drop("text").distinct()
+# Any character but the white space that chunking strips.
+NOT_BLANK = r"[^\p{IsWhite_Space}\x1C-\x1F]"
 
 
 def judge_deliveries(deliveries: DataFrame) -> DataFrame:
     """Decode each file into ``text``, fill in default settings and judge it. Repeated rows stay."""
-    decoded = deliveries.selectExpr(
+    decoded = deliveries.select(
         "delivery_id",
         "filepath",
-        f"coalesce(chunk_size, {CHUNK_SIZE}) AS chunk_size",
-        f"coalesce(chunk_overlap, {CHUNK_OVERLAP}) AS chunk_overlap",
+        F.coalesce("chunk_size", F.lit(CHUNK_SIZE)).alias("chunk_size"),
+        F.coalesce("chunk_overlap", F.lit(CHUNK_OVERLAP)).alias("chunk_overlap"),
         "metadata",
         "added_at",
-        "octet_length(content) AS n_bytes",
-        f"{decode_text('content')} AS text",
+        F.octet_length("content").alias("n_bytes"),
+        decode_text("content").alias("text"),
+    )
+    size, overlap = F.col("chunk_size"), F.col("chunk_overlap")
+    status = (
+        F.when(F.isnull("n_bytes"), "missing")
+        .when(F.isnull("text"), "bad_encoding")
+        .when((size < 1) | (overlap < 0) | (overlap > size), "bad_settings")
+        .when(~F.col("text").rlike(NOT_BLANK), "blank")
+        .otherwise("ok")
     )
-    status = f"""CASE
-        WHEN n_bytes IS NULL THEN 'missing'
-        WHEN text IS NULL THEN 'bad_encoding'
-        WHEN chunk_size < 1 OR chunk_overlap < 0 OR chunk_overlap > chunk_size THEN 'bad_settings'
-        WHEN {is_blank("text")} THEN 'blank'
-        ELSE 'ok'
-    END"""
-    return decoded.withColumn("status", F.expr(status))
+    return decoded.withColumn("status", status)
 
 
-def with_named_file(feed: DataFrame) -> DataFrame:
-    """Add the ``parsed`` metadata and the ``filepath`` and ``filename`` strings that it holds."""
-    names = [f"{as_string(member('parsed', key))} AS {key}" for key in ("filepath", "filename")]
-    return with_parsed(feed).selectExpr("*", *names)
+def triage_deliveries(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The loadable deliveries with their ``text``, and the refused ones without it."""
+    judged = judge_deliveries(deliveries)
+    loadable = judged.where(F.col("status") == "ok").dropDuplicates(["delivery_id"])
+    return loadable, judged.where(F.col("status") != "ok").drop("text").distinct()
 
 
-def build_chunk_records(feed: DataFrame) -> DataFrame:
+def judge_records(feed: DataFrame) -> DataFrame:
     """Lift file and position out of each ready-made chunk's metadata, into typed columns.
 
     An absent position becomes 0. The offsets may be JSON null, the index may not. The lifted
     columns are null unless the record is ``ok``.
     """
-    given = {key: member("parsed", key) for key in ("chunk_index", "start_char", "end_char")}
-    numbers = (f"if({value} IS NULL, 0, {as_int(value)}) AS {key}" for key, value in given.items())
-    typed = with_named_file(feed).selectExpr("*", *numbers)
-    status = f"""CASE
-        WHEN chunk_text IS NULL THEN 'no_text'
-        WHEN parsed IS NULL OR NOT metadata RLIKE r'\\A\\s*\\{{' THEN 'bad_metadata'
-        WHEN filepath IS NULL OR filename IS NULL THEN 'no_source'
-        WHEN chunk_index IS NULL
-            OR start_char IS NULL AND NOT is_variant_null({given["start_char"]})
-            OR end_char IS NULL AND NOT is_variant_null({given["end_char"]})
-            THEN 'bad_position'
-        ELSE 'ok'
-    END"""
-    lifted = [
-        f"if({ACCEPTED}, {name}, NULL) AS {name}" for name in ("filepath", "filename", *given)
-    ]
+    names = ("filepath", "filename", *POSITION_KEYS)
+    given = {key: F.try_variant_get("parsed", f"$.{key}", "variant") for key in names}
+    typed = {key: json_string(given[key]) for key in ("filepath", "filename")}
+    for key in POSITION_KEYS:
+        typed[key] = F.when(given[key].isNull(), 0).otherwise(json_int(given[key]))
+    bad_start, bad_end = (
+        F.isnull(key) & ~F.is_variant_null(given[key]) for key in ("start_char", "end_char")
+    )
+    status = (
+        F.when(F.isnull("chunk_text"), "no_text")
+        .when(F.isnull("parsed") | ~F.col("metadata").rlike(r"\A\s*\{"), "bad_metadata")
+        .when(F.isnull("filepath") | F.isnull("filename"), "no_source")
+        .when(F.isnull("chunk_index") | bad_start | bad_end, "bad_position")
+        .otherwise("ok")
+    )
+    is_ok = F.col("status") == "ok"
+    lifted = (F.when(is_ok, F.col(name)).alias(name) for name in names)
     return (
-        typed.withColumn("status", F.expr(status))
-        .selectExpr(
-            "record_id", "batch_id", "status", *lifted, "chunk_text", "metadata", "received_at"
-        )
+        with_parsed(feed)
+        .withColumns(typed)
+        .withColumn("status", status)
+        .select("record_id", "batch_id", "status", *lifted, "chunk_text", "metadata", "received_at")
         .dropDuplicates(["record_id", "filepath", "chunk_index"])
     )
 
 
-def validate_staged(
-    staged: DataFrame, documents: DataFrame, dimension: int = DIMENSION
-) -> DataFrame:
+def judge_staged(staged: DataFrame, documents: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """Judge each embedded chunk by the rules of the tables it would be written to."""
-    by_itself = f"""CASE
-        WHEN page_content IS NULL OR chunk_index IS NULL OR embedding IS NULL THEN 'null_field'
-        WHEN metadata_json IS NOT NULL AND parsed IS NULL THEN 'bad_json'
-        ELSE coalesce({defect("embedding", dimension)}, 'ok')
-    END"""
+    lacks_field = F.isnull("page_content") | F.isnull("chunk_index") | F.isnull("embedding")
+    by_itself = (
+        F.when(lacks_field, "null_field")
+        .when(F.isnotnull("metadata_json") & F.isnull("parsed"), "bad_json")
+        .otherwise(F.coalesce(defect("embedding", dimension), F.lit("ok")))
+    )
     judged = (
         with_parsed(staged, "metadata_json")
-        .selectExpr(*staged.columns, f"{by_itself} AS status", "array_size(embedding) AS dimension")
+        .withColumns({"status": by_itself, "dimension": F.array_size("embedding")})
+        .drop("parsed")
         .dropDuplicates(["stage_id"])
     )
-    known = documents.selectExpr("id AS doc_id", "true AS known")
-    status = "if(known OR status = 'null_field', status, 'unknown_document')"
-    filed = salted_join(judged, known, ["doc_id"], ["stage_id"], "left")
-    return filed.withColumn("status", F.expr(status)).drop("known")
+    known = pruned_to(documents, "id", staged.select("doc_id"))
+    known = known.select(F.col("id").alias("doc_id"), F.lit(True).alias("known"))
+    unknown = F.isnull("known") & (F.col("status") != "null_field")
+    return (
+        salted_join(judged, known, ["doc_id"], ["stage_id"], "left")
+        .withColumn("status", F.when(unknown, "unknown_document").otherwise(F.col("status")))
+        .drop("known")
+    )
+
+
+def judge_vectors(staged: DataFrame, chunks: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+    """Pair each staged vector with the ``chunk_id`` stored at its document and index.
+
+    ``status`` is ``ok``, the vector's defect, or ``no_chunk``.
+    """
+    ids = pruned_to(chunks, "document_id", staged.select("doc_id")).select(
+        F.col("document_id").alias("doc_id"), "chunk_index", F.col("id").alias("chunk_id")
+    )
+    linked = F.when(F.isnull("chunk_id"), "no_chunk").otherwise("ok")
+    status = F.coalesce(defect("embedding", dimension), linked)
+    distinct = staged.dropDuplicates(["stage_id"])
+    return salted_join(distinct, ids, ["doc_id", "chunk_index"], ["stage_id"], "left").select(
+        "stage_id", "chunk_id", "embedding", "staged_at", status.alias("status")
+    )
 
 
 def judge_transactions(rows: DataFrame, transaction: str, position: Sequence[str]) -> DataFrame:
@@ -116,26 +128,21 @@ def judge_transactions(rows: DataFrame, transaction: str, position: Sequence[str
     ``outcome`` is ``committed`` or ``rolled_back``. ``reason`` lists the broken rules, among them
     ``duplicate_position`` for two rows at one position.
     """
+    is_ok = F.col("status") == "ok"
     per_position = rows.groupBy(transaction, *position).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr(f"count_if({ACCEPTED}) > 1 AS clash"),
-        F.expr("collect_set(nullif(status, 'ok')) AS broken"),
+        F.count("*").alias("n_rows"),
+        F.when(F.count_if(is_ok) > 1, "duplicate_position").alias("clash"),
+        F.collect_set(F.when(~is_ok, F.col("status"))).alias("broken"),
     )
-    faults = per_position.selectExpr(
-        transaction,
-        "n_rows",
-        "posexplode(array_append(broken, if(clash, 'duplicate_position', NULL))) AS (nth, fault)",
-    )
-    return faults.groupBy(transaction).agg(
-        F.expr("sum(n_rows) FILTER (WHERE nth = 0) AS n_rows"),
-        F.expr("if(count(fault) = 0, 'committed', 'rolled_back') AS outcome"),
-        F.expr("nullif(array_join(sort_array(collect_set(fault)), ', '), '') AS reason"),
+    faults = F.posexplode(F.array_append("broken", F.col("clash"))).alias("nth", "fault")
+    is_sound = F.count("fault") == 0
+    reason = F.array_join(F.sort_array(F.collect_set("fault")), ", ")
+    return (
+        per_position.select(transaction, "n_rows", faults)
+        .groupBy(transaction)
+        .agg(
+            F.sum(F.when(F.col("nth") == 0, F.col("n_rows"))).alias("n_rows"),
+            F.when(is_sound, "committed").otherwise("rolled_back").alias("outcome"),
+            F.when(~is_sound, reason).alias("reason"),
+        )
     )
-
-
-def committed_rows(
-    rows: DataFrame, verdicts: DataFrame, transaction: str, row_id: str
-) -> DataFrame:
-    """The rows whose transaction was not rolled back."""
-    rolled_back = verdicts.where("outcome = 'rolled_back'").select(transaction)
-    return salted_join(rows, rolled_back, [transaction], [row_id], "left_anti")

@@ -1,56 +1,345 @@
-"""Read-only checks and reports on the store."""
+"""Read-only checks and reports on a store's exported tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from chunkwell.operators import audits, reports
-from chunkwell.operators.validation import ACCEPTED, validate_staged
-from chunkwell.plans.inputs import EXPORTS, read_tables
-from chunkwell.sources.tables import read_table
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chunkwell.defaults import DIMENSION
+from chunkwell.expressions import (
+    cosine,
+    is_finite,
+    is_nonzero,
+    json_int,
+    json_string,
+    json_type,
+    with_parsed,
+)
+from chunkwell.jobs.writes import POSITION
+from chunkwell.operators.chunking import POSITION_KEYS, explode_metadata
+from chunkwell.operators.joins import salted_join
+from chunkwell.operators.validation import judge_staged
+from chunkwell.session import prepare_session
+from chunkwell.sources.tables import STAGED_CHUNKS, STORE_CHUNKS, STORE_DOCUMENTS, STORE_VECTORS
 
-def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that break each rule, now and if the staged rows were appended unchecked."""
-    return audits.check_constraints(
-        *read_tables(spark, data_dir, *EXPORTS.values(), "staged_chunks")
+UNIQUE_RULES = [
+    "document_id_unique",
+    "filepath_unique",
+    "chunk_id_unique",
+    "chunk_position_unique",
+    "vector_id_unique",
+]
+REFERENCE_RULES = ["chunk_has_document", "vector_has_chunk"]
+ROW_RULES = [
+    "document_not_null",
+    "chunk_not_null",
+    "vector_not_null",
+    "vector_dimension",
+    "vector_finite",
+]
+QUANTILE_ACCURACY = 2000
+SKETCH_BITS = 14
+
+
+def check_constraints(spark: SparkSession, data_dir: str, dimension: int = DIMENSION) -> DataFrame:
+    """Count the rows that break each of the store's twelve rules.
+
+    ``in_store`` is the count now. ``with_staged`` is the count if every distinct staged row were
+    appended unchecked, as a chunk with a fresh id and a vector. Fresh ids cannot repeat or dangle,
+    so only the staged content is looked at.
+
+    Each table is read once and reduced to narrow facts: a row holds a key, refers to one, or breaks
+    a rule by itself. One aggregation by rule and key then settles all rules.
+    """
+    documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    staged = spark.read.schema(STAGED_CHUNKS).parquet(f"{data_dir}/staged_chunks.parquet")
+
+    def keyed(rule: str, *columns: str, parent: bool = False) -> Column:
+        key = F.concat(*(F.concat(F.col(name).cast("string"), F.lit(" ")) for name in columns))
+        return F.when(key.isNotNull(), F.struct(F.lit(rule), key, F.lit(parent)))
+
+    def broken(rule: str, *faults: Column) -> Column:
+        return F.when(F.array_max(F.array(*faults)), F.struct(F.lit(rule), F.lit(""), F.lit(False)))
+
+    def facts_of(table: DataFrame, *facts: Column) -> DataFrame:
+        stated = table.select(F.inline(F.array(*facts)), F.lit(True))
+        return stated.toDF("rule", "key", "parent", "stored").where(F.isnotnull("rule"))
+
+    of_any_vector = [
+        broken("vector_dimension", F.array_size("embedding") != dimension),
+        broken("vector_finite", F.isnotnull("embedding") & ~is_finite("embedding")),
+    ]
+    of_documents = facts_of(
+        documents,
+        keyed("document_id_unique", "id"),
+        keyed("filepath_unique", "filepath"),
+        keyed("chunk_has_document", "id", parent=True),
+        broken("document_not_null", *map(F.isnull, ["id", "filepath", "filename"])),
+    )
+    of_chunks = facts_of(
+        chunks,
+        keyed("chunk_id_unique", "id"),
+        keyed("chunk_position_unique", "document_id", "chunk_index"),
+        keyed("chunk_has_document", "document_id"),
+        keyed("vector_has_chunk", "id", parent=True),
+        broken("chunk_not_null", *map(F.isnull, ["id", "chunk_text", *POSITION])),
+    )
+    of_vectors = facts_of(
+        vectors,
+        keyed("vector_id_unique", "chunk_id"),
+        keyed("vector_has_chunk", "chunk_id"),
+        broken("vector_not_null", F.isnull("chunk_id"), F.isnull("embedding")),
+        *of_any_vector,
+    )
+    staged_facts = [
+        keyed("chunk_position_unique", "doc_id", "chunk_index"),
+        keyed("chunk_has_document", "doc_id"),
+        broken("chunk_not_null", *map(F.isnull, ["doc_id", "page_content", "chunk_index"])),
+        broken("vector_not_null", F.isnull("embedding")),
+        *of_any_vector,
+    ]
+    of_staged = (
+        staged.select("stage_id", F.array(*staged_facts).alias("facts"))
+        .distinct()
+        .select(F.inline("facts"), F.lit(False))
+        .dropna()
+    )
+    # A fact without a key breaks nothing. It makes a rule show up even if no row concerns it.
+    every_rule = F.explode(F.lit(UNIQUE_RULES + REFERENCE_RULES + ROW_RULES))
+    of_rules = spark.range(0, 1, 1, 1).select(every_rule, F.lit(None), F.lit(True), F.lit(True))
+
+    def violations(count: str) -> Column:
+        surplus = F.greatest(F.col(count) - 1, F.lit(0))
+        excused = F.when(F.col("rule").isin(UNIQUE_RULES), surplus).when(F.col("has_parent"), 0)
+        return F.sum(excused.otherwise(F.col(count)))
+
+    return (
+        reduce(DataFrame.union, [of_documents, of_chunks, of_vectors, of_staged, of_rules])
+        .groupBy("rule", "key")
+        .agg(
+            F.count_if("stored").alias("n_stored"),
+            F.count("*").alias("n_all"),
+            F.bool_or("parent").alias("has_parent"),
+        )
+        .groupBy("rule")
+        .agg(violations("n_stored").alias("in_store"), violations("n_all").alias("with_staged"))
     )
 
 
 def audit_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chunks whose metadata, the only provenance that a hit shows, disagrees with the columns."""
-    return audits.audit_provenance(*read_tables(spark, data_dir, "store_documents", "store_chunks"))
+    """One row per chunk and metadata key that is ``absent`` or ``differs`` from the columns.
+
+    The metadata is the only provenance that a hit shows.
+    """
+    prepare_session(spark)
+    documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+
+    claims, checks = [], []
+    for key in ("source", "filepath", "filename", *POSITION_KEYS):
+        value = F.try_variant_get("parsed", f"$.{key}", "variant")
+        if key in POSITION_KEYS:
+            typed = F.when(json_type(value) == "number", value.try_cast("double"))
+        else:
+            typed = json_string(value)
+        absent = value.isNull() | F.is_variant_null(value)
+        claims.append(F.struct(absent.alias("absent"), typed.alias("value")).alias(f"said_{key}"))
+
+        claim, truth = F.col(f"said_{key}"), F.col("filepath" if key == "source" else key)
+        differs = ~claim["value"].eqNullSafe(truth)
+        check = F.struct(
+            F.lit(key).alias("meta_key"),
+            F.when(claim["absent"], "absent").when(differs, "differs").alias("problem"),
+            truth.cast("string").alias("expected"),
+        )
+        checks.append(check)
+
+    claimed = with_parsed(chunks).select("id", "document_id", *POSITION_KEYS, *claims)
+    files = documents.select(F.col("id").alias("document_id"), "filepath", "filename")
+    return (
+        salted_join(claimed, files, ["document_id"], ["chunk_index"])
+        .select(F.col("id").alias("chunk_id"), F.inline(F.array(*checks)))
+        .where(F.isnotnull("problem") & F.isnotnull("expected"))
+    )
 
 
 def find_stale_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chunks left over from an older, longer version of their file."""
-    return audits.find_stale_chunks(*read_tables(spark, data_dir, "store_chunks", "store_vectors"))
+    """Chunks left over from an older, longer version of their file.
+
+    They were loaded before their document's chunk 0, which every load rewrites.
+    """
+    prepare_session(spark)
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+
+    added_at = json_string(F.try_variant_get("parsed", "$.added_at", "variant"))
+    loads = with_parsed(chunks).select(
+        F.col("id").alias("chunk_id"), "document_id", "chunk_index", added_at.alias("added_at")
+    )
+    current = loads.where(F.col("chunk_index") == 0).select(
+        "document_id", F.col("added_at").alias("current_added_at")
+    )
+    return (
+        salted_join(loads, current, ["document_id"], ["chunk_index"])
+        .where((F.col("added_at") < F.col("current_added_at")).eqNullSafe(True))
+        .join(vectors.select("chunk_id", F.lit(True).alias("embedded")), "chunk_id", "left")
+        .select(*loads.columns, "current_added_at", F.isnotnull("embedded").alias("searchable"))
+    )
 
 
 def find_path_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that are stored more than once because their path was typed in different ways."""
-    return audits.find_path_aliases(
-        *read_tables(spark, data_dir, "store_documents", "store_chunks")
+    """Files that are stored under several spellings of their path, with the ``newest`` marked."""
+    documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+
+    spelled = documents.select(
+        F.col("id").alias("document_id"),
+        "filepath",
+        "updated_at",
+        canonical_path(F.col("filepath")).alias("canonical_path"),
     )
+    recency = F.struct("updated_at", F.bitwise_not("document_id"))
+    shared = (
+        spelled.groupBy("canonical_path")
+        .agg(F.count("*").alias("spellings"), F.max_by("document_id", recency).alias("newest_id"))
+        .where(F.col("spellings") > 1)
+    )
+    return (
+        salted_join(spelled, shared, ["canonical_path"], ["document_id"])
+        .join(chunks.groupBy("document_id").count(), "document_id", "left")
+        .select(
+            "document_id",
+            "filepath",
+            "canonical_path",
+            F.coalesce("count", F.lit(0)).alias("n_chunks"),
+            (F.col("document_id") == F.col("newest_id")).alias("newest"),
+        )
+    )
+
+
+def canonical_path(path: Column) -> Column:
+    """The path without empty, ``.`` and resolvable ``..`` segments. No file system is asked."""
+    is_absolute = path.startswith("/")
+
+    def follow(kept: Column, segment: Column) -> Column:
+        return (
+            F.when(segment.isin("", "."), kept)
+            .when(segment != "..", F.array_append(kept, segment))
+            .when(F.try_element_at(kept, F.lit(-1)) != "..", F.slice(kept, 1, F.size(kept) - 1))
+            .when(is_absolute, kept)
+            .otherwise(F.array_append(kept, segment))
+        )
+
+    segments = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), follow)
+    return F.concat(F.when(is_absolute, "/").otherwise(""), F.array_join(segments, "/"))
 
 
 def preview_staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the staged rows would change, and how far each vector would move."""
-    staged = validate_staged(*read_tables(spark, data_dir, "staged_chunks", "store_documents"))
-    stored = read_tables(spark, data_dir, "store_chunks", "store_vectors")
-    return audits.preview_changes(staged.where(ACCEPTED), *stored)
+    """What the last valid staged row at each position would change, and how far vectors move."""
+    prepare_session(spark)
+    staged = spark.read.schema(STAGED_CHUNKS).parquet(f"{data_dir}/staged_chunks.parquet")
+    documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+
+    position = ["doc_id", "chunk_index"]
+    content = F.struct("stage_id", "page_content", "embedding")
+    latest = (
+        judge_staged(staged, documents)
+        .where(F.col("status") == "ok")
+        .groupBy(*position)
+        .agg(
+            F.count("*").alias("n_versions"),
+            F.max_by(content, F.struct("staged_at", "stage_id")).alias("new"),
+        )
+    )
+    stored = (
+        chunks.withColumnsRenamed({"id": "chunk_id", "document_id": "doc_id"})
+        .join(staged.select(*position).distinct(), position, "left_semi")
+        .join(vectors.select("chunk_id", "embedding").hint("merge"), "chunk_id", "left")
+    )
+    action = (
+        F.when(F.isnull("chunk_id"), "insert")
+        .when(F.col("new.page_content") != F.col("chunk_text"), "new_text")
+        .when(~F.col("new.embedding").eqNullSafe(F.col("embedding")), "new_vector")
+        .otherwise("same")
+    )
+    return latest.join(stored, position, "left").select(
+        *position,
+        "new.stage_id",
+        "n_versions",
+        action.alias("action"),
+        cosine("new.embedding", "embedding").alias("similarity"),
+    )
 
 
 def store_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's size, and how much of it can be searched."""
-    return reports.store_inventory(*read_tables(spark, data_dir, *EXPORTS.values()))
+    """Each document's size, its missing indexes, and how many of its chunks a search can find."""
+    documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+
+    findable = vectors.where(is_nonzero("embedding")).select("chunk_id")
+    index = F.col("chunk_index").cast("long")
+    sizes = (
+        chunks.select("id", "document_id", "chunk_index", F.length("chunk_text").alias("n_chars"))
+        .join(findable, F.col("id") == F.col("chunk_id"), "left")
+        .groupBy("document_id")
+        .agg(
+            F.count("*").alias("n_chunks"),
+            F.count("chunk_id").alias("n_searchable"),
+            F.sum("n_chars").alias("n_chars"),
+            F.max("n_chars").cast("long").alias("max_chars"),
+            (F.greatest(F.max(index) + 1, F.lit(0)) - F.count_if(index >= 0)).alias("n_gaps"),
+        )
+    )
+    return (
+        documents.select(F.col("id").alias("document_id"), "filepath")
+        .join(sizes, "document_id", "left")
+        .fillna(0, ["n_chunks", "n_searchable", "n_chars", "n_gaps"])
+    )
 
 
 def metadata_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata keys that searches can filter on, with their types and coverage."""
-    return reports.metadata_key_profile(read_table(spark, data_dir, "store_chunks"))
+    prepare_session(spark)
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    return (
+        explode_metadata(chunks, ["document_id"])
+        .groupBy("meta_key", "value_type")
+        .agg(F.count("*").alias("n_chunks"), F.count_distinct("document_id").alias("n_documents"))
+        .withColumn("coverage", F.col("n_chunks") / chunks.agg(F.count("*")).scalar())
+    )
 
 
 def chunk_length_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long chunks really are under each size setting, which is no upper limit."""
-    return reports.chunk_length_estimates(read_table(spark, data_dir, "store_chunks"))
+    """How long chunks really are under each size setting, which is no upper limit.
+
+    An unknown setting counts as 0. Quantiles and distinct documents come from mergeable sketches.
+    """
+    prepare_session(spark)
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+
+    setting = json_int(F.try_variant_get("parsed", "$.chunk_size", "variant"))
+    size, length = F.col("chunk_size"), F.col("n_chars")
+    quantiles = F.percentile_approx(length, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    sketch = F.hll_sketch_agg("document_id", SKETCH_BITS)
+    return (
+        with_parsed(chunks)
+        .withColumn("chunk_size", F.greatest(setting, F.lit(0)))
+        .withColumn("n_chars", F.length("chunk_text").cast("long"))
+        .groupBy("chunk_size")
+        .agg(
+            F.count("*").alias("n_chunks"),
+            F.max(length).alias("max_chars"),
+            F.when(size > 0, F.count_if(length > size)).alias("n_oversize"),
+            quantiles[0].alias("p50_chars"),
+            quantiles[1].alias("p90_chars"),
+            quantiles[2].alias("p99_chars"),
+            F.hll_sketch_estimate(sketch).alias("n_documents"),
+        )
+    )

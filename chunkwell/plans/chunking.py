@@ -6,12 +6,18 @@ from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-
-from chunkwell.operators import metadata, validation
-from chunkwell.operators.chunking import Chunker, chunk_documents
-from chunkwell.operators.reports import sweep_chunk_settings
-from chunkwell.plans.inputs import output_folder
-from chunkwell.sources.tables import read_table
+from pyspark.sql import functions as F
+
+from chunkwell.operators.chunking import (
+    Chunker,
+    chunk_documents,
+    chunk_with_metadata,
+    explode_metadata,
+)
+from chunkwell.operators.joins import spread_if_small
+from chunkwell.operators.validation import judge_deliveries, judge_records, triage_deliveries
+from chunkwell.session import new_folder, prepare_session
+from chunkwell.sources.tables import CHUNK_FEED, SOURCE_FILES, STORE_CHUNKS
 
 SWEEP_SETTINGS = tuple(product((100, 300, 500, 1000), (0, 50)))
 
@@ -20,54 +26,56 @@ def validate_source_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Say whether each delivery can be loaded, and write the refused ones with their reason."""
-    deliveries = read_table(spark, data_dir, "source_files")
-    report = f"{output_folder(spark, output_dir)}/refused_deliveries"
-    validation.refused_deliveries(deliveries).write.parquet(report)
-    return (
-        validation.judge_deliveries(deliveries)
-        .selectExpr(
-            "delivery_id",
-            "filepath",
-            "chunk_size",
-            "chunk_overlap",
-            "status",
-            "bigint(length(text)) AS n_chars",
-        )
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    verdicts = (
+        judge_deliveries(deliveries)
+        .withColumn("n_chars", F.length("text").cast("long"))
+        .drop("text")
         .distinct()
     )
+    output_dir = output_dir or new_folder(spark, "output")
+    verdicts.where(F.col("status") != "ok").write.parquet(f"{output_dir}/refused_deliveries")
+    return verdicts.select(
+        "delivery_id", "filepath", "chunk_size", "chunk_overlap", "status", "n_chars"
+    )
 
 
 def split_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loadable file's paragraphs packed up to its size, before short chunks are merged."""
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    files, _ = triage_deliveries(deliveries)
     columns = ["chunk_index", "chunk_text"]
-    chunks = chunk_documents(
-        _files(spark, data_dir), ["delivery_id"], columns, Chunker(merge_slack=None)
-    )
+    chunks = chunk_documents(files, ["delivery_id"], columns, Chunker(merge_slack=None))
     return chunks.withColumnRenamed("chunk_index", "split_index")
 
 
 def merge_small_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's chunks after fragments were glued to what follows, with the number glued."""
-    columns = ["chunk_index", "chunk_text", "n_merged"]
-    return chunk_documents(_files(spark, data_dir), ["delivery_id"], columns)
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    files, _ = triage_deliveries(deliveries)
+    return chunk_documents(files, ["delivery_id"], ["chunk_index", "chunk_text", "n_merged"])
 
 
 def chunk_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's final chunks with the running offsets that the store keeps."""
-    return chunk_documents(_files(spark, data_dir), ["delivery_id", "filepath"]).selectExpr(
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    files, _ = triage_deliveries(deliveries)
+    return chunk_documents(files, ["delivery_id", "filepath"]).select(
         "delivery_id", "chunk_index", "filepath", "chunk_text", "start_char", "end_char"
     )
 
 
 def true_source_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each chunk really lies in its file, and how far the running offset drifts from that."""
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    files, _ = triage_deliveries(deliveries)
     columns = ["chunk_index", "start_char", "source_start", "source_end", "verbatim"]
-    return chunk_documents(_files(spark, data_dir), ["delivery_id"], columns).selectExpr(
+    return chunk_documents(files, ["delivery_id"], columns).select(
         "delivery_id",
         "chunk_index",
         "source_start",
         "source_end",
-        "start_char - source_start AS drift",
+        (F.col("start_char") - F.col("source_start")).alias("drift"),
         "verbatim",
     )
 
@@ -75,28 +83,52 @@ def true_source_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_setting_sweep(
     spark: SparkSession, data_dir: str, settings: Sequence[tuple[int, int]] = SWEEP_SETTINGS
 ) -> DataFrame:
-    """What each (size, overlap) would make of all decodable files, before anything is embedded."""
-    judged = validation.judge_deliveries(read_table(spark, data_dir, "source_files"))
-    return sweep_chunk_settings(judged.select("delivery_id", "text").distinct(), settings)
+    """What each (size, overlap) would make of all decodable files, before anything is embedded.
+
+    The files are scanned once, and no chunk text is kept.
+    """
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    files = judge_deliveries(deliveries).select("delivery_id", "text").distinct()
+
+    setting = ["chunk_size", "chunk_overlap"]
+    pairs = (F.struct(F.lit(size), F.lit(overlap)) for size, overlap in dict.fromkeys(settings))
+    each_setting = F.inline(F.array(*pairs)).alias(*setting)
+    columns = ["start_char", "end_char", "n_merged"]
+    chunks = chunk_documents(files.select("text", each_setting), setting, columns)
+
+    length = F.col("end_char") - F.col("start_char")
+    return (
+        chunks.unionByName(spark.range(1).select(each_setting), allowMissingColumns=True)
+        .groupBy(*setting)
+        .agg(
+            F.coalesce(F.sum("n_merged"), F.lit(0)).alias("n_split"),
+            F.count("n_merged").alias("n_chunks"),
+            F.count_if(length > F.col("chunk_size")).alias("n_oversize"),
+            F.coalesce(F.sum(length), F.lit(0)).alias("total_chars"),
+            F.max(length).cast("long").alias("max_chars"),
+        )
+    )
 
 
 def attach_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata that each chunk is stored with, one row per key."""
-    chunks = metadata.chunk_with_metadata(_files(spark, data_dir), ["delivery_id"])
-    return metadata.decode_metadata(chunks, ["delivery_id", "chunk_index"])
+    prepare_session(spark)
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    files, _ = triage_deliveries(deliveries)
+    chunks = chunk_with_metadata(files, ["delivery_id"])
+    return explode_metadata(chunks, ["delivery_id", "chunk_index"])
 
 
 def decode_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata of each stored chunk, one row per key."""
-    chunks = read_table(spark, data_dir, "store_chunks", spread=True)
-    return metadata.decode_metadata(chunks.withColumnRenamed("id", "chunk_id"), ["chunk_id"])
+    prepare_session(spark)
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    chunks = spread_if_small(chunks).withColumnRenamed("id", "chunk_id")
+    return explode_metadata(chunks, ["chunk_id"])
 
 
 def build_chunk_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ready-made chunk as a typed row, with the reason if it cannot be written."""
-    records = validation.build_chunk_records(read_table(spark, data_dir, "chunk_feed"))
-    return records.drop("metadata", "received_at")
-
-
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.loadable_deliveries(read_table(spark, data_dir, "source_files"))
+    prepare_session(spark)
+    feed = spark.read.schema(CHUNK_FEED).parquet(f"{data_dir}/chunk_feed.parquet")
+    return judge_records(feed).drop("metadata", "received_at")

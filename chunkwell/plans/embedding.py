@@ -1,27 +1,42 @@
-"""Giving chunks and search texts their vectors."""
+"""Giving chunks and search texts their vectors, and choosing between models."""
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkwell.defaults import DIMENSION, TOP_K
 from chunkwell.embedders import (
     DEFAULT_EMBEDDER,
     Embedder,
     HashingEmbedder,
     HostedEmbedder,
     LatentEmbedder,
+    PretrainedEmbedder,
+    with_embedding,
 )
-from chunkwell.jobs import embedding
-from chunkwell.jobs.retrieval import retrieve
+from chunkwell.expressions import is_nonzero, is_usable
+from chunkwell.jobs import embedding, maintenance
+from chunkwell.jobs.retrieval import embed_distinct_texts, open_requests, retrieve
 from chunkwell.operators.chunking import chunk_documents
-from chunkwell.operators.embedding import with_embedding
-from chunkwell.operators.retrieval import compare_models
-from chunkwell.operators.validation import loadable_deliveries
-from chunkwell.plans.inputs import exported_store, output_folder, read_tables
+from chunkwell.operators.joins import salted_join, spread_if_small
+from chunkwell.operators.neighbours import nearest
+from chunkwell.operators.validation import triage_deliveries
 from chunkwell.plans.retrieval import ANSWER
-from chunkwell.session import work_table
-from chunkwell.sources.tables import read_table, write_table
+from chunkwell.session import new_folder, prepare_session, scratch_folder
+from chunkwell.sources.tables import (
+    CHUNK_FEED,
+    MODEL_TOKENS,
+    RELEVANCE_LABELS,
+    SAVED_QUERIES,
+    SEARCH_REQUESTS,
+    SOURCE_FILES,
+    STORE_CHUNKS,
+    STORE_VECTORS,
+)
 from chunkwell.store import CHUNKS, EMBEDDINGS, Store
 
 WIDE_EMBEDDER = HashingEmbedder(1536)
@@ -31,7 +46,8 @@ def embed_chunks(
     spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER
 ) -> DataFrame:
     """The vector of each fed record's text."""
-    records = read_table(spark, data_dir, "chunk_feed").select("record_id", "chunk_text").distinct()
+    feed = spark.read.schema(CHUNK_FEED).parquet(f"{data_dir}/chunk_feed.parquet")
+    records = feed.select("record_id", "chunk_text").distinct()
     return with_embedding(records, embedder).drop("chunk_text")
 
 
@@ -39,8 +55,9 @@ def embed_queries(
     spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER
 ) -> DataFrame:
     """The vector of each search request's text, made just like a chunk's."""
-    requests = read_table(spark, data_dir, "search_requests").select("request_id", "query_text")
-    return with_embedding(requests.distinct(), embedder, "query_text").drop("query_text")
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    texts = requests.select("request_id", "query_text").distinct()
+    return with_embedding(texts, embedder, "query_text").drop("query_text")
 
 
 def embed_through_service(
@@ -51,11 +68,13 @@ def embed_through_service(
 ) -> DataFrame:
     """Each fed record's vector from a rate-limited service; a refused text fails its whole batch.
 
-    The service is taken from the environment unless it is given.
+    The service is taken from the environment unless it is given. After a stop, run it again with
+    the same ``output_dir``.
     """
     service = service or HostedEmbedder.from_environment()
-    feed = read_table(spark, data_dir, "chunk_feed")
-    return embedding.embed_batches(feed, service, output_folder(spark, output_dir))
+    feed = spark.read.schema(CHUNK_FEED).parquet(f"{data_dir}/chunk_feed.parquet")
+    results = Store(spark, output_dir or new_folder(spark, "answers"))
+    return embedding.embed_batches(results, feed, service)
 
 
 def embed_with_hosted_model(
@@ -69,7 +88,12 @@ def embed_with_hosted_model(
     The service is taken from the environment unless it is given.
     """
     service = service or HostedEmbedder.from_environment()
-    return _answers_under(service, exported_store(spark, data_dir, output_dir, CHUNKS), data_dir)
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    maintenance.adopt_exports(store, data_dir, [CHUNKS])
+    maintenance.reembed_store(store, service)
+    answers = retrieve(store, requests, embedder=service)
+    return answers.select(*ANSWER, F.lit(service.name).alias("model"))
 
 
 def fit_corpus_embedder(
@@ -79,20 +103,25 @@ def fit_corpus_embedder(
 
     The model is saved beside the store, under ``model``, for later loads and searches.
     """
-    store = exported_store(spark, data_dir, output_dir, CHUNKS)
-    model = LatentEmbedder.fit(read_table(spark, data_dir, "store_chunks", spread=True))
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    maintenance.adopt_exports(store, data_dir, [CHUNKS])
+    model = LatentEmbedder.fit(spread_if_small(store.snapshot().chunks))
     model.save(spark, f"{store.path}/model")
-    return _answers_under(model, store, data_dir)
+    maintenance.reembed_store(store, model)
+    answers = retrieve(store, requests, embedder=model)
+    return answers.select(*ANSWER, F.lit(model.name).alias("model"))
 
 
 def backfill_missing_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The vector table after the chunks without a vector were embedded."""
-    store = exported_store(spark, data_dir, output_dir, CHUNKS, EMBEDDINGS)
-    embedding.backfill_vectors(store)
-    vectors = store.snapshot().read_with_actions(EMBEDDINGS)
-    return vectors.selectExpr("chunk_id", "embedding", "action = 'inserted' AS added")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    maintenance.adopt_exports(store, data_dir, [CHUNKS, EMBEDDINGS])
+    maintenance.backfill_vectors(store)
+    vectors = store.snapshot().read(EMBEDDINGS, with_actions=True)
+    return vectors.select("chunk_id", "embedding", (F.col("action") == "inserted").alias("added"))
 
 
 def reembed_store(
@@ -102,19 +131,10 @@ def reembed_store(
     embedder: Embedder = WIDE_EMBEDDER,
 ) -> DataFrame:
     """The vector table after the store moved to another model."""
-    store = exported_store(spark, data_dir, output_dir, CHUNKS, EMBEDDINGS)
-    vectors = embedding.reembed_store(store, embedder)
-    return vectors.selectExpr("chunk_id", "embedding", "action = 'updated' AS replaced")
-
-
-def compare_embedders(
-    spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER
-) -> DataFrame:
-    """How much each saved query's best chunks would change under ``embedder``."""
-    tables = read_tables(spark, data_dir, "saved_queries", "store_vectors")
-    return compare_models(
-        *tables, read_table(spark, data_dir, "store_chunks", spread=True), embedder
-    )
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    maintenance.adopt_exports(store, data_dir, [CHUNKS, EMBEDDINGS])
+    vectors = maintenance.reembed_store(store, embedder)
+    return vectors.select("chunk_id", "embedding", (F.col("action") == "updated").alias("replaced"))
 
 
 def embed_with_cache(
@@ -124,27 +144,148 @@ def embed_with_cache(
 
     The cache is kept in the output's ``cache`` folder, unless ``cache_dir`` names an earlier one.
     """
-    folder = output_folder(spark, output_dir)
-    cache = Store(spark, cache_dir or f"{folder}/cache")
-    files = loadable_deliveries(read_table(spark, data_dir, "source_files"))
-    with work_table(chunk_documents(files, ["delivery_id", "added_at"]), "chunks") as chunks:
-        vectors, added = embedding.embed_with_cache(cache, chunks)
-        vectors = write_table(vectors.drop("chunk_text"), f"{folder}/chunk_vectors")
-    needed = vectors.selectExpr("date(added_at) AS load_date", "end_char - start_char AS needed")
-    embedded = added.selectExpr("date(first_seen_at) AS load_date", "n_chars AS embedded")
+    output_dir = output_dir or new_folder(spark, "output")
+    cache = Store(spark, cache_dir or f"{output_dir}/cache")
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    files, _ = triage_deliveries(deliveries)
+    with scratch_folder(spark) as work:
+        chunk_documents(files, ["delivery_id", "added_at"]).write.parquet(f"{work}/chunks")
+        vectors, added = embedding.embed_with_cache(cache, spark.read.parquet(f"{work}/chunks"))
+        vectors.drop("chunk_text").write.parquet(f"{output_dir}/chunk_vectors")
+
+    needed = spark.read.parquet(f"{output_dir}/chunk_vectors").select(
+        F.to_date("added_at").alias("load_date"),
+        (F.col("end_char") - F.col("start_char")).alias("needed"),
+    )
+    embedded = added.select(
+        F.to_date("first_seen_at").alias("load_date"), F.col("n_chars").alias("embedded")
+    )
     return (
         needed.unionByName(embedded, allowMissingColumns=True)
         .groupBy("load_date")
         .agg(
-            F.expr("count(needed) AS n_chunks"),
-            F.expr("sum(needed) AS n_chars"),
-            F.expr("count(embedded) AS n_embedded"),
-            F.expr("coalesce(sum(embedded), 0) AS chars_embedded"),
+            F.count("needed").alias("n_chunks"),
+            F.sum("needed").alias("n_chars"),
+            F.count("embedded").alias("n_embedded"),
+            F.coalesce(F.sum("embedded"), F.lit(0)).alias("chars_embedded"),
         )
     )
 
 
-def _answers_under(embedder: Embedder, store: Store, data_dir: str) -> DataFrame:
-    embedding.reembed_store(store, embedder)
-    hits = retrieve(store, read_table(store.spark, data_dir, "search_requests"), embedder=embedder)
-    return hits.select(*ANSWER).withColumn("model", F.lit(embedder.name))
+def compare_embedders(
+    spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER, k: int = TOP_K
+) -> DataFrame:
+    """Each saved query's best chunk under the stored model and ``embedder``, and the shared hits.
+
+    Only queries and chunks that have a usable vector under both models take part.
+    """
+    prepare_session(spark)
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+
+    def under_both(rows: DataFrame, key: str, text: str) -> DataFrame:
+        usable = rows.where(is_usable("embedding")).withColumnRenamed("embedding", "old")
+        both = with_embedding(usable, embedder, text).where(is_nonzero("embedding"))
+        return both.select(key, "old", F.col("embedding").alias("new")).checkpoint()
+
+    embedded = chunks.join(vectors.hint("merge"), F.col("id") == F.col("chunk_id"))
+    queries = under_both(queries, "query_id", "query_text")
+    vectors = under_both(embedded, "chunk_id", "chunk_text")
+    old, new = (
+        nearest(
+            queries.select("query_id", F.col(model).alias("embedding")),
+            vectors.select("chunk_id", F.col(model).alias("embedding")),
+            k,
+            dimension=dimension,
+        ).withColumn("model", F.lit(model))
+        for model, dimension in (("old", DIMENSION), ("new", embedder.dimension))
+    )
+    best = F.when(F.col("rank") == 1, F.col("chunk_id"))
+    return (
+        old.union(new)
+        .unionByName(queries.select("query_id"), allowMissingColumns=True)
+        .groupBy("query_id")
+        .agg(
+            F.max(F.when(F.col("model") == "old", best)).alias("old_best"),
+            F.max(F.when(F.col("model") == "new", best)).alias("new_best"),
+            (F.count("chunk_id") - F.size(F.collect_set("chunk_id"))).cast("int").alias("n_shared"),
+        )
+    )
+
+
+def evaluate_retrieval(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
+) -> DataFrame:
+    """Precision and nDCG at ``k`` of the hashing, the hosted and a fitted model, per request.
+
+    A chunk's grade is the highest that an assessor gave it, and above 0 it is relevant. Only
+    requests with a relevant chunk are measured, each against all chunks; a hit without a similarity
+    counts as irrelevant. The hosted model is run from its weights in ``model_tokens``. No model
+    sees the labels. The figures are written to ``by_request``, and their means to ``by_embedder``.
+    """
+    prepare_session(spark)
+    labels = spark.read.schema(RELEVANCE_LABELS).parquet(f"{data_dir}/relevance_labels.parquet")
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    tokens = spark.read.schema(MODEL_TOKENS).parquet(f"{data_dir}/model_tokens.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    texts = spread_if_small(chunks).select(F.col("id").alias("chunk_id"), "chunk_text")
+
+    grades = (
+        labels.where(F.col("grade") > 0)
+        .groupBy("request_id", "chunk_id")
+        .agg(F.max("grade").alias("grade"))
+    )
+    stored = chunks.select(F.col("id").alias("chunk_id"))
+    relevant = (
+        salted_join(grades, stored, ["chunk_id"], ["request_id"], "left_semi")
+        .groupBy("request_id")
+        .agg(F.count("*").alias("n_relevant"), F.count_if(F.col("grade") == 2).alias("n_close"))
+    )
+    asked = open_requests(requests.withColumn("top_k", F.lit(k)))
+    asked = asked.join(relevant, "request_id").checkpoint()
+
+    models = {
+        "hashing": DEFAULT_EMBEDDER,
+        "hosted": PretrainedEmbedder.collect(tokens),
+        "fitted": LatentEmbedder.fit(texts),
+    }
+    searches = (
+        nearest(
+            embed_distinct_texts(asked, model),
+            with_embedding(texts, model).drop("chunk_text"),
+            k,
+            dimension=model.dimension,
+        ).withColumn("embedder", F.lit(name))
+        for name, model in models.items()
+    )
+    hits = reduce(DataFrame.unionByName, searches)
+
+    # The best possible list has the close matches first, and then the other relevant chunks.
+    ideal_grades = (
+        F.when(F.col("n_close") >= rank, 2).when(F.col("n_relevant") >= rank, 1).otherwise(0)
+        for rank in range(1, k + 1)
+    )
+    ideal = sum(grade / math.log2(rank + 1) for rank, grade in enumerate(ideal_grades, 1))
+    figures, means = [], []
+    for name in models:
+        counts = (F.col("embedder") == name) & F.isnotnull("similarity") & F.isnotnull("grade")
+        gain = F.when(counts, F.col("grade") / F.log2(F.col("rank") + 1)).otherwise(0.0)
+        figures.append((F.count_if(counts) / k).alias(f"{name}_precision"))
+        figures.append((F.sum(gain) / ideal).alias(f"{name}_ndcg"))
+        means.append(F.struct(F.lit(name), F.avg(f"{name}_precision"), F.avg(f"{name}_ndcg")))
+    by_request = (
+        salted_join(asked.drop("query_text"), hits, ["query_id"], [F.hash("request_id")])
+        .join(grades, ["request_id", "chunk_id"], "left")
+        .groupBy("request_id", "n_relevant", "n_close")
+        .agg(*figures)
+        .drop("n_close")
+    )
+    output_dir = output_dir or new_folder(spark, "evaluation")
+    by_request.write.parquet(f"{output_dir}/by_request")
+    by_request = spark.read.parquet(f"{output_dir}/by_request")
+    by_embedder = by_request.agg(F.array(*means).alias("means")).select(
+        F.inline("means").alias("embedder", "mean_precision", "mean_ndcg")
+    )
+    by_embedder.write.parquet(f"{output_dir}/by_embedder")
+    return by_request

@@ -2,50 +2,97 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkwell.defaults import LISTS, PROBES, SIMILARITY_DECIMALS, TOP_K
-from chunkwell.jobs.feeds import upsert_staged_vectors
-from chunkwell.jobs.indexing import build_index, index_with
-from chunkwell.jobs.maintenance import delete_documents
-from chunkwell.operators import centroids, ivf, quantization, related
-from chunkwell.operators.centroids import Centroids
-from chunkwell.operators.search import refused_queries
-from chunkwell.plans.inputs import exported_store, output_folder, read_tables
-from chunkwell.sources.tables import read_table, write_table
-from chunkwell.store import CENTROIDS, EMBEDDINGS, INDEX
+from chunkwell.defaults import DIMENSION, LISTS, PROBES, SIMILARITY_DECIMALS, TOP_K
+from chunkwell.expressions import cosine, defect, is_nonzero, is_usable
+from chunkwell.jobs.ingest import upsert_staged_vectors
+from chunkwell.jobs.maintenance import adopt_exports, build_index, delete_documents, index_with
+from chunkwell.matrices import directions, from_matrix, in_blocks, to_matrix
+from chunkwell.operators.ivf import (
+    Centroids,
+    assign_lists,
+    member_sums,
+    move_centroids,
+    probe_lists,
+    search_index,
+)
+from chunkwell.operators.joins import pruned_to
+from chunkwell.operators.neighbours import nearest
+from chunkwell.session import new_folder, prepare_session
+from chunkwell.sources.tables import (
+    DELETE_REQUESTS,
+    INDEX_CENTROIDS,
+    SAVED_QUERIES,
+    STAGED_CHUNKS,
+    STORE_VECTORS,
+)
+from chunkwell.store import CENTROIDS, EMBEDDINGS, INDEX, Store
+
+RESCORED = 50
 
 
 def build_ivf(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lists: int = LISTS
 ) -> DataFrame:
     """Train and write an index of the stored vectors, and describe each of its lists."""
-    store = exported_store(spark, data_dir, output_dir, EMBEDDINGS)
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir, [EMBEDDINGS])
     filed = build_index(store, lists)
-    return ivf.describe_lists(store.snapshot().read(CENTROIDS), filed)
+    return _describe_lists(store.snapshot().read(CENTROIDS), filed)
 
 
 def refine_centroids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, iterations: int = 10
 ) -> DataFrame:
     """Retrain the existing centroids on the present vectors, and write the new ones."""
-    vectors = read_table(spark, data_dir, "store_vectors", spread=True)
-    refined = centroids.refine_centroids(vectors, _existing(spark, data_dir), iterations)
-    written = write_table(refined.to_frame(spark), f"{output_folder(spark, output_dir)}/centroids")
-    shown = F.expr(f"transform(centroid, value -> round(value, {SIMILARITY_DECIMALS}))")
-    return ivf.describe_lists(
-        written.withColumn("centroid", shown), ivf.assign_lists(vectors, refined)
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    lists = spark.read.schema(INDEX_CENTROIDS).parquet(f"{data_dir}/index_centroids.parquet")
+    refined = move_centroids(vectors, Centroids.collect(lists), iterations)
+    lists = refined.to_frame(spark)
+    lists.write.parquet(f"{output_dir or new_folder(spark, 'output')}/centroids")
+    shown = F.transform("centroid", lambda value: F.round(value, SIMILARITY_DECIMALS))
+    return _describe_lists(lists.withColumn("centroid", shown), assign_lists(vectors, refined))
+
+
+def _describe_lists(lists: DataFrame, filed: DataFrame) -> DataFrame:
+    """Each centroid with the number of vectors filed under it and their mean cosine with it."""
+    members = filed.groupBy("list_id").agg(
+        F.count("*").alias("n_vectors"), F.avg("centroid_similarity").alias("mean_similarity")
     )
+    return lists.join(members, "list_id", "left").fillna(0, "n_vectors")
 
 
 def assign_ivf_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """File every stored vector under the nearest existing centroid, one folder per list."""
-    store = exported_store(spark, data_dir, output_dir, EMBEDDINGS)
-    filed = index_with(store, read_table(spark, data_dir, "index_centroids"))
-    return filed.selectExpr("chunk_id", "list_id", "centroid_similarity AS similarity")
+    lists = spark.read.schema(INDEX_CENTROIDS).parquet(f"{data_dir}/index_centroids.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir, [EMBEDDINGS])
+    filed = index_with(store, lists)
+    return filed.select("chunk_id", "list_id", F.col("centroid_similarity").alias("similarity"))
+
+
+def maintain_ivf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each chunk's list before and after vector upserts and deletions reach a written index."""
+    lists = spark.read.schema(INDEX_CENTROIDS).parquet(f"{data_dir}/index_centroids.parquet")
+    staged = spark.read.schema(STAGED_CHUNKS).parquet(f"{data_dir}/staged_chunks.parquet")
+    deletions = spark.read.schema(DELETE_REQUESTS).parquet(f"{data_dir}/delete_requests.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir)
+
+    before = index_with(store, lists).select("chunk_id", F.col("list_id").alias("old_list_id"))
+    upsert_staged_vectors(store, staged)
+    delete_documents(store, deletions)
+    after = store.snapshot().read(INDEX).select("chunk_id", F.col("list_id").alias("new_list_id"))
+    return before.join(after, "chunk_id", "full")
 
 
 def topk_ivf(
@@ -56,52 +103,167 @@ def topk_ivf(
     probes: int = PROBES,
 ) -> DataFrame:
     """Each query's best vectors in its nearest lists. Refused queries are written with a reason."""
-    queries, vectors = read_tables(spark, data_dir, "saved_queries", "store_vectors")
-    refused_queries(queries).write.parquet(f"{output_folder(spark, output_dir)}/refused_queries")
-    model = _existing(spark, data_dir)
-    hits = ivf.search_index(queries, ivf.assign_lists(vectors, model), model, k, probes)
+    prepare_session(spark)
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    lists = spark.read.schema(INDEX_CENTROIDS).parquet(f"{data_dir}/index_centroids.parquet")
+
+    reason = F.coalesce(defect("embedding"), F.lit("all_zero"))
+    refused = queries.where(~is_usable("embedding")).select("query_id", reason.alias("reason"))
+    refused.write.parquet(f"{output_dir or new_folder(spark, 'output')}/refused_queries")
+    hits = search_index(queries, vectors, Centroids.collect(lists), k, probes)
     return hits.select("query_id", "rank", "chunk_id", "list_id", "similarity")
 
 
 def ivf_recall_by_probes(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """How recall and scan cost grow with the number of probed lists."""
-    queries, vectors = read_tables(spark, data_dir, "saved_queries", "store_vectors")
-    return ivf.recall_by_probes(queries, vectors, _existing(spark, data_dir), k)
+    """For every number of probes, the share of true hits found and of vectors scanned.
 
+    One exact search is enough: a true hit is found from the probe that reaches its list onwards.
+    """
+    prepare_session(spark)
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    lists = spark.read.schema(INDEX_CENTROIDS).parquet(f"{data_dir}/index_centroids.parquet")
 
-def ivf_list_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How uneven the existing lists are, and how far their centroids lie from their members."""
-    return ivf.list_health(read_table(spark, data_dir, "store_vectors"), _existing(spark, data_dir))
+    centroids = Centroids.collect(lists)
+    filed = assign_lists(vectors, centroids).select("chunk_id", "list_id", "embedding")
+    visits = probe_lists(queries, centroids, max(len(centroids), 1)).select(
+        "query_id", F.posexplode("cells").alias("place", "list_id")
+    )
+    found = (
+        nearest(queries.where(is_usable("embedding")), filed, k)
+        .join(visits, ["query_id", "list_id"])
+        .select("place", F.lit(1).alias("n_hits"))
+    )
+    scanned = (
+        visits.groupBy("place", "list_id")
+        .agg(F.count("*").cast("double").alias("n_queries"))
+        .join(filed.groupBy("list_id").count(), "list_id")
+        .select("place", (F.col("n_queries") * F.col("count")).alias("n_pairs"))
+    )
+    first_place = spark.range(min(len(centroids), 1)).toDF("place")
 
+    def reached(column: str) -> Column:
+        is_probed = F.col("place") < F.col("probes")
+        return F.coalesce(F.sum(F.when(is_probed, F.col(column))), F.lit(0))
 
-def maintain_ivf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each chunk's list before and after vector upserts and deletions reach a written index."""
-    store = exported_store(spark, data_dir, output_dir)
-    before = index_with(store, read_table(spark, data_dir, "index_centroids"))
-    upsert_staged_vectors(store, read_table(spark, data_dir, "staged_chunks"))
-    delete_documents(store, read_table(spark, data_dir, "delete_requests"))
-    after = store.snapshot().read(INDEX).selectExpr("chunk_id", "list_id AS new_list_id")
-    return before.selectExpr("chunk_id", "list_id AS old_list_id").join(after, "chunk_id", "full")
+    return (
+        found.unionByName(scanned, allowMissingColumns=True)
+        .unionByName(first_place, allowMissingColumns=True)
+        .groupBy("place")
+        .agg(F.sum("n_hits").alias("n_hits"), F.sum("n_pairs").alias("n_pairs"))
+        .withColumn("probes", F.explode(F.sequence(F.lit(1), F.lit(len(centroids)))))
+        .groupBy("probes")
+        .agg(
+            reached("n_hits").alias("n_found"),
+            F.try_divide(reached("n_hits"), F.sum("n_hits")).alias("recall"),
+            F.try_divide(reached("n_pairs"), F.sum("n_pairs")).alias("scanned_share"),
+        )
+    )
 
 
-def related_chunks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
-) -> DataFrame:
-    """Write "more like this" links from every chunk to similar chunks of other documents."""
-    vectors = read_table(spark, data_dir, "store_vectors", spread=True)
-    links = related.related_chunks(vectors, read_table(spark, data_dir, "store_chunks"), k)
-    return write_table(links, f"{output_folder(spark, output_dir)}/links")
+def ivf_list_health(spark: SparkSession, data_dir: str, dimension: int = DIMENSION) -> DataFrame:
+    """How uneven the existing lists are, and how far their centroids lie from their members.
+
+    ``drift`` is one minus the cosine between the centroid and its members' mean direction. In a
+    single pass, tasks emit one summary per list, and the member sums are added element by element.
+    """
+    prepare_session(spark)
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    lists = spark.read.schema(INDEX_CENTROIDS).parquet(f"{data_dir}/index_centroids.parquet")
+
+    centroids = Centroids.collect(lists, dimension)
+    points = vectors.select("embedding").where(is_nonzero("embedding") & F.lit(len(centroids) > 0))
+    summaries = points.mapInArrow(
+        partial(_summarize, centroids),
+        "list_id bigint, n bigint, total double, least double, along double, sums array<double>",
+    )
+    drift = 1 - F.try_divide(F.max("along"), F.sqrt(F.sum(F.col("value") * F.col("value"))))
+    filled = (
+        summaries.select("*", F.posexplode("sums").alias("slot", "value"))
+        .groupBy("list_id", "slot")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n", "total", "along", "value")),
+            F.min("least").alias("least"),
+        )
+        .groupBy("list_id")
+        .agg(
+            F.max("n").alias("n"),
+            (F.max("total") / F.max("n")).alias("mean_similarity"),
+            F.min("least").alias("min_similarity"),
+            F.round(drift, SIMILARITY_DECIMALS).alias("drift"),
+        )
+        .checkpoint()
+    )
+    return lists.join(filled, "list_id", "left").select(
+        "list_id",
+        F.coalesce("n", F.lit(0)).alias("n_vectors"),
+        F.coalesce(F.col("n") / filled.agg(F.sum("n")).scalar(), F.lit(0.0)).alias("share"),
+        "mean_similarity",
+        "min_similarity",
+        "drift",
+    )
+
+
+def _summarize(centroids: Centroids, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lists = len(centroids)
+    counts, totals, least = np.zeros(lists, np.int64), np.zeros(lists), np.full(lists, np.inf)
+    sums = np.zeros_like(centroids.matrix)
+    for batch in in_blocks(batches):
+        units = directions(batch["embedding"])
+        places, cosines = (column.ravel() for column in centroids.closest(units, 1))
+        counts += np.bincount(places, minlength=lists)
+        totals += np.bincount(places, cosines, lists)
+        np.minimum.at(least, places, cosines)
+        sums += member_sums(units, places, lists)
+    summary = {
+        "list_id": centroids.list_ids,
+        "n": counts,
+        "total": totals,
+        "least": least,
+        "along": np.einsum("ij,ij->i", sums, centroids.matrix),
+        "sums": from_matrix(sums),
+    }
+    yield pa.record_batch(summary).filter(counts > 0)
 
 
 def search_compressed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = TOP_K,
+    rescored: int = RESCORED,
 ) -> DataFrame:
-    """Write the vectors at a quarter of their size, search that copy, and rescore the hits."""
-    queries, vectors = read_tables(spark, data_dir, "saved_queries", "store_vectors")
-    codes = quantization.compress_vectors(vectors)
-    codes = write_table(codes, f"{output_folder(spark, output_dir)}/codes")
-    return quantization.search_compressed(queries, codes, vectors, k)
+    """Write the vectors at one byte per element, search that copy, and rescore the best hits.
 
+    Each vector is scaled to fill signed bytes. Cosine ignores length, so the scale is not kept.
+    """
+    prepare_session(spark)
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    output_dir = output_dir or new_folder(spark, "output")
 
-def _existing(spark: SparkSession, data_dir: str) -> Centroids:
-    return Centroids.collect(read_table(spark, data_dir, "index_centroids"))
+    @F.arrow_udf("binary")
+    def encode(embeddings: pa.Array) -> pa.Array:
+        matrix = to_matrix(embeddings)
+        codes = np.rint(matrix / np.abs(matrix).max(axis=1, keepdims=True) * 127).astype(np.int8)
+        return pa.array(map(bytes, codes), pa.binary())
+
+    codes = vectors.where(is_nonzero("embedding")).withColumn("code", encode("embedding"))
+    codes.select("chunk_id", "code").write.parquet(f"{output_dir}/codes")
+    codes = spark.read.parquet(f"{output_dir}/codes").withColumnRenamed("code", "embedding")
+
+    queries = queries.where(is_usable("embedding"))
+    nearest(queries, codes, max(rescored, k)).write.parquet(f"{output_dir}/candidates")
+    candidates = spark.read.parquet(f"{output_dir}/candidates")
+
+    originals = pruned_to(vectors, "chunk_id", candidates.select("chunk_id"))
+    asked = queries.select("query_id", F.col("embedding").alias("query"))
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("similarity"), "chunk_id")
+    return (
+        candidates.join(originals.hint("merge"), "chunk_id")
+        .join(asked.hint("merge"), "query_id")
+        .select("query_id", "chunk_id", cosine("query", "embedding").alias("similarity"))
+        .select("query_id", F.row_number().over(best_first).alias("rank"), "chunk_id", "similarity")
+        .where(F.col("rank") <= k)
+    )

@@ -3,42 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chunkwell.jobs import feeds, ingest
+from chunkwell.jobs import ingest
+from chunkwell.jobs.maintenance import adopt_exports
 from chunkwell.operators.chunking import Chunker
-from chunkwell.operators.joins import join_documents
-from chunkwell.operators.reports import document_sizes, with_vector_flag
-from chunkwell.plans.inputs import contents, exported_store, open_store, with_vectors
-from chunkwell.sources.tables import read_table
+from chunkwell.operators.joins import salted_join, spread_if_small
+from chunkwell.session import new_folder
+from chunkwell.sources.tables import CHUNK_FEED, CORPUS, DELETE_REQUESTS, SOURCE_FILES
 from chunkwell.store import Store
 
-BY_LINE = Chunker(separator="\n")
-
-
-def corpus_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Store:
-    """A new store of the ``documents`` table, cut at line feeds and tagged with id and language."""
-    store = open_store(spark, output_dir)
-    texts = read_table(spark, data_dir, "documents", spread=True).selectExpr(
-        "concat(coalesce(source, ''), '/', doc_id, '.txt') AS filepath",
-        "text",
-        "to_json(struct(doc_id, lang), map('ignoreNullFields', 'false')) AS metadata",
-    )
-    ingest.ingest_texts(store, texts, chunker=BY_LINE)
-    return store
-
 
 def ingest_text_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load a corpus that is already a table, carrying its language along as chunk metadata."""
-    return contents(corpus_store(spark, data_dir, output_dir)).selectExpr(
+    """Load a corpus that is already a table, cut at line feeds and tagged with id and language."""
+    corpus = spark.read.schema(CORPUS).parquet(f"{data_dir}/documents.parquet")
+    filepath = F.concat(F.coalesce("source", F.lit("")), F.lit("/"), "doc_id", F.lit(".txt"))
+    tags = F.to_json(F.struct("doc_id", "lang"), {"ignoreNullFields": "false"})
+    texts = spread_if_small(corpus).withColumns({"filepath": filepath, "metadata": tags})
+
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    ingest.ingest_texts(store, texts, chunker=Chunker(separator="\n"))
+    stored = store.snapshot().contents()
+    return stored.select(
         "filepath",
         "chunk_index",
         "filename",
         "chunk_text",
         "start_char",
         "end_char",
-        "from_json(metadata, 'lang string').lang AS lang",
+        F.from_json("metadata", "lang string")["lang"].alias("lang"),
         "embedding",
     )
 
@@ -50,20 +45,33 @@ def ingest_resume(
     deliveries_per_commit: int = ingest.DELIVERIES_PER_COMMIT,
 ) -> DataFrame:
     """Start or go on with a long load into ``output_dir``, and return each document's size."""
-    store = open_store(spark, output_dir)
-    deliveries = read_table(spark, data_dir, "source_files", spread=True)
-    ingest.load_resumably(store, deliveries, deliveries_per_commit)
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    ingest.load_resumably(store, spread_if_small(deliveries), deliveries_per_commit)
+
     final = store.snapshot()
-    return document_sizes(final.documents, final.chunks, final.embeddings).selectExpr(
-        "filepath", "filename", "created_at", "updated_at", "n_chunks", "n_vectors", "n_chars"
+    sizes = (
+        final.chunks.select("id", "document_id", F.length("chunk_text").alias("n_chars"))
+        .join(final.embeddings, F.col("id") == F.col("chunk_id"), "left")
+        .groupBy("document_id")
+        .agg(
+            F.count("*").alias("n_chunks"),
+            F.count("chunk_id").alias("n_vectors"),
+            F.sum("n_chars").alias("n_chars"),
+        )
     )
+    documents = final.documents.withColumnRenamed("id", "document_id")
+    return documents.join(sizes, "document_id", "left").drop("document_id").fillna(0)
 
 
 def reingest_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply every delivery to the filled store. Chunks are replaced or added, never deleted."""
-    store = exported_store(spark, data_dir, output_dir)
-    ingest.load_deliveries(store, read_table(spark, data_dir, "source_files", spread=True))
-    return contents(store).selectExpr(
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir)
+    ingest.load_deliveries(store, spread_if_small(deliveries))
+    stored = store.snapshot().contents()
+    return stored.select(
         "filepath",
         "chunk_index",
         "chunk_text",
@@ -79,25 +87,27 @@ def reingest_prune_stale(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load each path's last delivery, deleting the chunks left over from a longer version."""
-    store = exported_store(spark, data_dir, output_dir)
-    ingest.load_latest_deliveries(
-        store, read_table(spark, data_dir, "source_files"), prune_stale=True
-    )
-    return contents(store).selectExpr(
-        "filepath", "chunk_index", "chunk_text", "embedding", "arrival_id AS delivery_id"
-    )
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir)
+    ingest.load_latest_deliveries(store, deliveries, prune_stale=True)
+    stored = store.snapshot().contents().withColumnRenamed("arrival_id", "delivery_id")
+    return stored.select("filepath", "chunk_index", "chunk_text", "embedding", "delivery_id")
 
 
 def reingest_changed_only(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load each path's last delivery, embedding only new text, and give each chunk's action."""
-    store = exported_store(spark, data_dir, output_dir)
-    deliveries = read_table(spark, data_dir, "source_files")
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir)
     changes = ingest.load_latest_deliveries(store, deliveries, reuse_vectors=True)
-    chunks = join_documents(changes.chunks, changes.documents, "filepath")
-    return with_vectors(chunks, store.snapshot().embeddings).selectExpr(
-        "filepath", "chunk_index", "text_change AS action", "embedding"
+    paths = changes.documents.select(F.col("id").alias("document_id"), "filepath")
+    return (
+        salted_join(changes.chunks, paths, ["document_id"], ["chunk_index"])
+        .join(store.snapshot().embeddings.hint("merge"), F.col("id") == F.col("chunk_id"), "left")
+        .select("filepath", "chunk_index", F.col("text_change").alias("action"), "embedding")
     )
 
 
@@ -105,21 +115,30 @@ def replay_adds_and_deletes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the store up to date from deliveries and deletions, in the order they happened."""
-    store = exported_store(spark, data_dir, output_dir)
-    deliveries = read_table(spark, data_dir, "source_files")
-    ingest.replay_log(store, deliveries, read_table(spark, data_dir, "delete_requests"))
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    deletions = spark.read.schema(DELETE_REQUESTS).parquet(f"{data_dir}/delete_requests.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir)
+    ingest.replay_log(store, deliveries, deletions)
+
     final = store.snapshot()
-    chunks = join_documents(final.chunks, final.documents, "filepath")
-    return with_vector_flag(chunks, final.embeddings).selectExpr(
-        "filepath", "chunk_index", "chunk_text", "created_at", "has_vector"
+    paths = final.documents.select(F.col("id").alias("document_id"), "filepath")
+    return (
+        salted_join(final.chunks, paths, ["document_id"], ["chunk_index"])
+        .join(final.embeddings.select("chunk_id"), F.col("id") == F.col("chunk_id"), "left")
+        .withColumn("has_vector", F.isnotnull("chunk_id"))
+        .select("filepath", "chunk_index", "chunk_text", "created_at", "has_vector")
     )
 
 
 def add_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Embed and store the fed chunks, each batch wholly or not at all."""
-    store = exported_store(spark, data_dir, output_dir)
-    feeds.add_chunks(store, read_table(spark, data_dir, "chunk_feed"))
-    return contents(store).selectExpr(
+    feed = spark.read.schema(CHUNK_FEED).parquet(f"{data_dir}/chunk_feed.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir)
+    ingest.add_chunks(store, feed)
+    stored = store.snapshot().contents()
+    return stored.select(
         "filepath",
         "chunk_index",
         "filename",

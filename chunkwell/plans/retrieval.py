@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from chunkwell.defaults import LISTS, PROBES, TOP_K
-from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder
-from chunkwell.jobs.embedding import reembed_store
-from chunkwell.jobs.indexing import build_index
-from chunkwell.jobs.retrieval import retrieve as retrieve_from
-from chunkwell.operators import retrieval
-from chunkwell.operators.embedding import with_embedding
-from chunkwell.operators.scoring import Match
-from chunkwell.operators.search import fetch_chunks, nearest_chunks
-from chunkwell.plans.inputs import exported_store
-from chunkwell.plans.loading import corpus_store
-from chunkwell.sources.tables import read_table
-from chunkwell.store import CHUNKS
+from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder, with_embedding
+from chunkwell.jobs import retrieval
+from chunkwell.jobs.maintenance import adopt_exports, build_index, reembed_store
+from chunkwell.jobs.writes import NAMED_POSITION
+from chunkwell.operators.chunking import chunk_documents
+from chunkwell.operators.joins import pruned_to, salted_join, spread_if_small
+from chunkwell.operators.neighbours import Match, nearest, nearest_chunks
+from chunkwell.operators.validation import triage_deliveries
+from chunkwell.plans.loading import ingest_text_table
+from chunkwell.session import new_folder, prepare_session
+from chunkwell.sources.tables import (
+    BENCHMARK,
+    DELETE_REQUESTS,
+    SEARCH_REQUESTS,
+    SOURCE_FILES,
+    STORE_CHUNKS,
+    STORE_DOCUMENTS,
+)
+from chunkwell.store import CHUNKS, Store
 
 ANSWER = ("request_id", "rank", "chunk_id", "similarity", "chunk_text", "metadata")
 
@@ -25,20 +33,61 @@ def retrieve(
     spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER
 ) -> DataFrame:
     """Answer each search request with its most similar chunks, their text, metadata and score."""
-    asked, hits = _searched(spark, data_dir, embedder)
-    chunks = read_table(spark, data_dir, "store_chunks")
+    prepare_session(spark)
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    asked = retrieval.open_requests(requests)
+    hits = _search_chunks(asked, chunks, embedder)
     return retrieval.answer_requests(asked, hits, chunks).select(*ANSWER)
 
 
 def document_hit_counts(
     spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER
 ) -> DataFrame:
-    """Replay the search log to see which documents are retrieved most, and which never."""
-    return retrieval.document_hit_counts(
-        *_searched(spark, data_dir, embedder),
-        read_table(spark, data_dir, "store_chunks"),
-        read_table(spark, data_dir, "store_documents"),
+    """Replay the search log to see which documents are retrieved most, and which never.
+
+    Hits without a similarity do not count. Requests are counted per text and k, so their answers
+    are never spelled out one by one.
+    """
+    prepare_session(spark)
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
+
+    asked = retrieval.open_requests(requests)
+    demand = asked.groupBy("query_id", "k").agg(
+        F.count("*").alias("times"), F.max("requested_at").alias("last_at")
+    )
+    served = (
+        _search_chunks(asked, chunks, embedder)
+        .where(F.isnotnull("similarity"))
+        .join(chunks, F.col("chunk_id") == F.col("id"))
+        .join(demand, "query_id")
+        .where(F.col("rank") <= F.col("k"))
+        .groupBy(*demand.columns, "document_id")
+        .agg(F.count("*").alias("n_hits"), F.min("rank").alias("best_rank"))
+        .groupBy("document_id")
+        .agg(
+            F.sum(F.col("n_hits") * F.col("times")).alias("n_hits"),
+            F.sum("times").alias("n_requests"),
+            F.sum(F.when(F.col("best_rank") == 1, F.col("times"))).alias("n_first"),
+            F.max("last_at").alias("last_hit_at"),
+        )
     )
+    paths = documents.select(F.col("id").alias("document_id"), "filepath")
+    return paths.join(served, "document_id", "left").fillna(0)
+
+
+def _search_chunks(asked: DataFrame, chunks: DataFrame, embedder: Embedder) -> DataFrame:
+    """Written hits for each distinct text. The chunks are embedded as they are scanned."""
+    spark = asked.sparkSession
+    queries = retrieval.embed_distinct_texts(asked, embedder)
+    vectors = with_embedding(spread_if_small(chunks), embedder)
+    vectors = vectors.select(F.col("id").alias("chunk_id"), "embedding")
+    hits = nearest(queries, vectors, "k", dimension=embedder.dimension)
+    folder = new_folder(spark, "hits")
+    hits.write.parquet(folder)
+    return spark.read.schema(hits.schema).parquet(folder)
 
 
 def retrieve_indexed(
@@ -49,37 +98,111 @@ def retrieve_indexed(
     probes: int = PROBES,
 ) -> DataFrame:
     """Embed and index the stored chunks, then answer the search requests from the written index."""
-    store = exported_store(spark, data_dir, output_dir, CHUNKS)
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir, [CHUNKS])
     reembed_store(store, DEFAULT_EMBEDDER)
     build_index(store, lists)
-    requests = read_table(spark, data_dir, "search_requests")
-    return retrieve_from(store, requests, probes=probes).select(*ANSWER)
+    return retrieval.retrieve(store, requests, probes=probes).select(*ANSWER)
 
 
 def ingest_and_retrieve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
 ) -> DataFrame:
     """Load ``documents`` into a store and find the best chunks for each ``benchmark`` text."""
-    store = corpus_store(spark, data_dir, output_dir).snapshot()
-    chunks = store.chunks
-    doc_id = "bigint(get_json_object(metadata, '$.doc_id')) AS doc_id"
+    items = spark.read.schema(BENCHMARK).parquet(f"{data_dir}/benchmark.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    ingest_text_table(spark, data_dir, store.path)
+
+    loaded = store.snapshot()
+    doc_id = F.get_json_object("metadata", "$.doc_id").cast("long")
     hits = nearest_chunks(
-        with_embedding(read_table(spark, data_dir, "benchmark").dropna(), text="text"),
-        store.embeddings,
-        chunks.selectExpr("id", doc_id, "chunk_index"),
+        with_embedding(items.dropna(), text="text"),
+        loaded.embeddings,
+        loaded.chunks.select("id", doc_id.alias("doc_id"), "chunk_index"),
         k,
         Match("item_id", tie_break=("doc_id", "chunk_index")),
     )
-    return fetch_chunks(hits, chunks, "chunk_text").selectExpr(
+    texts = pruned_to(loaded.chunks, "id", hits.select("chunk_id")).select("id", "chunk_text")
+    return hits.join(texts, F.col("chunk_id") == F.col("id")).select(
         "item_id", "rank", "doc_id", "chunk_index", "similarity", "chunk_text"
     )
 
 
-def _searched(
-    spark: SparkSession, data_dir: str, embedder: Embedder
-) -> tuple[DataFrame, DataFrame]:
-    """The open requests and the hits of their texts. Chunks are embedded as they are scanned."""
-    asked = retrieval.open_requests(read_table(spark, data_dir, "search_requests"))
-    chunks = read_table(spark, data_dir, "store_chunks", spread=True)
-    vectors = with_embedding(chunks.selectExpr("id AS chunk_id", "chunk_text"), embedder)
-    return asked, retrieval.search_texts(asked, vectors, embedder)
+def retrieve_as_of(
+    spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER
+) -> DataFrame:
+    """Answer each request from the store as it stood at that moment, to audit what users saw.
+
+    No history is stepped through. Every version of a chunk, stored or delivered, is valid from its
+    delivery until the next one at its position, or until it or its document is deleted. One search
+    over all versions then shows each request just those valid at its time. At equal times,
+    deliveries come first, by id, then deletions, then searches.
+    """
+    prepare_session(spark)
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    deletions = spark.read.schema(DELETE_REQUESTS).parquet(f"{data_dir}/delete_requests.parquet")
+    documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    work = new_folder(spark, "history")
+
+    paths = documents.select(F.col("id").alias("document_id"), "filepath")
+    stored = salted_join(chunks, paths, ["document_id"], ["chunk_index"])
+    files, _ = triage_deliveries(deliveries)
+    delivered = chunk_documents(
+        files, ["filepath", "added_at", "delivery_id"], ["chunk_index", "chunk_text"]
+    )
+    deleted = deletions.select(*NAMED_POSITION, F.col("requested_at").alias("valid_from"))
+    events = (
+        delivered.withColumnRenamed("added_at", "valid_from")
+        .unionByName(stored.select(*NAMED_POSITION, "chunk_text"), allowMissingColumns=True)
+        .unionByName(deleted.where(F.isnotnull("filepath")), allowMissingColumns=True)
+        .withColumn("is_deletion", F.isnull("chunk_text"))
+        .withColumn("event_id", F.monotonically_increasing_id())
+    )
+    events.write.parquet(f"{work}/events")
+    events = spark.read.parquet(f"{work}/events")
+    texts = events.select("event_id", "chunk_text")
+
+    spans = events.drop("chunk_text")
+    spans = _with_next(spans, ["filepath"], F.isnull("chunk_index"), "removed_at")
+    spans = _with_next(spans, NAMED_POSITION, F.lit(True), "replaced_at")
+    versions = (
+        spans.where(~F.col("is_deletion"))
+        .withColumn("valid_to", F.least("removed_at", "replaced_at"))
+        .select("event_id", *NAMED_POSITION, "delivery_id", "valid_from", "valid_to")
+        .join(texts, "event_id")
+    )
+    vectors = with_embedding(versions, embedder).drop("chunk_text").checkpoint()
+
+    queries = with_embedding(retrieval.open_requests(requests), embedder, "query_text")
+    match = Match("request_id", tuple(NAMED_POSITION), as_of="requested_at")
+    nearest(queries, vectors, "k", match, embedder.dimension).write.parquet(f"{work}/hits")
+    hits = spark.read.parquet(f"{work}/hits")
+    return salted_join(hits, texts, ["event_id"], [F.hash("request_id")]).select(
+        "request_id", "rank", "filepath", "chunk_index", "delivery_id", "similarity", "chunk_text"
+    )
+
+
+def _with_next(events: DataFrame, key: list[str], ends: Column, name: str) -> DataFrame:
+    """Add as ``name`` the time of the next event of the same ``key`` that ``ends`` a version.
+
+    It is sought within the event's day and then among the later days, so no window holds a hot key.
+    """
+    ending = F.when(ends, F.col("valid_from"))
+    later = Window.rowsBetween(Window.unboundedPreceding, -1)
+    later_days = later.partitionBy(*key).orderBy(F.desc("day"))
+    later_today = later.partitionBy(*key, "day").orderBy(
+        F.desc("valid_from"), F.desc("is_deletion"), F.desc("delivery_id")
+    )
+    dated = events.withColumn(
+        "day", F.coalesce(F.unix_date(F.to_date("valid_from")), F.lit(-(2**31)))
+    )
+    days = (
+        dated.groupBy(*key, "day")
+        .agg(F.min(ending).alias("first_end"))
+        .select(*key, "day", F.min("first_end").over(later_days).alias(name))
+    )
+    found = F.coalesce(F.min(ending).over(later_today), name)
+    return dated.join(days, [*key, "day"]).withColumn(name, found).drop("day")

@@ -1,28 +1,95 @@
-"""Exact searches with the saved query vectors."""
+"""Exact searches with the saved query vectors.
+
+Hits are ranked by higher rounded cosine, then lower ``chunk_id``. The searches that return chunks
+leave out malformed and all-zero queries, all-zero vectors, and vectors whose chunk is gone.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from chunkwell.defaults import TOP_K
-from chunkwell.functions.vectors import defect, is_finite, is_nonzero, is_well_formed
-from chunkwell.jobs.feeds import upsert_staged
-from chunkwell.jobs.maintenance import delete_documents
-from chunkwell.operators import search
-from chunkwell.operators.joins import chunks_of
-from chunkwell.operators.neighbours import nearest
-from chunkwell.operators.scoring import Match
-from chunkwell.operators.upserts import POSITION
-from chunkwell.plans.inputs import exported_store, output_folder, read_tables
-from chunkwell.sources.tables import read_table, write_table
+from chunkwell.defaults import DIMENSION, SCORE_DECIMALS, SEPARATOR, SIMILARITY_DECIMALS, TOP_K
+from chunkwell.expressions import (
+    cosine,
+    defect,
+    is_finite,
+    is_nonzero,
+    is_usable,
+    is_well_formed,
+    json_string,
+    with_parsed,
+)
+from chunkwell.jobs.ingest import upsert_staged
+from chunkwell.jobs.maintenance import adopt_exports, delete_documents
+from chunkwell.jobs.writes import POSITION
+from chunkwell.matrices import ROWS_PER_BLOCK, directions, group_rows
+from chunkwell.operators.joins import fits_broadcast, pruned_to, salted_join, spread_if_small
+from chunkwell.operators.neighbours import (
+    EXCLUDED,
+    PAIRS_PER_PRODUCT,
+    STEPS,
+    Match,
+    at_least,
+    best_columns,
+    nearest,
+    nearest_chunks,
+    rank_all,
+)
+from chunkwell.session import new_folder, prepare_session
+from chunkwell.sources.tables import (
+    DELETE_REQUESTS,
+    LABELLED_VECTORS,
+    SAVED_QUERIES,
+    STAGED_CHUNKS,
+    STORE_CHUNKS,
+    STORE_DOCUMENTS,
+    STORE_VECTORS,
+)
+from chunkwell.store import Store
 
 HIT = ("query_id", "rank", "chunk_id", "similarity")
+HYBRID_HIT = "query_id long, chunk_id long, score double, similarity double, keyword_score double"
+NEIGHBOURS_PER_BLOCK = 64
+QUERIES_PER_PASS = 2048
+WORD = r"[\p{L}\p{N}]+"
+# BM25's k1 and b: how slowly repeats of a word stop counting, and how much length is discounted.
+SATURATION = 1.2
+LENGTH_DISCOUNT = 0.75
 
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each chunk against the next one of its document, to show where the subject changes."""
-    return search.adjacent_similarity(
-        *read_tables(spark, data_dir, "store_vectors", "store_chunks")
+    """Score each chunk against the next one of its document, to show where the subject changes.
+
+    A document is handled in blocks of neighbours, so a long one never fills a task. The first chunk
+    of a block is repeated at the end of the block before.
+    """
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+
+    index = F.col("chunk_index").cast("long")
+    blocks = F.array(*(F.floor(place / NEIGHBOURS_PER_BLOCK) for place in (index, index - 1)))
+    in_order = Window.partitionBy("document_id", "block").orderBy("chunk_index")
+    following = {
+        f"next_{name}": F.lead(name).over(in_order)
+        for name in ("chunk_id", "chunk_index", "embedding")
+    }
+    return (
+        chunks.select(F.col("id").alias("chunk_id"), *POSITION)
+        .join(vectors.hint("merge"), "chunk_id")
+        .withColumn("block", F.explode(F.array_distinct(blocks)))
+        .withColumns(following)
+        .where(F.col("next_chunk_index") == index + 1)
+        .withColumn("similarity", cosine("embedding", "next_embedding"))
+        .select("chunk_id", "next_chunk_id", "document_id", "similarity")
     )
 
 
@@ -30,9 +97,12 @@ def topk_exact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
 ) -> DataFrame:
     """Each query's nearest stored vectors. Malformed queries are written with a reason."""
-    queries, vectors = read_tables(spark, data_dir, "saved_queries", "store_vectors")
-    refused = search.refused_queries(queries).where("reason != 'all_zero'")
-    refused.write.parquet(f"{output_folder(spark, output_dir)}/refused_queries")
+    prepare_session(spark)
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+
+    refused = queries.select("query_id", defect("embedding").alias("reason")).dropna()
+    refused.write.parquet(f"{output_dir or new_folder(spark, 'output')}/refused_queries")
     hits = nearest(queries.where(is_well_formed("embedding")), vectors.drop("created_at"), k)
     return hits.select(*HIT)
 
@@ -44,75 +114,364 @@ def topk_single_query(
 
     Rows that cannot be compared with that vector are written with a reason.
     """
-    vectors = read_table(spark, data_dir, "embeddings")
-    usable = vectors.where(f"{is_finite('embedding')} AND {is_nonzero('embedding')}")
+    vectors = spark.read.schema(LABELLED_VECTORS).parquet(f"{data_dir}/embeddings.parquet")
+    usable = vectors.where(is_finite("embedding") & is_nonzero("embedding"))
     first = usable.orderBy("vec_id").first()
     query, k = (first.embedding, k) if first else ([0.0], 0)
-    judged = vectors.selectExpr("*", f"{defect('embedding', len(query))} AS reason")
-    report = f"{output_folder(spark, output_dir)}/malformed_vectors"
-    judged.select("vec_id", "reason").dropna().write.parquet(report)
-    return search.search_vector(query, judged.where("reason IS NULL"), k, "vec_id")
+
+    judged = vectors.withColumn("reason", defect("embedding", len(query)))
+    malformed = judged.select("vec_id", "reason").dropna()
+    malformed.write.parquet(f"{output_dir or new_folder(spark, 'output')}/malformed_vectors")
+    return search_vector(query, judged.where(F.isnull("reason")), k, "vec_id")
+
+
+def search_vector(
+    vector: Sequence[float], vectors: DataFrame, k: int = TOP_K, id_column: str = "chunk_id"
+) -> DataFrame:
+    """``rank``, id and ``similarity`` of the ``k`` rows nearest to one vector of any dimension."""
+    if not len(vector) or not all(value is not None and math.isfinite(value) for value in vector):
+        raise ValueError("The query vector must hold finite numbers")
+    query = vectors.sparkSession.createDataFrame(
+        pa.table({"query_id": [0], "embedding": pa.array([vector], pa.list_(pa.float64()))})
+    )
+    match = Match(tie_break=(id_column,))
+    hits = nearest(query, vectors.select(id_column, "embedding"), k, match, len(vector))
+    return hits.select("rank", id_column, "similarity")
 
 
 def rank_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
 ) -> DataFrame:
-    """Write each query's result list: numbered hits with a short score, text and metadata."""
-    results = search.rank_results(*_inputs(spark, data_dir), k)
-    return write_table(results, f"{output_folder(spark, output_dir)}/results")
+    """Write the list a person reads: numbered hits with a short ``score``, text and metadata."""
+    prepare_session(spark)
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    queries, vectors = queries.where(is_usable("embedding")), vectors.where(is_nonzero("embedding"))
+
+    hits = nearest_chunks(queries, vectors, chunks.select("id"), k, Match(unrounded=True))
+    results = (
+        hits.join(pruned_to(chunks, "id", hits.select("chunk_id")), hits.chunk_id == chunks.id)
+        .withColumn("score", F.bround("cosine", SCORE_DECIMALS))
+        .select("query_id", "rank", "chunk_id", "score", "chunk_text", "metadata")
+    )
+    output_dir = output_dir or new_folder(spark, "output")
+    results.write.parquet(f"{output_dir}/results")
+    return spark.read.schema(results.schema).parquet(f"{output_dir}/results")
 
 
 def search_filtered(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """Each query's best chunks among those that pass its own metadata filter."""
-    return search.search_filtered(*_inputs(spark, data_dir), k)
+    """Each query's best chunks whose metadata has the string ``filter_value`` under ``filter_key``.
+
+    A null key lets every chunk pass. Each other filter is a cell that holds the chunks passing it,
+    so a query is only ever scored against those.
+    """
+    prepare_session(spark)
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    queries, vectors = queries.where(is_usable("embedding")), vectors.where(is_nonzero("embedding"))
+
+    unfiltered = queries.where(F.isnull("filter_key"))
+    free_hits = nearest_chunks(unfiltered, vectors, chunks.select("id"), k)
+
+    pair = ["filter_key", "filter_value"]
+    cell = F.sha2(F.to_json(F.array(*pair)), 256)
+    filtered = queries.dropna(subset=pair).withColumn("cells", F.array(cell))
+    asked_keys = filtered.agg(F.collect_set("filter_key")).scalar()
+    members = F.col("parsed").try_cast("map<string, variant>")
+    asked_members = F.map_filter(members, lambda key, _: F.array_contains("asked_keys", key))
+    tags = (
+        with_parsed(chunks)
+        .withColumn("asked_keys", asked_keys)
+        .select(F.col("id").alias("chunk_id"), F.explode(asked_members).alias(*pair))
+        .withColumn("filter_value", json_string(F.col("filter_value")))
+    )
+    passing = salted_join(tags, filtered.select(*pair), pair, ["chunk_id"], "left_semi")
+    passing = passing.select("chunk_id", cell.alias("passed_filter"))
+    folder = new_folder(spark, "passing")
+    passing.write.parquet(folder)
+    passing = spark.read.schema(passing.schema).parquet(folder)
+
+    passing = passing.hint("broadcast" if fits_broadcast(passing) else "merge")
+    candidates = vectors.select("chunk_id", "embedding").join(passing, "chunk_id")
+    hits = nearest(filtered, candidates, k, Match(cell="passed_filter"))
+    return hits.select(*HIT).union(free_hits.select(*HIT))
 
 
 def search_above_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Every chunk that is similar enough to a query, and the queries that nothing answers."""
-    return search.search_above_threshold(*_inputs(spark, data_dir), threshold)
+    """All chunks at least ``threshold`` similar to a query. One with none gets a row of rank 0."""
+    prepare_session(spark)
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    queries, vectors = queries.where(is_usable("embedding")), vectors.where(is_nonzero("embedding"))
+
+    hits = at_least(queries, vectors.drop("created_at"), threshold)
+    hits = hits.join(chunks, F.col("chunk_id") == F.col("id"), "left_semi")
+    ranked = rank_all(hits, "query_id", "similarity", ["chunk_id"])
+    unanswered = queries.join(ranked.where(F.col("rank") == 1), "query_id", "left_anti")
+    return ranked.select(*HIT).unionByName(
+        unanswered.select("query_id", F.lit(0).alias("rank")), allowMissingColumns=True
+    )
 
 
 def search_documents(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """Each query's best documents, so that one long document cannot fill the list."""
-    documents = read_table(spark, data_dir, "store_documents")
-    return search.search_documents(*_inputs(spark, data_dir), documents, k)
+    """Each query's best documents by their best chunk, so that a long one cannot fill the list."""
+    prepare_session(spark)
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
+    queries, vectors = queries.where(is_usable("embedding")), vectors.where(is_nonzero("embedding"))
+
+    paths = documents.select(F.col("id").alias("document_id"), "filepath")
+    filed = salted_join(chunks, paths, ["document_id"], ["chunk_index"], "left_semi")
+    owners = filed.select("id", "document_id")
+    hits = nearest_chunks(queries, vectors, owners, k, Match(one_per="document_id"))
+    return hits.join(paths, "document_id").select(
+        "query_id", "rank", "document_id", "filepath", "chunk_id", "similarity"
+    )
 
 
 def search_distinct_texts(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """Each query's best passages, with copies of one text folded into one hit."""
-    return search.search_distinct_texts(*_inputs(spark, data_dir), k)
+    """Each query's best passages, with the copies of one text folded into one hit and counted."""
+    prepare_session(spark)
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    queries, vectors = queries.where(is_usable("embedding")), vectors.where(is_nonzero("embedding"))
 
+    digests = chunks.select("id", F.unhex(F.sha2("chunk_text", 256)).alias("text_digest"))
+    hits = nearest_chunks(queries, vectors, digests, k, Match(one_per="text_digest"))
+    copies = (
+        salted_join(digests, hits, ["text_digest"], ["id"], "left_semi")
+        .join(vectors.select(F.col("chunk_id").alias("id")), "id", "left_semi")
+        .groupBy("text_digest")
+        .agg(F.count("*").alias("n_copies"))
+    )
+    texts = pruned_to(chunks, "id", hits.select("chunk_id")).withColumnRenamed("id", "chunk_id")
+    found = hits.join(texts, "chunk_id").join(copies, "text_digest")
+    return found.select(*HIT, "chunk_text", "n_copies")
 
-def search_with_context(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """Each query's best chunks, joined with their neighbours into passages for a language model."""
-    return search.search_with_context(*_inputs(spark, data_dir), k)
 
+def search_with_context(
+    spark: SparkSession, data_dir: str, k: int = TOP_K, radius: int = 1
+) -> DataFrame:
+    """Each query's best chunks, joined with those up to ``radius`` around them into passages."""
+    prepare_session(spark)
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    queries, vectors = queries.where(is_usable("embedding")), vectors.where(is_nonzero("embedding"))
+
+    hits = nearest_chunks(queries, vectors, chunks.select("id", *POSITION), k)
+    nearby = pruned_to(chunks, "document_id", hits.select("document_id"))
+    centre = F.col("chunk_index").cast("long")
+    wanted = hits.withColumn("chunk_index", F.explode(F.sequence(centre - radius, centre + radius)))
+    parts = F.sort_array(F.collect_list(F.struct("chunk_index", "chunk_text")))
+    return (
+        nearby.join(wanted, POSITION)
+        .groupBy(*HIT)
+        .agg(
+            F.min("chunk_index").alias("first_index"),
+            F.max("chunk_index").alias("last_index"),
+            F.array_join(parts["chunk_text"], SEPARATOR).alias("passage"),
+        )
+    )
 
-def search_diverse(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """For each query, hits that are relevant but unlike one another."""
-    return search.search_diverse(*_inputs(spark, data_dir), k)
+
+def search_diverse(
+    spark: SparkSession, data_dir: str, k: int = TOP_K, candidates: int = 20
+) -> DataFrame:
+    """Pick ``k`` of each query's best ``candidates`` so that the picks are unlike one another.
+
+    This is maximal marginal relevance (Carbonell and Goldstein, SIGIR 1998) with equal weights.
+    ``rank`` is the order of picking.
+    """
+    prepare_session(spark)
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    queries, vectors = queries.where(is_usable("embedding")), vectors.where(is_nonzero("embedding"))
+
+    hits = nearest_chunks(queries, vectors, chunks.select("id"), candidates)
+    asked = queries.select("query_id", F.col("embedding").alias("query"))
+    return (
+        hits.join(pruned_to(vectors, "chunk_id", hits.select("chunk_id")).hint("merge"), "chunk_id")
+        .join(asked.hint("merge"), "query_id")
+        .groupBy("query_id")
+        .applyInArrow(
+            lambda group: _pick_diverse(group, k),
+            "query_id bigint, rank int, chunk_id bigint, similarity double",
+        )
+    )
+
+
+def _pick_diverse(hits: pa.Table, k: int) -> pa.Table:
+    hits = hits.sort_by("chunk_id")
+    vectors = directions(hits["embedding"])
+    relevance, likeness = vectors @ directions(hits["query"][:1])[0], vectors @ vectors.T
+    picks = [hits["rank"].to_numpy().argmin()] if k > 0 else []
+    while len(picks) < min(k, len(hits)):
+        gains = (relevance - likeness[:, picks].max(axis=1)).round(SIMILARITY_DECIMALS)
+        gains[picks] = -np.inf
+        picks.append(gains.argmax())
+    picked = hits.select(["query_id", "chunk_id", "similarity"]).take(np.array(picks, np.int64))
+    return picked.add_column(1, "rank", pa.array(range(1, len(picks) + 1), pa.int32()))
 
 
 def search_after_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
 ) -> DataFrame:
     """Upsert the staged rows, carry out the deletions, and search the store that results."""
-    store = exported_store(spark, data_dir, output_dir)
-    upsert_staged(store, read_table(spark, data_dir, "staged_chunks"))
-    delete_documents(store, read_table(spark, data_dir, "delete_requests"))
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    staged = spark.read.schema(STAGED_CHUNKS).parquet(f"{data_dir}/staged_chunks.parquet")
+    deletions = spark.read.schema(DELETE_REQUESTS).parquet(f"{data_dir}/delete_requests.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir)
+    upsert_staged(store, staged)
+    delete_documents(store, deletions)
+
     changed = store.snapshot()
-    chunks = changed.chunks
-    hits = search.nearest_chunks(
-        search.usable_queries(read_table(spark, data_dir, "saved_queries")),
-        search.nonzero_vectors(changed.embeddings),
-        chunks_of(chunks, changed.documents).select("id", *POSITION),
+    chunks, owners = changed.chunks, changed.documents.select(F.col("id").alias("document_id"))
+    filed = salted_join(chunks, owners, ["document_id"], ["chunk_index"], "left_semi")
+    hits = nearest_chunks(
+        queries.where(is_usable("embedding")),
+        changed.embeddings.where(is_nonzero("embedding")),
+        filed.select("id", *POSITION),
         k,
         Match(tie_break=tuple(POSITION)),
     )
-    return search.fetch_chunks(hits, chunks, "chunk_text").selectExpr(
+    texts = pruned_to(chunks, "id", hits.select("chunk_id")).select("id", "chunk_text")
+    return hits.join(texts, F.col("chunk_id") == F.col("id")).select(
         "query_id", "rank", *POSITION, "similarity", "chunk_text"
     )
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "saved_queries", "store_vectors", "store_chunks")
+def search_hybrid(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Search by keywords and vectors together, so that rare words and unembedded chunks count.
+
+    ``score`` is the mean of the cosine, 0 if there is none, and of the BM25 ``keyword_score`` as a
+    share of the query's greatest. A candidate has a cosine or shares a word with the query.
+
+    Spark works out the BM25 weight of each asked word in each chunk. A common word would pair most
+    queries with most chunks, so those pairs are never rows: each block of queries is broadcast and
+    takes two passes over the chunks, one for its greatest keyword scores and one for its winners.
+    """
+    prepare_session(spark)
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+
+    def words_of(text: str) -> Column:
+        return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+
+    zeros = F.array_repeat(F.lit(0).cast("float"), DIMENSION)
+    queries = queries.select(
+        "query_id",
+        F.array_distinct(words_of("query_text")).alias("words"),
+        F.when(is_well_formed("embedding"), F.col("embedding")).otherwise(zeros).alias("embedding"),
+    )
+    worded = spread_if_small(chunks).select("id", words_of("chunk_text").alias("words"))
+    n_chunks, mean_length = worded.agg(F.count("*"), F.avg(F.size("words"))).first()
+
+    asked = queries.select(F.explode("words").alias("word"))
+    found = worded.withColumn("length", F.size("words")).withColumn("word", F.explode("words"))
+    postings = salted_join(found.drop("words"), asked, ["word"], ["id"], "left_semi")
+    postings = postings.groupBy("id", "length", "word").count().checkpoint()
+    holders, repeats = F.count("*"), F.col("count")
+    rarities = postings.groupBy("word").agg(
+        F.log(1 + (n_chunks - holders + 0.5) / (holders + 0.5)).alias("rarity")
+    )
+    room = 1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * F.col("length") / mean_length
+    weight = F.col("rarity") * (SATURATION + 1) * repeats / (repeats + SATURATION * room)
+    terms = (
+        salted_join(postings, rarities, ["word"], ["id"])
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("word", weight.alias("weight")))).alias("terms"))
+    )
+    candidates = (
+        chunks.select("id")
+        .join(terms.hint("merge"), "id", "left")
+        .join(vectors.hint("merge"), F.col("id") == F.col("chunk_id"), "left")
+        .select("id", "terms", F.coalesce("embedding", zeros).alias("embedding"))
+        .checkpoint()
+    )
+
+    passes, winners = math.ceil(queries.count() / QUERIES_PER_PASS), []
+    for number in range(max(passes, 1)):
+        block = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(max(passes, 1))) == number)
+        shared = spark.sparkContext.broadcast(block.toArrow())
+        greatest = (
+            candidates.drop("embedding")
+            .mapInArrow(partial(_greatest_keyword_scores, shared), "query_id long, score double")
+            .groupBy("query_id")
+            .max("score")
+        )
+        pick = partial(_hybrid_winners, shared, dict(greatest.collect()), k)
+        winners.append(candidates.mapInArrow(pick, HYBRID_HIT))
+
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "chunk_id")
+    return (
+        reduce(DataFrame.union, winners)
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", "chunk_id", "score", "similarity", "keyword_score")
+    )
+
+
+def _keyword_scores(
+    queries: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of the chunks in id order, each with its matrix of BM25 scores, a row per query."""
+    if not len(queries):
+        return
+    words, order, starts = group_rows(pc.list_flatten(queries["words"]))
+    owners = pc.list_parent_indices(queries["words"]).to_numpy()[order]
+    askers = pa.LargeListArray.from_arrays(np.append(starts, len(order)), owners)
+    step = min(max(PAIRS_PER_PRODUCT // len(queries), 1), ROWS_PER_BLOCK)
+    for batch in batches:
+        for first in range(0, len(batch), step):
+            chunks = batch.slice(first, step).sort_by("id")
+            terms = chunks["terms"].flatten()
+            asking = askers.take(pc.index_in(terms.field("word"), words))
+            term = pc.list_parent_indices(asking).to_numpy()
+            chunk = pc.list_parent_indices(chunks["terms"]).to_numpy()[term]
+            weights = terms.field("weight").to_numpy()[term]
+            scores = np.zeros((len(queries), len(chunks)))
+            np.add.at(scores, (asking.flatten().to_numpy(), chunk), weights)
+            yield chunks, scores
+
+
+def _greatest_keyword_scores(
+    queries: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    greatest = np.zeros(len(queries.value))
+    for _, scores in _keyword_scores(queries.value, batches):
+        greatest = np.maximum(greatest, scores.max(axis=1))
+    yield pa.record_batch({"query_id": queries.value["query_id"].to_numpy(), "score": greatest})
+
+
+def _hybrid_winners(
+    queries: Broadcast, greatest: dict[int, float], k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    ids, asking = queries.value["query_id"].to_numpy(), directions(queries.value["embedding"])
+    scale = np.array([greatest.get(query_id) or 1.0 for query_id in ids.tolist()])[:, None]
+    for chunks, keyword_scores in _keyword_scores(queries.value, batches):
+        offered = directions(chunks["embedding"])
+        cosines, has_cosine = asking @ offered.T, np.outer(asking.any(axis=1), offered.any(axis=1))
+        steps = np.rint((cosines + keyword_scores / scale) / 2 * STEPS)
+        steps[~has_cosine & (keyword_scores == 0)] = EXCLUDED
+        columns, best = best_columns(steps, k)
+        pairs = np.nonzero(best > EXCLUDED)[0], columns[best > EXCLUDED]
+        similarities = cosines[pairs].round(SIMILARITY_DECIMALS) + 0.0
+        yield pa.record_batch(
+            {
+                "query_id": ids[pairs[0]],
+                "chunk_id": chunks["id"].take(pairs[1]),
+                "score": best[best > EXCLUDED] / STEPS + 0.0,
+                "similarity": pa.array(similarities, mask=~has_cosine[pairs]),
+                "keyword_score": keyword_scores[pairs].round(SIMILARITY_DECIMALS),
+            }
+        )

@@ -6,6 +6,7 @@ from chunkwell.plans.shared_sql import (
     QUERIES,
     VECTORS,
     cosine,
+    exact_cosine,
     finite,
     is_deleted,
     merged_store,
@@ -16,8 +17,9 @@ from chunkwell.plans.shared_sql import (
 
 _RANK = f"{rank('query_id', 'chunk_id')} AS rank"
 _SIMILARITY = f"{cosine('q.embedding', 'v.embedding')} AS similarity"
+_COSINE = exact_cosine("q.embedding", "v.embedding")
 _SCORED = f"""{QUERIES}, {VECTORS}, scored AS (
-    SELECT query_id, filter_key, filter_value, chunk_id, c.*, {_SIMILARITY}
+    SELECT query_id, filter_key, filter_value, chunk_id, c.*, {_SIMILARITY}, {_COSINE} AS cosine
     FROM queries q, vectors v JOIN store_chunks c ON c.id = v.chunk_id
 )"""
 
@@ -47,7 +49,7 @@ QUALIFY rank <= 5
 
 RESULT_LISTS = f"""
 WITH {_SCORED}
-SELECT query_id, {_RANK}, chunk_id, round_even(similarity, 3) AS score, chunk_text, metadata
+SELECT query_id, {_RANK}, chunk_id, round_even(cosine, 3) AS score, chunk_text, metadata
 FROM scored
 QUALIFY rank <= 5
 """
@@ -118,3 +120,37 @@ SELECT query_id, {rank("query_id", "document_id, chunk_index")} AS rank,
 FROM scored
 QUALIFY rank <= 5
 """
+
+HYBRID_HITS = rf"""
+WITH {QUERIES}, {VECTORS}, worded AS (
+    SELECT id, regexp_extract_all(lower(chunk_text), '[\p{{L}}\p{{N}}]+') AS words FROM store_chunks
+), postings AS (
+    SELECT id, word, length, count(*) AS f, count(*) OVER (PARTITION BY word) AS n
+    FROM (SELECT id, len(words) AS length, unnest(words) AS word FROM worded)
+    GROUP BY id, word, length
+), asked AS (
+    SELECT DISTINCT query_id,
+        unnest(regexp_extract_all(lower(query_text), '[\p{{L}}\p{{N}}]+')) AS word
+    FROM saved_queries
+), keywords AS (
+    SELECT query_id, id, sum(
+        ln(1 + (total - n + 0.5::DOUBLE) / (n + 0.5))
+            * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean))) AS bm25
+    FROM asked JOIN postings USING (word),
+        (SELECT count(*) AS total, avg(len(words)) AS mean FROM worded)
+    GROUP BY ALL
+), cosines AS (
+    SELECT query_id, id, {_COSINE} AS cosine
+    FROM queries q, vectors v JOIN store_chunks ON id = chunk_id
+), scored AS (
+    SELECT query_id, id AS chunk_id, cosine, bm25, round((coalesce(cosine, 0)
+        + coalesce(bm25 / max(bm25) OVER (PARTITION BY query_id), 0)) / 2, 9) AS score
+    FROM keywords FULL JOIN cosines USING (query_id, id)
+)
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, chunk_id))::INTEGER AS rank,
+    chunk_id, score, round(cosine, 9) + 0 AS similarity,
+    round(coalesce(bm25, 0), 9) AS keyword_score
+FROM scored
+QUALIFY rank <= 5
+"""

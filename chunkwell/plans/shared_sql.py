@@ -19,11 +19,15 @@ def nonzero(vector: str) -> str:
     return f"len(list_filter({vector}, lambda x: x != 0)) > 0"
 
 
-def cosine(left: str, right: str) -> str:
-    """Rounded to nine decimals; null if either vector is all zero."""
+def exact_cosine(left: str, right: str) -> str:
+    """Null if either vector is all zero."""
     a, b = f"{left}::DOUBLE[]", f"{right}::DOUBLE[]"
     lengths = f"sqrt(list_dot_product({a}, {a}) * list_dot_product({b}, {b}))"
-    return f"round(list_dot_product({a}, {b}) / nullif({lengths}, 0), 9) + 0"
+    return f"list_dot_product({a}, {b}) / nullif({lengths}, 0)"
+
+
+def cosine(left: str, right: str) -> str:
+    return f"round({exact_cosine(left, right)}, 9) + 0"
 
 
 def rank(group: str, tie_break: str) -> str:

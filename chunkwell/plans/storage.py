@@ -5,46 +5,70 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chunkwell.jobs import exchange, feeds, maintenance
-from chunkwell.operators import ids, search, upserts
-from chunkwell.operators.joins import join_vectors
-from chunkwell.operators.reports import profile_table
-from chunkwell.operators.validation import ACCEPTED, REFUSED, build_chunk_records, validate_staged
-from chunkwell.plans.inputs import (
-    EXPORTS,
-    contents,
-    exported_store,
-    open_store,
-    output_folder,
-    read_tables,
-    with_vectors,
-)
-from chunkwell.session import materialize
+from chunkwell.jobs import ingest, maintenance
+from chunkwell.jobs.writes import NAMED_POSITION, POSITION, STAGED_ARRIVAL, stored_or_new_id
+from chunkwell.operators.joins import salted_join
+from chunkwell.operators.validation import judge_records, judge_staged, judge_vectors
+from chunkwell.session import new_folder, prepare_session
 from chunkwell.sources.database import Database
-from chunkwell.sources.tables import read_table, write_table
-from chunkwell.store import CHUNKS, CORE_TABLES, DOCUMENTS, EMBEDDINGS, Store
+from chunkwell.sources.delimited import dump_store, restore_store
+from chunkwell.sources.tables import (
+    CHUNK_FEED,
+    DELETE_REQUESTS,
+    STAGED_CHUNKS,
+    STORE_CHUNKS,
+    STORE_DOCUMENTS,
+    STORE_VECTORS,
+)
+from chunkwell.store import CHUNKS, CORE_TABLES, DOCUMENTS, EMBEDDINGS, TEXT, VECTOR, Store
 
 
 def store_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Copy the exported tables into a new store, and describe each column as it is read back."""
-    store = open_store(spark, output_dir)
-    maintenance.create_store(store, *read_tables(spark, data_dir, *EXPORTS.values()))
-    written = store.snapshot()
-    return reduce(
-        DataFrame.union, (profile_table(table, written.read(table)) for table in CORE_TABLES)
-    )
+    """Copy the exported tables into a new store, and describe each column as it is read back.
+
+    ``total_length`` adds up the lengths of a column's texts or vectors.
+    """
+    documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    maintenance.create_store(store, documents, chunks, vectors)
+
+    written, profiles = store.snapshot(), []
+    for table in CORE_TABLES:
+        figures = []
+        for column in table.columns:
+            measure = {TEXT: F.length, VECTOR: F.array_size}.get(column.dataType)
+            total = F.coalesce(F.sum(measure(column.name)), F.lit(0)) if measure else F.lit(None)
+            described = F.struct(
+                F.lit(table.name).alias("table_name"),
+                F.lit(column.name).alias("column_name"),
+                F.lit(not column.nullable).alias("required"),
+                F.count("*").alias("n_rows"),
+                F.count_if(F.isnull(column.name)).alias("n_nulls"),
+                total.cast("long").alias("total_length"),
+            )
+            figures.append(described)
+        profile = written.read(table).agg(F.array(*figures).alias("figures"))
+        profiles.append(profile.select(F.inline("figures")))
+    return reduce(DataFrame.union, profiles)
 
 
 def store_dump_restore(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Dump the store as comma-separated files, and return the chunks restored from them."""
-    folder = output_folder(spark, output_dir)
-    exchange.dump_store(exported_store(spark, data_dir, f"{folder}/original"), f"{folder}/dump")
-    restored = Store(spark, f"{folder}/restored")
-    exchange.restore_store(restored, f"{folder}/dump")
-    return contents(restored, with_orphans=True).selectExpr(
+    output_dir = output_dir or new_folder(spark, "output")
+    original = Store(spark, f"{output_dir}/original")
+    maintenance.adopt_exports(original, data_dir)
+    dump_store(original, f"{output_dir}/dump")
+
+    restored = Store(spark, f"{output_dir}/restored")
+    restore_store(restored, f"{output_dir}/dump")
+    stored = restored.snapshot().contents(with_orphans=True)
+    return stored.select(
         "chunk_id",
         "document_id",
         "filepath",
@@ -60,61 +84,97 @@ def store_dump_restore(
 
 def join_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the searchable view: every vector beside its chunk's text and metadata."""
-    vectors, chunks = read_tables(spark, data_dir, "store_vectors", "store_chunks")
-    view = search.chunks_with_vectors(vectors, chunks, *upserts.POSITION, "chunk_text", "metadata")
-    return write_table(view, f"{output_folder(spark, output_dir)}/searchable")
+    vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    view = chunks.join(vectors.hint("merge"), chunks.id == vectors.chunk_id).select(
+        "chunk_id", *POSITION, "chunk_text", "metadata", "embedding"
+    )
+    output_dir = output_dir or new_folder(spark, "output")
+    view.write.parquet(f"{output_dir}/searchable")
+    return spark.read.schema(view.schema).parquet(f"{output_dir}/searchable")
 
 
 def validate_staged_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Say which rule, if any, each staged row breaks, and write the refused rows."""
-    staged, documents = read_tables(spark, data_dir, "staged_chunks", "store_documents")
-    judged = validate_staged(staged, documents).select("stage_id", "load_id", "status", "dimension")
-    verdicts = materialize(judged, "verdicts")
-    refused = join_vectors(verdicts.where(REFUSED).select("stage_id", "status"), staged, "stage_id")
-    report = f"{output_folder(spark, output_dir)}/refused_rows"
-    refused.dropDuplicates(["stage_id"]).write.parquet(report)
+    prepare_session(spark)
+    staged = spark.read.schema(STAGED_CHUNKS).parquet(f"{data_dir}/staged_chunks.parquet")
+    documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
+    output_dir = output_dir or new_folder(spark, "output")
+
+    verdicts = judge_staged(staged, documents).select("stage_id", "load_id", "status", "dimension")
+    verdicts.write.parquet(f"{output_dir}/verdicts")
+    verdicts = spark.read.parquet(f"{output_dir}/verdicts")
+    refused = verdicts.where(F.col("status") != "ok").select("stage_id", "status")
+    refused = refused.join(staged.hint("merge"), "stage_id").dropDuplicates(["stage_id"])
+    refused.write.parquet(f"{output_dir}/refused_rows")
     return verdicts
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document and chunk ids for the fed positions: the stored ones, or new ones that are free."""
-    records = build_chunk_records(read_table(spark, data_dir, "chunk_feed")).where(ACCEPTED)
-    return ids.assign_ids(records, *read_tables(spark, data_dir, "store_documents", "store_chunks"))
+    """Document and chunk ids for the fed positions: the stored ones, or new ones that are free.
+
+    A new document's id also exceeds those that chunks point at, or it could inherit orphans.
+    """
+    prepare_session(spark)
+    feed = spark.read.schema(CHUNK_FEED).parquet(f"{data_dir}/chunk_feed.parquet")
+    documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+
+    positions = judge_records(feed).where(F.col("status") == "ok").select(*NAMED_POSITION)
+    folder = new_folder(spark, "positions")
+    positions.distinct().write.parquet(folder)
+    positions = spark.read.schema(positions.schema).parquet(folder)
+
+    taken = chunks.select("document_id", "id").union(documents.select("id", F.lit(0)))
+    highest = (F.greatest(F.max(column), F.lit(0)) for column in ("document_id", "id"))
+    last_document, last_chunk = taken.agg(*highest).first()
+
+    known_files = documents.select("filepath", F.col("id").alias("stored_document_id"))
+    document_id = stored_or_new_id("stored_document_id", ["filepath"], last_document)
+    files = (
+        positions.select("filepath")
+        .distinct()
+        .join(known_files, "filepath", "left")
+        .withColumn("document_id", document_id)
+    )
+    return (
+        salted_join(positions, files, ["filepath"], ["chunk_index"])
+        .join(chunks.select(*POSITION, F.col("id").alias("stored_chunk_id")), POSITION, "left")
+        .select(*NAMED_POSITION, "stored_document_id", "stored_chunk_id", "document_id")
+        .withColumn("chunk_id", stored_or_new_id("stored_chunk_id", POSITION, last_chunk))
+    )
 
 
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed staged vector with the id of the stored chunk at its position."""
-    linked = upserts.link_embeddings(*read_tables(spark, data_dir, "staged_chunks", "store_chunks"))
-    return linked.where(ACCEPTED).drop("status")
+    staged = spark.read.schema(STAGED_CHUNKS).parquet(f"{data_dir}/staged_chunks.parquet")
+    chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
+    return judge_vectors(staged, chunks).where(F.col("status") == "ok").drop("status")
 
 
 def upsert_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The document table after every file that the feed names was registered."""
-    store = exported_store(spark, data_dir, output_dir, DOCUMENTS)
-    feeds.register_documents(store, read_table(spark, data_dir, "chunk_feed"))
-    documents = store.snapshot().read_with_actions(DOCUMENTS)
-    return documents.selectExpr("filepath", "id", "filename", "created_at", "updated_at", "action")
+    feed = spark.read.schema(CHUNK_FEED).parquet(f"{data_dir}/chunk_feed.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    maintenance.adopt_exports(store, data_dir, [DOCUMENTS])
+    ingest.register_documents(store, feed)
+    documents = store.snapshot().read(DOCUMENTS, with_actions=True)
+    return documents.select("filepath", "id", "filename", "created_at", "updated_at", "action")
 
 
 def upsert_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The chunk table after the valid staged rows were merged into it by position."""
-    store = exported_store(spark, data_dir, output_dir, DOCUMENTS, CHUNKS)
-    feeds.upsert_staged_texts(store, read_table(spark, data_dir, "staged_chunks"))
-    chunks = store.snapshot().read_with_actions(CHUNKS)
-    return chunks.selectExpr(
-        "document_id",
-        "chunk_index",
-        "id",
-        "chunk_text",
-        "start_char",
-        "end_char",
-        "metadata",
-        "created_at",
-        "action",
+    staged = spark.read.schema(STAGED_CHUNKS).parquet(f"{data_dir}/staged_chunks.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    maintenance.adopt_exports(store, data_dir, [DOCUMENTS, CHUNKS])
+    ingest.upsert_staged_texts(store, staged)
+    chunks = store.snapshot().read(CHUNKS, with_actions=True)
+    return chunks.select(
+        *POSITION, "id", "chunk_text", "start_char", "end_char", "metadata", "created_at", "action"
     )
 
 
@@ -122,49 +182,56 @@ def upsert_embeddings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The vector table after the staged vectors of stored chunks were merged into it."""
-    store = exported_store(spark, data_dir, output_dir, CHUNKS, EMBEDDINGS)
-    feeds.upsert_staged_vectors(store, read_table(spark, data_dir, "staged_chunks"))
-    vectors = store.snapshot().read_with_actions(EMBEDDINGS)
-    return vectors.selectExpr("chunk_id", "embedding", "created_at", "action")
+    staged = spark.read.schema(STAGED_CHUNKS).parquet(f"{data_dir}/staged_chunks.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    maintenance.adopt_exports(store, data_dir, [CHUNKS, EMBEDDINGS])
+    ingest.upsert_staged_vectors(store, staged)
+    vectors = store.snapshot().read(EMBEDDINGS, with_actions=True)
+    return vectors.select("chunk_id", "embedding", "created_at", "action")
 
 
 def commit_staged_loads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Chunks and vectors after the sound loads were committed, with the load behind each change."""
-    store = exported_store(spark, data_dir, output_dir)
-    staged = read_table(spark, data_dir, "staged_chunks")
-    feeds.commit_loads(store, staged)
-    loads = upserts.staged_arrivals(staged).select(*upserts.POSITION, "arrival_id", "load_id")
-    final = store.snapshot()
-    chunks = final.chunks.join(loads.distinct(), [*upserts.POSITION, "arrival_id"], "left")
-    return with_vectors(chunks, final.embeddings).selectExpr(
-        *upserts.POSITION, "chunk_text", "embedding", "load_id"
+    staged = spark.read.schema(STAGED_CHUNKS).parquet(f"{data_dir}/staged_chunks.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    maintenance.adopt_exports(store, data_dir)
+    ingest.commit_loads(store, staged)
+
+    final, origin = store.snapshot(), [*POSITION, "arrival_id"]
+    loads = staged.withColumnsRenamed(STAGED_ARRIVAL).select(*origin, "load_id").distinct()
+    return (
+        final.chunks.join(loads, origin, "left")
+        .join(final.embeddings.hint("merge"), F.col("id") == F.col("chunk_id"), "left")
+        .select(*POSITION, "chunk_text", "embedding", "load_id")
     )
 
 
 def upsert_to_database(spark: SparkSession, data_dir: str, database: Database) -> DataFrame:
     """Upsert the sound staged loads into a database, and return each load's outcome."""
-    staged, documents = read_tables(spark, data_dir, "staged_chunks", "store_documents")
-    return exchange.upsert_to_database(database, staged, documents)
+    prepare_session(spark)
+    staged = spark.read.schema(STAGED_CHUNKS).parquet(f"{data_dir}/staged_chunks.parquet")
+    documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
+    return database.upsert(staged, documents)
 
 
 def delete_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The id of every row that is left after the requested documents and chunks were deleted."""
-    store = exported_store(spark, data_dir, output_dir)
-    maintenance.delete_documents(
-        store, read_table(spark, data_dir, "delete_requests"), rewrite=True
-    )
+    deletions = spark.read.schema(DELETE_REQUESTS).parquet(f"{data_dir}/delete_requests.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    maintenance.adopt_exports(store, data_dir)
+    maintenance.delete_documents(store, deletions, rewrite=True)
+
     left = store.snapshot()
-    remaining = (
-        left.read(table).selectExpr(f"'{table.name}' AS table_name", f"{table.key[0]} AS id")
-        for table in CORE_TABLES
-    )
-    return reduce(DataFrame.union, remaining)
+    remaining = (left.read(table).select(F.lit(table.name), *table.key) for table in CORE_TABLES)
+    return reduce(DataFrame.union, remaining).toDF("table_name", "id")
 
 
 def purge_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repair the store, and return the chunks and vectors that went for lack of a parent."""
-    return maintenance.purge_orphans(exported_store(spark, data_dir, output_dir))
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    maintenance.adopt_exports(store, data_dir)
+    return maintenance.purge_orphans(store)

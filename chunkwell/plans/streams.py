@@ -2,35 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from chunkwell.embedders import DEFAULT_EMBEDDER
-from chunkwell.jobs.embedding import reembed_store
-from chunkwell.jobs.indexing import index_with
-from chunkwell.operators.reports import document_sizes
-from chunkwell.plans.inputs import contents, exported_store, open_store, with_vectors
-from chunkwell.sources.tables import read_table
+from chunkwell.jobs.maintenance import adopt_exports, index_with, reembed_store
+from chunkwell.session import new_folder
+from chunkwell.sources.tables import (
+    DELETE_REQUESTS,
+    INDEX_CENTROIDS,
+    SAVED_QUERIES,
+    SEARCH_REQUESTS,
+    SOURCE_FILES,
+    STAGED_CHUNKS,
+)
 from chunkwell.store import CHUNKS, INDEX, Store
-from chunkwell.streaming.activity import ACTIVITY, stream_activity
-from chunkwell.streaming.batches import replay
-from chunkwell.streaming.searches import ANSWERS, MATCHES, stream_answers, stream_matches
-from chunkwell.streaming.updates import stream_delete_requests, stream_deliveries, stream_staged
+from chunkwell.streaming import (
+    ACTIVITY,
+    ANSWERS,
+    MATCHES,
+    replay,
+    stream_activity,
+    stream_answers,
+    stream_delete_requests,
+    stream_deliveries,
+    stream_matches,
+    stream_staged,
+)
 
 
 def stream_ingest_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The store that a stream of deliveries builds. A late file never overwrites a newer one."""
-    store = open_store(spark, output_dir)
-    _replay(store, data_dir, "source_files", partial(stream_deliveries, store))
-    return contents(store).selectExpr(
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    replay(deliveries, partial(stream_deliveries, store), f"{store.path}/stream")
+    stored = store.snapshot().contents()
+    return stored.select(
         "filepath",
         "chunk_index",
-        "arrival_id AS delivery_id",
+        F.col("arrival_id").alias("delivery_id"),
         "chunk_text",
         "start_char",
         "end_char",
@@ -43,39 +57,47 @@ def stream_upsert_staged(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Chunks, vectors and index lists after a stream of staged rows was merged into the store."""
-    store = exported_store(spark, data_dir, output_dir)
-    index_with(store, read_table(spark, data_dir, "index_centroids"))
-    _replay(store, data_dir, "staged_chunks", partial(stream_staged, store))
+    staged = spark.read.schema(STAGED_CHUNKS).parquet(f"{data_dir}/staged_chunks.parquet")
+    lists = spark.read.schema(INDEX_CENTROIDS).parquet(f"{data_dir}/index_centroids.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir)
+    index_with(store, lists)
+    replay(staged, partial(stream_staged, store), f"{store.path}/stream")
+
     final = store.snapshot()
     return (
-        with_vectors(final.chunks, final.embeddings)
+        final.chunks.withColumnsRenamed({"id": "chunk_id", "arrival_id": "stage_id"})
+        .join(final.embeddings.hint("merge"), "chunk_id", "left")
         .join(final.read(INDEX).select("chunk_id", "list_id"), "chunk_id", "left")
-        .selectExpr(
-            "document_id",
-            "chunk_index",
-            "arrival_id AS stage_id",
-            "chunk_text",
-            "embedding",
-            "list_id",
-        )
+        .select("document_id", "chunk_index", "stage_id", "chunk_text", "embedding", "list_id")
     )
 
 
 def stream_deletes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What is left of each document after a stream of delete requests."""
-    store = exported_store(spark, data_dir, output_dir)
-    _replay(store, data_dir, "delete_requests", partial(stream_delete_requests, store))
+    deletions = spark.read.schema(DELETE_REQUESTS).parquet(f"{data_dir}/delete_requests.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir)
+    replay(deletions, partial(stream_delete_requests, store), f"{store.path}/stream")
+
     final = store.snapshot()
-    sizes = document_sizes(final.documents, final.chunks, final.embeddings)
-    return sizes.select("document_id", "filepath", "n_chunks", "n_vectors")
+    sizes = (
+        final.chunks.join(final.embeddings, F.col("id") == F.col("chunk_id"), "left")
+        .groupBy("document_id")
+        .agg(F.count("*").alias("n_chunks"), F.count("chunk_id").alias("n_vectors"))
+    )
+    paths = final.documents.select(F.col("id").alias("document_id"), "filepath")
+    return paths.join(sizes, "document_id", "left").fillna(0)
 
 
 def stream_retrieve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The answers to a stream of search requests. The chunks are embedded once, beforehand."""
-    store = exported_store(spark, data_dir, output_dir, CHUNKS)
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir, [CHUNKS])
     reembed_store(store, DEFAULT_EMBEDDER)
     results = Store(spark, f"{store.path}/results")
-    _replay(results, data_dir, "search_requests", partial(stream_answers, store, results))
+    replay(requests, partial(stream_answers, store, results), f"{results.path}/stream")
     return results.snapshot().read(ANSWERS)
 
 
@@ -83,9 +105,10 @@ def stream_standing_queries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each saved query's best matches in a stream of staged rows."""
-    results = open_store(spark, output_dir)
-    queries = read_table(spark, data_dir, "saved_queries")
-    _replay(results, data_dir, "staged_chunks", partial(stream_matches, results, queries))
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    staged = spark.read.schema(STAGED_CHUNKS).parquet(f"{data_dir}/staged_chunks.parquet")
+    results = Store(spark, output_dir or new_folder(spark, "matches"))
+    replay(staged, partial(stream_matches, results, queries), f"{results.path}/stream")
     return results.snapshot().read(MATCHES)
 
 
@@ -93,12 +116,7 @@ def stream_ingest_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Volume, distinct paths and failures of a stream of deliveries, hour by hour."""
-    results = open_store(spark, output_dir)
-    _replay(results, data_dir, "source_files", partial(stream_activity, results))
+    deliveries = spark.read.schema(SOURCE_FILES).parquet(f"{data_dir}/source_files.parquet")
+    results = Store(spark, output_dir or new_folder(spark, "activity"))
+    replay(deliveries, partial(stream_activity, results), f"{results.path}/stream")
     return results.snapshot().read(ACTIVITY)
-
-
-def _replay(
-    target: Store, data_dir: str, log: str, job: Callable[[DataFrame], DataStreamWriter]
-) -> None:
-    replay(read_table(target.spark, data_dir, log), job, f"{target.path}/stream")

@@ -1,4 +1,4 @@
-"""Session set-up, and the shared folder where jobs keep intermediate tables."""
+"""What the jobs need of a session, and the shared folder where they keep intermediate tables."""
 
 from __future__ import annotations
 
@@ -10,14 +10,18 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from chunkwell.sources.filesystem import Location
-from chunkwell.sources.tables import write_table
 
-T = TypeVar("T")
+Result = TypeVar("Result")
 
 SCRATCH_PROPERTY = "chunkwell.scratch"
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Optional tuning, for ``SparkSession.builder.config(map=SETTINGS)``.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,16 +40,24 @@ SETTINGS = {
 }
 
 
-def build_session(
-    app_name: str = "chunkwell", master: str | None = None, settings: dict[str, str] | None = None
-) -> SparkSession:
-    """A session with the settings the jobs are tuned for. Any classic session works as well."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def prepare_session(spark: SparkSession) -> None:
+    """Make the changes to a session that the jobs depend on. Opening a store does this too.
+
+    A key repeated in a JSON object keeps its last value. Unless the session has its own choices,
+    streaming state goes to RocksDB, since it can outgrow the heap, and checkpoints go to the shared
+    folder.
+    """
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
+    if not spark.conf.get(STATE_STORE, None):
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    shared_folder(spark)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, which also takes the context's checkpoints.
+
+    Only a local session may leave it unset, and then gets a temporary one.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -64,33 +76,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder.
-
-    The table outlives any executor. Spark also knows its true size and can read single columns.
-    """
-    return write_table(rows, new_folder(rows.sparkSession, label))
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder. Vectors are written faster than as Parquet."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-@contextmanager
-def work_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the table made here is removed when the block ends."""
-    folder = new_folder(rows.sparkSession, label)
-    try:
-        yield write_table(rows, folder)
-    finally:
-        Location(rows.sparkSession, folder).remove()
-
-
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder that takes the block's materialized tables and is removed when it ends."""
+    """A new folder that holds every ``new_folder`` of the block and is removed when it ends."""
     context, folder = spark.sparkContext, new_folder(spark, "scratch")
     outer = context.getLocalProperty(SCRATCH_PROPERTY)
     context.setLocalProperty(SCRATCH_PROPERTY, folder)
@@ -101,17 +89,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         Location(spark, folder).remove()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for several passes. Lost partitions are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one fills the idle cores of another."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

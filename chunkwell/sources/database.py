@@ -1,8 +1,10 @@
-"""Bulk upserts into a relational database, over any DB-API connection.
+"""Bulk upserts of embedded chunks into a relational database, over any DB-API connection.
 
-Tasks first copy rows into a staging table, spread evenly however large one load is. Then each load
-moves into the live tables with a few set-based statements in a transaction of its own. Both steps
-can be repeated safely when a task is lost.
+Spark checks the loads. Tasks copy the sound ones whole into a staging table, spread evenly however
+large one load is. Then each load moves into the live tables with a few set-based statements in a
+transaction of its own. A table of versions lets only a later row replace a chunk, so the result
+does not depend on which load commits first, nor on whether another is rejected. Both steps can be
+repeated safely when a task is lost.
 """
 
 from __future__ import annotations
@@ -12,26 +14,32 @@ from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chunkwell.defaults import DIMENSION
-from chunkwell.functions.vectors import to_literal
+from chunkwell.expressions import vector_literal
+from chunkwell.operators.joins import salted_join
+from chunkwell.operators.validation import judge_staged, judge_transactions
+from chunkwell.session import new_folder, scratch_folder
 
 ROWS_PER_STATEMENT = 100
 STAGING_COLUMNS = {
     "run_id": "TEXT",
     "load_id": "BIGINT",
-    "document_id": "BIGINT",
-    "chunk_index": "INTEGER",
+    "stage_id": "BIGINT",
+    "staged_at": "TIMESTAMP",
     "filepath": "TEXT",
     "filename": "TEXT",
-    "chunk_text": "TEXT",
+    "chunk_index": "INTEGER",
+    "page_content": "TEXT",
     "start_char": "INTEGER",
     "end_char": "INTEGER",
-    "metadata": "TEXT",
+    "metadata_json": "TEXT",
     "embedding": "TEXT",
 }
 
@@ -65,7 +73,7 @@ class Database:
     dimension: int = DIMENSION
 
     def create_tables(self) -> None:
-        """Create whichever of the three live tables and the staging table are missing."""
+        """Create whichever of the three live tables and the two for bookkeeping are missing."""
         created = "created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP"
         tables = {
             "documents": f"""
@@ -81,61 +89,105 @@ class Database:
             "embeddings": f"""
                 chunk_id BIGINT PRIMARY KEY REFERENCES chunks ON DELETE CASCADE,
                 embedding {self._vector_type} NOT NULL, {created}""",
+            "chunk_versions": """
+                document_id BIGINT REFERENCES documents ON DELETE CASCADE, chunk_index INTEGER,
+                staged_at TIMESTAMP, stage_id BIGINT, PRIMARY KEY (document_id, chunk_index)""",
             "staging": "".join(f"{name} {kind}, " for name, kind in STAGING_COLUMNS.items())
-            + "PRIMARY KEY (run_id, load_id, document_id, chunk_index)",
+            + "PRIMARY KEY (run_id, load_id, stage_id)",
         }
         with closing(self.connect()) as connection:
             for name, columns in tables.items():
                 connection.cursor().execute(f"CREATE TABLE IF NOT EXISTS {name} ({columns})")
             connection.commit()
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Write rows with the ``STAGING_COLUMNS``, one transaction per ``load_id``.
+    def upsert(self, staged: DataFrame, documents: DataFrame) -> DataFrame:
+        """Upsert staged rows, one transaction per ``load_id``, and return each load's outcome.
 
-        Each position must occur once, so that loads may commit in any order. Documents are
-        matched by path, and the database keeps its own ids.
+        A load is rolled back if it breaks a rule of the store or if the database rejects it; its
+        ``reason`` says which. Documents are matched by path, and the database keeps its own ids.
         """
-        run_id = uuid.uuid4().hex
-        values = {"run_id": f"'{run_id}'", "embedding": to_literal("embedding")}
-        staged = rows.selectExpr(
-            *(f"{values.get(name, name)} AS {name}" for name in STAGING_COLUMNS)
-        )
-        self._in_tasks(staged, self._stage)
-        self._in_tasks(rows.select("load_id").distinct(), partial(self._commit, run_id))
+        spark, run_id = staged.sparkSession, uuid.uuid4().hex
+        result = new_folder(spark, "loads")
+        self.create_tables()
+        with scratch_folder(spark) as work:
+            judge_staged(staged, documents, self.dimension).write.parquet(f"{work}/rows")
+            rows = spark.read.parquet(f"{work}/rows")
+            loads = judge_transactions(rows, "load_id", ["doc_id", "chunk_index"])
+            loads.write.parquet(f"{work}/loads")
+            loads = spark.read.parquet(f"{work}/loads")
+
+            sound = loads.where(F.col("outcome") == "committed").select("load_id")
+            files = documents.select(F.col("id").alias("doc_id"), "filepath", "filename")
+            rows = salted_join(rows, sound, ["load_id"], ["stage_id"], "left_semi")
+            rows = (
+                salted_join(rows, files, ["doc_id"], ["stage_id"])
+                .withColumn("run_id", F.lit(run_id))
+                .withColumn("staged_at", F.col("staged_at").cast("string"))
+                .withColumn("embedding", vector_literal("embedding"))
+                .select(*STAGING_COLUMNS)
+            )
+            rows.repartition(self.connections).mapInArrow(self._stage, "staged long").count()
+
+            rejected = sound.repartition(self.connections).mapInArrow(
+                partial(self._commit, run_id), "load_id long, rejection string"
+            )
+            rejected.write.parquet(f"{work}/rejected")
+            reason = F.coalesce("reason", "rejection")
+            outcomes = loads.join(spark.read.parquet(f"{work}/rejected"), "load_id", "left").select(
+                "load_id",
+                "n_rows",
+                F.when(reason.isNull(), "committed").otherwise("rolled_back").alias("outcome"),
+                reason.alias("reason"),
+            )
+            outcomes.write.parquet(result)
+
+        # Rejected loads stay staged until now, or a repeated task would take them for committed.
+        with closing(self.connect()) as connection:
+            of_run = f"run_id = {self.dialect.parameter}"
+            connection.cursor().execute(f"DELETE FROM staging WHERE {of_run}", (run_id,))
+            connection.commit()
+        return spark.read.parquet(result)
 
     @property
     def _vector_type(self) -> str:
         return self.dialect.vector_type.format(dimension=self.dimension)
 
-    def _in_tasks(self, rows: DataFrame, write: Callable[[Any, pa.RecordBatch], None]) -> None:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(self.connect()) as connection:
-                for batch in batches:
-                    write(connection, batch)
-                    yield pa.record_batch({"written": [len(batch)]})
-
-        rows.repartition(self.connections).mapInArrow(run, "written bigint").count()
-
-    def _stage(self, connection: Any, batch: pa.RecordBatch) -> None:
+    def _stage(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = f"({', '.join([self.dialect.parameter] * len(STAGING_COLUMNS))})"
-        for first in range(0, len(batch), ROWS_PER_STATEMENT):
-            page = batch.slice(first, ROWS_PER_STATEMENT).to_pylist()
-            connection.cursor().execute(
-                f"INSERT INTO staging VALUES {', '.join([row] * len(page))} ON CONFLICT DO NOTHING",
-                [value for values in page for value in values.values()],
-            )
-        connection.commit()
-
-    def _commit(self, run_id: str, connection: Any, batch: pa.RecordBatch) -> None:
-        for load_id in batch["load_id"].to_pylist():
-            for statement in self._statements():
-                connection.cursor().execute(statement, (run_id, load_id))
-            connection.commit()
+        with closing(self.connect()) as connection:
+            for batch in batches:
+                for first in range(0, len(batch), ROWS_PER_STATEMENT):
+                    page = batch.slice(first, ROWS_PER_STATEMENT).to_pylist()
+                    places = ", ".join([row] * len(page))
+                    connection.cursor().execute(
+                        f"INSERT INTO staging VALUES {places} ON CONFLICT DO NOTHING",
+                        [value for values in page for value in values.values()],
+                    )
+                connection.commit()
+                yield pa.record_batch({"staged": [len(batch)]})
+
+    def _commit(self, run_id: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Name the loads that the database rejects. Trouble with the database itself is raised."""
+        with closing(self.connect()) as connection:
+            for load_id in chain.from_iterable(batch["load_id"].to_pylist() for batch in batches):
+                try:
+                    for statement in self._statements():
+                        connection.cursor().execute(statement, (run_id, load_id))
+                    connection.commit()
+                except (connection.IntegrityError, connection.DataError) as error:
+                    connection.rollback()
+                    yield pa.record_batch({"load_id": [load_id], "rejection": [str(error)]})
 
     def _statements(self) -> list[str]:
         """Move one load out of staging. Paths are locked in order, so loads cannot deadlock."""
         of_load = f"run_id = {self.dialect.parameter} AND load_id = {self.dialect.parameter}"
         source = "staging s JOIN documents d ON d.filepath = s.filepath"
+        newest = f"""{source} JOIN chunk_versions v ON v.document_id = d.id
+            AND v.chunk_index = s.chunk_index
+            AND v.staged_at = s.staged_at AND v.stage_id = s.stage_id"""
+        if_later = """ WHERE (excluded.staged_at, excluded.stage_id)
+            > (chunk_versions.staged_at, chunk_versions.stage_id)"""
+        version = ["staged_at", "stage_id"]
         content = ["chunk_text", "start_char", "end_char", "metadata"]
         return [
             _upsert(
@@ -146,19 +198,28 @@ class Database:
                     WHERE {of_load} GROUP BY filepath ORDER BY filepath""",
                 replaced=["updated_at"],
             ),
+            _upsert(
+                "chunk_versions",
+                ["document_id", "chunk_index"],
+                version,
+                f"SELECT d.id, chunk_index, staged_at, stage_id FROM {source} WHERE {of_load}",
+                replaced=version,
+            )
+            + if_later,
             _upsert(
                 "chunks",
                 ["document_id", "chunk_index"],
                 content,
-                f"""SELECT d.id, s.chunk_index, s.chunk_text, s.start_char, s.end_char,
-                    CAST(s.metadata AS {self.dialect.json_type}) FROM {source} WHERE {of_load}""",
+                f"""SELECT d.id, s.chunk_index, s.page_content, s.start_char, s.end_char,
+                    CAST(s.metadata_json AS {self.dialect.json_type})
+                    FROM {newest} WHERE {of_load}""",
                 replaced=content,
             ),
             _upsert(
                 "embeddings",
                 ["chunk_id"],
                 ["embedding"],
-                f"""SELECT c.id, CAST(s.embedding AS {self._vector_type}) FROM {source}
+                f"""SELECT c.id, CAST(s.embedding AS {self._vector_type}) FROM {newest}
                     JOIN chunks c ON c.document_id = d.id AND c.chunk_index = s.chunk_index
                     WHERE {of_load}""",
                 replaced=["embedding"],

@@ -1,18 +1,24 @@
-"""Tables as comma-separated files that a database can bulk load, and back without loss.
+"""A store as comma-separated files that a database can bulk load, and back without loss.
 
 Files are UTF-8 with a header. Quotes are doubled, an empty field is null and ``""`` is empty text.
+Texts hold line feeds, so a file cannot be split: an export from elsewhere should come in parts.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chunkwell.defaults import DIMENSION
-from chunkwell.functions.vectors import from_literal, to_literal
-from chunkwell.store.schema import TEXT, VECTOR, Table
+from chunkwell.expressions import vector_literal
+from chunkwell.jobs.maintenance import create_store
+from chunkwell.operators.joins import spread_if_small
+from chunkwell.session import concurrently
+from chunkwell.store import CORE_TABLES, TEXT, VECTOR, Store, Table
 
 FORMAT = {
     "header": True,
@@ -24,15 +30,31 @@ FORMAT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+VECTOR_LITERAL = r"\A\[[-+.,0-9eE ]*\]\z"
+
+
+def dump_store(store: Store, folder: str) -> None:
+    """Write one version of the store as a folder of comma-separated files per table."""
+    snapshot = store.snapshot()
+
+    def dump(table: Table) -> None:
+        dump_table(table, spread_if_small(snapshot.read(table)), folder)
+
+    concurrently(store.spark, *(partial(dump, table) for table in CORE_TABLES))
+
+
+def restore_store(store: Store, folder: str, dimension: int = DIMENSION) -> None:
+    """Fill a new store from a dump. One malformed line leaves the store empty."""
+    tables = (restore_table(store.spark, table, folder, dimension) for table in CORE_TABLES)
+    create_store(store, *tables, dimension)
 
 
 def dump_table(table: Table, rows: DataFrame, folder: str) -> None:
     """Write the declared columns to the new folder ``folder/<table name>``."""
-    columns = [
-        f"{to_literal(column.name)} AS {column.name}" if column.dataType == VECTOR else column.name
-        for column in table.columns
-    ]
-    rows.selectExpr(*columns).write.options(**FORMAT).csv(f"{folder}/{table.name}")
+    for column in table.columns:
+        if column.dataType == VECTOR:
+            rows = rows.withColumn(column.name, vector_literal(column.name))
+    rows.select(*table.names).write.options(**FORMAT).csv(f"{folder}/{table.name}")
 
 
 def restore_table(
@@ -46,12 +68,12 @@ def restore_table(
     schema = T.StructType(
         [T.StructField(c.name, TEXT if c.name in vectors else c.dataType) for c in table.columns]
     )
-    lines = (
+    rows = (
         spark.read.schema(schema)
         .options(**FORMAT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
         .csv(f"{folder}/{table.name}")
     )
-    columns = [
-        f"{from_literal(name)} AS {name}" if name in vectors else name for name in table.names
-    ]
-    return table.checked(lines.selectExpr(*columns), dimension)
+    for name in vectors:
+        numbers = F.split(F.btrim(name, F.lit("[]")), ",").try_cast(VECTOR)
+        rows = rows.withColumn(name, F.when(F.col(name).rlike(VECTOR_LITERAL), numbers))
+    return table.checked(rows, dimension)

@@ -1,34 +1,41 @@
 """Reading trees of plain-text files, one row per file.
 
 Spark's own file sources skip names that start with ``_`` or ``.`` and read brackets as patterns.
-So tasks list and read the files through Arrow's file systems (local, HDFS, S3, GCS, Azure), one
-level of the tree at a time. Neither the listing nor any content is collected.
+So tasks look up, list and read the files through Arrow's file systems (local, HDFS, S3, GCS,
+Azure), one level of the tree at a time. Neither the listing nor any content is collected.
+
+A mounted folder is listed page by page. Arrow lists a remote one in a single piece, so give the
+files of a very wide remote folder as a table, such as the bucket's inventory.
 """
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import cache, reduce
-from itertools import islice
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwell.functions.text import decode_text, file_name
-from chunkwell.session import materialize
+from chunkwell.expressions import decode_text
+from chunkwell.session import new_folder
 from chunkwell.sources.filesystem import Location
 
-Paths = str | os.PathLike | Iterable[str | os.PathLike]
+Paths = str | os.PathLike | Iterable[str | os.PathLike] | DataFrame
 
 BYTES_PER_TASK = 64 << 20
 BYTES_PER_BATCH = 16 << 20
 FILES_PER_TASK = 2000
 FOLDERS_PER_TASK = 200
+ENTRIES_PER_PAGE = 2000
+REMOTE_READS_IN_FLIGHT = 8
+# A null ``is_folder`` marks a path that has yet to be looked up, and a null size a missing one.
 ENTRY = pa.schema({"location": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
 ORIGIN = re.compile(r"(\w+):(//[^/]*)?")
 
@@ -52,93 +59,111 @@ def read_text_files(
 ) -> DataFrame:
     """``filepath``, ``filename``, ``valid`` and ``text`` of each non-empty file under ``paths``.
 
-    The text is strict UTF-8 with line ends turned into line feeds. A file that cannot be decoded
-    has no text, or fails the job if ``strict``. A path that does not exist is always an error.
+    ``paths`` names files and folders, or is a table of any length with an absolute ``path``. The
+    text is strict UTF-8 with line ends turned into line feeds. A file that cannot be decoded has no
+    text, or fails the job if ``strict``. A path that does not exist is always an error.
     ``filepath`` is absolute unless the file lies below ``relative_to``.
     """
     files, tasks = _list_files(spark, paths)
-    contents = files.repartition(tasks, "location").distinct().mapInArrow(
-        _read, "location string, content binary"
+    contents = (
+        files.repartition(tasks, "location")
+        .dropDuplicates(["location"])
+        .mapInArrow(_read, "location string, content binary")
     )
-    filepath = F.col("location")
+    filepath, text = F.col("location"), decode_text("content")
     if relative_to is not None:
         root = f"{_absolute(spark, relative_to).rstrip('/')}/"
-        filepath = F.when(
-            filepath.startswith(root), F.expr(f"substring(location, {len(root) + 1})")
-        ).otherwise(filepath)
-    text = decode_text("content")
+        below_root = F.substr("location", F.lit(len(root) + 1))
+        filepath = F.when(filepath.startswith(root), below_root).otherwise(filepath)
     if strict:
-        text = f"coalesce({text}, raise_error(concat('Not valid UTF-8: ', location)))"
-    return contents.withColumns({"filepath": filepath, "text": F.expr(text)}).selectExpr(
-        "filepath", f"{file_name('filepath')} AS filename", "text IS NOT NULL AS valid", "text"
+        text = F.coalesce(text, F.raise_error(F.concat(F.lit("Not valid UTF-8: "), "location")))
+    return contents.withColumns({"filepath": filepath, "text": text}).select(
+        "filepath",
+        F.substring_index("filepath", "/", -1).alias("filename"),
+        F.isnotnull("text").alias("valid"),
+        "text",
     )
 
 
 def _list_files(spark: SparkSession, paths: Paths) -> tuple[DataFrame, int]:
-    """The ``location`` of each non-empty file, and how many tasks should read them."""
-    named = [paths] if isinstance(paths, str | os.PathLike) else list(paths)
-    mounts = Mounts()
-    entries = [_named_entry(_absolute(spark, path), mounts) for path in named]
-    levels = [spark.createDataFrame(pa.Table.from_pylist(entries, ENTRY))]
-    folders = sum(entry["is_folder"] for entry in entries)
-    files, size = len(entries) - folders, sum(entry["size"] for entry in entries)
-    while folders:
-        parents = levels[-1].where("is_folder").repartition(math.ceil(folders / FOLDERS_PER_TASK))
-        levels.append(materialize(parents.mapInArrow(_list, parents.schema), "listing"))
-        folders, more_files, more_bytes = (
-            levels[-1].selectExpr("count_if(is_folder)", "count_if(size > 0)", "sum(size)").first()
-        )
+    """``location`` and ``size`` of each non-empty file, and how many tasks should read them."""
+    if isinstance(paths, DataFrame):
+        named, unopened = paths.select(F.regexp_replace("path", "^file:(//)?", "")), paths.count()
+    else:
+        paths = [paths] if isinstance(paths, str | os.PathLike) else list(paths)
+        absolute = pa.array([_absolute(spark, path) for path in paths], pa.string())
+        named, unopened = spark.createDataFrame(pa.table({"path": absolute})), len(paths)
+    parents = named.toDF("location").withColumn("is_folder", F.lit(None).cast("boolean"))
+
+    folder, levels, files, size = new_folder(spark, "listing"), [], 0, 0
+    while unopened or not levels:
+        parents = parents.repartition(1 + unopened // FOLDERS_PER_TASK)
+        level = parents.mapInArrow(_list, "location string, is_folder boolean, size long")
+        levels.append(f"{folder}/{len(levels)}")
+        level.write.parquet(levels[-1])
+        level = spark.read.schema(level.schema).parquet(levels[-1])
+        unopened, more_files, more_bytes, missing = level.agg(
+            F.count_if("is_folder"),
+            F.count_if(F.col("size") > 0),
+            F.sum("size"),
+            F.min(F.when(F.isnull("size"), F.col("location"))),
+        ).first()
+        if missing is not None:
+            raise FileNotFoundError(missing)
         files, size = files + more_files, size + (more_bytes or 0)
+        parents = level.where(F.col("is_folder"))
+
     cores = spark.sparkContext.defaultParallelism
     tasks = max(min(files, cores), files // FILES_PER_TASK, size // BYTES_PER_TASK, 1)
-    return reduce(DataFrame.union, levels).where("size > 0").select("location"), tasks
+    entries = spark.read.schema(level.schema).parquet(*levels)
+    return entries.where(F.col("size") > 0).select("location", "size"), tasks
 
 
 def _absolute(spark: SparkSession, path: str | os.PathLike) -> str:
     return Location(spark, os.fspath(path)).qualified().removeprefix("file:")
 
 
-def _named_entry(location: str, mounts: Mounts) -> dict:
-    system, path = mounts.find(location)
-    info = system.get_file_info(path)
-    if info.type == FileType.NotFound:
-        raise FileNotFoundError(location)
-    return _entry(location, info)
-
-
-def _entry(location: str, info: FileInfo) -> dict:
-    return {
-        "location": location,
-        "is_folder": info.type == FileType.Directory,
-        "size": info.size or 0,
-    }
-
-
 def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     mounts = Mounts()
-    folders = (folder for batch in batches for folder in batch["location"].to_pylist())
-    entries = (entry for folder in folders for entry in _children(folder, mounts))
-    while block := list(islice(entries, FILES_PER_TASK)):
-        yield pa.RecordBatch.from_pylist(block, ENTRY)
+    parents = (row for batch in batches for row in batch.to_pylist())
+    entries = chain.from_iterable(_entries(mounts, p["location"], p["is_folder"]) for p in parents)
+    while page := list(islice(entries, ENTRIES_PER_PAGE)):
+        yield pa.RecordBatch.from_struct_array(pa.array(page, pa.struct(ENTRY)))
+
+
+def _entries(mounts: Mounts, location: str, is_folder: bool | None) -> Iterator[tuple]:
+    """An ``ENTRY`` for each child of a folder, and for any other path its own."""
+    system, path = mounts.find(location)
+    if not is_folder and (info := system.get_file_info(path)).type != FileType.Directory:
+        yield location, False, info.size
+        return
+    for child in _children(system, path):
+        is_subfolder = child.type == FileType.Directory
+        yield f"{location.rstrip('/')}/{child.base_name}", is_subfolder, child.size or 0
 
 
-def _children(folder: str, mounts: Mounts) -> Iterator[dict]:
-    system, path = mounts.find(folder)
-    for child in system.get_file_info(FileSelector(path)):
-        yield _entry(f"{folder.rstrip('/')}/{child.base_name}", child)
+def _children(system: FileSystem, path: str) -> Iterator[FileInfo]:
+    if isinstance(system, LocalFileSystem):
+        with os.scandir(path) as children:
+            yield from (system.get_file_info(child.path) for child in children)
+    else:
+        yield from system.get_file_info(FileSelector(path))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read about ``BYTES_PER_BATCH`` at a time. Remote reads overlap, since they mostly wait."""
     mounts = Mounts()
-    rows, size = [], 0
-    for batch in batches:
-        for location in batch["location"].to_pylist():
-            system, path = mounts.find(location)
-            with system.open_input_stream(path, compression=None) as stream:
-                rows.append({"location": location, "content": stream.read()})
-            size += len(rows[-1]["content"])
-            if size >= BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows)
-                rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
+
+    def content_of(location: str) -> bytes:
+        system, path = mounts.find(location)
+        with system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+
+    with ThreadPoolExecutor(REMOTE_READS_IN_FLIGHT) as pool:
+        for batch in batches:
+            parts = batch["size"].to_numpy().cumsum() // BYTES_PER_BATCH
+            for part in np.unique(parts):
+                locations = batch["location"].filter(parts == part).to_pylist()
+                read_all = pool.map if any(map(ORIGIN.match, locations)) else map
+                contents = pa.array(read_all(content_of, locations), pa.binary())
+                yield pa.record_batch({"location": locations, "content": contents})

@@ -1,99 +1,43 @@
-"""Declared schemas of the input tables, and plain Parquet reads and writes."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from chunkwell.sources.filesystem import Location
-
-SCHEMAS = {
-    "store_documents": (
-        "id bigint, filepath string, filename string, "
-        "created_at timestamp_ntz, updated_at timestamp_ntz"
-    ),
-    "store_chunks": (
-        "id bigint, document_id bigint, chunk_text string, chunk_index int, "
-        "start_char int, end_char int, metadata string, created_at timestamp_ntz"
-    ),
-    "store_vectors": "chunk_id bigint, embedding array<float>, created_at timestamp_ntz",
-    "index_centroids": "list_id bigint, centroid array<double>",
-    "source_files": (
-        "delivery_id bigint, filepath string, content binary, chunk_size int, "
-        "chunk_overlap int, metadata string, added_at timestamp_ntz"
-    ),
-    "chunk_feed": (
-        "record_id bigint, batch_id bigint, chunk_text string, metadata string, "
-        "received_at timestamp_ntz"
-    ),
-    "staged_chunks": (
-        "stage_id bigint, load_id bigint, doc_id bigint, page_content string, chunk_index int, "
-        "start_char int, end_char int, metadata_json string, embedding array<float>, "
-        "staged_at timestamp_ntz"
-    ),
-    "delete_requests": (
-        "delete_id bigint, filepath string, chunk_index int, requested_at timestamp_ntz"
-    ),
-    "search_requests": (
-        "request_id bigint, query_text string, top_k int, requested_at timestamp_ntz"
-    ),
-    "saved_queries": (
-        "query_id bigint, query_text string, embedding array<float>, "
-        "filter_key string, filter_value string"
-    ),
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
-
-LEAST_BYTES_PER_TASK = 512 << 10
-FULL_SPLIT_BYTES = 128 << 20
-BLOOM_FILTER = {
-    "parquet.bloom.filter.enabled#{}": "true",
-    "parquet.bloom.filter.fpp#{}": "0.00001",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.bloom.filter.candidates.number#{}": "10",
-}
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies; it may be one file or a folder of them."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read an input table with its declared schema. Use ``spread`` ahead of CPU-heavy steps."""
-    path = table_path(data_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread_if_small(table, path) if spread else table
-
-
-def spread_if_small(rows: DataFrame, *paths: str) -> DataFrame:
-    """Repartition rows whose files have too few row groups to occupy the cores, and no others."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = sum(Location(spark, path).size() for path in paths)
-    tasks = min(cores, size // LEAST_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * FULL_SPLIT_BYTES:
-        return rows
-    busy = len(rows.selectExpr("spark_partition_id()").distinct().take(tasks))
-    return rows.repartition(tasks) if 2 * busy <= tasks else rows
-
-
-def write_table(
-    rows: DataFrame, path: str, partition_by: str | None = None, lookup_key: str | None = None
-) -> DataFrame:
-    """Write ``rows`` to a new Parquet folder and return a scan of it.
-
-    Rows are rebalanced on ``partition_by``, which splits a large partition over many tasks and
-    keeps a small one in a single file. ``lookup_key`` gets a Bloom filter in every row group.
-    """
-    if partition_by:
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = rows.write
-    if lookup_key:
-        writer.options(**{name.format(lookup_key): value for name, value in BLOOM_FILTER.items()})
-    writer.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+"""Declared schemas of the input tables, so that a read needs no job to infer one."""
+
+# The three tables of a store as they are exported, and the centroids of its index.
+STORE_DOCUMENTS = (
+    "id bigint, filepath string, filename string, "
+    "created_at timestamp_ntz, updated_at timestamp_ntz"
+)
+STORE_CHUNKS = (
+    "id bigint, document_id bigint, chunk_text string, chunk_index int, "
+    "start_char int, end_char int, metadata string, created_at timestamp_ntz"
+)
+STORE_VECTORS = "chunk_id bigint, embedding array<float>, created_at timestamp_ntz"
+INDEX_CENTROIDS = "list_id bigint, centroid array<double>"
+
+# Logs of what arrives for the store. Rows can come late and more than once.
+SOURCE_FILES = (
+    "delivery_id bigint, filepath string, content binary, chunk_size int, "
+    "chunk_overlap int, metadata string, added_at timestamp_ntz"
+)
+CHUNK_FEED = (
+    "record_id bigint, batch_id bigint, chunk_text string, metadata string, "
+    "received_at timestamp_ntz"
+)
+STAGED_CHUNKS = (
+    "stage_id bigint, load_id bigint, doc_id bigint, page_content string, chunk_index int, "
+    "start_char int, end_char int, metadata_json string, embedding array<float>, "
+    "staged_at timestamp_ntz"
+)
+DELETE_REQUESTS = "delete_id bigint, filepath string, chunk_index int, requested_at timestamp_ntz"
+
+# Searches, assessors' judgements of their hits, and the weights of a pretrained model.
+SEARCH_REQUESTS = "request_id bigint, query_text string, top_k int, requested_at timestamp_ntz"
+SAVED_QUERIES = (
+    "query_id bigint, query_text string, embedding array<float>, "
+    "filter_key string, filter_value string"
+)
+RELEVANCE_LABELS = "label_id bigint, request_id bigint, chunk_id bigint, grade int"
+MODEL_TOKENS = "token_id bigint, token string, embedding array<float>"
+
+# Tables without a link to the store: ``documents``, ``benchmark`` and ``embeddings``.
+CORPUS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+BENCHMARK = "item_id bigint, text string"
+LABELLED_VECTORS = "vec_id bigint, embedding array<float>, label int"

@@ -6,8 +6,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from chunkwell import Store, build_session
+from chunkwell import SETTINGS, Store, prepare_session
 from tests.odd_tables import write_odd_tables
 from tests.support import Tables
 
@@ -23,7 +24,9 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "1m",
     }
-    session = build_session("chunkwell-tests", "local[*,2]", settings)
+    builder = SparkSession.builder.master("local[*,2]").config(map=SETTINGS | settings)
+    session = builder.getOrCreate()
+    prepare_session(session)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -38,6 +41,8 @@ def odd(tmp_path_factory) -> Tables:
 
 @pytest.fixture(scope="session")
 def sample() -> Tables:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -66,6 +66,11 @@ def embed(text: str | None, dimension: int = 384) -> list[float] | None:
     return vector
 
 
+def embed_by_tokens(text: str, weights: dict[str, list[float]]) -> list[float]:
+    tokens = regex.findall(r"[\p{L}\p{N}]+", text.lower())
+    return np.sum([[0.0] * 384, *filter(None, map(weights.get, tokens))], axis=0).tolist()
+
+
 def is_finite(vector: list) -> bool:
     return all(value is not None and math.isfinite(value) for value in vector)
 

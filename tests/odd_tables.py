@@ -15,8 +15,27 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from chunkwell.defaults import DIMENSION
-from chunkwell.sources.tables import SCHEMAS
+from chunkwell.sources import tables as declared
 
+SCHEMAS = {
+    "store_documents": declared.STORE_DOCUMENTS,
+    "store_chunks": declared.STORE_CHUNKS,
+    "store_vectors": declared.STORE_VECTORS,
+    "index_centroids": declared.INDEX_CENTROIDS,
+    "source_files": declared.SOURCE_FILES,
+    "chunk_feed": declared.CHUNK_FEED,
+    "staged_chunks": declared.STAGED_CHUNKS,
+    "delete_requests": declared.DELETE_REQUESTS,
+    "search_requests": declared.SEARCH_REQUESTS,
+    "saved_queries": declared.SAVED_QUERIES,
+    "relevance_labels": declared.RELEVANCE_LABELS,
+    "model_tokens": declared.MODEL_TOKENS,
+    "benchmark": declared.BENCHMARK,
+    "documents": declared.CORPUS,
+    "embeddings": declared.LABELLED_VECTORS,
+    "labels": "doc_id bigint, quality int, toxic int",
+    "pages": "page_id bigint, url string, html string",
+}
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -104,8 +123,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
 
 def write_tables(folder: Path, **tables: list[tuple]) -> None:
     """Write every input table; those that are not given are empty."""
-    for name, declared in SCHEMAS.items():
-        columns = dict(column.split() for column in declared.split(", "))
+    for name, listed in SCHEMAS.items():
+        columns = dict(column.split() for column in listed.split(", "))
         schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
         rows = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
         table = pa.Table.from_pylist(rows, schema)
@@ -156,6 +175,11 @@ class _Maker(random.Random):
                 (6, [2.0, 4.0, 0.0], 1),
                 (7, [-1.0, 0.0, 0.0], 1),
             ],
+            "model_tokens": [
+                (n, token, self.choices([-1.0, 0.0, 1.0] if n else [0.0], k=DIMENSION))
+                for n, token in enumerate(["x1", "cat", "é", "ёж", "雪山", "a", "q"])
+            ],
+            "relevance_labels": 2 * [self.label(n, embedded) for n in range(900)],
         }
 
     def log(self, make, count: int) -> list[tuple]:
@@ -279,6 +303,10 @@ class _Maker(random.Random):
     def request(self, _number: int) -> tuple:
         return self.maybe(self.text(4)), self.choice([None, None, None, 1, 3, 20, 0, -1, 2**31 - 1])
 
+    def label(self, number: int, chunk_ids: list[int]) -> tuple:
+        request_id = number if number < 45 else self.randrange(20)
+        return number, request_id, self.choice(chunk_ids), self.maybe(self.randrange(3))
+
     def saved_query(self, number: int) -> tuple:
         filters = [
             ("team", "ops"),

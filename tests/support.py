@@ -16,6 +16,7 @@ from pyspark import AccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
 
 from chunkwell import Embedder, HashingEmbedder, Store
+from chunkwell.jobs.maintenance import adopt_exports
 
 LAST_DECIMAL = 1.1e-9
 
@@ -69,6 +70,12 @@ class _Concatenation(AccumulatorParam):
         return first + second
 
 
+def exported_store(spark: SparkSession, data_dir: str, folder: Path) -> Store:
+    store = Store(spark, folder)
+    adopt_exports(store, data_dir)
+    return store
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

@@ -3,12 +3,12 @@
 from collections import Counter
 from datetime import datetime
 
-from chunkwell.functions.text import canonical_path
-from chunkwell.operators import audits as operators
+from pyspark.sql import functions as F
+
 from chunkwell.plans import audits
-from chunkwell.sources.tables import SCHEMAS
 from tests import models
-from tests.support import assert_rows, grouped, rows_of
+from tests.odd_tables import write_tables
+from tests.support import Tables, assert_rows, grouped, rows_of
 
 
 def violations(documents, chunks, vectors, dimension=384):
@@ -64,7 +64,7 @@ def test_check_constraints(spark, tables):
     assert_rows(audits.check_constraints(spark, tables.path), expected, "rule")
 
 
-def test_every_rule_can_be_broken(spark):
+def test_every_rule_can_be_broken(spark, tmp_path):
     documents = [(1, "a", "a"), (1, "a", None), (None, None, "b"), (None, None, "b")]
     chunks = [
         (1, 1, "x", 0),
@@ -74,18 +74,17 @@ def test_every_rule_can_be_broken(spark):
         (3, None, "", 0),
     ]
     vectors = [(1, [1.0, None]), (1, [1.0]), (7, None), (None, [float("inf"), 0.0])]
-    frames = [
-        spark.createDataFrame([row + (None,) * rest for row in rows], SCHEMAS[name])
-        for name, rows, rest in [
-            ("store_documents", documents, 2),
-            ("store_chunks", chunks, 4),
-            ("store_vectors", vectors, 1),
-        ]
-    ]
-    counts = violations(*map(rows_of, frames), dimension=2)
-    assert all(counts.values())
-    expected = [{"rule": rule, "in_store": n, "with_staged": n} for rule, n in counts.items()]
-    assert_rows(operators.check_constraints(*frames, dimension=2), expected, "rule")
+    write_tables(
+        tmp_path,
+        store_documents=[(*row, None, None) for row in documents],
+        store_chunks=[(*row, None, None, None, None) for row in chunks],
+        store_vectors=[(*row, None) for row in vectors],
+    )
+    broken = Tables(tmp_path)
+    expected = violations(broken.store_documents, broken.store_chunks, broken.store_vectors, 2)
+    assert all(expected.values())
+    counts = audits.check_constraints(spark, broken.path, dimension=2).collect()
+    assert sorted(counts) == sorted((rule, count, count) for rule, count in expected.items())
 
 
 def test_audit_provenance(spark, tables):
@@ -133,7 +132,7 @@ def test_find_stale_chunks(spark, tables):
 def test_canonical_paths(spark):
     cases = {"": "", "/": "/", "//a/": "/a", "/../a": "/a", "a/..": "", "../a/../../b": "../../b"}
     paths = spark.createDataFrame([(path,) for path in cases], "path string")
-    assert dict(paths.selectExpr("path", canonical_path("path")).collect()) == cases
+    assert dict(paths.select("path", audits.canonical_path(F.col("path"))).collect()) == cases
 
 
 def test_find_path_aliases(spark, tables):

@@ -10,13 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chunkwell import Embedder, HashingEmbedder, LatentEmbedder, Store, build_index, retrieve
+from chunkwell.embedders import with_embedding
 from chunkwell.jobs import embedding as jobs
-from chunkwell.operators.embedding import with_embedding
+from chunkwell.jobs import maintenance
 from chunkwell.plans import embedding
-from chunkwell.plans.inputs import exported_store
 from chunkwell.store import INDEX
 from tests import models
-from tests.support import RecordingEmbedder, assert_rows, grouped, rows_of
+from tests.support import RecordingEmbedder, assert_rows, exported_store, grouped, rows_of
 
 
 @dataclass
@@ -81,8 +81,8 @@ def test_backfill_missing_vectors(spark, tables):
 def test_backfill_embeds_each_missing_chunk_once(spark, odd, tmp_path):
     store, embedder = exported_store(spark, odd.path, tmp_path), RecordingEmbedder(spark)
     missing = grouped(odd.store_chunks, "id").keys() - grouped(odd.store_vectors, "chunk_id")
-    assert jobs.backfill_vectors(store, embedder).count() == len(missing) > 0
-    assert jobs.backfill_vectors(store, embedder).isEmpty()
+    assert maintenance.backfill_vectors(store, embedder).count() == len(missing) > 0
+    assert maintenance.backfill_vectors(store, embedder).isEmpty()
     embedder.assert_saw(row["chunk_text"] for row in odd.store_chunks if row["id"] in missing)
 
 
@@ -103,7 +103,7 @@ def test_a_new_model_takes_over_at_once_and_shuts_out_the_old(spark, odd, tmp_pa
     store, narrow = exported_store(spark, odd.path, tmp_path), HashingEmbedder(32)
     build_index(store, lists=3)
     before = store.snapshot()
-    jobs.reembed_store(store, narrow)
+    maintenance.reembed_store(store, narrow)
     after = store.snapshot()
     assert (after.embedder_name, after.dimension) == (narrow.name, 32)
     for snapshot in (before, after):
@@ -201,3 +201,36 @@ def test_fit_corpus_embedder_answers_with_the_saved_model(spark, tables, tmp_pat
             for row in sorted(hits[request["request_id"]], key=lambda row: row["rank"])
         ]
         assert scores == pytest.approx([score for _, score in best[: request["k"]]], abs=1e-5)
+
+
+def test_evaluate_retrieval(spark, tables, sample, tmp_path):
+    weights = {row["token"]: row["embedding"] for row in tables.model_tokens}
+    texts = {row["id"]: row["chunk_text"] for row in tables.store_chunks}
+    embedders = {"hashing": models.embed, "hosted": lambda t: models.embed_by_tokens(t, weights)}
+    corpora = {
+        name: models.Corpus({key: embed(text) for key, text in texts.items()})
+        for name, embed in embedders.items()
+    }
+
+    def gain(grades):
+        return sum(grade / np.log2(rank + 1) for rank, grade in enumerate(grades[:5], 1))
+
+    labels, expected = grouped(tables.relevance_labels, "request_id"), []
+    for request in models.once(tables.search_requests, "request_id", "requested_at"):
+        judged = sorted(
+            (row["chunk_id"], row["grade"] or 0) for row in labels[request["request_id"]]
+        )
+        grades = {key: grade for key, grade in judged if grade and key in texts}
+        if grades and request["query_text"] is not None:
+            expected.append(row := request | {"n_relevant": len(grades)})
+            for name, embed in embedders.items():
+                hits = corpora[name].ranking(embed(request["query_text"]))[:5]
+                got = [grades.get(key, 0) * (similarity is not None) for key, similarity in hits]
+                row[f"{name}_precision"] = np.count_nonzero(got) / 5
+                row[f"{name}_ndcg"] = gain(got) / gain(sorted(grades.values(), reverse=True))
+
+    result = embedding.evaluate_retrieval(spark, tables.path, tmp_path)
+    assert_rows(result.drop("fitted_precision", "fitted_ndcg"), expected, "request_id")
+    means = dict(spark.read.parquet(f"{tmp_path}/by_embedder").drop("mean_ndcg").collect())
+    assert means["hosted"] == pytest.approx(np.mean([row["hosted_precision"] for row in expected]))
+    assert tables is not sample or means["fitted"] >= means["hashing"]

@@ -4,11 +4,11 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from chunkwell import ingest_files
 from chunkwell.cli import main
-from chunkwell.plans.inputs import contents
+from chunkwell.jobs.ingest import ingest_files
 from chunkwell.session import shared_folder
 from chunkwell.sources import files
 from chunkwell.sources.files import read_text_files
@@ -92,7 +92,9 @@ def test_ingest_files(spark, store, tree):
     assert store.snapshot().report("undecodable_files").collect() == [("bad.txt",)]
     assert store.snapshot().documents.count() == len(FILES) - 3
 
-    (chunk,) = rows_of(contents(store).where("filepath = 'crlf.txt' AND chunk_index = 1"))
+    (chunk,) = rows_of(
+        store.snapshot().contents().where("filepath = 'crlf.txt' AND chunk_index = 1")
+    )
     assert (chunk["chunk_text"], chunk["embedding"]) == ("y", models.embed("y"))
     assert json.loads(chunk["metadata"]) == {
         **own,
@@ -119,3 +121,26 @@ def test_command_line(store, tree, capsys):
     assert run("delete", tree / "雪 12:30.gz", "unknown") == "not stored: unknown\n"
     run("compact")
     assert "compressed" not in run("query", "compressed", "--top-k", 20)
+
+
+def test_a_wide_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+    names = [f"{'_.x'[n % 3]}{n}" for n in range(files.ENTRIES_PER_PAGE + 500)]
+    for name in names:
+        (tmp_path / name).write_text(name)
+    read = read_text_files(spark, tmp_path, relative_to=tmp_path).select("filepath", "text")
+    assert sorted(read.collect()) == sorted(zip(names, names))
+
+    listed, children = [], files._children
+    monkeypatch.setattr(
+        files, "_children", lambda *at: (listed.append(c) or c for c in children(*at))
+    )
+    pages = files._list([pa.record_batch({"location": [str(tmp_path)], "is_folder": [True]})])
+    assert len(next(pages)) == len(listed) == files.ENTRIES_PER_PAGE
+
+
+def test_paths_can_come_as_a_table(spark, tree):
+    named = [(f"{tree}/_dir",), (f"file://{tree}/d1/n.txt",), (f"{tree}/d1/n.txt",)]
+    read = read_text_files(spark, spark.createDataFrame(named, "path string"), relative_to=tree)
+    assert sorted(row.filepath for row in read.collect()) == [
+        "_dir/.hidden", "_dir/_SUCCESS", "d1/n.txt"
+    ]

@@ -1,30 +1,27 @@
 """The service client, against transports that need no network. Keys are made up for the tests."""
 
-import io
+import http.client
 import json
 import time
-import urllib.error
-import urllib.request
 import uuid
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
-import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from chunkwell.embedders import HostedEmbedder, ServiceError
-from chunkwell.jobs.embedding import embed_batches
+from chunkwell.jobs.embedding import FAILED_BATCHES, SERVICE_ANSWERS, embed_batches
 from chunkwell.plans import embedding, retrieval_sql
-from chunkwell.sources.tables import read_table
 from tests import models
 from tests.support import assert_rows, grouped, rows_of
 
 
 def service(transport, **settings):
-    return HostedEmbedder(
-        "https://models.invalid/v1/", "made-up", transport=transport, backoff_seconds=0, **settings
-    )
+    settings |= {"transport": transport, "backoff_seconds": 0}
+    return HostedEmbedder("https://models.invalid/v1/", lambda: "made-up", **settings)
 
 
 def hashing_reply(url, headers, body):
@@ -53,25 +50,29 @@ def test_missing_settings_fail_at_once(monkeypatch):
         HostedEmbedder.from_environment()
     monkeypatch.setenv("EMBEDDING_API_KEY", "made-up")
     assert "made-up" not in repr(HostedEmbedder.from_environment())
+    assert b"made-up" not in cloudpickle.dumps(HostedEmbedder.from_environment())
 
 
-def test_the_default_transport_posts_one_text_with_the_settings(monkeypatch):
-    sent = []
+def test_the_default_transport_posts_each_text_over_one_open_connection(monkeypatch):
+    opened, sent = [], []
 
-    def urlopen(request, timeout):
-        sent.append(request)
-        if len(sent) == 1:
-            raise urllib.error.HTTPError(request.full_url, 429, "slow down", {}, io.BytesIO())
-        response = io.BytesIO(b'{"data": [{"embedding": [1, 2]}]}')
-        response.status = 200
-        return response
+    def respond():
+        status = 429 if len(sent) == 1 else 200
+        return SimpleNamespace(status=status, read=lambda: b'{"data": [{"embedding": [1, 2]}]}')
 
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    embedder = HostedEmbedder("https://models.invalid/v1/", "made-up", "tiny", 2, backoff_seconds=0)
-    assert embedder.embed(pa.array(["é"])).tolist() == [[1, 2]]
-    assert sent[1].full_url == "https://models.invalid/v1/embeddings"
-    assert sent[1].get_header("Authorization") == "Bearer made-up"
-    assert json.loads(sent[1].data) == {"model": "tiny", "input": "é", "dimensions": 2}
+    def connect(host, timeout):
+        opened.append(host)
+        return SimpleNamespace(request=lambda *request: sent.append(request), getresponse=respond)
+
+    monkeypatch.setattr(http.client, "HTTPSConnection", connect)
+    monkeypatch.setenv("EMBEDDING_API_KEY", "made-up")
+    settings = {"model": "tiny", "dimension": 2, "max_in_flight": 1, "backoff_seconds": 0}
+    embedder = HostedEmbedder("https://models.invalid/v1/", **settings)
+    assert embedder.embed(pa.array(["é", "b"])).tolist() == [[1, 2], [1, 2]]
+    method, path, body, headers = sent[1]
+    assert (opened, len(sent), method, path) == (["models.invalid"], 3, "POST", "/v1/embeddings")
+    assert headers["Authorization"] == "Bearer made-up"
+    assert json.loads(body) == {"model": "tiny", "input": "é", "dimensions": 2}
 
 
 @pytest.mark.parametrize(
@@ -97,10 +98,15 @@ def test_only_passing_failures_are_retried(outcome, calls, message):
     assert len(seen) == calls
 
 
-def test_a_long_text_is_embedded_whole_and_an_empty_one_is_not_sent():
-    long, empty = service(hashing_reply, max_chars=6).embed(pa.array(["apple ox", ""]))
-    weighted = 0.75 * np.array(models.embed("apple")) + 0.25 * np.array(models.embed("ox"))
-    assert long.tolist() == weighted.tolist() and not empty.any()
+def test_a_long_text_is_sent_whole_and_an_empty_one_not_at_all():
+    sent, text = [], "apple ox " * 1000
+
+    def transport(url, headers, body):
+        sent.append(json.loads(body)["input"])
+        return hashing_reply(url, headers, body)
+
+    long, empty = service(transport).embed(pa.array([text, ""]))
+    assert sent == [text] and long.tolist() == models.embed(text) and not empty.any()
 
 
 def test_a_vector_of_another_size_is_an_error():
@@ -108,10 +114,10 @@ def test_a_vector_of_another_size_is_an_error():
         service(hashing_reply, dimension=8).embed(pa.array(["text"]))
 
 
-def test_batches_fail_whole_and_the_job_keeps_its_request_limit(spark, odd, tmp_path):
+def test_batches_fail_whole_and_the_job_keeps_its_request_limit(spark, odd, store, tmp_path):
     (tmp_path / "calls").mkdir()
     limited = service(SlowService(tmp_path / "calls"), max_in_flight=5)
-    result = embed_batches(read_table(spark, odd.path, "chunk_feed"), limited, str(tmp_path))
+    result = embedding.embed_through_service(spark, odd.path, store.path, limited)
 
     records = models.records(odd)
     failed = {row["batch_id"] for row in records if not row["chunk_text"]}
@@ -122,10 +128,7 @@ def test_batches_fail_whole_and_the_job_keeps_its_request_limit(spark, odd, tmp_
         for row in records
     ]
     assert_rows(result, expected, "record_id")
-    assert (
-        grouped(rows_of(spark.read.parquet(f"{tmp_path}/failed_batches")), "batch_id").keys()
-        == failed
-    )
+    assert grouped(rows_of(store.snapshot().read(FAILED_BATCHES)), "batch_id").keys() == failed
 
     spans = [json.loads(file.read_text()) for file in (tmp_path / "calls").iterdir()]
     events = sorted((moment, step) for span in spans for moment, step in zip(span, (1, -1)))
@@ -138,3 +141,21 @@ def test_embed_with_hosted_model_searches_with_the_service_vectors(spark, odd):
     model = {"model": "text-embedding-3-small-384"}
     expected = [row | model for row in odd.sql(retrieval_sql.ANSWERS).to_pylist()]
     assert_rows(result, expected, "request_id", "rank")
+
+
+def test_a_restart_asks_for_no_committed_text_again(spark, odd, store, tmp_path):
+    feed = spark.read.parquet(f"{odd.path}/chunk_feed.parquet")
+    first_commit = Path(store.path, "versions")
+
+    def revoked_after_one_wave(url, headers, body):
+        return (401, b"") if first_commit.exists() else hashing_reply(url, headers, body)
+
+    with pytest.raises(Exception, match="check the endpoint"):
+        embed_batches(store, feed, service(revoked_after_one_wave), records_per_wave=60)
+    committed, records = store.snapshot().read(SERVICE_ANSWERS).count(), len(models.records(odd))
+    assert 0 < committed < records
+
+    (tmp_path / "calls").mkdir()
+    result = embed_batches(store, feed, service(SlowService(tmp_path / "calls")), 60)
+    assert result.count() == records
+    assert len(list((tmp_path / "calls").iterdir())) == records - committed

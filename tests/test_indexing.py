@@ -3,15 +3,15 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from chunkwell.functions.matrices import from_matrix
+from chunkwell.matrices import from_matrix
 from chunkwell.operators import neighbours
-from chunkwell.operators.centroids import Centroids, train_centroids
-from chunkwell.operators.ivf import list_health
-from chunkwell.operators.related import related_chunks
-from chunkwell.plans import indexing
+from chunkwell.operators.ivf import train_centroids
+from chunkwell.plans import indexing, related
 from chunkwell.store import INDEX
 from tests import models
+from tests.odd_tables import write_tables
 from tests.support import LAST_DECIMAL, assert_rows, grouped, plan_of, rows_of, share_right
 
 
@@ -99,12 +99,24 @@ def test_ivf_list_health(spark, tables):
     )
 
 
-def test_members_that_cancel_out_have_no_drift(spark):
-    vectors = spark.createDataFrame([([0.0, 1.0],), ([0.0, -2.0],)], "embedding array<float>")
-    health = list_health(vectors, Centroids(np.array([4]), np.array([[1.0, 0.0]])))
+def test_members_that_cancel_out_have_no_drift(spark, tmp_path):
+    vectors = [(1, [0.0, 1.0], None), (2, [0.0, -2.0], None)]
+    write_tables(tmp_path, store_vectors=vectors, index_centroids=[(4, [1.0, 0.0])])
+    health = indexing.ivf_list_health(spark, str(tmp_path), dimension=2)
     assert health.collect() == [(4, 2, 1.0, 0.0, 0.0, None)]
 
 
+@pytest.mark.parametrize("lists", [15, 600])
+def test_seeding_finds_rare_directions_for_any_number_of_lists(spark, lists):
+    """A few of 5,000 vectors point elsewhere, which a pool of random ones would miss."""
+    matrix = np.eye(8)[0] + np.random.default_rng(1).normal(size=(5000, 8)) / 1000
+    matrix[-7:] = np.eye(8)[1:]
+    vectors = spark.createDataFrame(pa.table({"embedding": from_matrix(np.float32(matrix))}))
+    seeds, again = (train_centroids(vectors.repartition(n), lists, 8, iterations=0) for n in (1, 3))
+    assert len(seeds) == lists and (seeds.matrix.max(axis=0) > 0.999).all()
+    assert seeds.matrix == pytest.approx(again.matrix, abs=1e-6)
+
+
 def test_search_compressed(spark, tables, tmp_path):
     corpus = models.Corpus(nonzero(tables))
     usable = [row for row in tables.saved_queries if models.is_usable(row["embedding"])]
@@ -123,7 +135,7 @@ def test_related_chunks(spark, tables):
         key: ([hit for hit in corpus.ranking(vector) if owners[hit[0]] != owners[key]], 5)
         for key, vector in vectors.items()
     }
-    links = rows_of(indexing.related_chunks(spark, tables.path))
+    links = rows_of(related.related_chunks(spark, tables.path))
     assert len(links) == 5 * len(vectors)
     assert share_right(links, "chunk_id", "related_chunk_id", truth) >= 0.88
 
@@ -132,26 +144,39 @@ def test_related_chunks_reach_past_a_document_that_fills_the_nearest_lists(spark
     chunks = spark.range(903).selectExpr("id", "greatest(id - 899, 0) AS document_id")
     vector = "if(id < 900, array(1, id % 3 / 100), array(-1, id - 901))"
     vectors = chunks.selectExpr("id AS chunk_id", f"CAST({vector} AS ARRAY<FLOAT>) AS embedding")
-    links = grouped(rows_of(related_chunks(vectors, chunks, recall=0.3, dimension=2)), "chunk_id")
+    links = grouped(rows_of(related.link_chunks(vectors, chunks, dimension=2)), "chunk_id")
     assert [len(links[chunk_id]) for chunk_id in range(903)] == [3] * 900 + [5] * 3
 
 
-def test_a_long_monotonous_document_is_not_compared_with_itself(spark, monkeypatch):
+@pytest.mark.parametrize("documents", [1, 2])
+def test_long_monotonous_documents_are_not_compared_in_full(spark, monkeypatch, documents):
     rng, ids = np.random.default_rng(4), np.arange(6000)
     topics = np.where(ids < 2000, 0, ids % 60)
     noise = rng.normal(size=(6000, 16)) * np.where(ids < 2000, 0.01, 0.2)[:, None]
     matrix = np.float32(rng.normal(size=(60, 16))[topics] + noise)
     vectors = spark.createDataFrame(pa.table({"chunk_id": ids, "embedding": from_matrix(matrix)}))
-    chunks = spark.range(6000).selectExpr("id", "greatest(id, 1999) AS document_id")
+    owners = np.where(ids < 2000, ids % documents, ids)
+    chunks = spark.createDataFrame(pa.table({"id": ids, "document_id": owners}))
     pairs = []
+    monkeypatch.setattr(related, "BLOCK_VECTORS", 2048)
     monkeypatch.setattr(
         neighbours, "_task_count", lambda count, cores: pairs.append(count) or cores
     )
 
-    links = related_chunks(vectors, chunks, dimension=16).toPandas()
+    links = related.link_chunks(vectors, chunks, dimension=16).toPandas()
     scores = models.unit(matrix) @ models.unit(matrix).T
-    scores[:2000, :2000] = scores[ids, ids] = -1
+    scores[owners[:, None] == owners] = -1
     fifth_best = np.partition(scores, -5, axis=1)[:, -5]
     assert len(links) == 5 * 6000
     assert np.mean(links.similarity >= fifth_best[links.chunk_id] - LAST_DECIMAL) >= 0.88
     assert sum(pairs) < 2000**2
+
+
+def test_every_vector_of_a_crowded_list_enters_its_training(spark, monkeypatch):
+    """With one centroid to find, any vector left out of any block would shift it."""
+    monkeypatch.setattr(related, "BLOCK_VECTORS", 16)
+    matrix = np.float32(np.eye(300)[0] * 50 + np.eye(300))
+    members = pa.table({"chunk_id": range(300), "embedding": from_matrix(matrix)})
+    members = spark.createDataFrame(members).withColumns({"list_id": F.lit(0), "count": F.lit(300)})
+    (child,) = related._split_lists(members, 300, lists=2, list_size=300).collect()
+    assert child.centroid == pytest.approx(models.unit(models.unit(matrix).sum(axis=0)), rel=0.01)

@@ -2,7 +2,7 @@
 
 import json
 
-from chunkwell.functions.json import with_parsed
+from chunkwell.expressions import with_parsed
 from chunkwell.plans import chunking
 from tests import models
 from tests.support import assert_rows, rows_of

@@ -4,14 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chunkwell.functions import matrices
-from chunkwell.functions.vectors import cosine
+from chunkwell import matrices
+from chunkwell.expressions import cosine
 from chunkwell.operators import neighbours, totals
-from chunkwell.operators.neighbours import at_least, nearest
-from chunkwell.operators.ranking import rank_all
-from chunkwell.operators.scoring import Match
-from chunkwell.operators.search import search_vector
+from chunkwell.operators.neighbours import Match, at_least, nearest, rank_all
 from chunkwell.plans import search
+from chunkwell.plans.search import search_vector
 from tests import models
 from tests.support import assert_rows, grouped, plan_of
 

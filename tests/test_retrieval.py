@@ -2,11 +2,15 @@
 
 import pytest
 
-from chunkwell import HashingEmbedder, build_index, delete_documents, ingest_texts, retrieve
+from chunkwell.embedders import HashingEmbedder
+from chunkwell.jobs.ingest import ingest_texts
+from chunkwell.jobs.maintenance import build_index, delete_documents
+from chunkwell.jobs.retrieval import retrieve
 from chunkwell.plans import retrieval
-from chunkwell.store import CENTROIDS
+from chunkwell.store import CENTROIDS, INDEX
 from tests import models
-from tests.support import assert_rows, share_right
+from tests.odd_tables import write_tables
+from tests.support import assert_rows, exported_store, share_right
 
 
 def test_ingest_and_retrieve(spark, tables):
@@ -70,6 +74,7 @@ def test_the_index_follows_loads_and_deletions(spark, store):
     )
     assert found(probes=2) == ["fox red", "red hen", "blue whale"]
     assert found() == ["fox red", "red hen", "blue whale", "?"]
+    assert all("/list_id=" in file for file in store.snapshot().read(INDEX).inputFiles())
 
 
 def test_a_search_that_cannot_be_done_raises(spark, store):
@@ -80,3 +85,44 @@ def test_a_search_that_cannot_be_done_raises(spark, store):
         retrieve(store, "text", probes=10)
     with pytest.raises(ValueError, match="hashing-md5-384"):
         retrieve(store, "text", embedder=HashingEmbedder(8))
+
+
+@pytest.mark.parametrize("orphans", [1, 70])
+def test_a_vector_without_a_chunk_takes_no_place(spark, tmp_path, orphans):
+    texts = {100: "red fox ran", 101: "red hen", 102: "blue whale"}
+    embedded = dict.fromkeys(range(orphans), "red fox") | texts
+    write_tables(
+        tmp_path,
+        store_chunks=[(n, 1, text, n, 0, 0, '{"tags": [1]}', None) for n, text in texts.items()],
+        store_vectors=[(n, models.embed(text), None) for n, text in embedded.items()],
+    )
+    store = exported_store(spark, str(tmp_path), tmp_path / "store")
+    build_index(store, lists=2)
+    for probes in (None, 2):
+        hits = retrieve(store, "red fox", 2, probes=probes, decode_metadata=True).collect()
+        assert sorted((hit.rank, hit.chunk_id) for hit in hits) == [(1, 100), (2, 101)]
+        assert hits[0].metadata["tags"].toPython() == [1]
+
+
+def test_retrieve_as_of_equals_a_replay_event_by_event(spark, tables):
+    events = [
+        *((row["added_at"], 0, row["delivery_id"], row) for row in models.loadable(tables)),
+        *((row["requested_at"], 1, 0, row) for row in tables.delete_requests),
+        *((row["requested_at"], 2, 0, row) for row in models.open_requests(tables)),
+    ]
+    shelf, expected = models.Shelf(tables), []
+    for _, kind, _, row in sorted(events, key=lambda event: event[:3]):
+        if kind == 0:
+            shelf.load(row)
+        elif kind == 1:
+            shelf.delete(row["filepath"], row["chunk_index"])
+        elif chunks := {(c["filepath"], c["chunk_index"]): c for c in shelf.rows()}:
+            corpus = models.Corpus(
+                {key: models.embed(c["chunk_text"]) for key, c in chunks.items()}
+            )
+            best = corpus.ranking(models.embed(row["query_text"]))[: row["k"]]
+            expected += [
+                chunks[key] | row | {"rank": rank, "similarity": similarity}
+                for rank, (key, similarity) in enumerate(best, 1)
+            ]
+    assert_rows(retrieval.retrieve_as_of(spark, tables.path), expected, "request_id", "rank")

@@ -5,15 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from chunkwell import Store, ingest_texts, retrieve
+from chunkwell.jobs.ingest import ingest_texts
+from chunkwell.jobs.retrieval import retrieve
 from chunkwell.operators import joins
 from chunkwell.operators.joins import pruned_to, salted_join
-from chunkwell.operators.scoring import Match
-from chunkwell.operators.search import nearest_chunks
-from chunkwell.plans import search
-from chunkwell.session import materialize, scratch_folder, shared_folder, work_table
-from chunkwell.sources.tables import write_table
-from tests.support import plan_of
+from chunkwell.operators.neighbours import Match, nearest_chunks
+from chunkwell.plans import audits, indexing, search
+from chunkwell.session import new_folder, scratch_folder, shared_folder
+from chunkwell.store import ID, Store, Table, required
+from tests.support import assert_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -45,17 +45,21 @@ def test_small_parents_are_broadcast_without_salt(spark, hot):
     assert "BroadcastHashJoin" in plan and "salt" not in plan
 
 
-def test_a_few_ids_are_fetched_without_reading_the_other_files(spark, tmp_path, monkeypatch):
+def test_a_few_ids_are_fetched_without_reading_the_other_files(
+    spark, store, no_broadcast, monkeypatch
+):
     def ids(count):
         return spark.range(count).selectExpr("xxhash64(id) AS id")
 
-    table = write_table(ids(20_000).repartition(20), f"{tmp_path}/table", lookup_key="id")
+    declared = Table("ids", "", ("id",), (required("id", ID, ""),), lookup_keys=("id",))
+    with store.transaction() as draft:
+        table = draft.replace(declared, ids(20_000).repartition(20))
     found = pruned_to(table, "id", ids(2))
     assert len(found.collect()) == 2
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() <= 2000
 
-    monkeypatch.setattr(joins, "MAX_PUSHED_IDS", 1)
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 1)
     assert pruned_to(table, "id", ids(2)) is table
 
 
@@ -99,16 +103,41 @@ def test_a_small_load_writes_little_and_costs_readers_no_shuffle(spark, store):
 
 
 def test_intermediate_tables_live_in_the_shared_folder_and_are_removed(spark):
-    def files_of(table):
-        return [Path(file.removeprefix("file://")) for file in table.inputFiles()]
+    with scratch_folder(spark):
+        passing = Path(new_folder(spark, "a"))
+        spark.range(3).write.parquet(str(passing))
+    lasting = Path(new_folder(spark, "b"))
+    spark.range(3).write.parquet(str(lasting))
+    assert all(folder.is_relative_to(shared_folder(spark)) for folder in (passing, lasting))
+    assert not passing.exists() and lasting.exists()
 
-    with scratch_folder(spark), work_table(spark.range(3), "a") as table:
-        passing = files_of(table) + files_of(materialize(table, "b"))
-    lasting = files_of(materialize(spark.range(3), "c"))
-    assert all(file.is_relative_to(shared_folder(spark)) for file in passing + lasting)
-    assert not any(map(Path.exists, passing)) and all(map(Path.exists, lasting))
 
-
-def test_vectors_are_never_broadcast(spark, sample):
+def test_neighbouring_vectors_are_read_once_and_never_broadcast(spark, sample):
     plan = plan_of(search.cosine_similarity(spark, sample.path))
-    assert plan.count("SortMergeJoin") == 2
+    assert "Broadcast" not in plan
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 3)
+
+
+def test_constraints_are_checked_in_one_scan_of_each_table(spark, sample, no_broadcast):
+    plan = plan_of(audits.check_constraints(spark, sample.path))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (4, 3)
+
+
+def test_a_probed_search_passes_the_vectors_to_python_once(spark, sample, no_broadcast):
+    plan = plan_of(indexing.topk_ivf(spark, sample.path))
+    assert (plan.count("Arrow"), plan.count("Exchange")) == (1, 1)
+
+
+def test_a_filtered_search_joins_the_vectors_once(spark, sample, request):
+    assert plan_of(search.search_filtered(spark, sample.path)).count("Exchange hash") == 1
+    request.getfixturevalue("no_broadcast")
+    assert plan_of(search.search_filtered(spark, sample.path)).count("Exchange hash") == 3
+
+
+def test_many_queries_get_the_hits_that_few_would(spark, odd, monkeypatch):
+    searches = (indexing.topk_ivf, search.search_hybrid)
+    expected = [rows_of(query(spark, odd.path)) for query in searches]
+    monkeypatch.setattr("chunkwell.operators.neighbours.QUERY_BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(search, "QUERIES_PER_PASS", 30)
+    for query, rows in zip(searches, expected):
+        assert_rows(query(spark, odd.path), rows, "query_id", "rank")

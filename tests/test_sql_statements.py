@@ -34,6 +34,7 @@ STATEMENTS = [
     (search.search_distinct_texts, search_sql.BEST_TEXTS, BY_QUERY),
     (search.search_with_context, search_sql.PASSAGES, BY_QUERY),
     (search.search_after_changes, search_sql.HITS_AFTER_CHANGES, BY_QUERY),
+    (search.search_hybrid, search_sql.HYBRID_HITS, BY_QUERY),
     (retrieval.retrieve, retrieval_sql.ANSWERS, BY_REQUEST),
     (retrieval.document_hit_counts, retrieval_sql.HITS_PER_DOCUMENT, ("document_id",)),
     (indexing.assign_ivf_lists, indexing_sql.LIST_ASSIGNMENT, ("chunk_id",)),

@@ -2,12 +2,11 @@
 
 import pytest
 
-from chunkwell import Store, compact
-from chunkwell.jobs.maintenance import create_store
-from chunkwell.operators import ids
+from chunkwell.jobs.ingest import PROGRESS, ingest_texts
+from chunkwell.jobs.maintenance import EXPORTS, compact, create_store, delete_documents
+from chunkwell.jobs.writes import stored_or_new_id
 from chunkwell.plans import storage
-from chunkwell.plans.inputs import EXPORTS, read_tables
-from chunkwell.store import CHUNKS, DOCUMENTS, versions
+from chunkwell.store import CHUNKS, DOCUMENTS, Snapshot, Store
 from tests import models
 from tests.support import assert_rows, assert_stored_ids_kept, grouped, rows_of
 
@@ -45,8 +44,10 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert paths_in(store.snapshot()) == [(1, "quick")]
 
 
-def test_changes_survive_folding_and_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_CHANGE_FOLDERS", 2)
+@pytest.mark.parametrize("compaction_share", [0, 1000])
+def test_changes_survive_folding_and_compaction(spark, store, monkeypatch, compaction_share):
+    monkeypatch.setattr("chunkwell.store.MAX_FOLDERS", 2)
+    monkeypatch.setattr("chunkwell.store.COMPACTION_SHARE", compaction_share)
     with store.transaction() as draft:
         draft.replace(DOCUMENTS, documents(spark, a=1, b=2, c=3))
         draft.delete(DOCUMENTS, documents(spark, a=1, b=2))
@@ -65,7 +66,7 @@ def test_changes_survive_folding_and_compaction(spark, store, monkeypatch):
     [(0, "filename", "nullif(filename, 'other')"), (2, "embedding", "slice(embedding, 1, 383)")],
 )
 def test_a_row_that_breaks_a_rule_leaves_the_store_empty(spark, odd, store, table, column, spoiled):
-    contents = read_tables(spark, odd.path, *EXPORTS.values())
+    contents = [spark.read.parquet(f"{odd.path}/{name}.parquet") for name in EXPORTS.values()]
     contents[table] = contents[table].selectExpr(f"* EXCEPT ({column})", f"{spoiled} AS {column}")
     with pytest.raises(Exception, match=f"{column} must hold"):
         create_store(store, *contents)
@@ -135,10 +136,8 @@ def test_assign_ids(spark, tables):
 def test_new_ids_are_distinct_and_independent_of_row_order(spark):
     keys = spark.range(200_000).selectExpr("id AS key", "if(id < 10, id, NULL) AS stored")
     first, second = (
-        ids.fill_ids(rows, ["key"], 9, "stored", "id") for rows in (
-            keys,
-            keys.orderBy("key", ascending=False),
-        )
+        rows.withColumn("id", stored_or_new_id("stored", ["key"], 9))
+        for rows in (keys, keys.orderBy("key", ascending=False))
     )
     assert first.select("id").distinct().count() == 200_000
     assert first.exceptAll(second).isEmpty()
@@ -209,3 +208,45 @@ def test_delete_requests_that_match_nothing_are_reported(spark, odd, store):
         or (row["chunk_index"] is not None and not shelf.get(row["filepath"], row["chunk_index"]))
     ]
     assert_rows(store.snapshot().report("unmatched_deletes"), expected, "delete_id")
+
+
+def test_many_commits_leave_a_bounded_number_of_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("chunkwell.store.MAX_FOLDERS", 3)
+    monkeypatch.setattr("chunkwell.store.COMPACTION_SHARE", 1000)
+    for number in range(9):
+        with store.transaction() as draft:
+            draft.upsert(DOCUMENTS, documents(spark, **{f"v{number}": number % 4}))
+            draft.append(PROGRESS, spark.range(number, number + 1, 1, 1).toDF("delivery_id"))
+            draft.set_aside("seen", spark.range(number, number + 1, 1, 1))
+    final = store.snapshot()
+    for table in (final.documents, final.read(PROGRESS), final.report("seen")):
+        assert len({file.rsplit("/", 1)[0] for file in table.inputFiles()}) <= 4
+    assert paths_in(final) == [(0, "v8"), (1, "v5"), (2, "v6"), (3, "v7")]
+    assert final.read(PROGRESS).count() == final.report("seen").count() == 9
+
+
+def test_the_ids_of_deleted_rows_are_not_handed_out_again(spark, store, monkeypatch):
+    def load(path):
+        texts = spark.createDataFrame([(path, "text")], "filepath string, text string")
+        return ingest_texts(store, texts).chunks.first()
+
+    gone = load("a")
+    delete_documents(
+        store, spark.createDataFrame([("a", None)], "filepath string, chunk_index int")
+    )
+    compact(store)
+    again = load("a")
+    assert again.id > gone.id and again.document_id > gone.document_id
+
+    monkeypatch.delattr(Snapshot, "_scan")
+    with store.transaction() as draft:
+        assert draft.highest_id(CHUNKS) == again.id
+
+
+def test_two_texts_under_one_path_are_not_spliced(spark, store):
+    rows = [(str(n), text) for n in range(8) for text in (f"A\n\nB\n\n{n}", f"x{n}")]
+    texts = spark.createDataFrame(rows, "filepath string, text string")
+    chunks = ingest_texts(store, texts, chunk_size=1).chunks.orderBy("chunk_index")
+    stored = grouped(rows_of(chunks), "document_id").values()
+    wholes = {"\n\n".join(chunk["chunk_text"] for chunk in document) for document in stored}
+    assert len(wholes) == 8 and wholes <= {text for _, text in rows}

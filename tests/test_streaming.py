@@ -3,20 +3,25 @@
 from collections import Counter
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 
 import pytest
 
-from chunkwell import HashingEmbedder, Store
-from chunkwell.jobs.embedding import reembed_store
+from chunkwell.embedders import HashingEmbedder
+from chunkwell.jobs.maintenance import reembed_store
 from chunkwell.plans import streams, streams_sql
-from chunkwell.plans.inputs import contents, exported_store
-from chunkwell.sources.tables import read_table
-from chunkwell.streaming.activity import ACTIVITY, stream_activity
-from chunkwell.streaming.batches import start_draining
-from chunkwell.streaming.searches import ANSWERS, MATCHES, stream_answers, stream_matches
-from chunkwell.streaming.updates import stream_deliveries
+from chunkwell.store import Store
+from chunkwell.streaming import (
+    ACTIVITY,
+    ANSWERS,
+    MATCHES,
+    stream_activity,
+    stream_answers,
+    stream_deliveries,
+    stream_matches,
+)
 from tests import models
-from tests.support import assert_rows, grouped
+from tests.support import assert_rows, exported_store, grouped
 
 
 class CrashesAfterCommit(Store):
@@ -32,13 +37,16 @@ class CrashesAfterCommit(Store):
 def run_backwards_with_crashes(spark, log, time, job, store):
     """Send the newest rows first, then all rows, and crash once in each batch."""
     inbox, checkpoint = f"{store.path}-inbox", f"{store.path}-checkpoint"
-    crashing = CrashesAfterCommit(spark, store.path)
+
+    def drain(target):
+        writer = job(target, spark.readStream.schema(log.schema).parquet(inbox))
+        writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+
     for part in (log.orderBy(time, ascending=False).limit(25), log):
         part.write.mode("append").parquet(inbox)
-        stream = spark.readStream.schema(log.schema).parquet(inbox)
         with pytest.raises(Exception, match="lost after the commit"):
-            start_draining(job(crashing, stream), checkpoint).awaitTermination()
-        start_draining(job(store, stream), checkpoint).awaitTermination()
+            drain(CrashesAfterCommit(spark, store.path))
+        drain(store)
     assert store.snapshot().version == 4
 
 
@@ -79,10 +87,10 @@ def test_stream_ingest_activity(spark, tables):
 
 
 def test_late_files_never_overwrite_newer_ones(spark, odd, store):
-    log = read_table(spark, odd.path, "source_files")
+    log = spark.read.parquet(f"{odd.path}/source_files.parquet")
     run_backwards_with_crashes(spark, log, "added_at", stream_deliveries, store)
     shelf = models.Shelf().load(*models.loadable(odd))
-    chunks = contents(store).select(
+    chunks = store.snapshot().contents().select(
         "filepath", "chunk_index", "chunk_text", "embedding", "created_at"
     )
     assert_rows(chunks, shelf.rows(), "filepath", "chunk_index")
@@ -94,15 +102,16 @@ def test_late_files_never_overwrite_newer_ones(spark, odd, store):
 
 
 def test_activity_counts_nothing_twice(spark, odd, store):
-    log = read_table(spark, odd.path, "source_files")
+    log = spark.read.parquet(f"{odd.path}/source_files.parquet")
     run_backwards_with_crashes(spark, log, "added_at", stream_activity, store)
     assert_rows(store.snapshot().read(ACTIVITY), hourly(odd), "hour_start")
+    assert "RocksDB" in Path(f"{store.path}-checkpoint/offsets/0").read_text()
 
 
 def test_each_request_is_answered_once(spark, odd, store, tmp_path):
     searched = exported_store(spark, odd.path, tmp_path / "searched")
     reembed_store(searched, HashingEmbedder())
-    log = read_table(spark, odd.path, "search_requests")
+    log = spark.read.parquet(f"{odd.path}/search_requests.parquet")
     run_backwards_with_crashes(spark, log, "requested_at", partial(stream_answers, searched), store)
     expected = odd.sql(streams_sql.TIMED_ANSWERS).to_pylist()
     assert_rows(store.snapshot().read(ANSWERS), expected, "request_id", "rank")
@@ -110,10 +119,12 @@ def test_each_request_is_answered_once(spark, odd, store, tmp_path):
 
 def test_a_repeated_row_never_takes_two_places(spark, odd, store):
     def job(results, stream):
-        return stream_matches(results, read_table(spark, odd.path, "saved_queries"), stream)
+        return stream_matches(
+            results, spark.read.parquet(f"{odd.path}/saved_queries.parquet"), stream
+        )
 
     run_backwards_with_crashes(
-        spark, read_table(spark, odd.path, "staged_chunks"), "staged_at", job, store
+        spark, spark.read.parquet(f"{odd.path}/staged_chunks.parquet"), "staged_at", job, store
     )
     expected = odd.sql(streams_sql.STANDING_MATCHES).to_pylist()
     assert_rows(store.snapshot().read(MATCHES), expected, "query_id", "rank")
