@@ -100,7 +100,9 @@ def reshared_targets(sizes: list[int], weights: list[int]) -> list[float]:
     while True:
         left = 1.5 * sum(sizes) - sum(2 * sizes[at] for at in full)
         weight = sum(weights) - sum(weights[at] for at in full)
-        targets = [2 * n if at in full else left * weights[at] / weight for at, n in enumerate(sizes)]
+        targets = [
+            2 * n if at in full else left * weights[at] / weight for at, n in enumerate(sizes)
+        ]
         above = {at for at, size in enumerate(sizes) if targets[at] > 2 * size}
         if not above:
             return targets

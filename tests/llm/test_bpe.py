@@ -23,7 +23,9 @@ from chunkwell.llm.texts import as_lists, utf8_of
 from tests.llm.corpus import assert_others_kept, documents, frame, odd_documents, prose, words_of
 from tests.support import rows_of
 
-AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'s", "'LL", "!'", "İ", "ΑΣ", "\x85"]
+AWKWARD = [
+    "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'s", "'LL", "!'", "İ", "ΑΣ", "\x85"
+]
 LEXICONS = st.dictionaries(
     st.text("abé", min_size=1, max_size=5), st.lists(st.integers(0, 2), max_size=3).map(tuple)
 )
@@ -84,7 +86,9 @@ def test_a_lexicon_file_is_mapped_and_not_read(tmp_path):
 
 
 @settings(max_examples=300, deadline=None)
-@given(parts=st.lists(st.text(max_size=6) | st.text("ab.' ", max_size=70) | st.sampled_from(AWKWARD)))
+@given(
+    parts=st.lists(st.text(max_size=6) | st.text("ab.' ", max_size=70) | st.sampled_from(AWKWARD))
+)
 def test_merging_agrees_with_the_library(vocabulary, library, parts):
     text = "".join(parts)
     merged = vocabulary.merge(pa.array(words_of(text), pa.string()))
@@ -92,14 +96,18 @@ def test_merging_agrees_with_the_library(vocabulary, library, parts):
 
 
 def test_every_early_code_point_and_long_words_agree_with_the_library(vocabulary, library):
-    words = words_of(" ".join(f"A{chr(point)}{chr(point)}'s.{chr(point)}" for point in range(0x500)))
+    words = words_of(
+        " ".join(f"A{chr(point)}{chr(point)}'s.{chr(point)}" for point in range(0x500))
+    )
     words += ["a" * 301, "!" * 100, "".join(prose(1, 400).replace(".", "").split())]
     assert vocabulary.merge(pa.array(words)).to_pylist() == ids_by(library, words)
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="drops white space"):
-        Vocabulary(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8"))
+        Vocabulary(
+            Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+        )
 
 
 @pytest.mark.parametrize("lexicon_words", [0, 500])

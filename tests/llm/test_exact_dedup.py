@@ -26,7 +26,13 @@ def ranked_groups() -> dict[str, list[dict]]:
 @pytest.mark.parametrize("counters", [1, 8, 1024])
 def test_marks_do_not_depend_on_what_counts_as_frequent(spark, no_broadcast, counters):
     expected = Counter(
-        (row["doc_id"], rows[0]["doc_id"], len(rows), not n, hashlib.sha256(text.encode()).hexdigest())
+        (
+            row["doc_id"],
+            rows[0]["doc_id"],
+            len(rows),
+            not n,
+            hashlib.sha256(text.encode()).hexdigest(),
+        )
         for text, rows in ranked_groups().items()
         for n, row in enumerate(rows)
     )

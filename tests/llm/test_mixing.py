@@ -70,7 +70,9 @@ def test_blocks_and_documents_hold_exactly_the_words_taken(spark, no_broadcast):
     assert in_blocks == Counter(word for row in mixed for word in row["text"].split())
     assert taken == Counter(int(word.split(":")[0]) for word in in_blocks.elements())
     assert set(in_blocks.values()) == {1, 2}
-    assert sorted((b["shard"], b["slot"]) for b in blocks) == [divmod(n, 8) for n in range(len(blocks))]
+    assert sorted((b["shard"], b["slot"]) for b in blocks) == [
+        divmod(n, 8) for n in range(len(blocks))
+    ]
     assert sum(len(" ".join(block["texts"]).split()) != 16 for block in blocks) <= 3
     assert_others_kept(mixed)
 

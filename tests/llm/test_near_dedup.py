@@ -77,7 +77,9 @@ def test_hot_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
     """Near copies, and texts that only share a long passage, each go to about one tile."""
     base, passage, sent, compare = prose(20, 300), prose(21, 160), [], near_dedup._compare
     monkeypatch.setattr(
-        near_dedup, "_compare", lambda rows, *rest: sent.append(rows.count()) or compare(rows, *rest)
+        near_dedup, "_compare", lambda rows, *rest: sent.append(
+            rows.count()
+        ) or compare(rows, *rest)
     )
     texts = [edited(base, 1, n) for n in range(400)] + [base] * 400
     texts += [f"{passage} {numbered(100 * n, 40)}" for n in range(400)]

@@ -24,9 +24,13 @@ from tests.llm.corpus import assert_others_kept, documents, frame, odd_documents
 from tests.llm.models import pattern_spans
 from tests.support import rows_of
 
-FRAGMENTS = [*"@.-+ _(\né😀a", "a.b", "1", "25", "256", "1.2.3", "4111 1111", "11111111", "+1 555 010"]
+FRAGMENTS = [
+    *"@.-+ _(\né😀a", "a.b", "1", "25", "256", "1.2.3", "4111 1111", "11111111", "+1 555 010"
+]
 TOKENS = 5
-SEGMENTS = [Segment(a, b, [f"{a}-{b}"]) for a in range(TOKENS) for b in (a + 1, a + 3) if b <= TOKENS]
+SEGMENTS = [
+    Segment(a, b, [f"{a}-{b}"]) for a in range(TOKENS) for b in (a + 1, a + 3) if b <= TOKENS
+]
 
 
 def spans_in(text: str) -> list[dict]:
@@ -70,7 +74,9 @@ def test_gradients_are_those_of_the_likelihood():
         scores = all_labellings(model)
         return np.logaddexp.reduce(list(scores.values())) - scores[truth]
 
-    gradients, before = Lattice([Example(SEGMENTS, list(truth))], model.rows).gradients(model), loss()
+    gradients, before = Lattice(
+        [Example(SEGMENTS, list(truth))], model.rows
+    ).gradients(model), loss()
     for values, gradient in zip((model.weights, model.transitions), gradients):
         for cell in ((0, 1), (1, 2), (2, 0)):
             values[cell] += 1e-6
@@ -92,7 +98,10 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         ("from 2001:db8::8a2e:370 came", {"2001:db8::8a2e:370": "ip"}),
         ("ring (202) 555-0142 today", {"(202) 555-0142": "phone"}),
         ("pay to DE89 3704 0044 0532 0130 00, thanks", {"DE89 3704 0044 0532 0130 00": "iban"}),
-        ("ask Dr. Quill Marrow, born 1971-04-12", {"Quill Marrow": "person", "1971-04-12": "birth_date"}),
+        (
+            "ask Dr. Quill Marrow, born 1971-04-12",
+            {"Quill Marrow": "person", "1971-04-12": "birth_date"},
+        ),
         ("set password=0c6ee1e6be69b81aa0 first", {"0c6ee1e6be69b81aa0": "secret"}),
         (
             "use +1 (202) 555-0142 4111111111111111 here",
@@ -102,7 +111,9 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
     ],
 )
 def test_the_model_adds_what_patterns_miss(text, added):
-    assert {text[s["start"] : s["end"]]: s["kind"] for s in spans_in(text) if not s["base"]} == added
+    assert {
+        text[s["start"] : s["end"]]: s["kind"] for s in spans_in(text) if not s["base"]
+    } == added
 
 
 def test_unseen_examples_are_labelled_rightly():

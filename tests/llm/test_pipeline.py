@@ -32,7 +32,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["quality"] == Counter([0, 1, 2, 4, 9007, 9008, 9008, 9008, 9009, None, None, -3])
     assert ids["quality"] - ids["exact_dedup"] == Counter([0, 9008, None])
     assert ids["exact_dedup"] - ids["near_dedup"] == Counter([2])
-    before, after = (sum(len(words_of(r["text"])) for r in results[n]) for n in ("near_dedup", "mix"))
+    before, after = (
+        sum(len(words_of(r["text"])) for r in results[n]) for n in ("near_dedup", "mix")
+    )
     assert abs(after - 1.5 * before) <= 1
     assert all(row["n_chars"] == len(row["text"]) for row in results["mix"])
     assert ids["tokenize"] == ids["mix"] and ids["mix"][-3] == 2

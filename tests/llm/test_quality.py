@@ -32,7 +32,9 @@ def with_symbols(seed: int) -> str:
 @pytest.mark.parametrize("seed", range(5))
 def test_viterbi_and_marginals_agree_with_all_labellings(seed):
     random = np.random.default_rng(seed)
-    model, lines = LineCrf(random.normal(size=3), random.normal(size=(2, 2))), random.normal(size=(7, 3))
+    model, lines = LineCrf(
+        random.normal(size=3), random.normal(size=(2, 2))
+    ), random.normal(size=(7, 3))
     moves = LABELLINGS[:, :-1], LABELLINGS[:, 1:]
     scores = LABELLINGS @ (lines @ model.weights) + model.transitions[moves].sum(axis=1)
     assert model.decode(lines, np.array([0, 7])).tolist() == LABELLINGS[scores.argmax()].tolist()
@@ -71,7 +73,9 @@ def test_labels_teach_a_kind_of_junk_that_the_rules_let_pass(spark):
     texts = [prose(n, 360).replace(".", "" if n % 2 else ".") for n in range(302)]
     marks = labels(spark, "quality", {n: 1 - n % 2 for n in range(300)} | {300: None})
     model = fit_line_labeller(frame(spark, documents(texts)), marks)
-    shares = (measure_texts(pa.array(texts[300:]), m).field("content_share") for m in (UNTRAINED, model))
+    shares = (
+        measure_texts(pa.array(texts[300:]), m).field("content_share") for m in (UNTRAINED, model)
+    )
     assert [share.to_pylist() for share in shares] == [[1, 1], [1, 0]]
 
 
@@ -94,6 +98,8 @@ def test_an_empty_table(spark):
 
 def test_query_agrees_with_the_labels(spark, sample):
     rows = {row["doc_id"]: row for row in rows_of(quality_verdicts(spark, sample.path))}
-    assert all(quality_counts(d["text"]).items() <= rows[d["doc_id"]].items() for d in sample.documents)
+    assert all(
+        quality_counts(d["text"]).items() <= rows[d["doc_id"]].items() for d in sample.documents
+    )
     judged = [(rows[label["doc_id"]], label["quality"]) for label in sample.labels]
     assert np.mean([row["kept"] == good for row, good in judged if not row["base_failed"]]) >= 0.99

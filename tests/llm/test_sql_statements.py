@@ -19,7 +19,8 @@ STATED = [
 @pytest.fixture(scope="module")
 def odd_corpus(tmp_path_factory) -> Tables:
     # The address and the numbers are made up for the test.
-    contacts = "😀 1.2.3.4@a.test 1.2.3.256 +1 (202) 555-0142, 4111-1111-1111-1111 x 4111111111111112"
+    contacts = "😀 1.2.3.4@a.test 1.2.3.256 +1 (202) 555-0142, "
+    contacts += "4111-1111-1111-1111 x 4111111111111112"
     rows, folder = odd_documents() + documents([contacts]), tmp_path_factory.mktemp("corpus")
     pq.write_table(pa.Table.from_pylist(rows, DOCUMENT), folder / "documents.parquet")
     return Tables(folder)

@@ -102,7 +102,9 @@ def test_query_ranks_held_out_documents(spark, sample):
     assert len(rows) == len(sample.documents)
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
     truth = {row["doc_id"]: row["toxic"] for row in sample.labels}
-    held = [(r["score"], truth[r["doc_id"]]) for r in rows if r["held_out"] and r["doc_id"] in truth]
+    held = [
+        (r["score"], truth[r["doc_id"]]) for r in rows if r["held_out"] and r["doc_id"] in truth
+    ]
     scores, toxic = np.array(held).T
     assert np.mean(scores[toxic == 1, None] > scores[toxic == 0]) >= 0.9
     assert np.mean((scores >= 0.5) == toxic) >= 0.95

@@ -74,7 +74,9 @@ def test_damage_is_never_skipped(split):
 @pytest.mark.parametrize("min_revisit_bytes", [0, 1])
 def test_round_trip_of_odd_pages(spark, no_broadcast, tmp_path, min_revisit_bytes):
     htmls = ["<p>é\r\n\r\n</p>"] * 300 + [None, "", prose(1, 40_000), "WARC/1.1\r\n\r\n"]
-    pages = [{"page_id": n, "url": f"http://a.test/{n}", "html": html} for n, html in enumerate(htmls)]
+    pages = [
+        {"page_id": n, "url": f"http://a.test/{n}", "html": html} for n, html in enumerate(htmls)
+    ]
     pages += [pages[0], pages[299], pages[1] | {"page_id": None, "url": None}]
     pages[302]["url"] = "http://a.test/é b\r\nWARC-Type: x"
     folder, noon = str(tmp_path / "a b%20"), datetime(2025, 7, 1, 12, tzinfo=timezone.utc)
@@ -83,13 +85,19 @@ def test_round_trip_of_odd_pages(spark, no_broadcast, tmp_path, min_revisit_byte
     originals = {str(n): "299" for n in range(299)} | {None: "299"}
     originals |= {} if min_revisit_bytes else {"300": "301"}
     by_id = grouped(pages, lambda page: None if page["page_id"] is None else str(page["page_id"]))
-    records = [r | dict(r["fields"]) for r in rows_of(read_archives(spark, folder, split_bytes=9000))]
+    records = [
+        r | dict(r["fields"]) for r in rows_of(read_archives(spark, folder, split_bytes=9000))
+    ]
     assert Counter(r.get("page-id") for r in records) == {n: len(p) for n, p in by_id.items()}
     record_ids = {record.get("page-id"): record["warc-record-id"] for record in records}
     for record in records:
-        html, original = by_id[record.get("page-id")][0]["html"], originals.get(record.get("page-id"))
+        html, original = by_id[
+            record.get("page-id")
+        ][0]["html"], originals.get(record.get("page-id"))
         payload = (html or "").encode()
-        assert (record["payload_bytes"], record["payload_digest"]) == (len(payload), digest_of(html))
+        assert (
+            record["payload_bytes"], record["payload_digest"]
+        ) == (len(payload), digest_of(html))
         assert record["record_type"] == ("revisit" if original else "response")
         assert record["payload"] == (b"" if original else payload)
         assert record.get("refers-to-page-id") == original
