@@ -188,8 +188,9 @@ def measure_lines(texts: pa.Array) -> Lines:
     content, spans = utf8_of(vocabulary)
     symbols = row_sums(np.isin(content, list(SYMBOLS)), spans)
     spellings = split.flatten().filter(worded).dictionary_encode().indices.to_numpy()
-    duplicate = np.ones(len(words), np.int64)
-    duplicate[np.unique(owners << 32 | spellings, return_index=True)[1]] = 0
+    _, firsts, copies = np.unique(owners << 32 | spellings, return_index=True, return_counts=True)
+    duplicate, is_original = np.ones(len(words), np.int64), np.zeros(len(words), bool)
+    duplicate[firsts], is_original[firsts] = 0, copies > 1
     counts = {
         "n_words": words,
         "word_chars": total(pc.utf8_length(vocabulary).to_numpy()[ids]),
@@ -215,7 +216,8 @@ def measure_lines(texts: pa.Array) -> Lines:
         "letterless_share": 1 - share(pc.match_substring_regex(vocabulary, r"\pL")),
         "capital_share": share(shouted),
         "exclaimed_share": share(pc.ends_with(vocabulary, "!")),
-        "repeated_share": counts["n_repeat_words"] / words,
+        # A line is not to blame for its later copies.
+        "repeated_share": counts["n_repeat_words"] / words * ~is_original,
     }
     numbers = ranges(0, np.diff(split.offsets.to_numpy()))[worded]
     return Lines(offsets, numbers, counts, np.column_stack([features[n] for n in RULE_WEIGHTS]))

@@ -69,6 +69,12 @@ def test_boilerplate_lines_are_marked_and_their_share_decides(spark):
     assert (rows[0]["boilerplate_lines"], rows[0]["content"]) == ([0, 5, 6], f"\n{body}")
 
 
+def test_only_the_later_copies_of_a_line_are_boilerplate():
+    text = "\n".join([prose(1, 8), prose(2, 36), prose(1, 8)])
+    (measures,) = measure_texts(pa.array([text]), UNTRAINED).to_pylist()
+    assert measures["boilerplate_lines"] == [2]
+
+
 def test_labels_teach_a_kind_of_junk_that_the_rules_let_pass(spark):
     texts = [prose(n, 360).replace(".", "" if n % 2 else ".") for n in range(302)]
     marks = labels(spark, "quality", {n: 1 - n % 2 for n in range(300)} | {300: None})
