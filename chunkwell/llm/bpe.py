@@ -9,9 +9,12 @@ The transducer emits each id on the first arc after which it is certain. Words t
 have equal outputs on their last arcs too, and share those states (Mihov and Maurel, 2001). Its
 compiled form is one flat array that is searched as it lies.
 
-A null, empty or blank text has no tokens, and no tokens decode to an empty text. Texts and words of
-any length are encoded whole. Only ``text`` is read, so repeated rows get equal results; an empty
-table gives an empty one.
+Two kinds of byte-level tokenizer are accepted. One lower-cases and drops white space. The other
+keeps every byte, so that decoding gives the text back; its words include the space before them.
+
+A null or empty text has no tokens, and no tokens decode to an empty text. Texts and words of any
+length are encoded whole. Only ``text`` is read, so repeated rows get equal results; an empty table
+gives an empty one.
 """
 
 from __future__ import annotations
@@ -20,8 +23,9 @@ import hashlib
 import heapq
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count, pairwise
 from os.path import commonprefix
 from typing import NamedTuple
@@ -37,6 +41,7 @@ from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Split
 
 from chunkwell.llm.texts import (
+    Words,
     as_lists,
     from_lists,
     offsets_of,
@@ -73,7 +78,13 @@ UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # Printable Latin: every Unicode version agrees on it, and normalising it is just lower-casing.
 LATIN = "".join(map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x250)]))
 BEYOND_LATIN = r"[^\x21-\x7E\xA1-\x{24F}]"
-WORD_BREAK = "\n"
+# How the tokenizers that keep white space cut a text into pieces.
+SPACED_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+ASCII_SPACES = list(b" \t\n\x0b\x0c\r")
+# The last UTF-8 byte of each white space character. The highest of them is U+3000.
+SPACE_ENDINGS = [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
+# No piece is empty, so an empty one can stand between words.
+WORD_BREAK = ""
 NO_MATCH = "(?!)"
 GONE = -1
 LONG_WORD_SYMBOLS = 48
@@ -116,7 +127,7 @@ def build_codec(
     frequent = (
         docs.where(F.col("text").isNotNull())
         .select(F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(_count_words, "word string, n long")
+        .mapInArrow(partial(_count_words, split=vocabulary.split_words), "word string, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") > 1)
@@ -152,7 +163,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """A word's ids come from the lexicon if it is there, and else from merging."""
-        words = split_words(texts)
+        words = self.vocabulary.split_words(texts)
         lexicon = Transducer.mapped(SparkFiles.get(self.lexicon_file))
         known, ids, offsets = lexicon.translate(*utf8_of(words.vocabulary))
         unseen = _merge(words.vocabulary.filter(~known), self.vocabulary)
@@ -160,10 +171,25 @@ class Codec:
         return as_lists(tokens.values, tokens.offsets.to_numpy()[words.offsets])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def split_spaced_words(texts: pa.Array) -> Words:
+    """Cut texts where a run of white space begins, losing no byte. No piece crosses such a cut."""
+    content, offsets = utf8_of(texts)
+    may_follow_space = np.roll(np.isin(content, SPACE_ENDINGS), 1)
+    is_cut = np.append(np.isin(content, ASCII_SPACES) & ~may_follow_space, True)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+    words = words.cast(pa.string()).dictionary_encode()
+    return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, offsets))
+
+
+def _count_words(
+    batches: Iterator[pa.RecordBatch], split: Callable[[pa.Array], Words]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices_of(batch["text"], SLICE_BYTES):
-            words = split_words(texts)
+            words = split(texts)
             counts = pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.ids)})
             yield counts.filter(pc.binary_length(words.vocabulary).to_numpy() <= MAX_ENTRY_BYTES)
 
@@ -285,17 +311,24 @@ class Vocabulary:
     """Tokens and merge rules, giving the same ids as the ``tokenizers`` library.
 
     That library normalises and splits the words with characters beyond ``LATIN``, because the
-    outcome depends on its own Unicode tables. All merging is done here.
+    outcome depends on its own Unicode tables. All merging is done here. ``split_words`` cuts texts
+    into words whose ids do not depend on their neighbours.
     """
 
     def __init__(self, definition: str):
         spec, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
-        if not _is_supported(spec, tokenizer):
-            raise ValueError("Only lower-casing byte-level BPE that drops white space is supported")
-        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._lossless = _keeps_white_space(spec)
+        is_known_kind = self._lossless or _drops_white_space(spec, tokenizer)
+        if not is_known_kind or not _has_plain_merges(spec):
+            raise ValueError("Only byte-level BPE that encodes each word on its own is supported")
+        if self._lossless:
+            self.split_words, pattern = split_spaced_words, SPACED_PIECE
+        else:
+            self.split_words = split_words
+            pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._normalizer = tokenizer.normalizer
         self._splitter = Split(Regex(pattern), "removed", invert=True)
-        self._latin_splitter = regex.compile(f"{pattern}|{WORD_BREAK}")
+        self._latin_splitter = regex.compile(f"({pattern})|\n")
 
         self._added = {token["content"]: [token["id"]] for token in spec["added_tokens"]}
         longest_first = [regex.escape(token) for token in sorted(self._added, key=len)[::-1]]
@@ -303,7 +336,8 @@ class Vocabulary:
         self._unusual = "|".join([BEYOND_LATIN, *longest_first])
 
         model, ids = spec["model"], spec["model"]["vocab"]
-        self._tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+        tokens = list(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+        self._tokens = pa.array(_token_bytes(tokens) if self._lossless else tokens)
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
         rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self._merges = Merges(*np.array(rules, np.int32).reshape(-1, 3).T)
@@ -313,27 +347,33 @@ class Vocabulary:
         )
 
     def merge(self, words: pa.Array) -> pa.ListArray:
-        """The ids that the merge rules give to words without ASCII white space."""
-        unusual = pc.match_substring_regex(words, self._unusual).to_numpy(zero_copy_only=False)
-        latin = WORD_BREAK.join([*words.filter(~unusual).to_numpy(zero_copy_only=False), ""])
+        """The ids that the merge rules give to the words of ``split_words``."""
+        unusual = self._lossless | np.asarray(pc.match_substring_regex(words, self._unusual))
+        latin = "\n".join([*words.filter(~unusual).to_numpy(zero_copy_only=False), ""])
         others = [part for word in words.filter(unusual).to_pylist() for part in self._split(word)]
         latin_ids = self._merge_pieces(self._latin_splitter.findall(latin.lower()))
         return interleaved(unusual, self._merge_pieces(others), latin_ids)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
-        """The tokens joined by spaces, as for a tokenizer without a decoder. Unknown ids vanish."""
+        """The text of the tokens' bytes, or the tokens joined by spaces if those were dropped.
+
+        Unknown ids vanish, and bytes that are not UTF-8 become U+FFFD.
+        """
         ids, offsets = from_lists(id_lists)
         known = (ids >= 0) & (ids < len(self._tokens))
-        tokens = self._tokens.take(ids[known])
-        return pc.binary_join(as_lists(tokens, offsets_of(known)[offsets]), " ")
+        tokens = as_lists(self._tokens.take(ids[known]), offsets_of(known)[offsets])
+        if not self._lossless:
+            return pc.binary_join(tokens, " ")
+        contents = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([content.decode(errors="replace") for content in contents], pa.string())
 
     def _split(self, word: str) -> Iterator[str]:
         for part in self._added_splitter.split(word):
             if part in self._added:
                 yield part
             else:
-                pieces = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
-                yield from (piece for piece, _ in pieces)
+                normal = part if self._lossless else self._normalizer.normalize_str(part)
+                yield from (piece for piece, _ in self._splitter.pre_tokenize_str(normal))
         yield WORD_BREAK
 
     def _merge_pieces(self, listed: list[str]) -> pa.ListArray:
@@ -365,17 +405,41 @@ def _byte_letters() -> list[str]:
     return [chr(byte if chr(byte) in alphabet else next(free)) for byte in range(256)]
 
 
-def _is_supported(spec: dict, tokenizer: Tokenizer) -> bool:
-    """Whether a word's ids are independent of its neighbours and made by the steps known here."""
-    steps = [step["type"] for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
+def _token_bytes(tokens: list[str]) -> list[bytes]:
+    """The bytes that each token's letters stand for. An added token may stand for itself."""
+    byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
+    return [
+        bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
+        for token in tokens
+    ]
+
+
+def _has_plain_merges(spec: dict) -> bool:
+    """Whether a word's ids follow from the merge rules alone."""
     options = [token[name] for token in spec["added_tokens"] for name in UNSUPPORTED_TOKEN_OPTIONS]
+    options += [regex.search(r"\s", token["content"]) for token in spec["added_tokens"]]
+    options += map(spec["model"].get, UNSUPPORTED_OPTIONS)
+    return spec["model"]["type"] == "BPE" and not any(options)
+
+
+def _keeps_white_space(spec: dict) -> bool:
+    splitter, decoder = spec["pre_tokenizer"] or {}, spec["decoder"] or {}
+    return (
+        splitter.get("type") == decoder.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not any([splitter["add_prefix_space"], spec["normalizer"]])
+        and not spec["model"].get("end_of_word_suffix")
+    )
+
+
+def _drops_white_space(spec: dict, tokenizer: Tokenizer) -> bool:
+    steps = [step["type"] for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
     return (
-        spec["model"]["type"] == "BPE"
-        and steps == ["Split", "ByteLevel"]
+        steps == ["Split", "ByteLevel"]
         and [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a b")] == ["a", "b"]
         and tokenizer.normalizer is not None
         and tokenizer.normalizer.normalize_str(LATIN) == LATIN.lower()
-        and not any([spec["decoder"], *map(spec["model"].get, UNSUPPORTED_OPTIONS), *options])
+        and not spec["decoder"]
     )
 
 

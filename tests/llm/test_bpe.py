@@ -1,4 +1,5 @@
 import hashlib
+import json
 import os
 from pathlib import Path
 
@@ -26,6 +27,8 @@ from tests.support import rows_of
 AWKWARD = [
     "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'s", "'LL", "!'", "İ", "ΑΣ", "\x85"
 ]
+LOSSLESS_TOKENIZER = "byte_bpe_50k.json"
+SPACES = " \t\n\r\x0b\x1c\x85\xa0\u2003\u2028\u3000"
 LEXICONS = st.dictionaries(
     st.text("abé", min_size=1, max_size=5), st.lists(st.integers(0, 2), max_size=3).map(tuple)
 )
@@ -46,6 +49,12 @@ def vocabulary(definition) -> Vocabulary:
     return Vocabulary(definition)
 
 
+@pytest.fixture(scope="module")
+def lossless() -> tuple[Vocabulary, Tokenizer]:
+    definition = Path(os.environ["TOKENIZER_DIR"], LOSSLESS_TOKENIZER).read_text(encoding="utf-8")
+    return Vocabulary(definition), Tokenizer.from_str(definition)
+
+
 def ids_by(library: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [library.encode(text, add_special_tokens=False).ids for text in texts]
 
@@ -103,11 +112,48 @@ def test_every_early_code_point_and_long_words_agree_with_the_library(vocabulary
     assert vocabulary.merge(pa.array(words)).to_pylist() == ids_by(library, words)
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused():
-    with pytest.raises(ValueError, match="drops white space"):
-        Vocabulary(
-            Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
-        )
+@pytest.mark.parametrize(
+    "name, part, option, value",
+    [
+        (DEFAULT_TOKENIZER, "model", "dropout", 0.1),
+        (LOSSLESS_TOKENIZER, "model", "ignore_merges", True),
+        (LOSSLESS_TOKENIZER, "pre_tokenizer", "add_prefix_space", True),
+        (LOSSLESS_TOKENIZER, "pre_tokenizer", "use_regex", False),
+    ],
+)
+def test_a_tokenizer_that_would_get_other_ids_is_refused(name, part, option, value):
+    spec = json.loads(Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
+    spec[part][option] = value
+    with pytest.raises(ValueError, match="each word on its own"):
+        Vocabulary(json.dumps(spec))
+
+
+@settings(max_examples=500, deadline=None)
+@given(parts=st.lists(st.text(max_size=4) | st.text(f"aé1.'{SPACES}") | st.sampled_from(AWKWARD)))
+def test_kept_white_space_gets_the_ids_of_the_library(lossless, parts):
+    (vocabulary, library), text = lossless, "".join(parts)
+    words = vocabulary.split_words(pa.array([text]))
+    merged = vocabulary.merge(words.vocabulary).take(words.ids)
+    assert [merged.flatten().to_pylist()] == ids_by(library, [text])
+
+
+@settings(deadline=None)
+@given(ids=st.lists(st.integers(0, 255) | st.integers(0, 50_256)))
+def test_ids_that_split_a_character_decode_as_in_the_library(lossless, ids):
+    vocabulary, library = lossless
+    decoded = vocabulary.decode(pa.array([ids], pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False)]
+
+
+def test_a_tokenizer_that_keeps_white_space_gives_every_text_back(spark, sample, lossless):
+    given_rows = odd_documents() + documents([SPACES.join(AWKWARD)]) + sample.documents
+    docs = frame(spark, given_rows)
+    codec = build_codec(docs, os.path.join(os.environ["TOKENIZER_DIR"], LOSSLESS_TOKENIZER))
+    rows = rows_of(decode_documents(encode_documents(docs, codec), codec))
+    texts = [row["text"] or "" for row in rows]
+    assert len(rows) == len(given_rows)
+    assert [row["token_ids"] for row in rows] == ids_by(lossless[1], texts)
+    assert [row["decoded"] for row in rows] == texts
 
 
 @pytest.mark.parametrize("lexicon_words", [0, 500])
@@ -125,7 +171,7 @@ def test_odd_rows_get_the_same_ids_with_any_lexicon(spark, library, lexicon_word
 def test_an_empty_table_and_unknown_ids(spark):
     codec = build_codec(frame(spark, []))
     assert rows_of(encode_documents(frame(spark, []), codec)) == []
-    ids = spark.sql("SELECT explode(array(NULL, array(0, NULL, -1, 99999, 1))) AS token_ids")
+    ids = spark.createDataFrame([(None,), ([0, None, -1, 99999, 1],)], "token_ids array<int>")
     assert [row["decoded"] for row in rows_of(decode_documents(ids, codec))] == ["", '! "']
 
 
