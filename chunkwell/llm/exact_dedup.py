@@ -34,33 +34,29 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    The texts are read once and never shuffled.
+    The texts are read once and never shuffled. No row of a frequent text is shuffled either, even
+    if it is one row repeated: a serial number in each claim decides such ties.
     """
     spark = docs.sparkSession
     work = new_folder(spark, "exact-duplicates")
-    docs.select(*_digest_and_claim()).write.parquet(f"{work}/digests")
+    digest, claim = _digest_and_claim()
+    claim = claim.withField("serial", F.monotonically_increasing_id()).alias("claim")
+    docs.select(digest, claim).write.parquet(f"{work}/digests")
     digests = spark.read.parquet(f"{work}/digests")
     frequent_winners(digests, counters).coalesce(1).write.parquet(f"{work}/winners")
     winners = spark.read.parquet(f"{work}/winners")
 
     rows = digests.join(F.broadcast(winners), "digest", "left")
-    has_lost = F.col("winner").isNotNull() & (F.col("claim") != F.col("winner"))
-    settled = rows.where(has_lost).withColumn("kept", F.lit(False))
-
-    group = Window.partitionBy("digest").orderBy("claim")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shuffled = rows.where(~has_lost).withColumns(
-        {
-            "winner": F.first("claim").over(whole_group),
-            "copies": F.coalesce("copies", F.count("*").over(whole_group)),
-            "kept": F.row_number().over(group) == 1,
-        }
+    settled = rows.where(F.col("winner").isNotNull())
+    group = Window.partitionBy("digest")
+    shuffled = rows.where(F.col("winner").isNull()).withColumns(
+        {"winner": F.min("claim").over(group), "copies": F.count("*").over(group)}
     )
     return settled.unionByName(shuffled).select(
         F.col("claim.doc_id").alias("doc_id"),
         F.col("winner.doc_id").alias("keep_id"),
         F.col("copies").alias("group_size"),
-        "kept",
+        (F.col("claim") == F.col("winner")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
@@ -68,20 +64,24 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows that stay, with all their columns. Losing copies of frequent texts never move."""
     spark = docs.sparkSession
-    folder = new_folder(spark, "digests")
-    docs.select(*_digest_and_claim()).write.parquet(folder)
-    winners = frequent_winners(spark.read.parquet(folder), counters)
+    work = new_folder(spark, "exact-duplicates")
+    docs.select(*_digest_and_claim()).write.parquet(f"{work}/digests")
+    digests = spark.read.parquet(f"{work}/digests")
+    frequent_winners(digests, counters).coalesce(1).write.parquet(f"{work}/winners")
+    winners = F.broadcast(spark.read.parquet(f"{work}/winners"))
 
-    # The explicit shuffle spares the map side a sort of whole texts for the window's limit.
-    return (
+    has_winning_claim = F.col("claim") == F.col("winner")
+    contenders = (
         docs.select(F.struct("*").alias("row"), *_digest_and_claim())
-        .join(F.broadcast(winners), "digest", "left")
-        .where(F.col("winner").isNull() | (F.col("claim") == F.col("winner")))
-        .repartition("digest")
-        .withColumn("place", F.row_number().over(Window.partitionBy("digest").orderBy("claim")))
-        .where(F.col("place") == 1)
-        .select("row.*")
+        .join(winners, "digest", "left")
+        .where(F.col("winner").isNull() | has_winning_claim)
     )
+    # Left alone, Spark keeps one row per digest in each task before the window's shuffle. That
+    # sorts whole texts once more, and pays only if a winning row is itself repeated many times.
+    if digests.join(winners, "digest").where(has_winning_claim).count() <= counters:
+        contenders = contenders.repartition("digest")
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("claim"))
+    return contenders.withColumn("place", place).where(F.col("place") == 1).select("row.*")
 
 
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:

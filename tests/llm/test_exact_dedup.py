@@ -51,9 +51,11 @@ def test_one_row_of_each_text_stays_and_hot_losers_leave_before_the_shuffle(spar
 
 
 def test_exactly_the_frequent_digests_are_verified(spark):
-    name = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id > 2400 THEN 'late' ELSE string(id DIV 2) END"
+    number = F.col("id")
+    name = F.when(number % 3 == 0, "third").when(number > 2400, "late")
+    name = name.otherwise(F.floor(number / 2).cast("string"))
     digests = spark.range(0, 3000, 1, 5).select(
-        F.expr(name).cast("binary").alias("digest"), F.col("id").alias("claim")
+        name.cast("binary").alias("digest"), F.col("id").alias("claim")
     )
     winners = sorted(map(tuple, frequent_winners(digests, 10).collect()))
     assert winners == [(b"late", 2401, 400), (b"third", 0, 1000)]
@@ -62,3 +64,14 @@ def test_exactly_the_frequent_digests_are_verified(spark):
 def test_an_empty_table(spark):
     empty = frame(spark, [])
     assert rows_of(mark_exact_duplicates(empty)) == rows_of(drop_exact_duplicates(empty)) == []
+
+
+def test_one_row_repeated_for_a_third_of_the_table_is_thinned_before_the_shuffle(spark):
+    docs = frame(spark, documents(map(str, range(200))) + documents(["again"], 500) * 100)
+    marked = [row for row in rows_of(mark_exact_duplicates(docs, 8)) if row["doc_id"] == 500]
+    assert sorted(row["kept"] for row in marked) == [False] * 99 + [True]
+    assert {(row["keep_id"], row["group_size"]) for row in marked} == {(500, 100)}
+
+    kept = drop_exact_duplicates(docs, 8)
+    assert "row_number(), 1, Partial" in plan_of(kept)
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == [*range(200), 500]
