@@ -6,22 +6,24 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from chunkwell.embedders import HashingEmbedder
 from chunkwell.jobs.maintenance import reembed_store
 from chunkwell.plans import streams, streams_sql
-from chunkwell.store import Store
+from chunkwell.store import MAX_FOLDERS, Store
 from chunkwell.streaming import (
     ACTIVITY,
     ANSWERS,
     MATCHES,
+    replay,
     stream_activity,
     stream_answers,
     stream_deliveries,
     stream_matches,
 )
 from tests import models
-from tests.support import assert_rows, exported_store, grouped
+from tests.support import assert_rows, exported_store, grouped, rows_of
 
 
 class CrashesAfterCommit(Store):
@@ -108,6 +110,19 @@ def test_activity_counts_nothing_twice(spark, odd, store):
     assert "RocksDB" in Path(f"{store.path}-checkpoint/offsets/0").read_text()
 
 
+def test_a_long_stream_keeps_a_bounded_number_of_folders_in_use(spark, odd, store, tmp_path):
+    log, batches = spark.read.parquet(f"{odd.path}/source_files.parquet"), MAX_FOLDERS + 4
+    log.coalesce(1).repartition(batches).write.parquet(f"{tmp_path}/inbox")
+    inbox = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1)
+    writer = stream_activity(store, inbox.parquet(f"{tmp_path}/inbox")).trigger(availableNow=True)
+    writer.start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+
+    hours = store.snapshot().read(ACTIVITY)
+    assert store.snapshot().version == batches
+    assert len({file.rpartition("/")[0] for file in hours.inputFiles()}) <= MAX_FOLDERS + 1
+    assert_rows(hours, hourly(odd), "hour_start")
+
+
 def test_each_request_is_answered_once(spark, odd, store, tmp_path):
     searched = exported_store(spark, odd.path, tmp_path / "searched")
     reembed_store(searched, HashingEmbedder())
@@ -117,6 +132,22 @@ def test_each_request_is_answered_once(spark, odd, store, tmp_path):
     assert_rows(store.snapshot().read(ANSWERS), expected, "request_id", "rank")
 
 
+def test_a_row_scored_a_last_digit_apart_in_two_batches_takes_one_place(spark, store, tmp_path):
+    queries = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, embedding array<float>")
+    staged = spark.createDataFrame(
+        [(7, 3, 0, [1.0, 2.0])],
+        "stage_id long, doc_id long, chunk_index int, embedding array<float>",
+    )
+    job = partial(stream_matches, store, queries, dimension=2)
+    replay(staged, job, f"{tmp_path}/first")
+    with store.transaction() as draft:
+        nudged = draft.read(MATCHES).withColumn("similarity", F.col("similarity") + 1e-9)
+        draft.replace(MATCHES, nudged)
+    replay(staged, job, f"{tmp_path}/again")
+    matches = rows_of(store.snapshot().read(MATCHES))
+    assert [(match["rank"], match["stage_id"]) for match in matches] == [(1, 7)]
+
+
 def test_a_repeated_row_never_takes_two_places(spark, odd, store):
     def job(results, stream):
         return stream_matches(
