@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from chunkwell import Embedder, HashingEmbedder, LatentEmbedder, Store, build_index, retrieve
 from chunkwell.embedders import with_embedding
@@ -42,7 +43,7 @@ def test_hashing_matches_the_token_by_token_rule(texts):
 
 
 def test_the_embedder_can_be_replaced_and_is_checked(spark):
-    texts = spark.sql("SELECT * FROM VALUES (1, 'a'), (2, NULL) AS t(id, chunk_text)")
+    texts = spark.createDataFrame([(1, "a"), (2, None)], "id int, chunk_text string")
     vectors = with_embedding(texts, Constant([1, 2])).drop("chunk_text")
     assert dict(vectors.collect()) == {1: [1.0, 2.0], 2: None}
     with pytest.raises(Exception, match="one vector of dimension 2"):
@@ -108,10 +109,8 @@ def test_a_new_model_takes_over_at_once_and_shuts_out_the_old(spark, odd, tmp_pa
     assert (after.embedder_name, after.dimension) == (narrow.name, 32)
     for snapshot in (before, after):
         for vectors in (snapshot.embeddings, snapshot.read(INDEX)):
-            assert (
-                vectors.selectExpr("collect_set(size(embedding))").first()[0]
-                == [snapshot.dimension]
-            )
+            sizes = vectors.agg(F.collect_set(F.size("embedding"))).first()[0]
+            assert sizes == [snapshot.dimension]
     assert retrieve(store, "the cat", 1, embedder=narrow, probes=1).first().similarity == 1
     with pytest.raises(ValueError, match="dimension 32"):
         retrieve(store, "the cat")

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chunkwell.cli import main
 from chunkwell.jobs.ingest import ingest_files
@@ -92,9 +93,8 @@ def test_ingest_files(spark, store, tree):
     assert store.snapshot().report("undecodable_files").collect() == [("bad.txt",)]
     assert store.snapshot().documents.count() == len(FILES) - 3
 
-    (chunk,) = rows_of(
-        store.snapshot().contents().where("filepath = 'crlf.txt' AND chunk_index = 1")
-    )
+    is_second = (F.col("filepath") == "crlf.txt") & (F.col("chunk_index") == 1)
+    (chunk,) = rows_of(store.snapshot().contents().where(is_second))
     assert (chunk["chunk_text"], chunk["embedding"]) == ("y", models.embed("y"))
     assert json.loads(chunk["metadata"]) == {
         **own,

@@ -79,7 +79,7 @@ def test_build_ivf(spark, tables, store):
     assert fit(points, centroids) >= 0.95 * fit(points, moved(points, existing(tables)[1], 10))
     assert fit(points, moved(points, centroids)) - fit(points, centroids) < 0.01
 
-    one_list = store.snapshot().read(INDEX).where("list_id = 3")
+    one_list = store.snapshot().read(INDEX).where(F.col("list_id") == 3)
     assert one_list.count() == len(members(points, centroids)[3])
     assert "PartitionFilters: [isnotnull(list_id" in plan_of(one_list)
 
@@ -124,7 +124,7 @@ def test_search_compressed(spark, tables, tmp_path):
     hits = rows_of(indexing.search_compressed(spark, tables.path, tmp_path))
     assert len(hits) == 5 * len(usable)
     assert share_right(hits, "query_id", "chunk_id", truth) >= 0.99
-    assert spark.read.parquet(f"{tmp_path}/codes").selectExpr("max(length(code))").first()[0] == 384
+    assert spark.read.parquet(f"{tmp_path}/codes").agg(F.max(F.length("code"))).first()[0] == 384
 
 
 def test_related_chunks(spark, tables):
@@ -141,9 +141,11 @@ def test_related_chunks(spark, tables):
 
 
 def test_related_chunks_reach_past_a_document_that_fills_the_nearest_lists(spark):
-    chunks = spark.range(903).selectExpr("id", "greatest(id - 899, 0) AS document_id")
-    vector = "if(id < 900, array(1, id % 3 / 100), array(-1, id - 901))"
-    vectors = chunks.selectExpr("id AS chunk_id", f"CAST({vector} AS ARRAY<FLOAT>) AS embedding")
+    number = F.col("id")
+    chunks = spark.range(903).withColumn("document_id", F.greatest(number - 899, F.lit(0)))
+    crowded, opposite = F.array(F.lit(1), number % 3 / 100), F.array(F.lit(-1), number - 901)
+    vector = F.when(number < 900, crowded).otherwise(opposite).cast("array<float>")
+    vectors = chunks.select(number.alias("chunk_id"), vector.alias("embedding"))
     links = grouped(rows_of(related.link_chunks(vectors, chunks, dimension=2)), "chunk_id")
     assert [len(links[chunk_id]) for chunk_id in range(903)] == [3] * 900 + [5] * 3
 

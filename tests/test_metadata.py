@@ -1,6 +1,7 @@
 """Reading and writing the JSON metadata of chunks."""
 
 import json
+from pyspark.sql import functions as F
 
 from chunkwell.expressions import with_parsed
 from chunkwell.plans import chunking
@@ -31,7 +32,7 @@ def test_only_whole_valid_json_is_parsed(spark):
     broken = ["", " ", "{} x", "{}{}", "{}]", "1,2", "1,2]", '{"a": 1,}', '{"a": NaN}', '{"a": 01}']
     broken += ["{a: 1}", '{"a": "\t"}', "\ufeff{}", "{} // note", '"\\x"', '"open', "[1", "tru"]
     texts = spark.createDataFrame([(text,) for text in [*valid, *broken, None]], "metadata string")
-    parsed = with_parsed(texts).where("parsed IS NOT NULL").select("metadata")
+    parsed = with_parsed(texts).where(F.col("parsed").isNotNull()).select("metadata")
     assert sorted(row.metadata for row in parsed.collect()) == sorted(valid)
 
 

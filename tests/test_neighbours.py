@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from chunkwell import matrices
 from chunkwell.expressions import cosine
@@ -137,8 +139,10 @@ def test_cosine_of_two_columns(spark):
 def test_rank_all_numbers_a_group_that_spans_many_tasks(spark):
     spark = spark.newSession()
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(3000).selectExpr("id", "least(id % 10, 2) AS key", "id % 3 AS score")
-    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY score DESC, id)")
+    columns = {"key": F.least(F.col("id") % 10, F.lit(2)), "score": F.col("id") % 3}
+    rows = spark.range(3000).withColumns(columns)
+    best_first = Window.partitionBy("key").orderBy(F.desc("score"), "id")
+    expected = rows.withColumn("rank", F.row_number().over(best_first))
     assert sorted(rank_all(rows, "key", "score", ["id"]).collect()) == sorted(expected.collect())
 
 

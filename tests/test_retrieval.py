@@ -80,7 +80,7 @@ def test_the_index_follows_loads_and_deletions(spark, store):
 def test_a_search_that_cannot_be_done_raises(spark, store):
     with pytest.raises(FileNotFoundError, match="no vectors"):
         retrieve(store, "text")
-    ingest_texts(store, spark.sql("SELECT 'a' AS filepath, 'text' AS text"))
+    ingest_texts(store, spark.createDataFrame([("a", "text")], ["filepath", "text"]))
     with pytest.raises(FileNotFoundError, match="no index"):
         retrieve(store, "text", probes=10)
     with pytest.raises(ValueError, match="hashing-md5-384"):

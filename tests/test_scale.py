@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from chunkwell.jobs.ingest import ingest_texts
 from chunkwell.jobs.retrieval import retrieve
@@ -19,12 +20,13 @@ from tests.support import assert_rows, plan_of, rows_of
 @pytest.fixture
 def hot(spark):
     """A third of the rows share key 0, and some have no key."""
-    return spark.range(60_000).selectExpr("id", "nullif(if(id % 3 = 0, 0, id % 50), 7) AS key")
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50)
+    return spark.range(60_000).withColumn("key", F.when(key != 7, key))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, hot, no_broadcast, how):
-    parents = spark.range(60).selectExpr("id % 40 AS key", "id AS value")
+    parents = spark.range(60).select((F.col("id") % 40).alias("key"), F.col("id").alias("value"))
     salted = salted_join(hot, parents, ["key"], ["id"], how)
     assert salted.exceptAll(hot.join(parents, "key", how)).isEmpty()
     assert salted.count() == hot.join(parents, "key", how).count()
@@ -34,7 +36,7 @@ def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, hot, no_broadcast
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         joined = salted_join(hot, spark.range(50).toDF("key"), ["key"], ["id"])
-        tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert max(task["count"] for task in tasks) < 1.2 * 60_000 / 8
@@ -49,7 +51,7 @@ def test_a_few_ids_are_fetched_without_reading_the_other_files(
     spark, store, no_broadcast, monkeypatch
 ):
     def ids(count):
-        return spark.range(count).selectExpr("xxhash64(id) AS id")
+        return spark.range(count).select(F.xxhash64("id").alias("id"))
 
     declared = Table("ids", "", ("id",), (required("id", ID, ""),), lookup_keys=("id",))
     with store.transaction() as draft:
@@ -79,9 +81,11 @@ def test_an_exact_search_shuffles_only_its_best_hits(spark, sample):
     ],
 )
 def test_a_query_whose_spare_hits_run_out_is_still_answered_exactly(spark, match, expected):
-    queries = spark.sql("SELECT 1 AS query_id, array(1F, 0F) AS embedding")
-    vectors = spark.range(500).selectExpr("id AS chunk_id", "array(1F, 1F) AS embedding")
-    chunks = spark.range(200, 500).selectExpr("id", "id DIV 200 AS owner", "-id AS backwards")
+    queries = spark.createDataFrame([(1, [1.0, 0.0])], "query_id int, embedding array<float>")
+    number, diagonal = F.col("id"), F.lit([1.0, 1.0]).cast("array<float>")
+    vectors = spark.range(500).select(number.alias("chunk_id"), diagonal.alias("embedding"))
+    columns = {"owner": F.floor(number / 200), "backwards": -number}
+    chunks = spark.range(200, 500).withColumns(columns)
     hits = nearest_chunks(queries, vectors, chunks, 2, match, dimension=2)
     assert [hit.chunk_id for hit in hits.orderBy("rank").collect()] == expected
 
@@ -92,9 +96,10 @@ def test_a_small_load_writes_little_and_costs_readers_no_shuffle(spark, store):
             spark.read.option("recursiveFileLookup", True).parquet(f"{store.path}/chunks").count()
         )
 
-    texts = spark.range(500).selectExpr("string(id) AS filepath", "concat('text ', id) AS text")
+    name = F.col("id").cast("string")
+    texts = spark.range(500).select(name, F.concat(F.lit("text "), name)).toDF("filepath", "text")
     ingest_texts(store, texts, loaded_at=datetime(2025, 1, 1))
-    ingest_texts(store, spark.sql("SELECT '7' AS filepath, 'changed' AS text"))
+    ingest_texts(store, spark.createDataFrame([("7", "changed")], ["filepath", "text"]))
     assert rows_on_disk() == 501
     frugal = spark.newSession()
     frugal.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")

@@ -1,6 +1,8 @@
 """The store's commits, its declared tables, ids and single-table upserts."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chunkwell.jobs.ingest import PROGRESS, ingest_texts
 from chunkwell.jobs.maintenance import EXPORTS, compact, create_store, delete_documents
@@ -12,9 +14,9 @@ from tests.support import assert_rows, assert_stored_ids_kept, grouped, rows_of
 
 
 def documents(spark, **paths):
-    rows = ", ".join(f"({key}, '{path}')" for path, key in paths.items())
-    rest = "'name' AS filename, NULL AS created_at, NULL AS updated_at"
-    return spark.sql(f"SELECT *, {rest} FROM VALUES {rows} AS t(id, filepath)")
+    rows = pa.table({"id": list(paths.values()), "filepath": list(paths)})
+    rest = {"filename": F.lit("name"), "created_at": F.lit(None), "updated_at": F.lit(None)}
+    return spark.createDataFrame(rows).withColumns(rest)
 
 
 def paths_in(snapshot):
@@ -62,12 +64,15 @@ def test_changes_survive_folding_and_compaction(spark, store, monkeypatch, compa
 
 
 @pytest.mark.parametrize(
-    ("table", "column", "spoiled"),
-    [(0, "filename", "nullif(filename, 'other')"), (2, "embedding", "slice(embedding, 1, 383)")],
+    ("table", "column", "spoil"),
+    [
+        (0, "filename", lambda name: F.nullif(name, F.lit("other"))),
+        (2, "embedding", lambda vector: F.slice(vector, 1, 383)),
+    ],
 )
-def test_a_row_that_breaks_a_rule_leaves_the_store_empty(spark, odd, store, table, column, spoiled):
+def test_a_row_that_breaks_a_rule_leaves_the_store_empty(spark, odd, store, table, column, spoil):
     contents = [spark.read.parquet(f"{odd.path}/{name}.parquet") for name in EXPORTS.values()]
-    contents[table] = contents[table].selectExpr(f"* EXCEPT ({column})", f"{spoiled} AS {column}")
+    contents[table] = contents[table].withColumn(column, spoil(column))
     with pytest.raises(Exception, match=f"{column} must hold"):
         create_store(store, *contents)
     assert store.snapshot().chunks.isEmpty()
@@ -134,7 +139,8 @@ def test_assign_ids(spark, tables):
 
 
 def test_new_ids_are_distinct_and_independent_of_row_order(spark):
-    keys = spark.range(200_000).selectExpr("id AS key", "if(id < 10, id, NULL) AS stored")
+    stored = F.when(F.col("key") < 10, F.col("key"))
+    keys = spark.range(200_000).toDF("key").withColumn("stored", stored)
     first, second = (
         rows.withColumn("id", stored_or_new_id("stored", ["key"], 9))
         for rows in (keys, keys.orderBy("key", ascending=False))
