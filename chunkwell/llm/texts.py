@@ -33,6 +33,8 @@ def per_text(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, slices_of(texts, max_bytes, max_rows))
+        # Workers are reused, and would carry this task's peak of memory into all later jobs.
+        pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     return F.arrow_udf(apply, result).asNondeterministic()(text)
