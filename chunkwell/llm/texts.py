@@ -106,7 +106,8 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def utf8_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings, not copied, and their offsets."""
-    _, offsets, content = strings.cast(pa.large_binary()).buffers()
+    strings = strings.cast(pa.large_binary())
+    _, offsets, content = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
