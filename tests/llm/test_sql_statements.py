@@ -6,13 +6,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from chunkwell.llm import exact_dedup, personal_data
+from chunkwell.llm import exact_dedup, fill_in_middle, licenses, personal_data
 from tests.llm.corpus import DOCUMENT, documents, odd_documents
 from tests.support import Tables
 
 STATED = [
     (personal_data.personal_data_spans, personal_data.PATTERN_SPANS_SQL),
     (exact_dedup.exact_duplicates, exact_dedup.EXACT_DUPLICATES_SQL),
+    (licenses.license_findings, licenses.NAMED_LICENSES_SQL),
+    (fill_in_middle.infilling_round_trip, fill_in_middle.INFILLING_SQL),
 ]
 
 
@@ -21,7 +23,9 @@ def odd_corpus(tmp_path_factory) -> Tables:
     # The address and the numbers are made up for the test.
     contacts = "😀 1.2.3.4@a.test 1.2.3.256 +1 (202) 555-0142, "
     contacts += "4111-1111-1111-1111 x 4111111111111112"
-    rows, folder = odd_documents() + documents([contacts]), tmp_path_factory.mktemp("corpus")
+    notices = "MIT_license mit\nLICENSE, émit license <S> general general public license Apache"
+    rows = odd_documents() + documents([contacts, notices, "license"])
+    folder = tmp_path_factory.mktemp("corpus")
     pq.write_table(pa.Table.from_pylist(rows, DOCUMENT), folder / "documents.parquet")
     return Tables(folder)
 
