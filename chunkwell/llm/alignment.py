@@ -11,7 +11,7 @@ link. ``Table.group_by`` turns links into partial counts, which Spark adds up.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -22,13 +22,20 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkwell.llm.texts import as_lists, offsets_of, owners_of, row_sums, slices_of, utf8_of
+from chunkwell.llm.texts import (
+    as_lists,
+    from_lists,
+    offsets_of,
+    owners_of,
+    row_sums,
+    slices_of,
+    utf8_of,
+)
 from chunkwell.llm.tokenizer_pair import TokenizerPair
 from chunkwell.session import new_folder
 
 # Texts are encoded a block at a time, and their tokens are aligned a slice at a time.
-BLOCK_BYTES = 8 << 20
-BLOCK_ROWS = 1 << 16
+BLOCK_BYTES = 1 << 20
 SLICE_TOKENS = 1 << 16
 MAX_PENDING_PAIRS = 1 << 20
 # A pair is 17 bytes.
@@ -38,6 +45,7 @@ HALF = 32
 ENDS = {"a": 1, "b": 2}
 TOTALS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
+Batches = Iterable[pa.RecordBatch]
 Widths = tuple[pa.Array, pa.Array]
 
 
@@ -73,17 +81,18 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair | None = None) -> Al
     counts are broadcast to it. Beyond that, each block of documents is sent just its own pairs.
     """
     spark, tokenizers = docs.sparkSession, tokenizers or TokenizerPair.from_folder()
-    work, doc_id = new_folder(spark, "alignment"), f"doc_id {docs.select('doc_id').dtypes[0][1]}"
+    work, id_type = new_folder(spark, "alignment"), tokenizers.open().id_type
+    doc_id = f"doc_id {docs.select('doc_id').dtypes[0][1]}"
 
     texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-    encoded = f"{doc_id}, block long, a array<int>, b array<int>, ends binary"
+    encoded = f"{doc_id}, block long, a binary, b binary, ends binary"
     encode = partial(_encode_blocks, spark.sparkContext.broadcast(tokenizers))
     texts.mapInArrow(encode, encoded).write.parquet(f"{work}/tokens")
     tokens = spark.read.schema(encoded).parquet(f"{work}/tokens")
 
     id_a = F.shiftright("pair", HALF)
     counts = (
-        tokens.mapInArrow(_partial_counts, "pair long, count long")
+        tokens.mapInArrow(partial(_partial_counts, id_type), "pair long, count long")
         .groupBy("pair")
         .agg(F.sum("count").alias("count"))
         .withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy(id_a)))
@@ -94,14 +103,14 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair | None = None) -> Al
     summary = ", ".join([doc_id, *(f"{name} long" for name in TOTALS), "groups string"])
     if counts.count() <= MAX_BROADCAST_PAIRS:
         shared = spark.sparkContext.broadcast(counts.toArrow().sort_by("pair"))
-        documents = tokens.mapInArrow(lambda rows: _summaries(shared.value, rows), summary)
+        documents = tokens.mapInArrow(lambda rows: _summaries(id_type, shared.value, rows), summary)
     else:
-        wanted = tokens.mapInArrow(_pairs_of_blocks, "block long, pair long")
+        wanted = tokens.mapInArrow(partial(_pairs_of_blocks, id_type), "block long, pair long")
         served = wanted.distinct().join(counts.hint("merge"), "pair").groupBy("block")
         blocks = tokens.groupBy("block").cogroup(served)
         documents = blocks.applyInArrow(
             lambda rows, pairs: pa.Table.from_batches(
-                _summaries(pairs.sort_by("pair"), rows.to_batches())
+                _summaries(id_type, pairs.sort_by("pair"), rows.to_batches())
             ),
             summary,
         )
@@ -137,8 +146,7 @@ def join_ends(tokens: pa.RecordBatch, widths: Widths) -> pa.BinaryArray:
     ends = a.join(b, "key", join_type="full outer", use_threads=False).sort_by("key")
     flags = pc.bit_wise_or(ends["a"].fill_null(0), ends["b"].fill_null(0)).to_numpy()
     firsts = np.searchsorted(ends["key"].to_numpy(), np.arange(len(tokens) + 1) << HALF)
-    buffers = [None, pa.py_buffer(firsts.astype(np.int32)), pa.py_buffer(flags)]
-    return pa.Array.from_buffers(pa.binary(), len(tokens), buffers)
+    return _as_binary(flags, firsts)
 
 
 def links_of(tokens: pa.RecordBatch) -> pa.Table:
@@ -157,33 +165,50 @@ def _packed(high: pa.Array, low: pa.Array) -> pa.Array:
     return pc.add(pc.multiply(high.cast(pa.int64()), 1 << HALF), low)
 
 
-def _encode_blocks(
-    tokenizers: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Rows of numbers as their bytes, which Spark stores and moves at far less cost than arrays."""
+    buffers = map(pa.py_buffer, [(offsets * values.itemsize).astype(np.int32), values])
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
+def _encode_blocks(tokenizers: Broadcast, batches: Batches) -> Batches:
     encoder, block = tokenizers.value.open(), TaskContext.get().partitionId() << HALF
     for batch in batches:
         doc_ids = batch["doc_id"]
-        for texts in slices_of(batch["text"], BLOCK_BYTES, BLOCK_ROWS):
-            columns = [doc_ids[: len(texts)], np.full(len(texts), block), *encoder.encode(texts)]
-            for tokens in _slices([pa.record_batch(columns, ["doc_id", "block", *ENDS])]):
-                yield tokens.append_column("ends", join_ends(tokens, encoder.widths))
+        for texts in slices_of(batch["text"], BLOCK_BYTES):
+            encoded = dict(zip(ENDS, encoder.encode(texts)), doc_id=doc_ids[: len(texts)])
+            for tokens in _slices(pa.record_batch(encoded)):
+                row = {"doc_id": tokens["doc_id"], "block": np.full(len(tokens), block)}
+                for side in ENDS:
+                    ids, offsets = from_lists(tokens[side])
+                    row[side] = _as_binary(ids.astype(encoder.id_type), offsets)
+                yield pa.record_batch(row | {"ends": join_ends(tokens, encoder.widths)})
             doc_ids, block = doc_ids[len(texts) :], block + 1
     pa.default_memory_pool().release_unused()
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of whole documents with about ``SLICE_TOKENS``, so that the joins stay in the cache."""
+def _read_slices(id_type: np.dtype, batches: Batches) -> Batches:
+    """Slices of the stored tokens, with their bytes seen as lists of ids again."""
     for batch in batches:
-        runs = pc.list_value_length(batch["a"]).to_numpy().cumsum() // SLICE_TOKENS
-        _, firsts, lengths = np.unique(runs, return_index=True, return_counts=True)
-        yield from map(batch.slice, firsts.tolist(), lengths.tolist())
+        for side in ENDS:
+            content, offsets = utf8_of(batch[side])
+            ids = as_lists(content.view(id_type), offsets // id_type.itemsize)
+            batch = batch.drop_columns(side).append_column(side, ids)
+        yield from _slices(batch)
+
+
+def _slices(tokens: pa.RecordBatch) -> Batches:
+    """Runs of whole documents with about ``SLICE_TOKENS``, so that the joins stay in the cache."""
+    runs = pc.list_value_length(tokens["a"]).to_numpy().cumsum() // SLICE_TOKENS
+    _, firsts, lengths = np.unique(runs, return_index=True, return_counts=True)
+    return map(tokens.slice, firsts.tolist(), lengths.tolist())
 
 
 def _distinct(rows: pa.Table) -> pa.Table:
     return rows.group_by(rows.column_names, use_threads=False).aggregate([])
 
 
-def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partial_counts(id_type: np.dtype, batches: Batches) -> Batches:
     """In how many of a task's documents each pair is linked. Many pairs are flushed early."""
 
     def added_up(parts: list[pa.Table]) -> pa.Table:
@@ -191,7 +216,7 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return by_pair.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
 
     pending: list[pa.Table] = []
-    for tokens in _slices(batches):
+    for tokens in _read_slices(id_type, batches):
         held = _distinct(links_of(tokens))
         counted = held.group_by("pair", use_threads=False).aggregate([("row", "count")])
         pending.append(counted.rename_columns({"row_count": "count"}))
@@ -203,17 +228,17 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from added_up(pending).to_batches()
 
 
-def _pairs_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens in _slices(batches):
+def _pairs_of_blocks(id_type: np.dtype, batches: Batches) -> Batches:
+    for tokens in _read_slices(id_type, batches):
         links = links_of(tokens)
         blocks = tokens["block"].take(links["row"])
         yield from _distinct(pa.table({"block": blocks, "pair": links["pair"]})).to_batches()
 
 
-def _summaries(counts: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summaries(id_type: np.dtype, counts: pa.Table, batches: Batches) -> Batches:
     """``Alignment.documents`` for some documents, given the ``counts`` of their pairs in order."""
     known, count, is_best = (counts[name].to_numpy() for name in ("pair", "count", "is_best"))
-    for tokens in _slices(batches):
+    for tokens in _read_slices(id_type, batches):
         pairs = links_of(tokens)["pair"].combine_chunks().dictionary_encode()
         places = np.searchsorted(known, pairs.dictionary.to_numpy())[pairs.indices.to_numpy()]
         groups, first_links = _groups(tokens), utf8_of(tokens["ends"])[1]

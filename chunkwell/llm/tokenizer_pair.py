@@ -1,7 +1,7 @@
 """Encoding texts with a byte-level BPE tokenizer (A) and a SentencePiece BPE model (B) at once.
 
 Neither lets a token reach back over a single space between two words. So texts are cut before such
-spaces, and the two libraries see each distinct word of a block of texts only once. Tokenizers for
+spaces, and the two libraries see only the words that a task does not remember. Tokenizers for
 which that could change the ids are given every text in one piece.
 """
 
@@ -29,6 +29,10 @@ PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The first bytes of control characters and of all Unicode white space.
 MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 WORDS_PER_CALL = 64
+REMEMBERED_BYTES = 24 << 20
+IDS = pa.list_(pa.int32())
+# A word, its ids on either side, and whether the bytes of both are those of the word.
+ENTRY = pa.schema({"word": pa.string(), "a": IDS, "b": IDS, "is_spelled": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,7 @@ class PairEncoder:
 
     Attributes:
         widths: For each side, the number of bytes that each id stands for.
+        id_type: The narrowest type that holds the ids of both sides.
     """
 
     def __init__(self, files: TokenizerPair):
@@ -72,11 +77,13 @@ class PairEncoder:
         entries, pieces = _entry_bytes(self._a), _piece_bytes(self._b)
         self._spellings = [pa.array(side, pa.binary()) for side in (entries, pieces)]
         self.widths = tuple(pc.binary_length(side).cast(pa.int64()) for side in self._spellings)
+        self.id_type = np.min_scalar_type(max(len(entries), len(pieces)) - 1)
         self._goes_by_words = (
             getattr(self._a.pre_tokenizer, "use_regex", False)
             and self._a.normalizer is None
             and not any(b" " in piece.lstrip(b" ") for piece in pieces)
         )
+        self._remembered = ENTRY.empty_table()
 
     def encode(self, texts: pa.Array) -> list[pa.ListArray]:
         """For each side, the ids of a space followed by each text.
@@ -85,13 +92,11 @@ class PairEncoder:
         """
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         words, first_words = self._cut(spaced)
-        encode = self._encode_words if self._goes_by_words and len(words) else self._encode_each
-        sides, is_spelled = encode(words.dictionary)
-        used = words.indices.to_numpy()
-        is_sound = row_sums(~is_spelled[used], first_words) == 0
+        entries, used = self._look_up(words.dictionary), words.indices.to_numpy()
+        is_sound = row_sums(~entries["is_spelled"].to_numpy()[used], first_words) == 0
         counts = np.diff(first_words)
         used, first_words = used[np.repeat(is_sound, counts)], offsets_of(counts * is_sound)
-        taken = (side.take(used) for side in sides)
+        taken = (entries[side].combine_chunks().take(used) for side in "ab")
         return [as_lists(side.flatten(), side.offsets.to_numpy()[first_words]) for side in taken]
 
     def _cut(self, spaced: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -108,8 +113,19 @@ class PairEncoder:
         )
         return words.cast(pa.string()).dictionary_encode(), np.searchsorted(starts, offsets)
 
-    def _encode_words(self, words: pa.Array) -> tuple[list[pa.ListArray], np.ndarray]:
-        """What ``_encode_each`` gives, in fewer calls, since a call costs more than a word.
+    def _look_up(self, words: pa.Array) -> pa.Table:
+        """The ``ENTRY`` of each distinct word, in order. Only those not met before are encoded."""
+        met = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        unmet = words.filter(pc.invert(pc.is_in(words, met["word"])))
+        encode = self._encode_in_runs if self._goes_by_words and len(unmet) else self._encode_each
+        entries = encode(unmet)
+        if self._remembered.nbytes + entries.nbytes <= REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, entries])
+        entries = pa.concat_tables([met, entries])
+        return entries.take(pc.index_in(words, entries["word"]))
+
+    def _encode_in_runs(self, words: pa.Array) -> pa.Table:
+        """What ``_encode_each`` gives, in any order and in fewer calls, which cost more than words.
 
         Words that would be cut apart again are encoded in runs, and their tokens are told apart by
         length. The others, and those of a run that is not spelled, are encoded by themselves.
@@ -117,33 +133,29 @@ class PairEncoder:
         content, offsets = utf8_of(words)
         second_bytes, last_bytes = content.take(offsets + [[1], [-1]], mode="clip")
         is_easy = ~MAY_OPEN_SPACE[second_bytes[:-1]] & (last_bytes[1:] != SPACE)
-        easy = words.filter(is_easy)
-        bounds = np.append(np.arange(0, len(easy), WORDS_PER_CALL), len(easy))
-        of_runs, is_spelled = self._encode_each(pc.binary_join(as_lists(easy, bounds), ""))
-        is_easy[is_easy] = np.repeat(is_spelled, np.diff(bounds))
-        of_others, is_other_spelled = self._encode_each(words.filter(~is_easy))
-
-        word_ends = offsets_of(np.diff(offsets)[is_easy])
-        back = np.argsort(np.argsort(~is_easy, kind="stable"), kind="stable")
-        sides = []
-        for runs, others, widths in zip(of_runs, of_others, self.widths):
-            flat = runs.filter(is_spelled).flatten()
-            token_ends = offsets_of(widths.take(flat).to_numpy())
-            apart = as_lists(flat, np.searchsorted(token_ends, word_ends))
-            sides.append(pa.concat_arrays([apart, others]).take(back))
-        return sides, np.append(is_easy[is_easy], is_other_spelled)[back]
-
-    def _encode_each(self, spaced: pa.Array) -> tuple[list[pa.ListArray], np.ndarray]:
-        """For each side the ids of each string, and whether both sides spell it."""
+        bounds = np.append(np.arange(0, is_easy.sum(), WORDS_PER_CALL), is_easy.sum())
+        runs = self._encode_each(pc.binary_join(as_lists(words.filter(is_easy), bounds), ""))
+        is_easy[is_easy] = np.repeat(runs["is_spelled"].to_numpy(), np.diff(bounds))
+
+        word_ends, sides = offsets_of(np.diff(offsets)[is_easy]), []
+        for side, widths in zip("ab", self.widths):
+            ids = runs[side].filter(runs["is_spelled"]).combine_chunks().flatten()
+            token_ends = offsets_of(widths.take(ids).to_numpy())
+            sides.append(as_lists(ids, np.searchsorted(token_ends, word_ends)))
+        easy = pa.table([words.filter(is_easy), *sides, is_easy[is_easy]], schema=ENTRY)
+        return pa.concat_tables([easy, self._encode_each(words.filter(~is_easy))])
+
+    def _encode_each(self, spaced: pa.Array) -> pa.Table:
+        """The ``ENTRY`` of each string, which begins with a space."""
         strings = spaced.to_pylist()
         a = [self._a.encode_batch_fast([one], add_special_tokens=False)[0].ids for one in strings]
         b = [self._b.encode(one[1:]) for one in strings]
-        sides = [pa.array(side, pa.list_(pa.int32())) for side in (a, b)]
+        sides = [pa.array(side, IDS) for side in (a, b)]
         is_spelled = np.ones(len(spaced), bool)
         for ids, spellings in zip(sides, self._spellings):
             spelled = pc.binary_join(as_lists(spellings.take(ids.values), ids.offsets), b"")
             is_spelled &= np.asarray(pc.equal(spelled, spaced.cast(pa.binary())))
-        return sides, is_spelled
+        return pa.table([spaced, *sides, is_spelled], schema=ENTRY)
 
 
 def _entry_bytes(tokenizer: Tokenizer) -> list[bytes]:
