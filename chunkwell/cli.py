@@ -54,7 +54,8 @@ def _parser() -> argparse.ArgumentParser:
 
     index = commands.add_parser("index", help="train the vector index")
     index.add_argument("--lists", type=int, default=defaults.LISTS)
-    index.set_defaults(run=lambda store, options: build_index(store, options.lists))
+    index.add_argument("--regions", type=int, help="group the lists into this many regions")
+    index.set_defaults(run=lambda store, given: build_index(store, given.lists, given.regions))
 
     fold = commands.add_parser("compact", help="fold all changes into the tables")
     fold.set_defaults(run=lambda store, _options: compact(store))

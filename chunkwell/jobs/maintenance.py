@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from chunkwell.defaults import DIMENSION, LISTS
 from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder, with_embedding
+from chunkwell.jobs.index import index_table, train_index, write_flat_index
 from chunkwell.jobs.writes import remove_requested, remove_vectors, stamped, write_vectors
-from chunkwell.operators.ivf import Centroids, assign_lists, move_centroids, train_centroids
+from chunkwell.operators.ivf import Centroids, move_centroids
 from chunkwell.operators.joins import salted_join, spread_if_small
 from chunkwell.session import concurrently
 from chunkwell.store import (
@@ -22,6 +23,7 @@ from chunkwell.store import (
     DOCUMENTS,
     EMBEDDINGS,
     INDEX,
+    REGIONS,
     Store,
     Table,
     Transaction,
@@ -104,20 +106,21 @@ def compact(store: Store, tables: Sequence[Table] = SEARCHED_TABLES) -> None:
         _compact(draft, tables)
 
 
-def build_index(store: Store, lists: int = LISTS) -> DataFrame:
+def build_index(store: Store, lists: int = LISTS, regions: int | None = None) -> DataFrame:
     """Train ``lists`` centroids on the stored vectors and file the vectors under them.
 
-    From then on every load and deletion keeps the index in step.
+    Many lists are grouped into ``regions``, by default as many as their square root; one region
+    makes the index flat. From then on every load and deletion keeps the index in step.
     """
     with store.transaction() as draft:
-        return _write_index(draft, train_centroids(draft.embeddings, lists, draft.dimension))
+        return train_index(draft, lists, regions)
 
 
 def index_with(store: Store, centroids: DataFrame, iterations: int = 0) -> DataFrame:
     """File the stored vectors under given centroids, after ``iterations`` of retraining."""
     with store.transaction() as draft:
         model = Centroids.collect(centroids, draft.dimension)
-        return _write_index(draft, move_centroids(draft.embeddings, model, iterations))
+        return write_flat_index(draft, move_centroids(draft.embeddings, model, iterations))
 
 
 def backfill_vectors(store: Store, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
@@ -150,25 +153,12 @@ def reembed_store(store: Store, embedder: Embedder) -> DataFrame:
         draft.use_embedder(embedder, replacing=True)
         vectors = draft.replace(EMBEDDINGS, with_embedding(texts, embedder).drop("chunk_text"))
         if draft.has(INDEX):
-            lists = max(draft.read(CENTROIDS).count(), 1)
-            _write_index(draft, train_centroids(vectors, lists, embedder.dimension))
+            train_index(draft, *(draft.read(level).count() or 1 for level in (CENTROIDS, REGIONS)))
     return vectors
 
 
-def _write_index(store: Transaction, centroids: Centroids) -> DataFrame:
-    """Replace centroids and index, one folder per list.
-
-    Returns the index entries with their ``centroid_similarity``.
-    """
-    filed = assign_lists(store.embeddings.select("chunk_id", "embedding"), centroids)
-    return concurrently(
-        store.spark,
-        lambda: store.replace(INDEX, filed),
-        lambda: store.replace(CENTROIDS, centroids.to_frame(store.spark)),
-    )[0]
-
-
 def _compact(store: Transaction, tables: Sequence[Table] = SEARCHED_TABLES) -> None:
+    tables = [index_table(store) if table.name == INDEX.name else table for table in tables]
     concurrently(store.spark, *(partial(store.compact, table) for table in tables))
 
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from chunkwell.defaults import TOP_K
 from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder, with_embedding
 from chunkwell.expressions import with_parsed
-from chunkwell.operators.ivf import Centroids, probe_lists
+from chunkwell.jobs.index import probe_index
 from chunkwell.operators.joins import pruned_to, salted_join
 from chunkwell.operators.neighbours import ALL_VECTORS, Match, nearest_chunks
 from chunkwell.session import new_folder
-from chunkwell.store import CENTROIDS, EMBEDDINGS, INDEX, Store
+from chunkwell.store import EMBEDDINGS, INDEX, Store
 
 
 def retrieve(
@@ -52,9 +52,7 @@ def retrieve(
     if probes is None:
         vectors, match = snapshot.embeddings, ALL_VECTORS
     else:
-        centroids = Centroids.collect(snapshot.read(CENTROIDS), snapshot.dimension)
-        queries = probe_lists(queries, centroids, probes)
-        vectors, match = snapshot.read(INDEX), Match(cell="list_id")
+        (queries, vectors), match = probe_index(snapshot, queries, probes), Match(cell="list_id")
     hits = nearest_chunks(queries, vectors, chunks.select("id"), "k", match, embedder.dimension)
 
     answers = answer_requests(asked, hits.drop("list_id"), chunks)

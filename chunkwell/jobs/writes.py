@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkwell.embedders import Embedder, with_embedding
-from chunkwell.expressions import is_nonzero
-from chunkwell.operators.ivf import Centroids, assign_lists
+from chunkwell.jobs.index import index_table, refile
 from chunkwell.operators.joins import pruned_to, salted_join
 from chunkwell.session import concurrently, scratch_folder
-from chunkwell.store import CENTROIDS, CHUNKS, DOCUMENTS, EMBEDDINGS, INDEX, Transaction
+from chunkwell.store import CHUNKS, DOCUMENTS, EMBEDDINGS, INDEX, Transaction
 
 LANES = 1 << 16
 POSITION = ["document_id", "chunk_index"]
@@ -235,9 +234,7 @@ def write_vectors(store: Transaction, vectors: DataFrame) -> DataFrame:
     """Upsert stamped vectors, and file just these in the index anew."""
     written = store.upsert(EMBEDDINGS, vectors.select(*EMBEDDINGS.names, "action"))
     if store.has(INDEX):
-        centroids = Centroids.collect(store.read(CENTROIDS), store.dimension)
-        store.upsert(INDEX, assign_lists(written, centroids).select(*INDEX.names))
-        store.delete(INDEX, written.where(~is_nonzero("embedding")))
+        refile(store, written)
     return written
 
 
@@ -245,7 +242,7 @@ def remove_vectors(store: Transaction, chunk_ids: DataFrame) -> None:
     """Delete vectors by ``chunk_id``, and with them their index entries."""
     removed = store.delete(EMBEDDINGS, chunk_ids)
     if store.has(INDEX):
-        store.delete(INDEX, removed)
+        store.delete(index_table(store), removed)
 
 
 def remove_chunks(store: Transaction, ids: DataFrame) -> None:

@@ -7,7 +7,7 @@ and stay out of the index.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,7 +27,7 @@ from chunkwell.operators.neighbours import (
     cosine_steps,
     nearest,
 )
-from chunkwell.operators.totals import sum_batches
+from chunkwell.operators.totals import fold_in_tree, sum_batches
 
 MAX_MODEL_BYTES = 128 << 20
 LEAST_ROWS_PER_PRODUCT = 128
@@ -36,6 +36,7 @@ SEEDING_ROUNDS = 3
 SPARE_CANDIDATES = 64
 TRIALS_PER_SEED = 8
 CANDIDATE_ITERATIONS = 10
+DRAW = "lot double, embedding array<double>"
 # With more probes than this, the list ids would outweigh the query vectors in a broadcast.
 MAX_BROADCAST_PROBES = 1000
 
@@ -103,21 +104,22 @@ def train_centroids(
 ) -> Centroids:
     """Cluster every non-zero ``embedding`` by cosine; fewer directions give fewer lists.
 
-    The seeds come from k-means|| (Bahmani et al., VLDB 2012), for any number of lists. Each round
-    draws candidates from all vectors, by their distance from the earlier ones. Every vector then
-    adds itself to its nearest candidate, and those sums are clustered. Training goes on from there
-    until an iteration lifts the mean cosine by no more than ``tolerance``.
+    The seeds come from k-means|| (Bahmani et al., VLDB 2012). Each round draws candidates from all
+    vectors, by their distance from the earlier ones, and merges the tasks' draws in a tree. Every
+    vector then adds itself to its nearest candidate, and those sums are clustered. Training goes on
+    from there until an iteration lifts the mean cosine by no more than ``tolerance``.
 
     ``vectors`` is scanned once per step, so it should be a written table.
     """
-    if not 0 < lists <= max_lists(dimension):
-        raise ValueError(f"An index needs from 1 to {max_lists(dimension)} lists, not {lists}")
+    most = max_lists(dimension) // SEEDING_ROUNDS - SPARE_CANDIDATES
+    if not 0 < lists <= most:
+        raise ValueError(f"One level of an index needs from 1 to {most} lists, not {lists}")
     points = vectors.select("embedding").where(is_nonzero("embedding"))
     candidates, count = Centroids(np.arange(0), np.zeros((0, dimension))), lists + SPARE_CANDIDATES
     for seed in range(SEEDING_ROUNDS):
         draw = partial(_draw_candidates, earlier=candidates, count=count, seed=seed)
-        lots = points.mapInArrow(draw, "lot double, embedding array<double>")
-        drawn = lots.dropDuplicates(["lot"]).orderBy("lot").limit(count).toArrow()
+        lowest = partial(_lowest_lots, count=count, dimension=dimension)
+        drawn = fold_in_tree(points, draw, lowest, DRAW, 8 * count * (dimension + 1))
         matrix = np.vstack([candidates.matrix, *directions(drawn["embedding"])])
         candidates = Centroids(np.arange(len(matrix)), matrix)
         if len(drawn) < count:
@@ -201,6 +203,12 @@ def search_index(
     return nearest(queries, vectors, k, match, centroids.dimension, many_queries)
 
 
+def direction_hashes(units: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each unit row to six decimals."""
+    mixer = np.random.default_rng(seed).integers(1 << 63, size=units.shape[1]) | 1
+    return (np.rint(units * 1e6).astype(np.int64) @ mixer).view(np.uint64)
+
+
 def member_sums(units: np.ndarray, places: np.ndarray, lists: int) -> np.ndarray:
     """Per list, the sum of the rows that ``places`` puts into it."""
     order = np.argsort(places, kind="stable")
@@ -225,16 +233,24 @@ def _draw_candidates(
 
     A lot comes from a hash of the direction, so copies share one and partitioning does not matter.
     """
-    mixer = np.random.default_rng(seed).integers(1 << 63, size=earlier.dimension) | 1
-    lots, kept = np.zeros(0), np.zeros((0, earlier.dimension))
-    for batch in in_blocks(batches):
+
+    def with_lots(batch: pa.RecordBatch) -> pa.RecordBatch:
         units = directions(batch["embedding"])
         distances = 1 - earlier.closest(units, 1)[1][:, 0] if len(earlier) else np.ones(len(units))
         units, distances = units[distances > 0], distances[distances > 0]
-        hashes = (np.rint(units * 1e6).astype(np.int64) @ mixer).view(np.uint64)
-        drawn = -np.log((hashes + 0.5) / 2.0**64) / distances
-        lots, firsts = (part[:count] for part in np.unique(np.r_[lots, drawn], return_index=True))
-        kept = np.vstack([kept, units])[firsts]
+        lots = -np.log((direction_hashes(units, seed) + 0.5) / 2.0**64) / distances
+        return pa.record_batch({"lot": lots, "embedding": from_matrix(units)})
+
+    return _lowest_lots(map(with_lots, in_blocks(batches)), count, earlier.dimension)
+
+
+def _lowest_lots(
+    draws: Iterable[pa.RecordBatch], count: int, dimension: int
+) -> Iterator[pa.RecordBatch]:
+    lots, kept = np.zeros(0), np.zeros((0, dimension))
+    for drawn in filter(len, draws):
+        lots, firsts = np.unique(np.append(lots, drawn["lot"]), return_index=True)
+        lots, kept = lots[:count], np.vstack([kept, to_matrix(drawn["embedding"])])[firsts[:count]]
     yield pa.record_batch({"lot": lots, "embedding": from_matrix(kept)})
 
 

@@ -1,42 +1,56 @@
-"""Sums of fixed-size matrices over a table, the step behind all model training here."""
+"""Reducing a table to one value of bounded size, the step behind all model training here."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chunkwell.matrices import in_blocks
 
 MAX_COLLECTED_BYTES = 16 << 20
+LEAST_FAN_IN = 16
 MAX_FAN_IN = 1024
 
 Term = Callable[[pa.RecordBatch], np.ndarray]
+Fold = Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
-def sum_batches(rows: DataFrame, term: Term, shape: tuple[int, ...]) -> np.ndarray:
-    """Add up ``term(batch)`` over all of ``rows``.
+def fold_in_tree(
+    rows: DataFrame, fold: Fold, merge: Fold, schema: str, part_bytes: int
+) -> pa.Table:
+    """Have each task ``fold`` its rows into a part of at most ``part_bytes``, and ``merge`` those.
 
-    Each task sums its own batches. Further stages then add the partial sums in a tree until
-    few enough are left to collect.
+    Each stage of merging gives a task the parts of a fixed number of tasks, until few enough are
+    left to collect. So more partitions make the tree deeper, but no task's input any larger.
     """
-    size = math.prod(shape)
-    collectable = min(max(MAX_COLLECTED_BYTES // (8 * size), 1), MAX_FAN_IN)
-    tasks = rows.rdd.getNumPartitions()
-    sums = rows.mapInArrow(partial(_add_up, term=term, size=size), "total binary")
+    collectable = min(max(MAX_COLLECTED_BYTES // part_bytes, 1), MAX_FAN_IN)
+    fan_in, tasks = min(max(collectable, LEAST_FAN_IN), MAX_FAN_IN), rows.rdd.getNumPartitions()
+    parts = rows.mapInArrow(fold, schema)
     while tasks > collectable:
-        tasks = math.ceil(tasks / max(collectable, 16))
-        sums = sums.repartition(tasks).mapInArrow(
-            partial(_add_up, term=_decoded_sum, size=size), "total binary"
+        tasks = math.ceil(tasks / fan_in)
+        parts = (
+            parts.withColumn("merger", F.floor(F.spark_partition_id() / fan_in).cast("int"))
+            .repartitionById(tasks, "merger")
+            .drop("merger")
+            .mapInArrow(merge, schema)
         )
-    return (np.zeros(size) + _decoded_sum(sums.toArrow())).reshape(shape)
+    return pa.Table.from_batches(merge(parts.toArrow().to_batches()))
+
+
+def sum_batches(rows: DataFrame, term: Term, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up ``term(batch)`` over all of ``rows``."""
+    size = math.prod(shape)
+    fold, merge = (partial(_add_up, term=each, size=size) for each in (term, _decoded_sum))
+    return _decoded_sum(fold_in_tree(rows, fold, merge, "total binary", 8 * size)).reshape(shape)
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], term: Term, size: int) -> Iterator[pa.RecordBatch]:
+def _add_up(batches: Iterable[pa.RecordBatch], term: Term, size: int) -> Iterable[pa.RecordBatch]:
     total = np.zeros(size)
     for batch in in_blocks(batches):
         total += term(batch).ravel()

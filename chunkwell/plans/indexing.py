@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chunkwell.defaults import DIMENSION, LISTS, PROBES, SIMILARITY_DECIMALS, TOP_K
 from chunkwell.expressions import cosine, defect, is_nonzero, is_usable
+from chunkwell.jobs.index import probe_index
 from chunkwell.jobs.ingest import upsert_staged_vectors
 from chunkwell.jobs.maintenance import adopt_exports, build_index, delete_documents, index_with
 from chunkwell.matrices import directions, from_matrix, in_blocks, to_matrix
@@ -24,7 +26,7 @@ from chunkwell.operators.ivf import (
     search_index,
 )
 from chunkwell.operators.joins import pruned_to
-from chunkwell.operators.neighbours import nearest
+from chunkwell.operators.neighbours import Match, nearest
 from chunkwell.session import new_folder, prepare_session
 from chunkwell.sources.tables import (
     DELETE_REQUESTS,
@@ -36,15 +38,20 @@ from chunkwell.sources.tables import (
 from chunkwell.store import CENTROIDS, EMBEDDINGS, INDEX, Store
 
 RESCORED = 50
+REGIONAL_PROBES = 24
 
 
 def build_ivf(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lists: int = LISTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lists: int = LISTS,
+    regions: int | None = None,
 ) -> DataFrame:
     """Train and write an index of the stored vectors, and describe each of its lists."""
     store = Store(spark, output_dir or new_folder(spark, "store"))
     adopt_exports(store, data_dir, [EMBEDDINGS])
-    filed = build_index(store, lists)
+    filed = build_index(store, lists, regions)
     return _describe_lists(store.snapshot().read(CENTROIDS), filed)
 
 
@@ -115,6 +122,28 @@ def topk_ivf(
     return hits.select("query_id", "rank", "chunk_id", "list_id", "similarity")
 
 
+def topk_two_level(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = TOP_K,
+    probes: int = REGIONAL_PROBES,
+) -> DataFrame:
+    """Each query's best vectors in an index of two levels that is sized to the store.
+
+    N vectors get sqrt(N) lists, so the share of the store that a search scans falls as it grows.
+    """
+    queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    adopt_exports(store, data_dir, [EMBEDDINGS])
+    lists = max(math.isqrt(store.snapshot().embeddings.count()), LISTS)
+    build_index(store, lists, math.isqrt(lists))
+
+    queries, entries = probe_index(store.snapshot(), queries, probes)
+    hits = nearest(queries, entries, k, Match(cell="list_id"))
+    return hits.select("query_id", "rank", "chunk_id", "region_id", "list_id", "similarity")
+
+
 def ivf_recall_by_probes(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """For every number of probes, the share of true hits found and of vectors scanned.
 

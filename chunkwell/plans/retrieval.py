@@ -96,13 +96,14 @@ def retrieve_indexed(
     output_dir: str | None = None,
     lists: int = LISTS,
     probes: int = PROBES,
+    regions: int | None = None,
 ) -> DataFrame:
     """Embed and index the stored chunks, then answer the search requests from the written index."""
     requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
     store = Store(spark, output_dir or new_folder(spark, "store"))
     adopt_exports(store, data_dir, [CHUNKS])
     reembed_store(store, DEFAULT_EMBEDDER)
-    build_index(store, lists)
+    build_index(store, lists, regions)
     return retrieval.retrieve(store, requests, probes=probes).select(*ANSWER)
 
 

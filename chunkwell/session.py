@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chunkwell.sources.filesystem import Location
 
@@ -76,6 +76,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as a table in the shared folder.
+
+    Like a checkpoint this cuts the lineage. It also gives the planner their true size, where a
+    checkpoint keeps an estimate that every join of an iteration multiplies.
+    """
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def measured(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`written`, with the ``aggregates`` observed during the write and not by another job.
+
+    They are taken in the last stage, where a task that runs twice counts once.
+    """
+    seen = Observation()
+    rows = rows.observe(seen, *(value.alias(name) for name, value in aggregates.items()))
+    return written(rows, label), seen.get
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder that holds every ``new_folder`` of the block and is removed when it ends."""

@@ -13,7 +13,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +65,7 @@ class Table:
     columns: tuple[T.StructField, ...]
     tracking: tuple[T.StructField, ...] = ()
     partition_by: str | None = None
+    sort_by: str | None = None
     lookup_keys: tuple[str, ...] = ()
 
     @property
@@ -160,6 +161,25 @@ INDEX = Table(
     partition_by="list_id",
 )
 
+REGIONS = Table(
+    name="regions",
+    comment="One row per region of an index in two levels",
+    key=("region_id",),
+    columns=(
+        required("region_id", ID, "Each region is a folder of the index"),
+        required("centroid", T.ArrayType(NUMBER), "The direction that the region stands for"),
+    ),
+)
+
+# The centroids and the index as they are laid out in a store that has regions.
+REGIONAL_CENTROIDS = replace(CENTROIDS, columns=(*CENTROIDS.columns, REGIONS.columns[0]))
+REGIONAL_INDEX = replace(
+    INDEX,
+    columns=(*INDEX.columns[:2], CENTROIDS.columns[0], REGIONS.columns[0]),
+    partition_by="region_id",
+    sort_by="list_id",
+)
+
 CORE_TABLES = (DOCUMENTS, CHUNKS, EMBEDDINGS)
 
 # The tables whose ids the store hands out, each with the table and column that point at them.
@@ -336,6 +356,10 @@ class Transaction(Snapshot):
             rows = rows.withColumn(name, F.lit(None).cast(table.file_schema[name].dataType))
         return self._change(table, rows)
 
+    def drop(self, table: Table) -> None:
+        """Leave the table out of the next version. Its files stay."""
+        self._manifest["tables"].pop(table.name, None)
+
     def compact(self, table: Table) -> None:
         """Rewrite the table as one base folder in key order, so that reading it needs no join."""
         if self._folders(table, "changes") or len(self._folders(table, "base")) > 1:
@@ -406,6 +430,8 @@ class Transaction(Snapshot):
         folder, writer = f"{parent}/{uuid.uuid4().hex}", rows.write
         if table and table.partition_by:
             balanced = rows.hint("rebalance", table.partition_by)
+            if table.sort_by:
+                balanced = balanced.sortWithinPartitions(table.partition_by, table.sort_by)
             writer = balanced.write.partitionBy(table.partition_by)
         for key in table.lookup_keys if table else ():
             writer.options(**{name.format(key): value for name, value in BLOOM_FILTER.items()})
