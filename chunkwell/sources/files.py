@@ -1,74 +1,56 @@
 """Reading trees of plain-text files, one row per file.
 
 Spark's own file sources skip names that start with ``_`` or ``.`` and read brackets as patterns.
-So tasks look up, list and read the files through Arrow's file systems (local, HDFS, S3, GCS,
-Azure), one level of the tree at a time. Neither the listing nor any content is collected.
-
-A mounted folder is listed page by page. Arrow lists a remote one in a single piece, so give the
-files of a very wide remote folder as a table, such as the bucket's inventory.
+So tasks list and read the files through Arrow's file systems (local, HDFS, S3, GCS, Azure).
+Neither the listing nor any content is collected.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from itertools import chain, islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.expressions import decode_text
-from chunkwell.session import new_folder
 from chunkwell.sources.filesystem import Location
+from chunkwell.sources.listing import ORIGIN, Mounts, list_files
 
 Paths = str | os.PathLike | Iterable[str | os.PathLike] | DataFrame
 
 BYTES_PER_TASK = 64 << 20
 BYTES_PER_BATCH = 16 << 20
 FILES_PER_TASK = 2000
-FOLDERS_PER_TASK = 200
-ENTRIES_PER_PAGE = 2000
 REMOTE_READS_IN_FLIGHT = 8
-# A null ``is_folder`` marks a path that has yet to be looked up, and a null size a missing one.
-ENTRY = pa.schema({"location": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
-ORIGIN = re.compile(r"(\w+):(//[^/]*)?")
-
-
-class Mounts:
-    """Opens each file system once."""
-
-    def __init__(self) -> None:
-        self._open = cache(FileSystem.from_uri)
-
-    def find(self, location: str) -> tuple[FileSystem, str]:
-        """The file system of a location and the path on it. The path is never read as a URI."""
-        origin = ORIGIN.match(location)
-        scheme, authority = origin.groups("//") if origin else ("file", "//")
-        system, base = self._open(f"{'s3' if scheme == 's3a' else scheme}:{authority}/")
-        return system, base.rstrip("/") + location[origin.end() if origin else 0 :]
 
 
 def read_text_files(
-    spark: SparkSession, paths: Paths, relative_to: str | None = None, strict: bool = False
+    spark: SparkSession,
+    paths: Paths,
+    relative_to: str | None = None,
+    strict: bool = False,
+    mounts: Mounts | None = None,
 ) -> DataFrame:
     """``filepath``, ``filename``, ``valid`` and ``text`` of each non-empty file under ``paths``.
 
     ``paths`` names files and folders, or is a table of any length with an absolute ``path``. The
     text is strict UTF-8 with line ends turned into line feeds. A file that cannot be decoded has no
     text, or fails the job if ``strict``. A path that does not exist is always an error.
-    ``filepath`` is absolute unless the file lies below ``relative_to``.
+    ``filepath`` is absolute unless the file lies below ``relative_to``. ``mounts`` says how remote
+    file systems are opened and paged.
     """
-    files, tasks = _list_files(spark, paths)
+    mounts, cores = mounts or Mounts(), spark.sparkContext.defaultParallelism
+    files, count, size = list_files(*_locations(spark, paths), mounts)
+    tasks = max(min(count, cores), count // FILES_PER_TASK, size // BYTES_PER_TASK, 1)
     contents = (
         files.repartition(tasks, "location")
         .dropDuplicates(["location"])
-        .mapInArrow(_read, "location string, content binary")
+        .mapInArrow(partial(_read, mounts), "location string, content binary")
     )
     filepath, text = F.col("location"), decode_text("content")
     if relative_to is not None:
@@ -85,74 +67,26 @@ def read_text_files(
     )
 
 
-def _list_files(spark: SparkSession, paths: Paths) -> tuple[DataFrame, int]:
-    """``location`` and ``size`` of each non-empty file, and how many tasks should read them."""
+def _locations(spark: SparkSession, paths: Paths) -> tuple[DataFrame, int]:
+    """The paths as a table of absolute ``location``, and their number."""
     if isinstance(paths, DataFrame):
-        named, unopened = paths.select(F.regexp_replace("path", "^file:(//)?", "")), paths.count()
-    else:
-        paths = [paths] if isinstance(paths, str | os.PathLike) else list(paths)
-        absolute = pa.array([_absolute(spark, path) for path in paths], pa.string())
-        named, unopened = spark.createDataFrame(pa.table({"path": absolute})), len(paths)
-    parents = named.toDF("location").withColumn("is_folder", F.lit(None).cast("boolean"))
-
-    folder, levels, files, size = new_folder(spark, "listing"), [], 0, 0
-    while unopened or not levels:
-        parents = parents.repartition(1 + unopened // FOLDERS_PER_TASK)
-        level = parents.mapInArrow(_list, "location string, is_folder boolean, size long")
-        levels.append(f"{folder}/{len(levels)}")
-        level.write.parquet(levels[-1])
-        level = spark.read.schema(level.schema).parquet(levels[-1])
-        unopened, more_files, more_bytes, missing = level.agg(
-            F.count_if("is_folder"),
-            F.count_if(F.col("size") > 0),
-            F.sum("size"),
-            F.min(F.when(F.isnull("size"), F.col("location"))),
-        ).first()
-        if missing is not None:
-            raise FileNotFoundError(missing)
-        files, size = files + more_files, size + (more_bytes or 0)
-        parents = level.where(F.col("is_folder"))
-
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(min(files, cores), files // FILES_PER_TASK, size // BYTES_PER_TASK, 1)
-    entries = spark.read.schema(level.schema).parquet(*levels)
-    return entries.where(F.col("size") > 0).select("location", "size"), tasks
+        named = paths.select(F.regexp_replace("path", "^file:(//)?", "").alias("location"))
+        return named, named.count()
+    paths = [paths] if isinstance(paths, str | os.PathLike) else paths
+    absolute = pa.array([_absolute(spark, path) for path in paths], pa.string())
+    return spark.createDataFrame(pa.table({"location": absolute})), len(absolute)
 
 
 def _absolute(spark: SparkSession, path: str | os.PathLike) -> str:
-    return Location(spark, os.fspath(path)).qualified().removeprefix("file:")
-
-
-def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    mounts = Mounts()
-    parents = (row for batch in batches for row in batch.to_pylist())
-    entries = chain.from_iterable(_entries(mounts, p["location"], p["is_folder"]) for p in parents)
-    while page := list(islice(entries, ENTRIES_PER_PAGE)):
-        yield pa.RecordBatch.from_struct_array(pa.array(page, pa.struct(ENTRY)))
-
-
-def _entries(mounts: Mounts, location: str, is_folder: bool | None) -> Iterator[tuple]:
-    """An ``ENTRY`` for each child of a folder, and for any other path its own."""
-    system, path = mounts.find(location)
-    if not is_folder and (info := system.get_file_info(path)).type != FileType.Directory:
-        yield location, False, info.size
-        return
-    for child in _children(system, path):
-        is_subfolder = child.type == FileType.Directory
-        yield f"{location.rstrip('/')}/{child.base_name}", is_subfolder, child.size or 0
-
-
-def _children(system: FileSystem, path: str) -> Iterator[FileInfo]:
-    if isinstance(system, LocalFileSystem):
-        with os.scandir(path) as children:
-            yield from (system.get_file_info(child.path) for child in children)
-    else:
-        yield from system.get_file_info(FileSelector(path))
+    """A URI with an authority stands as it is, so Spark needs no connector for its scheme."""
+    path = os.fspath(path)
+    if (origin := ORIGIN.match(path)) and origin[2] not in (None, "//"):
+        return path
+    return Location(spark, path).qualified().removeprefix("file:")
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(mounts: Mounts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read about ``BYTES_PER_BATCH`` at a time. Remote reads overlap, since they mostly wait."""
-    mounts = Mounts()
 
     def content_of(location: str) -> bytes:
         system, path = mounts.find(location)
