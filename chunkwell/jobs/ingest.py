@@ -43,8 +43,9 @@ from chunkwell.operators.validation import (
     judge_vectors,
     triage_deliveries,
 )
-from chunkwell.session import concurrently, scratch_folder
+from chunkwell.session import concurrently, measured, scratch_folder, written
 from chunkwell.sources.files import Paths, read_text_files
+from chunkwell.sources.listing import Mounts
 from chunkwell.store import ID, Store, Table, Transaction, required
 
 log = logging.getLogger(__name__)
@@ -77,6 +78,7 @@ def ingest_files(
     *,
     metadata: Mapping | None = None,
     relative_to: str | None = None,
+    mounts: Mounts | None = None,
     chunker: Chunker = DEFAULT_CHUNKER,
     embedder: Embedder = DEFAULT_EMBEDDER,
     prune_stale: bool = False,
@@ -91,19 +93,20 @@ def ingest_files(
     spark = store.spark
     settings = _as_delivery(chunk_size, chunk_overlap, loaded_at)
     options = {"prune_stale": prune_stale, "reuse_vectors": reuse_vectors}
-    with scratch_folder(spark) as work, store.transaction() as draft:
-        files = read_text_files(spark, paths, relative_to)
+    with scratch_folder(spark), store.transaction() as draft:
+        files = read_text_files(spark, paths, relative_to, mounts=mounts)
         files = files.withColumns({**settings, "metadata": F.lit(json.dumps(metadata))})
-        rows = _arrivals(files, chunker, work, "valid", outer=True)
+        opens_file = F.coalesce("chunk_index", F.lit(0)) == 0
+        rows = _arrivals(files, chunker, "valid", outer=True)
+        rows, seen = measured(rows, "chunks", files=F.count(F.when(opens_file, 1)))
         invalid = rows.where(~F.col("valid")).select("filepath")
-        processed, undecodable, changes = concurrently(
+        undecodable, changes = concurrently(
             spark,
-            rows.where(F.coalesce("chunk_index", F.lit(0)) == 0).count,
             lambda: draft.set_aside("undecodable_files", invalid),
             lambda: write_texts(draft, rows.where(F.isnotnull("chunk_index")), embedder, **options),
         )
-    log.info("Processed %d file(s) into %s", processed, store.path)
-    return FileLoad(processed, undecodable, changes)
+    log.info("Processed %d file(s) into %s", seen["files"], store.path)
+    return FileLoad(seen["files"], undecodable, changes)
 
 
 def ingest_texts(
@@ -131,8 +134,8 @@ def ingest_texts(
         by_lot = Window.partitionBy("filepath").orderBy(F.xxhash64("text", "metadata"))
         texts = texts.withColumn("place", F.row_number().over(by_lot)).where(F.col("place") == 1)
     options = {"prune_stale": prune_stale, "reuse_vectors": reuse_vectors}
-    with scratch_folder(store.spark) as work, store.transaction() as draft:
-        arrivals = _arrivals(texts.withColumns(settings), chunker, work)
+    with scratch_folder(store.spark), store.transaction() as draft:
+        arrivals = written(_arrivals(texts.withColumns(settings), chunker), "chunks")
         return write_texts(draft, arrivals, embedder, **options)
 
 
@@ -235,8 +238,8 @@ def replay_log(
     whole = delete_requests.where(F.isnull("chunk_index"))
     single = delete_requests.where(F.isnotnull("chunk_index"))
     loadable, refused = triage_deliveries(deliveries)
-    with scratch_folder(store.spark) as work, store.transaction() as draft:
-        arrivals = _arrivals(loadable, chunker, work)
+    with scratch_folder(store.spark), store.transaction() as draft:
+        arrivals = written(_arrivals(loadable, chunker), "chunks")
         draft.set_aside("refused_deliveries", refused)
         remove_requested(draft, delete_requests)
         files = outliving(arrivals, whole, ["filepath"])
@@ -345,17 +348,13 @@ def _as_delivery(size: int, overlap: int, loaded_at: datetime | None) -> dict[st
     }
 
 
-def _arrivals(
-    files: DataFrame, chunker: Chunker, work: str, *keep: str, outer: bool = False
-) -> DataFrame:
-    """Chunk the files into a table under ``work``, since every later step of a load reads it."""
-    chunks = (
+def _arrivals(files: DataFrame, chunker: Chunker, *keep: str, outer: bool = False) -> DataFrame:
+    """The files' chunks as arrivals. Write them, since every later step of a load reads them."""
+    return (
         chunk_with_metadata(files, ["filepath", "added_at", "delivery_id", *keep], chunker, outer)
         .withColumnsRenamed({"added_at": "arrived_at", "delivery_id": "arrival_id"})
         .withColumn("filename", F.substring_index("filepath", "/", -1))
     )
-    chunks.write.parquet(f"{work}/chunks")
-    return files.sparkSession.read.schema(chunks.schema).parquet(f"{work}/chunks")
 
 
 def _load_log(
@@ -373,10 +372,11 @@ def _load_log(
     if latest_only:
         newest = Window.partitionBy("filepath").orderBy(F.desc("added_at"), F.desc("delivery_id"))
         files = files.withColumn("place", F.row_number().over(newest)).where(F.col("place") == 1)
-    with scratch_folder(store.spark) as work:
+    arrivals = _arrivals(files, chunker)
+    with scratch_folder(store.spark):
         return concurrently(
             store.spark,
-            lambda: write_texts(store, _arrivals(files, chunker, work), embedder, **options),
+            lambda: write_texts(store, written(arrivals, "chunks"), embedder, **options),
             lambda: store.set_aside("refused_deliveries", refused),
         )[0]
 

@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -324,7 +324,6 @@ class Transaction(Snapshot):
         """Write the table anew. Like every write it returns a scan of what it wrote."""
         folder, written = self._write(table.name, table.checked(rows, self.dimension), table)
         self._entry(table).update(base=[folder], changes=[])
-        self._note_ids(table, written)
         return written
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -336,7 +335,6 @@ class Transaction(Snapshot):
             folders[first:] = [self._write(table.name, merged, table)[0]]
         folder, written = self._write(table.name, table.checked(rows, self.dimension), table)
         folders.append(folder)
-        self._note_ids(table, written)
         return written
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -345,14 +343,12 @@ class Transaction(Snapshot):
             return self.replace(table, rows)
         if "action" not in rows.columns:
             rows = rows.withColumn("action", F.lit("upserted"))
-        written = self._change(table, table.checked(rows, self.dimension))
-        self._note_ids(table, written)
-        return written
+        return self._change(table, table.checked(rows, self.dimension))
 
     def delete(self, table: Table, keys: DataFrame) -> DataFrame:
         """Hide the rows with these keys. Their bytes leave the table when it is compacted."""
         rows = keys.select(*table.key, F.lit("deleted").alias("action"))
-        if name := table.partition_by:
+        for name in filter(None, [table.partition_by, table.sort_by]):
             rows = rows.withColumn(name, F.lit(None).cast(table.file_schema[name].dataType))
         return self._change(table, rows)
 
@@ -411,11 +407,6 @@ class Transaction(Snapshot):
     def _sizes(self, folders: list[str]) -> list[int]:
         return [Location(self.spark, self._resolve(folder)).size() for folder in folders]
 
-    def _note_ids(self, table: Table, written: DataFrame) -> None:
-        marks = self._manifest.get("highest_ids", {})
-        if table.name in marks:
-            marks[table.name] = max(marks[table.name], written.agg(F.max("id")).first()[0] or 0)
-
     def _entry(self, table: Table) -> dict:
         empty = {"comment": table.comment, "base": [], "changes": []}
         return self._manifest["tables"].setdefault(table.name, empty)
@@ -425,9 +416,13 @@ class Transaction(Snapshot):
     ) -> tuple[str, DataFrame]:
         """Write a new folder in the table's layout; return its name and a scan of it.
 
-        Rebalancing splits a large partition over many tasks and keeps a small one in one file.
+        Rebalancing splits a large partition over many tasks and keeps a small one in one file. The
+        highest id is observed during the write, so keeping track of it costs no job.
         """
-        folder, writer = f"{parent}/{uuid.uuid4().hex}", rows.write
+        folder, writer, seen = f"{parent}/{uuid.uuid4().hex}", rows.write, Observation()
+        marks = self._manifest.get("highest_ids", {})
+        if is_numbered := parent in marks:
+            writer = rows.observe(seen, F.max("id").alias("highest")).write
         if table and table.partition_by:
             balanced = rows.hint("rebalance", table.partition_by)
             if table.sort_by:
@@ -436,6 +431,8 @@ class Transaction(Snapshot):
         for key in table.lookup_keys if table else ():
             writer.options(**{name.format(key): value for name, value in BLOOM_FILTER.items()})
         writer.parquet(self._resolve(folder))
+        if is_numbered:
+            marks[parent] = max(marks[parent], seen.get["highest"] or 0)
         return folder, self.spark.read.schema(rows.schema).parquet(self._resolve(folder))
 
 

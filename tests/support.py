@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from operator import itemgetter
 from pathlib import Path
@@ -91,6 +93,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds the ids of the block's Spark jobs once it has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def assert_rows(frame: DataFrame, expected: Iterable[dict], *key: str) -> None:
     """The frame has exactly the expected rows, in any order. Extra expected columns are ignored."""
     actual = sorted(rows_of(frame), key=itemgetter(*key))

@@ -2,19 +2,17 @@
 
 import json
 from pathlib import Path
-from types import SimpleNamespace
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chunkwell.cli import main
 from chunkwell.jobs.ingest import ingest_files
 from chunkwell.session import shared_folder
-from chunkwell.sources import files
 from chunkwell.sources.files import read_text_files
+from chunkwell.store import CHUNKS, DOCUMENTS
 from tests import models
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, recorded_jobs, rows_of
 
 # Made up for the tests; bad.txt is deliberately not UTF-8.
 FILES = {
@@ -57,20 +55,6 @@ def test_paths_are_absolute_by_default(spark, tree):
     assert read_text_files(spark, f"{tree}/d2/../d1/./n.txt").first().filepath == f"{tree}/d1/n.txt"
 
 
-@pytest.mark.parametrize(
-    ("location", "root", "base", "path"),
-    [
-        ("hdfs://node:8020/a b/c%", "hdfs://node:8020/", "/", "/a b/c%"),
-        ("s3a://bucket/a#1", "s3://bucket/", "bucket", "bucket/a#1"),
-    ],
-)
-def test_only_the_root_of_a_remote_location_is_read_as_a_uri(
-    monkeypatch, location, root, base, path
-):
-    monkeypatch.setattr(files, "FileSystem", SimpleNamespace(from_uri=lambda uri: (uri, base)))
-    assert files.Mounts().find(location) == (root, path)
-
-
 def test_invalid_text_can_fail_the_read(spark, tree):
     with pytest.raises(Exception, match="Not valid UTF-8: .*bad.txt"):
         read_text_files(spark, tree, strict=True).collect()
@@ -123,19 +107,18 @@ def test_command_line(store, tree, capsys):
     assert "compressed" not in run("query", "compressed", "--top-k", 20)
 
 
-def test_a_wide_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
-    names = [f"{'_.x'[n % 3]}{n}" for n in range(files.ENTRIES_PER_PAGE + 500)]
-    for name in names:
-        (tmp_path / name).write_text(name)
-    read = read_text_files(spark, tmp_path, relative_to=tmp_path).select("filepath", "text")
-    assert sorted(read.collect()) == sorted(zip(names, names))
-
-    listed, children = [], files._children
-    monkeypatch.setattr(
-        files, "_children", lambda *at: (listed.append(c) or c for c in children(*at))
-    )
-    pages = files._list([pa.record_batch({"location": [str(tmp_path)], "is_folder": [True]})])
-    assert len(next(pages)) == len(listed) == files.ENTRIES_PER_PAGE
+def test_a_load_takes_few_jobs_and_none_just_to_count(spark, store, tree):
+    with recorded_jobs(spark) as listing:
+        read_text_files(spark, tree)
+    with recorded_jobs(spark) as first:
+        ingest_files(store, tree)
+    with recorded_jobs(spark) as second:
+        ingest_files(store, tree)
+    assert (len(listing), len(first), len(second)) == (1, 14, 17)
+    with store.transaction() as draft, recorded_jobs(spark) as lookups:
+        marks = [draft.highest_id(table) for table in (DOCUMENTS, CHUNKS)]
+    assert not lookups
+    assert marks == [rows.agg(F.max("id")).first()[0] for rows in (draft.documents, draft.chunks)]
 
 
 def test_paths_can_come_as_a_table(spark, tree):

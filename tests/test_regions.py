@@ -36,8 +36,8 @@ def nearest_lists(store, vectors, probes):
     (regions, upper), (lists, lower) = levels_of(store)
     found = []
     for point in models.unit(vectors):
-        near = regions["region_id"].take(np.argsort(-(upper @ point).round(9), stable=True)[:probes])
-        offered = np.flatnonzero(np.isin(lists["region_id"], near))
+        near = np.argsort(-(upper @ point).round(9), stable=True)[:probes]
+        offered = np.flatnonzero(np.isin(lists["region_id"], regions["region_id"].take(near)))
         found.append(offered[np.argsort(-(lower[offered] @ point).round(9), stable=True)[:probes]])
     return [ids.tolist() for ids in found]
 
