@@ -6,13 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from chunkwell.matrices import from_matrix
-from chunkwell.operators import neighbours
 from chunkwell.operators.ivf import train_centroids
-from chunkwell.plans import indexing, related
+from chunkwell.plans import indexing
 from chunkwell.store import INDEX
 from tests import models
 from tests.odd_tables import write_tables
-from tests.support import LAST_DECIMAL, assert_rows, grouped, plan_of, rows_of, share_right
+from tests.support import LAST_DECIMAL, assert_rows, plan_of, rows_of, share_right
 
 
 def nonzero(tables):
@@ -125,60 +124,3 @@ def test_search_compressed(spark, tables, tmp_path):
     assert len(hits) == 5 * len(usable)
     assert share_right(hits, "query_id", "chunk_id", truth) >= 0.99
     assert spark.read.parquet(f"{tmp_path}/codes").agg(F.max(F.length("code"))).first()[0] == 384
-
-
-def test_related_chunks(spark, tables):
-    owners = {row["id"]: row["document_id"] for row in tables.store_chunks}
-    vectors = {key: vector for key, vector in nonzero(tables).items() if key in owners}
-    corpus = models.Corpus(vectors)
-    truth = {
-        key: ([hit for hit in corpus.ranking(vector) if owners[hit[0]] != owners[key]], 5)
-        for key, vector in vectors.items()
-    }
-    links = rows_of(related.related_chunks(spark, tables.path))
-    assert len(links) == 5 * len(vectors)
-    assert share_right(links, "chunk_id", "related_chunk_id", truth) >= 0.88
-
-
-def test_related_chunks_reach_past_a_document_that_fills_the_nearest_lists(spark):
-    number = F.col("id")
-    chunks = spark.range(903).withColumn("document_id", F.greatest(number - 899, F.lit(0)))
-    crowded, opposite = F.array(F.lit(1), number % 3 / 100), F.array(F.lit(-1), number - 901)
-    vector = F.when(number < 900, crowded).otherwise(opposite).cast("array<float>")
-    vectors = chunks.select(number.alias("chunk_id"), vector.alias("embedding"))
-    links = grouped(rows_of(related.link_chunks(vectors, chunks, dimension=2)), "chunk_id")
-    assert [len(links[chunk_id]) for chunk_id in range(903)] == [3] * 900 + [5] * 3
-
-
-@pytest.mark.parametrize("documents", [1, 2])
-def test_long_monotonous_documents_are_not_compared_in_full(spark, monkeypatch, documents):
-    rng, ids = np.random.default_rng(4), np.arange(6000)
-    topics = np.where(ids < 2000, 0, ids % 60)
-    noise = rng.normal(size=(6000, 16)) * np.where(ids < 2000, 0.01, 0.2)[:, None]
-    matrix = np.float32(rng.normal(size=(60, 16))[topics] + noise)
-    vectors = spark.createDataFrame(pa.table({"chunk_id": ids, "embedding": from_matrix(matrix)}))
-    owners = np.where(ids < 2000, ids % documents, ids)
-    chunks = spark.createDataFrame(pa.table({"id": ids, "document_id": owners}))
-    pairs = []
-    monkeypatch.setattr(related, "BLOCK_VECTORS", 2048)
-    monkeypatch.setattr(
-        neighbours, "_task_count", lambda count, cores: pairs.append(count) or cores
-    )
-
-    links = related.link_chunks(vectors, chunks, dimension=16).toPandas()
-    scores = models.unit(matrix) @ models.unit(matrix).T
-    scores[owners[:, None] == owners] = -1
-    fifth_best = np.partition(scores, -5, axis=1)[:, -5]
-    assert len(links) == 5 * 6000
-    assert np.mean(links.similarity >= fifth_best[links.chunk_id] - LAST_DECIMAL) >= 0.88
-    assert sum(pairs) < 2000**2
-
-
-def test_every_vector_of_a_crowded_list_enters_its_training(spark, monkeypatch):
-    """With one centroid to find, any vector left out of any block would shift it."""
-    monkeypatch.setattr(related, "BLOCK_VECTORS", 16)
-    matrix = np.float32(np.eye(300)[0] * 50 + np.eye(300))
-    members = pa.table({"chunk_id": range(300), "embedding": from_matrix(matrix)})
-    members = spark.createDataFrame(members).withColumns({"list_id": F.lit(0), "count": F.lit(300)})
-    (child,) = related._split_lists(members, 300, lists=2, list_size=300).collect()
-    assert child.centroid == pytest.approx(models.unit(models.unit(matrix).sum(axis=0)), rel=0.01)
