@@ -12,7 +12,7 @@ that block's winners, which Spark then merges. Blocks meet in one of two ways:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -59,11 +59,10 @@ class Match:
         cell: A vector column. A query only sees the vectors whose value is in its ``cells``.
         cell_of: Works out the integer ``cell`` from a matrix, for vectors that lack the column.
         other: A column of both sides. A query skips the vectors that share its value.
-        as_of: A query's time. It only sees a vector from ``valid_from`` until before ``valid_to``;
-            a null leaves that end open.
         one_per: A vector column. Only the best vector of each value competes.
         threshold: If set, every pair that reaches it is a hit, and ``k`` is not used.
         unrounded: Whether hits also carry their ``cosine`` as it was before rounding.
+        weight: A factor of at most 1 on each cosine before it is rounded, as part of a wider score.
     """
 
     query_id: str = "query_id"
@@ -71,10 +70,10 @@ class Match:
     cell: str | None = None
     cell_of: Callable[[np.ndarray], np.ndarray] | None = None
     other: str | None = None
-    as_of: str | None = None
     one_per: str | None = None
     threshold: float | None = None
     unrounded: bool = False
+    weight: float = 1.0
 
 
 ALL_VECTORS = Match()
@@ -162,6 +161,44 @@ def nearest_chunks(
     return best.join(full, match.query_id, "left_semi").drop("k").unionByName(again)
 
 
+def score_in_blocks(
+    queries: DataFrame,
+    rows: DataFrame,
+    score: Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: T.StructType,
+    row_key: Sequence[str],
+    query_bytes: Column,
+    row_bytes: Column,
+) -> DataFrame:
+    """Let every query meet every row once, for searches that ``score`` by more than a cosine.
+
+    ``score`` gets a block of queries that is not empty, and batches of rows. Blocks are bounded by
+    the given size of a query and of a row. One block of queries is broadcast, and more are
+    co-grouped with the rows. ``queries`` should be a written table whose first column is its key.
+    """
+    n_queries, size = queries.agg(F.count("*"), F.sum(query_bytes)).first()
+    context = queries.sparkSession.sparkContext
+    if not n_queries:
+        return queries.sparkSession.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+    if size <= QUERY_BLOCK_BYTES:
+        shared = context.broadcast(queries.toArrow())
+        return rows.mapInArrow(lambda batches: score(shared.value, batches), schema)
+
+    tile, nothing = ["query_block", "vector_block"], to_arrow_schema(schema).empty_table()
+
+    def score_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        batches = offered.drop_columns(tile).to_batches()
+        hits = list(score(asking, batches)) if len(asking) else []
+        return pa.Table.from_batches(hits) if hits else nothing
+
+    n_rows, rows_size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    blocks = 1 + size // QUERY_BLOCK_BYTES, 1 + (rows_size or 0) // VECTOR_BLOCK_BYTES
+    sides = _dealt_into_tiles(queries, rows, queries.columns[0], row_key, *map(F.lit, blocks))
+    tasks = _task_count(n_queries * n_rows, context.defaultParallelism)
+    asking, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in sides)
+    return asking.cogroup(offered).applyInArrow(score_tile, schema)
+
+
 def rank_all(rows: DataFrame, key: str, score: str, tie_break: Sequence[str]) -> DataFrame:
     """Give every row its ``rank`` from 1 within ``key``, by falling score.
 
@@ -213,7 +250,7 @@ def _block_hits(
         checked.alias("embedding"),
         "k",
         *([F.array_distinct("cells").alias("cells")] if match.cell else []),
-        *filter(None, [match.other, match.as_of]),
+        *([match.other] if match.other else []),
     )
     capacity = _rows_per_block(QUERY_BLOCK_BYTES, dimension)
     if many_queries or len(block := queries.limit(capacity + 1).toArrow()) > capacity:
@@ -235,7 +272,6 @@ def _block_hits(
 def _cogrouped_hits(
     queries: DataFrame, vectors: DataFrame, match: Match, dimension: int
 ) -> DataFrame:
-    """Send each row to its own block on its side, once for every block of the other side."""
     spark = queries.sparkSession
     schema, tile = _hit_schema(queries, vectors, match), ["query_block", "vector_block"]
     if cell_of := match.cell_of:
@@ -267,16 +303,11 @@ def _cogrouped_hits(
 
     query_blocks = 1 + F.floor(F.col("n_queries") / _rows_per_block(QUERY_BLOCK_BYTES, dimension))
     vector_blocks = 1 + F.floor(F.col("n_vectors") / _rows_per_block(VECTOR_BLOCK_BYTES, dimension))
-    asking = asking.select(
-        *queries.columns,
-        F.pmod(F.xxhash64(match.query_id), query_blocks).alias("query_block"),
-        F.explode(F.sequence(F.lit(0), vector_blocks - 1)).alias("vector_block"),
-    )
-    offered = offered.select(
-        *vectors.columns,
-        F.explode(F.sequence(F.lit(0), query_blocks - 1)).alias("query_block"),
-        F.pmod(F.xxhash64(*match.tie_break), vector_blocks).alias("vector_block"),
+    asking, offered = _dealt_into_tiles(
+        asking, offered, match.query_id, match.tie_break, query_blocks, vector_blocks
     )
+    asking = asking.select(*queries.columns, *tile[:2])
+    offered = offered.select(*vectors.columns, *tile[:2])
     tasks = _task_count(pairs or 0, spark.sparkContext.defaultParallelism)
     asking, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asking, offered))
     return asking.cogroup(offered).applyInArrow(
@@ -284,6 +315,28 @@ def _cogrouped_hits(
     )
 
 
+def _dealt_into_tiles(
+    queries: DataFrame,
+    rows: DataFrame,
+    query_key: str,
+    row_key: Sequence[str],
+    query_blocks: Column,
+    vector_blocks: Column,
+) -> tuple[DataFrame, DataFrame]:
+    """Send each row to its own block on its side, once for every block of the other side."""
+    asking = queries.select(
+        "*",
+        F.pmod(F.xxhash64(query_key), query_blocks).alias("query_block"),
+        F.explode(F.sequence(F.lit(0), vector_blocks.cast("long") - 1)).alias("vector_block"),
+    )
+    offered = rows.select(
+        "*",
+        F.explode(F.sequence(F.lit(0), query_blocks.cast("long") - 1)).alias("query_block"),
+        F.pmod(F.xxhash64(*row_key), vector_blocks).alias("vector_block"),
+    )
+    return asking, offered
+
+
 def _rows_per_block(block_bytes: int, dimension: int) -> int:
     return max(block_bytes // (4 * dimension + 64), 1)
 
@@ -382,16 +435,12 @@ class BlockScorer:
         queries = self.directions[asking]
         if queries.shape[1] != block.shape[1]:
             raise ValueError(f"Vectors differ in dimension: {[queries.shape[1], block.shape[1]]}")
-        steps = cosine_steps(queries, block)
+        steps = cosine_steps(queries * self.match.weight, block)
         steps[~queries.any(axis=1)] = UNDEFINED
         steps[:, ~block.any(axis=1)] = UNDEFINED
         if self.match.other:
             own = np.asarray(self.queries[self.match.other].take(asking))
             steps[own[:, None] == np.asarray(rivals[self.match.other])] = EXCLUDED
-        if self.match.as_of:
-            times = np.asarray(self.queries[self.match.as_of].take(asking))[:, None]
-            starts, ends = np.asarray(rivals["valid_from"]), np.asarray(rivals["valid_to"])
-            steps[(times < starts) | (times >= ends)] = EXCLUDED
         return steps
 
     def _select(

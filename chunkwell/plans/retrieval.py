@@ -13,9 +13,10 @@ from chunkwell.jobs.writes import NAMED_POSITION
 from chunkwell.operators.chunking import chunk_documents
 from chunkwell.operators.joins import pruned_to, salted_join, spread_if_small
 from chunkwell.operators.neighbours import Match, nearest, nearest_chunks
+from chunkwell.operators.timeline import nearest_as_of
 from chunkwell.operators.validation import triage_deliveries
 from chunkwell.plans.loading import ingest_text_table
-from chunkwell.session import new_folder, prepare_session
+from chunkwell.session import new_folder, prepare_session, written
 from chunkwell.sources.tables import (
     BENCHMARK,
     DELETE_REQUESTS,
@@ -136,9 +137,9 @@ def retrieve_as_of(
     """Answer each request from the store as it stood at that moment, to audit what users saw.
 
     No history is stepped through. Every version of a chunk, stored or delivered, is valid from its
-    delivery until the next one at its position, or until it or its document is deleted. One search
-    over all versions then shows each request just those valid at its time. At equal times,
-    deliveries come first, by id, then deletions, then searches.
+    delivery until the next one at its position, or until it or its document is deleted. Each
+    distinct text is scored once against all versions, and its requests are swept through time. At
+    equal times, deliveries come first, by id, then deletions, then searches.
     """
     prepare_session(spark)
     requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
@@ -146,7 +147,6 @@ def retrieve_as_of(
     deletions = spark.read.schema(DELETE_REQUESTS).parquet(f"{data_dir}/delete_requests.parquet")
     documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
     chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
-    work = new_folder(spark, "history")
 
     paths = documents.select(F.col("id").alias("document_id"), "filepath")
     stored = salted_join(chunks, paths, ["document_id"], ["chunk_index"])
@@ -162,8 +162,7 @@ def retrieve_as_of(
         .withColumn("is_deletion", F.isnull("chunk_text"))
         .withColumn("event_id", F.monotonically_increasing_id())
     )
-    events.write.parquet(f"{work}/events")
-    events = spark.read.parquet(f"{work}/events")
+    events = written(events, "events")
     texts = events.select("event_id", "chunk_text")
 
     spans = events.drop("chunk_text")
@@ -175,12 +174,12 @@ def retrieve_as_of(
         .select("event_id", *NAMED_POSITION, "delivery_id", "valid_from", "valid_to")
         .join(texts, "event_id")
     )
-    vectors = with_embedding(versions, embedder).drop("chunk_text").checkpoint()
+    vectors = with_embedding(versions, embedder).drop("chunk_text")
 
-    queries = with_embedding(retrieval.open_requests(requests), embedder, "query_text")
-    match = Match("request_id", tuple(NAMED_POSITION), as_of="requested_at")
-    nearest(queries, vectors, "k", match, embedder.dimension).write.parquet(f"{work}/hits")
-    hits = spark.read.parquet(f"{work}/hits")
+    asked = written(retrieval.open_requests(requests), "requests")
+    queries = retrieval.embed_distinct_texts(asked, embedder)
+    hits = nearest_as_of(asked, queries, vectors, NAMED_POSITION, embedder.dimension)
+    hits = written(hits, "hits")
     return salted_join(hits, texts, ["event_id"], [F.hash("request_id")]).select(
         "request_id", "rank", "filepath", "chunk_index", "delivery_id", "similarity", "chunk_text"
     )
