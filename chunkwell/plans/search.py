@@ -7,17 +7,14 @@ leave out malformed and all-zero queries, all-zero vectors, and vectors whose ch
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkwell.defaults import DIMENSION, SCORE_DECIMALS, SEPARATOR, SIMILARITY_DECIMALS, TOP_K
+from chunkwell.defaults import SCORE_DECIMALS, SEPARATOR, SIMILARITY_DECIMALS, TOP_K
 from chunkwell.expressions import (
     cosine,
     defect,
@@ -31,19 +28,10 @@ from chunkwell.expressions import (
 from chunkwell.jobs.ingest import upsert_staged
 from chunkwell.jobs.maintenance import adopt_exports, delete_documents
 from chunkwell.jobs.writes import POSITION
-from chunkwell.matrices import ROWS_PER_BLOCK, directions, group_rows
-from chunkwell.operators.joins import fits_broadcast, pruned_to, salted_join, spread_if_small
-from chunkwell.operators.neighbours import (
-    EXCLUDED,
-    PAIRS_PER_PRODUCT,
-    STEPS,
-    Match,
-    at_least,
-    best_columns,
-    nearest,
-    nearest_chunks,
-    rank_all,
-)
+from chunkwell.matrices import directions
+from chunkwell.operators.hybrid import hybrid_hits
+from chunkwell.operators.joins import fits_broadcast, pruned_to, salted_join
+from chunkwell.operators.neighbours import Match, at_least, nearest, nearest_chunks, rank_all
 from chunkwell.session import new_folder, prepare_session
 from chunkwell.sources.tables import (
     DELETE_REQUESTS,
@@ -57,13 +45,7 @@ from chunkwell.sources.tables import (
 from chunkwell.store import Store
 
 HIT = ("query_id", "rank", "chunk_id", "similarity")
-HYBRID_HIT = "query_id long, chunk_id long, score double, similarity double, keyword_score double"
 NEIGHBOURS_PER_BLOCK = 64
-QUERIES_PER_PASS = 2048
-WORD = r"[\p{L}\p{N}]+"
-# BM25's k1 and b: how slowly repeats of a word stop counting, and how much length is discounted.
-SATURATION = 1.2
-LENGTH_DISCOUNT = 0.75
 
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,124 +336,9 @@ def search_hybrid(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFra
 
     ``score`` is the mean of the cosine, 0 if there is none, and of the BM25 ``keyword_score`` as a
     share of the query's greatest. A candidate has a cosine or shares a word with the query.
-
-    Spark works out the BM25 weight of each asked word in each chunk. A common word would pair most
-    queries with most chunks, so those pairs are never rows: each block of queries is broadcast and
-    takes two passes over the chunks, one for its greatest keyword scores and one for its winners.
     """
     prepare_session(spark)
     queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
     vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
     chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
-
-    def words_of(text: str) -> Column:
-        return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
-
-    zeros = F.array_repeat(F.lit(0).cast("float"), DIMENSION)
-    queries = queries.select(
-        "query_id",
-        F.array_distinct(words_of("query_text")).alias("words"),
-        F.when(is_well_formed("embedding"), F.col("embedding")).otherwise(zeros).alias("embedding"),
-    )
-    worded = spread_if_small(chunks).select("id", words_of("chunk_text").alias("words"))
-    n_chunks, mean_length = worded.agg(F.count("*"), F.avg(F.size("words"))).first()
-
-    asked = queries.select(F.explode("words").alias("word"))
-    found = worded.withColumn("length", F.size("words")).withColumn("word", F.explode("words"))
-    postings = salted_join(found.drop("words"), asked, ["word"], ["id"], "left_semi")
-    postings = postings.groupBy("id", "length", "word").count().checkpoint()
-    holders, repeats = F.count("*"), F.col("count")
-    rarities = postings.groupBy("word").agg(
-        F.log(1 + (n_chunks - holders + 0.5) / (holders + 0.5)).alias("rarity")
-    )
-    room = 1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * F.col("length") / mean_length
-    weight = F.col("rarity") * (SATURATION + 1) * repeats / (repeats + SATURATION * room)
-    terms = (
-        salted_join(postings, rarities, ["word"], ["id"])
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("word", weight.alias("weight")))).alias("terms"))
-    )
-    candidates = (
-        chunks.select("id")
-        .join(terms.hint("merge"), "id", "left")
-        .join(vectors.hint("merge"), F.col("id") == F.col("chunk_id"), "left")
-        .select("id", "terms", F.coalesce("embedding", zeros).alias("embedding"))
-        .checkpoint()
-    )
-
-    passes, winners = math.ceil(queries.count() / QUERIES_PER_PASS), []
-    for number in range(max(passes, 1)):
-        block = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(max(passes, 1))) == number)
-        shared = spark.sparkContext.broadcast(block.toArrow())
-        greatest = (
-            candidates.drop("embedding")
-            .mapInArrow(partial(_greatest_keyword_scores, shared), "query_id long, score double")
-            .groupBy("query_id")
-            .max("score")
-        )
-        pick = partial(_hybrid_winners, shared, dict(greatest.collect()), k)
-        winners.append(candidates.mapInArrow(pick, HYBRID_HIT))
-
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "chunk_id")
-    return (
-        reduce(DataFrame.union, winners)
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "chunk_id", "score", "similarity", "keyword_score")
-    )
-
-
-def _keyword_scores(
-    queries: pa.Table, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Slices of the chunks in id order, each with its matrix of BM25 scores, a row per query."""
-    if not len(queries):
-        return
-    words, order, starts = group_rows(pc.list_flatten(queries["words"]))
-    owners = pc.list_parent_indices(queries["words"]).to_numpy()[order]
-    askers = pa.LargeListArray.from_arrays(np.append(starts, len(order)), owners)
-    step = min(max(PAIRS_PER_PRODUCT // len(queries), 1), ROWS_PER_BLOCK)
-    for batch in batches:
-        for first in range(0, len(batch), step):
-            chunks = batch.slice(first, step).sort_by("id")
-            terms = chunks["terms"].flatten()
-            asking = askers.take(pc.index_in(terms.field("word"), words))
-            term = pc.list_parent_indices(asking).to_numpy()
-            chunk = pc.list_parent_indices(chunks["terms"]).to_numpy()[term]
-            weights = terms.field("weight").to_numpy()[term]
-            scores = np.zeros((len(queries), len(chunks)))
-            np.add.at(scores, (asking.flatten().to_numpy(), chunk), weights)
-            yield chunks, scores
-
-
-def _greatest_keyword_scores(
-    queries: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    greatest = np.zeros(len(queries.value))
-    for _, scores in _keyword_scores(queries.value, batches):
-        greatest = np.maximum(greatest, scores.max(axis=1))
-    yield pa.record_batch({"query_id": queries.value["query_id"].to_numpy(), "score": greatest})
-
-
-def _hybrid_winners(
-    queries: Broadcast, greatest: dict[int, float], k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    ids, asking = queries.value["query_id"].to_numpy(), directions(queries.value["embedding"])
-    scale = np.array([greatest.get(query_id) or 1.0 for query_id in ids.tolist()])[:, None]
-    for chunks, keyword_scores in _keyword_scores(queries.value, batches):
-        offered = directions(chunks["embedding"])
-        cosines, has_cosine = asking @ offered.T, np.outer(asking.any(axis=1), offered.any(axis=1))
-        steps = np.rint((cosines + keyword_scores / scale) / 2 * STEPS)
-        steps[~has_cosine & (keyword_scores == 0)] = EXCLUDED
-        columns, best = best_columns(steps, k)
-        pairs = np.nonzero(best > EXCLUDED)[0], columns[best > EXCLUDED]
-        similarities = cosines[pairs].round(SIMILARITY_DECIMALS) + 0.0
-        yield pa.record_batch(
-            {
-                "query_id": ids[pairs[0]],
-                "chunk_id": chunks["id"].take(pairs[1]),
-                "score": best[best > EXCLUDED] / STEPS + 0.0,
-                "similarity": pa.array(similarities, mask=~has_cosine[pairs]),
-                "keyword_score": keyword_scores[pairs].round(SIMILARITY_DECIMALS),
-            }
-        )
+    return hybrid_hits(queries, chunks, vectors, k)

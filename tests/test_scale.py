@@ -143,6 +143,5 @@ def test_many_queries_get_the_hits_that_few_would(spark, odd, monkeypatch):
     searches = (indexing.topk_ivf, search.search_hybrid)
     expected = [rows_of(query(spark, odd.path)) for query in searches]
     monkeypatch.setattr("chunkwell.operators.neighbours.QUERY_BLOCK_BYTES", 20_000)
-    monkeypatch.setattr(search, "QUERIES_PER_PASS", 30)
     for query, rows in zip(searches, expected):
         assert_rows(query(spark, odd.path), rows, "query_id", "rank")
