@@ -39,6 +39,7 @@ REMEMBERED_LENGTH = 40
 REFUSALS = (400, 413, 422)
 PASSING_FAILURES = (408, 409, 429)
 TIMEOUT_SECONDS = 60
+TEXTS_PER_WAVE = 100_000
 
 Transport = Callable[[str, Mapping[str, str], bytes], tuple[int, bytes]]
 KEY_VARIABLE = "EMBEDDING_API_KEY"
@@ -55,11 +56,13 @@ class Embedder(ABC):
         name: Identifies the vector space. A store records it and refuses other models.
         dimension: Elements per vector. Every vector is checked against it.
         max_tasks: How many tasks may call the model at once, or None for no limit.
+        texts_per_wave: For a model whose calls cost, how many a stopped load may lose; else None.
     """
 
     name: str
     dimension: int
     max_tasks: int | None = None
+    texts_per_wave: int | None = None
 
     @abstractmethod
     def embed(self, texts: pa.Array) -> ArrayLike:
@@ -247,6 +250,7 @@ class HostedEmbedder(Embedder):
     attempts: int = 5
     backoff_seconds: float = 0.5
     transport: Transport = field(default_factory=ConnectionPool, repr=False)
+    texts_per_wave: int | None = TEXTS_PER_WAVE
 
     def __post_init__(self) -> None:
         absent = [name for name in ("endpoint", "api_key", "model") if not getattr(self, name)]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,20 @@ from chunkwell.embedders import (
     with_embedding,
 )
 from chunkwell.operators.joins import salted_join
-from chunkwell.session import scratch_folder
+from chunkwell.session import measured, new_folder, scratch_folder
 from chunkwell.sources.filesystem import Location
-from chunkwell.store import COUNT, ID, TEXT, TIME, VECTOR, Store, Table, optional, required
+from chunkwell.store import (
+    COUNT,
+    ID,
+    TEXT,
+    TIME,
+    VECTOR,
+    Snapshot,
+    Store,
+    Table,
+    optional,
+    required,
+)
 
 RECORDS_PER_WAVE = 100_000
 
@@ -34,6 +47,13 @@ CACHE = Table(
     ),
 )
 
+PAID_VECTORS = Table(
+    name="vectors",
+    comment="Every vector that a store has had from a model whose calls cost",
+    key=CACHE.key,
+    columns=CACHE.columns[:2],
+)
+
 SERVICE_ANSWERS = Table(
     name="answers",
     comment="What an embedding service made of each record",
@@ -58,6 +78,33 @@ FAILED_BATCHES = Table(
 )
 
 
+def embed_for(store: Snapshot, chunks: DataFrame, embedder: Embedder) -> DataFrame:
+    """Add the ``embedding`` to rows of ``chunk_id`` and ``chunk_text`` that a store is to get.
+
+    A load commits all or nothing, but calls that cost must not be lost with it. They are made once
+    per distinct text, in waves, and each wave is committed to the model's folder under ``paid`` in
+    the store. A load that is run again after a stop repeats the calls of one wave at most.
+    """
+    if not embedder.texts_per_wave:
+        return with_embedding(chunks, embedder)
+    model = hashlib.sha256(f"{embedder.name}:{embedder.dimension}".encode()).hexdigest()
+    paid = Store(store.spark, f"{store.root}/paid/{model}")
+    keyed = chunks.withColumn("text_digest", F.unhex(F.sha2("chunk_text", 256)))
+    unpaid = (
+        keyed.select("text_digest", "chunk_text")
+        .dropDuplicates(["text_digest"])
+        .join(paid.snapshot().read(PAID_VECTORS), "text_digest", "left_anti")
+    )
+    with scratch_folder(store.spark):
+        unpaid, seen = measured(unpaid, "unpaid", texts=F.count("*"))
+        for texts in _waves(unpaid, "text_digest", seen["texts"] / embedder.texts_per_wave):
+            with paid.transaction() as draft:
+                draft.use_embedder(embedder)
+                draft.append(PAID_VECTORS, with_embedding(texts, embedder).drop("chunk_text"))
+    vectors = paid.snapshot().read(PAID_VECTORS).hint("merge")
+    return salted_join(keyed, vectors, ["text_digest"], ["chunk_id"]).drop("text_digest")
+
+
 def embed_with_cache(
     cache: Store, chunks: DataFrame, embedder: Embedder = DEFAULT_EMBEDDER
 ) -> tuple[DataFrame, DataFrame]:
@@ -96,22 +143,17 @@ def embed_batches(
     """
     spark = results.spark
     is_final = F.isnull("error") | F.col("error").startswith("refused")
-    waves = max(math.ceil(feed.count() / records_per_wave), 1)
     pending = (
         feed.select("record_id", "batch_id", "chunk_text")
         .dropDuplicates(["record_id"])
         .join(results.snapshot().read(SERVICE_ANSWERS).where(is_final), "record_id", "left_anti")
-        .withColumn("wave", F.pmod(F.xxhash64("record_id"), F.lit(waves)))
     )
-    with scratch_folder(spark) as work:
-        pending.hint("rebalance", "wave").write.partitionBy("wave").parquet(f"{work}/pending")
-        for wave in Location(spark, f"{work}/pending").children():
-            if wave.startswith("wave="):
-                records = spark.read.parquet(f"{work}/pending/{wave}")
-                answers = request_embeddings(records, service, "record_id").drop("chunk_text")
-                with results.transaction() as draft:
-                    draft.use_embedder(service)
-                    draft.upsert(SERVICE_ANSWERS, answers)
+    with scratch_folder(spark):
+        for records in _waves(pending, "record_id", feed.count() / records_per_wave):
+            answers = request_embeddings(records, service, "record_id").drop("chunk_text")
+            with results.transaction() as draft:
+                draft.use_embedder(service)
+                draft.upsert(SERVICE_ANSWERS, answers)
 
     with results.transaction() as draft:
         answers = draft.read(SERVICE_ANSWERS)
@@ -128,3 +170,13 @@ def embed_batches(
         F.when(is_sound, "embedded").otherwise("failed").alias("status"),
         F.when(is_sound, F.col("embedding")).alias("embedding"),
     )
+
+
+def _waves(rows: DataFrame, key: str, count: float) -> Iterator[DataFrame]:
+    """Deal the rows into at least ``count`` written tables by a hash of their ``key``."""
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "waves")
+    dealt = rows.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(max(math.ceil(count), 1))))
+    dealt.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder)
+    for wave in sorted(Location(spark, folder).children()):
+        if wave.startswith("wave="):
+            yield spark.read.schema(rows.schema).parquet(f"{folder}/{wave}")

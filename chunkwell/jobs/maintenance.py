@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkwell.defaults import DIMENSION, LISTS
-from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder, with_embedding
+from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder
+from chunkwell.jobs.embedding import embed_for
 from chunkwell.jobs.index import index_table, train_index, write_flat_index
 from chunkwell.jobs.writes import remove_requested, remove_vectors, stamped, write_vectors
 from chunkwell.operators.ivf import Centroids, move_centroids
@@ -68,7 +69,7 @@ def delete_documents(store: Store, requests: DataFrame, rewrite: bool = False) -
     with store.transaction() as draft:
         unmatched = remove_requested(draft, requests)
         if rewrite:
-            _compact(draft)
+            compact_tables(draft)
     return unmatched
 
 
@@ -96,14 +97,14 @@ def purge_orphans(store: Store) -> DataFrame:
         is_chunk = F.col("table_name") == "chunks"
         draft.delete(CHUNKS, orphans.where(is_chunk))
         remove_vectors(draft, orphans.where(~is_chunk).withColumnRenamed("id", "chunk_id"))
-        _compact(draft)
+        compact_tables(draft)
     return orphans
 
 
 def compact(store: Store, tables: Sequence[Table] = SEARCHED_TABLES) -> None:
     """Fold all changes into the tables, so that readers no longer merge them."""
     with store.transaction() as draft:
-        _compact(draft, tables)
+        compact_tables(draft, tables)
 
 
 def build_index(store: Store, lists: int = LISTS, regions: int | None = None) -> DataFrame:
@@ -126,15 +127,20 @@ def index_with(store: Store, centroids: DataFrame, iterations: int = 0) -> DataF
 def backfill_vectors(store: Store, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
     """Embed just the chunks that lack a vector. Returns the new vectors."""
     with store.transaction() as draft:
-        draft.use_embedder(embedder)
-        texts = draft.chunks.select(
-            F.col("id").alias("chunk_id"),
-            "chunk_text",
-            F.lit(datetime.now().isoformat()).cast("timestamp_ntz").alias("created_at"),
-            F.lit("inserted").alias("action"),
-        )
-        missing = texts.join(draft.embeddings, "chunk_id", "left_anti")
-        return write_vectors(draft, with_embedding(missing, embedder))
+        return embed_missing(draft, embedder)
+
+
+def embed_missing(store: Transaction, embedder: Embedder) -> DataFrame:
+    """:func:`backfill_vectors` inside a transaction."""
+    store.use_embedder(embedder)
+    texts = store.chunks.select(
+        F.col("id").alias("chunk_id"),
+        "chunk_text",
+        F.lit(datetime.now().isoformat()).cast("timestamp_ntz").alias("created_at"),
+        F.lit("inserted").alias("action"),
+    )
+    missing = texts.join(store.embeddings, "chunk_id", "left_anti")
+    return write_vectors(store, embed_for(store, missing, embedder))
 
 
 def reembed_store(store: Store, embedder: Embedder) -> DataFrame:
@@ -151,13 +157,14 @@ def reembed_store(store: Store, embedder: Embedder) -> DataFrame:
         )
         texts = stamped(draft, texts)
         draft.use_embedder(embedder, replacing=True)
-        vectors = draft.replace(EMBEDDINGS, with_embedding(texts, embedder).drop("chunk_text"))
+        vectors = draft.replace(EMBEDDINGS, embed_for(draft, texts, embedder).drop("chunk_text"))
         if draft.has(INDEX):
             train_index(draft, *(draft.read(level).count() or 1 for level in (CENTROIDS, REGIONS)))
     return vectors
 
 
-def _compact(store: Transaction, tables: Sequence[Table] = SEARCHED_TABLES) -> None:
+def compact_tables(store: Transaction, tables: Sequence[Table] = SEARCHED_TABLES) -> None:
+    """:func:`compact` inside a transaction."""
     tables = [index_table(store) if table.name == INDEX.name else table for table in tables]
     concurrently(store.spark, *(partial(store.compact, table) for table in tables))
 

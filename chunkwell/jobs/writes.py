@@ -18,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chunkwell.embedders import Embedder, with_embedding
+from chunkwell.embedders import Embedder
+from chunkwell.jobs.embedding import embed_for
 from chunkwell.jobs.index import index_table, refile
 from chunkwell.operators.joins import pruned_to, salted_join
 from chunkwell.session import concurrently, scratch_folder
@@ -95,7 +96,7 @@ def write_texts(
     texts = chunks.where(needs_vector).select(
         F.col("id").alias("chunk_id"), "chunk_text", "first_arrived_at"
     )
-    write_vectors(store, with_embedding(stamped(store, texts), embedder))
+    write_vectors(store, embed_for(store, stamped(store, texts), embedder))
     return Changes(documents, chunks)
 
 

@@ -191,7 +191,7 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: str, manifest: dict):
         self.spark = spark
-        self._root = root
+        self.root = root
         self._manifest = manifest
 
     @property
@@ -280,7 +280,7 @@ class Snapshot:
         return [folder for kind in kinds for folder in entry.get(kind, [])]
 
     def _resolve(self, folder: str) -> str:
-        return folder if ":/" in folder else f"{self._root}/{folder}"
+        return folder if ":/" in folder else f"{self.root}/{folder}"
 
 
 class Transaction(Snapshot):

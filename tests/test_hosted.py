@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 
 from chunkwell.embedders import HostedEmbedder, ServiceError
 from chunkwell.jobs.embedding import FAILED_BATCHES, SERVICE_ANSWERS, embed_batches
+from chunkwell.jobs.ingest import ingest_texts
 from chunkwell.plans import embedding, retrieval_sql
 from tests import models
 from tests.support import assert_rows, grouped, rows_of
@@ -159,3 +160,30 @@ def test_a_restart_asks_for_no_committed_text_again(spark, odd, store, tmp_path)
     result = embed_batches(store, feed, service(SlowService(tmp_path / "calls")), 60)
     assert result.count() == records
     assert len(list((tmp_path / "calls").iterdir())) == records - committed
+
+
+def test_a_stopped_load_repeats_one_wave_of_calls_at_most(spark, store, tmp_path):
+    def answering_until(limit, folder):
+        def transport(url, headers, body):
+            if len(list(folder.iterdir())) >= limit:
+                return 503, b""
+            (folder / uuid.uuid4().hex).write_text(json.loads(body)["input"])
+            return hashing_reply(url, headers, body)
+
+        folder.mkdir()
+        return service(transport, texts_per_wave=20)
+
+    rows = [(f"file {n}", f"text {n % 80}") for n in range(120)]
+    texts = spark.createDataFrame(rows, ["filepath", "text"])
+    with pytest.raises(Exception, match="unavailable"):
+        ingest_texts(store, texts, embedder=answering_until(55, tmp_path / "first"))
+    assert store.snapshot().version == 0
+    ingest_texts(store, texts, embedder=answering_until(80, tmp_path / "second"))
+
+    first, second = (
+        [call.read_text() for call in (tmp_path / run).iterdir()] for run in ("first", "second")
+    )
+    assert len(second) == len(set(second)) and len(set(first) & set(second)) <= 25
+    stored = rows_of(store.snapshot().contents())
+    assert len(stored) == 120
+    assert all(row["embedding"] == models.embed(row["chunk_text"]) for row in stored)
