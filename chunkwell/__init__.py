@@ -13,6 +13,7 @@ from chunkwell.embedders import (
 )
 from chunkwell.jobs.ingest import add_chunks, ingest_files, ingest_texts
 from chunkwell.jobs.maintenance import build_index, compact, delete_documents
+from chunkwell.jobs.repair import repair_store
 from chunkwell.jobs.retrieval import retrieve
 from chunkwell.operators.chunking import Chunker
 from chunkwell.session import SETTINGS, prepare_session
@@ -37,5 +38,6 @@ __all__ = [
     "ingest_files",
     "ingest_texts",
     "prepare_session",
+    "repair_store",
     "retrieve",
 ]

@@ -11,6 +11,7 @@ from chunkwell import defaults
 from chunkwell.embedders import Embedder, HashingEmbedder, HostedEmbedder, LatentEmbedder
 from chunkwell.jobs.ingest import ingest_files
 from chunkwell.jobs.maintenance import build_index, compact, delete_documents
+from chunkwell.jobs.repair import repair_store
 from chunkwell.jobs.retrieval import retrieve
 from chunkwell.session import SETTINGS
 from chunkwell.store import Store
@@ -57,6 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("--regions", type=int, help="group the lists into this many regions")
     index.set_defaults(run=lambda store, given: build_index(store, given.lists, given.regions))
 
+    mend = commands.add_parser("repair", parents=[model], help="act on all audits of the store")
+    mend.set_defaults(run=_repair)
+
     fold = commands.add_parser("compact", help="fold all changes into the tables")
     fold.set_defaults(run=lambda store, _options: compact(store))
     return parser
@@ -105,6 +109,14 @@ def _query(store: Store, options: argparse.Namespace) -> None:
         print()
 
 
+def _repair(store: Store, options: argparse.Namespace) -> None:
+    done = repair_store(store, _embedder(store, options))
+    print(
+        f"{done.removed.count()} row(s) removed, {done.mended.count()} chunk(s) mended, "
+        f"{done.embedded.count()} embedded"
+    )
+
+
 def _delete(store: Store, options: argparse.Namespace) -> None:
     rows = [(path, None) for path in options.paths]
     requests = store.spark.createDataFrame(rows, "filepath string, chunk_index int")

@@ -8,18 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.defaults import DIMENSION
-from chunkwell.expressions import (
-    cosine,
-    is_finite,
-    is_nonzero,
-    json_int,
-    json_string,
-    json_type,
-    with_parsed,
-)
+from chunkwell.expressions import cosine, is_finite, is_nonzero, json_int, with_parsed
 from chunkwell.jobs.writes import POSITION
-from chunkwell.operators.chunking import POSITION_KEYS, explode_metadata
-from chunkwell.operators.joins import salted_join
+from chunkwell.operators.chunking import explode_metadata
+from chunkwell.operators.consistency import path_aliases, provenance_faults, stale_chunks
 from chunkwell.operators.validation import judge_staged
 from chunkwell.session import prepare_session
 from chunkwell.sources.tables import STAGED_CHUNKS, STORE_CHUNKS, STORE_DOCUMENTS, STORE_VECTORS
@@ -138,33 +130,7 @@ def audit_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
     chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
-
-    claims, checks = [], []
-    for key in ("source", "filepath", "filename", *POSITION_KEYS):
-        value = F.try_variant_get("parsed", f"$.{key}", "variant")
-        if key in POSITION_KEYS:
-            typed = F.when(json_type(value) == "number", value.try_cast("double"))
-        else:
-            typed = json_string(value)
-        absent = value.isNull() | F.is_variant_null(value)
-        claims.append(F.struct(absent.alias("absent"), typed.alias("value")).alias(f"said_{key}"))
-
-        claim, truth = F.col(f"said_{key}"), F.col("filepath" if key == "source" else key)
-        differs = ~claim["value"].eqNullSafe(truth)
-        check = F.struct(
-            F.lit(key).alias("meta_key"),
-            F.when(claim["absent"], "absent").when(differs, "differs").alias("problem"),
-            truth.cast("string").alias("expected"),
-        )
-        checks.append(check)
-
-    claimed = with_parsed(chunks).select("id", "document_id", *POSITION_KEYS, *claims)
-    files = documents.select(F.col("id").alias("document_id"), "filepath", "filename")
-    return (
-        salted_join(claimed, files, ["document_id"], ["chunk_index"])
-        .select(F.col("id").alias("chunk_id"), F.inline(F.array(*checks)))
-        .where(F.isnotnull("problem") & F.isnotnull("expected"))
-    )
+    return provenance_faults(chunks, documents)
 
 
 def find_stale_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,18 +142,9 @@ def find_stale_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
     vectors = spark.read.schema(STORE_VECTORS).parquet(f"{data_dir}/store_vectors.parquet")
 
-    added_at = json_string(F.try_variant_get("parsed", "$.added_at", "variant"))
-    loads = with_parsed(chunks).select(
-        F.col("id").alias("chunk_id"), "document_id", "chunk_index", added_at.alias("added_at")
-    )
-    current = loads.where(F.col("chunk_index") == 0).select(
-        "document_id", F.col("added_at").alias("current_added_at")
-    )
-    return (
-        salted_join(loads, current, ["document_id"], ["chunk_index"])
-        .where((F.col("added_at") < F.col("current_added_at")).eqNullSafe(True))
-        .join(vectors.select("chunk_id", F.lit(True).alias("embedded")), "chunk_id", "left")
-        .select(*loads.columns, "current_added_at", F.isnotnull("embedded").alias("searchable"))
+    stale, embedded = stale_chunks(chunks), vectors.select("chunk_id", F.lit(True).alias("found"))
+    return stale.join(embedded, "chunk_id", "left").select(
+        *stale.columns, F.isnotnull("found").alias("searchable")
     )
 
 
@@ -196,46 +153,9 @@ def find_path_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.schema(STORE_DOCUMENTS).parquet(f"{data_dir}/store_documents.parquet")
     chunks = spark.read.schema(STORE_CHUNKS).parquet(f"{data_dir}/store_chunks.parquet")
 
-    spelled = documents.select(
-        F.col("id").alias("document_id"),
-        "filepath",
-        "updated_at",
-        canonical_path(F.col("filepath")).alias("canonical_path"),
-    )
-    recency = F.struct("updated_at", F.bitwise_not("document_id"))
-    shared = (
-        spelled.groupBy("canonical_path")
-        .agg(F.count("*").alias("spellings"), F.max_by("document_id", recency).alias("newest_id"))
-        .where(F.col("spellings") > 1)
-    )
-    return (
-        salted_join(spelled, shared, ["canonical_path"], ["document_id"])
-        .join(chunks.groupBy("document_id").count(), "document_id", "left")
-        .select(
-            "document_id",
-            "filepath",
-            "canonical_path",
-            F.coalesce("count", F.lit(0)).alias("n_chunks"),
-            (F.col("document_id") == F.col("newest_id")).alias("newest"),
-        )
-    )
-
-
-def canonical_path(path: Column) -> Column:
-    """The path without empty, ``.`` and resolvable ``..`` segments. No file system is asked."""
-    is_absolute = path.startswith("/")
-
-    def follow(kept: Column, segment: Column) -> Column:
-        return (
-            F.when(segment.isin("", "."), kept)
-            .when(segment != "..", F.array_append(kept, segment))
-            .when(F.try_element_at(kept, F.lit(-1)) != "..", F.slice(kept, 1, F.size(kept) - 1))
-            .when(is_absolute, kept)
-            .otherwise(F.array_append(kept, segment))
-        )
-
-    segments = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), follow)
-    return F.concat(F.when(is_absolute, "/").otherwise(""), F.array_join(segments, "/"))
+    sizes = chunks.groupBy("document_id").agg(F.count("*").alias("n_chunks"))
+    aliases = path_aliases(documents).join(sizes, "document_id", "left").fillna(0, "n_chunks")
+    return aliases.select("document_id", "filepath", "canonical_path", "n_chunks", "newest")
 
 
 def preview_staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:

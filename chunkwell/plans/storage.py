@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwell.jobs import ingest, maintenance
+from chunkwell.jobs import ingest, maintenance, repair
 from chunkwell.jobs.writes import NAMED_POSITION, POSITION, STAGED_ARRIVAL, stored_or_new_id
 from chunkwell.operators.joins import salted_join
 from chunkwell.operators.validation import judge_records, judge_staged, judge_vectors
@@ -235,3 +235,31 @@ def purge_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = N
     store = Store(spark, output_dir or new_folder(spark, "store"))
     maintenance.adopt_exports(store, data_dir)
     return maintenance.purge_orphans(store)
+
+
+def repair_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Act on all audits at once, and return the repaired store with a row per chunk.
+
+    ``n_mended`` counts the metadata keys that were set, and ``added`` marks a new vector.
+    """
+    store = Store(spark, output_dir or new_folder(spark, "store"))
+    maintenance.adopt_exports(store, data_dir)
+    done = repair.repair_store(store)
+    return (
+        store.snapshot()
+        .contents()
+        .join(done.mended, "chunk_id", "left")
+        .join(done.embedded.withColumn("added", F.lit(True)), "chunk_id", "left")
+        .fillna({"n_mended": 0, "added": False})
+        .select(
+            "chunk_id",
+            "document_id",
+            "filepath",
+            "chunk_index",
+            "chunk_text",
+            "metadata",
+            "embedding",
+            "n_mended",
+            "added",
+        )
+    )

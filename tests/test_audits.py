@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from chunkwell.operators.consistency import canonical_path
 from chunkwell.plans import audits
 from tests import models
 from tests.odd_tables import write_tables
@@ -132,7 +133,7 @@ def test_find_stale_chunks(spark, tables):
 def test_canonical_paths(spark):
     cases = {"": "", "/": "/", "//a/": "/a", "/../a": "/a", "a/..": "", "../a/../../b": "../../b"}
     paths = spark.createDataFrame([(path,) for path in cases], "path string")
-    assert dict(paths.select("path", audits.canonical_path(F.col("path"))).collect()) == cases
+    assert dict(paths.select("path", canonical_path(F.col("path"))).collect()) == cases
 
 
 def test_find_path_aliases(spark, tables):

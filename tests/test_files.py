@@ -104,6 +104,7 @@ def test_command_line(store, tree, capsys):
     )
     assert run("delete", tree / "雪 12:30.gz", "unknown") == "not stored: unknown\n"
     run("compact")
+    assert run("repair") == "0 row(s) removed, 0 chunk(s) mended, 0 embedded\n"
     assert "compressed" not in run("query", "compressed", "--top-k", 20)
 
 
