@@ -16,6 +16,10 @@ class Location:
         """The absolute path, with its scheme and authority."""
         return self._files.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """Like :meth:`qualified`, but with spaces and the like escaped."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
