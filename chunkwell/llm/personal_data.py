@@ -2,67 +2,33 @@
 
 Patterns with checks find the plain forms of four kinds. The model adds what they cannot:
 spelled-out addresses, IPv6, national phone numbers, a card that runs into the next number, bank
-accounts, identity numbers, birth dates, street addresses, names after a cue, and secrets.
+accounts, identity numbers, birth dates, street addresses, names, and secrets.
 
-A labelling of a line picks segments that do not overlap and gives each a type; the tokens between
-them are outside (Sarawagi and Cohen, NIPS 2004). It scores features of each whole segment, such as
-its shape and checksum, plus the transitions between neighbours. Entities have a bounded length, and
-dynamic programming picks their boundaries and types together. Outside tokens score nothing, so only
-the ends of candidates need be visited.
+Every segment of every line is scored, whatever it holds: see :mod:`chunkwell.llm.segments` for the
+features and :mod:`chunkwell.llm.segment_crf` for the model.
 """
 
 from __future__ import annotations
 
-import ipaddress
-import random
-import re
-import string
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
 from functools import cache, partial
-from itertools import accumulate, pairwise
-from typing import NamedTuple
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwell.llm.texts import offsets_of, per_text
-from chunkwell.llm.training import Adam
+from chunkwell.llm.personal_data_examples import made_up_examples
+from chunkwell.llm.personal_data_patterns import Span, base_spans
+from chunkwell.llm.segment_crf import SegmentCrf, fit_segment_crf
+from chunkwell.llm.texts import per_text
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "national_id", "birth_date", "address", "person", "secret")
 
-MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
-AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-DOTTED_QUAD = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
-DIGIT_GROUPS = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
-PLUS_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-
-# Every entity has an anchor: the token in which one of these matches ends.
-ANCHOR = re.compile(
-    r"[0-9@]+|[\[(]at\b|AKIA"
-    r"|(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? [A-ZÀ-Þ]|ame(?: is|:) [A-ZÀ-Þ]"
-    r"|(?:assword|oken|ecret|key) ?[=:] ?[\"']?[A-Za-z]"
-)
-TOKEN = re.compile(r"[^\W_]+|\S")
-NOT_DIGITS = re.compile(r"[^0-9]+")
-REPEATS = re.compile(r"(.)(?=\1)")
-MAX_TOKENS = 20
-MAX_GAPS = 7
-CUE_TOKENS = 4
-SYMBOLS_ONLY = dict.fromkeys(b"Aa9")
-
-OUTSIDE = 0
-EXAMPLES_PER_STEP = 64
-EPOCHS = 5
-LEARNING_RATE = 0.15
-DECAY = 2e-5
-MADE_UP_EXAMPLES = 5000
+MADE_UP_EXAMPLES = 12_000
+BYTES_PER_SLICE = 128 << 10
 SPANS = "array<struct<kind: string, start: long, end: long, base: boolean>>"
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()})
 
@@ -97,7 +63,7 @@ def find_personal_data(docs: DataFrame, model: SegmentCrf | None = None) -> Data
     so repeated rows get equal results; an empty table gives an empty one.
     """
     finder = partial(spans_of_texts, model=model or standard_span_model())
-    return docs.withColumn("spans", per_text(finder, SPANS))
+    return docs.withColumn("spans", per_text(finder, SPANS, BYTES_PER_SLICE))
 
 
 def redacted_text() -> Column:
@@ -117,8 +83,12 @@ def redacted_text() -> Column:
 
 
 def fit_span_model(examples: Iterable[tuple[str, list[Span]]]) -> SegmentCrf:
-    """Train on single lines with their entities. An entity that is no candidate teaches nothing."""
-    return fit_segment_crf([_example(text, spans) for text, spans in examples], len(KINDS))
+    """Train on texts with their entities, each of one of the ``KINDS``."""
+    numbered = [
+        (text, [(start, end, KINDS.index(kind) + 1) for kind, start, end in spans])
+        for text, spans in examples
+    ]
+    return fit_segment_crf(numbered, len(KINDS))
 
 
 @cache
@@ -128,479 +98,24 @@ def standard_span_model() -> SegmentCrf:
 
 
 def spans_of_texts(texts: pa.Array, model: SegmentCrf) -> pa.Array:
-    """No span crosses a line feed or lacks an anchor, so Python sees only the lines with one."""
-    split = pc.split_pattern(texts, "\n")
-    lines, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
-    starts = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
-    shifts = starts[:-1] - starts[split.offsets.to_numpy()][owners]
-    found: list[list[tuple]] = [[] for _ in range(len(texts))]
-    for line in np.flatnonzero(pc.match_substring_regex(lines, ANCHOR.pattern)).tolist():
-        found[owners[line]] += [
-            (kind, shifts[line] + start, shifts[line] + end, base)
-            for kind, start, end, base in _spans_of_line(lines[line].as_py(), model)
-        ]
-    return pa.array(found, pa.list_(SPAN))
-
-
-def _spans_of_line(text: str, model: SegmentCrf) -> list[tuple[str, int, int, bool]]:
-    proven, covered = base_spans(text), np.zeros(len(text), bool)
-    for span in proven:
-        covered[span.start : span.end] = True
-    added = (span for span in _entities(text, model) if not covered[span.start : span.end].any())
+    """The ``SPAN`` list of each text. Lines are labelled by themselves, so all go in one text."""
+    strings = texts.to_pylist()
+    shifts = list(accumulate((len(text) + 1 for text in strings), initial=0))
+    labelled: list[list[Span]] = [[] for _ in strings]
+    for start, end, kind in model.decode("\n".join(strings)):
+        row = bisect_right(shifts, start) - 1
+        labelled[row].append(Span(KINDS[kind - 1], start - shifts[row], end - shifts[row]))
+    return pa.array(list(map(_merged, base_spans(texts), labelled)), pa.list_(SPAN))
+
+
+def _merged(proven: list[Span], labelled: list[Span]) -> list[tuple[str, int, int, bool]]:
+    """All proven spans, and the labelled ones that overlap none of them."""
+    starts, ends = sorted(span.start for span in proven), sorted(span.end for span in proven)
+    added = (s for s in labelled if bisect_left(starts, s.end) == bisect_right(ends, s.start))
     spans = [(*span, True) for span in proven] + [(*span, False) for span in added]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _entities(text: str, model: SegmentCrf) -> Iterator[Span]:
-    line = Line(text)
-    for start, end, kind in model.decode(line.candidates()):
-        yield Span(KINDS[kind - 1], line.starts[start], line.ends[end - 1])
-
-
-def _example(text: str, spans: list[Span]) -> Example:
-    line = Line(text)
-    kinds = {(span.start, span.end): KINDS.index(span.kind) + 1 for span in spans}
-    segments = list(line.candidates())
-    places = ((line.starts[start], line.ends[end - 1]) for start, end, _ in segments)
-    return Example(segments, [kinds.get(place, OUTSIDE) for place in places])
-
-
-class Span(NamedTuple):
-    """The code points from ``start`` up to ``end``."""
-
-    kind: str
-    start: int
-    end: int
-
-
-def base_spans(text: str) -> list[Span]:
-    """E-mail addresses, IPv4 addresses, cards and international phone numbers, by pattern.
-
-    Each kind takes its leftmost matches, and one that fails its check is dropped as a whole. The
-    patterns are written so that each takes linear time on any text.
-    """
-    spans, taken = [], 0
-    for match in AT_DOMAIN.finditer(text):
-        start = match.start()
-        while start > taken and text[start - 1] in MAILBOX_CHARACTERS:
-            start -= 1
-        if start < match.start():
-            spans.append(Span("email", start, taken := match.end()))
-    for kind, pattern, is_valid in (
-        ("ip", DOTTED_QUAD, _has_small_parts),
-        ("card", DIGIT_GROUPS, _is_card),
-        ("phone", PLUS_NUMBER, lambda number: 10 <= len(_digits(number)) <= 15),
-    ):
-        spans += [Span(kind, *hit.span()) for hit in pattern.finditer(text) if is_valid(hit[0])]
-    return spans
-
-
-def luhn_sum(digits: str) -> int:
-    doubled = (2 * int(digit) for digit in digits[-2::-2])
-    return sum(map(int, digits[::-2])) + sum(value % 10 + value // 10 for value in doubled)
-
-
-def iban_remainder(code: str) -> int:
-    return int("".join(str(int(letter, 36)) for letter in code[4:] + code[:4])) % 97
-
-
-class CharacterClasses(dict):
-    """A table for ``str.translate``: 9 for digits, A and a for letters, others unchanged."""
-
-    def __missing__(self, point: int) -> str:
-        letter = chr(point)
-        of_letter = ("A" if letter.isupper() else "a") if letter.isalpha() else letter
-        return self.setdefault(point, "9" if letter.isdigit() else of_letter)
-
-
-CLASSES = CharacterClasses()
-
-
-class Line:
-    """The tokens of one line, and the segments of them that could be an entity."""
-
-    def __init__(self, text: str):
-        self._text = text
-        self._tokens = TOKEN.findall(text)
-        self.starts = [match.start() for match in TOKEN.finditer(text)]
-        self.ends = [start + len(token) for start, token in zip(self.starts, self._tokens)]
-        self._words = list(accumulate(map(int.__gt__, self.starts, [0, *self.ends])))
-        ends = (match.end() for match in ANCHOR.finditer(text))
-        self._anchors = sorted({bisect_left(self.ends, end) for end in ends})
-
-    def candidates(self) -> Iterator[Segment]:
-        """Segments around an anchor, of at most ``MAX_TOKENS`` tokens and ``MAX_GAPS`` spaces."""
-        tokens, words, edges = self._tokens, self._words, self._edges()
-        lasts = [edge for edge in edges if tokens[edge].isalnum()]
-        for first in edges:
-            nearest = bisect_left(self._anchors, first)
-            if nearest < len(self._anchors) and (tokens[first].isalnum() or tokens[first] in "+("):
-                low, high = self._anchors[nearest], first + MAX_TOKENS - 1
-                for last in lasts[bisect_left(lasts, low) : bisect_right(lasts, high)]:
-                    if words[last] - words[first] <= MAX_GAPS:
-                        yield Segment(first, last + 1, self._features(first, last))
-
-    def _edges(self) -> list[int]:
-        """Where an entity can begin or end: in an anchored word, at a capital, or by ``[at]``."""
-        tokens, words, edges = self._tokens, self._words, set()
-        for anchor in self._anchors:
-            spelled = tokens[anchor] == "at"
-            for near in range(max(anchor - MAX_TOKENS, 0), min(anchor + MAX_TOKENS, len(tokens))):
-                if spelled or words[near] == words[anchor] or tokens[near][0].isupper():
-                    edges.add(near)
-        return sorted(edges)
-
-    def _features(self, first: int, last: int) -> list[str]:
-        start, end = self.starts[first], self.ends[last]
-        span = self._text[start:end]
-        pattern = span.translate(CLASSES)
-        shape = REPEATS.sub("", pattern)
-        classes = "".join(sorted(set(pattern) & set("Aa9@")))
-        before = self._text[max(start - 2, 0) : start].translate(CLASSES).rjust(2)
-        after = self._text[end : end + 2].translate(CLASSES).ljust(2)
-        cues = [t.lower() for t in self._tokens[max(first - CUE_TOKENS, 0) : first] if t.isalpha()]
-        proof = _proof(span, pattern, classes)
-        return [
-            "bias",
-            f"pattern {pattern[:32]}",
-            f"shape {shape[:32]}",
-            f"opens {shape[:4]}",
-            f"closes {shape[-4:]}",
-            f"symbols {REPEATS.sub('', pattern.translate(SYMBOLS_ONLY))[:12]}",
-            f"digits {classes} {min(pattern.count('9'), 24)}",
-            f"length {classes} {len(span).bit_length()}",
-            f"gaps {classes} {self._words[last] - self._words[first]}",
-            f"proof {proof}",
-            f"proof {proof} {classes}",
-            f"before {before}",
-            f"after {after}",
-            f"last {self._tokens[last].lower() if shape[-1] != '9' else ''}",
-            f"cued {cues[-1] if cues else ''} {before}",
-            *(f"cue {cue}" for cue in cues),
-        ]
-
-
-def _proof(span: str, pattern: str, classes: str) -> str:
-    """The checksum or syntax that the span as a whole satisfies."""
-    if classes == "9" and DIGIT_GROUPS.fullmatch(span) and _is_card(span):
-        return "luhn"
-    if pattern.startswith("AA99") and span.isascii():
-        code = span.replace(" ", "")
-        if code.isalnum() and 15 <= len(code) <= 34 and iban_remainder(code) == 1:
-            return "iban"
-    if classes == "9" and DOTTED_QUAD.fullmatch(span):
-        return "ip" if _has_small_parts(span) else "no ip"
-    if span.count(":") >= 3 and " " not in span:
-        try:
-            ipaddress.IPv6Address(span)
-        except ValueError:
-            return "no ip"
-        return "ip"
-    return "none"
-
-
-def _digits(number: str) -> str:
-    return NOT_DIGITS.sub("", number)
-
-
-def _is_card(number: str) -> bool:
-    digits = _digits(number)
-    return 14 <= len(digits) <= 19 and luhn_sum(digits) % 10 == 0
-
-
-def _has_small_parts(address: str) -> bool:
-    parts = (part.lstrip("0") for part in address.split("."))
-    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
-
-
-class Segment(NamedTuple):
-    """The tokens from ``start`` up to ``end``."""
-
-    start: int
-    end: int
-    features: list[str]
-
-
-class Example(NamedTuple):
-    """The candidates of one sequence, and the type of each by number; 0 if it is not an entity."""
-
-    segments: list[Segment]
-    types: list[int]
-
-
-class Path(NamedTuple):
-    score: float
-    last_type: int
-    entities: tuple | None
-
-
-@dataclass(frozen=True)
-class SegmentCrf:
-    """``weights[rows[feature], t]`` scores type ``t``, and ``transitions[a, b]`` type b after a."""
-
-    rows: dict[str, int]
-    weights: np.ndarray
-    transitions: np.ndarray
-
-    def scores(self, features: list[str]) -> np.ndarray:
-        return self.weights.take([self.rows[f] for f in features if f in self.rows], 0).sum(axis=0)
-
-    def decode(self, segments: Iterable[Segment]) -> list[tuple[int, int, int]]:
-        """Start, end and type of the entities in the best labelling, by Viterbi's recursion.
-
-        A typed segment is not followed up if it loses more than its two transitions could gain.
-        """
-        floor, moves = -2 * np.ptp(self.transitions), self.transitions.tolist()
-        starting, ending = defaultdict(list), {}
-        for start, end, features in segments:
-            for kind, score in enumerate(self.scores(features).tolist()):
-                if kind != OUTSIDE and score > floor:
-                    starting[start].append((end, kind, score))
-                    ending[end] = []
-
-        def best_into(kind: int, paths: list[Path]) -> Path:
-            best = max(paths, key=lambda path: path.score + moves[path.last_type][kind])
-            return Path(best.score + moves[best.last_type][kind], kind, best.entities)
-
-        outside = Path(0.0, OUTSIDE, None)
-        for place in sorted(starting.keys() | ending.keys()):
-            paths = [outside, *ending.pop(place, [])]
-            for end, kind, score in starting[place]:
-                before = best_into(kind, paths)
-                entities = (place, end, kind), before.entities
-                ending[end].append(Path(before.score + score, kind, entities))
-            outside = best_into(OUTSIDE, paths)
-
-        found, rest = [], outside.entities
-        while rest:
-            entity, rest = rest
-            found.append(entity)
-        return found[::-1]
-
-
-def fit_segment_crf(examples: Sequence[Example], types: int) -> SegmentCrf:
-    """Maximise the conditional likelihood of examples with entity types 1 to ``types``."""
-    examples = [example for example in examples if example.segments]
-    seen = Counter(f for example in examples for piece in example.segments for f in piece.features)
-    rows = {feature: row for row, feature in enumerate(f for f in seen if seen[f] > 1)}
-    model = SegmentCrf(rows, np.zeros((len(rows), types + 1)), np.zeros((types + 1, types + 1)))
-    optimiser = Adam({"weights": model.weights, "transitions": model.transitions}, LEARNING_RATE)
-    starts = range(0, len(examples), EXAMPLES_PER_STEP)
-    lattices = [Lattice(examples[at : at + EXAMPLES_PER_STEP], rows) for at in starts] * EPOCHS
-    for step, lattice in enumerate(lattices):
-        d_weights, d_transitions = (d / EXAMPLES_PER_STEP for d in lattice.gradients(model))
-        gradients = {"weights": d_weights + DECAY * model.weights, "transitions": d_transitions}
-        optimiser.step(gradients, pace=1 - step / len(lattices))
-    return model
-
-
-class Lattice:
-    """Several examples as one graph. Nodes are the ends of candidates, and arcs are segments."""
-
-    def __init__(self, examples: Sequence[Example], rows: dict[str, int]):
-        arcs, cells, depths, finals, self._true_moves = [], [], [], [], Counter()
-        for segments, types in examples:
-            places = sorted({place for start, end, _ in segments for place in (start, end)})
-            node = {place: len(depths) + depth for depth, place in enumerate(places)}
-            depths += range(len(places))
-            finals += [len(depths) - 1] * len(places)
-            arcs += [(node[start], node[end], False, OUTSIDE) for start, end in pairwise(places)]
-            for (start, end, features), kind in zip(segments, types):
-                cells += [(len(arcs), rows[feature]) for feature in features if feature in rows]
-                arcs.append((node[start], node[end], True, kind))
-            entities = [(segment, kind) for segment, kind in zip(segments, types) if kind]
-            before = {segment.end: kind for segment, kind in entities}
-            after = {segment.start: kind for segment, kind in entities}
-            self._true_moves.update((before.get(p, OUTSIDE), after.get(p, OUTSIDE)) for p in places)
-        self._starts, self._ends, self._is_candidate, self._true_types = np.array(arcs).T
-        self._cell_arcs, self._cell_rows = np.array(cells, int).reshape(-1, 2).T
-        self._depths, self._finals = np.array(depths), np.array(finals)
-
-    def gradients(self, model: SegmentCrf) -> tuple[np.ndarray, np.ndarray]:
-        """Of the negative log-likelihood: expected less true counts of features and transitions."""
-        scores = np.zeros((len(self._starts), len(model.transitions)))
-        np.add.at(scores, self._cell_arcs, model.weights[self._cell_rows])
-        is_outside = np.arange(scores.shape[1]) == OUTSIDE
-        scores[(self._is_candidate > 0)[:, None] == is_outside] = -np.inf
-        errors, moves = self._marginals(scores, model.transitions)
-
-        errors[np.arange(len(errors)), self._true_types] -= self._true_types != OUTSIDE
-        d_weights = np.zeros_like(model.weights)
-        np.add.at(d_weights, self._cell_rows, errors[self._cell_arcs])
-        for move, count in self._true_moves.items():
-            moves[move] -= count
-        moves[OUTSIDE, OUTSIDE] = 0
-        return d_weights, moves
-
-    def _marginals(self, scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Forward and backward sums over all examples at once, one depth at a time."""
-        ended, entered, onward, left = np.full((4, len(self._depths), len(moves)), -np.inf)
-        ended[self._depths == 0, OUTSIDE] = onward[self._finals, OUTSIDE] = 0
-        levels = [
-            (self._depths == depth, self._depths[self._starts] == depth)
-            for depth in range(self._depths.max() + 1)
-        ]
-        for nodes, arcs in levels:
-            entered[nodes] = np.logaddexp.reduce(ended[nodes, :, None] + moves, axis=1)
-            np.logaddexp.at(ended, self._ends[arcs], entered[self._starts[arcs]] + scores[arcs])
-        for nodes, arcs in reversed(levels):
-            np.logaddexp.at(onward, self._starts[arcs], scores[arcs] + left[self._ends[arcs]])
-            left[nodes] = np.logaddexp.reduce(moves + onward[nodes, None, :], axis=2)
-
-        totals = entered[self._finals, OUTSIDE, None]
-        of_arcs = np.exp((entered - totals)[self._starts] + scores + left[self._ends])
-        of_moves = np.exp((ended - totals)[:, :, None] + moves + onward[:, None, :])
-        return of_arcs, of_moves.sum(axis=0)
-
-
-# Made-up lines with labelled personal data, to train on where no real labels may be kept.
-# A template's {kind:form} is an entity and a bare {form} is harmless filling. In a form, # is any
-# digit, % one from 2 to 9, ^ a capital or a digit, ~ a hexadecimal digit, and <name> another form.
-# Every value is drawn at random; none belongs to anyone.
-ALPHABETS = {
-    "#": string.digits,
-    "%": "23456789",
-    "^": string.ascii_uppercase + "234567",
-    "~": "0123456789abcdef",
-}
-FORMS = {
-    "mailbox": "<word>|<word>.<word>|<word>.##|<word>_<word>#",
-    "domain": "com|org|net|de|fr|es|io",
-    "email": "<mailbox>@<word>.<domain>|<mailbox>@<word>#.<word>.<domain>",
-    "spelled": (
-        "<mailbox> [at] <word> [dot] <domain>|<mailbox>(at)<word>.<domain>|"
-        "<mailbox> (at) <word> (dot) <domain>|<mailbox>[at]<word>[dot]<domain>"
-    ),
-    "octet": "#|%#|1##|24#",
-    "ipv4": "<octet>.<octet>.<octet>.<octet>",
-    "ipv6": "2001:db8:~~~~:~~~:~~~~:~~:~~~~:~~~~|2001:db8::~~~~:~~~|fe80::~~~~:~~~~:~~~:~~~~",
-    "no_ip": "<octet>.<octet>.9##.<octet>|3##.<octet>.<octet>.<octet>|<octet>.%#.<octet>.7##",
-    "plus_phone": "+1 (%##) %##-####|+4# %# #### ####|+3# % ## ## ## ##|+1-%##-%##-####",
-    "phone": "(%##) %##-####|%##-%##-####|%##.%##.####",
-    "loose_phone": "0%# #### ####|0% ## ## ## ##|0%## #######|%## ### ###|%##-####",
-    "national_id": "%##-##-####",
-    "month": "January|March|April|June|August|October|December",
-    "date": "19##-0%-1#|1#/0%/19##|%.%.200#|% <month> 19##|<month> 1#, 19##|200#-1#-0%",
-    "street": "Street|Road|Avenue|Lane|Drive|Boulevard",
-    "address": "<octet> <Word> <street>|%### <Word> <Word> <street>",
-    "title": "Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Dr|Herr|Frau|Mme|Sra.",
-    "person": "<Word>|<Word> <Word>|<Word> <Word>|<Word> <Word>-<Word>",
-    "setting": "password|token|secret|api_key|Password|access_token",
-    "secret": "~~~~~~~~~~~~~~~~~~|<hash>|<Word>##<word>#|^^^^<word>##^^^^^^<word>",
-    "access_key": "AKIA^^^^^^^^^^^^^^^^",
-    "hash": "~" * 40 + "|" + "~" * 32,
-    "number": (
-        "#|##|###|####|19##|20##|#####|#######|##########|############|#.#|#.#|#.##.#|#,###.##|"
-        "##:##|##:##:##|19##-20##|##-##|#/#|978-#-###-#####-#|-##.#####|+##|+# ###|+## ### ###|"
-        "(19##)|[##]|$##.##|## ## ### #|#### ####|###-###|<word>#|<word>###|v#.#|^^-###|~~~~~~~"
-    ),
-}
-ENTITY_TEMPLATES = (
-    "{email:email}",
-    "{email:spelled}",
-    "{ip:ipv4}",
-    "{ip:ipv6}",
-    "{card:card}",
-    "{card:card} {octet}",
-    "{card:card} {card:card}",
-    "{phone:plus_phone}",
-    "{phone:plus_phone} {card:card}",
-    "{ip:ipv4} {card:card}",
-    "{phone:phone}",
-    "call {phone:loose_phone}",
-    "Tel. {phone:loose_phone}",
-    "phone: {phone:loose_phone}",
-    "{iban:iban}",
-    "{national_id:national_id}",
-    "born on {birth_date:date}",
-    "born {birth_date:date}",
-    "date of birth: {birth_date:date}",
-    "{address:address}",
-    "lives at {address:address}",
-    "{title} {person:person}",
-    "with {title} {person:person},",
-    "my name is {person:person}",
-    "Name: {person:person}",
-    "{setting}={secret:secret}",
-    '{setting} = "{secret:secret}"',
-    "{setting}: {secret:secret}",
-    "{secret:access_key}",
-)
-HARMLESS_TEMPLATES = (
-    "{number}",
-    "{number} {number}",
-    "{number} {word} {number}",
-    "{Word} {number}.",
-    "{Word} {Word}, Version {number}.",
-    "{octet} {Word} {Word}",
-    "{date}",
-    "on {date}",
-    "{no_card}",
-    "order {no_card}",
-    "{no_ip}",
-    "{hash}",
-    "{word}={number}",
-    '{word} = "{secret}"',
-    "@{word}",
-    "(at {word})",
-)
-COMMON_WORDS = "the of and to in is on at with for my a was de la der".split()
-FIELD = re.compile(r"\{(?:(\w+):)?(\w+)\}|[^{]+")
-PLACEHOLDER = re.compile(r"<(\w+)>|[#%^~]")
-
-
-def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """Lines of nonsense words around one template each, with the spans of their entities."""
-    lots = random.Random(seed)
-    for _ in range(count):
-        template = lots.choice(ENTITY_TEMPLATES if lots.random() < 0.6 else HARMLESS_TEMPLATES)
-        text, spans = "".join(f"{word} " for word in _filling(lots)), []
-        for field in FIELD.finditer(template):
-            value = _value(lots, field[2]) if field[2] else field[0]
-            if field[1]:
-                spans.append(Span(field[1], len(text), len(text) + len(value)))
-            text += value
-        stop = lots.choice(["", "", "", ",", "."])
-        rest = " ".join(_filling(lots))
-        if not stop and spans and spans[-1].kind == "person":
-            rest = rest.lower()
-        yield f"{text}{stop} {rest}".rstrip(), spans
-
-
-def _filling(lots: random.Random) -> Iterator[str]:
-    for _ in range(lots.randrange(6)):
-        words = [_word(lots), _word(lots), _word(lots).title(), lots.choice(COMMON_WORDS)]
-        yield lots.choice(words) + lots.choice(["", "", "", "", "", ",", "."])
-
-
-def _value(lots: random.Random, form: str) -> str:
-    if form in ("word", "Word"):
-        return _word(lots).title() if form == "Word" else _word(lots)
-    if form in ("card", "no_card"):
-        body = lots.choice("345")
-        body += "".join(lots.choices(string.digits, k=lots.choice([13, 14, 14])))
-        error = 0 if form == "card" else lots.randrange(1, 10)
-        check = (error - luhn_sum(f"{body}0")) % 10
-        return _in_fours(f"{body}{check}", lots.choice(["", " ", "-"]))
-    if form == "iban":
-        country, length = lots.choice([("DE", 18), ("ES", 20), ("FR", 23), ("BE", 12)])
-        account = "".join(lots.choices(string.digits, k=length))
-        check = 98 - iban_remainder(f"{country}00{account}")
-        return _in_fours(f"{country}{check:02d}{account}", lots.choice(["", " "]))
-    return PLACEHOLDER.sub(
-        lambda found: _value(lots, found[1]) if found[1] else lots.choice(ALPHABETS[found[0]]),
-        lots.choice(FORMS[form].split("|")),
-    )
-
-
-def _word(lots: random.Random) -> str:
-    return "".join(lots.choices(string.ascii_lowercase, k=lots.randint(3, 9)))
-
-
-def _in_fours(code: str, separator: str) -> str:
-    return separator.join(code[start : start + 4] for start in range(0, len(code), 4))
-
-
 # What ``personal_data_spans`` returns, stated in DuckDB's SQL for the tests. The last column
 # depends on the model and is left out.
 PATTERN_SPANS_SQL = r"""

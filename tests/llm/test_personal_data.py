@@ -1,6 +1,6 @@
 """Every address, number, name and secret here is made up for the tests."""
 
-from itertools import product
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -9,27 +9,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chunkwell.llm.personal_data import (
-    Example,
-    Lattice,
-    Segment,
-    SegmentCrf,
     find_personal_data,
-    made_up_examples,
+    fit_span_model,
     personal_data_spans,
     redacted_text,
     spans_of_texts,
     standard_span_model,
 )
+from chunkwell.llm.personal_data_examples import made_up_examples
+from chunkwell.llm.personal_data_patterns import Span
 from tests.llm.corpus import assert_others_kept, documents, frame, odd_documents, prose
 from tests.llm.models import pattern_spans
 from tests.support import rows_of
 
 FRAGMENTS = [
-    *"@.-+ _(\né😀a", "a.b", "1", "25", "256", "1.2.3", "4111 1111", "11111111", "+1 555 010"
-]
-TOKENS = 5
-SEGMENTS = [
-    Segment(a, b, [f"{a}-{b}"]) for a in range(TOKENS) for b in (a + 1, a + 3) if b <= TOKENS
+    *"@.-+ _(\né😀a0", "a.b", "1", "25", "256", "1.2.3", "4111 1111", "11111111", "+1 555 010"
 ]
 
 
@@ -37,53 +31,6 @@ def spans_in(text: str) -> list[dict]:
     return spans_of_texts(pa.array([text]), standard_span_model())[0].as_py()
 
 
-def random_model(seed: int) -> SegmentCrf:
-    random = np.random.default_rng(seed)
-    weights, transitions = random.normal(size=(len(SEGMENTS), 3)), random.normal(size=(3, 3))
-    transitions[0, 0] = 0
-    return SegmentCrf({s.features[0]: row for row, s in enumerate(SEGMENTS)}, weights, transitions)
-
-
-def all_labellings(model: SegmentCrf) -> dict[tuple[int, ...], float]:
-    """The score of every way to type the segments in which no two entities overlap."""
-    scores = {}
-    for types in product(range(3), repeat=len(SEGMENTS)):
-        chosen = [(*SEGMENTS[row][:2], row, kind) for row, kind in enumerate(types) if kind]
-        sequence, end, score = [0], 0, 0.0
-        for start, stop, row, kind in chosen:
-            score += model.weights[row, kind] if start >= end else -np.inf
-            sequence += [0] * (start - end) + [kind]
-            end = stop
-        if score > -np.inf:
-            scores[types] = score + model.transitions[sequence, [*sequence[1:], 0]].sum()
-    return scores
-
-
-@pytest.mark.parametrize("seed", range(8))
-def test_decoding_finds_the_best_of_all_labellings(seed):
-    model = random_model(seed)
-    scores = all_labellings(model)
-    best = max(scores, key=scores.get)
-    assert model.decode(SEGMENTS) == [(*s[:2], kind) for s, kind in zip(SEGMENTS, best) if kind]
-
-
-def test_gradients_are_those_of_the_likelihood():
-    model, truth = random_model(0), (1, 0, 0, 2, 0, 0, 0, 0)
-
-    def loss() -> float:
-        scores = all_labellings(model)
-        return np.logaddexp.reduce(list(scores.values())) - scores[truth]
-
-    gradients, before = Lattice(
-        [Example(SEGMENTS, list(truth))], model.rows
-    ).gradients(model), loss()
-    for values, gradient in zip((model.weights, model.transitions), gradients):
-        for cell in ((0, 1), (1, 2), (2, 0)):
-            values[cell] += 1e-6
-            assert (loss() - before) / 1e-6 == pytest.approx(gradient[cell], abs=1e-4)
-            values[cell] -= 1e-6
-
-
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
 def test_base_spans_are_those_of_the_plain_patterns(text):
@@ -108,6 +55,14 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
             {"+1 (202) 555-0142": "phone", "4111111111111111": "card"},
         ),
         ("Version 2.0 of 2019 costs $12.50, see 4111111111111112 or 300.1.2.3 on 2020-01-02.", {}),
+        ("Please contact John Smith", {"John Smith": "person"}),
+        ("kim AT example DOT org", {"kim AT example DOT org": "email"}),
+        ("PASSWORD=correcthorse", {"correcthorse": "secret"}),
+        ("DOB: 03/14/1985", {"03/14/1985": "birth_date"}),
+        ("password: hunter2", {"hunter2": "secret"}),
+        ("1600 Quillmarrow Ave NW", {"1600 Quillmarrow Ave NW": "address"}),
+        ("The key: Always be kind", {}),
+        ("We meet at noon by the Old Town Hall, as we did in 1999 Main Season.", {}),
     ],
 )
 def test_the_model_adds_what_patterns_miss(text, added):
@@ -126,6 +81,26 @@ def test_unseen_examples_are_labelled_rightly():
     assert np.mean(right) >= 0.95
 
 
+def test_a_model_of_your_own_finds_entities_on_lines_without_any_cue():
+    def line(seed: int) -> tuple[str, list[Span]]:
+        before, name, after = (prose(3 * seed + part, 2).rstrip(".") for part in range(3))
+        start = len(f"{before} hails ")
+        return f"{before} hails {name} {after}", [Span("person", start, start + len(name))]
+
+    model = fit_span_model(line(n) if n % 4 else (prose(n, 14), []) for n in range(2000))
+    text, truth = line(9000)
+    found, nothing = spans_of_texts(pa.array([text, prose(9001, 400)]), model).to_pylist()
+    assert [tuple(span.values())[:3] for span in found] == truth and not nothing
+
+
+def test_logs_and_tables_of_numbers_are_left_alone():
+    number = random.Random(0).randrange
+    log = '[10/Oct/2024:13:{:02}:07 +0000] "GET /item/{} HTTP/1.1" 200 {}\n'
+    logs = "".join(log.format(number(60), number(10**5), number(10**4)) for _ in range(500))
+    table = "".join(f"{number(10**4)},{number(10**6) / 1000},{number(9)}\n" for _ in range(2000))
+    assert spans_in(logs + table) == []
+
+
 def test_long_runs_do_not_take_quadratic_time():
     for text in ("a" * 500_000 + "@", "7" * 500_000 + ".1.1.1", "+1" + "(" * 100_000):
         assert spans_in(text) == []
