@@ -13,11 +13,15 @@ The pairs in an inverted list are never listed:
    are dealt into tiles of bounded size, each with a copy of the home, and tasks compare within
    tiles. Any number of near copies of one text is connected by this in linear work.
 3. A list is still open if it has nodes that are neither connected nor were in one tile. Their full
-   sets are counted, which rules out those with too many shingles of their own. The others meet in
-   pairs of blocks, except where both are already connected to one home.
+   sets are counted, which rules out those with too many shingles of their own. Each of the others
+   is put into one block, and visits the blocks that share a list with it. So a pair meets once.
 
-Only the last step is more than linear, and only in texts that resemble very many others, have few
-shingles of their own and are still not linked to their home. No list is capped.
+Every tile is screened on sketches first: by size, by the count of shared values, and by how many of
+those come early enough to be in the union's sketch. A text is sent to a tile only if it has a
+partner there that passes all three.
+
+Only the last step is more than linear, and only in sketches of texts that share passages with very
+many others. No list is capped.
 
 A null or blank text has an empty set and is linked with nothing; a text of any length is shingled
 whole. Repeated rows are equal documents. A null ``doc_id`` names a component only if no member has
@@ -43,6 +47,7 @@ from pyspark.sql import functions as F
 from chunkwell.llm.skew import spread_join
 from chunkwell.llm.texts import (
     as_lists,
+    from_lists,
     offsets_of,
     owners_of,
     per_text,
@@ -54,7 +59,7 @@ from chunkwell.llm.texts import (
     utf8_of,
 )
 from chunkwell.operators.joins import salted_join
-from chunkwell.session import new_folder, scratch_folder
+from chunkwell.session import new_folder, scratch_folder, written
 
 SKETCH = "struct<size: long, fingerprint: binary, sketch: array<long>>"
 BLOCK_TEXTS = 512
@@ -66,6 +71,9 @@ LINKS_PER_BATCH = 4096
 SHINGLES_PER_BUCKET = 1 << 21
 MERGED_BYTES = 4 << 20
 SHARED = -1
+# A node's visit to a tile. Connected nodes have one label, the lowest turn goes first, and two
+# visitors are compared if their sides add up to 0.
+VISIT = ["tile", "node", "label", "turn", "side"]
 
 
 @dataclass(frozen=True)
@@ -173,12 +181,14 @@ def _find_winners(docs: DataFrame, similarity: Similarity, block_texts: int) ->
         postings = _inverted_lists(nodes, similarity, work)
         seats = _seat_at_homes(nodes, postings, block_texts, work)
         texts = _fetch_texts(docs, seats, work)
-        links = _link_at_homes(seats, texts, similarity, work)
+        sketches = nodes.select("node", "size", "sketch")
+        at_homes = _screen(_home_visits(seats), sketches, similarity)
+        links = written(_compare(at_homes, texts, similarity), "home-links")
         open_postings = _open_postings(postings, seats, links, work)
         if not open_postings.isEmpty():
             members = _linkable_members(open_postings, texts, similarity, work)
-            visits = _block_visits(open_postings, members, block_texts, work)
-            links = links.union(_compare(visits, texts, similarity))
+            visits = _block_visits(open_postings, members, block_texts)
+            links = links.union(_compare(_screen(visits, sketches, similarity), texts, similarity))
 
         stars = connected_components(links, work)
         rooted = nodes.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -224,7 +234,7 @@ def _inverted_lists(nodes: DataFrame, similarity: Similarity, work: str) -> Data
 
 
 def _seat_at_homes(nodes: DataFrame, postings: DataFrame, block_texts: int, work: str) -> DataFrame:
-    """``node``, ``key``, ``size``, ``home`` and ``tile`` of each node that shares a list."""
+    """Each node that shares a list, with its ``tile``, its ``home`` and how large that is."""
     spark = nodes.sparkSession
     lists = postings.groupBy("value").agg(
         F.count("*").alias("length"), F.max(F.struct("typicality", "node"))["node"].alias("home")
@@ -247,7 +257,7 @@ def _seat_at_homes(nodes: DataFrame, postings: DataFrame, block_texts: int, work
 
     tile = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
     seats = spread_join(homed, homes, "home", "guests", by="node")
-    seats.select("node", "key", "size", "home", tile.alias("tile")).write.parquet(f"{work}/seats")
+    seats.withColumn("tile", tile).write.parquet(f"{work}/seats")
     return spark.read.parquet(f"{work}/seats")
 
 
@@ -267,15 +277,27 @@ def _fetch_texts(docs: DataFrame, seats: DataFrame, work: str) -> DataFrame:
     return docs.sparkSession.read.parquet(f"{work}/texts")
 
 
-def _link_at_homes(
-    seats: DataFrame, texts: DataFrame, similarity: Similarity, work: str
-) -> DataFrame:
-    """Compare within each tile. The home goes first, so it is the ``root`` of all linked to it."""
-    guests = seats.where(F.col("node") != F.col("home")).select("node", "tile", F.lit(1))
-    hosts = seats.select("home", "tile", F.lit(0)).distinct()
-    visits = guests.union(hosts).toDF("node", "tile", "turn").withColumn("label", F.col("node"))
-    _compare(visits, texts, similarity).write.parquet(f"{work}/home-links")
-    return seats.sparkSession.read.parquet(f"{work}/home-links")
+def _home_visits(seats: DataFrame) -> DataFrame:
+    """The ``VISIT`` rows of the homes' tiles. The home goes first, so it is its partners' root."""
+    guests = seats.where(F.col("node") != F.col("home")).select("tile", "node", F.lit(1))
+    hosts = seats.select("tile", "home", F.lit(0)).distinct()
+    visits = guests.union(hosts).toDF("tile", "node", "turn")
+    return visits.withColumns({"label": F.col("node"), "side": F.lit(0), "reach": F.lit(None)})
+
+
+def _screen(visits: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The visits with a partner whose sketch passes. Each group of partners is a new ``tile``."""
+    part, whole = similarity.ratio
+    schema = ", ".join(f"{name} long" for name in [*VISIT, "group"])
+    return (
+        visits.join(sketches.hint("merge"), "node")
+        .withColumn("reach", F.least("reach", F.floor(F.col("size") * whole / part)))
+        .repartition("tile")
+        .sortWithinPartitions("tile", "turn", "node")
+        .mapInArrow(partial(_screen_tiles, similarity=similarity), schema)
+        .withColumn("tile", F.xxhash64("tile", "group"))
+        .select(*VISIT)
+    )
 
 
 def _compare(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -289,22 +311,28 @@ def _compare(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _open_postings(postings: DataFrame, seats: DataFrame, links: DataFrame, work: str) -> DataFrame:
-    """The postings of the lists that homes did not decide. Connected nodes have one ``label``."""
+    """The postings of the lists that homes did not decide, with each list's ``largest`` home.
+
+    Connected nodes have one ``label``, and ``in_crowd`` if they fill more than a tile of a home.
+    """
     spark = postings.sparkSession
-    labelled = seats.join(links, "node", "left").select(
-        "node", "size", "home", "tile", F.coalesce("root", "node").alias("label")
-    )
+    labelled = seats.join(links, "node", "left").withColumn("label", F.coalesce("root", "node"))
+    labelled = labelled.drop("key", "root")
     postings.select("value", "node").join(labelled, "node").write.parquet(f"{work}/labelled")
     postings = spark.read.parquet(f"{work}/labelled")
 
     undecided = (F.min("label") != F.max("label")) & (F.min("tile") != F.max("tile"))
-    lists = postings.groupBy("value").agg(F.count("*").alias("length"), undecided.alias("open"))
+    lists = postings.groupBy("value").agg(
+        F.count("*").alias("length"),
+        undecided.alias("open"),
+        F.max(F.struct("guests", "home")).alias("largest"),
+    )
     lists.where(F.col("open")).write.parquet(f"{work}/open-lists")
     lists = spark.read.parquet(f"{work}/open-lists")
 
     still_open = spread_join(postings, lists, "value", "length", by="node")
-    still_open.select("value", "node", "size", "home", "label").write.parquet(f"{work}/open")
-    return spark.read.parquet(f"{work}/open")
+    in_crowd = ((F.col("label") == F.col("home")) & (F.col("blocks") > 1)).alias("in_crowd")
+    return written(still_open.select("value", "node", "size", "label", "largest", in_crowd), "open")
 
 
 def _linkable_members(
@@ -313,13 +341,15 @@ def _linkable_members(
     """The nodes of open lists that can still have a link, each with its ``reach`` and ``party``.
 
     A link takes an overlap of ``t / (1 + t)`` of both sizes together, and no overlap has a shingle
-    that only one node has. ``reach`` is the largest partner for which that leaves enough.
+    that only one node has. ``reach`` is the largest partner for which that leaves enough. A
+    party is a connected crowd, or else the nodes that are listed with one large home.
 
     These texts are much alike. So tasks first merge the shingles of each slice of them, and shuffle
     what is left as one array per bucket of hashes instead of a row per shingle.
     """
     spark = postings.sparkSession
-    postings.drop("value").distinct().write.parquet(f"{work}/open-nodes")
+    nodes = postings.groupBy("node", "size", "label", "in_crowd")
+    nodes.agg(F.max("largest")["home"].alias("region")).write.parquet(f"{work}/open-nodes")
     nodes = spark.read.parquet(f"{work}/open-nodes")
 
     shingles = nodes.agg(F.sum("size")).first()[0]
@@ -340,8 +370,8 @@ def _linkable_members(
     shared = F.col("size") - F.coalesce("own", F.lit(0))
     reach = F.floor(shared * (whole + part) / part) - F.col("size")
     party = F.struct(
-        "home",
-        (F.col("label") == F.col("home")).alias("settled"),
+        F.when(F.col("in_crowd"), F.col("label")).otherwise(F.col("region")).alias("name"),
+        "in_crowd",
         (reach >= F.col("size")).alias("close"),
     )
     members = (
@@ -353,53 +383,41 @@ def _linkable_members(
     return spark.read.parquet(f"{work}/members")
 
 
-def _block_visits(
-    postings: DataFrame, members: DataFrame, block_texts: int, work: str
-) -> DataFrame:
-    """Parties that share a list meet. Both are dealt into blocks, and two blocks make a ``tile``.
+def _block_visits(postings: DataFrame, members: DataFrame, block_texts: int) -> DataFrame:
+    """A ``VISIT`` of each member for each block that shares a list with it; two make a ``tile``.
 
-    A node's home comes from its longest list, so even a very long list has few parties.
+    A list's parties are ruled out as wholes before their blocks are spelled out. Lists on which a
+    party has the same blocks, as those of one passage do, count as one ``presence``.
     """
-    spark = postings.sparkSession
-    present = (
-        postings.select("value", "node")
-        .join(members, "node")
-        .groupBy("value", "party")
-        .agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
-    )
-    connected = (
-        F.col("party.settled")
-        & F.col("other.settled")
-        & (F.col("party.home") == F.col("other.home"))
-    )
-    meetings = (
-        present.select("value", "party")
-        .join(present.withColumnRenamed("party", "other"), "value")
-        .where(~connected)
-        .groupBy("party", "other")
-        .agg(F.min("least_size").alias("least_size"), F.max("most_reach").alias("most_reach"))
+    parties = written(members.groupBy("party").agg(_blocks_needed(block_texts)), "parties")
+    block = F.xxhash64("party", F.pmod(F.xxhash64("node"), "blocks"))
+    placed = salted_join(members, parties, ["party"], ["node"]).withColumn("block", block)
+    listed = written(postings.select("value", "node").join(placed, "node"), "listed")
+    presence = F.bit_xor("other_block").over(Window.partitionBy("value", "other"))
+    present = written(
+        listed.groupBy("value", F.col("party").alias("other"), F.col("block").alias("other_block"))
+        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+        .withColumn("presence", presence),
+        "present",
     )
-    meetings.write.parquet(f"{work}/meetings")
-    meetings = spark.read.parquet(f"{work}/meetings")
-
-    attending = salted_join(members, meetings, ["party"], ["node"]).where(
-        (F.col("size") <= F.col("most_reach")) & (F.col("reach") >= F.col("least_size"))
+    offers = present.groupBy("value", "other", "presence").agg(
+        F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
     )
-    attending.write.parquet(f"{work}/attending")
-    attending = spark.read.parquet(f"{work}/attending")
-
-    sides = attending.groupBy("party", "other").agg(_blocks_needed(block_texts))
-    facing = sides.toDF("other", "party", "other_blocks")
-    sides.join(facing, ["party", "other"]).write.parquet(f"{work}/sides")
-    sides = spark.read.parquet(f"{work}/sides")
-
-    here = F.xxhash64("party", F.pmod(F.xxhash64("node"), "blocks"))
-    there = F.xxhash64("other", "other_block")
+    connected = F.col("party.in_crowd") & F.col("other.in_crowd")
+    connected &= F.col("party.name") == F.col("other.name")
+    fitting = (F.col("size") <= F.col("most_reach")) & (F.col("reach") >= F.col("least_size"))
+    wanted = salted_join(listed, offers, ["value"], ["node"]).where(fitting & ~connected)
+    wanted = wanted.select("node", "label", "reach", "block", "presence").distinct()
+
+    here, there = F.col("block"), F.col("other_block")
+    blocks = present.select("presence", "other_block").distinct()
     return (
-        salted_join(attending, sides, ["party", "other"], ["node"])
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        salted_join(written(wanted, "wanted"), blocks, ["presence"], ["node"])
         .withColumn("tile", F.xxhash64(F.least(here, there), F.greatest(here, there)))
-        .select("node", "tile", "label", F.col("party.settled").cast("int").alias("turn"))
+        .withColumn("side", F.when(here < there, -1).when(here > there, 1).otherwise(0))
+        .withColumn("turn", F.col("side"))
+        .select(*VISIT, "reach")
+        .distinct()
     )
 
 
@@ -480,21 +498,70 @@ def sketch_texts(texts: pa.Array, similarity: Similarity) -> pa.Array:
     )
 
 
+def _screen_tiles(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """The ``VISIT`` rows that have a candidate partner in their tile, with the pair's ``group``."""
+
+    def visitors() -> Iterator[tuple]:
+        for batch in batches:
+            values, offsets = from_lists(batch["sketch"])
+            columns = (batch[name].to_numpy().tolist() for name in [*VISIT, "size", "reach"])
+            yield from zip(*columns, np.split(values, offsets[1:-1]))
+
+    def survivors() -> Iterator[tuple]:
+        for _, rows in groupby(visitors(), itemgetter(0)):
+            rows = list(rows)
+            _, _, labels, _, sides, sizes, reaches, sketches = zip(*rows)
+            facts = map(np.array, (labels, sides, sizes, reaches))
+            groups = _candidate_groups(*facts, list(sketches), similarity)
+            for row in np.flatnonzero(np.bincount(groups)[groups] > 1).tolist():
+                yield *rows[row][: len(VISIT)], groups[row]
+
+    found = survivors()
+    while some := list(islice(found, LINKS_PER_BATCH)):
+        yield pa.record_batch(list(np.array(some, np.int64).T), [*VISIT, "group"])
+
+
+def _candidate_groups(
+    labels: np.ndarray,
+    sides: np.ndarray,
+    sizes: np.ndarray,
+    reaches: np.ndarray,
+    sketches: list[np.ndarray],
+    similarity: Similarity,
+) -> np.ndarray:
+    """A number for each visitor, which two share if their sketches pass all filters."""
+    tile, groups = Tile(sketches, similarity.sketch_size), np.arange(len(sketches))
+    for row in np.flatnonzero(sides[:-1] <= 0).tolist():
+        is_open = (groups != groups[row]) & (labels != labels[row]) & (sides == -sides[row])
+        is_open &= (sizes <= reaches[row]) & (reaches >= sizes[row])
+        others = row + np.flatnonzero(is_open[row:])
+        if len(others):
+            tile.focus(row)
+            shares = tile.shared_counts()[others] / len(sketches[row])
+            others = others[shares >= similarity.least_estimate]
+        if len(others):
+            partners = others[tile.estimates(others) >= similarity.least_estimate]
+            groups[np.isin(groups, groups[partners])] = groups[row]
+    return groups
+
+
 def _link_tiles(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
     """Links that span the near copies within each ``tile`` of rows sorted by tile."""
 
-    def visitors() -> Iterator[tuple[int, int, np.ndarray]]:
+    def visitors() -> Iterator[tuple]:
         for batch in batches:
             parts = (shingle_sets(t, similarity.shingle_words) for t in slices_of(batch["text"]))
             sets = (one for values, offsets in parts for one in np.split(values, offsets[1:-1]))
-            yield from zip(batch["tile"].to_pylist(), batch["label"].to_pylist(), sets)
+            yield from zip(*(batch[name].to_pylist() for name in ("tile", "label", "side")), sets)
 
     def links() -> Iterator[tuple[int, int]]:
         for _, rows in groupby(visitors(), itemgetter(0)):
-            _, labels, sets = zip(*rows)
-            yield from _span_tile(list(labels), list(sets), similarity)
+            _, labels, sides, sets = zip(*rows)
+            yield from _span_tile(list(labels), np.array(sides), list(sets), similarity)
 
     found = links()
     while some := list(islice(found, LINKS_PER_BATCH)):
@@ -503,7 +570,7 @@ def _link_tiles(
 
 
 def _span_tile(
-    labels: list[int], sets: list[np.ndarray], similarity: Similarity
+    labels: list[int], sides: np.ndarray, sets: list[np.ndarray], similarity: Similarity
 ) -> set[tuple[int, int]]:
     """Filter by the union sketch, verify on the full sets, and link each label to its first.
 
@@ -515,7 +582,7 @@ def _span_tile(
     _, firsts, inverse = np.unique(labels, return_index=True, return_inverse=True)
     roots = firsts[inverse]
     for row in range(len(sets) - 1):
-        others = row + 1 + np.flatnonzero(roots[row + 1 :] != roots[row])
+        others = row + np.flatnonzero((roots[row:] != roots[row]) & (sides[row:] == -sides[row]))
         if len(others):
             tile.focus(row)
             others = others[tile.estimates(others) >= similarity.least_estimate]
@@ -548,6 +615,17 @@ class Tile:
         self._focused = self._ids[self._starts[row] :][: self._sizes[row]]
         self._places[self._focused] = np.arange(len(self._focused))
 
+    def shared_counts(self) -> np.ndarray:
+        """How many values each set shares with the one in focus, counted from inverted lists."""
+        holders, offsets = self._inverted
+        starts, ends = offsets[self._focused], offsets[self._focused + 1]
+        return np.bincount(holders[ranges(starts, ends - starts)], minlength=len(self._sizes))
+
+    @cached_property
+    def _inverted(self) -> tuple[np.ndarray, np.ndarray]:
+        holders = np.repeat(np.arange(len(self._sizes)), self._sizes)
+        return holders[np.argsort(self._ids)], offsets_of(np.bincount(self._ids))
+
     def estimates(self, others: np.ndarray) -> np.ndarray:
         """The share of the union's bottom-k sketch that lies in both sketches."""
         k = len(self._columns)

@@ -46,6 +46,7 @@ def test_a_tile_estimates_from_the_union_sketch_and_verifies_on_full_sets(first,
     tile.focus(0)
     sketch = set(sorted(first | second)[:8])
     assert tile.estimates(np.array([1])) == len(sketch & first & second) / len(sketch)
+    assert tile.shared_counts().tolist() == [len(first), len(first & second)]
     assert tile.overlaps(np.array([1])) == (len(first & second), len(first | second))
 
 
@@ -88,6 +89,37 @@ def test_hot_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(sent) < 1000
 
 
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_texts_of_stock_passages_are_told_apart_by_their_sketches(spark, monkeypatch, count):
+    """Each text shares a passage with a quarter of the others, and twenty have a close variant."""
+    lots, passages = random.Random(count), [numbered(100 * n, 25) for n in range(200)]
+    recipes = [lots.sample(range(200), 8) for _ in range(count)]
+    recipes += [recipes[n][::-1] if n % 2 else [*recipes[n][:7], n] for n in range(20)]
+    texts = [" ".join(passages[n] for n in recipe) for recipe in recipes]
+    sent, verified = [], spark.sparkContext.accumulator(0)
+    compare, overlaps = near_dedup._compare, Tile.overlaps
+
+    class CountingTile(Tile):
+        def overlaps(self, others):
+            verified.add(len(others))
+            return overlaps(self, others)
+
+    def counting(visits, *rest):
+        sent.append(visits.count())
+        return compare(visits, *rest)
+
+    monkeypatch.setattr(near_dedup, "_compare", counting)
+    monkeypatch.setattr(near_dedup, "Tile", CountingTile)
+    marked = mark_near_duplicates(frame(spark, documents(texts))).orderBy("doc_id").collect()
+    assert sum(sent) < count / 4 and verified.value < count / 4
+
+    holds, sets = np.eye(200)[recipes].sum(axis=1), list(map(models.shingles, texts))
+    close = np.argwhere(np.triu(holds @ holds.T, 1) >= 3).tolist()
+    links = [(a, b) for a, b in close if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert len(links) >= 8
+    assert [row.component_id for row in marked] == [*map(min, models.components(len(texts), links))]
+
+
 def test_one_odd_row_of_each_component_stays(spark):
     kept = rows_of(drop_near_duplicates(frame(spark, odd_documents())))
     assert_others_kept(kept)
