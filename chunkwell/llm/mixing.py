@@ -18,12 +18,11 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.llm.skew import with_offsets
-from chunkwell.llm.texts import per_text, ranges, row_sums, scramble
+from chunkwell.llm.texts import ranges, scramble
 from chunkwell.session import new_folder
 
 Source = str | None
@@ -31,7 +30,8 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, floa
 
 MAX_SOURCES = 100_000
 SLOTS_PER_TASK = 1 << 20
-SPACED_WORD = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
+WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = WORD + r"[\x20\x09-\x0D]*"
 STREAM = pa.schema(
     {"source": pa.string(), "stream": pa.int64(), "source_size": pa.int64(), "target": pa.float64()}
 )
@@ -74,7 +74,7 @@ def mix_sources(
     sized = docs.select(
         _row_key(),
         F.col("source").cast("string").alias("origin"),
-        per_text(_count_words, "long").alias("size"),
+        F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size"),
     )
     sized.write.parquet(f"{work}/sizes")
     sized = spark.read.parquet(f"{work}/sizes")
@@ -145,15 +145,35 @@ class Mix:
             .fillna(0, "taken")
         )
 
-    def documents(self) -> DataFrame:
-        """The input's rows, once for each epoch that takes words from them.
+    def documents(self, placed: bool = False) -> DataFrame:
+        """The input's rows, once for each unbroken run of words that an epoch takes from them.
 
-        A document taken whole keeps its text. Any other is cut down to the words taken.
+        A document taken whole keeps its text, and any other text is a substring of its source.
+        With ``placed``, a row also has its ``epoch`` and the ``shard`` and ``slot`` it begins in.
         """
-        excerpt = F.array_join(F.transform(_piece_texts(), lambda piece: piece["text"]), "")
-        text = F.when(F.col("taken") == F.col("size"), F.col("row.text")).otherwise(excerpt)
-        rows = self._with_texts("epoch").withColumn("row", F.col("row").withField("text", text))
-        return rows.select("row.*")
+        ends = F.transform("pieces", lambda piece: piece["start"] + piece["length"])
+        opens_run = F.filter(
+            "pieces", lambda piece, at: ~piece["start"].eqNullSafe(F.get("ends", at - 1))
+        )
+        runs = F.zip_with(
+            opens_run,
+            F.array_except("ends", "pieces.start"),
+            lambda piece, end: piece.withField("length", end - piece["start"]),
+        )
+        is_whole = F.col("taken") == F.col("size")
+        whole = F.col("pieces")[0].dropFields("start", "length")
+        whole = whole.withField("text", F.col("row.text"))
+        row = F.col("row")
+        for name in ("text", "epoch", "shard", "slot") if placed else ("text",):
+            row = row.withField(name, F.col(name))
+        return (
+            self._with_texts("epoch")
+            .withColumn("ends", ends)
+            .withColumn("pieces", runs)
+            .select("*", F.inline(F.when(is_whole, F.array(whole)).otherwise(_piece_texts())))
+            .select(row.alias("row"))
+            .select("row.*")
+        )
 
     def blocks(self) -> DataFrame:
         """Per slot: ``shard``, ``slot``, ``source``, and the ``doc_ids`` and ``texts`` in it."""
@@ -183,12 +203,6 @@ def _row_key() -> Column:
     return F.struct("doc_id", content.alias("content")).alias("key")
 
 
-def _count_words(texts: pa.Array) -> pa.Array:
-    parts = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
-    return pa.array(row_sums(is_word, parts.offsets.to_numpy()))
-
-
 def _piece_texts() -> Column:
     """``shard``, ``slot`` and ``text`` of a document's pieces; the text is split just once."""
 
@@ -249,16 +263,16 @@ class Schedule:
     def counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Per stream, the slots it fills in all earlier shards and in this one.
 
-        A multinomial draw splits the slots between the two halves of the shards, another splits the
-        half that holds this shard, and so on. Counts vary as those of independent draws do, yet
-        they add up to the quotas.
+        The shards' counts are independent multinomial draws, given that they add up to the quotas.
+        Under that condition the first half of the shards holds a uniform subset of all slots. So
+        one draw splits the slots between the halves, another splits this shard's half, and so on.
         """
         low, high, inside = 0, self.shards, self.draws
         earlier = np.zeros_like(inside)
         while high - low > 1:
             middle = (low + high) // 2
             random = np.random.default_rng([self.seed, low, high])
-            first_half = _multinomial(random, (middle - low) * self.shard_blocks, inside)
+            first_half = _random_subset(random, (middle - low) * self.shard_blocks, inside)
             if shard < middle:
                 high, inside = middle, first_half
             else:
@@ -298,12 +312,16 @@ class Schedule:
         return -(-words // self.block_words)
 
 
-def _multinomial(random: np.random.Generator, slots: int, available: np.ndarray) -> np.ndarray:
-    """Deal ``slots`` in proportion to what is ``available``, and deal any excess again."""
+def _random_subset(random: np.random.Generator, slots: int, available: np.ndarray) -> np.ndarray:
+    """How many of each stream's ``available`` slots a uniform choice of ``slots`` of them holds.
+
+    Independent binomial draws give a uniform subset of about that size, and further ones add or
+    remove the difference. Unlike NumPy's hypergeometric draw, this works for any number of slots.
+    """
     counts = np.zeros_like(available)
     while missing := slots - counts.sum():
-        room = available - counts
-        counts += np.minimum(random.multinomial(missing, room / room.sum()), room)
+        pool = available - counts if missing > 0 else counts
+        counts = counts + np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
     return counts
 
 

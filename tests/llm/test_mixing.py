@@ -1,6 +1,8 @@
 from collections import Counter
+from itertools import groupby, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -55,7 +57,10 @@ def test_shard_counts_vary_like_multinomial_draws_and_meet_the_quotas():
     assert counts.sum(axis=0).tolist() == quotas.tolist()
     assert counts.sum(axis=1).tolist() == [100] * 800 + [30]
     assert (earlier == counts.cumsum(axis=0) - counts).all()
-    assert 0.7 < counts[:-1, 0].var() / (100 * 5 / 8 * 3 / 8) < 2.6
+    assert 0.85 < counts[:-1, 0].var() / (100 * 5 / 8 * 3 / 8) < 1.15
+
+    vast = Schedule(quotas * 10**6, quotas * 10**6, block_words=1, shard_blocks=100, seed=3)
+    assert [part.sum() for part in vast.counts(123_456_789)] == [12_345_678_900, 100]
 
 
 def test_blocks_and_documents_hold_exactly_the_words_taken(spark, no_broadcast):
@@ -77,6 +82,31 @@ def test_blocks_and_documents_hold_exactly_the_words_taken(spark, no_broadcast):
     assert_others_kept(mixed)
 
 
+def test_runs_are_those_of_replaying_the_slots_word_by_word(spark):
+    texts = [" ".join(f"{n}:{place}" for place in range(n * 11 % 90)) for n in range(40)]
+    mix = mix_sources(frame(spark, documents(texts)), {"web": 1}, 1.4, 2, 8, 16)
+    layout = sorted(mix.layout.collect(), key=lambda row: row.offset)
+    stream = [word for row in layout for word in texts[row.key.doc_id].split()]
+    schedule = Schedule(np.array([len(stream)]), np.array([round(1.4 * len(stream))]), 8, 16, 0)
+    places = {
+        (slot["epoch"], word): (slot["shard"], slot["slot"])
+        for slots in schedule.slots([pa.record_batch({"id": range(schedule.shards)})])
+        for slot in slots.to_pylist()
+        for word in stream[8 * slot["block"] :][: slot["words"]]
+    }
+    expected = []
+    for epoch, text in product((0, 1), texts):
+        for is_taken, run in groupby(text.split(), lambda word: (epoch, word) in places):
+            if is_taken and (words := list(run)):
+                expected.append((" ".join(words), epoch, *places[epoch, words[0]]))
+
+    runs = mix.documents(placed=True).collect()
+    assert sorted((r.text.rstrip(), r.epoch, r.shard, r.slot) for r in runs) == sorted(expected)
+    assert all(run.text in texts[run.doc_id] for run in runs) and len(runs) > 2 * len(texts)
+    taken = Counter(int(word.split(":")[0]) for _, word in places)
+    assert +Counter({row.doc_id: row.taken for row in mix.usage().collect()}) == taken
+
+
 def test_odd_rows_mix_alike_in_any_partitioning(spark, no_broadcast):
     rows = odd_documents() + documents([" "], source="wordless")
     docs, weights = frame(spark, rows), repeating_weights(5, 2, 1)
