@@ -12,7 +12,6 @@ exactly that of packing the groups one by one.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -26,7 +25,6 @@ from chunkwell.session import new_folder
 Histogram = Sequence[tuple[int, int]]
 Bin = tuple[int, int]
 
-CAPACITY_STEPS = 10_000
 PARTS_PER_GROUP = 1 << 16
 GROUPS_PER_BLOCK = 1 << 10
 RUN = pa.schema({"size": pa.int64(), "first": pa.int64(), "last": pa.int64(), "shard": pa.int32()})
@@ -128,44 +126,31 @@ class Run(NamedTuple):
     shard: int
 
 
-def pack(histogram: Histogram, capacity: int) -> list[Run]:
+def pack(histogram: Histogram, capacity: int, bins: int | None = None) -> list[Run]:
     """Place ``count`` items of each ``size``, largest first, in the tightest bin that has room.
 
     A new bin is opened only when none has. Ties go to the lowest bin, and an item above the
-    capacity gets a bin of its own.
+    capacity gets a bin of its own. Once all ``bins`` are open, such an item goes to the emptiest.
     """
     runs, tree, opened = [], None, 0
     for size, count in sorted(histogram, reverse=True):
         placed = 0
         while placed < count:
-            tree, found = _pop_tightest(tree, size)
+            wanted = min(size, _most_room(tree)) if opened == bins else size
+            tree, found = _pop_tightest(tree, wanted)
             room, shard = found or (capacity, opened)
             opened += found is None
             taken = min(max(room // size, 1), count - placed)
             runs.append(Run(size, placed, placed + taken - 1, shard))
             placed += taken
-            if room > taken * size:
+            if bins or room > taken * size:
                 tree = _insert(tree, (room - taken * size, shard))
     return runs
 
 
 def pack_evenly(histogram: Histogram, bins: int) -> list[Run]:
-    """Pack into at most ``bins`` bins of about the least capacity that allows it.
-
-    The search starts at an even share and moves in steps of a ten-thousandth of it.
-    """
-    share = _even_share(histogram, bins)
-    step = max(share // CAPACITY_STEPS, 1)
-    tried: dict[int, list[Run]] = {}
-
-    def fits(steps: int) -> bool:
-        tried[steps] = pack(histogram, share + steps * step)
-        return all(run.shard < bins for run in tried[steps])
-
-    low = high = 0
-    while not fits(high):
-        low, high = high + 1, 2 * high + 1
-    return tried[bisect_left(range(high), True, low, key=fits)]
+    """Pack into at most ``bins`` bins whose capacity is an even share."""
+    return pack(histogram, _even_share(histogram, bins), bins)
 
 
 def _even_share(histogram: Histogram, bins: int) -> int:
@@ -195,6 +180,10 @@ def _insert(tree: Tree | None, new: Bin) -> Tree:
     return _balanced(tree.bin, tree.left, _insert(tree.right, new))
 
 
+def _most_room(tree: Tree) -> int:
+    return _most_room(tree.right) if tree.right else tree.bin[0]
+
+
 def _pop_tightest(tree: Tree | None, size: int) -> tuple[Tree | None, Bin | None]:
     """The tree without the first bin that has room for ``size``, and that bin."""
     if tree is None:

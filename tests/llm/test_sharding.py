@@ -41,6 +41,12 @@ def test_even_packing_keeps_to_its_bins(sizes, bins):
     assert all(load <= sum(sizes) / bins + max(sizes) for load in loads)
 
 
+@pytest.mark.parametrize("groups", [8, 17, 49, 1003])
+def test_equal_groups_fill_shards_at_most_one_apart(groups):
+    counts = list(map(len, bins_of(sharding.pack_evenly([(10, groups)], 8))))
+    assert len(counts) == 8 and max(counts) - min(counts) <= 1
+
+
 def test_the_tree_stays_balanced():
     tree = None
     for room in range(2000):
