@@ -52,7 +52,7 @@ from chunkwell.llm.texts import (
     split_words,
     utf8_of,
 )
-from chunkwell.session import new_folder
+from chunkwell.session import new_folder, written
 from chunkwell.sources.filesystem import Location
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -115,8 +115,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_codec(
     docs: DataFrame, tokenizer_path: str | None = None, lexicon_words: int = LEXICON_WORDS
 ) -> Codec:
-    """Compile the ``lexicon_words`` most frequent repeated words of all ``docs``.
+    """Compile up to ``lexicon_words`` of the most frequent repeated words of all ``docs``.
 
+    Words of equal frequency are taken all or not at all; the ids do not depend on that.
     The tokenizer is by default ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names.
     """
     spark = docs.sparkSession
@@ -124,22 +125,25 @@ def build_codec(
     with open(path, encoding="utf-8") as definition:
         vocabulary = Vocabulary(definition.read())
 
-    frequent = (
+    counts = written(
         docs.where(F.col("text").isNotNull())
         .select(F.make_valid_utf8("text").alias("text"))
         .mapInArrow(partial(_count_words, split=vocabulary.split_words), "word string, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") > 1)
-        .orderBy(F.desc("n"), "word")
-        .limit(lexicon_words)
+        .where(F.col("n") > 1),
+        "word-counts",
     )
+    # Distinct counts add up to at most the corpus, so there are fewer than sqrt(2 * words).
+    histogram = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    too_rare = histogram["n"].to_numpy()[histogram["count"].to_numpy().cumsum() > lexicon_words]
+    frequent = counts.where(F.col("n") > int(too_rare.max(initial=0)))
     words = frequent.toArrow()["word"].combine_chunks().sort()
     spellings, ids = words.cast(pa.binary()).to_pylist(), _merge(words, vocabulary).to_pylist()
 
     lexicon = Location(spark, f"{new_folder(spark, 'lexicon')}.fst")
     lexicon.write_bytes(compile_lexicon(zip(spellings, map(tuple, ids))).to_bytes())
-    spark.sparkContext.addFile(lexicon.qualified())
+    spark.sparkContext.addFile(lexicon.uri())
     return Codec(vocabulary, lexicon.qualified().rpartition("/")[2])
 
 

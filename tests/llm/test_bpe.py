@@ -21,6 +21,7 @@ from chunkwell.llm.bpe import (
     token_round_trip,
 )
 from chunkwell.llm.texts import as_lists, utf8_of
+from chunkwell.session import SCRATCH_PROPERTY
 from tests.llm.corpus import assert_others_kept, documents, frame, odd_documents, prose, words_of
 from tests.support import rows_of
 
@@ -186,3 +187,13 @@ def test_query(spark, sample, library):
         for ids in ids_by(library, [row["text"]])
     }
     assert {r[0]: r[1:] for r in token_round_trip(spark, sample.path).collect()} == expected
+
+
+def test_the_shared_folder_may_have_a_space_in_its_path(spark, tmp_path):
+    docs = frame(spark, documents(["a b a b c"]))
+    expected = encode_documents(docs, build_codec(docs)).first().token_ids
+    spark.sparkContext.setLocalProperty(SCRATCH_PROPERTY, str(tmp_path / "with space"))
+    try:
+        assert encode_documents(docs, build_codec(docs)).first().token_ids == expected
+    finally:
+        spark.sparkContext.setLocalProperty(SCRATCH_PROPERTY, None)
