@@ -17,12 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkwell.session import new_folder
+from chunkwell.session import measured, written
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 COUNTERS = 1024
 MAX_COUNTERS = 10_000
 MAX_SUMMARIES = 2048
+# A loser is an id and a hash.
+MAX_BROADCAST_LOSERS = 1 << 19
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,22 +39,8 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
     The texts are read once and never shuffled. No row of a frequent text is shuffled either, even
     if it is one row repeated: a serial number in each claim decides such ties.
     """
-    spark = docs.sparkSession
-    work = new_folder(spark, "exact-duplicates")
-    digest, claim = _digest_and_claim()
-    claim = claim.withField("serial", F.monotonically_increasing_id()).alias("claim")
-    docs.select(digest, claim).write.parquet(f"{work}/digests")
-    digests = spark.read.parquet(f"{work}/digests")
-    frequent_winners(digests, counters).coalesce(1).write.parquet(f"{work}/winners")
-    winners = spark.read.parquet(f"{work}/winners")
-
-    rows = digests.join(F.broadcast(winners), "digest", "left")
-    settled = rows.where(F.col("winner").isNotNull())
-    group = Window.partitionBy("digest")
-    shuffled = rows.where(F.col("winner").isNull()).withColumns(
-        {"winner": F.min("claim").over(group), "copies": F.count("*").over(group)}
-    )
-    return settled.unionByName(shuffled).select(
+    judged, _ = _judged(docs, counters)
+    return judged.select(
         F.col("claim.doc_id").alias("doc_id"),
         F.col("winner.doc_id").alias("keep_id"),
         F.col("copies").alias("group_size"),
@@ -62,28 +50,56 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The rows that stay, with all their columns. Losing copies of frequent texts never move."""
-    spark = docs.sparkSession
-    work = new_folder(spark, "exact-duplicates")
-    docs.select(*_digest_and_claim()).write.parquet(f"{work}/digests")
-    digests = spark.read.parquet(f"{work}/digests")
-    frequent_winners(digests, counters).coalesce(1).write.parquet(f"{work}/winners")
-    winners = F.broadcast(spark.read.parquet(f"{work}/winners"))
+    """The rows that stay, with all their columns.
 
-    has_winning_claim = F.col("claim") == F.col("winner")
-    contenders = (
-        docs.select(F.struct("*").alias("row"), *_digest_and_claim())
-        .join(winners, "digest", "left")
-        .where(F.col("winner").isNull() | has_winning_claim)
+    Up to ``MAX_BROADCAST_LOSERS`` rows are dropped where they lie, and no text moves. With more, or
+    if a row that stays is repeated, the texts are shuffled, but never losers of frequent ones.
+    """
+    key = F.struct("doc_id", F.xxhash64(F.col("text").isNull(), "text").alias("content"))
+    judged, winners = _judged(docs, counters, key.alias("key"))
+    stays = F.col("claim") == F.col("winner")
+    losers, seen = measured(
+        judged.where(F.col("copies") > 1)
+        .groupBy("key")
+        .agg(F.bool_and(stays).alias("all_stay"), F.bool_or(stays).alias("one_stays"))
+        .where(~F.col("all_stay")),
+        "losers",
+        count=F.count("*"),
+        is_ambiguous=F.max("one_stays"),
     )
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), *_digest_and_claim())
+    if seen["count"] <= MAX_BROADCAST_LOSERS and not seen["is_ambiguous"]:
+        return rows.join(F.broadcast(losers), "key", "left_anti").select("row.*")
+
+    unnumbered = {name: F.col(name).dropFields("serial") for name in ("claim", "winner")}
+    winners = F.broadcast(winners.withColumn("winner", unnumbered["winner"]))
+    has_winning_claim = F.col("claim") == F.col("winner")
+    contenders = rows.join(winners, "digest", "left").where(F.isnull("winner") | has_winning_claim)
     # Left alone, Spark keeps one row per digest in each task before the window's shuffle. That
     # sorts whole texts once more, and pays only if a winning row is itself repeated many times.
-    if digests.join(winners, "digest").where(has_winning_claim).count() <= counters:
+    is_frequent = F.col("is_frequent")
+    if judged.withColumns(unnumbered).where(is_frequent & has_winning_claim).count() <= counters:
         contenders = contenders.repartition("digest")
     place = F.row_number().over(Window.partitionBy("digest").orderBy("claim"))
     return contenders.withColumn("place", place).where(F.col("place") == 1).select("row.*")
 
 
+def _judged(docs: DataFrame, counters: int, *carried: Column) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``digest`` and ``claim`` with its group's ``winner``, and the frequent winners."""
+    digest, claim = _digest_and_claim()
+    claim = claim.withField("serial", F.monotonically_increasing_id()).alias("claim")
+    digests = written(docs.select(digest, claim, *carried), "digests")
+    winners = written(frequent_winners(digests, counters).coalesce(1), "winners")
+
+    rows = digests.join(F.broadcast(winners), "digest", "left")
+    rows = rows.withColumn("is_frequent", F.isnotnull("winner"))
+    group = Window.partitionBy("digest")
+    shuffled = rows.where(~F.col("is_frequent")).withColumns(
+        {"winner": F.min("claim").over(group), "copies": F.count("*").over(group)}
+    )
+    return rows.where(F.col("is_frequent")).unionByName(shuffled), winners
+
+
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
     """``digest``, ``winner`` and ``copies`` of the repeated digests above ``1 / counters`` of all.
 

@@ -75,3 +75,11 @@ def test_one_row_repeated_for_a_third_of_the_table_is_thinned_before_the_shuffle
     kept = drop_exact_duplicates(docs, 8)
     assert "row_number(), 1, Partial" in plan_of(kept)
     assert sorted(row["doc_id"] for row in rows_of(kept)) == [*range(200), 500]
+
+
+@pytest.mark.parametrize("bound", [10, 1000])
+def test_no_text_moves_while_the_losers_fit_a_broadcast(spark, no_broadcast, monkeypatch, bound):
+    monkeypatch.setattr("chunkwell.llm.exact_dedup.MAX_BROADCAST_LOSERS", bound)
+    kept = drop_exact_duplicates(frame(spark, ROWS[:250] + HOT + documents(["", None], 500)), 8)
+    assert ("hashpartitioning" in plan_of(kept)) == (bound == 10)
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == [*range(0, 250, 2), 500, 1002]
