@@ -3,6 +3,9 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and all
 but the last return the columns of ``documents``. Each result is written to the shared folder and
 read back, so no stage is computed twice and a lost executor costs only its running tasks.
+
+Every stage reads a text whole, however long it is, and gives an empty result for an empty table.
+Extra columns pass through whatever their names, except those that a stage says it sets.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from chunkwell.llm.near_dedup import drop_near_duplicates
 from chunkwell.llm.quality import drop_low_quality, fit_line_labeller
 from chunkwell.llm.training import is_held_out
 from chunkwell.session import new_folder
+from chunkwell.sources.filesystem import Location
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +30,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that differ in white space only, and so one of repeated rows."""
+    """Keep one of the texts that differ in white space only, and so one of repeated rows.
+
+    The longest stays, and then the one with the smallest id. Null and blank texts are all equal.
+    """
     return drop_exact_duplicates(docs)
 
 
@@ -36,17 +43,17 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each time that the mix reads a document, cut to the words read; none if wordless.
+    """A row for each unbroken run of words that the mix reads; none for a text without words.
 
     The mix has 150% of all words. The sorted sources weigh 5, 2 and 1 in turn, and none is read
-    more than twice.
+    more than twice. ``n_chars`` is set to the length of the run.
     """
     mixed = mix_sources(docs, repeating_weights(5, 2, 1), ratio=1.5, max_epochs=2).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``. A null text has no tokens."""
+    """Drop each text and set its ``token_ids`` and ``n_tokens``. A null text has no tokens."""
     encoded = encode_documents(docs, build_codec(docs)).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -61,10 +68,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. An empty table gives an empty result."""
-    folder = new_folder(spark, "pipeline")
+    """Apply all stages to ``documents``. A stage's result is removed once the next is written."""
+    folder, spent = new_folder(spark, "pipeline"), None
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if spent:
+            spent.remove()
+        spent = Location(spark, f"{folder}/{name}")
     return docs
