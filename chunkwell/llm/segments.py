@@ -1,8 +1,8 @@
 """Every segment of a text that could be an entity, with hashed features, all in arrays.
 
 A token is a run of letters and digits, or one other character that is not a space. A segment is up
-to ``MAX_TOKENS`` tokens and ``MAX_CHARACTERS`` of one line, with up to ``MAX_GAPS`` spaces. It opens
-with a run, a plus or a bracket, and closes with a run.
+to ``MAX_TOKENS`` tokens and ``MAX_CHARACTERS`` of one line, with up to ``MAX_GAPS`` spaces. It
+opens with a run, a plus or a bracket, and closes with a run.
 
 Features of a whole segment are differences of prefix sums, so each costs the same however long the
 segment is. They are its exact sequence of shapes, with and without lengths, its symbols, its counts

@@ -4,10 +4,9 @@ A text is read in overlapping windows of words that cover all of it, and scores
 window does. One abusive passage at the end of a long page therefore counts in full. Labels are
 given for whole documents, so training too looks for the worst window of each and learns from that.
 
-A word's input is its own embedding beside those of its character n-grams. A few hundred labels
-cannot teach embeddings from random values. So the first coordinate of each starts as the log-ratio
-of its frequency in the two classes, where chance cannot explain that ratio (after Wang and Manning,
-ACL 2012), and training goes on from there.
+A word's input is its own embedding beside the mean of those of its character n-grams. All words and
+n-grams are hashed into two tables, which learn by plain gradient descent. A row then moves as often
+as it is seen, so the many rare words of a toxic text stay harmless.
 
 The network's arrays run over steps, then features, then windows, so that every operation of a step
 works on long contiguous rows.
@@ -30,10 +29,12 @@ from pyspark.sql import functions as F
 from chunkwell.llm.near_dedup import Similarity, sketch_texts
 from chunkwell.llm.texts import (
     Words,
+    from_lists,
     offsets_of,
     owners_of,
     per_text,
     ranges,
+    scramble,
     slices_of,
     split_words,
 )
@@ -47,18 +48,21 @@ WINDOW_WORDS = 128
 STRIDE_WORDS = 96
 WINDOWS_AT_ONCE = 1024
 HIDDEN = 8
+STEPS = 150
 CLEAN_PER_STEP, TOXIC_PER_STEP = 24, 8
-NETWORK_RATE, TABLE_RATE = 0.03, 0.001
+NETWORK_RATE = 0.03
+# The rates of the embeddings with and without a head start.
+TABLE_RATE, COLD_TABLE_RATE = 3, 15
 WARM_UP_SHARE = 0.4
 WORD_DROPOUT = 0.3
-NOVELTY = Similarity(sketch_size=32)
+INPUT_NOISE = 0.03
+GRAM_PACE = 4
 
 PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…"
 GRAM_LENGTHS = (4, 5, 7)
 GRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-TABLE_ROWS = 4096
+TABLE_ROWS = 1 << 18
 WIDTH = 4
-INITIAL_SPREAD = 0.02
 # The log-likelihood ratio above which a difference between the classes is taken for real.
 SIGNIFICANCE = 10.0
 
@@ -77,24 +81,33 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_rows: int = 4000,
     max_bytes: int = 16 << 20,
-    steps: int = 120,
+    steps: int = STEPS,
     seed: int = 0,
+    table_rows: int = TABLE_ROWS,
+    head_start: bool = True,
 ) -> ToxicityModel:
     """Train on at most ``max_rows`` whole texts and ``max_bytes``, half with each label ``toxic``.
 
-    Null labels and texts without words are left out. If only one class or none remains, the model
-    gives every text that class, or 0.
+    Null labels and texts without words are left out. Every other sampled text takes part, and near
+    copies share one text's weight. If only one class or none remains, the model gives every text
+    that class, or 0. Words and n-grams are each hashed into ``table_rows`` embeddings.
+
+    A few dozen toxic texts cannot teach embeddings from zero. With ``head_start`` the first
+    coordinate of each begins as the log-ratio of its frequency in the two classes, where chance
+    cannot explain that ratio (after Wang and Manning, ACL 2012). Without it, take more ``steps``.
     """
     verdicts = labels.select("doc_id", (F.col("toxic") != 0).alias("label"))
     sample = labelled_sample(docs, verdicts, max_rows, max_bytes)
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, seed)
+    texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    return train(texts, toxic, steps, seed, table_rows, head_start)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
-    A null, empty or blank text scores 0. Only ``text`` is read, so repeated rows get equal results;
-    an empty table gives an empty one.
+    A null, empty or blank text scores 0, and one of any length is read to its end. Windows that tie
+    for the worst give the same score, so it does not matter which wins. Only ``text`` is read, so
+    repeated rows get equal results; an empty table gives an empty one.
     """
     scored = docs.withColumn("score", per_text(model.scores, "double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -102,9 +115,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained network. Without ``inputs`` it gives any text with words the ``base_rate``."""
+    """A trained network. Without ``weights`` it gives any text with words the ``base_rate``."""
 
-    inputs: WordInputs | None
     weights: Weights
     base_rate: float
 
@@ -112,9 +124,9 @@ class ToxicityModel:
         words = plain_words(texts)
         worded = np.diff(words.offsets) > 0
         scores = worded * self.base_rate
-        if self.inputs and worded.any():
+        if self.weights and worded.any():
             windows = Windows(words)
-            vectors = embed(self.weights, self.inputs.rows(words.vocabulary))
+            vectors = embed(self.weights, hashed_rows(words.vocabulary, len(self.weights["words"])))
             logits = _window_logits(self.weights, vectors, windows)
             scores[worded] = sigmoid(np.maximum.reduceat(logits, windows.offsets[:-1][worded]))
         return pa.array(scores.round(5))
@@ -139,49 +151,64 @@ class Windows:
         return self._ids.take(places, mode="clip"), places < self._ends[chosen]
 
 
-def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> ToxicityModel:
-    novel = _novel(texts, labels)
-    texts, labels = texts.filter(novel), labels[novel]
+def train(
+    texts: pa.Array,
+    labels: np.ndarray,
+    steps: int = STEPS,
+    seed: int = 0,
+    table_rows: int = TABLE_ROWS,
+    head_start: bool = True,
+) -> ToxicityModel:
+    worded = np.asarray(pc.not_equal(pc.ascii_trim_whitespace(texts), ""))
+    texts, labels = texts.filter(worded), labels[worded]
     if labels.all() or not labels.any():
-        return ToxicityModel(None, {}, float(labels.any()))
-    random = np.random.default_rng(seed)
-    inputs, tables = choose_inputs(texts, labels, random)
+        return ToxicityModel({}, float(labels.any()))
+    random, weights = np.random.default_rng(seed), originality(texts, labels)
+    tables = {name: np.zeros((table_rows, WIDTH), np.float32) for name in ("words", "grams")}
+    if head_start:
+        _seed_tables(tables, texts, labels, weights)
     network = initial_weights(random, 2 * WIDTH, HIDDEN)
-    model = ToxicityModel(inputs, tables | network, float(labels.mean()))
-
-    optimisers = Adam(tables, TABLE_RATE), Adam(network, NETWORK_RATE)
-    clean, toxic = np.flatnonzero(~labels), np.flatnonzero(labels)
-    for done in np.arange(steps) / steps:
-        batch = np.r_[random.choice(clean, CLEAN_PER_STEP), random.choice(toxic, TOXIC_PER_STEP)]
-        words = plain_words(texts.take(batch))
-        gradients = _batch_gradients(model, words, labels[batch], random, done < WARM_UP_SHARE)
-        for optimiser in optimisers:
-            optimiser.step(gradients, pace=min(1.0, 3 * (1 - float(done))))
+    model = ToxicityModel(tables | network, float(labels.mean()))
+
+    def drawn(of_class: np.ndarray, count: int) -> np.ndarray:
+        return random.choice(len(texts), count, p=weights * of_class / weights[of_class].sum())
+
+    optimiser = Adam(network, NETWORK_RATE)
+    for done in (np.arange(steps) / steps).tolist():
+        batch = np.r_[drawn(~labels, CLEAN_PER_STEP), drawn(labels, TOXIC_PER_STEP)]
+        words, pace = plain_words(texts.take(batch)), min(1.0, 3 * (1 - done))
+        gradients, rows, d_vectors = _batch_gradients(
+            model, words, labels[batch], random, done < WARM_UP_SHARE
+        )
+        optimiser.step(gradients, pace)
+        descend(tables, rows, pace * (TABLE_RATE if head_start else COLD_TABLE_RATE) * d_vectors)
     return model
 
 
 def _batch_gradients(
     model: ToxicityModel, words: Words, labels: np.ndarray, lots: np.random.Generator, early: bool
-) -> Weights:
+) -> tuple[Weights, Rows, np.ndarray]:
     """Learn from the worst window of each text, or from any while it is too ``early`` to tell.
 
-    Some words are shown as unknown, so that the network also learns to go by their characters.
+    Some words are shown by their characters alone, so that the network learns to go by those too.
     """
-    rows, windows = model.inputs.rows(words.vocabulary), Windows(words)
-    rows.words[lots.random(len(rows.words)) < WORD_DROPOUT] = 0
-    vectors = embed(model.weights, rows)
+    rows, windows = hashed_rows(words.vocabulary, len(model.weights["words"])), Windows(words)
+    shown = np.ones((len(rows.words), 2 * WIDTH), np.float32)
+    shown[lots.random(len(shown)) < WORD_DROPOUT, :WIDTH] = 0
+    vectors = embed(model.weights, rows) * shown
     if early:
         chosen = lots.integers(windows.offsets[:-1], windows.offsets[1:])
     else:
         logits = _window_logits(model.weights, vectors, windows)
         chosen = np.array([at + logits[at:end].argmax() for at, end in pairwise(windows.offsets)])
     ids, present = windows.words(chosen)
+    vectors += INPUT_NOISE * lots.standard_normal(vectors.shape, np.float32)
     gradients, d_inputs = network_gradients(
         model.weights, _inputs(vectors, ids, present), present, labels.astype(np.float32)
     )
     d_vectors = np.zeros_like(vectors)
     np.add.at(d_vectors, ids[present], d_inputs.transpose(0, 2, 1)[present])
-    return gradients | table_gradients(model.weights, rows, vectors, d_vectors)
+    return gradients, rows, d_vectors * shown
 
 
 def _window_logits(weights: Weights, vectors: np.ndarray, windows: Windows) -> np.ndarray:
@@ -198,44 +225,26 @@ def _inputs(vectors: np.ndarray, ids: np.ndarray, present: np.ndarray) -> np.nda
     return inputs.transpose(0, 2, 1)
 
 
-def _novel(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """The texts with words that are mostly unlike the earlier ones of their label.
+def originality(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Each text's weight in training: 1 if it is all its own, 1 / n for each of n near copies.
 
-    Near copies of one toxic text would make all of its words look toxic.
+    At full weight, the copies of one toxic text would make all of its words look toxic.
     """
-    seen: dict[bool, set[int]] = {False: set(), True: set()}
-    parts = (sketch_texts(part, NOVELTY).field("sketch") for part in slices_of(texts))
-    sketches = (sketch for part in parts for sketch in part)
-    novel = []
-    for sketch, label in zip(sketches, labels.tolist()):
-        values = set(sketch.values.to_numpy().tolist())
-        novel.append(2 * len(values & seen[label]) < len(values))
-        seen[label] |= values
-    return np.array(novel, bool)
+    sketches = [sketch_texts(part, Similarity()).field("sketch") for part in slices_of(texts)]
+    values, offsets = from_lists(pa.concat_arrays(sketches))
+    owners = owners_of(offsets)
+    _, places, holders = np.unique(values + labels[owners], return_inverse=True, return_counts=True)
+    return np.bincount(owners, 1 / holders[places]) / np.diff(offsets)
 
 
 class Rows(NamedTuple):
-    """Where words and their known n-grams lie in the embedding tables. Row 0 is for the unknown."""
+    """Where some words and their n-grams lie in the embedding tables."""
 
     words: np.ndarray
     grams: np.ndarray
     gram_offsets: np.ndarray
 
 
-class WordInputs(NamedTuple):
-    """The words and the hashed n-grams that have an embedding of their own."""
-
-    words: pa.Array
-    grams: pa.Array
-
-    def rows(self, words: pa.Array) -> Rows:
-        grams, offsets = character_grams(words)
-        rows = _rows_in(self.grams, pa.array(grams))
-        kept = rows > 0
-        kept[offsets[1:] - 1] = True
-        return Rows(_rows_in(self.words, words), rows[kept], offsets_of(kept)[offsets])
-
-
 def plain_words(texts: pa.Array) -> Words:
     """The words in lower case and without the punctuation around them."""
     words = split_words(texts)
@@ -243,81 +252,62 @@ def plain_words(texts: pa.Array) -> Words:
     return Words(plain.dictionary, plain.indices.to_numpy()[words.ids], words.offsets)
 
 
-def character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the n-grams of each word between two spaces; 0 for one that runs past its end."""
+def hashed_rows(words: pa.Array, table_rows: int) -> Rows:
+    """The row of each word, and those of all n-grams of the word between two spaces."""
     spaced = "".join(f" {word} " for word in words.to_numpy(zero_copy_only=False))
     points = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
     offsets = offsets_of(pc.utf8_length(words).to_numpy() + 2)
     room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(points))
     hashes, columns = np.zeros(len(points), np.uint64), []
     for length in range(1, max(GRAM_LENGTHS) + 1):
-        hashes = (hashes + np.roll(points, 1 - length)) * GRAM_FACTOR
+        hashes = (hashes + np.roll(points, 1 - length) * (room >= length)) * GRAM_FACTOR
         if length in GRAM_LENGTHS:
-            columns.append(hashes * (room >= length))
-    return np.column_stack(columns).ravel(), offsets * len(GRAM_LENGTHS)
-
-
-def embed(tables: dict[str, np.ndarray], rows: Rows) -> np.ndarray:
-    """Each word's own embedding beside the maximum over those of its n-grams."""
-    pooled = np.maximum.reduceat(tables["grams"][rows.grams], rows.gram_offsets[:-1])
-    return np.hstack([tables["words"][rows.words], pooled])
-
-
-def table_gradients(
-    tables: dict[str, np.ndarray], rows: Rows, vectors: np.ndarray, d_vectors: np.ndarray
-) -> dict[str, np.ndarray]:
-    d_words, d_grams = np.zeros_like(tables["words"]), np.zeros_like(tables["grams"])
-    np.add.at(d_words, rows.words, d_vectors[:, :WIDTH])
-    owners = owners_of(rows.gram_offsets)
-    is_maximum = tables["grams"][rows.grams] == vectors[owners, WIDTH:]
-    np.add.at(d_grams, rows.grams, d_vectors[owners, WIDTH:] * is_maximum)
-    return {"words": d_words, "grams": d_grams}
-
-
-def choose_inputs(
-    texts: pa.Array, labels: np.ndarray, random: np.random.Generator
-) -> tuple[WordInputs, dict[str, np.ndarray]]:
-    """The telling and then the most frequent words and n-grams, with their first embeddings."""
-    words = plain_words(texts)
-    holders, ids = np.divmod(np.unique(owners_of(words.offsets) << 32 | words.ids), 1 << 32)
-    hits = np.bincount(ids, labels[holders])
-    counted = pa.table({"key": words.vocabulary, "all": np.bincount(ids), "hits": hits})
-    parts, done = [], 0
-    for some in slices_of(words.vocabulary):
-        grams, offsets = character_grams(some)
-        spread = counted.select(["all", "hits"]).take(done + owners_of(offsets))
-        parts.append(_summed(spread.append_column("key", pa.array(grams)).filter(grams > 0)))
-        done += len(some)
-
-    base_rate = labels[holders].mean()
-    word_keys, word_table = _table(counted, base_rate, random)
-    gram_keys, gram_table = _table(_summed(pa.concat_tables(parts)), base_rate, random)
-    return WordInputs(word_keys, gram_keys), {"words": word_table, "grams": gram_table}
-
-
-def _table(
-    counted: pa.Table, base_rate: float, random: np.random.Generator
-) -> tuple[pa.Array, np.ndarray]:
-    seen, hits = counted["all"].to_numpy(), counted["hits"].to_numpy()
-    surprise = sum(
-        count * np.log(np.maximum(count, 1) / (seen * rate))
-        for count, rate in ((hits, base_rate), (seen - hits, 1 - base_rate))
-    )
-    log_ratio = np.log((hits / base_rate + 2) / ((seen - hits) / (1 - base_rate) + 2))
-    evidence = np.where(surprise > SIGNIFICANCE, log_ratio, 0)
-    chosen = np.lexsort((-seen, evidence <= 0))[: TABLE_ROWS - 1]
-    table = random.normal(0, INITIAL_SPREAD, (len(chosen) + 1, WIDTH)).astype(np.float32)
-    table[1:, 0] += evidence[chosen]
-    return counted["key"].take(chosen).combine_chunks(), table
-
-
-def _summed(counted: pa.Table) -> pa.Table:
-    sums = counted.group_by("key", use_threads=False).aggregate([("all", "sum"), ("hits", "sum")])
-    return sums.rename_columns({"all_sum": "all", "hits_sum": "hits"})
-
-
-def _rows_in(known: pa.Array, keys: pa.Array) -> np.ndarray:
-    return pc.index_in(keys, known).fill_null(-1).to_numpy() + 1
+            columns.append(hashes)
+    # A word too short for any n-gram is its own.
+    fits = room[:, None] >= GRAM_LENGTHS
+    fits[offsets[:-1], 0] = True
+    whole = np.add.reduceat(scramble(room << 32 | points), offsets[:-1])
+    rows = ((keys >> 32) * table_rows >> 32 for keys in (whole, np.column_stack(columns)[fits]))
+    gram_offsets = offsets_of(fits.ravel())[offsets * len(GRAM_LENGTHS)]
+    return Rows(*(row.view(np.int64) for row in rows), gram_offsets)
+
+
+def embed(tables: Weights, rows: Rows) -> np.ndarray:
+    """Each word's own embedding beside the mean of those of its n-grams."""
+    sums = np.add.reduceat(tables["grams"].take(rows.grams, axis=0), rows.gram_offsets[:-1])
+    sums /= np.diff(rows.gram_offsets)[:, None]
+    return np.hstack([tables["words"].take(rows.words, axis=0), sums])
+
+
+def descend(tables: Weights, rows: Rows, changes: np.ndarray) -> None:
+    """Take the ``changes`` to the words' vectors off the rows that they were made from."""
+    counts = np.diff(rows.gram_offsets)
+    of_grams = (changes[:, WIDTH:] / counts[:, None] * GRAM_PACE).astype(np.float32)
+    for column in range(WIDTH):
+        np.subtract.at(tables["words"][:, column], rows.words, changes[:, column])
+        np.subtract.at(tables["grams"][:, column], rows.grams, of_grams[:, column].repeat(counts))
+
+
+def _seed_tables(tables: Weights, texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> None:
+    """Set each row's first coordinate to the log-ratio of its frequency in the two classes."""
+    size, done = len(tables["words"]), 0
+    counts = {name: np.zeros((2, size)) for name in ("words", "grams")}
+    for part in slices_of(texts):
+        words = plain_words(part)
+        rows = hashed_rows(words.vocabulary, size)
+        holders, ids = np.divmod(np.unique(owners_of(words.offsets) << 32 | words.ids), 1 << 32)
+        for label in (0, 1):
+            held = np.bincount(ids, (weights * (labels == label))[done + holders])
+            of_grams = held.repeat(np.diff(rows.gram_offsets))
+            counts["words"][label] += np.bincount(rows.words, held, size)
+            counts["grams"][label] += np.bincount(rows.grams, of_grams, size)
+        done += len(part)
+    for name, seen in counts.items():
+        rates = seen.sum(axis=1, keepdims=True) / seen.sum()
+        expected = rates * seen.sum(axis=0)
+        surprise = (seen * np.log((seen + 1e-9) / (expected + 1e-9))).sum(axis=0)
+        clean, toxic = np.log(seen / rates + 2)
+        tables[name][:, 0] = np.where(surprise > SIGNIFICANCE, toxic - clean, 0)
 
 
 def initial_weights(random: np.random.Generator, features: int, hidden: int) -> Weights:

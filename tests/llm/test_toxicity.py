@@ -4,18 +4,24 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from chunkwell.llm.toxicity import (
+    STRIDE_WORDS,
     WINDOW_WORDS,
     Windows,
+    embed,
     fit_toxicity_model,
+    hashed_rows,
     initial_weights,
     network_gradients,
     network_logits,
+    originality,
     plain_words,
     score_toxicity,
     toxicity_scores,
+    train,
 )
 from chunkwell.llm.training import labelled_sample
 from tests.llm.corpus import assert_others_kept, documents, frame, labels, odd_documents, prose
@@ -73,6 +79,59 @@ def test_abuse_is_found_at_the_end_of_a_long_text_and_in_unseen_forms(model):
     assert scores[0] < 0.5 < min(scores[1:])
 
 
+def test_scores_are_those_of_a_plain_gru_run_window_by_window(model):
+    weights = {name: values.astype(float) for name, values in model.weights.items()}
+
+    def logistic(values):
+        return 1 / (1 + np.exp(-values))
+
+    def states(vectors, side):
+        state = np.zeros(weights["recurrent"].shape[2])
+        for vector in vectors:
+            given = np.split(weights["input"][side] @ vector + weights["gate_bias"][side, :, 0], 3)
+            recalled = np.split(weights["recurrent"][side] @ state, 3)
+            keep, reset = logistic(given[0] + recalled[0]), logistic(given[1] + recalled[1])
+            yield (state := keep * state + (1 - keep) * np.tanh(given[2] + reset * recalled[2]))
+
+    def window_score(words):
+        vectors = [embed(weights, hashed_rows(pa.array([w]), len(weights["words"]))) for w in words]
+        padded = np.pad(np.vstack(vectors), [(0, WINDOW_WORDS - len(words)), (0, 0)])
+        both = np.hstack([[*states(padded, 0)], [*states(padded[::-1], 1)][::-1]])[: len(words)]
+        pooled = np.average(both, axis=0, weights=np.exp(both @ weights["attention"]))
+        return logistic(pooled @ weights["output"] + weights["output_bias"][0])
+
+    for text in (prose(600, 7), prose(601, 300), f"{prose(602, 200)} gorblaxish", abusive(603)):
+        words = text.replace(".", "").split()
+        last = max(len(words) - WINDOW_WORDS, 0)
+        windows = (words[start:][:WINDOW_WORDS] for start in [*range(0, last, STRIDE_WORDS), last])
+        expected = max(map(window_score, windows))
+        assert model.scores(pa.array([text]))[0].as_py() == pytest.approx(expected, abs=1e-4)
+
+
+def test_near_copies_share_one_weight():
+    texts = pa.array([prose(1, 99), *[prose(2, 99)] * 5])
+    assert originality(texts, np.arange(6) < 5).tolist() == [1, 0.25, 0.25, 0.25, 0.25, 1]
+
+
+@pytest.mark.parametrize("head_start", [True, False])
+def test_pages_that_share_a_site_frame_all_teach(head_start):
+    toxic = np.arange(500) % 4 == 0
+    bodies = (abusive(n) if label else prose(n, 90) for n, label in enumerate(toxic))
+    pages = pa.array([f"{prose(900, 60)} {body} {prose(901, 60)}" for body in bodies])
+    scores = train(pages[:400], toxic[:400], head_start=head_start).scores(pages[400:])
+    assert np.mean((scores.to_numpy() >= 0.5) == toxic[400:]) >= 0.98
+
+
+def test_held_out_labels_do_not_reach_the_scores(spark, tmp_path):
+    rows, results = documents(abusive(n) if n % 2 else prose(n, 50) for n in range(40)), []
+    pq.write_table(pa.Table.from_pylist(rows).select([0, 1]), tmp_path / "documents.parquet")
+    for flip in (0, 1):
+        marks = [(n + flip * (zlib.crc32(b"%d" % n) % 5 == 0)) % 2 for n in range(40)]
+        pq.write_table(pa.table({"doc_id": range(40), "toxic": marks}), tmp_path / "labels.parquet")
+        results.append(toxicity_scores(spark, str(tmp_path)).collect())
+    assert results[0] == results[1] and any(row.held_out for row in results[0])
+
+
 def test_odd_rows(spark, model):
     rows = rows_of(score_toxicity(frame(spark, odd_documents()), model))
     assert len(rows) == len(odd_documents())
