@@ -1,10 +1,20 @@
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from chunkwell.llm.language import fit_language_model, gram_counts, identify_languages, languages
+from chunkwell.llm.language import (
+    BUCKET_BITS,
+    BUCKETS,
+    GRAM_FACTOR,
+    fit_language_model,
+    gram_counts,
+    identify_languages,
+    languages,
+)
 from tests.llm.corpus import assert_others_kept, documents, frame, odd_documents, prose
 from tests.support import rows_of
 
@@ -37,6 +47,37 @@ def test_each_script_has_centroids_of_its_own_and_strangers_are_rejected(spark,
     assert np.linalg.norm(model.centroids, axis=1) == pytest.approx(1, abs=1e-4)
 
 
+def test_scores_are_plain_tf_idf_cosines_and_ties_go_to_the_first_language(spark):
+    def counts(text: str) -> np.ndarray:
+        spaced = f" {' '.join(text.replace('.', '').split())} ".encode()
+        grams = (spaced[at : at + n] for n in (2, 3, 4) for at in range(len(spaced) - n + 1))
+        hashes = [int.from_bytes(gram, "big") * int(GRAM_FACTOR) % 2**32 for gram in grams]
+        return np.bincount(np.array(hashes) >> 32 - BUCKET_BITS, minlength=BUCKETS)
+
+    taught = {"zz": prose(1, 50, "en"), "aa": prose(1, 50, "en"), "de": prose(2, 50, "de")}
+    idf = 1 + np.log(4 / (1 + sum(counts(text) > 0 for text in taught.values())))
+
+    def cosine(one: str, other: str) -> float:
+        a, b = (np.log1p(counts(text)) * idf for text in (one, other))
+        return a @ b / np.sqrt((a @ a) * (b @ b))
+
+    rows = [row | {"lang": lang} for row, lang in zip(documents(taught.values()), taught)]
+    model = fit_language_model(frame(spark, rows))
+    for lang, text in [("aa", prose(3, 70, "en")), ("de", prose(4, 70, "de"))]:
+        expected = {"language": lang, "cosine": pytest.approx(cosine(text, taught[lang]), abs=2e-5)}
+        assert model.nearest(pa.array([text]))[0].as_py() == expected
+
+
+def test_held_out_languages_do_not_reach_the_predictions(spark, tmp_path):
+    langs, results = ["en", "de"] * 20, []
+    columns = {"doc_id": range(40), "text": [prose(n, 30, lang) for n, lang in enumerate(langs)]}
+    for hidden in ("en", "xx"):
+        shown = [lang if zlib.crc32(b"%d" % n) % 5 else hidden for n, lang in enumerate(langs)]
+        pq.write_table(pa.table(columns | {"lang": shown}), tmp_path / "documents.parquet")
+        results.append(languages(spark, str(tmp_path)).collect())
+    assert results[0] == results[1] and any(row.held_out for row in results[0])
+
+
 def test_odd_rows(spark, model):
     rows = rows_of(identify_languages(frame(spark, odd_documents() + documents(["12 ?"])), model))
     assert len(rows) == len(odd_documents()) + 1
