@@ -3,12 +3,14 @@
 A linear-chain conditional random field scores the lines of a text together, so a short line inside
 prose stays content and a plain one inside a menu does not. Viterbi decoding gives the best
 labelling of the lines that have a word. A document is kept if it passes two base rules and enough
-of its words lie in content lines.
+of its words lie in content lines. All weights, of a line's shape and of its words, are learned.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import string
+from collections.abc import Iterable
+from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkwell.llm.quality_examples import Page, made_up_pages
 from chunkwell.llm.texts import (
     as_lists,
     offsets_of,
@@ -25,6 +28,7 @@ from chunkwell.llm.texts import (
     per_text,
     ranges,
     row_sums,
+    scramble,
     slices_of,
     split_words,
     utf8_of,
@@ -36,35 +40,19 @@ MEASURES = (
     "n_repeat_words: long, content_share: double, boilerplate_lines: array<int>>"
 )
 
+MIN_WORDS = 50
 SYMBOLS = b"#*$%&|<>"
 SENTENCE_END = r"[.!?…。！？][\"'”’»)]*$"
-# Words of legal notices and site furniture.
-NOTICE = r"(?i)^\W*(©|(copyright|licen[cs]ed?|cookies|javascript|subscribe|newsletter)\b)"
 SHORT_LINE_WORDS = 3
 LONG_LINE_WORDS = 20
-# What each feature says for boilerplate before any training, as log-odds.
-RULE_WEIGHTS = {
-    "bias": -2.0,
-    "short": 1.0,
-    "long": -2.5,
-    "first_or_last": 0.5,
-    "unfinished": 1.5,
-    "notice": 6.0,
-    "duplicate": 6.0,
-    "many_symbols": 4.5,
-    "symbol_share": 4.0,
-    "letterless_share": 5.0,
-    "capital_share": 5.5,
-    "exclaimed_share": 3.0,
-    "repeated_share": 5.5,
-}
+WORD_BUCKETS = 1 << 16
 
 CONTENT, BOILERPLATE = 0, 1
+MADE_UP_PAGES = 500
 CHAIN_LINES = 32
 STEPS = 100
-LEARNING_RATE = 0.1
-# Narrow, because lines that take their label from one document are far from independent.
-PRIOR_VARIANCE = 0.02
+LEARNING_RATE = 0.3
+PRIOR_VARIANCE = 10.0
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,27 +76,42 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_line_labeller(
     docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_bytes: int = 16 << 20
 ) -> LineCrf:
-    """Adapt ``UNTRAINED`` to at most ``max_rows`` whole texts and ``max_bytes`` with a ``quality``.
+    """Train on made-up pages, and on at most ``max_rows`` whole texts and ``max_bytes`` of these.
 
-    Lines have no labels of their own. Those of a document of quality 0 count as boilerplate, and so
-    do notices and repeated lines elsewhere. Good and bad documents are chained in turn, so that the
-    model also sees how one kind of run gives way to the other.
+    A document's lines take their label from its ``quality``, where 0 means boilerplate. Good and
+    bad documents are chained in turn, so that the model sees one kind of run give way to the other.
     """
     verdicts = labels.select("doc_id", (F.col("quality") == 0).alias("label"))
-    sample = labelled_sample(docs, verdicts, max_rows, max_bytes)
-    measured = [measure_lines(texts) for texts in slices_of(sample["text"].combine_chunks())]
-    if not measured:
-        return UNTRAINED
-    lengths = np.concatenate([np.diff(lines.offsets) for lines in measured])
-    evident = [lines.feature("notice") + lines.feature("duplicate") > 0 for lines in measured]
-    boilerplate = np.repeat(sample["label"].to_numpy(), lengths) | np.concatenate(evident)
-    return UNTRAINED.fitted(np.vstack([lines.features for lines in measured]), boilerplate)
+    sample = labelled_sample(docs, verdicts, max_rows, max_bytes).to_pylist()
+    # A text may be bad for being short, which says nothing about its lines.
+    judged = (row for row in sample if not row["label"] or len(row["text"].split()) >= MIN_WORDS)
+    pages = [(row["text"], [row["label"]] * (row["text"].count("\n") + 1)) for row in judged]
+    return fit_to_pages([*made_up_pages(MADE_UP_PAGES), *pages]) if pages else standard_labeller()
+
+
+def fit_to_pages(pages: Iterable[Page]) -> LineCrf:
+    """Train on texts that come with a label for each line: true if it is boilerplate."""
+    texts, labels = zip(*pages)
+    rows, features, truth, bags, done = iter(labels), [], [], [], 0
+    for lines in map(measure_lines, slices_of(pa.array(texts))):
+        for numbers in np.split(lines.numbers, lines.offsets[1:-1]):
+            truth.append(np.array(next(rows))[numbers])
+        features.append(lines.features)
+        bags.append((done + owners_of(lines.word_offsets), lines.buckets))
+        done += len(lines.features)
+    return fit_line_crf(np.vstack(features), *map(np.hstack, (truth, *zip(*bags))))
+
+
+@cache
+def standard_labeller() -> LineCrf:
+    """The model of ``MADE_UP_PAGES`` generated pages alone, the same in every process."""
+    return fit_to_pages(made_up_pages(MADE_UP_PAGES))
 
 
 def assess_quality(
     docs: DataFrame,
     model: LineCrf | None = None,
-    min_words: int = 50,
+    min_words: int = MIN_WORDS,
     max_repeat_share: float = 0.5,
     min_content_share: float = 0.5,
 ) -> DataFrame:
@@ -116,13 +119,13 @@ def assess_quality(
 
     ``n_dup_lines`` counts the lines with a word that equal an earlier one, and ``n_repeat_words``
     the words in runs of three that occur twice or more. ``boilerplate_lines`` count from 0. Without
-    a ``model``, the lines are labelled by ``UNTRAINED``.
+    a ``model``, the lines are labelled by :func:`standard_labeller`. A tie goes to content.
 
     A null, empty or blank text has all measures 0 and is not kept, and a long one is labelled to
     its last line. Only ``text`` is read, so repeated rows get equal results; an empty table gives
     an empty one.
     """
-    measures = per_text(partial(measure_texts, model=model or UNTRAINED), MEASURES)
+    measures = per_text(partial(measure_texts, model=model or standard_labeller()), MEASURES)
     rows = docs.select(F.struct("*").alias("row"), measures.alias("measures"))
     others = F.col("row").dropFields(*rows.select("measures.*").columns)
     measured = rows.withColumn("row", others).select("row.*", "measures.*")
@@ -149,7 +152,7 @@ def content_text() -> Column:
 
 def measure_texts(texts: pa.Array, model: LineCrf) -> pa.Array:
     lines = measure_lines(texts)
-    boilerplate = model.decode(lines.features, lines.offsets)
+    boilerplate = model.decode(lines)
     measures = {name: row_sums(counts, lines.offsets) for name, counts in lines.counts.items()}
     content = row_sums(lines.counts["n_words"] * ~boilerplate, lines.offsets)
     measures["content_share"] = content / np.maximum(measures["n_words"], 1)
@@ -166,9 +169,8 @@ class Lines(NamedTuple):
     numbers: np.ndarray
     counts: dict[str, np.ndarray]
     features: np.ndarray
-
-    def feature(self, name: str) -> np.ndarray:
-        return self.features[:, list(RULE_WEIGHTS).index(name)]
+    buckets: np.ndarray
+    word_offsets: np.ndarray
 
 
 def measure_lines(texts: pa.Array) -> Lines:
@@ -202,14 +204,12 @@ def measure_lines(texts: pa.Array) -> Lines:
     place, symbol_share = ranges(0, np.diff(offsets)), share(symbols > 0)
     finished = pc.match_substring_regex(vocabulary.take(ids[bounds[1:] - 1]), SENTENCE_END)
     shouted = pc.and_(pc.utf8_is_upper(vocabulary), pc.greater(pc.utf8_length(vocabulary), 1))
-    cued = share(pc.match_substring_regex(vocabulary, NOTICE)) > 0
     features = {
         "bias": np.ones(len(words)),
         "short": words <= SHORT_LINE_WORDS,
         "long": words >= LONG_LINE_WORDS,
         "first_or_last": (place == 0) | (place == np.diff(offsets)[owners] - 1),
         "unfinished": ~np.asarray(finished),
-        "notice": cued & (words < LONG_LINE_WORDS),
         "duplicate": duplicate,
         "many_symbols": symbol_share > 1 / 4,
         "symbol_share": symbol_share,
@@ -220,7 +220,15 @@ def measure_lines(texts: pa.Array) -> Lines:
         "repeated_share": counts["n_repeat_words"] / words * ~is_original,
     }
     numbers = ranges(0, np.diff(split.offsets.to_numpy()))[worded]
-    return Lines(offsets, numbers, counts, np.column_stack([features[n] for n in RULE_WEIGHTS]))
+    shapes = np.column_stack(list(features.values()))
+    return Lines(offsets, numbers, counts, shapes, _buckets(vocabulary)[ids], bounds)
+
+
+def _buckets(words: pa.Array) -> np.ndarray:
+    """A hash of each word in lower case and without the punctuation around it."""
+    letters, offsets = utf8_of(pc.ascii_trim(pc.ascii_lower(words), string.punctuation))
+    terms = scramble(ranges(0, np.diff(offsets)) << 8 | letters).view(np.int64)
+    return row_sums(terms, offsets) % WORD_BUCKETS
 
 
 def _in_repeated_window(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -239,16 +247,22 @@ def _in_repeated_window(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class LineCrf(NamedTuple):
-    """Boilerplate scores ``features @ weights`` and content 0; ``transitions[a, b]`` is a to b."""
+    """Weights for a line's shape and for its hashed words, and ``transitions[a, b]`` for a to b."""
 
     weights: np.ndarray
+    word_weights: np.ndarray
     transitions: np.ndarray
 
-    def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def scores(self, features: np.ndarray, buckets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """What each line scores as boilerplate, where content scores 0. Words count by share."""
+        of_words = np.add.reduceat(self.word_weights[buckets], offsets[:-1]) / np.diff(offsets)
+        return (features * self.weights).sum(axis=1) + of_words
+
+    def decode(self, lines: Lines) -> np.ndarray:
         """Whether each line is boilerplate in the best labelling of its text."""
-        scores = (features * self.weights).sum(axis=1).tolist()
-        labels = (self.viterbi(scores[start:end]) for start, end in pairwise(offsets.tolist()))
-        return np.array([label for text in labels for label in text], bool)
+        scores = self.scores(lines.features, lines.buckets, lines.word_offsets).tolist()
+        texts = (scores[start:end] for start, end in pairwise(lines.offsets.tolist()))
+        return np.array([label for text in texts for label in self.viterbi(text)], bool)
 
     def viterbi(self, scores: list[float]) -> list[bool]:
         """The best labels for lines with these boilerplate scores. Ties go to content."""
@@ -266,45 +280,40 @@ class LineCrf(NamedTuple):
             labels.append(previous[labels[-1]])
         return labels[::-1]
 
-    def marginals(self, chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For equally long chains: each line's chance of boilerplate, and expected transitions."""
-        scores = chains @ self.weights
         emissions = np.stack([np.zeros_like(scores), scores], axis=2)
         moves = self.transitions + emissions[:, 1:, None, :]
         forward, backward = emissions.copy(), np.zeros_like(emissions)
-        for line in range(1, chains.shape[1]):
+        for line in range(1, scores.shape[1]):
             forward[:, line] = _log_sum(forward[:, line - 1, :, None] + moves[:, line - 1], 1)
             backward[:, -line - 1] = _log_sum(moves[:, -line] + backward[:, -line, None, :], 2)
         backward -= _log_sum(forward[:, -1], 1)[:, None, None]
         pairs = np.exp(forward[:, :-1, :, None] + moves + backward[:, 1:, None, :])
         return np.exp(forward + backward)[:, :, BOILERPLATE], pairs.sum(axis=(0, 1))
 
-    def fitted(self, features: np.ndarray, labels: np.ndarray) -> LineCrf:
-        """Maximise the likelihood of labelled lines under a Gaussian prior around this model."""
-        if not len(labels):
-            return self
-        length = min(CHAIN_LINES, len(labels))
-        rows = np.resize(np.arange(len(labels)), (-(-len(labels) // length), length))
-        chains, truth = features[rows], labels[rows].astype(int)
-        seen = np.bincount((2 * truth[:, :-1] + truth[:, 1:]).ravel(), minlength=4).reshape(2, 2)
-
-        model = LineCrf(self.weights.copy(), self.transitions.copy())
-        optimiser = Adam(model._asdict(), LEARNING_RATE)
-        for _ in range(STEPS):
-            chances, expected = model.marginals(chains)
-            errors = np.einsum("cl,clf->f", chances - truth, chains), expected - seen
-            optimiser.step(
-                {
-                    name: error + (value - prior) / PRIOR_VARIANCE
-                    for name, error, value, prior in zip(self._fields, errors, model, self)
-                }
-            )
-        return model
+
+def fit_line_crf(
+    features: np.ndarray, labels: np.ndarray, word_lines: np.ndarray, buckets: np.ndarray
+) -> LineCrf:
+    """Maximise the likelihood of labelled lines under a Gaussian prior around zero."""
+    length = min(CHAIN_LINES, len(labels))
+    rows = np.resize(np.arange(len(labels)), (-(-len(labels) // length), length))
+    truth, lengths = labels[rows].astype(int), np.bincount(word_lines)
+    seen = np.bincount((2 * truth[:, :-1] + truth[:, 1:]).ravel(), minlength=4).reshape(2, 2)
+
+    model = LineCrf(np.zeros(features.shape[1]), np.zeros(WORD_BUCKETS), np.zeros((2, 2)))
+    optimiser = Adam(model._asdict(), LEARNING_RATE)
+    for step in range(STEPS):
+        scores = model.scores(features, buckets, offsets_of(lengths))
+        chances, expected = model.marginals(scores[rows])
+        errors = np.bincount(rows.ravel(), (chances - truth).ravel())
+        of_words = np.bincount(buckets, (errors / lengths).repeat(lengths), WORD_BUCKETS)
+        slopes = zip(model._fields, (errors @ features, of_words, expected - seen), model)
+        gradients = {name: slope + value / PRIOR_VARIANCE for name, slope, value in slopes}
+        optimiser.step(gradients, pace=1 - step / STEPS)
+    return model
 
 
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return np.logaddexp(values.take(CONTENT, axis), values.take(BOILERPLATE, axis))
-
-
-# The labeller before any training: the rules' weights, and a price for every change of label.
-UNTRAINED = LineCrf(np.array([*RULE_WEIGHTS.values()]), np.array([[0.0, -1.0], [-1.0, 0.0]]))

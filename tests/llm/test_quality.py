@@ -1,5 +1,6 @@
 """The junk texts here are spoiled on purpose for the tests."""
 
+import zlib
 from itertools import product
 
 import numpy as np
@@ -9,7 +10,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chunkwell.llm.quality import (
-    UNTRAINED,
     LineCrf,
     assess_quality,
     content_text,
@@ -17,7 +17,9 @@ from chunkwell.llm.quality import (
     fit_line_labeller,
     measure_texts,
     quality_verdicts,
+    standard_labeller,
 )
+from chunkwell.llm.quality_examples import made_up_pages
 from tests.llm.corpus import assert_others_kept, documents, frame, labels, odd_documents, prose
 from tests.llm.models import quality_counts
 from tests.support import rows_of
@@ -32,12 +34,10 @@ def with_symbols(seed: int) -> str:
 @pytest.mark.parametrize("seed", range(5))
 def test_viterbi_and_marginals_agree_with_all_labellings(seed):
     random = np.random.default_rng(seed)
-    model, lines = LineCrf(
-        random.normal(size=3), random.normal(size=(2, 2))
-    ), random.normal(size=(7, 3))
+    model, lines = LineCrf(None, None, random.normal(size=(2, 2))), random.normal(size=7)
     moves = LABELLINGS[:, :-1], LABELLINGS[:, 1:]
-    scores = LABELLINGS @ (lines @ model.weights) + model.transitions[moves].sum(axis=1)
-    assert model.decode(lines, np.array([0, 7])).tolist() == LABELLINGS[scores.argmax()].tolist()
+    scores = LABELLINGS @ lines + model.transitions[moves].sum(axis=1)
+    assert model.viterbi(lines.tolist()) == LABELLINGS[scores.argmax()].tolist()
 
     chances = np.exp(scores) / np.exp(scores).sum()
     of_lines, of_moves = model.marginals(lines[None])
@@ -48,7 +48,8 @@ def test_viterbi_and_marginals_agree_with_all_labellings(seed):
 @settings(deadline=None)
 @given(st.lists(st.text("ab|é \n\r\xa0", max_size=60), min_size=1, max_size=4))
 def test_counts_are_exact(texts):
-    for text, measures in zip(texts, measure_texts(pa.array(texts), UNTRAINED).to_pylist()):
+    measured = measure_texts(pa.array(texts), standard_labeller())
+    for text, measures in zip(texts, measured.to_pylist()):
         assert quality_counts(text).items() <= measures.items()
 
 
@@ -71,20 +72,42 @@ def test_boilerplate_lines_are_marked_and_their_share_decides(spark):
 
 def test_only_the_later_copies_of_a_line_are_boilerplate():
     text = "\n".join([prose(1, 8), prose(2, 36), prose(1, 8)])
-    (measures,) = measure_texts(pa.array([text]), UNTRAINED).to_pylist()
+    (measures,) = measure_texts(pa.array([text]), standard_labeller()).to_pylist()
     assert measures["boilerplate_lines"] == [2]
 
 
-def test_labels_teach_a_kind_of_junk_that_the_rules_let_pass(spark):
+def test_labels_teach_a_kind_of_junk_that_the_standard_labeller_lets_pass(spark):
     texts = [prose(n, 360).replace(".", "" if n % 2 else ".") for n in range(302)]
     marks = labels(spark, "quality", {n: 1 - n % 2 for n in range(300)} | {300: None})
     model = fit_line_labeller(frame(spark, documents(texts)), marks)
-    shares = (
-        measure_texts(pa.array(texts[300:]), m).field("content_share") for m in (UNTRAINED, model)
-    )
+    models = standard_labeller(), model
+    shares = (measure_texts(pa.array(texts[300:]), m).field("content_share") for m in models)
     assert [share.to_pylist() for share in shares] == [[1, 1], [1, 0]]
 
 
+def test_lines_of_unseen_pages_are_labelled_rightly():
+    texts, truths = zip(*made_up_pages(300, seed=1))
+    found = measure_texts(pa.array(texts), standard_labeller()).field("boilerplate_lines")
+    right = [
+        (number in numbers) == label
+        for numbers, truth in zip(found.to_pylist(), truths)
+        for number, label in enumerate(truth)
+    ]
+    assert np.mean(right) >= 0.97
+
+
+def test_no_single_word_condemns_clean_prose():
+    recipe = [
+        "These cookies need butter, brown sugar, two eggs and plenty of oats.",
+        "Shape the cookies with a spoon and set them well apart on a tray.",
+        "Bake the cookies for twelve minutes, until their edges turn golden.",
+        "Let the cookies cool on a rack before you try to move them.",
+        "In a tin, the cookies keep for about a week, if nobody finds it.",
+    ]
+    page = pa.array(["\n".join([*recipe, "This site uses cookies."])])
+    assert measure_texts(page, standard_labeller())[0]["boilerplate_lines"].as_py() == [5]
+
+
 def test_odd_rows(spark):
     docs = frame(spark, odd_documents())
     model = fit_line_labeller(docs, labels(spark, "quality", {9000: 0, 9002: 1, None: 1}))
@@ -99,13 +122,14 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     model = fit_line_labeller(frame(spark, []), labels(spark, "quality", {}))
-    assert model is UNTRAINED and rows_of(assess_quality(frame(spark, []), model)) == []
+    assert model is standard_labeller() and rows_of(assess_quality(frame(spark, []), model)) == []
 
 
-def test_query_agrees_with_the_labels(spark, sample):
+def test_query_agrees_with_held_out_labels(spark, sample):
     rows = {row["doc_id"]: row for row in rows_of(quality_verdicts(spark, sample.path))}
     assert all(
         quality_counts(d["text"]).items() <= rows[d["doc_id"]].items() for d in sample.documents
     )
-    judged = [(rows[label["doc_id"]], label["quality"]) for label in sample.labels]
+    held_out = [label for label in sample.labels if zlib.crc32(b"%d" % label["doc_id"]) % 5 == 0]
+    judged = [(rows[label["doc_id"]], label["quality"]) for label in held_out]
     assert np.mean([row["kept"] == good for row, good in judged if not row["base_failed"]]) >= 0.99
