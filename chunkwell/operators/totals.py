@@ -30,7 +30,7 @@ def fold_in_tree(
     left to collect. So more partitions make the tree deeper, but no task's input any larger.
     """
     collectable = min(max(MAX_COLLECTED_BYTES // part_bytes, 1), MAX_FAN_IN)
-    fan_in, tasks = min(max(collectable, LEAST_FAN_IN), MAX_FAN_IN), rows.rdd.getNumPartitions()
+    fan_in, tasks = max(collectable, LEAST_FAN_IN), rows.rdd.getNumPartitions()
     parts = rows.mapInArrow(fold, schema)
     while tasks > collectable:
         tasks = math.ceil(tasks / fan_in)

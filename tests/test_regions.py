@@ -45,6 +45,7 @@ def nearest_lists(store, vectors, probes):
 @pytest.mark.parametrize("partitions", [5, 40])
 def test_no_merge_gets_more_parts_from_more_partitions(spark, monkeypatch, partitions):
     monkeypatch.setattr(totals, "MAX_FAN_IN", 3)
+    monkeypatch.setattr(totals, "LEAST_FAN_IN", 3)
 
     def fold(batches):
         yield pa.record_batch({"rows": [sum(map(len, batches))], "widest": [0]})
@@ -61,6 +62,7 @@ def test_no_merge_gets_more_parts_from_more_partitions(spark, monkeypatch, parti
 
 def test_seeds_merged_in_a_tree_are_those_of_a_single_task(spark, monkeypatch):
     monkeypatch.setattr(totals, "MAX_FAN_IN", 2)
+    monkeypatch.setattr(totals, "LEAST_FAN_IN", 2)
     vectors = vectors_of(spark, np.random.default_rng(0).normal(size=(900, 6)))
     one, many = (train_centroids(vectors.repartition(n), 9, 6, iterations=0) for n in (1, 5))
     assert many.matrix == pytest.approx(one.matrix, abs=1e-9)
