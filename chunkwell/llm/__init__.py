@@ -1,6 +1,6 @@
-"""Jobs that turn a raw corpus into training data, one to a module.
+"""Jobs that turn a raw corpus into training data, one to a main module.
 
-Each module opens with a query of ``(spark, data_dir)`` that applies its operator, with production
+That module opens with a query of ``(spark, data_dir)`` that applies its operator, with production
 settings, to a whole Parquet table. A query has one row per input row and carries digests in place
 of texts, so that two runs can be compared cheaply.
 
