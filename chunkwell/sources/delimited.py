@@ -1,7 +1,8 @@
 """A store as comma-separated files that a database can bulk load, and back without loss.
 
 Files are UTF-8 with a header. Quotes are doubled, an empty field is null and ``""`` is empty text.
-Texts hold line feeds, so a file cannot be split: an export from elsewhere should come in parts.
+Texts hold line feeds, so their files are read whole. Where one is too large for that, as an export
+from a database can be, they are split at the price of a shuffle. Files of vectors always split.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import types as T
 from chunkwell.defaults import DIMENSION
 from chunkwell.expressions import vector_literal
 from chunkwell.jobs.maintenance import create_store
-from chunkwell.operators.joins import spread_if_small
+from chunkwell.operators.joins import estimated_bytes, spread_if_small
 from chunkwell.session import concurrently
+from chunkwell.sources.quoted import read_in_splits
 from chunkwell.store import CORE_TABLES, TEXT, VECTOR, Store, Table
 
 FORMAT = {
@@ -31,6 +33,7 @@ FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 VECTOR_LITERAL = r"\A\[[-+.,0-9eE ]*\]\z"
+MAX_WHOLE_FILE_BYTES = 1 << 30
 
 
 def dump_store(store: Store, folder: str) -> None:
@@ -68,12 +71,23 @@ def restore_table(
     schema = T.StructType(
         [T.StructField(c.name, TEXT if c.name in vectors else c.dataType) for c in table.columns]
     )
-    rows = (
-        spark.read.schema(schema)
-        .options(**FORMAT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-        .csv(f"{folder}/{table.name}")
-    )
+    path, has_text = f"{folder}/{table.name}", any(c.dataType == TEXT for c in table.columns)
+    if has_text and _holds_large_file(spark, path):
+        rows = read_in_splits(spark, path, schema)
+    else:
+        rows = (
+            spark.read.schema(schema)
+            .options(**FORMAT, multiLine=has_text, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+            .csv(path)
+        )
     for name in vectors:
         numbers = F.split(F.btrim(name, F.lit("[]")), ",").try_cast(VECTOR)
         rows = rows.withColumn(name, F.when(F.col(name).rlike(VECTOR_LITERAL), numbers))
     return table.checked(rows, dimension)
+
+
+def _holds_large_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.format("binaryFile").load(path)
+    if estimated_bytes(files) <= MAX_WHOLE_FILE_BYTES:
+        return False
+    return files.agg(F.max("length")).first()[0] > MAX_WHOLE_FILE_BYTES
