@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkwell.defaults import SCORE_DECIMALS, SEPARATOR, SIMILARITY_DECIMALS, TOP_K
@@ -46,6 +46,7 @@ from chunkwell.store import Store
 
 HIT = ("query_id", "rank", "chunk_id", "similarity")
 NEIGHBOURS_PER_BLOCK = 64
+KEY_BUCKETS = 256
 
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +147,8 @@ def search_filtered(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
     """Each query's best chunks whose metadata has the string ``filter_value`` under ``filter_key``.
 
     A null key lets every chunk pass. Each other filter is a cell that holds the chunks passing it,
-    so a query is only ever scored against those.
+    so a query is only ever scored against those. The scan of the chunks is told only which of
+    ``KEY_BUCKETS`` hold a key that is asked for, and a join with the filters decides exactly.
     """
     prepare_session(spark)
     queries = spark.read.schema(SAVED_QUERIES).parquet(f"{data_dir}/saved_queries.parquet")
@@ -160,12 +162,14 @@ def search_filtered(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
     pair = ["filter_key", "filter_value"]
     cell = F.sha2(F.to_json(F.array(*pair)), 256)
     filtered = queries.dropna(subset=pair).withColumn("cells", F.array(cell))
-    asked_keys = filtered.agg(F.collect_set("filter_key")).scalar()
+    asked = filtered.agg(F.collect_set(_key_bucket(F.col("filter_key")))).scalar()
     members = F.col("parsed").try_cast("map<string, variant>")
-    asked_members = F.map_filter(members, lambda key, _: F.array_contains("asked_keys", key))
+    asked_members = F.map_filter(
+        members, lambda key, _: F.array_contains("asked_buckets", _key_bucket(key))
+    )
     tags = (
         with_parsed(chunks)
-        .withColumn("asked_keys", asked_keys)
+        .withColumn("asked_buckets", asked)
         .select(F.col("id").alias("chunk_id"), F.explode(asked_members).alias(*pair))
         .withColumn("filter_value", json_string(F.col("filter_value")))
     )
@@ -181,6 +185,10 @@ def search_filtered(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
     return hits.select(*HIT).union(free_hits.select(*HIT))
 
 
+def _key_bucket(key: Column) -> Column:
+    return F.pmod(F.hash(key), F.lit(KEY_BUCKETS))
+
+
 def search_above_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """All chunks at least ``threshold`` similar to a query. One with none gets a row of rank 0."""
     prepare_session(spark)

@@ -145,3 +145,9 @@ def test_many_queries_get_the_hits_that_few_would(spark, odd, monkeypatch):
     monkeypatch.setattr("chunkwell.operators.neighbours.QUERY_BLOCK_BYTES", 20_000)
     for query, rows in zip(searches, expected):
         assert_rows(query(spark, odd.path), rows, "query_id", "rank")
+
+
+def test_filter_keys_that_share_a_bucket_are_told_apart(spark, odd, monkeypatch):
+    expected = sorted(search.search_filtered(spark, odd.path).collect())
+    monkeypatch.setattr(search, "KEY_BUCKETS", 1)
+    assert sorted(search.search_filtered(spark, odd.path).collect()) == expected != []
