@@ -18,18 +18,15 @@ def spread_join(
 ) -> DataFrame:
     """Join each row to the one parent of its ``key``, dealing frequent keys over many tasks.
 
-    ``parents`` is a written table whose ``count`` says how many rows have the key. The rows of the
+    ``parents`` is a written table whose ``count`` says how many rows have the key. The rows of up to
     ``MAX_SALTED_KEYS`` most frequent keys are salted by a hash of ``by``, and their parents are
-    copied to match. Any other key has at most that small a share of the rows.
+    copied to match. Any other key has less than two in that many of the rows.
     """
     if fits_broadcast(parents):
         return rows.join(F.broadcast(parents), key, how)
-    frequent = F.broadcast(
-        parents.where(F.col(count) > ROWS_PER_SALT)
-        .orderBy(F.desc(count), key)
-        .limit(MAX_SALTED_KEYS)
-        .select(key, F.least(F.ceil(F.col(count) / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("ways"))
-    )
+    salts = F.least(F.ceil(F.col(count) / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    is_frequent = F.col(count) > highest_unsalted_count(parents, count)
+    frequent = F.broadcast(parents.where(is_frequent).select(key, salts.alias("ways")))
     ways = F.coalesce("ways", F.lit(1))
     salted = rows.join(frequent, key, "left").withColumn("way", F.pmod(F.xxhash64(by), ways))
     copies = parents.join(frequent, key, "left").withColumn(
@@ -38,6 +35,21 @@ def spread_join(
     return salted.drop("ways").join(copies.drop("ways"), [key, "way"], how).drop("way")
 
 
+def highest_unsalted_count(parents: DataFrame, count: str) -> int:
+    """A count that at most ``MAX_SALTED_KEYS`` keys exceed, from a histogram by powers of two."""
+    histogram = (
+        parents.where(F.col(count) > ROWS_PER_SALT)
+        .groupBy(F.floor(F.log2(count)))
+        .agg(F.max(count), F.count("*"))
+    )
+    room = MAX_SALTED_KEYS
+    for _, highest, keys in sorted(histogram.collect(), reverse=True):
+        room -= keys
+        if room < 0:
+            return highest
+    return ROWS_PER_SALT
+
+
 def with_offsets(rows: DataFrame, key: str, size: Column, order: str, name: str) -> DataFrame:
     """Lay the rows of each ``key`` end to end; column ``name`` is the ``size`` before each.
 
