@@ -18,7 +18,7 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkwell.llm.skew import with_offsets
@@ -109,7 +109,7 @@ def mix_sources(
     end = F.least(F.col("block") * block_words + F.col("words") - offset, size)
     pieces = (
         layout.where(size > 0)
-        .select("key", "stream", "offset", "size", F.explode(blocks).alias("block"))
+        .select("key", "source", "stream", "offset", "size", F.explode(blocks).alias("block"))
         .join(slots.hint("merge"), ["stream", "block"])
         .where(end > start)
         .withColumns({"start": start, "length": end - start})
@@ -145,6 +145,25 @@ class Mix:
             .fillna(0, "taken")
         )
 
+    def placement(self) -> DataFrame:
+        """The drawn order without the texts: a row for each document in each slot of each shard.
+
+        From ``position`` in that block on stand ``n_words`` words of ``doc_id``, beginning with its
+        ``first_word``. Both count words from 0. ``epoch`` is the pass over the ``source``.
+        """
+        in_block = Window.partitionBy("stream", "block", "epoch")
+        in_stream = F.col("offset") + F.col("start")
+        return self.pieces.select(
+            "shard",
+            "slot",
+            (in_stream - F.min(in_stream).over(in_block)).alias("position"),
+            "source",
+            "epoch",
+            "key.doc_id",
+            F.col("start").alias("first_word"),
+            F.col("length").alias("n_words"),
+        )
+
     def documents(self, placed: bool = False) -> DataFrame:
         """The input's rows, once for each unbroken run of words that an epoch takes from them.
 

@@ -42,14 +42,19 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_near_duplicates(docs)
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, placement_dir: str | None = None
+) -> DataFrame:
     """A row for each unbroken run of words that the mix reads; none for a text without words.
 
     The mix has 150% of all words. The sorted sources weigh 5, 2 and 1 in turn, and none is read
-    more than twice. ``n_chars`` is set to the length of the run.
+    more than twice. ``n_chars`` is set to the length of the run. The columns of ``documents`` have
+    no room for the drawn order, so that is written to ``placement_dir`` if one is given.
     """
-    mixed = mix_sources(docs, repeating_weights(5, 2, 1), ratio=1.5, max_epochs=2).documents()
-    return mixed.withColumn("n_chars", F.length("text").cast("long"))
+    mixed = mix_sources(docs, repeating_weights(5, 2, 1), ratio=1.5, max_epochs=2)
+    if placement_dir:
+        mixed.placement().write.parquet(placement_dir)
+    return mixed.documents().withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,12 +72,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. A stage's result is removed once the next is written."""
+def run(spark: SparkSession, sf_dir: str, placement_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. A stage's result is removed once the next is written.
+
+    Which words fill each slot of each shard goes to the new folder ``placement_dir``, by default
+    ``placement`` beside the last stage's result.
+    """
     folder, spent = new_folder(spark, "pipeline"), None
+    options = {"mix": {"placement_dir": placement_dir or f"{folder}/placement"}}
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        stage(spark, docs, sf_dir, **options.get(name, {})).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         if spent:
             spent.remove()

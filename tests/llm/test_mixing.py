@@ -107,6 +107,17 @@ def test_runs_are_those_of_replaying_the_slots_word_by_word(spark):
     assert +Counter({row.doc_id: row.taken for row in mix.usage().collect()}) == taken
 
 
+def test_the_placement_rebuilds_every_block(spark):
+    texts = [" ".join(f"{n}:{place}" for place in range(n * 7 % 30)) for n in range(30)]
+    mix = mix_sources(frame(spark, documents(texts)), {"web": 1}, 1.6, 2, 16, 4)
+    rebuilt = {}
+    for row in sorted(mix.placement().collect()):
+        block = rebuilt.setdefault((row.shard, row.slot, row.source), [])
+        assert row.position == len(block)
+        block += texts[row.doc_id].split()[row.first_word :][: row.n_words]
+    assert rebuilt == {row[:3]: " ".join(row.texts).split() for row in mix.blocks().collect()}
+
+
 def test_odd_rows_mix_alike_in_any_partitioning(spark, no_broadcast):
     rows = odd_documents() + documents([" "], source="wordless")
     docs, weights = frame(spark, rows), repeating_weights(5, 2, 1)

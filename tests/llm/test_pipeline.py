@@ -41,5 +41,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row["n_tokens"] == len(row["token_ids"]) > 0 for row in results["tokenize"])
 
 
+def test_the_drawn_order_is_kept_beside_the_result(spark, tmp_path):
+    folder = write_tables(tmp_path, documents(prose(n, 200) for n in range(40)))
+    result = corpus_pipeline.run(spark, folder)
+    beside = result.inputFiles()[0].rsplit("/", 2)[0]
+    placement = rows_of(spark.read.parquet(f"{beside}/placement"))
+    assert {row["doc_id"] for row in placement} == {row["doc_id"] for row in rows_of(result)}
+    assert sum(row["n_words"] for row in placement) == 1.5 * 40 * 200
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path, []))) == []
