@@ -5,8 +5,10 @@ window does. One abusive passage at the end of a long page therefore counts in f
 given for whole documents, so training too looks for the worst window of each and learns from that.
 
 A word's input is its own embedding beside the mean of those of its character n-grams. All words and
-n-grams are hashed into two tables, which learn by plain gradient descent. A row then moves as often
-as it is seen, so the many rare words of a toxic text stay harmless.
+n-grams are hashed into two tables, which start at zero and learn only through the network. They do
+so by proximal gradient descent under a group lasso (Yuan and Lin, 2006): every step draws all rows
+back towards zero. A row lasts only if many texts push it the same way, so the rare words of a toxic
+text stay harmless.
 
 The network's arrays run over steps, then features, then windows, so that every operation of a step
 works on long contiguous rows.
@@ -48,23 +50,25 @@ WINDOW_WORDS = 128
 STRIDE_WORDS = 96
 WINDOWS_AT_ONCE = 1024
 HIDDEN = 8
-STEPS = 150
+STEPS = 300
 CLEAN_PER_STEP, TOXIC_PER_STEP = 24, 8
-NETWORK_RATE = 0.03
-# The rates of the embeddings with and without a head start.
-TABLE_RATE, COLD_TABLE_RATE = 3, 15
-WARM_UP_SHARE = 0.4
+NETWORK_RATE = 0.003
+TABLE_RATE = 30
+# The word that holds the attention gets a whole window's gradient, so its move has to be limited.
+LONGEST_MOVE = 0.05
+# How far each step draws a row of either table towards zero.
+SHRINKAGE = {"words": 0.003, "grams": 0.016}
+WARM_UP_SHARE = 0.5
 WORD_DROPOUT = 0.3
-INPUT_NOISE = 0.03
-GRAM_PACE = 4
+INPUT_NOISE = 0.25
+# An n-gram is one of about twenty in a mean, which thins out both its gradient and its effect.
+GRAM_PACE = 120
 
 PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…"
 GRAM_LENGTHS = (4, 5, 7)
 GRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 TABLE_ROWS = 1 << 18
 WIDTH = 4
-# The log-likelihood ratio above which a difference between the classes is taken for real.
-SIGNIFICANCE = 10.0
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,22 +88,17 @@ def fit_toxicity_model(
     steps: int = STEPS,
     seed: int = 0,
     table_rows: int = TABLE_ROWS,
-    head_start: bool = True,
 ) -> ToxicityModel:
     """Train on at most ``max_rows`` whole texts and ``max_bytes``, half with each label ``toxic``.
 
     Null labels and texts without words are left out. Every other sampled text takes part, and near
     copies share one text's weight. If only one class or none remains, the model gives every text
     that class, or 0. Words and n-grams are each hashed into ``table_rows`` embeddings.
-
-    A few dozen toxic texts cannot teach embeddings from zero. With ``head_start`` the first
-    coordinate of each begins as the log-ratio of its frequency in the two classes, where chance
-    cannot explain that ratio (after Wang and Manning, ACL 2012). Without it, take more ``steps``.
     """
     verdicts = labels.select("doc_id", (F.col("toxic") != 0).alias("label"))
     sample = labelled_sample(docs, verdicts, max_rows, max_bytes)
     texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    return train(texts, toxic, steps, seed, table_rows, head_start)
+    return train(texts, toxic, steps, seed, table_rows)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -157,7 +156,6 @@ def train(
     steps: int = STEPS,
     seed: int = 0,
     table_rows: int = TABLE_ROWS,
-    head_start: bool = True,
 ) -> ToxicityModel:
     worded = np.asarray(pc.not_equal(pc.ascii_trim_whitespace(texts), ""))
     texts, labels = texts.filter(worded), labels[worded]
@@ -165,8 +163,6 @@ def train(
         return ToxicityModel({}, float(labels.any()))
     random, weights = np.random.default_rng(seed), originality(texts, labels)
     tables = {name: np.zeros((table_rows, WIDTH), np.float32) for name in ("words", "grams")}
-    if head_start:
-        _seed_tables(tables, texts, labels, weights)
     network = initial_weights(random, 2 * WIDTH, HIDDEN)
     model = ToxicityModel(tables | network, float(labels.mean()))
 
@@ -181,7 +177,9 @@ def train(
             model, words, labels[batch], random, done < WARM_UP_SHARE
         )
         optimiser.step(gradients, pace)
-        descend(tables, rows, pace * (TABLE_RATE if head_start else COLD_TABLE_RATE) * d_vectors)
+        descend(tables, rows, pace * shortened(TABLE_RATE * d_vectors, LONGEST_MOVE))
+        for name, table in tables.items():
+            shrink(table, pace * SHRINKAGE[name])
     return model
 
 
@@ -288,39 +286,36 @@ def descend(tables: Weights, rows: Rows, changes: np.ndarray) -> None:
         np.subtract.at(tables["grams"][:, column], rows.grams, of_grams[:, column].repeat(counts))
 
 
-def _seed_tables(tables: Weights, texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> None:
-    """Set each row's first coordinate to the log-ratio of its frequency in the two classes."""
-    size, done = len(tables["words"]), 0
-    counts = {name: np.zeros((2, size)) for name in ("words", "grams")}
-    for part in slices_of(texts):
-        words = plain_words(part)
-        rows = hashed_rows(words.vocabulary, size)
-        holders, ids = np.divmod(np.unique(owners_of(words.offsets) << 32 | words.ids), 1 << 32)
-        for label in (0, 1):
-            held = np.bincount(ids, (weights * (labels == label))[done + holders])
-            of_grams = held.repeat(np.diff(rows.gram_offsets))
-            counts["words"][label] += np.bincount(rows.words, held, size)
-            counts["grams"][label] += np.bincount(rows.grams, of_grams, size)
-        done += len(part)
-    for name, seen in counts.items():
-        rates = seen.sum(axis=1, keepdims=True) / seen.sum()
-        expected = rates * seen.sum(axis=0)
-        surprise = (seen * np.log((seen + 1e-9) / (expected + 1e-9))).sum(axis=0)
-        clean, toxic = np.log(seen / rates + 2)
-        tables[name][:, 0] = np.where(surprise > SIGNIFICANCE, toxic - clean, 0)
+def shortened(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """The rows, with those that are longer scaled down to the length ``longest``."""
+    return vectors * (longest / np.linalg.norm(vectors, axis=1, keepdims=True).clip(longest))
+
+
+def shrink(table: np.ndarray, amount: float) -> None:
+    """Take ``amount`` off the length of every row, in place. A shorter row becomes zero."""
+    used = np.flatnonzero(np.einsum("rw,rw->r", table, table))
+    table[used] -= shortened(table[used], amount)
 
 
 def initial_weights(random: np.random.Generator, features: int, hidden: int) -> Weights:
+    """Random weights under which a state is mostly its own word's, and attention follows the score.
+
+    The word that looks worst then gets most of a window's gradient. With even attention the network
+    would learn whole texts by heart before it found the few words that they have in common.
+    """
+
     def drawn(*shape: int) -> np.ndarray:
         return random.normal(0, shape[-1] ** -0.5, shape).astype(np.float32)
 
+    output, gate_bias = np.sign(drawn(2 * hidden)), np.zeros((2, 3 * hidden, 1), np.float32)
+    gate_bias[:, :hidden] = -1
     return {
         "input": drawn(2, 3 * hidden, features),
         "recurrent": drawn(2, 3 * hidden, hidden),
-        "gate_bias": np.zeros((2, 3 * hidden, 1), np.float32),
-        "attention": drawn(2 * hidden),
-        "output": drawn(2 * hidden),
-        "output_bias": np.zeros(1, np.float32),
+        "gate_bias": gate_bias,
+        "attention": output / 2,
+        "output": output,
+        "output_bias": np.log([TOXIC_PER_STEP / CLEAN_PER_STEP], dtype=np.float32),
     }
 
 

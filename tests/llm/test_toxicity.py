@@ -20,6 +20,7 @@ from chunkwell.llm.toxicity import (
     originality,
     plain_words,
     score_toxicity,
+    shrink,
     toxicity_scores,
     train,
 )
@@ -113,12 +114,25 @@ def test_near_copies_share_one_weight():
     assert originality(texts, np.arange(6) < 5).tolist() == [1, 0.25, 0.25, 0.25, 0.25, 1]
 
 
-@pytest.mark.parametrize("head_start", [True, False])
-def test_pages_that_share_a_site_frame_all_teach(head_start):
+def test_shrinking_keeps_directions_and_clears_short_rows():
+    table = np.array([[3, -4], [0.3, 0.4], [0, 0]], np.float32)
+    shrink(table, 1)
+    assert table[0] == pytest.approx([2.4, -3.2]) and not table[1:].any()
+
+
+def test_the_embeddings_know_nothing_before_the_network_is_trained():
+    texts = pa.array([abusive(n) if n % 2 else prose(n, 90) for n in range(60)])
+    untrained = train(texts, np.arange(60) % 2 == 1, steps=0)
+    assert not untrained.weights["words"].any() and not untrained.weights["grams"].any()
+    assert len(set(untrained.scores(texts).to_pylist())) == 1
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_pages_that_share_a_site_frame_all_teach(seed):
     toxic = np.arange(500) % 4 == 0
     bodies = (abusive(n) if label else prose(n, 90) for n, label in enumerate(toxic))
     pages = pa.array([f"{prose(900, 60)} {body} {prose(901, 60)}" for body in bodies])
-    scores = train(pages[:400], toxic[:400], head_start=head_start).scores(pages[400:])
+    scores = train(pages[:400], toxic[:400], seed=seed).scores(pages[400:])
     assert np.mean((scores.to_numpy() >= 0.5) == toxic[400:]) >= 0.98
 
 
