@@ -39,6 +39,9 @@ BLOOM_FILTER = {
     "parquet.bloom.filter.adaptive.enabled": "true",
     "parquet.bloom.filter.candidates.number#{}": "10",
 }
+# A dictionary packs vectors of counts or of half-precision numbers, which have at most 65,536
+# distinct elements. With any others, the writer should give it up as soon as that is plain.
+VECTOR_DICTIONARY_BYTES = 4 << 16
 
 
 def required(name: str, kind: T.DataType, comment: str) -> T.StructField:
@@ -430,6 +433,8 @@ class Transaction(Snapshot):
             writer = balanced.write.partitionBy(table.partition_by)
         for key in table.lookup_keys if table else ():
             writer.options(**{name.format(key): value for name, value in BLOOM_FILTER.items()})
+        if any(column.dataType == VECTOR for column in (table.columns if table else ())):
+            writer.option("parquet.dictionary.page.size", VECTOR_DICTIONARY_BYTES)
         writer.parquet(self._resolve(folder))
         if is_numbered:
             marks[parent] = max(marks[parent], seen.get["highest"] or 0)

@@ -2,13 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from chunkwell.matrices import from_matrix
+from chunkwell.matrices import from_matrix, to_matrix
 from chunkwell.operators.ivf import train_centroids
 from chunkwell.plans import indexing
-from chunkwell.store import INDEX
+from chunkwell.store import EMBEDDINGS, INDEX
 from tests import models
 from tests.odd_tables import write_tables
 from tests.support import LAST_DECIMAL, assert_rows, plan_of, rows_of, share_right
@@ -83,6 +84,20 @@ def test_build_ivf(spark, tables, store):
     assert "PartitionFilters: [isnotnull(list_id" in plan_of(one_list)
 
 
+@pytest.mark.parametrize("precision, most_bytes", [("int8", 1), ("float16", 2.2), ("float32", 4.1)])
+def test_stored_vectors_take_no_more_room_than_their_precision(spark, store, precision, most_bytes):
+    matrix = np.float32(np.random.default_rng(0).normal(0, 9, (3000, 384)).astype(precision))
+    columns = {"chunk_id": np.arange(len(matrix)), "embedding": from_matrix(matrix)}
+    rows = spark.createDataFrame(pa.table(columns))
+    with store.transaction() as draft:
+        draft.use_outside_model(384)
+        draft.replace(EMBEDDINGS, rows.coalesce(1).withColumn("created_at", F.lit(None)))
+    (file,) = store.snapshot().embeddings.inputFiles()
+    assert (to_matrix(pq.read_table(file).sort_by("chunk_id")["embedding"]) == matrix).all()
+    elements = pq.read_metadata(file).row_group(0).column(1)
+    assert elements.total_compressed_size <= most_bytes * matrix.size
+
+
 def test_fewer_directions_give_fewer_lists(spark):
     rows = [([0.1 * scale, 0.7 * scale],) for scale in range(200)] + [([-1.0, 0.0],)]
     centroids = train_centroids(spark.createDataFrame(rows, "embedding array<float>"), dimension=2)
