@@ -1,6 +1,8 @@
 """Links between similar chunks: the tree of lists, and their refinement by NN-descent."""
 
 import logging
+import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chunkwell.matrices import from_matrix
-from chunkwell.operators import graph, neighbours, splitting
+from chunkwell.operators import graph, neighbours, splitting, waves
 from chunkwell.plans import related
 from tests import models
 from tests.support import LAST_DECIMAL, grouped, rows_of, share_right
@@ -110,3 +112,32 @@ def test_the_followers_of_a_hub_meet_in_bounded_circles(spark, no_broadcast):
     assert max(map(len, circles)) < 2 * graph.CIRCLE_SIZE
     assert set().union(*(ids for ids in circles if {1, 2} <= ids)) == set(range(1, 3003))
     assert graph.seat_in_circles(links.withColumn("is_new", F.lit(False))).isEmpty()
+
+
+def test_linking_leaves_no_shuffle_files_behind(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    matrix, owners = np.float32(np.random.default_rng(7).normal(size=(300, 8))), np.arange(300) // 2
+    before = shuffle_files()
+    links = related.link_chunks(*store_of(spark, matrix, owners), dimension=8, rounds=1)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert spark.conf.get(waves.SHUFFLE_CLEANUP) == "false"
+    assert recall(links, matrix, owners) >= 0.95
+
+
+def test_waves_give_the_same_links(spark, monkeypatch):
+    matrix, owners = np.float32(np.random.default_rng(8).normal(size=(300, 8))), np.arange(300) // 2
+    store, counts, share = store_of(spark, matrix, owners), set(), waves.Wave.of
+    whole = sorted(related.link_chunks(*store, dimension=8, rounds=1).collect())
+    monkeypatch.setattr(waves, "LEAST_ROWS_PER_WAVE", 1)
+    monkeypatch.setattr(
+        waves.Wave, "of", lambda wave, *rest: counts.add(wave.count) or share(wave, *rest)
+    )
+    assert sorted(related.link_chunks(*store, dimension=8, rounds=1).collect()) == whole
+    assert max(counts) > 2
