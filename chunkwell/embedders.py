@@ -95,7 +95,8 @@ class HashingEmbedder(Embedder):
         """Text number and bucket of every token. Python sees each distinct word only once."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        buckets = [self._buckets[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        buckets = list(map(self._buckets.__getitem__, distinct))
         used = pa.array(buckets, pa.list_(pa.int32())).take(words.indices)
         rows = pc.list_parent_indices(split).take(pc.list_parent_indices(used))
         return rows.to_numpy(), used.flatten().to_numpy()
@@ -112,7 +113,10 @@ class _WordBuckets(dict):
         self.count = count
 
     def __missing__(self, word: str) -> list[int]:
-        buckets = [self._bucket(token) for token in TOKEN.findall(word.lower())]
+        lower, buckets = word.lower(), []
+        for token in [lower] if lower.isalnum() else TOKEN.findall(lower):
+            digest = hashlib.md5(token.encode(), usedforsecurity=False).digest()
+            buckets.append((int.from_bytes(digest[:8], "big") >> 4) % self.count)
         if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_LENGTH:
             self[word] = buckets
         return buckets
@@ -120,10 +124,6 @@ class _WordBuckets(dict):
     def __reduce__(self) -> tuple:
         return type(self), (self.count,)
 
-    def _bucket(self, token: str) -> int:
-        digest = hashlib.md5(token.encode(), usedforsecurity=False).hexdigest()
-        return int(digest[:15], 16) % self.count
-
 
 DEFAULT_EMBEDDER = HashingEmbedder()
 
@@ -140,16 +140,22 @@ def with_embedding(
 
     @F.arrow_udf("array<float>")
     def embed(texts: pa.Array) -> pa.Array:
-        encoded = texts.dictionary_encode()
-        distinct = encoded.dictionary
-        vectors = embedder.embed(distinct) if len(distinct) else []
-        return _checked(vectors, len(distinct), embedder).take(encoded.indices)
+        vectors, places = embed_texts(texts, embedder)
+        return vectors.take(places)
 
     if embedder.max_tasks:
         rows = rows.repartition(embedder.max_tasks)
     return rows.withColumn("embedding", embed.asNondeterministic()(text))
 
 
+def embed_texts(texts: pa.Array, embedder: Embedder) -> tuple[pa.Array, pa.Array]:
+    """The vectors of the distinct ``texts`` of a task's batch, and each text's place among them."""
+    encoded = texts.dictionary_encode()
+    distinct = encoded.dictionary
+    vectors = embedder.embed(distinct) if len(distinct) else []
+    return _checked(vectors, len(distinct), embedder), encoded.indices
+
+
 def request_embeddings(
     rows: DataFrame, service: HostedEmbedder, request_id: str, text: str = "chunk_text"
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chunkwell.defaults import DIMENSION, SIMILARITY_DECIMALS, TOP_K
+from chunkwell.embedders import Embedder, embed_texts, with_embedding
 from chunkwell.expressions import is_well_formed
 from chunkwell.matrices import directions, group_rows, in_blocks, to_matrix
 from chunkwell.operators.joins import salted_join
@@ -50,6 +51,7 @@ UNDEFINED = -2 * STEPS
 EXCLUDED = -3 * STEPS
 PAIRS_PER_PRODUCT = 1 << 19
 REMEMBERED_SCORES = 128
+TEXT = "chunk_text"
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,7 @@ def nearest(
     match: Match = ALL_VECTORS,
     dimension: int = DIMENSION,
     many_queries: bool = False,
+    embedder: Embedder | None = None,
 ) -> DataFrame:
     """The exact ``k`` best vectors for each query, by the cosine of their ``embedding`` columns.
 
@@ -96,9 +99,12 @@ def nearest(
     ``vectors``, which should be narrow, the rounded ``similarity`` and a ``rank`` from 1. A pair
     with an all-zero vector has a null similarity and ranks last. A malformed vector on either
     side fails the job. ``many_queries`` skips the attempt to broadcast.
+
+    With an ``embedder``, ``vectors`` have a ``chunk_text`` in place of their embedding. Against
+    broadcast queries, the task that embeds a text also scores it, and its vector never leaves there.
     """
     queries = queries.withColumn("k", F.col(k) if isinstance(k, str) else F.lit(k))
-    hits, depth = _block_hits(queries, vectors, match, dimension, many_queries)
+    hits, depth = _block_hits(queries, vectors, match, dimension, many_queries, embedder)
     return _ranked(hits, match, depth).drop("k")
 
 
@@ -243,7 +249,12 @@ def _ranked(hits: DataFrame, match: Match, depth: int) -> DataFrame:
 
 
 def _block_hits(
-    queries: DataFrame, vectors: DataFrame, match: Match, dimension: int, many_queries: bool = False
+    queries: DataFrame,
+    vectors: DataFrame,
+    match: Match,
+    dimension: int,
+    many_queries: bool = False,
+    embedder: Embedder | None = None,
 ) -> tuple[DataFrame, int]:
     """The winners of every pair of blocks, and the largest ``k`` of any query."""
     refusal = F.raise_error(f"A query vector must hold {dimension} finite numbers")
@@ -256,7 +267,10 @@ def _block_hits(
         *([match.other] if match.other else []),
     )
     capacity = _rows_per_block(QUERY_BLOCK_BYTES, dimension)
-    if many_queries or len(block := queries.limit(capacity + 1).toArrow()) > capacity:
+    many_queries = many_queries or len(block := queries.limit(capacity + 1).toArrow()) > capacity
+    if embedder and (many_queries or embedder.max_tasks):
+        vectors, embedder = with_embedding(vectors, embedder, TEXT).drop(TEXT), None
+    if many_queries:
         queries = written(queries, "queries")
         depth = queries.agg(F.max("k")).first()[0]
         return _cogrouped_hits(queries, vectors, match, dimension), depth or 0
@@ -268,7 +282,8 @@ def _block_hits(
         if len(wanted) <= MAX_PUSHED_CELLS:
             vectors = vectors.where(F.col(match.cell).isin(wanted))
     shared = queries.sparkSession.sparkContext.broadcast(block)
-    hits = vectors.mapInArrow(partial(_scan, match, shared), _hit_schema(queries, vectors, match))
+    schema = _hit_schema(queries, vectors.drop(TEXT) if embedder else vectors, match)
+    hits = vectors.mapInArrow(partial(_scan, match, shared, embedder), schema)
     return hits, pc.max(block["k"]).as_py() or 0
 
 
@@ -365,11 +380,15 @@ def _hit_schema(queries: DataFrame, vectors: DataFrame, match: Match) -> T.Struc
 
 
 def _scan(
-    match: Match, queries: Broadcast, batches: Iterator[pa.RecordBatch]
+    match: Match, queries: Broadcast, embedder: Embedder | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     scorer = BlockScorer(match, queries.value)
     for batch in in_blocks(batches):
-        yield from scorer.hits(batch)
+        if not embedder:
+            yield from scorer.hits(batch)
+            continue
+        labels = batch.drop_columns(TEXT)
+        yield from scorer.hits_among_copies(labels, *embed_texts(batch[TEXT], embedder))
 
 
 def _score_tile(
@@ -387,7 +406,8 @@ def _score_tile(
 class BlockScorer:
     """Holds a block of queries and finds their hits in any number of vector blocks.
 
-    It remembers each query's best scores, so later blocks emit ever fewer hits.
+    It remembers each query's best scores, so later blocks emit ever fewer hits, and most queries
+    pass a block after a product in single precision.
     """
 
     def __init__(self, match: Match, queries: pa.Table):
@@ -395,7 +415,11 @@ class BlockScorer:
         (self.queries,) = queries.sort_by("k").combine_chunks().to_batches()
         self.labels = self.queries.select([match.query_id, "k"])
         self.directions = directions(self.queries["embedding"])
+        self.rough = (self.directions * match.weight).astype(np.float32)
+        # Twice the worst error of a product of unit vectors in single precision.
+        self.margin = (self.rough.shape[1] + 2) * float(np.finfo(np.float32).eps)
         self.k = self.queries["k"].to_numpy()
+        self.floors = np.full(len(self.k), UNDEFINED)
         self.best = np.full((len(self.k), min(self.k.max(), REMEMBERED_SCORES)), UNDEFINED)
         if match.cell:
             cells = self.queries["cells"]
@@ -408,6 +432,9 @@ class BlockScorer:
         by_tie_break = [(name, "ascending") for name in self.match.tie_break]
         vectors = vectors.sort_by(by_tie_break)
         units = directions(vectors["embedding"])
+        if units.shape[1] != self.directions.shape[1]:
+            widths = [self.directions.shape[1], units.shape[1]]
+            raise ValueError(f"Vectors differ in dimension: {widths}")
         if self.match.cell_of:
             vectors = vectors.append_column(self.match.cell, pa.array(self.match.cell_of(units)))
         carried = vectors.drop_columns("embedding")
@@ -415,7 +442,9 @@ class BlockScorer:
             rivals = carried.take(members)
             block = units if len(members) == len(units) else units[members]
             step = max(PAIRS_PER_PRODUCT // len(members), 1)
-            for asking in np.split(askers, range(step, len(askers), step)):
+            askers = self._hopeful(askers, block, step)
+            for first in range(0, len(askers), step):
+                asking = askers[first : first + step]
                 scores = self._score(asking, block, rivals)
                 rows, columns, steps = self._select(scores, asking, rivals)
                 asked, found = self.labels.take(asking[rows]), rivals.take(columns)
@@ -430,6 +459,30 @@ class BlockScorer:
                     hits = hits.append_column("cosine", pa.array(cosines, pa.float64()))
                 yield hits
 
+    def hits_among_copies(
+        self, labels: pa.RecordBatch, embeddings: pa.Array, places: pa.Array
+    ) -> Iterator[pa.RecordBatch]:
+        """:meth:`hits` for rows that share ``embeddings``, each having the one at its place.
+
+        A vector that comes near no query's k-th hit is ruled out once for all its rows.
+        """
+        if len(embeddings) and self.floors.min() > UNDEFINED:
+            rough, kinds = self._distinct_queries
+            floors = np.full(len(rough), np.inf)
+            np.minimum.at(floors, kinds, self.floors / STEPS - self.margin)
+            units = directions(embeddings).astype(np.float32)
+            parts = np.array_split(units, 1 + len(units) * len(rough) // PAIRS_PER_PRODUCT)
+            is_near = np.hstack([(part @ rough.T >= floors).any(axis=1) for part in parts])
+            wanted = pa.array(is_near).take(places).fill_null(True)
+            labels, places = labels.filter(wanted), places.filter(wanted)
+        if len(labels):
+            yield from self.hits(labels.append_column("embedding", embeddings.take(places)))
+
+    @cached_property
+    def _distinct_queries(self) -> tuple[np.ndarray, np.ndarray]:
+        rough, kinds = np.unique(self.rough, axis=0, return_inverse=True)
+        return rough, kinds.ravel()
+
     def _pairings(self, vectors: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Row numbers of queries, each with the row numbers of the vectors that they see."""
         if not self.match.cell:
@@ -440,10 +493,18 @@ class BlockScorer:
             if value in self.askers:
                 yield self.askers[value], members
 
+    def _hopeful(self, askers: np.ndarray, block: np.ndarray, step: int) -> np.ndarray:
+        """The ``askers`` for which a vector of the block may reach the score of their k-th hit."""
+        floors = self.floors[askers]
+        if (floors == UNDEFINED).all():
+            return askers
+        rough = block.astype(np.float32)
+        parts = np.split(askers, range(step, len(askers), step))
+        highest = np.hstack([(self.rough[part] @ rough.T).max(axis=1) for part in parts])
+        return askers[highest >= floors / STEPS - self.margin]
+
     def _score(self, asking: np.ndarray, block: np.ndarray, rivals: pa.RecordBatch) -> np.ndarray:
         queries = self.directions[asking]
-        if queries.shape[1] != block.shape[1]:
-            raise ValueError(f"Vectors differ in dimension: {[queries.shape[1], block.shape[1]]}")
         steps = cosine_steps(queries * self.match.weight, block)
         steps[~queries.any(axis=1)] = UNDEFINED
         steps[:, ~block.any(axis=1)] = UNDEFINED
@@ -475,7 +536,8 @@ class BlockScorer:
         others = np.full_like(before, UNDEFINED) if self.match.one_per else before
         best = np.maximum(before, -np.sort(-np.hstack([others, scores]))[:, :depth])
         self.best[asking] = best
-        return np.where(np.arange(1, depth + 1) == k, best, UNDEFINED).max(axis=1, keepdims=True)
+        self.floors[asking] = np.where(np.arange(1, depth + 1) == k, best, UNDEFINED).max(axis=1)
+        return self.floors[asking, None]
 
 
 def cosine_steps(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -40,7 +40,7 @@ def evaluate_chunking(
     ``mean_context_chars`` is how much text a passage's hits bring along.
 
     One scan chunks, embeds and searches the corpus under all settings, and no chunk is shuffled
-    unless it is among the best of its task.
+    unless it is among the best of its task. Vectors are scored in the task that makes them.
     """
     prepare_session(spark)
     documents = spark.read.schema(CORPUS).parquet(f"{data_dir}/documents.parquet")
@@ -59,9 +59,9 @@ def evaluate_chunking(
         "embedding",
     )
     chunks = chunk_documents(trials, ["setting", "doc_id"], ["chunk_index", "chunk_text"], BY_LINES)
-    vectors = with_embedding(chunks, embedder).withColumn("n_chars", F.length("chunk_text"))
+    chunks = chunks.withColumn("n_chars", F.length("chunk_text"))
     match = Match(tie_break=("doc_id", "chunk_index"), cell="setting")
-    hits = nearest(queries, vectors.drop("chunk_text"), k, match, embedder.dimension)
+    hits = nearest(queries, chunks, k, match, embedder.dimension, embedder=embedder)
     hits = written(hits.withColumn("item_id", F.col("query_id.item_id")), "hits")
 
     sources = pruned_to(documents, "doc_id", hits.select("doc_id").distinct())

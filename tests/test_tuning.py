@@ -1,9 +1,11 @@
 """Judging chunk settings by the searches that they lead to."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chunkwell.operators import neighbours
+from chunkwell.plans import tuning
 from chunkwell.plans.tuning import SETTINGS_TO_TRY, evaluate_chunking
 from tests import models
 from tests.odd_tables import write_tables
@@ -61,3 +63,31 @@ def test_a_worked_example(spark, tmp_path):
     assert row == (10, 0, 4, 2, 1, 0.25, (14 + 17) / 2)
     with pytest.raises(ValueError, match="overlap"):
         evaluate_chunking(spark, str(tmp_path), [(10, 11)])
+
+
+def test_chunk_vectors_never_leave_the_task_that_scores_them(spark, odd, monkeypatch):
+    plans, write = {}, tuning.written
+
+    def noting_plan(rows, label):
+        plans[label] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(rows, label)
+
+    monkeypatch.setattr(tuning, "written", noting_plan)
+    assert_rows(evaluate_chunking(spark, odd.path, [(100, 0)]), [judged(odd, 100, 0)], "chunk_size")
+    assert "MapInArrow" in plans["hits"] and "embedding" not in plans["hits"]
+
+
+def test_blocks_without_a_rival_are_passed_and_near_ties_are_not():
+    """The last two blocks differ from the first by less than single precision can tell."""
+    queries = pa.table({"query_id": [0], "k": [1], "embedding": [[1.0, 0.0]]})
+    scorer = neighbours.BlockScorer(neighbours.ALL_VECTORS, queries)
+    found = [
+        [hits["chunk_id"].to_pylist() for hits in scorer.hits(pa.record_batch(block))]
+        for block in (
+            {"chunk_id": [5], "embedding": [[1.0, 1e-4]]},
+            {"chunk_id": [6], "embedding": [[1.0, 0.5]]},
+            {"chunk_id": [4], "embedding": [[1.0, 1e-4]]},
+            {"chunk_id": [7], "embedding": [[1.0, 0.0]]},
+        )
+    ]
+    assert found == [[[5]], [], [[4]], [[7]]]
