@@ -28,12 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.defaults import DIMENSION, HOSTED_MODEL, REQUESTS_IN_FLIGHT
-from chunkwell.matrices import from_matrix, scatter, to_matrix
+from chunkwell.matrices import from_matrix, scatter, text_slices, to_matrix
 from chunkwell.operators.totals import sum_batches
 
 TOKEN = re.compile(r"[^\W_]+")
 REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 40
+# What the texts and the vectors of one call to a model take together.
+BYTES_PER_CALL = 4 << 20
 
 # HTTP statuses that reject one text, and those below 500 that are worth another attempt.
 REFUSALS = (400, 413, 422)
@@ -133,27 +135,29 @@ def with_embedding(
 ) -> DataFrame:
     """Add the ``embedding`` of each whole text; null text gives null.
 
-    The model sees a text only once per batch, so a popular one costs little and needs no shuffle.
+    The model is called on slices of about ``BYTES_PER_CALL``, however large Spark's batches are.
+    It sees a text only once per call, so a popular one costs little and needs no shuffle.
     A vector of the wrong dimension, or one that is not finite, fails the job. The call is marked
     non-deterministic so that Spark never repeats it inside a pushed-down filter.
     """
 
     @F.arrow_udf("array<float>")
-    def embed(texts: pa.Array) -> pa.Array:
-        vectors, places = embed_texts(texts, embedder)
-        return vectors.take(places)
+    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (vectors.take(places) for _, vectors, places in embed_texts(texts, embedder))
 
     if embedder.max_tasks:
         rows = rows.repartition(embedder.max_tasks)
     return rows.withColumn("embedding", embed.asNondeterministic()(text))
 
 
-def embed_texts(texts: pa.Array, embedder: Embedder) -> tuple[pa.Array, pa.Array]:
-    """The vectors of the distinct ``texts`` of a task's batch, and each text's place among them."""
-    encoded = texts.dictionary_encode()
-    distinct = encoded.dictionary
-    vectors = embedder.embed(distinct) if len(distinct) else []
-    return _checked(vectors, len(distinct), embedder), encoded.indices
+def embed_texts(texts: pa.Array, embedder: Embedder) -> Iterator[tuple[slice, pa.Array, pa.Array]]:
+    """Per call to the model: a slice of ``texts``, its distinct vectors, and each text's place."""
+    for part in text_slices(texts, BYTES_PER_CALL, 4 * embedder.dimension):
+        encoded = texts[part].dictionary_encode()
+        distinct = encoded.dictionary
+        vectors = embedder.embed(distinct) if len(distinct) else []
+        yield part, _checked(vectors, len(distinct), embedder), encoded.indices
 
 
 def request_embeddings(

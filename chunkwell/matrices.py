@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,13 @@ def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, ROWS_PER_BLOCK)
 
 
+def text_slices(texts: pa.Array, limit: int, extra: int = 0) -> Iterator[slice]:
+    """Runs of whole texts of about ``limit`` bytes, where each counts ``extra`` bytes more."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + extra
+    starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // limit, prepend=-1))
+    return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)]))
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row per vector. A binary column is read as one signed byte per element."""
     if isinstance(vectors, pa.ChunkedArray):

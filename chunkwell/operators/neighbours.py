@@ -388,7 +388,8 @@ def _scan(
             yield from scorer.hits(batch)
             continue
         labels = batch.drop_columns(TEXT)
-        yield from scorer.hits_among_copies(labels, *embed_texts(batch[TEXT], embedder))
+        for part, embeddings, places in embed_texts(batch[TEXT], embedder):
+            yield from scorer.hits_among_copies(labels[part], embeddings, places)
 
 
 def _score_tile(

@@ -233,3 +233,19 @@ def test_evaluate_retrieval(spark, tables, sample, tmp_path):
     means = dict(spark.read.parquet(f"{tmp_path}/by_embedder").drop("mean_ndcg").collect())
     assert means["hosted"] == pytest.approx(np.mean([row["hosted_precision"] for row in expected]))
     assert tables is not sample or means["fitted"] >= means["hashing"]
+
+
+@pytest.mark.parametrize(("dimension", "length"), [(4096, 10), (2, 20_000)])
+def test_a_model_gets_a_bounded_share_of_a_large_batch(spark, dimension, length):
+    class Frugal(Embedder):
+        name = "frugal"
+
+        def embed(self, texts):
+            assert texts.nbytes + 4 * self.dimension * len(texts) < 5 << 20
+            return np.array([int(text) for text in texts.to_pylist()])[:, None].repeat(dimension, 1)
+
+    model, text = Frugal(), F.lpad(F.col("id").cast("string"), length, " ")
+    model.dimension = dimension
+    texts = spark.range(1000, numPartitions=1).withColumn("text", F.when(F.col("id") != 7, text))
+    firsts = with_embedding(texts, model, "text").select("id", F.col("embedding")[0])
+    assert dict(firsts.collect()) == {n: None if n == 7 else n for n in range(1000)}
