@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from chunkwell.defaults import MERGE_SLACK, SEPARATOR
 from chunkwell.expressions import json_type, with_parsed
+from chunkwell.matrices import text_slices
 
 CHUNK_COLUMNS = {
     "chunk_index": T.IntegerType(),
@@ -41,6 +42,8 @@ CHUNK_COLUMNS = {
 STORED_COLUMNS = ("chunk_index", "chunk_text", "start_char", "end_char")
 INPUT_COLUMNS = ("text", "chunk_size", "chunk_overlap")
 CHUNKS_PER_BATCH = 4096
+# How much text a task holds as Python strings at a time.
+BYTES_PER_SLICE = 1 << 20
 
 # Keys that every chunk carries. They win over the caller's keys of the same name.
 PROVENANCE_KEYS = ("source", "filename", "filepath", "chunk_size", "chunk_overlap", "added_at")
@@ -155,7 +158,10 @@ def chunk_documents(
     no_chunks = [(None,) * len(CHUNK_COLUMNS)] if outer else []
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        slices = (
+            whole[part] for whole in batches for part in text_slices(whole["text"], BYTES_PER_SLICE)
+        )
+        for batch in slices:
             inputs = enumerate(zip(*(batch[name].to_pylist() for name in INPUT_COLUMNS)))
             chunks = (
                 (row, *chunk)

@@ -19,6 +19,7 @@ Result = TypeVar("Result")
 SCRATCH_PROPERTY = "chunkwell.scratch"
 REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Optional tuning, for ``SparkSession.builder.config(map=SETTINGS)``.
@@ -44,12 +45,14 @@ def prepare_session(spark: SparkSession) -> None:
     """Make the changes to a session that the jobs depend on. Opening a store does this too.
 
     A key repeated in a JSON object keeps its last value. Unless the session has its own choices,
-    streaming state goes to RocksDB, since it can outgrow the heap, and checkpoints go to the shared
-    folder.
+    streaming state goes to RocksDB, since it can outgrow the heap, Python gets batches of 4 MB,
+    since idle workers keep what their largest batch took, and checkpoints go to the shared folder.
     """
     spark.conf.set(REPEATED_JSON_KEYS, "true")
     if not spark.conf.get(STATE_STORE, None):
         spark.conf.set(STATE_STORE, ROCKSDB)
+    if not spark.conf.get(BATCH_BYTES, None):
+        spark.conf.set(BATCH_BYTES, "4m")
     shared_folder(spark)
 
 
