@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import http.client
 import json
+import math
 import os
 import random
 import re
@@ -14,7 +15,7 @@ from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from queue import Empty, SimpleQueue
 from typing import NamedTuple
@@ -70,6 +71,10 @@ class Embedder(ABC):
     def embed(self, texts: pa.Array) -> ArrayLike:
         """One vector per text, in order. The batch is never empty and holds no nulls."""
 
+    def spread_over(self, cores: int) -> Embedder:
+        """The same model as a job with this many ``cores`` should call it."""
+        return self
+
 
 @dataclass(frozen=True)
 class HashingEmbedder(Embedder):
@@ -140,6 +145,7 @@ def with_embedding(
     A vector of the wrong dimension, or one that is not finite, fails the job. The call is marked
     non-deterministic so that Spark never repeats it inside a pushed-down filter.
     """
+    embedder = embedder.spread_over(rows.sparkSession.sparkContext.defaultParallelism)
 
     @F.arrow_udf("array<float>")
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -164,6 +170,7 @@ def request_embeddings(
     rows: DataFrame, service: HostedEmbedder, request_id: str, text: str = "chunk_text"
 ) -> DataFrame:
     """Like :func:`with_embedding`, but a text without a vector gets an ``error`` instead."""
+    service = service.spread_over(rows.sparkSession.sparkContext.defaultParallelism)
 
     @F.arrow_udf("embedding array<float>, error string")
     def ask(texts: pa.Array, request_ids: pa.Array) -> pa.Array:
@@ -245,7 +252,8 @@ class HostedEmbedder(Embedder):
     ``api_key`` is called on the executors, so the key itself never travels with a task.
 
     ``max_in_flight`` holds for the whole Spark job: it is divided into tasks that each keep
-    ``requests_per_task`` requests open. Leave speculative execution off, since a second copy of
+    ``requests_per_task`` requests open. By default that is as few as the cores allow, since the
+    requests of a task share one core. Leave speculative execution off, since a second copy of
     a task would add requests of its own. Switch ``send_dimension`` off for a model whose size
     is fixed.
     """
@@ -256,7 +264,7 @@ class HostedEmbedder(Embedder):
     dimension: int = DIMENSION
     send_dimension: bool = True
     max_in_flight: int = REQUESTS_IN_FLIGHT
-    requests_per_task: int = 2
+    requests_per_task: int | None = None
     attempts: int = 5
     backoff_seconds: float = 0.5
     transport: Transport = field(default_factory=ConnectionPool, repr=False)
@@ -266,7 +274,7 @@ class HostedEmbedder(Embedder):
         absent = [name for name in ("endpoint", "api_key", "model") if not getattr(self, name)]
         if absent:
             raise ValueError(f"The embedding service needs these settings: {', '.join(absent)}")
-        if min(self.max_in_flight, self.requests_per_task, self.attempts) < 1:
+        if min(self._open_requests, self.attempts) < 1:
             raise ValueError("The limits of an embedding service must be positive")
 
     @classmethod
@@ -290,7 +298,17 @@ class HostedEmbedder(Embedder):
 
     @property
     def max_tasks(self) -> int:
-        return max(self.max_in_flight // self.requests_per_task, 1)
+        return self.max_in_flight // self._open_requests
+
+    @property
+    def _open_requests(self) -> int:
+        if self.requests_per_task is None:
+            return self.max_in_flight
+        return min(self.requests_per_task, self.max_in_flight)
+
+    def spread_over(self, cores: int) -> HostedEmbedder:
+        share = math.ceil(self.max_in_flight / cores)
+        return replace(self, requests_per_task=self.requests_per_task or share)
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """An empty text, which services refuse, gets zeros. Any other refusal is an error."""
@@ -306,7 +324,9 @@ class HostedEmbedder(Embedder):
     def request_all(self, texts: Sequence[str | None], request_ids: Sequence) -> list[Answer]:
         """One answer per text, in order, whichever request returns first."""
         request = partial(self._request, self.api_key())
-        with ThreadPoolExecutor(min(self.requests_per_task, self.max_in_flight)) as pool:
+        if self._open_requests == 1:
+            return list(map(request, texts, request_ids))
+        with ThreadPoolExecutor(self._open_requests) as pool:
             return list(pool.map(request, texts, request_ids))
 
     def _request(self, key: str, text: str | None, request_id: object) -> Answer:
@@ -368,8 +388,8 @@ class PretrainedEmbedder(Embedder):
     def embed(self, texts: pa.Array) -> np.ndarray:
         vectors = np.zeros((len(texts), self.dimension), np.float32)
         for vector, text in zip(vectors, texts.to_pylist()):
-            tokens = TOKEN.findall(text.lower())
-            counts = Counter(self.rows[token] for token in tokens if token in self.rows)
+            counts = Counter(map(self.rows.get, TOKEN.findall(text.lower())))
+            counts.pop(None, None)
             vector += np.array(list(counts.values()), np.float32) @ self.weights[list(counts)]
         return vectors
 

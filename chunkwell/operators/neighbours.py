@@ -50,7 +50,8 @@ STEPS = 10.0**SIMILARITY_DECIMALS
 UNDEFINED = -2 * STEPS
 EXCLUDED = -3 * STEPS
 PAIRS_PER_PRODUCT = 1 << 19
-REMEMBERED_SCORES = 128
+# Over all queries of a block.
+REMEMBERED_SCORES = 1 << 21
 TEXT = "chunk_text"
 
 
@@ -421,7 +422,8 @@ class BlockScorer:
         self.margin = (self.rough.shape[1] + 2) * float(np.finfo(np.float32).eps)
         self.k = self.queries["k"].to_numpy()
         self.floors = np.full(len(self.k), UNDEFINED)
-        self.best = np.full((len(self.k), min(self.k.max(), REMEMBERED_SCORES)), UNDEFINED)
+        depth = min(self.k.max(), MAX_GROUP_LIMIT, max(REMEMBERED_SCORES // len(self.k), 1))
+        self.best = np.full((len(self.k), depth), UNDEFINED)
         if match.cell:
             cells = self.queries["cells"]
             owners = pc.list_parent_indices(cells).to_numpy()
@@ -532,11 +534,12 @@ class BlockScorer:
 
         With ``one_per`` two blocks may hold the same group, so their scores do not add up.
         """
-        k, before = self.k[asking, None], self.best[asking]
+        k = self.k[asking, None]
+        before = self.best[asking, : k.max()]
         depth = before.shape[1]
         others = np.full_like(before, UNDEFINED) if self.match.one_per else before
         best = np.maximum(before, -np.sort(-np.hstack([others, scores]))[:, :depth])
-        self.best[asking] = best
+        self.best[asking, :depth] = best
         self.floors[asking] = np.where(np.arange(1, depth + 1) == k, best, UNDEFINED).max(axis=1)
         return self.floors[asking, None]
 

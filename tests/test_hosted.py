@@ -2,6 +2,7 @@
 
 import http.client
 import json
+import threading
 import time
 import uuid
 from itertools import accumulate
@@ -15,6 +16,7 @@ from pyspark import cloudpickle
 from chunkwell.embedders import HostedEmbedder, ServiceError
 from chunkwell.jobs.embedding import FAILED_BATCHES, SERVICE_ANSWERS, embed_batches
 from chunkwell.jobs.ingest import ingest_texts
+from chunkwell.operators.neighbours import ALL_VECTORS, BlockScorer
 from chunkwell.plans import embedding, retrieval_sql
 from tests import models
 from tests.support import assert_rows, grouped, rows_of
@@ -187,3 +189,27 @@ def test_a_stopped_load_repeats_one_wave_of_calls_at_most(spark, store, tmp_path
     stored = rows_of(store.snapshot().contents())
     assert len(stored) == 120
     assert all(row["embedding"] == models.embed(row["chunk_text"]) for row in stored)
+
+
+@pytest.mark.parametrize(("cores", "tasks", "each"), [(1, 1, 10), (8, 5, 2), (12, 10, 1)])
+def test_requests_are_spread_over_the_cores_within_the_limit(cores, tasks, each):
+    spread = service(hashing_reply).spread_over(cores)
+    assert (spread.max_tasks, spread.requests_per_task) == (tasks, each)
+    assert service(hashing_reply, requests_per_task=5).spread_over(cores).max_tasks == 2
+
+
+def test_a_task_with_one_open_request_starts_no_thread():
+    threads = set()
+
+    def transport(url, headers, body):
+        threads.add(threading.current_thread())
+        return hashing_reply(url, headers, body)
+
+    service(transport, requests_per_task=1).embed(pa.array(["a", "b"]))
+    assert threads == {threading.current_thread()}
+
+
+def test_a_deep_search_emits_no_hits_that_earlier_blocks_beat():
+    scorer = BlockScorer(ALL_VECTORS, pa.table({"query_id": [0], "k": [200], "embedding": [[1.0]]}))
+    blocks = ({"chunk_id": range(300), "embedding": [[sign]] * 300} for sign in (1.0, -1.0))
+    assert [sum(map(len, scorer.hits(pa.record_batch(block)))) for block in blocks] == [200, 0]
