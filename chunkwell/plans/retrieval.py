@@ -83,9 +83,8 @@ def _search_chunks(asked: DataFrame, chunks: DataFrame, embedder: Embedder) -> D
     """Written hits for each distinct text. The chunks are embedded as they are scanned."""
     spark = asked.sparkSession
     queries = retrieval.embed_distinct_texts(asked, embedder)
-    vectors = with_embedding(spread_if_small(chunks), embedder)
-    vectors = vectors.select(F.col("id").alias("chunk_id"), "embedding")
-    hits = nearest(queries, vectors, "k", dimension=embedder.dimension)
+    texts = spread_if_small(chunks).select(F.col("id").alias("chunk_id"), "chunk_text")
+    hits = nearest(queries, texts, "k", dimension=embedder.dimension, embedder=embedder)
     folder = new_folder(spark, "hits")
     hits.write.parquet(folder)
     return spark.read.schema(hits.schema).parquet(folder)

@@ -4,7 +4,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from chunkwell import prepare_session
+from chunkwell.operators import neighbours
 from chunkwell.operators.chunking import chunk_documents
+from chunkwell.plans import retrieval
 from chunkwell.session import BATCH_BYTES
 
 
@@ -37,3 +39,23 @@ def test_the_chunker_decodes_a_large_batch_slice_by_slice(spark, monkeypatch):
     batches = chunk_documents(texts, [])
     assert max(batch.nbytes for batch in batches) < 2 << 20
     assert pa.concat_batches(batches)["chunk_text"] == whole["text"]
+
+
+def python_steps_of_searches(monkeypatch):
+    """A list that gets the number of Python steps in the scan of each search."""
+    steps, scan = [], neighbours._block_hits
+
+    def counting(*arguments):
+        hits, depth = scan(*arguments)
+        plan = hits._jdf.queryExecution().executedPlan().toString()
+        steps.append(plan.count("MapInArrow") + plan.count("ArrowEvalPython"))
+        return hits, depth
+
+    monkeypatch.setattr(neighbours, "_block_hits", counting)
+    return steps
+
+
+def test_a_search_by_text_takes_one_worker_per_task(spark, odd, monkeypatch):
+    steps = python_steps_of_searches(monkeypatch)
+    retrieval.retrieve(spark, odd.path)
+    assert steps == [1]
