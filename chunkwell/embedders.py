@@ -447,10 +447,13 @@ class LatentEmbedder(Embedder):
 
 def _counts(texts: pa.Array, slots: int) -> Iterator[np.ndarray]:
     """Signed word counts damped by a square root, a bounded block of texts at a time."""
-    step = max(CELLS_PER_BLOCK // slots, 1)
+    step, hashing = max(CELLS_PER_BLOCK // slots, 1), HashingEmbedder(slots)
     for first in range(0, len(texts), step):
-        counts = HashingEmbedder(slots).embed(texts.slice(first, step))
-        yield np.copysign(np.sqrt(np.abs(counts)), counts)
+        counts = hashing.embed(texts.slice(first, step))
+        repeated = np.flatnonzero((counts > 1) | (counts < -1))
+        values = counts.take(repeated)
+        counts.put(repeated, np.copysign(np.sqrt(np.abs(values)), values))
+        yield counts
 
 
 def _frequencies(batch: pa.RecordBatch, slots: int) -> np.ndarray:

@@ -252,10 +252,7 @@ def evaluate_retrieval(
     }
     searches = (
         nearest(
-            embed_distinct_texts(asked, model),
-            with_embedding(texts, model).drop("chunk_text"),
-            k,
-            dimension=model.dimension,
+            embed_distinct_texts(asked, model), texts, k, dimension=model.dimension, embedder=model
         ).withColumn("embedder", F.lit(name))
         for name, model in models.items()
     )

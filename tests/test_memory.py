@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chunkwell import prepare_session
 from chunkwell.operators import neighbours
 from chunkwell.operators.chunking import chunk_documents
-from chunkwell.plans import retrieval
+from chunkwell.plans import embedding, retrieval
 from chunkwell.session import BATCH_BYTES
 
 
@@ -59,3 +59,9 @@ def test_a_search_by_text_takes_one_worker_per_task(spark, odd, monkeypatch):
     steps = python_steps_of_searches(monkeypatch)
     retrieval.retrieve(spark, odd.path)
     assert steps == [1]
+
+
+def test_models_are_evaluated_with_one_worker_per_task(spark, odd, monkeypatch):
+    steps = python_steps_of_searches(monkeypatch)
+    embedding.evaluate_retrieval(spark, odd.path)
+    assert steps == [1, 1, 1]
