@@ -8,6 +8,8 @@ from chunkwell.operators import neighbours
 from chunkwell.operators.chunking import chunk_documents
 from chunkwell.plans import embedding, retrieval
 from chunkwell.session import BATCH_BYTES
+from chunkwell.sources import files
+from chunkwell.sources.listing import Mounts
 
 
 def long_texts(spark):
@@ -65,3 +67,13 @@ def test_models_are_evaluated_with_one_worker_per_task(spark, odd, monkeypatch):
     steps = python_steps_of_searches(monkeypatch)
     embedding.evaluate_retrieval(spark, odd.path)
     assert steps == [1, 1, 1]
+
+
+def test_files_are_read_whole_in_small_batches(tmp_path):
+    paths, content = [tmp_path / f"{number}.txt" for number in range(100)], b"a" * 100_000
+    for path in paths:
+        path.write_bytes(content)
+    listed = pa.record_batch({"location": list(map(str, paths)), "size": [len(content)] * 100})
+    batches = list(files._read(Mounts(), iter([listed])))
+    assert max(batch.nbytes for batch in batches) < 5 << 20
+    assert pa.Table.from_batches(batches)["content"].to_pylist() == [content] * 100
