Count chunks during the search in evaluate_chunking

Symptom: evaluate_chunking read and chunked the whole corpus a second time under every setting, only to count the chunks.
Evidence: On 0.10 GB it scanned the documents five times and read 289,448 rows in 29 stages. The second chunking took 62 of 250 task seconds.
Fix: The search passes on each task's count per setting as rows beside its hits, so the counts stay exact if a stage runs again. The passages are counted as they are written.
Effect: at 1 GB of input CPU 1594 -> 1114 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.91 GB, longest task 96 -> 80 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8276 -> 6554 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 23.44 -> 17.57 GB, longest task 150 -> 143 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 473 -> 475 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.55 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,6 +13,7 @@ that block's winners, which Spark then merges. Blocks meet in one of two ways:
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -69,6 +70,8 @@ class Match:
         threshold: If set, every pair that reaches it is a hit, and ``k`` is not used.
         unrounded: Whether hits also carry their ``cosine`` as it was before rounding.
         weight: A factor of at most 1 on each cosine before it is rounded, as part of a wider score.
+        tally: Whether the vectors are counted as they are searched. Rows without a query then join
+            the hits, and their ``n_vectors`` add up to the size of each asked value of ``cell``.
     """
 
     query_id: str = "query_id"
@@ -80,6 +83,7 @@ class Match:
     threshold: float | None = None
     unrounded: bool = False
     weight: float = 1.0
+    tally: bool = False
 
 
 ALL_VECTORS = Match()
@@ -106,7 +110,13 @@ def nearest(
     """
     queries = queries.withColumn("k", F.col(k) if isinstance(k, str) else F.lit(k))
     hits, depth = _block_hits(queries, vectors, match, dimension, many_queries, embedder)
-    return _ranked(hits, match, depth).drop("k")
+    if not match.tally:
+        return _ranked(hits, match, depth).drop("k")
+    # Each task's count of a cell is ranked by itself, so that it is never cut off.
+    counter = F.when(F.isnotnull("n_vectors"), F.struct(F.spark_partition_id(), match.cell))
+    hits = hits.withColumn(match.query_id, F.struct(match.query_id, counter))
+    ranked = _ranked(hits, match, depth).drop("k")
+    return ranked.withColumn(match.query_id, F.col(match.query_id)[match.query_id])
 
 
 def at_least(
@@ -284,8 +294,11 @@ def _block_hits(
             vectors = vectors.where(F.col(match.cell).isin(wanted))
     shared = queries.sparkSession.sparkContext.broadcast(block)
     schema = _hit_schema(queries, vectors.drop(TEXT) if embedder else vectors, match)
-    hits = vectors.mapInArrow(partial(_scan, match, shared, embedder), schema)
-    return hits, pc.max(block["k"]).as_py() or 0
+    scan = partial(_scan, match, shared, embedder)
+    if match.tally:
+        schema = schema.toNullable().add("n_vectors", T.LongType())
+        scan = partial(_tallied, scan, match.cell, to_arrow_schema(schema))
+    return vectors.mapInArrow(scan, schema), pc.max(block["k"]).as_py() or 0
 
 
 def _cogrouped_hits(
@@ -335,9 +348,13 @@ def _cogrouped_hits(
     offered = offered.select(*vectors.columns, *tile)
     tasks = _task_count(pairs or 0, spark.sparkContext.defaultParallelism)
     asking, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asking, offered))
-    return asking.cogroup(offered).applyInArrow(
+    hits = asking.cogroup(offered).applyInArrow(
         lambda queries, vectors: _score_tile(match, schema, queries, vectors), schema
     )
+    if match.tally:
+        tallies = cells.select(match.cell, "n_vectors", F.lit(1).alias("k"))
+        return hits.unionByName(tallies, allowMissingColumns=True)
+    return hits
 
 
 def _dealt_into_tiles(
@@ -393,6 +410,29 @@ def _scan(
             yield from scorer.hits_among_copies(labels[part], embeddings, places)
 
 
+def _tallied(
+    scan: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    cell: str,
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The hits that ``scan`` finds, and then one row per cell with the task's ``n_vectors``.
+
+    Counts that travel as rows stay exact when a stage is run again. Observed ones would not.
+    """
+    counts = Counter()
+
+    def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values, sizes = pc.value_counts(batch[cell]).flatten()
+        counts.update(dict(zip(values.to_pylist(), sizes.to_pylist())))
+        return batch
+
+    for hits in scan(map(counted, batches)):
+        yield hits.append_column("n_vectors", pa.nulls(len(hits), pa.int64())).cast(schema)
+    tallies = [{cell: value, "n_vectors": count, "k": 1} for value, count in counts.items()]
+    yield pa.RecordBatch.from_pylist(tallies, schema)
+
+
 def _score_tile(
     match: Match, schema: T.StructType, queries: pa.Table, vectors: pa.Table
 ) -> pa.Table:

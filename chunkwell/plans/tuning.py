@@ -16,7 +16,7 @@ from chunkwell.embedders import DEFAULT_EMBEDDER, Embedder, with_embedding
 from chunkwell.operators.chunking import Chunker, check_settings, chunk_documents
 from chunkwell.operators.joins import pruned_to, salted_join, spread_if_small
 from chunkwell.operators.neighbours import Match, nearest, score_in_blocks
-from chunkwell.session import prepare_session, written
+from chunkwell.session import measured, prepare_session, written
 from chunkwell.sources.tables import BENCHMARK, CORPUS
 
 SETTINGS_TO_TRY = tuple(product((100, 300, 500, 1000), (0, 50)))
@@ -39,8 +39,8 @@ def evaluate_chunking(
     their ``k`` best, and ``mrr`` is the mean of 1 / the first one's rank, 0 without one.
     ``mean_context_chars`` is how much text a passage's hits bring along.
 
-    One scan chunks, embeds and searches the corpus under all settings, and no chunk is shuffled
-    unless it is among the best of its task. Vectors are scored in the task that makes them.
+    One scan chunks, counts, embeds and searches the corpus under all settings. Vectors are scored
+    in the task that makes them, and no chunk is shuffled unless it is among the best of its task.
     """
     prepare_session(spark)
     documents = spark.read.schema(CORPUS).parquet(f"{data_dir}/documents.parquet")
@@ -52,7 +52,8 @@ def evaluate_chunking(
     trials = spread_if_small(documents).select("doc_id", "text", each_setting)
 
     passages = with_embedding(quoted_passages(items, documents), embedder, "text")
-    passages = written(passages.withColumnRenamed("text", "passage"), "passages")
+    passages = passages.withColumnRenamed("text", "passage")
+    passages, seen = measured(passages, "passages", items=F.count("*"))
     queries = passages.select("*", each_setting).select(
         F.struct("item_id", "setting").alias("query_id"),
         F.array("setting").alias("cells"),
@@ -60,9 +61,10 @@ def evaluate_chunking(
     )
     chunks = chunk_documents(trials, ["setting", "doc_id"], ["chunk_index", "chunk_text"], BY_LINES)
     chunks = chunks.withColumn("n_chars", F.length("chunk_text"))
-    match = Match(tie_break=("doc_id", "chunk_index"), cell="setting")
-    hits = nearest(queries, chunks, k, match, embedder.dimension, embedder=embedder)
-    hits = written(hits.withColumn("item_id", F.col("query_id.item_id")), "hits")
+    match = Match(tie_break=("doc_id", "chunk_index"), cell="setting", tally=True)
+    searched = nearest(queries, chunks, k, match, embedder.dimension, embedder=embedder)
+    searched = written(searched.withColumn("item_id", F.col("query_id.item_id")), "hits")
+    hits = searched.where(F.isnull("n_vectors"))
 
     sources = pruned_to(documents, "doc_id", hits.select("doc_id").distinct())
     suspects = hits.select("item_id", "doc_id").distinct()
@@ -83,8 +85,12 @@ def evaluate_chunking(
             F.sum("chars").alias("chars"),
         )
     )
-    sizes = chunk_documents(trials, ["setting"], [], BY_LINES).groupBy("setting").count()
-    n_items = F.lit(passages.count()).cast("long")
+    if seen["items"] and k > 0:
+        sizes = searched.groupBy("setting").agg(F.sum("n_vectors").alias("count"))
+    else:
+        # A search for nothing reads no chunk, so they are yet to be made.
+        sizes = chunk_documents(trials, ["setting"], [], BY_LINES).groupBy("setting").count()
+    n_items = F.lit(seen["items"]).cast("long")
     return (
         spark.range(1)
         .select(each_setting)

@@ -3,13 +3,14 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chunkwell.operators import neighbours
 from chunkwell.plans import tuning
 from chunkwell.plans.tuning import SETTINGS_TO_TRY, evaluate_chunking
 from tests import models
 from tests.odd_tables import write_tables
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def judged(tables, size, overlap):
@@ -77,6 +78,37 @@ def test_chunk_vectors_never_leave_the_task_that_scores_them(spark, odd, monkeyp
     assert "MapInArrow" in plans["hits"] and "embedding" not in plans["hits"]
 
 
+@pytest.mark.parametrize(("passage", "k"), [("red fox", 1), ("red fox", 0), ("absent", 1)])
+def test_odd_and_repeated_documents_are_chunked_once_and_all_counted(spark, tmp_path, passage, k):
+    texts = [(1, "blue whale\nred fox"), (2, "hen"), (2, "hen"), (None, "owl"), (3, None), (4, " ")]
+    write_tables(
+        tmp_path,
+        documents=[(doc_id, text, None, None, None) for doc_id, text in texts],
+        benchmark=[(0, passage), (1, None), (None, "hen")],
+    )
+    result = evaluate_chunking(spark, str(tmp_path), [(10, 0), (100, 0)], k=k)
+    n_items = int(passage == "red fox")
+    n_found = n_items * k
+    expected = [(10, 0, 5, n_items, n_found), (100, 0, 4, n_items, n_found)]
+    assert plan_of(result).count("MapInArrow") == (0 if n_found else 1)
+    assert sorted(row[:5] for row in result.collect()) == expected
+
+
+@pytest.mark.parametrize(("k", "many_queries"), [(1, False), (1, True), (1001, False)])
+def test_a_search_tallies_its_cells_over_more_tasks_than_hits(spark, k, many_queries):
+    """The tasks all see equal counts, and nobody asks for cell 2."""
+    asked = "query_id int, cells array<long>, embedding array<float>"
+    queries = spark.createDataFrame([(7, [0, 1], [1.0])], asked)
+    columns = {"cell": F.col("chunk_id") % 3, "embedding": F.lit([1.0]).cast("array<float>")}
+    vectors = spark.range(0, 60, 1, 4).toDF("chunk_id").withColumns(columns)
+    match = neighbours.Match(cell="cell", tally=True)
+    rows = neighbours.nearest(queries, vectors, k, match, 1, many_queries).collect()
+    sizes = [sum(row.n_vectors or 0 for row in rows if row.cell == cell) for cell in range(3)]
+    assert sizes == [20, 20, 0]
+    hits = sorted((row.rank, row.chunk_id) for row in rows if row.query_id == 7)
+    assert hits == list(enumerate([number for number in range(60) if number % 3 < 2][:k], 1))
+
+
 def test_blocks_without_a_rival_are_passed_and_near_ties_are_not():
     """The last two blocks differ from the first by less than single precision can tell."""
     queries = pa.table({"query_id": [0], "k": [1], "embedding": [[1.0, 0.0]]})
